@@ -53,7 +53,7 @@ def pearson(rows: DataFrame, columns: Sequence[str]) -> Correlations:
     values = _finite_values(columns)
     # Moments around a central value keep their precision when a column is far from zero.
     n_rows, *centres = rows.selectExpr("count(*)", *(f"percentile_approx({v}, 0.5, 20)" for v in values)).first()
-    centred = rows.selectExpr(array(f"{value} - {double(centre)}" for value, centre in zip(values, centres)))
+    centred = rows.select(*named(x=array(f"{value} - {double(centre)}" for value, centre in zip(values, centres))))
     width = len(columns)
 
     def summarise(batches: Batches) -> KeyedArrays:
