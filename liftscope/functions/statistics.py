@@ -36,6 +36,11 @@ def log_likelihood(probability: str) -> str:
     return f"ln(greatest({probability}, 1e-15D))"
 
 
+def remainder(total: str, explained: str) -> str:
+    """What a sum of squares leaves unexplained; exactly 0 if that is only rounding noise."""
+    return f"IF({total} - {explained} <= 1e-14D * {total}, 0D, {total} - {explained})"
+
+
 def interpolate(lower: str, upper: str, fraction: str) -> str:
     """The value a fraction of the way from ``lower`` to ``upper``; exact at the start and on ties."""
     return f"IF({fraction} = 0 OR {lower} = {upper}, {lower}, {lower} * (1 - {fraction}) + {upper} * {fraction})"

@@ -54,5 +54,5 @@ def _deviations(counts: np.ndarray, sums: np.ndarray, squares: np.ndarray, repli
     share, qini, inside = (np.cumsum(values)[:-1] / n for values in (counts, sums, squares))
     variance = (1 - share) ** 2 * inside + share**2 * (squares.sum() / n - inside) - qini**2
     moved = np.cumsum(weighted, axis=1)[:, :-1] - share * weighted.sum(axis=1, keepdims=True) - qini * total_weight
-    uncertain = variance > 0
+    uncertain = variance > 1e-14 * qini**2
     return moved[:, uncertain] / np.sqrt(n * variance[uncertain])

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from liftscope.functions.sql import derive, double, named
-from liftscope.functions.statistics import log_likelihood
+from liftscope.functions.statistics import log_likelihood, remainder
 from liftscope.operators.curves import BY_MODEL
 from liftscope.operators.ordering import over, running_totals
 from liftscope.operators.quantiles import exact_quantiles
@@ -76,11 +76,10 @@ def r_scores(rows: DataFrame, group: Sequence[str] = BY_MODEL) -> DataFrame:
         *named(
             n_rows="count(*)",
             r_loss="avg(pow(y_res - score * t_res, 2))",
-            constant_loss=f"avg(y_res * y_res) - {explained}",
-            noise="1e-14D * avg(y_res * y_res)",
+            constant_loss=remainder("avg(y_res * y_res)", explained),
         )
     )
-    return derive(losses, r_score="IF(constant_loss > noise, 1 - r_loss / constant_loss, NULL)").drop("noise")
+    return derive(losses, r_score="1 - try_divide(r_loss, constant_loss)")
 
 
 def dr_losses(rows: DataFrame, group: Sequence[str] = BY_MODEL) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from liftscope.functions.effects import dr_outcome
 from liftscope.functions.labels import has_labels
 from liftscope.functions.sql import as_rows, count_below, derive, named, text
-from liftscope.functions.statistics import DEFAULT_SEED, normal_two_sided_p
+from liftscope.functions.statistics import DEFAULT_SEED, normal_two_sided_p, remainder
 from liftscope.functions.values import all_finite, finite_or, is_finite
 from liftscope.operators.bootstrap import critical_values
 from liftscope.operators.curves import BY_MODEL
@@ -75,7 +75,7 @@ class EffectValidation:
                 row_share="sum(n_cell) / max(n)",
                 mean_score="sum(n_cell * mean_score) / sum(n_cell)",
                 mean_g="max(ate) + sum(d_sum) / sum(n_cell)",
-                std_err="sqrt(greatest(sum(d_squares) - pow(sum(d_sum), 2) / sum(n_cell), 0D)) / sum(n_cell)",
+                std_err=f"sqrt({remainder('sum(d_squares)', 'pow(sum(d_sum), 2) / sum(n_cell)')}) / sum(n_cell)",
                 from_ate="abs(sum(d_sum)) / sum(n_cell)",
             )
         )
@@ -99,7 +99,7 @@ class EffectValidation:
                 )
             )
         )
-        error = "sqrt(greatest(pow(1 - s, 2) * inside + pow(s, 2) * outside - pow(gain, 2), 0D) / n)"
+        error = f"sqrt({remainder('(pow(1 - s, 2) * inside + pow(s, 2) * outside)', 'pow(gain, 2)')} / n)"
         values = {"toc": "gain / s", "toc_err": f"{error} / s", "qini": "gain", "qini_err": error}
         return points.select(
             *self.group,
@@ -153,13 +153,11 @@ class EffectValidation:
                 syy="regr_syy(g, score)",
             )
         )
-        # What is left of a perfect fit is only rounding noise.
-        residual = "IF(syy - slope * sxy > 1e-14D * syy, syy - slope * sxy, 0D)"
         fitted = derive(
             moments,
             slope="try_divide(sxy, sxx)",
             intercept="ate - slope * mean_score",
-            std_err=f"sqrt(try_divide({residual}, (n_rows - 2) * sxx))",
+            std_err=f"sqrt(try_divide({remainder('syy', 'slope * sxy')}, (n_rows - 2) * sxx))",
             z="try_divide(slope, std_err)",
         )
         return derive(fitted, p=normal_two_sided_p("z")).selectExpr(
