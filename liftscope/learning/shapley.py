@@ -42,9 +42,8 @@ def shapley_values(
     predictor = model.predictor if model.arms == 1 else Largest([model.predictor])
     drawn = background_from.select(space.vector(background_from), *named(draw=random_draw("background", seed)))
     vectors = drawn.orderBy("draw").limit(background_rows).toArrow().column(0).combine_chunks()
-    background = Points.from_matrix(matrix(vectors, len(space.features)), space.edges)
-    if not len(background):
-        background = Points.from_matrix(np.array([[feature.centre for feature in space.features]]), space.edges)
+    all_missing = np.array([[0 if feature.is_categorical else np.nan for feature in space.features]])
+    background = Points.from_matrix(matrix(vectors, len(space.features)) if len(vectors) else all_missing, space.edges)
 
     if predictor.is_additive:
         attribute = partial(_exact_attributions, predictor, background)

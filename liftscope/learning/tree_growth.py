@@ -107,7 +107,7 @@ def best_splits(histogram: np.ndarray, features: np.ndarray, is_categorical: np.
     """For each node of a ``(3, sides, nodes, features, bins)`` histogram, the split whose halves differ most.
 
     A number is cut along its bins, with missing values on either side. A category is cut along its
-    levels ordered by their value.
+    levels ordered by their value. Missing values and levels that the node lacks follow the majority.
     """
     n_nodes, n_features, n_bins = histogram.shape[2:]
     total = histogram.sum(axis=-1, keepdims=True)
@@ -126,7 +126,11 @@ def best_splits(histogram: np.ndarray, features: np.ndarray, is_categorical: np.
 
     nodes, best = np.arange(n_nodes), gains.argmax(axis=1)
     ordering, last_left = np.divmod(best, n_bins)
-    goes_right = (missing_first > last_left[:, None]) & (gains[nodes, best] > 0)[:, None]
+    right_is_larger = (n_right > n_left)[nodes, ordering, last_left]
+    has_no_neighbours = is_categorical[ordering % n_features, None] | (order[nodes, ordering] == 0)
+    is_empty = has_no_neighbours & (np.diff(n_left[nodes, ordering], prepend=0) == 0)
+    goes_right = np.where(is_empty, right_is_larger[:, None], missing_first > last_left[:, None])
+    goes_right &= (gains[nodes, best] > 0)[:, None]
     splits = np.zeros(n_nodes, dtype=_SPLIT)
     splits["feature"] = features[ordering % n_features]
     splits["right_bins"] = (goes_right.astype(np.int64) << order[nodes, ordering]).sum(axis=1)

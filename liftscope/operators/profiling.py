@@ -101,9 +101,10 @@ def value_domains(rows: DataFrame, targets: Sequence[str], treatment: str, order
     numbered = derive(firsts, appearance=f"row_number() {over(['position'], ['first_seen'])}")
     leading = numbered.where(f"appearance <= {max(LIST_LENGTHS.values())}")
     members = {"sample": rows.columns, "target": targets, "treatment": [treatment]}
+    places = {name.lower(): (position, name) for position, name in enumerate(rows.columns)}
     lists = local_table(
         rows.sparkSession,
-        ((kind, LIST_LENGTHS[kind], rows.columns.index(name), name) for kind in members for name in members[kind]),
+        ((kind, LIST_LENGTHS[kind], *places[name.lower()]) for kind in members for name in members[kind]),
         "list_name STRING, list_length INT, position INT, column_name STRING",
     )
     listing = over(["position", "list_name"], ["IF(list_name = 'sample', appearance, 0)", "whole", "real", "word"])

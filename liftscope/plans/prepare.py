@@ -68,6 +68,11 @@ class PrepareConfig(Settings):
         leaked = _lowered(self.features or ()) & _lowered([*self.targets, self.treatment])
         require(not leaked, f"Labels cannot be features: {sorted(leaked)}")
 
+    @property
+    def required_columns(self) -> list[str]:
+        """The columns that every raw file must have."""
+        return [self.treatment, *self.targets, *filter(None, [self.id_column])]
+
 
 @dataclass(frozen=True)
 class Prepared:
@@ -128,7 +133,7 @@ def prepare(
 
 def label_rows(raw: DataFrame, config: PrepareConfig, features: Sequence[str] = ()) -> DataFrame:
     """Each raw row with ``t``, ``y`` and those features it has; fails at once if a required column is absent."""
-    required = ["row_id", "file_index", config.treatment, *config.targets, *filter(None, [config.id_column])]
+    required = ["row_id", "file_index", *config.required_columns]
     fields = {name: schema.find_field(raw.schema, name) for name in required}
     absent = [name for name, found in fields.items() if found is None]
     require(not absent, f"Required columns are absent: {absent}; the input has {raw.columns}")
@@ -152,7 +157,7 @@ def label_rows(raw: DataFrame, config: PrepareConfig, features: Sequence[str] =
 def _choose_features(raw: DataFrame, config: PrepareConfig, dictionary: DataFrame | None) -> tuple[list[str], list[str]]:
     """The features and the declared categories among them, as the input spells them. Absent names are skipped."""
     spelling = {name.lower(): name for name in raw.columns if name.lower() not in BOOKKEEPING}
-    busy = _lowered(filter(None, [*config.targets, config.treatment, config.score, config.id_column, *config.excluded]))
+    busy = _lowered(filter(None, [*config.required_columns, config.score, *config.excluded]))
     features, nominal = [name for key, name in spelling.items() if key not in busy], []
     if config.features is not None:
         features = [spelling[key] for key in dict.fromkeys(map(str.lower, config.features)) if key in spelling]

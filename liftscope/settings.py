@@ -37,6 +37,8 @@ class Settings:
             chosen = kinds[kind]
         known = {field.name for field in dataclasses.fields(chosen)}
         require(known >= values.keys(), f"Unknown settings of {chosen.__name__}: {sorted(values.keys() - known)}")
+        needed = {f.name for f in dataclasses.fields(chosen) if f.default is f.default_factory is dataclasses.MISSING}
+        require(values.keys() >= needed, f"Missing settings of {chosen.__name__}: {sorted(needed - values.keys())}")
         hints = typing.get_type_hints(chosen)
         return chosen(**{name: _decode(value, hints[name], name) for name, value in values.items()})
 

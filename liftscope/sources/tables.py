@@ -65,15 +65,21 @@ def read_table(spark: SparkSession, path: str, options: ReadOptions = ReadOption
     return rows if find_field(rows.schema, "row_id") else _with_position(rows, path)
 
 
-def read_sources(spark: SparkSession, paths: Sequence[str], options: ReadOptions = ReadOptions()) -> DataFrame:
+def read_sources(
+    spark: SparkSession, paths: Sequence[str], options: ReadOptions = ReadOptions(), required: Sequence[str] = ()
+) -> DataFrame:
     """Stack files by column name, tagged with ``file_index`` and a ``row_id`` that follows the input order.
 
-    Names ignore case. A column that a file lacks is null there, and one whose types conflict becomes text.
+    Names ignore case. Every file must have the ``required`` columns. Any other column that a file
+    lacks is null there, and one whose types conflict becomes text.
     """
     require(paths, "No input files are given.")
 
     def read_one(index: int) -> DataFrame:
-        rows = _with_position(scan(spark, paths[index], options), paths[index])
+        rows = scan(spark, paths[index], options)
+        absent = [name for name in required if not find_field(rows.schema, name)]
+        require(not absent, f"{paths[index]} lacks the columns {absent}")
+        rows = _with_position(rows, paths[index])
         return derive(rows, row_id=f"shiftleft({index}L, {POSITION_BITS}) + row_id", file_index=str(index))
 
     files = concurrently(spark, [partial(read_one, index) for index in range(len(paths))])
