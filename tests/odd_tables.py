@@ -47,7 +47,7 @@ def write_odd_tables(source: str, target: Path, share: float = 0.06) -> None:
     generator = random.Random(7)
     for name in TABLES:
         table = pq.read_table(f"{source}/{name}.parquet")
-        rows = table.to_pylist()
+        rows = list({repr(row): row for row in table.to_pylist()}.values())
         for field in table.schema:
             choices = ODD_VALUES[str(field.type).split("<")[0].split("[")[0]]
             for row in rows:
