@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -47,8 +47,23 @@ def as_rows(records: Iterable[Mapping[str, str]]) -> Column:
     return F.expr(f"inline({array(f'struct({fields})' for fields in structs)})")
 
 
+def over(group: Sequence[str], order: Sequence[str] = (), frame: str = "") -> str:
+    """The ``OVER`` clause of a window; ``order`` holds SQL expressions."""
+    partition = f"PARTITION BY {', '.join(map(quoted, group))}" if group else ""
+    ordering = f"ORDER BY {', '.join(order)}" if order else ""
+    return f"OVER ({partition} {ordering} {frame})"
+
+
+def running_over(group: Sequence[str], order: Sequence[str]) -> str:
+    """The window from a group's first row up to the current one."""
+    return over(group, order, "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW")
+
+
 def count_below(ascending: str, value: str, max_length: int, *, inclusive: bool = False) -> str:
-    """How many elements of a sorted array lie below (or at) a value, by binary search."""
-    steps = array(str(1 << bit) for bit in reversed(range(max(max_length, 1).bit_length())))
-    passes = f"get({ascending}, _found + _step - 1) {'<=' if inclusive else '<'} {value}"
+    """How many elements of a sorted array lie below (or at) a value; a long array is searched by halving."""
+    below = f"{'<=' if inclusive else '<'} {value}"
+    if max_length <= 16:
+        return "(" + " + ".join(f"IF(get({ascending}, {i}) {below}, 1, 0)" for i in range(max_length)) + ")"
+    steps = array(str(1 << bit) for bit in reversed(range(max_length.bit_length())))
+    passes = f"get({ascending}, _found + _step - 1) {below}"
     return f"aggregate({steps}, 0, (_found, _step) -> IF({passes}, _found + _step, _found))"

@@ -26,6 +26,12 @@ def capped_distinct(value: str, cap: int) -> str:
     return f"least(theta_sketch_estimate({sketch}), {cap})"
 
 
+def magnitude_band(value: str) -> str:
+    """A band number that never decreases with the value, NaN coming last. A band spans 0.4% of its magnitude."""
+    size = f"floor(256 * least(ln(abs(CAST({value} AS DOUBLE))), 710)) + 200000"
+    return f"CASE WHEN isnan({value}) THEN 400000 WHEN {value} > 0 THEN {size} WHEN {value} < 0 THEN -({size}) ELSE 0 END"
+
+
 def rate_difference(condition: str = "true") -> str:
     """Treated minus control mean outcome over the rows that meet a condition; null if a group is empty."""
     return f"(avg(IF(t = 1 AND {condition}, y, NULL)) - avg(IF(t = 0 AND {condition}, y, NULL)))"

@@ -17,12 +17,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from liftscope.functions.sql import array, derive, double, named, quoted
+from liftscope.functions.sql import array, derive, double, named, over, quoted
 from liftscope.functions.statistics import DEFAULT_SEED, random_draw
 from liftscope.functions.values import MISSING_LABEL, finite_or, is_text, level_label, to_double
 from liftscope.learning.predictors import Points, Predictor
 from liftscope.operators.array_sums import as_lists, matrix
-from liftscope.operators.ordering import over
 from liftscope.operators.preprocessing import check_feature_type
 from liftscope.operators.schema import conformed_values
 from liftscope.runtime import concurrently

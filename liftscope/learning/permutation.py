@@ -19,7 +19,7 @@ from liftscope.learning.features import FeatureSpace
 from liftscope.learning.predictors import Points, Predictor
 from liftscope.learning.training import MAX_PARTITION_ROWS
 from liftscope.operators.array_sums import matrix
-from liftscope.operators.ordering import task_slots
+from liftscope.runtime import task_slots
 
 BLOCK_ROWS = 8_000
 

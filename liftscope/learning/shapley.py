@@ -19,8 +19,7 @@ from liftscope.learning.estimator import EffectModel
 from liftscope.learning.importance import ranked_features
 from liftscope.learning.predictors import Largest, Points, Predictor
 from liftscope.operators.array_sums import matrix
-from liftscope.operators.ordering import task_slots
-from liftscope.runtime import ship_with_tasks
+from liftscope.runtime import ship_with_tasks, task_slots
 
 ship_with_tasks(__name__)
 

@@ -24,9 +24,8 @@ from liftscope.functions.statistics import DEFAULT_SEED, random_draw
 from liftscope.learning.features import DEFAULT_BINS, FeatureSpace
 from liftscope.learning.predictors import Predictor, Stack
 from liftscope.learning.search_space import Range
-from liftscope.operators.ordering import task_slots
 from liftscope.operators.sampling import LABEL_STRATA, deal_folds, group_sizes
-from liftscope.runtime import concurrently, materialize
+from liftscope.runtime import concurrently, materialize, task_slots
 from liftscope.settings import Settings, require
 
 logger = logging.getLogger(__name__)

@@ -78,7 +78,7 @@ class Nursery:
                     rows, _, leaf = partition.route(tree, tree.filling, tree.depth)
                     yield number, partition.tally(tree, rows, leaf[:, None], 1 << tree.depth)
 
-        sums = sum_arrays(self.rows, summarise, self.partitions)
+        sums = sum_arrays(self.rows, summarise, self.partitions, n_keys=len(trees))
         return [sums.get(number, np.zeros((3, tree.sides, 1 << tree.depth))) for number, tree in enumerate(trees)]
 
     def _split_level(self, trees: Sequence[Sapling], level: int) -> None:
@@ -99,7 +99,7 @@ class Nursery:
             offered = trees[number].candidates[level]
             return best_splits(histogram, offered, is_categorical[offered], trees[number].min_leaf_rows)
 
-        for number, splits in sum_arrays(self.rows, summarise, self.partitions, choose).items():
+        for number, splits in sum_arrays(self.rows, summarise, self.partitions, choose, len(trees)).items():
             trees[number].nodes[n_nodes - 1 : 2 * n_nodes - 1] = splits
 
 

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from liftscope.runtime import ship_with_tasks
+from liftscope.runtime import ship_with_tasks, task_slots
 
 ship_with_tasks(__name__)
 
@@ -33,11 +33,12 @@ def sum_arrays(
     summarise: Callable[[Batches], KeyedArrays],
     partitions: int,
     finish: Callable[[int, np.ndarray], np.ndarray] | None = None,
+    n_keys: int = 1,
 ) -> dict[int, np.ndarray]:
     """Add up, by key, the arrays that ``summarise`` yields for each of about ``partitions`` partitions.
 
-    ``finish`` shrinks each total where it was added up, for example to a histogram's best split.
-    Arrays are added in partition order, so a rerun gives the same bits.
+    Keys count from 0 to ``n_keys - 1``. ``finish`` shrinks each total where it was added up, for example
+    to a histogram's best split. Arrays are added in partition order, so a rerun gives the same bits.
     """
 
     def first_stage(batches: Batches) -> Batches:
@@ -57,7 +58,8 @@ def sum_arrays(
         gathered = sums.repartition(origins, "key", (sums["origin"] / FAN_IN).cast("bigint"))
         sums = gathered.sortWithinPartitions("key", "origin").mapInArrow(inner_stage, _SCHEMA)
         origins = math.ceil(origins / FAN_IN)
-    totals = sums.repartition(origins, "key").sortWithinPartitions("key", "origin").mapInArrow(last_stage, _SCHEMA)
+    gathered = sums.repartitionById(min(n_keys, task_slots(rows.sparkSession)), sums["key"].cast("int"))
+    totals = gathered.sortWithinPartitions("key", "origin").mapInArrow(last_stage, _SCHEMA)
     return {key: values for key, _, values in _unpack(totals.toArrow().to_batches())}
 
 

@@ -6,9 +6,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from liftscope.functions.sql import array, derive, named, text
+from liftscope.functions.sql import array, derive, named, over, text
 from liftscope.operators.metrics import BENCHMARK
-from liftscope.operators.ordering import over
 from liftscope.runtime import hold
 
 SURROGATE = "surrogate"

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -12,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from liftscope.functions.sql import array, double, named, quoted
 from liftscope.functions.values import finite_or, is_flag, is_number
 from liftscope.operators.array_sums import Batches, KeyedArrays, matrix, sum_arrays
-from liftscope.operators.ordering import ROWS_PER_SLICE, running_totals, task_slots
+from liftscope.operators.ordering import running_totals, tasks_for
 from liftscope.runtime import local_table, ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -65,7 +64,7 @@ def pearson(rows: DataFrame, columns: Sequence[str]) -> Correlations:
             moments += [present.T @ present, x.T @ present, (x * x).T @ present, x.T @ x]
         yield 0, moments
 
-    return _from_moments(columns, sum_arrays(centred, summarise, _tasks(rows.sparkSession, n_rows)))
+    return _from_moments(columns, sum_arrays(centred, summarise, tasks_for(rows.sparkSession, n_rows)))
 
 
 def spearman(rows: DataFrame, columns: Sequence[str], key: str = "row_id") -> Correlations:
@@ -86,7 +85,7 @@ def spearman(rows: DataFrame, columns: Sequence[str], key: str = "row_id") -> Co
     counters = {f"c{i}": f"IF(counted[{i}], 1L, 0L)" for i in range(len(distinct))}
     counted = running_totals(cells.where("v IS NOT NULL"), ["a"], ["v"], counters, merge_ties=True, at_most=n_rows)
     centred_ranks = array(f"{name} - ({name}_tied + {name}_total) / 2" for name in counters)
-    tasks = _tasks(rows.sparkSession, n_rows * width)
+    tasks = tasks_for(rows.sparkSession, n_rows * width)
     ranked = (
         cells.join(counted.select("a", "v", *named(ranks=centred_ranks)), ["a", "v"], "left")
         .selectExpr("row_key", "a", f"coalesce(ranks, array_repeat({double(None)}, {len(counters)})) AS ranks")
@@ -115,10 +114,6 @@ def _finite_values(columns: Sequence[str]) -> list[str]:
     return [finite_or(f"CAST({quoted(name)} AS DOUBLE)") for name in columns]
 
 
-def _tasks(spark: SparkSession, n_rows: int) -> int:
-    return max(task_slots(spark), math.ceil(n_rows / ROWS_PER_SLICE))
-
-
 def _from_moments(columns: Sequence[str], totals: dict[int, np.ndarray]) -> Correlations:
     """Entry ``[a, b]`` of each moment covers column ``a`` on the rows it shares with ``b``."""
     n, sums, squares, products = totals.get(0, np.zeros((4, len(columns), len(columns))))

@@ -16,22 +16,18 @@ from liftscope.functions.labels import has_labels
 from liftscope.functions.sql import as_rows, derive, named
 from liftscope.operators.ordering import expand_ranges, running_totals
 from liftscope.operators.quantiles import exact_quantiles
-from liftscope.runtime import attach, hold, materialize
+from liftscope.runtime import attach, hold, largest, materialize
 
 BY_MODEL = ("model",)
-SCORE_ORDER = ("_unscored", "_negated")
+SCORE_ORDER = ("_negated",)
 RANK_ORDER = (*SCORE_ORDER, "row_id")
 CURVE_SUMS = {"rank_no": "1L", "n_treated": "t", "y_treated": "t * y", "y_control": "(1 - t) * y"}
 
 
 def rankable(scores: DataFrame, group: Sequence[str]) -> DataFrame:
-    """The rows with usable labels, with the columns of ``RANK_ORDER`` added."""
-    unscored = "score IS NULL OR isnan(score)"
-    return scores.where(has_labels()).select(
-        *group,
-        "row_id",
-        *named(t="CAST(t AS INT)", y="CAST(y AS INT)", _unscored=unscored, _negated=f"IF({unscored}, 0D, 0D - score)"),
-    )
+    """The rows with usable labels, with the columns of ``RANK_ORDER`` added; Spark sorts NaN last."""
+    columns = named(t="CAST(t AS INT)", y="CAST(y AS INT)", _negated="coalesce(0D - score, CAST('NaN' AS DOUBLE))")
+    return scores.where(has_labels()).select(*group, "row_id", *columns)
 
 
 def cumulative_uplift(rank_no: str, n_treated: str, y_treated: str, y_control: str) -> str:
@@ -129,8 +125,7 @@ def qini_gain(scores: DataFrame, group: Sequence[str] = BY_MODEL, quantile: floa
     curves = [*group, "historical"]
     pieces = materialize(_qini_pieces(scores.select(*group, "row_id", "t", "y", rankings), curves))
     ends = hold(pieces.groupBy(*group).agg(*named(n="max(n)", random_max=f"max({_random_peak('final_height', 'n')})")))
-    longest = ends.selectExpr("coalesce(max(n), 0)").first()[0]
-    heights = exact_quantiles(_qini_points(pieces), curves, "qini", {"q": quantile}, key="n_targeted", at_most=longest)
+    heights = exact_quantiles(_qini_points(pieces), curves, "qini", {"q": quantile}, largest(ends, "n"))
     paired = heights.groupBy(*group).agg(
         *named(q_model=_snapped("max(IF(historical, NULL, q))"), q_historical=_snapped("max(IF(historical, q, NULL))"))
     )

@@ -7,9 +7,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from liftscope.functions.labels import label_number
-from liftscope.functions.sql import as_rows, derive, named, quoted, text
+from liftscope.functions.sql import as_rows, derive, named, over, quoted, text
 from liftscope.functions.statistics import rate_difference
-from liftscope.operators.ordering import over
 
 # What a label's number must satisfy under each rule.
 LABEL_RULES = {"binary": "{0} IN (0, 1)", "discrete": "{0} >= 0 AND {0} % 1 = 0"}

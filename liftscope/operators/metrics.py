@@ -8,10 +8,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from liftscope.functions.labels import benchmark_score, has_labels
-from liftscope.functions.sql import as_rows, derive, double, named, text
+from liftscope.functions.sql import as_rows, derive, double, named, over, text
+from liftscope.functions.statistics import magnitude_band
 from liftscope.operators.curves import BY_MODEL, CURVE_SUMS, RANK_ORDER, cumulative_uplift, rankable
-from liftscope.operators.ordering import cut_into_slices, running_totals, slices_needed
-from liftscope.runtime import hold
+from liftscope.operators.ordering import SLICE, is_small_group, running_totals, running_totals_within, slice_totals
+from liftscope.runtime import attach, hold, largest
 
 BENCHMARK = "historical_score"
 UPLIFT_SHARES = {"uplift_at_10pct": 0.1, "uplift_at_20pct": 0.2, "uplift_at_50pct": 0.5}
@@ -46,18 +47,20 @@ def approximate_uplift_metrics(
     The ranking is cut into thousands of slices that are only totalled. The totals bound the curve
     inside each slice. Where the bounds are within the tolerance the curve is taken as straight;
     the other slices, and those in which a metric reads the curve, are sorted. The bound therefore
-    holds for any data, and the other metrics are exact.
+    holds for any data, and the other metrics are exact. Small experiments are simply sorted.
     """
     if tolerance <= 0:
         raise ValueError(f"tolerance must be positive, not {tolerance}")
-    rows = rankable(scores, group)
-    tasks, n_rows = slices_needed(rows, group)
-    if tasks == 1:
-        return uplift_metrics(scores, group, threshold=threshold, at_most=0)
-    n_groups = rows.select(*group).distinct().count()
-    sliced = cut_into_slices(rows, group, RANK_ORDER, math.ceil(3 * n_groups / tolerance), n_rows, tasks)
+    banded = derive(rankable(scores, group), _band=magnitude_band("_negated"))
+    bands = hold(_band_extents(banded, group))
+    at_most = largest(bands, "_group_rows")
+    if is_small_group(scores.sparkSession, at_most):
+        return uplift_metrics(scores, group, threshold=threshold, at_most=at_most)
+    slices = math.ceil(3 / tolerance)
+    part = f"width_bucket(IF(_tied, row_id, _negated), _low, _high, ceil({slices} * _band_rows / _group_rows))"
+    sliced = derive(attach(banded, bands, [*group, "_band"]), **{SLICE: f"_band * {slices + 2} + coalesce({part}, 0)"})
     policy_sums = _policy_sums(threshold)
-    totals = hold(derive(sliced.totals(CURVE_SUMS | policy_sums), straight=_is_straight(tolerance)))
+    totals = hold(derive(slice_totals(sliced, group, CURVE_SUMS | policy_sums), straight=_is_straight(tolerance)))
 
     start = cumulative_uplift(*(f"{name}_before" for name in CURVE_SUMS))
     end = cumulative_uplift(*(f"({name}_before + {name}_within)" for name in CURVE_SUMS))
@@ -70,8 +73,10 @@ def approximate_uplift_metrics(
             **{name: f"{name}_within" for name in policy_sums},
         ),
     )
-    curved = _row_terms(sliced.running(CURVE_SUMS, only=totals.where("NOT straight")), group, threshold)
-    return _finish(straight.unionByName(curved), group)
+    curved = hold(totals.where("NOT straight"))
+    rest = attach(sliced.select(*banded.columns, SLICE), curved, [*group, SLICE], "left_semi")
+    ranked = running_totals_within(rest, curved, group, RANK_ORDER, CURVE_SUMS)
+    return _finish(straight.unionByName(_row_terms(ranked, group, threshold)), group)
 
 
 def uplift_at(curve: DataFrame, share: float, group: Sequence[str] = BY_MODEL) -> DataFrame:
@@ -97,7 +102,7 @@ def long_metrics(metrics: DataFrame, group: Sequence[str] = BY_MODEL) -> DataFra
 
 
 def _policy_sums(threshold: float) -> dict[str, str]:
-    targeted = f"NOT _unscored AND _negated <= {double(-threshold)}"
+    targeted = f"_negated <= {double(-threshold)}"
     counted = {"treated": "t", "control": "1 - t", "treated_y": "t * y", "control_y": "(1 - t) * y"}
     return {f"targeted_{name}": f"IF({targeted}, {value}, 0L)" for name, value in counted.items()}
 
@@ -124,6 +129,14 @@ def _finish(terms: DataFrame, group: Sequence[str]) -> DataFrame:
     )
 
 
+def _band_extents(banded: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Each score band's rows, and the range along which to cut it: its scores, or its row ids if those are tied."""
+    tied = "min(_negated) = max(_negated)"
+    ends = {f"_{end}": f"IF({tied}, {pick}(row_id), {pick}(_negated))" for end, pick in [("low", "min"), ("high", "max")]}
+    bands = banded.groupBy(*group, "_band").agg(*named(_band_rows="count(*)", _tied=tied, **ends))
+    return derive(bands, _group_rows=f"sum(_band_rows) {over(group)}")
+
+
 def _is_straight(tolerance: float) -> str:
     """Whether no order of a slice's rows could move the curve by more than the tolerance."""
 

@@ -6,10 +6,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from liftscope.functions.sql import derive, double, named
+from liftscope.functions.sql import derive, double, named, over
 from liftscope.functions.statistics import log_likelihood, remainder
 from liftscope.operators.curves import BY_MODEL
-from liftscope.operators.ordering import over, running_totals
+from liftscope.operators.ordering import running_totals
 from liftscope.operators.quantiles import exact_quantiles
 
 DEFAULT_STABILITY_WEIGHT = 0.3

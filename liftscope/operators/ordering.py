@@ -13,14 +13,13 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from liftscope.functions.sql import derive, named, quoted
-from liftscope.runtime import attach, hold
+from liftscope.functions.sql import derive, named, over, quoted, running_over
+from liftscope.runtime import attach, hold, largest, materialize, task_slots
 
 SLICE = "_slice"
 
@@ -28,164 +27,119 @@ SLICE = "_slice"
 WHOLE_GROUP_SETTING = "spark.liftscope.maxWholeGroupRows"
 DEFAULT_WHOLE_GROUP_ROWS = 150_000
 
-ROWS_PER_SLICE = 2_000_000
+ROWS_PER_TASK = 2_000_000
 MAX_SLICES = 1 << 16
 MAX_SAMPLED_KEYS = 1 << 20
 SAMPLED_KEYS_PER_SLICE = 100
 
+Sums = Mapping[str, str]
 
-def over(group: Sequence[str], order: Sequence[str] = (), frame: str = "") -> str:
-    """The ``OVER`` clause of a window; ``order`` holds SQL expressions."""
-    partition = f"PARTITION BY {', '.join(map(quoted, group))}" if group else ""
-    ordering = f"ORDER BY {', '.join(order)}" if order else ""
-    return f"OVER ({partition} {ordering} {frame})"
 
+def running_totals(
+    rows: DataFrame,
+    group: Sequence[str],
+    order: Sequence[str],
+    sums: Sums,
+    *,
+    merge_ties: bool = False,
+    at_most: int | None = None,
+) -> DataFrame:
+    """Add each sum along the ascending ``order`` as ``<name>``, and over the whole group as ``<name>_total``.
 
-def running_over(group: Sequence[str], order: Sequence[str]) -> str:
-    """The window from a group's first row up to the current one."""
-    return over(group, order, "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW")
-
-
-@dataclass(frozen=True)
-class SlicedRows:
-    """Rows whose ``_slice`` column never decreases along the ascending ``order`` of a group.
-
-    The slices are sorted by ``tasks`` tasks. With one task there are no cuts, and groups are sorted whole.
-    """
-
-    rows: DataFrame
-    group: Sequence[str]
-    order: Sequence[str]
-    tasks: int
-
-    @property
-    def keys(self) -> list[str]:
-        return [*self.group, SLICE]
-
-    def totals(self, sums: Mapping[str, str]) -> DataFrame:
-        """Per group and slice, each sum ``<name>_within`` it, ``<name>_before`` it and ``<name>_total``."""
-        within = self.rows.groupBy(*self.keys).agg(*named(**{f"{name}_within": f"sum({e})" for name, e in sums.items()}))
-        so_far, whole = running_over(self.group, [SLICE]), over(self.group)
-        return derive(
-            within,
-            **{f"{name}_before": f"sum({name}_within) {so_far} - {name}_within" for name in sums},
-            **{f"{name}_total": f"sum({name}_within) {whole}" for name in sums},
-        )
-
-    def running(self, sums: Mapping[str, str], *, merge_ties: bool = False, only: DataFrame | None = None) -> DataFrame:
-        """Add each sum up to and including the row as ``<name>``, and over its group as ``<name>_total``.
-
-        ``merge_ties`` first collapses rows that are equal in the order to one row, which also gets
-        its own share as ``<name>_tied``. ``only`` is a selection from :meth:`totals`; the rows of
-        other slices are then left out before the shuffle.
-        """
-        rows = self.rows
-        offsets = None
-        if only is not None:
-            offsets = hold(only)
-            rows = attach(rows, offsets, self.keys, "left_semi")
-        elif self.tasks > 1:
-            offsets = hold(self.totals(sums))
-        if merge_ties:
-            tied = {f"{name}_tied": f"sum({expression})" for name, expression in sums.items()}
-            rows = rows.groupBy(*self.keys, *self.order).agg(*named(**tied))
-            sums = {name: f"{name}_tied" for name in sums}
-        order = [quoted(column) for column in self.order]
-        if offsets is None:
-            so_far = running_over(self.group, order)
-            whole = over(self.group, order, "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING")
-            return derive(
-                rows.drop(SLICE),
-                **{name: f"sum({expression}) {so_far}" for name, expression in sums.items()},
-                **{f"{name}_total": f"sum({expression}) {whole}" for name, expression in sums.items()},
-            )
-        in_slice = derive(
-            rows.repartitionById(self.tasks, SLICE),
-            **{name: f"sum({expression}) {running_over(self.keys, order)}" for name, expression in sums.items()},
-        )
-        shifted = derive(attach(in_slice, offsets, self.keys), **{name: f"{name} + {name}_before" for name in sums})
-        return shifted.drop(SLICE, *(f"{name}_{part}" for name in sums for part in ("within", "before")))
-
-
-def slices_needed(rows: DataFrame, group: Sequence[str], at_most: int | None = None) -> tuple[int, int | None]:
-    """How many slices the groups call for, and the row count if it had to be taken.
-
-    ``at_most`` is a known bound on the rows of any group, which can save the counting job.
+    Summing ``1`` gives ranks. The order should end in a unique key, so that a hot value spreads over
+    several slices. Alternatively, ``merge_ties`` collapses rows that are equal in the order to one
+    row, which also gets its own share as ``<name>_tied``. ``at_most`` is a known bound on the rows
+    of any group, which can save counting them.
     """
     spark = rows.sparkSession
-    whole_group_rows = int(spark.conf.get(WHOLE_GROUP_SETTING, str(DEFAULT_WHOLE_GROUP_ROWS)))
-    if not group:
-        n_rows = rows.count() if at_most is None else at_most
-        return _slice_count(spark, n_rows), n_rows
-    if at_most is not None and at_most <= whole_group_rows:
-        return 1, None
-    largest, n_rows = rows.groupBy(*group).count().selectExpr("max(count)", "sum(count)").first()
-    return (1 if (largest or 0) <= whole_group_rows else _slice_count(spark, n_rows)), n_rows or 0
-
+    if not (group and is_small_group(spark, at_most)):
+        sizes = rows.groupBy(*group).count()
+        at_most, n_rows = sizes.selectExpr("coalesce(max(count), 0)", "sum(count)").first()
+        if n_rows and not (group and is_small_group(spark, at_most)):
+            levels = (min(tasks_for(spark, n_rows), MAX_SLICES) - 1).bit_length()
+            sliced = cut_into_slices(rows, [*group, *order], levels, n_rows)
+            offsets = hold(slice_totals(sliced, group, sums))
+            within = _windowed(sliced, [*group, SLICE], order, sums, merge_ties, slices=1 << levels)
+            return _shifted(within, offsets, group, sums)
+    return _windowed(rows, group, order, sums, merge_ties)
+
+
+def slice_totals(sliced: DataFrame, group: Sequence[str], sums: Sums) -> DataFrame:
+    """Per group and ``_slice``, each sum ``<name>_within`` it, ``<name>_before`` it and ``<name>_total``."""
+    within = named(**{f"{name}_within": f"sum({expression})" for name, expression in sums.items()})
+    return derive(
+        sliced.groupBy(*group, SLICE).agg(*within),
+        **{f"{name}_before": f"sum({name}_within) {running_over(group, [SLICE])} - {name}_within" for name in sums},
+        **{f"{name}_total": f"sum({name}_within) {over(group)}" for name in sums},
+    )
+
+
+def running_totals_within(
+    rows: DataFrame, totals: DataFrame, group: Sequence[str], order: Sequence[str], sums: Sums
+) -> DataFrame:
+    """:func:`running_totals` for the rows of just some slices, which may be of any size.
 
-def slice_rows(rows: DataFrame, group: Sequence[str], order: Sequence[str], at_most: int | None = None) -> SlicedRows:
-    """Cut the order into slices of bounded size, unless every group is small enough as it is."""
-    slices, n_rows = slices_needed(rows, group, at_most)
-    return cut_into_slices(rows, group, order, slices, n_rows)
+    ``totals`` is the held selection from :func:`slice_totals`, whose first sum counts rows.
+    """
+    at_most = largest(totals, f"{next(iter(sums))}_within")
+    parts = rows.withColumnRenamed(SLICE, "_part")
+    if not is_small_group(rows.sparkSession, at_most):
+        parts = materialize(parts)
+    within = running_totals(parts, [*group, "_part"], order, sums, at_most=at_most)
+    return _shifted(within.withColumnRenamed("_part", SLICE), totals, group, sums)
 
 
-def cut_into_slices(
-    rows: DataFrame,
-    group: Sequence[str],
-    order: Sequence[str],
-    slices: int,
-    n_rows: int | None,
-    tasks: int | None = None,
-) -> SlicedRows:
-    """Cut ``n_rows`` rows into about equal slices, by default one per task; their number is a power of two."""
-    levels = (min(slices, MAX_SLICES) - 1).bit_length()
-    if not levels or not n_rows:
-        return SlicedRows(derive(rows, **{SLICE: "0"}), group, order, 1)
-    key = "struct(" + ", ".join(f"{quoted(name)} AS k{i}" for i, name in enumerate([*group, *order])) + ")"
+def cut_into_slices(rows: DataFrame, keys: Sequence[str], levels: int, n_rows: int) -> DataFrame:
+    """Add ``_slice``, which cuts the ascending order of ``keys`` into ``2 ** levels`` about equal parts."""
+    key = "struct(" + ", ".join(f"{quoted(name)} AS k{position}" for position, name in enumerate(keys)) + ")"
     keyed = derive(rows, _key=key, **{SLICE: "0"})
     cut_type = T.ArrayType(keyed.schema["_key"].dataType)
     # A binary search unrolled into one projection per level stays inside generated code.
     for cuts in _cuts_by_level(keyed, levels, n_rows):
         cut = F.get(F.from_json(F.lit(cuts), cut_type), SLICE)
         keyed = derive(keyed.withColumn("_cut", cut), **{SLICE: f"2 * {SLICE} + IF(_cut < _key, 1, 0)"})
-    return SlicedRows(keyed.drop("_key", "_cut"), group, order, tasks or 1 << levels)
-
-
-def running_totals(
-    rows: DataFrame,
-    group: Sequence[str],
-    order: Sequence[str],
-    sums: Mapping[str, str],
-    *,
-    merge_ties: bool = False,
-    at_most: int | None = None,
-) -> DataFrame:
-    """Running sums along the ascending ``order`` of each group; see :meth:`SlicedRows.running`.
-
-    Unless ties are merged, the order should end in a unique key, so that a hot value spreads over
-    several slices. Summing ``1`` gives ranks.
-    """
-    return slice_rows(rows, group, order, at_most).running(sums, merge_ties=merge_ties)
+    return keyed.drop("_key", "_cut")
 
 
 def expand_ranges(ranges: DataFrame, first: str, last: str, name: str, run_length: int = 50_000) -> DataFrame:
-    """One row per integer from ``first`` to ``last`` of each non-empty range; long ones are shared by many tasks."""
+    """One row per integer from ``first`` to ``last`` of each non-empty range; many tasks share a long one."""
     runs = ranges.selectExpr("*", f"explode(sequence({first}, {last}, {run_length}L)) AS _run")
-    spread = runs.repartition(task_slots(ranges.sparkSession))
     numbers = f"explode(sequence(_run, least(_run + {run_length - 1}, {last}))) AS {name}"
-    return spread.selectExpr("*", numbers).drop("_run")
+    return runs.repartition(task_slots(ranges.sparkSession)).selectExpr("*", numbers).drop("_run")
+
 
+def is_small_group(spark: SparkSession, n_rows: int | None) -> bool:
+    """Whether a group is known to be small enough to be sorted in one task."""
+    return n_rows is not None and n_rows <= int(spark.conf.get(WHOLE_GROUP_SETTING, str(DEFAULT_WHOLE_GROUP_ROWS)))
 
-def task_slots(spark: SparkSession) -> int:
-    """How many tasks the cluster runs at once, counting executors that dynamic allocation may still add."""
-    running = spark.sparkContext.defaultParallelism
-    if spark.conf.get("spark.dynamicAllocation.enabled", "false").lower() != "true":
-        return running
-    return max(running, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
+def tasks_for(spark: SparkSession, n_rows: int) -> int:
+    """Enough tasks to fill the cluster and to keep each one's share of the rows bounded."""
+    return max(2, task_slots(spark), math.ceil(n_rows / ROWS_PER_TASK))
 
-def _slice_count(spark: SparkSession, n_rows: int) -> int:
-    return min(MAX_SLICES, max(2, task_slots(spark), math.ceil(n_rows / ROWS_PER_SLICE)))
+
+def _windowed(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], sums: Sums, merge_ties: bool, slices: int = 0
+) -> DataFrame:
+    if merge_ties:
+        rows = rows.groupBy(*keys, *order).agg(*named(**{f"{name}_tied": f"sum({sums[name]})" for name in sums}))
+        sums = {name: f"{name}_tied" for name in sums}
+    if slices:
+        rows = rows.repartitionById(slices, SLICE)
+    columns = [quoted(column) for column in order]
+    whole = over(keys, columns, "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING")
+    return derive(
+        rows,
+        **{name: f"sum({expression}) {running_over(keys, columns)}" for name, expression in sums.items()},
+        **{f"{name}_total": f"sum({expression}) {whole}" for name, expression in sums.items()},
+    )
+
+
+def _shifted(within: DataFrame, offsets: DataFrame, group: Sequence[str], sums: Sums) -> DataFrame:
+    """Turn sums within slices into sums within groups."""
+    joined = attach(within.drop(*(f"{name}_total" for name in sums)), offsets, [*group, SLICE], "left")
+    shifted = derive(joined, **{name: f"{name} + {name}_before" for name in sums})
+    return shifted.drop(SLICE, *(f"{name}_{part}" for name in sums for part in ("within", "before")))
 
 
 def _cuts_by_level(keyed: DataFrame, levels: int, n_rows: int) -> Sequence[str]:

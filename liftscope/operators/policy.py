@@ -9,9 +9,8 @@ from pyspark.sql import DataFrame
 
 from liftscope.functions.effects import best_treatment, is_complete, treatment_margin
 from liftscope.functions.labels import has_labels
-from liftscope.functions.sql import as_rows, derive, named
+from liftscope.functions.sql import as_rows, derive, named, over
 from liftscope.operators.metrics import METRICS, long_metrics, uplift_metrics
-from liftscope.operators.ordering import over
 
 BY_ARM = ("model", "arm")
 MIN_PROPENSITY = "1e-10D"

@@ -7,10 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from liftscope.functions.sql import as_rows, derive, named, quoted, text
+from liftscope.functions.sql import as_rows, derive, named, over, quoted, text
 from liftscope.functions.statistics import capped_distinct
 from liftscope.functions.values import finite_or, is_floating, is_integer, is_number, present
-from liftscope.operators.ordering import over
 from liftscope.runtime import attach, local_table
 
 # A numeric column with at most this many distinct values is suggested as categorical.

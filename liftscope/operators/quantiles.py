@@ -1,7 +1,8 @@
 """Exact order statistics without gathering a group's values in one task.
 
-Spark's ``percentile`` keeps every distinct value of a group in one task's memory. Here the slice
-totals show which few slices hold the wanted ranks, and only their rows are shuffled and sorted.
+Spark's ``percentile`` keeps every distinct value of a group in one task's memory. Here a first scan
+counts the values in narrow bands. That shows which few bands hold the wanted ranks, and a second
+scan shuffles only the distinct values of those.
 """
 
 from __future__ import annotations
@@ -12,64 +13,27 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 
 from liftscope.functions.sql import array, derive, named
-from liftscope.functions.statistics import interpolate
-from liftscope.operators.ordering import SlicedRows, slice_rows
-
-
-def values_at_ranks(sliced: SlicedRows, ranks: str) -> DataFrame:
-    """Per group, its size ``n`` and ``picked``, the values of the first order column at some ranks.
-
-    ``ranks`` is an array expression over ``n`` and the group columns, counting from 1. A rank
-    outside the group gives null.
-    """
-    group, value = sliced.group, sliced.order[0]
-    counting = {"_rank": "1L"}
-    if sliced.tasks == 1:
-        ranked = derive(derive(sliced.running(counting), n="_rank_total"), _wanted=ranks)
-    else:
-        inside = f"filter({ranks}, _r -> _r > _rank_before AND _r <= _rank_before + _rank_within)"
-        wanted = derive(sliced.totals(counting), n="_rank_total")
-        ranked = sliced.running(counting, only=derive(wanted, _wanted=inside).where("size(_wanted) > 0"))
-    return (
-        ranked.where("array_contains(_wanted, _rank)")
-        .groupBy(*group, "n")
-        .agg(*named(_by_rank=f"map_from_entries(collect_list(struct(_rank, {value})))"))
-        .select(*group, "n", *named(picked=f"transform({ranks}, _r -> try_element_at(_by_rank, CAST(_r AS BIGINT)))"))
-    )
+from liftscope.functions.statistics import interpolate, magnitude_band
+from liftscope.operators.ordering import SLICE, is_small_group, running_totals, running_totals_within, slice_totals
+from liftscope.runtime import attach, hold, largest
 
 
 def order_statistics(
-    rows: DataFrame,
-    group: Sequence[str],
-    value: str,
-    ranks: str,
-    *,
-    key: str = "row_id",
-    at_most: int | None = None,
+    rows: DataFrame, group: Sequence[str], value: str, ranks: str, at_most: int | None = None
 ) -> DataFrame:
-    """:func:`values_at_ranks` over the non-null results of the expression ``value``.
+    """Per group with non-null results of the number ``value``, their count ``n`` and those ``picked`` at some ranks.
 
-    ``key`` only serves to spread equal values over slices.
+    ``ranks`` is an array expression over ``n`` and the group columns, counting from 1; a rank outside
+    the group gives null. ``at_most`` is a known bound on the rows of any group.
     """
-    values = rows.select(*group, *named(_value=value, _spread=key)).where("_value IS NOT NULL")
-    return values_at_ranks(slice_rows(values, group, ["_value", "_spread"], at_most), ranks)
-
-
-def quantile_position(probability: float, n: str) -> tuple[str, str]:
-    """The whole and fractional part of ``probability * (n - 1)``, free of floating-point error."""
-    share = Fraction(str(probability))
-    scaled = f"({share.numerator} * ({n} - 1))"
-    return f"({scaled} DIV {share.denominator})", f"({scaled} % {share.denominator} / {share.denominator})"
+    values = rows.select(*group, *named(_value=value)).where("_value IS NOT NULL")
+    hits = _hits(values, group, ranks, at_most)
+    found = hits.groupBy(*group, "n").agg(*named(_by_rank="map_from_entries(collect_list(struct(_hit, _value)))"))
+    return found.select(*group, "n", *named(picked=f"transform({ranks}, _r -> try_element_at(_by_rank, bigint(_r)))"))
 
 
 def exact_quantiles(
-    rows: DataFrame,
-    group: Sequence[str],
-    value: str,
-    probabilities: Mapping[str, float],
-    *,
-    key: str = "row_id",
-    at_most: int | None = None,
+    rows: DataFrame, group: Sequence[str], value: str, probabilities: Mapping[str, float], at_most: int | None = None
 ) -> DataFrame:
     """One row per group with values, and one linearly interpolated quantile per named probability."""
     positions = {name: quantile_position(probability, "n") for name, probability in probabilities.items()}
@@ -78,4 +42,30 @@ def exact_quantiles(
         name: interpolate(f"picked[{2 * i}]", f"picked[{2 * i + 1}]", fraction)
         for i, (name, (_, fraction)) in enumerate(positions.items())
     }
-    return order_statistics(rows, group, value, ranks, key=key, at_most=at_most).select(*group, *named(**quantiles))
+    return order_statistics(rows, group, value, ranks, at_most).select(*group, *named(**quantiles))
+
+
+def quantile_position(probability: float, n: str) -> tuple[str, str]:
+    """The whole and fractional part of ``probability * (n - 1)``, free of floating-point error."""
+    share = Fraction(str(probability)).limit_denominator(10**6)
+    scaled = f"({share.numerator} * ({n} - 1))"
+    return f"({scaled} DIV {share.denominator})", f"({scaled} % {share.denominator} / {share.denominator})"
+
+
+def _hits(values: DataFrame, group: Sequence[str], ranks: str, at_most: int | None) -> DataFrame:
+    """The ``_value`` at each wanted rank ``_hit``. Groups that prove small are simply sorted."""
+    spark = values.sparkSession
+    if group and is_small_group(spark, at_most):
+        ranked = running_totals(values, group, ["_value"], {"_rank": "1L"}, at_most=at_most)
+        return derive(ranked, n="_rank_total", _hit="_rank").where(f"array_contains({ranks}, _hit)")
+
+    banded = derive(values, **{SLICE: magnitude_band("_value")})
+    bands = derive(slice_totals(banded, group, {"_rank": "1L"}), n="_rank_total")
+    inside = f"filter(CAST({ranks} AS ARRAY<BIGINT>), _r -> _r > _rank_before AND _r <= _rank_before + _rank_within)"
+    wanted = hold(derive(bands, _wanted=f"array_distinct({inside})").where("size(_wanted) > 0"))
+    if group and is_small_group(spark, at_most := largest(wanted, "n")):
+        return _hits(values, group, ranks, at_most)
+    candidates = attach(banded, wanted, [*group, SLICE], "left_semi")
+    distinct = candidates.groupBy(*group, SLICE, "_value").agg(*named(_copies="count(*)"))
+    ranked = running_totals_within(distinct, wanted, group, ["_value"], {"_rank": "_copies"})
+    return ranked.selectExpr("*", "explode(_wanted) AS _hit").where("_hit > _rank - _copies AND _hit <= _rank")

@@ -15,10 +15,10 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from liftscope.functions.sql import derive, named, quoted
+from liftscope.functions.sql import count_below, derive, named, quoted
 from liftscope.functions.statistics import DEFAULT_SEED, random_draw
-from liftscope.operators.ordering import SLICE, SlicedRows, expand_ranges, slices_needed
-from liftscope.operators.quantiles import values_at_ranks
+from liftscope.operators.ordering import expand_ranges
+from liftscope.operators.quantiles import order_statistics
 from liftscope.runtime import attach, concurrently, hold, local_table
 
 LABEL_STRATA = ("t", "y")
@@ -110,8 +110,7 @@ def deal_folds(
     draw = random_draw("fold", seed)
     ranks = f"transform(sequence(1, {folds}), j -> (j * n + {folds - 1}) DIV {folds})"
     limits = _thresholds(rows, strata, draw, ranks, at_most).selectExpr(*strata, "picked AS _limits")
-    fold = " + ".join(f"IF({draw} > _limits[{j}], 1, 0)" for j in range(folds))
-    return derive(attach(rows, limits, strata), fold=fold).drop("_limits")
+    return derive(attach(rows, limits, strata), fold=count_below("_limits", draw, folds)).drop("_limits")
 
 
 def assign_folds(
@@ -159,8 +158,4 @@ def _apportion(seats: int, sizes: Mapping[tuple, int]) -> dict[tuple, int]:
 
 
 def _thresholds(rows: DataFrame, group: Sequence[str], draw: str, ranks: str, at_most: int | None) -> DataFrame:
-    """The draws at given ranks of each group. Draws are uniform, so equal ranges make equal slices."""
-    draws = rows.select(*group, *named(_draw=draw))
-    slices, _ = slices_needed(draws, group, at_most)
-    position = f"CAST(shiftright((shiftright(_draw, 32) + {1 << 31}L) * {slices}, 32) AS INT)"
-    return hold(values_at_ranks(SlicedRows(derive(draws, **{SLICE: position}), group, ["_draw"], slices), ranks))
+    return hold(order_statistics(rows, group, draw, ranks, at_most))

@@ -11,13 +11,13 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 
-from liftscope.functions.sql import as_rows, count_below, derive, named, quoted, text
+from liftscope.functions.sql import as_rows, count_below, derive, named, over, quoted, running_over, text
 from liftscope.functions.statistics import capped_distinct, interpolate, rate_difference
 from liftscope.functions.values import MISSING_LABEL, finite_or, is_finite, level_label, to_double
 from liftscope.operators.curves import BY_MODEL
-from liftscope.operators.ordering import over, running_over, running_totals
+from liftscope.operators.ordering import running_totals
 from liftscope.operators.quantiles import exact_quantiles, order_statistics, quantile_position
-from liftscope.runtime import attach, hold, materialize
+from liftscope.runtime import attach, hold, largest, materialize
 
 EFFECT_QUANTILES = {"effect_p10": 0.1, "effect_p50": 0.5, "effect_p90": 0.9}
 
@@ -27,7 +27,7 @@ def segment_report(rows: DataFrame, group: Sequence[str] = BY_MODEL, segments: i
     observed = {"y_mean": "avg(y)", "t_rate": "avg(t)"} if _has_labels(rows) else {}
     rows = rows.where(is_finite("score")).select(*group, "row_id", "score", *_label_columns(rows))
     sizes = hold(rows.groupBy(*group).agg(*named(n="count(*)", parts=capped_distinct("score + 0", max(2, segments)))))
-    ranked = running_totals(rows, group, ["score", "row_id"], {"rank_no": "1L"}, at_most=_largest(sizes))
+    ranked = running_totals(rows, group, ["score", "row_id"], {"rank_no": "1L"}, at_most=largest(sizes, "n"))
     placed = derive(
         attach(ranked, sizes, group),
         segment_no="IF(rank_no = 1, 0, CAST(((rank_no - 1) * parts - 1) DIV greatest(n - 1, 1) AS INT))",
@@ -97,10 +97,10 @@ def feature_segment_report(
     carried = ["row_id", "score", *_label_columns(rows)]
     features = map(quoted, [*numeric, *categorical])
     rows = materialize(rows.where(is_finite("score")).selectExpr(*group, *carried, *features))
-    largest = _largest(rows.groupBy(*group).agg(*named(n="count(*)")))
+    at_most = largest(rows.groupBy(*group).count(), "count")
     parts = [_category_rows(rows, categorical)] if categorical else []
     if numeric:
-        parts.append(_quantile_binned(_number_rows(rows, numeric), keys, max_bins, largest))
+        parts.append(_quantile_binned(_number_rows(rows, numeric), keys, max_bins, at_most))
     labelled = reduce(DataFrame.union, (part.select(*keys, "_label", *carried) for part in parts))
 
     sizes = labelled.groupBy(*keys, "_label").count()
@@ -120,7 +120,7 @@ def feature_segment_report(
         }
     segment = [*keys, "segment_label"]
     means = pooled.groupBy(*segment).agg(*named(n_rows="count(*)", effect_mean="avg(score)", **observed))
-    quantiles = exact_quantiles(pooled, segment, "score", EFFECT_QUANTILES, at_most=largest)
+    quantiles = exact_quantiles(pooled, segment, "score", EFFECT_QUANTILES, at_most)
     return means.join(quantiles, segment).select(*segment, "n_rows", "effect_mean", *EFFECT_QUANTILES, *observed)
 
 
@@ -160,7 +160,3 @@ def _has_labels(rows: DataFrame) -> bool:
 
 def _label_columns(rows: DataFrame) -> list[str]:
     return ["t", "y"] if _has_labels(rows) else []
-
-
-def _largest(sizes: DataFrame) -> int:
-    return sizes.selectExpr("coalesce(max(n), 0)").first()[0]

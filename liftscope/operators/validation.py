@@ -15,13 +15,12 @@ from pyspark.sql import DataFrame
 
 from liftscope.functions.effects import dr_outcome
 from liftscope.functions.labels import has_labels
-from liftscope.functions.sql import as_rows, count_below, derive, named, text
+from liftscope.functions.sql import as_rows, count_below, derive, named, over, text
 from liftscope.functions.statistics import DEFAULT_SEED, normal_two_sided_p, remainder
 from liftscope.functions.values import all_finite, finite_or, is_finite
 from liftscope.operators.bootstrap import critical_values
 from liftscope.operators.curves import BY_MODEL
 from liftscope.operators.diagnostics import repair_scores
-from liftscope.operators.ordering import over
 from liftscope.operators.quantiles import order_statistics
 from liftscope.runtime import attach, hold, materialize
 

@@ -1,15 +1,7 @@
 """The preparation queries in plain DuckDB SQL."""
 
 from liftscope.queries.profiling_sql import EXTRACT_NUMBERS
-from liftscope.queries.shared_sql import (
-    CONFORMED_NUMBERS,
-    OUTCOME,
-    STUDY_NUMBERS,
-    TREATMENT,
-    given,
-    number,
-    stacked,
-)
+from liftscope.queries.shared_sql import CONFORMED_NUMBERS, OUTCOME, STUDY_NUMBERS, TREATMENT, given, number, stacked
 
 _FILLED = ["age", "annual_premium", "policies", "claims", "days_since_contact"]
 _TEXT_FEATURES = ["annual_premium", "segment", "channel", "occupation", "agent_note"]

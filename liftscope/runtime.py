@@ -93,6 +93,12 @@ def attach(rows: DataFrame, summary: DataFrame, on: Sequence[str], how: str = "i
     )
 
 
+def largest(summary: DataFrame, count: str) -> int:
+    """The largest of a summary's counts, or 0; for a table held in memory this needs no job."""
+    counts = summary.selectExpr(count if summary.isLocal() else f"max({count})").collect()
+    return max((value or 0 for (value,) in counts), default=0)
+
+
 def local_table(spark: SparkSession, records: Iterable[Sequence[Any]], schema: str) -> DataFrame:
     """A DataFrame of model-sized results, such as one row per feature or per trial."""
     struct = T.StructType.fromDDL(schema)
@@ -100,6 +106,14 @@ def local_table(spark: SparkSession, records: Iterable[Sequence[Any]], schema: s
     return spark.createDataFrame(table, struct)
 
 
+def task_slots(spark: SparkSession) -> int:
+    """How many tasks the cluster runs at once, counting executors that dynamic allocation may still add."""
+    running = spark.sparkContext.defaultParallelism
+    if spark.conf.get("spark.dynamicAllocation.enabled", "false").lower() != "true":
+        return running
+    return max(running, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Result]], limit: int = 8) -> list[Result]:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(limit) as pool:

@@ -4,8 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from liftscope.functions.sql import derive, named
-from liftscope.operators.ordering import running_over
+from liftscope.functions.sql import derive, named, running_over
 from liftscope.runtime import attach, materialize
 
 # Identifies the piece of a file, or of a folder of part files, from which a scanned row came.

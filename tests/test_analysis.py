@@ -12,7 +12,13 @@ from liftscope.learning.final_tuning import FinalTuningSettings, ForestTuningSet
 from liftscope.learning.forests import HonestForest, SingleTree
 from liftscope.plans.analyze import analyze
 from liftscope.plans.bundle import Bundle
-from liftscope.plans.config import AnalysisConfig, BundleSettings, ChampionSettings, DoublyRobustSettings, ExportSettings
+from liftscope.plans.config import (
+    AnalysisConfig,
+    BundleSettings,
+    ChampionSettings,
+    DoublyRobustSettings,
+    ExportSettings,
+)
 from liftscope.plans.explain import ExplainSettings
 from liftscope.queries import analysis
 from tests.support import values

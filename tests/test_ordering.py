@@ -41,7 +41,7 @@ def test_merged_ties_give_one_row_per_value(spark, skewed):
 
 
 def test_a_hot_value_of_a_hot_group_is_spread_evenly(spark, skewed):
-    rows = cut_into_slices(spark.createDataFrame(skewed), ["name"], ["value", "row_id"], 16, len(skewed)).rows
+    rows = cut_into_slices(spark.createDataFrame(skewed), ["name", "value", "row_id"], 4, len(skewed))
     sizes = frame(rows.groupBy(SLICE).count())["count"]
     assert len(sizes) == 16
     assert sizes.max() < 1.5 * len(skewed) / 16
@@ -53,14 +53,16 @@ def test_sliced_rows_are_shuffled_once(spark, skewed, sliced):
     assert "SinglePartition" not in plan
 
 
-@pytest.mark.parametrize("slicing", [False, True])
-def test_quantiles_match_numpy(spark, skewed, request, slicing):
-    if slicing:
+@pytest.mark.parametrize("path", ["small groups", "small bands", "one crowded band"])
+def test_quantiles_match_numpy(spark, skewed, request, path):
+    at_most = len(skewed) if path == "small groups" else None
+    if path == "one crowded band":
         request.getfixturevalue("sliced")
+        skewed = skewed.assign(value=skewed.value + 1e4)
     shares = {"lowest": 0, "tail": 0.005, "middle": 0.5, "odd": 0.93, "highest": 1}
-    found = frame(exact_quantiles(spark.createDataFrame(skewed), ["name"], "value", shares)).set_index("name")
+    found = frame(exact_quantiles(spark.createDataFrame(skewed), ["name"], "value", shares, at_most)).set_index("name")
     for name, rows in skewed.groupby("name"):
-        assert found.loc[name].tolist() == pytest.approx(np.quantile(rows.value, list(shares.values())))
+        assert found.loc[name].tolist() == pytest.approx(np.quantile(rows.value, list(shares.values())), abs=1e-9)
 
 
 def test_quantiles_treat_infinities_as_values(table):
@@ -91,5 +93,5 @@ def test_array_sums_pass_through_several_levels(spark, monkeypatch):
             ids = batch["id"].to_numpy()
             yield from ((key, np.array([[(ids % 3 == key).sum(), ids[ids % 3 == key].sum()]])) for key in range(3))
 
-    totals = array_sums.sum_arrays(spark.range(0, 90, 1, 7), summarise, 7, lambda key, total: total * (key + 1))
+    totals = array_sums.sum_arrays(spark.range(0, 90, 1, 7), summarise, 7, lambda key, total: total * (key + 1), 3)
     assert {key: total.tolist() for key, total in totals.items()} == {0: [[30, 1305]], 1: [[60, 2670]], 2: [[90, 4095]]}

@@ -12,7 +12,7 @@ from liftscope.operators.preprocessing import Preprocessor, fill_values
 from liftscope.plans.prepare import PrepareConfig, Prepared, prepare
 from liftscope.queries.profiling import profile_columns_approx
 from liftscope.sources.outputs import Folder
-from tests.support import assert_same_rows, data_dir, frame, values
+from tests.support import assert_same_rows, data_dir, values
 
 CONFIG = PrepareConfig(targets=("BOUGHT",), treatment="Mailed", target_labels={"J": 1}, treatment_labels={"J": 1, "N": 0})
 
