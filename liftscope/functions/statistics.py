@@ -28,8 +28,10 @@ def capped_distinct(value: str, cap: int) -> str:
 
 def magnitude_band(value: str) -> str:
     """A band number that never decreases with the value, NaN coming last. A band spans 0.4% of its magnitude."""
+    # The logarithm of a finite double lies between -745 and 710, so the offset keeps all sizes positive.
     size = f"floor(256 * least(ln(abs(CAST({value} AS DOUBLE))), 710)) + 200000"
-    return f"CASE WHEN isnan({value}) THEN 400000 WHEN {value} > 0 THEN {size} WHEN {value} < 0 THEN -({size}) ELSE 0 END"
+    return f"""CASE WHEN isnan({value}) THEN 400000 WHEN {value} > 0 THEN {size}
+                    WHEN {value} < 0 THEN -({size}) ELSE 0 END"""
 
 
 def rate_difference(condition: str = "true") -> str:

@@ -95,7 +95,9 @@ class Tuning:
                 for learner, role in members:
                     best[learner.kind][role] = winner.parameters
         tuned = [
-            dataclasses.replace(one, **{role: getattr(one, role).tuned(found) for role, found in best[one.kind].items()})
+            dataclasses.replace(
+                one, **{role: getattr(one, role).tuned(found) for role, found in best[one.kind].items()}
+            )
             for one in learners
         ]
         return cls(tuned, best, trials)
@@ -128,7 +130,9 @@ def held_out_scores(
 ) -> list[Measures]:
     """Fit each setting without its fold and score it there: one fit and one scoring job for the whole batch."""
     task = TASKS[task_name]
-    fitted = training.fit([task.blueprint(base.tuned(tried), frozenset({fold}), training.groups) for tried, fold in wanted])
+    fitted = training.fit(
+        [task.blueprint(base.tuned(tried), frozenset({fold}), training.groups) for tried, fold in wanted]
+    )
     by_fold: dict[int, list[int]] = {}
     for position, (_, fold) in enumerate(wanted):
         by_fold.setdefault(fold, []).append(position)
@@ -170,7 +174,12 @@ def _share_searches(
     mixed = len({getattr(learner, role).kind for learner, role, _ in members}) > 1
     roles: dict[str, list[tuple[EffectLearner, str]]] = {}
     for learner, role, task in members:
-        parts = [task, mixed and getattr(learner, role).kind, settings.per_role and role, settings.per_learner and learner.kind]
+        parts = [
+            task,
+            mixed and getattr(learner, role).kind,
+            settings.per_role and role,
+            settings.per_learner and learner.kind,
+        ]
         roles.setdefault("-".join(filter(None, parts)), []).append((learner, role))
     return roles
 

@@ -29,7 +29,9 @@ from liftscope.settings import require
 MAX_DEPTH = 12
 
 # A split or a leaf in MLlib's description of a tree, which lists the nodes depth first.
-_NODE = re.compile(r"If \(feature (?P<feature>\d+) (?:<= (?P<limit>\S+)|in \{(?P<levels>.*)\})\)|Predict: (?P<value>\S+)")
+_NODE = re.compile(
+    r"If \(feature (?P<feature>\d+) (?:<= (?P<limit>\S+)|in \{(?P<levels>.*)\})\)|Predict: (?P<value>\S+)"
+)
 
 
 @dataclass(frozen=True)
@@ -63,7 +65,9 @@ class BoostedTrees(BaseLearner):
         require(self.trees >= 1 and self.min_leaf_rows >= 1, "trees and min_leaf_rows must be positive")
         require(1 <= self.max_depth <= MAX_DEPTH, f"max_depth must lie between 1 and {MAX_DEPTH}")
         shares = (self.learning_rate, self.subsample, self.feature_share)
-        require(all(0 < share <= 1 for share in shares), "learning_rate, subsample and feature_share must lie in (0, 1]")
+        require(
+            all(0 < share <= 1 for share in shares), "learning_rate, subsample and feature_share must lie in (0, 1]"
+        )
 
     @classmethod
     def fit_all(cls, training: TrainingSet, regressions: Sequence[Regression]) -> list[Predictor]:
@@ -100,7 +104,9 @@ class BoostedTrees(BaseLearner):
             maxBins=max(training.space.max_bins, training.groups),
             seed=training.seed,
         )
-        model = estimator.fit(rows.select(array_to_vector(inputs).alias("features", metadata=metadata), "label", "weight"))
+        model = estimator.fit(
+            rows.select(array_to_vector(inputs).alias("features", metadata=metadata), "label", "weight")
+        )
         trees = export_trees(model, self.max_depth)
         if regression.with_treatment:
             parts = [_with_last_feature_fixed(trees, group) for group in range(training.groups)]
@@ -141,7 +147,9 @@ def _attributes(space: FeatureSpace, with_treatment: bool, n_rows: int) -> dict:
         for position, feature in enumerate(space.features)
         if feature.is_categorical and 2 <= feature.n_bins <= n_rows
     ]
-    return {"ml_attr": {"attrs": {"nominal": nominal}, "num_attrs": len(space.features) + with_treatment}} if nominal else {}
+    return {
+        "ml_attr": {"attrs": {"nominal": nominal}, "num_attrs": len(space.features) + with_treatment}
+    } if nominal else {}
 
 
 def _with_last_feature_fixed(trees: Trees, value: int) -> Trees:

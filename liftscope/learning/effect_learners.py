@@ -151,7 +151,9 @@ class DRLearner(CrossFittedLearner):
     final: BaseLearner = Additive()
 
     def nuisance(self, groups: int, without: Scope) -> Predictor:
-        return Stack([outcome_with_treatment(self.regression, without), group_chances(self.propensity, without, groups)])
+        return Stack(
+            [outcome_with_treatment(self.regression, without), group_chances(self.propensity, without, groups)]
+        )
 
     def nuisance_width(self, groups: int) -> int:
         return 2 * groups

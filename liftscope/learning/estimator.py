@@ -47,7 +47,9 @@ class EffectModel(Model, HasOutputCol, MLWritable, MLReadable):
 
     @classmethod
     def from_dict(cls, document: dict[str, Any]) -> EffectModel:
-        return cls(FeatureSpace.from_dict(document["space"]), predictor_from_dict(document["predictor"]), document["arms"])
+        return cls(
+            FeatureSpace.from_dict(document["space"]), predictor_from_dict(document["predictor"]), document["arms"]
+        )
 
     def write(self) -> MLWriter:
         return _EffectModelWriter(self)

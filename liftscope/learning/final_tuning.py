@@ -86,7 +86,7 @@ class FinalStage:
         self.terms = {arm: terms[ALL_ROWS, arm] for arm in training.arms}
 
     def held_out(self, candidates: Sequence[Parameters], folds: int) -> DataFrame:
-        """For the rows of the first ``folds`` folds, per ``candidate`` and ``arm``, the terms and the effect as ``score``."""
+        """The rows of the first ``folds`` folds per ``candidate`` and ``arm``, with terms and effect ``score``."""
         training, arms = self.training, self.training.arms
         learners = [dataclasses.replace(self.learner, final=self.learner.final.tuned(tried)) for tried in candidates]
         blueprints = [
@@ -118,7 +118,9 @@ class FinalStage:
 
 
 def tune_final_models(
-    training: TrainingSet, learners: Sequence[EffectLearner], settings: FinalTuningSettings, searches: Folder | None = None
+    training: TrainingSet, learners: Sequence[
+        EffectLearner
+    ], settings: FinalTuningSettings, searches: Folder | None = None
 ) -> Tuning:
     """Search the final model of each listed learner. The winner is then used in all folds."""
     chosen = [learner for learner in learners if learner.kind in settings.models]

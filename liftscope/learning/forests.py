@@ -42,7 +42,9 @@ class HonestForest(BaseLearner):
     def __post_init__(self) -> None:
         require(self.trees >= 1 and self.min_leaf_rows >= 1, "trees and min_leaf_rows must be positive")
         require(1 <= self.max_depth <= MAX_DEPTH, f"max_depth must lie between 1 and {MAX_DEPTH}")
-        require(0 < self.subsample <= 1 and 0 < self.feature_share <= 1, "subsample and feature_share must lie in (0, 1]")
+        require(
+            0 < self.subsample <= 1 and 0 < self.feature_share <= 1, "subsample and feature_share must lie in (0, 1]"
+        )
 
     @classmethod
     def fit_all(cls, training: TrainingSet, regressions: Sequence[Regression]) -> list[Predictor]:
@@ -102,7 +104,10 @@ class SingleTree(BaseLearner):
         nursery.split(trees)
         for tree, regression in zip(trees, regressions):
             _keep_best_splits(tree.nodes, regression.learner.max_leaves - 1)
-        means = [np.divide(total, weight, out=np.zeros_like(total), where=weight > 0) for _, weight, total in nursery.fill(trees)]
+        means = [
+            np.divide(total, weight, out=np.zeros_like(total), where=weight > 0)
+            for _, weight, total in nursery.fill(trees)
+        ]
         return [_as_trees([tree], [mean.T], training) for tree, mean in zip(trees, means)]
 
 

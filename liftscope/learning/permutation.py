@@ -49,9 +49,9 @@ def permutation_changes(
         return pa.Table.from_pylist(changes)
 
     encoded = rows.select("row_id", space.vector(rows).alias("x"), *named(label=f"CAST({label} AS DOUBLE)"))
-    dealt = encoded.selectExpr("*", f"explode(sequence(0L, {repeats - 1}L)) AS repeat").selectExpr(
-        "row_id", "x", "label", f"repeat * {blocks} + pmod({random_draw('shuffle', seed, 'repeat, row_id')}, {blocks}) AS block"
-    )
+    repeated = encoded.selectExpr("*", f"explode(sequence(0L, {repeats - 1}L)) AS repeat")
+    draw = random_draw("shuffle", seed, "repeat, row_id")
+    dealt = repeated.selectExpr(*encoded.columns, f"repeat * {blocks} + pmod({draw}, {blocks}) AS block")
     tasks = min(repeats * blocks, max(task_slots(rows.sparkSession), repeats * n_rows // MAX_PARTITION_ROWS))
     spread = dealt.selectExpr("*", f"CAST(block % {tasks} AS INT) AS task").repartitionById(tasks, "task")
     schema = "feature BIGINT, repeat BIGINT, distance DOUBLE, error DOUBLE"

@@ -145,7 +145,9 @@ def _lags(trial: Trial, earlier: Sequence[Trial]) -> bool:
     rivals = [other.fold_scores for other in earlier if other.state == "complete"]
     if not rivals or not trial.measures:
         return False
-    medians = (statistics.median(statistics.fmean(own[:upto]) for own in rivals) for upto in (len(trial.measures), None))
+    medians = (
+        statistics.median(statistics.fmean(own[:upto]) for own in rivals) for upto in (len(trial.measures), None)
+    )
     return statistics.fmean(trial.fold_scores) < min(medians)
 
 

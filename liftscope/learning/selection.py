@@ -138,7 +138,9 @@ def select_top_percent(
     return _best([f for f in features if f in leaders], {f: -total for f, total in sums.items()}, max_features)
 
 
-def select_by_threshold(importance: Importances, percent_of_max: float = 2.0, max_features: int | None = None) -> list[str]:
+def select_by_threshold(
+    importance: Importances, percent_of_max: float = 2.0, max_features: int | None = None
+) -> list[str]:
     """The most important features among those that reach a percentage of the largest importance."""
     floor = percent_of_max / 100 * max(importance.values())
     return _best([feature for feature, value in importance.items() if value >= floor], importance, max_features)
@@ -148,7 +150,9 @@ def rank_sums(features: Sequence[str], importances: Sequence[Importances]) -> di
     """Each feature's descending ranks added over the methods; ties share their average rank."""
 
     def rank(feature: str, values: Importances) -> float:
-        return 0.5 + sum((values[other] > values[feature]) + (values[other] == values[feature]) / 2 for other in features)
+        return 0.5 + sum(
+            (values[other] > values[feature]) + (values[other] == values[feature]) / 2 for other in features
+        )
 
     return {feature: sum(rank(feature, values) for values in importances) for feature in features}
 

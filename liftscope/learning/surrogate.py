@@ -72,9 +72,13 @@ class Surrogate:
     def with_leaf(self, rows: DataFrame, arm: int = 1) -> DataFrame:
         """Add the ``leaf_no``, ``leaf_rule`` and ``leaf_effect`` of each row in one arm's final tree."""
         tree = self._tree(arm)
-        numbering = dataclasses.replace(tree, leaves=np.arange(tree.leaves.size, dtype=float).reshape(tree.leaves.shape))
+        numbering = dataclasses.replace(
+            tree, leaves=np.arange(tree.leaves.size, dtype=float).reshape(tree.leaves.shape)
+        )
         placed = rows.withColumn("_position", self.training.space.predict(rows, numbering)[0].cast("int"))
-        leaves = self.leaves().where(f"arm = {arm}").selectExpr("position AS _position", "leaf_no", "leaf_rule", "leaf_effect")
+        leaves = self.leaves().where(f"arm = {arm}").selectExpr(
+            "position AS _position", "leaf_no", "leaf_rule", "leaf_effect"
+        )
         return attach(placed, leaves, ["_position"], "left").drop("_position")
 
     def _tree(self, arm: int) -> Trees:

@@ -160,7 +160,7 @@ class TrainingSet:
         return [self._filled(blueprint) for blueprint in blueprints]
 
     def encoded(self, targets: Iterable[str]) -> DataFrame:
-        """What a base learner reads: the feature array ``x``, the array ``targets``, ``fold``, ``t`` and a random ``draw``."""
+        """What a base learner reads: the arrays ``x`` and ``targets``, ``fold``, ``t`` and a random ``draw``."""
         others = named(
             targets=array(f"CAST({target} AS DOUBLE)" for target in targets), draw=random_draw("learner", self.seed)
         )

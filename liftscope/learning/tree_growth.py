@@ -103,7 +103,9 @@ class Nursery:
             trees[number].nodes[n_nodes - 1 : 2 * n_nodes - 1] = splits
 
 
-def best_splits(histogram: np.ndarray, features: np.ndarray, is_categorical: np.ndarray, min_leaf_rows: int) -> np.ndarray:
+def best_splits(
+    histogram: np.ndarray, features: np.ndarray, is_categorical: np.ndarray, min_leaf_rows: int
+) -> np.ndarray:
     """For each node of a ``(3, sides, nodes, features, bins)`` histogram, the split whose halves differ most.
 
     A number is cut along its bins, with missing values on either side. A category is cut along its
@@ -171,7 +173,9 @@ class _Partition:
         ]
         return [cls(*map(np.concatenate, zip(*pieces)))] if pieces else []
 
-    def route(self, tree: Sapling, places: tuple[float, float], level: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def route(
+        self, tree: Sapling, places: tuple[float, float], level: int
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The tree's rows within a range of places, their bins, and their nodes at a level."""
         place = (self.draw.view(np.uint64) * np.uint64(tree.multiplier)) >> np.uint64(32)
         low, high = (round(share * 2**32) for share in places)

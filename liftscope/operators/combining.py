@@ -62,7 +62,9 @@ def balance_quotas(rows: DataFrame) -> DataFrame:
         is_near = f"n_treated * {near.denominator}BD < n_rows * {near.numerator}BD"
         thinned = f"least(n_treated, greatest(1, n_control * {odds.numerator}BD DIV {odds.denominator}BD))"
         quota = f"IF(n_control = 0 OR {is_near}, n_treated, {thinned})"
-    return hold(derive(files, target_share=f"{float(lowest)!r}D", quota=quota, n_rows_after="n_rows - n_treated + quota"))
+    return hold(
+        derive(files, target_share=f"{float(lowest)!r}D", quota=quota, n_rows_after="n_rows - n_treated + quota")
+    )
 
 
 def thin_treated(rows: DataFrame, quotas: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:

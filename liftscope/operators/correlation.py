@@ -81,7 +81,9 @@ def spearman(rows: DataFrame, columns: Sequence[str], key: str = "row_id") -> Co
     distinct = list(dict.fromkeys(conditions))
     counter_of = [distinct.index(condition) for condition in conditions]
 
-    cells = rows.selectExpr(f"{key} AS row_key", f"{array(distinct)} AS counted", f"posexplode({array(values)}) AS (a, v)")
+    cells = rows.selectExpr(
+        f"{key} AS row_key", f"{array(distinct)} AS counted", f"posexplode({array(values)}) AS (a, v)"
+    )
     counters = {f"c{i}": f"IF(counted[{i}], 1L, 0L)" for i in range(len(distinct))}
     counted = running_totals(cells.where("v IS NOT NULL"), ["a"], ["v"], counters, merge_ties=True, at_most=n_rows)
     centred_ranks = array(f"{name} - ({name}_tied + {name}_total) / 2" for name in counters)

@@ -56,7 +56,9 @@ def chosen_features(dictionary: DataFrame, columns: Sequence[str]) -> tuple[list
     """The columns that some entry marks as INPUT, and those among them that some entry marks as NOMINAL."""
     wanted = local_table(dictionary.sparkSession, ((column,) for column in columns), "column_name STRING")
     entries = attach(clean_entries(dictionary), derive(wanted, name="upper(trim(column_name))"), ["name"])
-    verdicts = entries.groupBy("column_name").agg(*named(is_input="any(role = 'INPUT')", nominal="any(level = 'NOMINAL')"))
+    verdicts = entries.groupBy("column_name").agg(
+        *named(is_input="any(role = 'INPUT')", nominal="any(level = 'NOMINAL')")
+    )
     nominal = {row.column_name: row.nominal for row in verdicts.where("is_input").collect()}
     inputs = [column for column in columns if column in nominal]
     return inputs, [column for column in inputs if nominal[column]]
@@ -67,7 +69,9 @@ def reconcile(dictionary: DataFrame, rows: DataFrame, max_category_values: int =
     is_categorical = f"any(level IN ({', '.join(map(text, CATEGORICAL_LEVELS))}))"
     inputs = clean_entries(dictionary, optional=["level"]).where("role = 'INPUT'")
     declared = inputs.groupBy("name").agg(*named(dictionary_kind=f"IF({is_categorical}, 'cat', 'num')"))
-    observed = column_kinds(rows, max_category_values).selectExpr("upper(trim(column_name)) AS name", "kind AS data_kind")
+    observed = column_kinds(rows, max_category_values).selectExpr(
+        "upper(trim(column_name)) AS name", "kind AS data_kind"
+    )
     return declared.join(observed, "name", "full").selectExpr(
         "name AS feature_name",
         """CASE WHEN data_kind IS NULL THEN 'missing_in_data' WHEN dictionary_kind IS NULL THEN 'not_input'

@@ -23,7 +23,8 @@ def check_labels(rows: DataFrame, columns: Sequence[str], labels: Mapping[str, f
     verdicts = []
     for column in columns:
         for rule in LABEL_RULES:
-            n_null, n_invalid = f"count_if({quoted(column)} IS NULL)", f"count_if({_breaks(rows, column, rule, labels)})"
+            n_null = f"count_if({quoted(column)} IS NULL)"
+            n_invalid = f"count_if({_breaks(rows, column, rule, labels)})"
             verdicts.append(
                 {
                     "label_name": text(column),

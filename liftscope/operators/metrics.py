@@ -132,7 +132,9 @@ def _finish(terms: DataFrame, group: Sequence[str]) -> DataFrame:
 def _band_extents(banded: DataFrame, group: Sequence[str]) -> DataFrame:
     """Each score band's rows, and the range along which to cut it: its scores, or its row ids if those are tied."""
     tied = "min(_negated) = max(_negated)"
-    ends = {f"_{end}": f"IF({tied}, {pick}(row_id), {pick}(_negated))" for end, pick in [("low", "min"), ("high", "max")]}
+    ends = {
+        f"_{end}": f"IF({tied}, {pick}(row_id), {pick}(_negated))" for end, pick in [("low", "min"), ("high", "max")]
+    }
     bands = banded.groupBy(*group, "_band").agg(*named(_band_rows="count(*)", _tied=tied, **ends))
     return derive(bands, _group_rows=f"sum(_band_rows) {over(group)}")
 

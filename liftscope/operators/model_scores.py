@@ -39,9 +39,8 @@ def classifier_scores(rows: DataFrame, group: Sequence[str], at_most: int | None
     sides = {"members": "IF(label = class, 1L, 0L)", "others": "IF(label = class, 0L, 1L)"}
     ranked = running_totals(per_class, [*group, "class"], ["p"], sides, merge_ties=True, at_most=at_most)
     beaten_share = "try_divide(others - others_tied / 2, others_total)"
-    areas = ranked.groupBy(*group).agg(
-        *named(auc=f"coalesce(try_divide(sum(members_tied * {beaten_share}), sum(members_tied * sign(others_total))), 0.5D)")
-    )
+    auc = f"try_divide(sum(members_tied * {beaten_share}), sum(members_tied * sign(others_total)))"
+    areas = ranked.groupBy(*group).agg(*named(auc=f"coalesce({auc}, 0.5D)"))
     return pointwise.join(areas, list(group))
 
 
@@ -65,7 +64,9 @@ def fold_scores(
 def cross_validated_scores(per_fold: DataFrame, group: Sequence[str]) -> DataFrame:
     """The unweighted mean of the fold scores, and the score of the first fold alone."""
     return per_fold.groupBy(*group).agg(
-        *named(n_folds="CAST(count(*) AS INT)", cv_score="avg(fold_score)", single_fold_score="min_by(fold_score, fold)")
+        *named(
+            n_folds="CAST(count(*) AS INT)", cv_score="avg(fold_score)", single_fold_score="min_by(fold_score, fold)"
+        )
     )
 
 

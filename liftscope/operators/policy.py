@@ -75,7 +75,9 @@ def weighted_policy_value(rows: DataFrame, arms: int, propensities: str | None =
     groups = (
         derive(rows, matched=f"t = {best_treatment('effects')}")
         .groupBy("model", "t")
-        .agg(*named(n="count(*)", hits="count_if(matched)", rate="avg(y)", won=f"sum(IF(matched, y / {row_chance}, 0D))"))
+        .agg(
+            *named(n="count(*)", hits="count_if(matched)", rate="avg(y)", won=f"sum(IF(matched, y / {row_chance}, 0D))")
+        )
     )
     control_rate = "coalesce(max(IF(t = 0, rate, NULL)), 0D)"
     return (

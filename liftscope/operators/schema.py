@@ -133,7 +133,10 @@ def narrowest_types(rows: DataFrame, columns: Sequence[str] | None = None) -> Da
             ranges = {"float": (double(-LARGEST_FLOAT), double(LARGEST_FLOAT))}
         else:
             continue
-        fits = (f"WHEN min({value}) >= {low} AND max({value}) <= {high} THEN '{name}'" for name, (low, high) in ranges.items())
+        fits = (
+            f"WHEN min({value}) >= {low} AND max({value}) <= {high} THEN '{name}'"
+            for name, (low, high) in ranges.items()
+        )
         findings.append(
             {
                 "column_name": text(field.name),

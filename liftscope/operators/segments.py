@@ -40,7 +40,9 @@ def segment_report(rows: DataFrame, group: Sequence[str] = BY_MODEL, segments: i
         whole, fraction = quantile_position(probability, "n_rows")
         lower, upper = (f"max(IF(rank_no = lowest + {whole} + {step}, score, NULL))" for step in (0, 1))
         quantiles[name] = interpolate(lower, upper, fraction)
-    report = placed.groupBy(*group, "segment_no", "n_rows").agg(*named(effect_mean="avg(score)", **quantiles, **observed))
+    report = placed.groupBy(*group, "segment_no", "n_rows").agg(
+        *named(effect_mean="avg(score)", **quantiles, **observed)
+    )
     from_top = running_over(group, ["segment_no DESC"])
     return derive(
         report,
@@ -67,7 +69,9 @@ def feature_profile(
         labelled = derive(_category_rows(rows, categorical), bin_center="CAST(NULL AS DOUBLE)", _score=score)
         parts.append(labelled.where(is_finite("_score")))
     if numeric:
-        values = derive(_number_rows(rows, numeric), _score=score).where(f"_value IS NOT NULL AND {is_finite('_score')}")
+        values = derive(_number_rows(rows, numeric), _score=score).where(
+            f"_value IS NOT NULL AND {is_finite('_score')}"
+        )
         ranges = values.groupBy(*keys).agg(
             *named(_low="min(_value)", _high="max(_value)", _bins=f"greatest(2, {capped_distinct('_value + 0', bins)})")
         )

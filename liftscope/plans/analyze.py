@@ -83,9 +83,12 @@ def analyze(
         if config.surrogate:
             models[SURROGATE], imitated = _distil(study, fits[champion], config, folder / SURROGATE)
             own_metrics, own_summary = review.measure(imitated, benchmark=False)
-            predictions, metrics, summary = predictions.union(imitated), metrics.union(own_metrics), summary.union(own_summary)
+            predictions = predictions.unionByName(imitated)
+            metrics, summary = metrics.union(own_metrics), summary.union(own_summary)
 
-        analysis = Analysis(folder, study.training, predictions, metrics, summary, champion, models, bundle and bundle.path)
+        analysis = Analysis(
+            folder, study.training, predictions, metrics, summary, champion, models, bundle and bundle.path
+        )
         steps = [
             (True, partial(folder.write_tables, metrics=metrics, summary=summary)),
             (True, partial(review.write_input_checks, rows, folder)),
@@ -124,7 +127,9 @@ def _with_selected_features(study: Study, config: AnalysisConfig, folder: Folder
     if not config.selection:
         return study
     selection = select_features(study.training, config.selection)
-    folder.write_tables(importances=selection.importance_table(folder.spark), features=selection.status_table(folder.spark))
+    folder.write_tables(
+        importances=selection.importance_table(folder.spark), features=selection.status_table(folder.spark)
+    )
     logger.info("Kept %d of %d features: %s", len(selection.kept), len(selection.features), selection.kept)
     return study.narrowed(selection.kept)
 
@@ -194,7 +199,9 @@ def _export_bundle(
         models, n_rows = _fit_on_all(everything, wanted, analysis.champion, config, study.training.space.names)
     else:
         names = {SURROGATE, *(learner.kind for learner in wanted)}
-        models, n_rows = {name: model for name, model in analysis.models.items() if name in names}, study.training.n_rows
+        models, n_rows = {
+            name: model for name, model in analysis.models.items() if name in names
+        }, study.training.n_rows
     values = analysis.summary.collect()
     entries = {
         name: BundledModel(model, n_rows, {row.metric: row.metric_value for row in values if row.model == name})

@@ -25,7 +25,7 @@ METHODS = ("shapley", "permutation")
 
 @dataclass(frozen=True)
 class ExplainSettings(Settings):
-    """How importances are measured and how finely the reports cut. All rows are explained unless ``max_rows`` is set."""
+    """How importances are measured and how finely reports cut. Without ``max_rows``, all rows are explained."""
 
     method: str = "shapley"
     background_rows: int = BACKGROUND_ROWS
@@ -40,7 +40,9 @@ class ExplainSettings(Settings):
 
     def __post_init__(self) -> None:
         require(self.method in METHODS, f"method must be one of {METHODS}")
-        require(min(self.background_rows, self.repeats, self.top_features, self.max_labels) >= 1, "Counts must be positive.")
+        require(
+            min(self.background_rows, self.repeats, self.top_features, self.max_labels) >= 1, "Counts must be positive."
+        )
         require(min(self.segments, self.max_bins, self.profile_bins) >= 2, "Reports need at least two parts.")
 
 
@@ -61,14 +63,15 @@ def explain_model(
         importances = effect_permutation_importance(model, scored, settings.repeats, settings.seed)
     leading = importances.where(f"importance_rank <= {settings.top_features}").collect()
     top = model.space.narrowed([row.feature for row in leading])
+    kinds = top.numeric, top.categorical
 
     reports = {
         "importances": importances,
         "segments": partial(segment_report, scored, segments=settings.segments),
         "feature_segments": partial(
-            feature_segment_report, scored, top.numeric, top.categorical, max_bins=settings.max_bins, max_labels=settings.max_labels
+            feature_segment_report, scored, *kinds, max_bins=settings.max_bins, max_labels=settings.max_labels
         ),
-        "feature_profile": partial(feature_profile, scored, top.numeric, top.categorical, bins=settings.profile_bins),
+        "feature_profile": partial(feature_profile, scored, *kinds, bins=settings.profile_bins),
     }
     folder.write_tables(**reports)
     index = {"model": name, "tables": list(reports), "top_features": top.names, "settings": settings.to_dict()}
@@ -77,7 +80,11 @@ def explain_model(
 
 
 def explain_bundle(
-    bundle_path: str, rows: DataFrame, output: str, model: str | None = None, settings: ExplainSettings = ExplainSettings()
+    bundle_path: str,
+    rows: DataFrame,
+    output: str,
+    model: str | None = None,
+    settings: ExplainSettings = ExplainSettings(),
 ) -> DataFrame:
     """Publish the explanation of a bundle's champion, or of a named model, on raw rows that need no key or labels."""
     bundle = Bundle.load(rows.sparkSession, bundle_path)

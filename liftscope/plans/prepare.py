@@ -106,7 +106,9 @@ def prepare(
     spark = raw.sparkSession
     features, categorical = _choose_features(raw, config, dictionary)
     labelled = label_rows(raw, config, features)
-    held_back = None if evaluation is None else _first_rows(label_rows(evaluation, config, features), config, ["row_id"])
+    held_back = None if evaluation is None else _first_rows(
+        label_rows(evaluation, config, features), config, ["row_id"]
+    )
     if config.score_as_feature:
         features.append(SCORE_FEATURE)
     order = ["row_id"] if config.control_file is None else [f"file_index != {config.control_file}", "row_id"]
@@ -154,7 +156,9 @@ def label_rows(raw: DataFrame, config: PrepareConfig, features: Sequence[str] =
     return raw.select("row_id", "file_index", *named(**columns), *available)
 
 
-def _choose_features(raw: DataFrame, config: PrepareConfig, dictionary: DataFrame | None) -> tuple[list[str], list[str]]:
+def _choose_features(
+    raw: DataFrame, config: PrepareConfig, dictionary: DataFrame | None
+) -> tuple[list[str], list[str]]:
     """The features and the declared categories among them, as the input spells them. Absent names are skipped."""
     spelling = {name.lower(): name for name in raw.columns if name.lower() not in BOOKKEEPING}
     busy = _lowered(filter(None, [*config.required_columns, config.score, *config.excluded]))
@@ -196,7 +200,9 @@ def _first_rows(rows: DataFrame, config: PrepareConfig, order: Sequence[str]) ->
     return combining.keep_first(rows, "_identity", order).drop("_identity") if config.id_column else rows
 
 
-def _numeric_text(rows: DataFrame, features: Sequence[str], categorical: Sequence[str], config: PrepareConfig) -> list[str]:
+def _numeric_text(
+    rows: DataFrame, features: Sequence[str], categorical: Sequence[str], config: PrepareConfig
+) -> list[str]:
     """The text features to read as numbers: those declared so, and those whose values mostly are."""
     text = [name for name in features if is_text(rows.schema[name].dataType) and name not in categorical]
     declared = [name for name in text if name.lower() in _lowered(config.numeric)]

@@ -73,7 +73,11 @@ class Review:
             shift = experiment_checks.train_eval_shift(self.study.training.rows, self.study.unseen)
             found = folder.write_table("shift", shift).first()
             if found.shifted:
-                logger.warning("The evaluation rows differ from training: outcome gap %s, effect gap %s.", found.rate_gap, found.ate_gap)
+                logger.warning(
+                    "The evaluation rows differ from training: outcome gap %s, effect gap %s.",
+                    found.rate_gap,
+                    found.ate_gap,
+                )
 
     def write_doubly_robust_tests(self, predictions: DataFrame, folder: Folder) -> None:
         """Cross-fit the doubly robust outcomes once, and test every model and arm against them."""
@@ -87,7 +91,9 @@ class Review:
             summary=tests.summary(), calibration=tests.calibration(), curves=tests.curves(), policy_values=values
         )
         if self.has_benchmark and not stored["policy_values"].isEmpty():
-            folder.write_table("against_benchmark", compare_policy_values(stored["policy_values"], self.config.benchmark.name))
+            folder.write_table(
+                "against_benchmark", compare_policy_values(stored["policy_values"], self.config.benchmark.name)
+            )
 
     def write_report_tables(self, predictions: DataFrame, summary: DataFrame, champion: str, folder: Folder) -> None:
         """The data summary, leaderboard and surrogate retention, and the curves of every model."""
@@ -110,5 +116,7 @@ class Review:
         """The predictions with one column per arm, as files for other teams."""
         arms = range(1, self.config.arms + 1)
         flat = {f"{name}_t{arm}": f"get({name}s, {arm - 1})" for name in ("effect", "train_effect") for arm in arms}
-        rows = policy.assign_treatment(predictions).select("model", "row_id", "t", "y", *named(**flat), "optimal_treatment")
+        rows = policy.assign_treatment(predictions).select(
+            "model", "row_id", "t", "y", *named(**flat), "optimal_treatment"
+        )
         export_predictions(rows, folder, self.config.export.formats, self.config.export.max_rows)

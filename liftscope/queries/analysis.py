@@ -97,7 +97,11 @@ def analyze_masked(spark: SparkSession, data_dir: str) -> DataFrame:
     config = AnalysisConfig((XLearner(), DRLearner()), masked=True)
     analysis = _analyze_study(spark, data_dir, "mailing", config, benchmark=True)
     return _metrics_per_model(analysis).selectExpr(
-        "model", f"{analysis.training.n_rows}L AS n_rows", "coalesce(n_rows, 0) AS n_eval", *METRICS, _is_champion(analysis)
+        "model",
+        f"{analysis.training.n_rows}L AS n_rows",
+        "coalesce(n_rows, 0) AS n_eval",
+        *METRICS,
+        _is_champion(analysis),
     )
 
 
@@ -116,7 +120,7 @@ def analyze_all_learners(spark: SparkSession, data_dir: str) -> DataFrame:
     analysis = _analyze_study(spark, data_dir, "mailing", config, benchmark=True)
     return _metrics_per_model(analysis).selectExpr(
         "model",
-        f"CASE model WHEN '{SURROGATE}' THEN 'surrogate' WHEN '{BENCHMARK}' THEN 'benchmark' ELSE 'learner' END AS kind",
+        f"decode(model, '{SURROGATE}', 'surrogate', '{BENCHMARK}', 'benchmark', 'learner') AS kind",
         f"{analysis.training.n_rows}L AS n_rows",
         f"{len(analysis.training.space.features)} AS n_features",
         *METRICS,
@@ -129,11 +133,23 @@ def export_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
     analysis = _analyze_study(spark, data_dir, "mailing", replace(MAILING, surrogate=SingleTree()))
     bundle, rows = Bundle.load(spark, analysis.bundle_path), analysis.training.rows
     changes = [
-        (model.effects(rows)[0] - bundle.model(name).effects(rows)[0]).alias(name) for name, model in analysis.models.items()
+        (
+            model.effects(rows)[0] - bundle.model(name).effects(rows)[0]
+        ).alias(name) for name, model in analysis.models.items()
     ]
-    gaps = rows.select(*changes).selectExpr(*(f"coalesce(max(abs({name})), 0D) AS {name}" for name in analysis.models)).first()
+    gaps = rows.select(*changes).selectExpr(
+        *(f"coalesce(max(abs({name})), 0D) AS {name}" for name in analysis.models)
+    ).first()
     records = (
-        (name, bundle.bundle_id, entry["path"], entry["fit_rows"], entry["metrics"].get("qini"), name == bundle.champion, gaps[name])
+        (
+            name,
+            bundle.bundle_id,
+            entry["path"],
+            entry["fit_rows"],
+            entry["metrics"].get("qini"),
+            name == bundle.champion,
+            gaps[name],
+        )
         for name, entry in bundle.registry["models"].items()
     )
     schema = """model STRING, bundle_id STRING, artifact_path STRING, fit_rows BIGINT,
@@ -157,7 +173,9 @@ def _analyze_study(
     spark: SparkSession, data_dir: str, experiment: str, config: AnalysisConfig, *, benchmark: bool = False
 ) -> Analysis:
     """Analyse an experiment. Rows without labels stay in the input, so that the analysis reports them."""
-    rows = table(spark, data_dir, "study_features").join(table(spark, data_dir, f"{experiment}_labels"), "row_id", "left")
+    rows = table(spark, data_dir, "study_features").join(
+        table(spark, data_dir, f"{experiment}_labels"), "row_id", "left"
+    )
     if benchmark:
         rows = rows.join(table(spark, data_dir, "legacy_scores"), "row_id", "left")
     return analyze(rows, config, scratch_path(spark, "analysis"))

@@ -20,7 +20,9 @@ def evaluate_binary(spark: SparkSession, data_dir: str) -> DataFrame:
     models = _scores(spark, data_dir).where(f"model != {text(metrics.BENCHMARK)}")
     scores = models.selectExpr(*benchmark.columns).union(benchmark)
     with outputs(spark, "evaluation") as folder:
-        written = folder.write_tables(metrics=lambda: metrics.uplift_metrics(scores), left_out=metrics.rows_left_out(scores))
+        written = folder.write_tables(
+            metrics=lambda: metrics.uplift_metrics(scores), left_out=metrics.rows_left_out(scores)
+        )
     return written["metrics"]
 
 
@@ -84,7 +86,9 @@ def effect_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 def sanitize_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every score made finite in both ways: repaired, and winsorised."""
     repaired = diagnostics.repair_scores(_scores(spark, data_dir), output="repaired")
-    return diagnostics.winsorise_scores(repaired, output="winsorised").select("model", "row_id", "repaired", "winsorised")
+    return diagnostics.winsorise_scores(repaired, output="winsorised").select(
+        "model", "row_id", "repaired", "winsorised"
+    )
 
 
 def export_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,7 +134,9 @@ def policy_value_ipw(spark: SparkSession, data_dir: str) -> DataFrame:
         derive(policy.weighted_policy_value(rows, PAST_ARMS, column), weighting=text(weighting))
         for weighting, column in {"group_share": None, "propensity": "propensities"}.items()
     )
-    return by_share.union(by_propensity).select("model", "weighting", "n_rows", "n_matched", "control_rate", "policy_value")
+    return by_share.union(by_propensity).select(
+        "model", "weighting", "n_rows", "n_matched", "control_rate", "policy_value"
+    )
 
 
 def _scores(spark: SparkSession, data_dir: str) -> DataFrame:

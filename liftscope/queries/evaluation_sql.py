@@ -45,7 +45,8 @@ def _metrics(rows: str, group: str = "model") -> str:
 def _qini_points(rows: str) -> str:
     return f"""
     WITH ends AS (
-        SELECT model, n, rank_no AS stop, y_treated - coalesce(y_control * n_treated / nullif(n_control, 0), 0) AS height
+        SELECT model, n, rank_no AS stop,
+            y_treated - coalesce(y_control * n_treated / nullif(n_control, 0), 0) AS height
         FROM ({_curve(rows)})
         QUALIFY rank_no = max(rank_no) OVER (PARTITION BY model, {given("score")})),
     pieces AS (
@@ -63,7 +64,8 @@ _METRIC_VALUES = f"""
 
 METRICS_WITH_BENCHMARK = _metrics(
     f"""{_LABELLED} AND model != 'historical_score' UNION ALL
-    SELECT 'historical_score', row_id, t, y, {finite("hist_score", "0")} FROM past_units WHERE t IN (0, 1) AND y IN (0, 1)"""
+    SELECT 'historical_score', row_id, t, y, {finite("hist_score", "0")}
+    FROM past_units WHERE t IN (0, 1) AND y IN (0, 1)"""
 )
 
 UPLIFT_CURVE = f"SELECT model, {_CURVE_COLUMNS} FROM ({_curve(_LABELLED)})"
@@ -79,7 +81,8 @@ FROM bins b LEFT JOIN ranked r
 GROUP BY b.model, bin_no"""
 
 TREATMENT_BALANCE_CURVE = f"""
-WITH ranked AS (SELECT *, greatest(1, n // 10) AS w, avg(t) OVER (PARTITION BY model) AS share FROM ({_curve(_LABELLED)}))
+WITH ranked AS (SELECT *, greatest(1, n // 10) AS w, avg(t) OVER (PARTITION BY model) AS share
+    FROM ({_curve(_LABELLED)}))
 SELECT a.model, a.rank_no - 1 AS window_no, a.w AS window_rows, (a.rank_no - 1) / a.n AS fraction,
     (b.n_treated - a.n_treated + a.t) / a.w AS treated_share, a.share AS overall_share
 FROM ranked a JOIN ranked b ON a.model = b.model AND b.rank_no = a.rank_no + a.w - 1"""
@@ -96,7 +99,8 @@ QINI_GAIN = f"""
 SELECT model, q_model, q_historical, random_max,
     round(100 * (q_model - q_historical) / nullif(random_max, 0), 1) AS absolute_gain,
     round(100 * (q_model - q_historical) / nullif(q_historical, 0), 1) AS relative_gain
-FROM (SELECT model, median(qini) AS q_model, max(random_line) AS random_max FROM ({_qini_points(_LABELLED)}) GROUP BY model)
+FROM (SELECT model, median(qini) AS q_model, max(random_line) AS random_max
+    FROM ({_qini_points(_LABELLED)}) GROUP BY model)
 JOIN (SELECT model, median(qini) AS q_historical FROM ({_qini_points(_HISTORICAL)}) GROUP BY model) USING (model)"""
 
 CHAMPIONS = f"""
@@ -145,7 +149,8 @@ placed AS (
     SELECT model, in_sample, IF(lo = hi, 0, least(78, floor((v - lo) / (hi - lo) * 79))) AS bin_no
     FROM pool JOIN ends USING (model) WHERE v BETWEEN lo AND hi),
 bins AS (SELECT *, unnest(range(IF(lo = hi, 1, 79)))::INT AS bin_no FROM ends)
-SELECT model, bins.bin_no, lo + bins.bin_no * (hi - lo) / 79 AS bin_start, lo + (bins.bin_no + 1) * (hi - lo) / 79 AS bin_end,
+SELECT model, bins.bin_no, lo + bins.bin_no * (hi - lo) / 79 AS bin_start,
+    lo + (bins.bin_no + 1) * (hi - lo) / 79 AS bin_end,
     count(*) FILTER (NOT in_sample) AS n_out_of_fold, count(*) FILTER (in_sample) AS n_in_sample
 FROM bins LEFT JOIN placed USING (model, bin_no) GROUP BY model, bins.bin_no, lo, hi"""
 
@@ -184,7 +189,8 @@ FROM (SELECT *, unnest([0, 1, 2, 3]) AS treatment FROM ({_USABLE_ARMS})) GROUP B
 WEIGHTED_POLICY_VALUES = f"""
 WITH usable AS ({_USABLE_ARMS}),
 weighted AS (
-    SELECT *, 'group_share' AS weighting, count(*) OVER (PARTITION BY model, t) / count(*) OVER (PARTITION BY model) AS e
+    SELECT *, 'group_share' AS weighting,
+        count(*) OVER (PARTITION BY model, t) / count(*) OVER (PARTITION BY model) AS e
     FROM usable
     UNION ALL
     SELECT *, 'propensity', propensities[t + 1] FROM usable

@@ -11,7 +11,8 @@ _NUMBERS = stacked(
 )
 _CATEGORIES = stacked(
     [
-        f"SELECT model, '{name}' AS feature, score, s.t, s.y, coalesce('=' || {name}, 'missing') AS label FROM {_JOINED}"
+        f"""SELECT model, '{name}' AS feature, score, s.t, s.y, coalesce('=' || {name}, 'missing') AS label
+        FROM {_JOINED}"""
         for name in ("segment", "occupation")
     ]
 )
@@ -38,7 +39,8 @@ parts AS (
     SELECT model, IF(b = 1, 0, greatest(0, ((r - 1) * b + n - 2) // greatest(n - 1, 1) - 1))::INT AS segment_no,
         {_EFFECTS}, avg(y) AS y_mean, avg(t) AS t_rate
     FROM ranked GROUP BY model, segment_no)
-SELECT *, (sum(n_rows) OVER w)::BIGINT AS cum_rows, sum(n_rows * effect_mean) OVER w / sum(n_rows) OVER w AS cum_effect_mean
+SELECT *, (sum(n_rows) OVER w)::BIGINT AS cum_rows,
+    sum(n_rows * effect_mean) OVER w / sum(n_rows) OVER w AS cum_effect_mean
 FROM parts WINDOW w AS (PARTITION BY model ORDER BY segment_no DESC)"""
 
 FEATURE_SEGMENTS = f"""

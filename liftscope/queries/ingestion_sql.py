@@ -6,7 +6,8 @@ _FIELD = '(?:"(?:[^"]|"")*"|[^",]*)'
 PARSED_LINES = f"""
 WITH parsed AS (
     SELECT *, IF(line_text != '' AND regexp_full_match(line_text, '{_FIELD}(?:,{_FIELD})*'),
-        [IF(f LIKE '"%', replace(f[2:-2], '""', '"'), f) FOR f IN regexp_extract_all(line_text || ',', '({_FIELD}),', 1)],
+        [IF(f LIKE '"%', replace(f[2:-2], '""', '"'), f)
+            FOR f IN regexp_extract_all(line_text || ',', '({_FIELD}),', 1)],
         NULL) AS fields
     FROM extract_lines),
 headers AS (SELECT file_name, coalesce(min(fields) FILTER (line_no = 0), []) AS header FROM parsed GROUP BY file_name),
@@ -16,7 +17,9 @@ FILE_CHECKS = f"""{PARSED_LINES}
 SELECT *, CASE WHEN lower(file_name) NOT LIKE '%.csv' THEN 'unknown_suffix' WHEN n_records = 0 THEN 'no_data'
     WHEN len(missing_columns) > 0 THEN 'missing_columns' ELSE 'ok' END AS status
 FROM (
-    SELECT file_name, len(header)::INT AS n_columns, count(line_no) AS n_records, count(line_no) - count(fields) AS n_broken,
-        count(*) FILTER (len(fields) < len(header)) AS n_short, count(*) FILTER (len(fields) > len(header)) AS n_surplus,
+    SELECT file_name, len(header)::INT AS n_columns, count(line_no) AS n_records,
+        count(line_no) - count(fields) AS n_broken,
+        count(*) FILTER (len(fields) < len(header)) AS n_short,
+            count(*) FILTER (len(fields) > len(header)) AS n_surplus,
         [c FOR c IN ['BOUGHT', 'MAILED'] IF NOT list_contains([upper(h) FOR h IN header], c)] AS missing_columns
     FROM headers LEFT JOIN records USING (file_name) GROUP BY file_name, header)"""

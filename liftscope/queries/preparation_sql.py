@@ -21,7 +21,8 @@ def _labelled(table: str, **overrides: str) -> str:
 
 def code(column: str, training: str, order: str = "row_id") -> str:
     """The training code of a column of the rows ``r``."""
-    codes = f"SELECT {column} AS level, row_number() OVER (ORDER BY min({order})) - 1 AS code FROM {training} GROUP BY level"
+    codes = f"""SELECT {column} AS level, row_number() OVER (ORDER BY min({order})) - 1 AS code
+        FROM {training} GROUP BY level"""
     return f"coalesce((SELECT code FROM ({codes}) WHERE level IS NOT DISTINCT FROM r.{column}), -1)::INT AS {column}"
 
 
@@ -34,7 +35,8 @@ FIRST_RECORDS = _first_records("campaign_extracts")
 
 EXPERIMENT_TABLE = f"""
 WITH training AS ({_labelled("campaign_extracts")})
-SELECT row_id, t, y, IF((SELECT bool_or(file_index = 3) FROM training), file_index = 3, NULL) AS is_eval, hist_score, {_ENCODED}
+SELECT row_id, t, y, IF((SELECT bool_or(file_index = 3) FROM training), file_index = 3, NULL) AS is_eval,
+    hist_score, {_ENCODED}
 FROM training r"""
 
 EVALUATION_TABLE = f"""
@@ -43,7 +45,8 @@ SELECT row_id, t, y, {_ENCODED} FROM ({_labelled("eval_extracts", age=number("ag
 
 _FEATURE_CELLS = stacked(
     [
-        f"SELECT row_id, '{name.upper()}' AS feature, true AS is_text, {name} AS level, {number(name)} AS value FROM campaign_extracts"
+        f"""SELECT row_id, '{name.upper()}' AS feature, true AS is_text, {name} AS level, {number(name)} AS value
+        FROM campaign_extracts"""
         for name in _TEXT_FEATURES
     ]
     + [
@@ -54,7 +57,8 @@ _FEATURE_CELLS = stacked(
 
 DICTIONARY_FEATURES = f"""
 WITH chosen AS (
-    SELECT upper(trim(feature_name)) AS feature, coalesce(bool_or(upper(trim(feature_level)) = 'NOMINAL'), false) AS nominal
+    SELECT upper(trim(feature_name)) AS feature,
+        coalesce(bool_or(upper(trim(feature_level)) = 'NOMINAL'), false) AS nominal
     FROM feature_dictionary GROUP BY feature HAVING bool_or(upper(trim(feature_role)) = 'INPUT')),
 cells AS (
     SELECT *, min(row_id) OVER (PARTITION BY feature, level) AS first_seen,
@@ -69,7 +73,8 @@ WITH labelled AS (
     SELECT *, {TREATMENT} AS raw_t, count(DISTINCT file_index) OVER () > 1 AS several,
         row_number() OVER (ORDER BY file_index != 0, row_id) AS place
     FROM campaign_extracts),
-kept AS (SELECT * FROM labelled WHERE raw_t = 1 OR NOT several QUALIFY place = min(place) OVER (PARTITION BY customer_id))
+kept AS (SELECT * FROM labelled WHERE raw_t = 1 OR NOT several
+    QUALIFY place = min(place) OVER (PARTITION BY customer_id))
 SELECT row_id, file_index, IF(several AND file_index = 0, 0, raw_t) AS t, {OUTCOME} AS y, age,
     {number("annual_premium")} AS annual_premium, {code("segment", "kept", "place")}
 FROM kept r"""
@@ -88,8 +93,10 @@ FROM study_features f FULL JOIN mailing_labels l USING (row_id) LEFT JOIN legacy
 RESCUED_NUMBERS = stacked(
     [
         f"""SELECT '{table}' AS table_name, '{name}' AS column_name, count(raw) AS n_present, count(v) AS n_numeric,
-            n_present > 0 AND 2 * n_numeric >= n_present AS rescued, count(*) - IF(rescued, n_numeric, n_present) AS n_null_after,
-            IF(rescued, min(v), NULL) AS min_value, IF(rescued, max(v), NULL) AS max_value, IF(rescued, avg(v), NULL) AS mean_value
+            n_present > 0 AND 2 * n_numeric >= n_present AS rescued,
+                count(*) - IF(rescued, n_numeric, n_present) AS n_null_after,
+            IF(rescued, min(v), NULL) AS min_value, IF(rescued, max(v), NULL) AS max_value,
+                IF(rescued, avg(v), NULL) AS mean_value
         FROM (SELECT {name} AS raw, {number(name)} AS v FROM {table})"""
         for table, names in {"campaign_extracts": _TEXT_FEATURES, "eval_extracts": [*_TEXT_FEATURES, "age"]}.items()
         for name in names
@@ -112,7 +119,8 @@ def _imputed(name: str, statistic: str) -> str:
 
 IMPUTED_FEATURES = stacked(
     [
-        f"SELECT '{method}' AS fill_method, row_id, {', '.join(_imputed(name, fill) for name in STUDY_NUMBERS)} FROM study_features"
+        f"""SELECT '{method}' AS fill_method, row_id, {", ".join(_imputed(name, fill) for name in STUDY_NUMBERS)}
+        FROM study_features"""
         for method, fill in _FILLS.items()
     ]
 )

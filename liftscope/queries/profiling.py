@@ -46,7 +46,9 @@ def build_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the hand-kept dictionary and the extract agree and differ."""
-    return dictionary.reconcile(*(stored(spark, data_dir, name) for name in ("feature_dictionary", "campaign_extracts")))
+    return dictionary.reconcile(
+        *(stored(spark, data_dir, name) for name in ("feature_dictionary", "campaign_extracts"))
+    )
 
 
 def source_balance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +60,9 @@ def experiment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group sizes, outcome rates and the plain effect of the study's two experiments."""
     features = stored(spark, data_dir, "study_features")
     labels = (
-        table(spark, data_dir, f"{name}_labels").where(has_labels(groups)).select(*named(experiment=text(name)), "row_id", "t", "y")
+        table(spark, data_dir, f"{name}_labels").where(has_labels(groups)).select(
+            *named(experiment=text(name)), "row_id", "t", "y"
+        )
         for name, groups in GROUPS.items()
     )
     rows = reduce(DataFrame.union, labels).join(features, "row_id", "left_semi")
@@ -68,7 +72,9 @@ def experiment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_eval_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the later campaign differs from the first in outcome rate or average effect."""
-    campaigns = (label_rows(stored(spark, data_dir, name), CAMPAIGN_LABELS) for name in ("campaign_extracts", "eval_extracts"))
+    campaigns = (
+        label_rows(stored(spark, data_dir, name), CAMPAIGN_LABELS) for name in ("campaign_extracts", "eval_extracts")
+    )
     return experiment_checks.train_eval_shift(*(rows.where(has_labels()) for rows in campaigns))
 
 

@@ -20,7 +20,8 @@ _CELLS = stacked(
 COLUMN_PROFILE = f"""
 SELECT column_name, count(*) AS n_rows, count(DISTINCT word) + count(DISTINCT value) AS n_unique,
     (2000 * (n_rows - count(word) - count(value)) + n_rows) // (2 * n_rows) / 10 AS null_pct,
-    {finite("min(value)")} AS min_value, {finite("max(value)")} AS max_value, round({finite("avg(value)")}, 4) AS mean_value,
+    {finite("min(value)")} AS min_value, {finite("max(value)")} AS max_value,
+        round({finite("avg(value)")}, 4) AS mean_value,
     IF(is_number AND n_unique > 15, 'num', 'cat') AS kind, IF(is_number, 'num', 'cat') AS kind_by_type
 FROM ({_CELLS}) GROUP BY column_name, is_number"""
 
@@ -38,7 +39,8 @@ WHERE (column_name = 'mailed' AND place <= 20) OR (column_name IN ('bought_onlin
 
 DERIVED_DICTIONARY = f"""
 SELECT column_name AS feature_name,
-    CASE WHEN column_name IN ('bought_online', 'bought_agent') THEN 'TARGET' WHEN column_name = 'mailed' THEN 'TREATMENT'
+    CASE WHEN column_name IN ('bought_online', 'bought_agent') THEN 'TARGET'
+        WHEN column_name = 'mailed' THEN 'TREATMENT'
          WHEN column_name = 'hist_score' THEN 'SCORE'
          WHEN column_name IN ('row_id', 'file_index', 'customer_id', 'agent_note') THEN 'EXCLUDE'
          ELSE 'INPUT' END AS feature_role,
@@ -48,11 +50,13 @@ FROM ({COLUMN_PROFILE})"""
 DICTIONARY_RECONCILIATION = f"""
 WITH inputs AS (
     SELECT upper(trim(feature_name)) AS name,
-        IF(bool_or(upper(trim(feature_level)) IN ('NOMINAL', 'CATEGORICAL', 'CAT', 'BINARY')), 'cat', 'num') AS dictionary_kind
+        IF(bool_or(upper(trim(feature_level)) IN ('NOMINAL', 'CATEGORICAL', 'CAT', 'BINARY')), 'cat', 'num')
+            AS dictionary_kind
     FROM feature_dictionary WHERE upper(trim(feature_role)) = 'INPUT' AND trim(feature_name) != '' GROUP BY name),
 found AS (SELECT upper(column_name) AS name, kind AS data_kind FROM ({COLUMN_PROFILE}))
 SELECT name AS feature_name,
-    CASE WHEN data_kind IS NULL THEN 'missing_in_data' WHEN dictionary_kind IS NULL THEN 'not_input' ELSE 'matched' END AS status,
+    CASE WHEN data_kind IS NULL THEN 'missing_in_data' WHEN dictionary_kind IS NULL THEN 'not_input'
+        ELSE 'matched' END AS status,
     dictionary_kind, data_kind, coalesce(dictionary_kind != data_kind, false) AS kinds_differ
 FROM inputs FULL JOIN found USING (name)"""
 
@@ -71,7 +75,8 @@ WITH labelled AS (
 SELECT *, 11 AS n_numeric, 3 AS n_categorical
 FROM (
     SELECT experiment, 'T=' || t AS group_name, count(*) AS n_rows,
-        count(*) / sum(count(*)) OVER (PARTITION BY experiment) AS row_share, avg(y) AS outcome_rate, NULL::DOUBLE AS ate
+        count(*) / sum(count(*)) OVER (PARTITION BY experiment) AS row_share, avg(y) AS outcome_rate,
+            NULL::DOUBLE AS ate
     FROM labelled GROUP BY experiment, t
     UNION ALL
     SELECT experiment, 'all', count(*), 1, avg(y), IF(max(t) = 1, avg(y) FILTER (t = 1) - avg(y) FILTER (t = 0), NULL)
@@ -112,7 +117,9 @@ def _types(table: str, name: str) -> str:
     FROM (DESCRIBE {table}) WHERE column_name != 'row_id'"""
 
 
-_RETYPED = {"age": "age", "annual_premium": "annual_premium", "tenure_months": "tenure_months", "claims": given("claims")}
+_RETYPED = {
+    "age": "age", "annual_premium": "annual_premium", "tenure_months": "tenure_months", "claims": given("claims")
+}
 _LOSSES = stacked(
     [
         f"SELECT '{name}' AS column_name, count({raw}) - count({CONFORMED_NUMBERS[name]}) AS lost FROM scoring_requests"
@@ -125,5 +132,6 @@ SELECT column_name, expected_type, actual_type,
     CASE WHEN actual_type IS NULL THEN 'missing' WHEN expected_type IS NULL THEN 'extra'
          WHEN expected_type != actual_type THEN 'type_mismatch' ELSE 'ok' END AS status,
     IF(status = 'ok', 0, lost) AS n_lost, status IN ('ok', 'extra') AS passes, status = 'ok' AS passes_strict
-FROM ({_types("study_features", "expected_type")}) FULL JOIN ({_types("scoring_requests", "actual_type")}) USING (column_name)
+FROM ({_types("study_features", "expected_type")}) FULL JOIN ({_types("scoring_requests", "actual_type")})
+    USING (column_name)
 LEFT JOIN ({_LOSSES}) USING (column_name)"""

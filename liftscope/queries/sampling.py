@@ -13,7 +13,9 @@ from liftscope.runtime import materialize
 
 def sample_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which labelled rows fall in a sample of a fifth, and in one of 10,000; both samples are written."""
-    rows = materialize(table(spark, data_dir, "study_features").join(table(spark, data_dir, "mailing_labels"), "row_id"))
+    rows = materialize(
+        table(spark, data_dir, "study_features").join(table(spark, data_dir, "mailing_labels"), "row_id")
+    )
     draws = {"in_fraction": sampling.by_fraction(0.2), "in_cap": sampling.by_cap(10_000)}
     flagged = sampling.draw_samples(rows, draws, at_most=rows.count())
     with outputs(spark, "samples") as folder:
@@ -42,7 +44,9 @@ def sample_for_learners(spark: SparkSession, data_dir: str) -> DataFrame:
     smallest = min(sizes.get((group,), 0) for group in (0, 1))
     draws = {name: sampling.learner_sample(share) for name, share in {"s": 0.25, "dr": 0.5, "dml": 0.75}.items()}
     draws |= {name: sampling.learner_sample(share, smallest) for name, share in {"t": 1.0, "x": 0.5}.items()}
-    flagged = sampling.draw_samples(rows, {f"in_{name}": draw for name, draw in draws.items()}, at_most=sum(sizes.values()))
+    flagged = sampling.draw_samples(
+        rows, {f"in_{name}": draw for name, draw in draws.items()}, at_most=sum(sizes.values())
+    )
     samples = [{"sample_name": text(name), "quota": f"in_{name}_quota", "picked": f"in_{name}"} for name in draws]
     samples.append({"sample_name": "'shared'", "quota": "CAST(NULL AS BIGINT)", "picked": "in_x OR in_dr OR in_dml"})
     return flagged.select("row_id", "t", as_rows(samples)).select("sample_name", "row_id", "t", "quota", "picked")

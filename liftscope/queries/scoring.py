@@ -93,7 +93,9 @@ def encode_requests_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = Folder(spark, scratch_path(spark, "encode_stream"))
     saved, output, state = folder / "preprocessor", folder.path_of("encoded"), folder.path_of("state")
     Preprocessor.fit(table(spark, data_dir, "study_features"), STUDY_FEATURES, fill_method="median").save(saved)
-    scoring.encode_stream(request_stream(spark, data_dir), saved.path, output, state, keep=["request_id"]).awaitTermination()
+    scoring.encode_stream(
+        request_stream(spark, data_dir), saved.path, output, state, keep=["request_id"]
+    ).awaitTermination()
     return folder.read_table("encoded")
 
 
@@ -108,7 +110,9 @@ def schema_report_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def study_bundle(
-    spark: SparkSession, data_dir: str, experiment: str, learners: Sequence[EffectLearner], surrogate: SingleTree | None = None
+    spark: SparkSession, data_dir: str, experiment: str, learners: Sequence[
+        EffectLearner
+    ], surrogate: SingleTree | None = None
 ) -> str:
     """Fit learners on an experiment, save them with the first as champion, and return the bundle's path."""
     base = {"mailing": MAILING, "offer": OFFER}[experiment]

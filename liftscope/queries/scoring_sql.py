@@ -9,11 +9,15 @@ _FILLED = [
 ]
 
 ENCODED_REQUESTS = f"""
-SELECT request_id, {", ".join(_FILLED)}, has_email, {", ".join(code(name, "study_features") for name in STUDY_CATEGORIES)}
+SELECT request_id, {", ".join(_FILLED)}, has_email, {
+    ", ".join(code(name, "study_features") for name in STUDY_CATEGORIES)
+}
 FROM scoring_requests r"""
 
 _RAW = REQUEST_NUMBERS | {name: name for name in ["age", "annual_premium", "has_email", *STUDY_CATEGORIES]}
-_UNSEEN = {name: f"{name} NOT IN (SELECT {name} FROM study_features WHERE {name} IS NOT NULL)" for name in STUDY_CATEGORIES}
+_UNSEEN = {
+    name: f"{name} NOT IN (SELECT {name} FROM study_features WHERE {name} IS NOT NULL)" for name in STUDY_CATEGORIES
+}
 
 DAILY_SCHEMA_REPORT = stacked(
     [

@@ -4,7 +4,10 @@ from liftscope.queries.shared_sql import STUDY_CATEGORIES, STUDY_NUMBERS, stacke
 
 _COLUMNS = [*STUDY_NUMBERS, "has_email"]
 _CELLS = stacked(
-    [f"SELECT row_id, {i} AS place, '{name}' AS feature, {name}::DOUBLE AS v FROM study_features" for i, name in enumerate(_COLUMNS)]
+    [
+        f"SELECT row_id, {i} AS place, '{name}' AS feature, {name}::DOUBLE AS v FROM study_features"
+        for i, name in enumerate(_COLUMNS)
+    ]
 )
 
 
@@ -15,7 +18,8 @@ def _correlations(x: str, y: str) -> str:
         SELECT a.feature AS feature_a, b.feature AS feature_b, a.v AS va, b.v AS vb,
             coalesce(isfinite(a.v) AND isfinite(b.v), false) AS used
         FROM cells a JOIN cells b ON a.row_id = b.row_id AND a.place < b.place)
-    SELECT feature_a, feature_b, count(x) AS n_rows, IF(min(x) < max(x) AND min(y) < max(y), abs(corr(x, y)), NULL) AS abs_corr
+    SELECT feature_a, feature_b, count(x) AS n_rows,
+        IF(min(x) < max(x) AND min(y) < max(y), abs(corr(x, y)), NULL) AS abs_corr
     FROM (SELECT *, IF(used, {x}, NULL) AS x, IF(used, {y}, NULL) AS y FROM pairs) GROUP BY feature_a, feature_b"""
 
 
@@ -40,7 +44,8 @@ PRUNED_FEATURES = f"""
 WITH pearson AS (SELECT * FROM ({PEARSON_CORRELATIONS}) WHERE abs_corr > 0.9),
 spearman AS (
     SELECT * FROM ({SPEARMAN_CORRELATIONS})
-    WHERE abs_corr > 0.9 AND feature_a NOT IN (SELECT feature_b FROM pearson) AND feature_b NOT IN (SELECT feature_b FROM pearson))
+    WHERE abs_corr > 0.9 AND feature_a NOT IN (SELECT feature_b FROM pearson)
+        AND feature_b NOT IN (SELECT feature_b FROM pearson))
 SELECT feature, dropped_in IS NULL AS kept, dropped_in, absorbed_by
 FROM (SELECT unnest({_COLUMNS + STUDY_CATEGORIES}) AS feature)
 LEFT JOIN ({_dropped("pearson")} UNION ALL {_dropped("spearman")}) USING (feature)"""

@@ -18,7 +18,8 @@ def _repaired(rows: str) -> str:
         SELECT model, g, coalesce(v, CASE score WHEN 'inf' THEN p99 WHEN '-inf' THEN p1 END, 0) AS x,
             {finite("train_score", "x")} AS train_x
         FROM raw JOIN ends USING (model)),
-    models AS (SELECT model, count(*) AS n, avg(g) AS ate, list_sort(list(train_x)) AS sorted FROM repaired GROUP BY model)"""
+    models AS (SELECT model, count(*) AS n, avg(g) AS ate, list_sort(list(train_x)) AS sorted
+        FROM repaired GROUP BY model)"""
 
 
 def _line(rows: str) -> str:
@@ -33,14 +34,16 @@ def _line(rows: str) -> str:
             sqrt(sum((g - intercept - slope * x) ** 2) / (count(*) - 2) / sum((x - mean_x) ** 2)) AS std_err,
             slope / nullif(std_err, 0) AS z
         FROM repaired LEFT JOIN fit USING (model) GROUP BY model, slope, intercept)
-    SELECT model, n_rows, slope, intercept, std_err, IF(p < 1e-12, 0, p) AS p_value FROM (SELECT *, {tail} AS p FROM errors)"""
+    SELECT model, n_rows, slope, intercept, std_err, IF(p < 1e-12, 0, p) AS p_value
+    FROM (SELECT *, {tail} AS p FROM errors)"""
 
 
 def _calibration(rows: str) -> str:
     return f"""{_repaired(rows)},
     cuts AS (SELECT model, n, ate, [sorted[(j * n + 9) // 10] FOR j IN range(1, 10)] AS cuts FROM models),
     parts AS (
-        SELECT model, (1 + len([c FOR c IN cuts IF c < x]))::INT AS group_no, count(*) AS n_rows, count(*) / n AS row_share,
+        SELECT model, (1 + len([c FOR c IN cuts IF c < x]))::INT AS group_no, count(*) AS n_rows,
+            count(*) / n AS row_share,
             avg(x) AS mean_score, avg(g) AS mean_g, stddev_pop(g) / sqrt(count(*)) AS std_err, ate
         FROM repaired JOIN cuts USING (model) GROUP BY model, group_no, n, ate)
     SELECT * EXCLUDE (ate), IF(count(*) OVER w > 1,
@@ -80,7 +83,8 @@ def _summary(scope: str, rows: str) -> str:
         calibration_r_squared, autoc, qini_area
     FROM ({_line(rows)})
     JOIN (SELECT model, avg(g) AS ate FROM ({rows}) GROUP BY model) USING (model)
-    JOIN (SELECT model, max(r_squared) AS calibration_r_squared FROM ({_calibration(rows)}) GROUP BY model) USING (model)
+    JOIN (SELECT model, max(r_squared) AS calibration_r_squared FROM ({_calibration(rows)}) GROUP BY model)
+        USING (model)
     JOIN (SELECT model, 0.01 * sum(toc) AS autoc, 0.01 * sum(qini) AS qini_area
           FROM ({_curves(rows, "range(5, 95)")}) GROUP BY model) USING (model)"""
 
@@ -137,7 +141,8 @@ folds AS (
     SELECT 'outcome_with_t', fold, avg(closeness) FROM units GROUP BY fold
     UNION ALL
     SELECT 'outcome_per_group', fold, avg(score)
-    FROM (SELECT fold, avg(closeness) AS score FROM units GROUP BY fold, t, group_rows HAVING group_rows - count(*) >= 2)
+    FROM (SELECT fold, avg(closeness) AS score
+        FROM units GROUP BY fold, t, group_rows HAVING group_rows - count(*) >= 2)
     GROUP BY fold)
 SELECT objective, count(*)::INT AS n_folds, avg(score) AS cv_score, arg_min(score, fold) AS single_fold_score
 FROM folds GROUP BY objective"""

@@ -71,5 +71,8 @@ def _decode(value: Any, hint: Any, name: str) -> Any:
         return {str(key): _decode(item, arguments[1], name) for key, item in value.items()}
     if issubclass(hint, Settings):
         return hint.from_dict(value)
-    require(type(value) is hint or (hint is float and type(value) is int), f"{name} must be a {hint.__name__}, not {value!r}")
+    require(
+        type(value) is hint or (hint is float and type(value) is int),
+        f"{name} must be a {hint.__name__}, not {value!r}",
+    )
     return hint(value)

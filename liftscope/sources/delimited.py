@@ -45,7 +45,8 @@ def split_record(line: str, delimiter: str) -> str:
     raw_fields = rf"regexp_extract_all({line} || {text(delimiter)}, r'\G({field}){gap}', 1)"
     unquoted = """IF(startswith(f, '"'), replace(substring(f, 2, length(f) - 2), '""', '"'), f)"""
     return rf"""CASE WHEN NOT contains({line}, '"') THEN split({line}, r'{gap}', -1)
-                     WHEN {line} RLIKE r'\A{field}(?:{gap}{field})*+\z' THEN transform({raw_fields}, f -> {unquoted}) END"""
+                     WHEN {line} RLIKE r'\A{field}(?:{gap}{field})*+\z'
+                     THEN transform({raw_fields}, f -> {unquoted}) END"""
 
 
 class DelimitedFiles:
@@ -68,7 +69,9 @@ class DelimitedFiles:
 
         With ``fail``, files that are not ``ok`` raise an error that names them.
         """
-        counts = {"n_records": "count(*)"} | {f"n_{f}": f"count_if(flaw = '{f}')" for f in ("broken", "short", "surplus")}
+        counts = {"n_records": "count(*)"} | {
+            f"n_{f}": f"count_if(flaw = '{f}')" for f in ("broken", "short", "surplus")
+        }
         wanted = f"CAST({array(text(name.upper()) for name in required)} AS ARRAY<STRING>)"
         counted = self.headers.join(self.records.groupBy("file_name").agg(*named(**counts)), "file_name", "left")
         report = counted.fillna(0, list(counts)).selectExpr(
@@ -105,12 +108,14 @@ class DelimitedFiles:
 
     def keyed(self) -> DataFrame:
         """Each record's ``row_key`` and features; an unnamed first column is the key, else the record's number."""
-        records = attach(_numbered(self._readable().select("file_name", "line_no", "fields")), self.headers, ["file_name"])
+        records = attach(
+            _numbered(self._readable().select("file_name", "line_no", "fields")), self.headers, ["file_name"]
+        )
         return derive(records, keyed=f"header[0] = '' OR startswith(header[0], '{UNNAMED_PREFIX}')").selectExpr(
             *("file_name", "record_no", "keyed"),
             "IF(keyed, nullif(fields[0], ''), CAST(record_no AS STRING)) AS row_key",
             "slice(header, IF(keyed, 2, 1), size(header)) AS column_names",
-            "slice(transform(header, (_, i) -> nullif(get(fields, i), '')), IF(keyed, 2, 1), size(header)) AS field_values",
+            "transform(column_names, (_, i) -> nullif(get(fields, i + IF(keyed, 1, 0)), '')) AS field_values",
         )
 
     def _readable(self) -> DataFrame:

@@ -31,7 +31,9 @@ def read_sas(spark: SparkSession, paths: Sequence[str], encoding: str = "utf-8",
     listed = local_table(spark, enumerate(paths), "file_index INT, path STRING")
     files = listed.repartitionById(max(len(paths), 1), "file_index")
     columns = _columns(files, encoding)
-    schema = T.StructType([T.StructField("file_index", T.IntegerType()), T.StructField("record_no", T.LongType()), *columns])
+    schema = T.StructType(
+        [T.StructField("file_index", T.IntegerType()), T.StructField("record_no", T.LongType()), *columns]
+    )
     layout = to_arrow_schema(schema)
 
     def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -41,7 +43,9 @@ def read_sas(spark: SparkSession, paths: Sequence[str], encoding: str = "utf-8",
                 found = pa.Table.from_pandas(tagged, preserve_index=False)
                 absent = pa.nulls(len(chunk))
                 values = (found[name] if name in tagged else absent for name in map(str.lower, layout.names))
-                yield from pa.table([value.cast(kind) for value, kind in zip(values, layout.types)], schema=layout).to_batches()
+                yield from pa.table(
+                    [value.cast(kind) for value, kind in zip(values, layout.types)], schema=layout
+                ).to_batches()
 
     return files.mapInArrow(read_files, schema)
 

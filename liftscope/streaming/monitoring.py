@@ -19,7 +19,9 @@ from liftscope.streaming.files import checkpointed
 FINDINGS = ("n_missing", "n_lost", "n_unseen")
 
 
-def daily_schema_report(requests: DataFrame, expected: T.StructType, known: Preprocessor, time_column: str) -> DataFrame:
+def daily_schema_report(
+    requests: DataFrame, expected: T.StructType, known: Preprocessor, time_column: str
+) -> DataFrame:
     """The findings per UTC day and expected feature, for batch or streaming rows; ``known`` has the training levels."""
     day = f"date_from_unix_date(CAST(floor(unix_seconds({quoted(time_column)}) / 86400) AS INT))"
     flags = {"request_day": f"coalesce(CAST({day} AS STRING), 'unknown')"}

@@ -20,8 +20,28 @@ ODD_VALUES = {
     "int64": [None, 0, -1, 2**40],
     "double": [None, math.nan, math.inf, -math.inf, 0.0, -0.0, 1.0, 0.5, -3.25, 1e-30],
     "bool": [None],
-    "string": [None, "", " ", "J", "1", "7", "1\n", "٣", " 12.50 ", "1e3", ".5", "5.", "1d", "NaN", "missing", "it's ${x} \\", "😀"],
-    "list": [None, [], [0.1], [0.0, -0.0, 0.0], [0.2, 0.2, None], [math.nan, 1.0, 2.0], [0.25] * 4, [0.0, 1.0, 0.0, 0.0]],
+    "string": [
+        None,
+        "",
+        " ",
+        "J",
+        "1",
+        "7",
+        "1\n",
+        "٣",
+        " 12.50 ",
+        "1e3",
+        ".5",
+        "5.",
+        "1d",
+        "NaN",
+        "missing",
+        "it's ${x} \\",
+        "😀",
+    ],
+    "list": [
+        None, [], [0.1], [0.0, -0.0, 0.0], [0.2, 0.2, None], [math.nan, 1.0, 2.0], [0.25] * 4, [0.0, 1.0, 0.0, 0.0]
+    ],
     "timestamp": [None],
 }
 ODD_MODELS = {"": 1, "Boost_A": 2, ' a/b=c, "d"\n%20é ': 3, "historical_score": 7, "tiny": 12}

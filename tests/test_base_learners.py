@@ -39,7 +39,9 @@ def test_linear_models_match_weighted_least_squares(training, rows, points):
     regression = Regression(Linear(), "y", weight="1 + t", without=frozenset({1}))
     own_group = Regression(Linear(), "y", weight="1 + t", groups=(0,))
     gap = ~np.isfinite(rows.noise)
-    design = np.column_stack([rows.price, rows.wealth, rows.noise.mask(gap, 0), gap, pd.get_dummies(rows.region, dummy_na=True)])
+    design = np.column_stack(
+        [rows.price, rows.wealth, rows.noise.mask(gap, 0), gap, pd.get_dummies(rows.region, dummy_na=True)]
+    )
     for model, seen in zip(training.fit([regression, own_group]), [rows.fold != 1, rows.t == 0]):
         root = np.sqrt(1 + rows.t[seen]).to_numpy()
         expected = design @ np.linalg.lstsq(design[seen] * root[:, None], rows.y[seen] * root)[0]
@@ -105,7 +107,9 @@ def test_honest_leaves_hold_only_rows_that_chose_no_split(training, points):
     stored = frame(encoded.selectExpr(f"{in_second_half} AS fills", "targets[0] AS y"))
     leaf = descend(plain.nodes["feature"], plain.nodes["right_bins"], points.bin_matrix, 2)[stored.fills]
     ((count,), _, (total,)) = nursery.fill([plain])[0]
-    assert (count.tolist(), total.tolist()) == (np.bincount(leaf).tolist(), np.bincount(leaf, stored.y[stored.fills]).tolist())
+    assert (count.tolist(), total.tolist()) == (
+        np.bincount(leaf).tolist(), np.bincount(leaf, stored.y[stored.fills]).tolist()
+    )
 
 
 def test_tuned_parameters_override_fixed_ones():

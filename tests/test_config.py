@@ -47,7 +47,9 @@ def test_invalid_analyses_are_rejected(change, complaint):
         AnalysisConfig.from_dict({"models": ["t_learner"]} | change)
 
 
-@pytest.mark.parametrize("described", [{"targets": []}, {"fill_method": "guess"}, {"features": ["y"]}, {"targets": "Y"}])
+@pytest.mark.parametrize(
+    "described", [{"targets": []}, {"fill_method": "guess"}, {"features": ["y"]}, {"targets": "Y"}]
+)
 def test_invalid_preparations_are_rejected(described):
     with pytest.raises(ValueError):
         PrepareConfig.from_dict(described)

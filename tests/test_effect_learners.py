@@ -31,7 +31,9 @@ def test_every_learner_recovers_the_effect_despite_confounding(planted, effects,
 
 
 def test_no_model_sees_the_labels_of_the_fold_it_scores(training, effects):
-    flipped = dataclasses.replace(training, rows=derive(training.rows, y="IF(fold = 0, 1 - y, y)", t="IF(fold = 0, 1, t)"))
+    flipped = dataclasses.replace(
+        training, rows=derive(training.rows, y="IF(fold = 0, 1 - y, y)", t="IF(fold = 0, 1, t)")
+    )
     change = (out_of_fold_effects(flipped) - effects).drop(columns="fold").abs()
     assert (change[effects.fold == 0] < 1e-12).all(axis=None)
     assert (change[effects.fold != 0].mean() > 0.02).all()
@@ -59,7 +61,9 @@ def test_a_pipeline_stage_ignores_storage_order_and_can_be_saved(experiment, tab
     pipeline.fit(experiment.repartition(5, "wealth")).save(str(tmp_path / "model"))
     assert_same_rows(PipelineModel.load(str(tmp_path / "model")).transform(experiment), fitted.transform(experiment))
 
-    drifted = table([(0, "90", "moon"), (1, "n/a", None), (2, "1e400", "")], "row_id BIGINT, PRICE STRING, region STRING")
+    drifted = table(
+        [(0, "90", "moon"), (1, "n/a", None), (2, "1e400", "")], "row_id BIGINT, PRICE STRING, region STRING"
+    )
     found = np.array(values(fitted.transform(drifted), "effects"))
     assert np.isfinite(found).all() and found[0] > 0.2
 

@@ -19,7 +19,9 @@ def by_hand(table):
 def test_curve_and_metrics_worked_by_hand(by_hand):
     curve = curves.uplift_curve(by_hand)
     assert values(curve, "uplift") == pytest.approx([1 / 8, 1 / 4, 3 / 8, 1 / 4, 5 / 48, 1 / 4, 7 / 48, 0])
-    assert metrics.uplift_metrics(by_hand).first()[1:] == pytest.approx((8, 0.1796875, 0.1796875, 0.125, 0.25, 0.25, 1 / 6))
+    assert metrics.uplift_metrics(by_hand).first()[1:] == pytest.approx(
+        (8, 0.1796875, 0.1796875, 0.125, 0.25, 0.25, 1 / 6)
+    )
     assert [metrics.uplift_at(curve, share).first().uplift for share in (0, 0.3, 2)] == [0, 0.375, 0]
 
 
@@ -78,7 +80,9 @@ def test_treatment_assignment(table):
     effects = [[-1.0, -2.0], [0.0, 0.0], [0.25, 0.25], [0.25, 0.75], [-0.5], [], [0.5, None]]
     assigned = policy.assign_treatment(table([("m", i, 0, 0, own) for i, own in enumerate(effects)], ARM_SCORES))
     unknown = (None, None)
-    assert values(assigned, "optimal_treatment", "confidence") == [(0, 1), (0, 0), (1, 0), (2, 0.5), (0, 0.5), unknown, unknown]
+    assert values(assigned, "optimal_treatment", "confidence") == [
+        (0, 1), (0, 0), (1, 0), (2, 0.5), (0, 0.5), unknown, unknown
+    ]
 
 
 def test_champion_ties_and_exclusions(table):

@@ -123,7 +123,9 @@ def test_forest_grid(run):
 
 def test_shapley_values_add_up(run):
     rows = run(explanation.shapley_values)
-    assert rows.effect.to_numpy() == pytest.approx(rows.base_value + rows.groupby("row_id").attribution.transform("sum"))
+    assert rows.effect.to_numpy() == pytest.approx(
+        rows.base_value + rows.groupby("row_id").attribution.transform("sum")
+    )
     size = rows.attribution.abs().groupby(rows.feature).mean()
     assert size[PREMIUMS].sum() > 2 * size["days_since_contact"] and size["tariff_year"] == 0
 

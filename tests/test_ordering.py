@@ -25,7 +25,9 @@ def skewed() -> pd.DataFrame:
 
 
 def test_running_totals_match_a_plain_sort(spark, skewed, sliced):
-    totals = running_totals(spark.createDataFrame(skewed), ["name"], ["value", "row_id"], {"rank": "1L", "sum": "amount"})
+    totals = running_totals(
+        spark.createDataFrame(skewed), ["name"], ["value", "row_id"], {"rank": "1L", "sum": "amount"}
+    )
     found = frame(totals).sort_values(["name", "value", "row_id"])
     assert (found["rank"] == found.groupby("name").cumcount() + 1).all()
     assert (found["sum"] == found.groupby("name").amount.cumsum()).all()

@@ -14,7 +14,9 @@ from liftscope.queries.profiling import profile_columns_approx
 from liftscope.sources.outputs import Folder
 from tests.support import assert_same_rows, data_dir, values
 
-CONFIG = PrepareConfig(targets=("BOUGHT",), treatment="Mailed", target_labels={"J": 1}, treatment_labels={"J": 1, "N": 0})
+CONFIG = PrepareConfig(
+    targets=("BOUGHT",), treatment="Mailed", target_labels={"J": 1}, treatment_labels={"J": 1, "N": 0}
+)
 
 
 @pytest.fixture
@@ -64,7 +66,9 @@ def test_conforming_is_lossless_or_null_and_repeatable(table):
 
 
 def test_narrowest_types_include_their_ends(table):
-    rows = table([(-128, 128, 1e39, 0.5, None), (127, 0, 0.0, math.nan, None)], "a BIGINT, b INT, c DOUBLE, d DOUBLE, e INT")
+    rows = table(
+        [(-128, 128, 1e39, 0.5, None), (127, 0, 0.0, math.nan, None)], "a BIGINT, b INT, c DOUBLE, d DOUBLE, e INT"
+    )
     found = schema.chosen_types(schema.narrowest_types(rows))
     assert found == {"a": "tinyint", "b": "smallint", "c": "double", "d": "float", "e": "int"}
 
@@ -74,7 +78,9 @@ def test_preparation_with_every_default_feature(raw, tmp_path):
     prepared = prepare(raw, replace(config, evaluation_file=9), str(tmp_path))
     assert prepared.table.dtypes[-3:] == [("a.b c", "float"), ("code", "tinyint"), ("hist_score_feature", "float")]
     assert values(prepared.table, "t", "y", "is_eval", "`a.b c`") == [(1, 1, None, 1.5), (0, 1, None, 4.0)]
-    assert values(prepared.folder.read_table("files"), "treated_share", "n_repeats", by="file_index") == [(0.5, 1), (0, 0)]
+    assert values(
+        prepared.folder.read_table("files"), "treated_share", "n_repeats", by="file_index"
+    ) == [(0.5, 1), (0, 0)]
 
 
 def test_a_rerun_replaces_the_outputs(spark, raw, tmp_path):
@@ -112,7 +118,9 @@ def test_a_spread_of_exactly_five_points_is_balanced(table):
 
 
 def test_score_and_mask_are_optional_when_aligning(table, mixed):
-    aligned = combining.align_inputs(mixed.where("row_id > 2"), table([(3, 1, 0), (9, 1, 0)], "row_id BIGINT, t INT, y INT"))
+    aligned = combining.align_inputs(
+        mixed.where("row_id > 2"), table([(3, 1, 0), (9, 1, 0)], "row_id BIGINT, t INT, y INT")
+    )
     assert values(aligned, "status", "n_missing") == [("ok", 2), ("no_labels", 0), ("no_features", None)]
     assert aligned.where("is_eval OR has_score OR hist_score != 0").isEmpty()
 

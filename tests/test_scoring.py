@@ -48,7 +48,9 @@ def test_schema_differences_are_reported_but_not_fatal(spark, bundle, experiment
     drifted = experiment.selectExpr("row_id", "IF(row_id = 0, 'n/a', CAST(price AS STRING)) AS price", "region")
     assert score_table(bundle.folder.path, drifted, str(tmp_path)).dropna().count() == experiment.count()
     report = frame(latest(spark, str(tmp_path)).read_table("schema_report")).set_index("column_name")
-    assert report.status[["price", "wealth", "region", "row_id"]].tolist() == ["type_mismatch", "missing", "ok", "extra"]
+    assert report.status[["price", "wealth", "region", "row_id"]].tolist() == [
+        "type_mismatch", "missing", "ok", "extra"
+    ]
     assert report.n_lost["price"] == 1
 
 

@@ -42,7 +42,9 @@ def test_weak_trials_are_pruned_but_never_the_first():
 
 def test_a_failed_trial_is_recorded_and_spares_its_batch():
     for trial in run_search(Parabola(fails_above=0.7), SPACE, SearchSettings(prune=False)):
-        assert (trial.state, trial.error) == (("failed", "ArithmeticError: too large") if trial.parameters["x"] > 0.7 else ("complete", None))
+        assert (trial.state, trial.error) == (
+            ("failed", "ArithmeticError: too large") if trial.parameters["x"] > 0.7 else ("complete", None)
+        )
 
 
 def test_time_limit_and_single_fold():
@@ -90,7 +92,9 @@ def test_invalid_ranges_are_rejected(described):
 def test_draws_follow_their_ranges():
     generator = random.Random(0)
     assert {IntRange(2, 9, step=3).draw(generator) for _ in range(99)} == {2, 5, 8}
-    assert statistics.median(FloatRange(1e-4, 1.0, log=True).draw(generator) for _ in range(999)) == pytest.approx(0.01, rel=0.5)
+    assert statistics.median(
+        FloatRange(1e-4, 1.0, log=True).draw(generator) for _ in range(999)
+    ) == pytest.approx(0.01, rel=0.5)
 
 
 def test_held_out_scores_average_the_groups_of_a_fold(training):

@@ -12,9 +12,11 @@ from liftscope.operators.correlation import pearson, spearman
 
 @pytest.fixture(scope="module")
 def redundant() -> pd.DataFrame:
-    """``b`` repeats ``a`` linearly far from zero, ``steep`` only in rank, and ``gappy`` is constant where ``c`` is given."""
+    """``b`` repeats ``a`` far from zero, ``steep`` only in rank; ``gappy`` is constant where ``c`` is given."""
     a, c, noise = np.random.default_rng(4).normal(size=(3, 400))
-    columns = {"a": a, "b": 1e9 + a + 0.01 * noise, "c": np.where(noise > 1, np.nan, c.round(1)), "steep": np.exp(4 * a)}
+    columns = {
+        "a": a, "b": 1e9 + a + 0.01 * noise, "c": np.where(noise > 1, np.nan, c.round(1)), "steep": np.exp(4 * a)
+    }
     return pd.DataFrame({"row_id": range(400), **columns, "gappy": np.where(noise > 1, c, 0.1)})
 
 
@@ -33,7 +35,9 @@ def test_correlations_match_pandas(spark, redundant, correlate):
     ],
 )
 def test_pruning(spark, redundant, importance, removals):
-    assert selection.prune_correlated(spark.createDataFrame(redundant), ["a", "b", "c", "steep"], 0.9, importance) == removals
+    assert selection.prune_correlated(
+        spark.createDataFrame(redundant), ["a", "b", "c", "steep"], 0.9, importance
+    ) == removals
 
 
 def test_absorbed_importance_follows_chains():

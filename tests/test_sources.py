@@ -66,7 +66,9 @@ def test_a_delivered_folder_is_sorted_into_good_and_bad(spark, tmp_path):
     reports = latest(spark, str(tmp_path / "out"))
     assert values(records, "file_name", "age", "t", by="record_no") == [("march 1+2.CSV", i, 1) for i in range(200)]
     assert values(reports.read_table("rejected_files"), "status", by="file_name") == ["no_data", "missing_columns"]
-    assert values(reports.read_table("malformed_records"), "line_no", "flaw", by="line_no") == [(1, "broken"), (203, "surplus")]
+    assert values(
+        reports.read_table("malformed_records"), "line_no", "flaw", by="line_no"
+    ) == [(1, "broken"), (203, "surplus")]
     with pytest.raises(ValueError, match=r"2 unusable files: empty.csv \(no_data\), other.csv"):
         files.check(["mailed"], fail=True)
 
@@ -76,7 +78,9 @@ def test_exports_can_be_limited_and_only_text_is_rounded(spark, table, tmp_path)
     folder = Folder(spark, str(tmp_path))
     export_predictions(rows, folder, max_rows=2)
     assert len(list((tmp_path / "csv").glob("output=*"))) == 2
-    assert values(read_exported_text(folder, rows.schema), "row_id", "score") == [(3, 3.141592654)] * 2 + [(5, 3.141592654)] * 2
+    assert values(
+        read_exported_text(folder, rows.schema), "row_id", "score"
+    ) == [(3, 3.141592654)] * 2 + [(5, 3.141592654)] * 2
     assert set(values(folder.read_table("parquet"), "score")) == {math.pi}
 
 

@@ -72,7 +72,9 @@ def test_any_model_can_be_the_baseline(tests):
 
 def test_band_query_surrounds_the_exact_curves(spark, odd_dir):
     bands = validation.uniform_bands(spark, odd_dir)
-    exact = validation.dr_uplift_curves(spark, odd_dir).selectExpr("model", "treated_pct", "toc AS estimate", "toc_err AS std_err")
+    exact = validation.dr_uplift_curves(spark, odd_dir).selectExpr(
+        "model", "treated_pct", "toc AS estimate", "toc_err AS std_err"
+    )
     assert_same_rows(bands.where("curve = 'toc'").select(*exact.columns), exact)
     found = frame(bands)
     assert (found.critical_two.isna() == (found.groupby("model").std_err.transform("max") == 0)).all()
