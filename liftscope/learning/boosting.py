@@ -103,6 +103,8 @@ class BoostedTrees(BaseLearner):
             featureSubsetStrategy="all" if self.feature_share == 1 else str(self.feature_share),
             maxBins=max(training.space.max_bins, training.groups),
             seed=training.seed,
+            # Every task carries the trees since the last checkpoint, so short intervals pay off.
+            checkpointInterval=4,
         )
         model = estimator.fit(
             rows.select(array_to_vector(inputs).alias("features", metadata=metadata), "label", "weight")

@@ -12,7 +12,7 @@ from fractions import Fraction
 
 from pyspark.sql import DataFrame
 
-from liftscope.functions.sql import array, derive, named
+from liftscope.functions.sql import array, derive, named, over
 from liftscope.functions.statistics import interpolate, magnitude_band
 from liftscope.operators.ordering import SLICE, is_small_group, running_totals, running_totals_within, slice_totals
 from liftscope.runtime import attach, hold, largest
@@ -57,7 +57,9 @@ def _hits(values: DataFrame, group: Sequence[str], ranks: str, at_most: int | No
     spark = values.sparkSession
     if group and is_small_group(spark, at_most):
         ranked = running_totals(values, group, ["_value"], {"_rank": "1L"}, at_most=at_most)
-        return derive(ranked, n="_rank_total", _hit="_rank").where(f"array_contains({ranks}, _hit)")
+        once_per_group = f"first(IF(_hit = 1, {ranks}, NULL), true) {over(group)}"
+        numbered = ranked.withColumnsRenamed({"_rank": "_hit", "_rank_total": "n"})
+        return derive(numbered, _wanted=once_per_group).where("array_contains(_wanted, _hit)")
 
     banded = derive(values, **{SLICE: magnitude_band("_value")})
     bands = derive(slice_totals(banded, group, {"_rank": "1L"}), n="_rank_total")

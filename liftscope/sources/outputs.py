@@ -1,13 +1,12 @@
 """Output folders whose tables appear together or not at all.
 
-Each run of a job writes a new numbered version below its output path and marks it complete at the
-end. Readers take the latest complete version. A rerun therefore replaces what readers see, a failed
-run changes nothing, and a table is never paired with another run's preprocessor.
+Each run of a job writes a new, time-stamped version below its output path and marks it complete
+at the end. Readers take the latest complete version. A rerun therefore replaces what readers see,
+a failed run changes nothing, and a table is never paired with another run's preprocessor.
 """
 
 from __future__ import annotations
 
-import re
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
@@ -22,7 +21,7 @@ from liftscope.functions.sql import quoted
 from liftscope.runtime import concurrently
 from liftscope.sources import storage
 
-VERSION_NAME = re.compile(r"v(\d{8})-[0-9a-f]{6}")
+VERSION_PREFIX = "run-"
 COMPLETE_MARKER = "_complete"
 
 
@@ -72,21 +71,15 @@ class Folder:
 @contextmanager
 def publishing(spark: SparkSession, output: str) -> Iterator[Folder]:
     """Open a new version of an output; it becomes the latest when the block ends without error."""
-    versions = _versions(spark, output)
-    number = int(VERSION_NAME.fullmatch(versions[-1])[1]) + 1 if versions else 1
-    folder = Folder(spark, output) / f"v{number:08d}-{uuid.uuid4().hex[:6]}"
+    folder = Folder(spark, output) / f"{VERSION_PREFIX}{datetime.now(UTC):%Y%m%d-%H%M%S-%f}-{uuid.uuid4().hex[:4]}"
     yield folder
     folder.write_json(COMPLETE_MARKER, {"completed_at": datetime.now(UTC).isoformat()})
 
 
 def latest(spark: SparkSession, output: str) -> Folder:
     """The latest complete version of an output."""
-    for name in reversed(_versions(spark, output)):
+    for name in reversed(storage.list_names(spark, output)):
         folder = Folder(spark, output) / name
-        if folder.has(f"{COMPLETE_MARKER}.json"):
+        if name.startswith(VERSION_PREFIX) and folder.has(f"{COMPLETE_MARKER}.json"):
             return folder
     raise FileNotFoundError(f"No complete output in {output}")
-
-
-def _versions(spark: SparkSession, output: str) -> list[str]:
-    return [name for name in storage.list_names(spark, output) if VERSION_NAME.fullmatch(name)]
