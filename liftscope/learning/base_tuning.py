@@ -16,10 +16,10 @@ from liftscope.functions.sql import array, derive
 from liftscope.functions.statistics import log_likelihood
 from liftscope.learning.effect_learners import EffectLearner, TLearner, XLearner, imputed_effect
 from liftscope.learning.nuisance import group_chances, model_per_group, outcome_chance, outcome_with_treatment
-from liftscope.learning.predictors import Predictor, Stack
+from liftscope.learning.predictors import Predictor, Shares, Stack
 from liftscope.learning.search import Measures, Parameters, SearchSettings, Trial, TrialStore, best_trial, run_search
 from liftscope.learning.training import BaseLearner, Scope, TrainingSet
-from liftscope.operators.model_scores import fold_scores
+from liftscope.operators.model_scores import classifier_scores, fold_scores
 from liftscope.operators.sampling import by_cap, draw_samples, learner_sample, take_sample
 from liftscope.runtime import concurrently, local_table, materialize
 from liftscope.settings import require
@@ -29,38 +29,34 @@ _IMPUTED = imputed_effect("_outcomes[0]", "_outcomes[1]")
 
 
 class Task(NamedTuple):
-    """What to fit, and how to score ``own``, its estimate for a held-out row's own group."""
+    """What to fit for a ``label``. A classifier has an output per class, a regression one per treatment group."""
 
     blueprint: Callable[[BaseLearner, Scope, int], Predictor]
-    row_score: str
-    output_per_group: bool = True
+    label: str
+    is_classifier: bool = False
     averaged_over_groups: bool = False
 
 
 TASKS = {
-    "outcome": Task(
-        lambda learner, without, _: outcome_chance(learner, without),
-        log_likelihood("IF(y = 1, own, 1 - own)"),
-        output_per_group=False,
-    ),
-    "propensity": Task(group_chances, log_likelihood("own")),
-    "outcome_with_t": Task(lambda learner, without, _: outcome_with_treatment(learner, without), "-pow(y - own, 2)"),
-    "outcome_per_group": Task(model_per_group, "-pow(y - own, 2)", averaged_over_groups=True),
-    "imputed_effect": Task(
-        partial(model_per_group, label=_IMPUTED), f"-pow({_IMPUTED} - own, 2)", averaged_over_groups=True
-    ),
+    "outcome": Task(lambda learner, without, _: Shares([outcome_chance(learner, without)]), "y", is_classifier=True),
+    "propensity": Task(group_chances, "t", is_classifier=True),
+    "outcome_with_t": Task(lambda learner, without, _: outcome_with_treatment(learner, without), "y"),
+    "outcome_per_group": Task(model_per_group, "y", averaged_over_groups=True),
+    "imputed_effect": Task(partial(model_per_group, label=_IMPUTED), _IMPUTED, averaged_over_groups=True),
 }
+CLASSIFIER_METRICS = ("neg_log_loss", "accuracy", "auc")
 
 
 @dataclass(frozen=True)
 class TuningSettings(SearchSettings):
-    """A search per task, or per role or learner as well.
+    """A search per task, or per role or learner as well; ``metric`` judges the classifiers.
 
     ``sample_fractions`` gives a learner, by kind, only a share of the rows to tune on; a shared task
     uses the union of its learners' samples, cut to ``max_rows``. ``store`` is a folder in which
     searches outlive the analysis and, with ``reuse``, are continued by the next one.
     """
 
+    metric: str = "neg_log_loss"
     per_role: bool = False
     per_learner: bool = False
     sample_fractions: Mapping[str, float] = field(default_factory=dict)
@@ -70,6 +66,7 @@ class TuningSettings(SearchSettings):
 
     def __post_init__(self) -> None:
         super().__post_init__()
+        require(self.metric in CLASSIFIER_METRICS, f"metric must be one of {CLASSIFIER_METRICS}")
         require(all(0 < share <= 1 for share in self.sample_fractions.values()), "Fractions must lie in (0, 1].")
 
 
@@ -94,13 +91,7 @@ class Tuning:
             if winner := best_trial(trials[name]):
                 for learner, role in members:
                     best[learner.kind][role] = winner.parameters
-        tuned = [
-            dataclasses.replace(
-                one, **{role: getattr(one, role).tuned(found) for role, found in best[one.kind].items()}
-            )
-            for one in learners
-        ]
-        return cls(tuned, best, trials)
+        return cls([learner.tuned(**best[learner.kind]) for learner in learners], best, trials)
 
 
 def tune_base_models(
@@ -119,38 +110,36 @@ def tune_base_models(
         if task == "imputed_effect":
             rows = _with_outcomes(rows, learner.outcome)
         store = TrialStore.open(searches, name, settings.reuse) if searches else None
-        return run_search(partial(held_out_scores, rows, task, base), base.search_space, settings, store)
+        objective = partial(held_out_scores, rows, task, base, metric=settings.metric)
+        return run_search(objective, base.search_space, settings, store)
 
     found = concurrently(spark, [partial(search, name) for name in roles])
     return Tuning.applied(learners, roles, dict(zip(roles, found)))
 
 
 def held_out_scores(
-    training: TrainingSet, task_name: str, base: BaseLearner, wanted: Sequence[tuple[Parameters, int]]
+    training: TrainingSet,
+    task_name: str,
+    base: BaseLearner,
+    wanted: Sequence[tuple[Parameters, int]],
+    metric: str = "neg_log_loss",
 ) -> list[Measures]:
-    """Fit each setting without its fold and score it there: one fit and one scoring job for the whole batch."""
-    task = TASKS[task_name]
-    fitted = training.fit(
-        [task.blueprint(base.tuned(tried), frozenset({fold}), training.groups) for tried, fold in wanted]
-    )
-    by_fold: dict[int, list[int]] = {}
-    for position, (_, fold) in enumerate(wanted):
-        by_fold.setdefault(fold, []).append(position)
+    """Fit each setting without its fold and score it there: one fit and one scoring job for the whole batch.
 
-    rows = training.rows.where(f"fold IN ({', '.join(map(str, by_fold))})")
-    stacks = {fold: Stack([fitted[position] for position in positions]) for fold, positions in by_fold.items()}
-    entries = " ".join(f"WHEN {fold} THEN {array(map(str, positions))}" for fold, positions in by_fold.items())
-    estimated = rows.withColumn("_all", training.space.predict_by_fold(rows, stacks))
-    labels = [name for name in ("fold", "t", "y", "_outcomes") if name in rows.columns]
-    scored = derive(
-        estimated.selectExpr(*labels, "_all", f"posexplode(CASE fold {entries} END) AS (slot, position)"),
-        own=f"_all[slot * {training.groups} + t]" if task.output_per_group else "_all[slot]",
-        row_score=task.row_score,
-    )
-    group_rows = f"get({array(f'{size}L' for size in training.group_rows)}, part)"
-    per_fold = fold_scores(scored, ["position"], str(task.averaged_over_groups), group_rows)
-    scores = {row.position: row.fold_score for row in per_fold.collect()}
-    return [{"score": scores.get(position, math.nan)} for position in range(len(wanted))]
+    Classifiers are scored by ``metric``, regressions by negative mean squared error.
+    """
+    task = TASKS[task_name]
+    rows = derive(_held_out_estimates(training, task, base, wanted), label=task.label)
+    if task.is_classifier and metric != "neg_log_loss":
+        classified = rows.withColumnRenamed("estimates", "probabilities")
+        scores = classifier_scores(classified, ["position"], training.n_rows).select("position", metric)
+    else:
+        row_score = log_likelihood("estimates[label]") if task.is_classifier else "-pow(label - estimates[t], 2)"
+        group_rows = f"get({array(f'{size}L' for size in training.group_rows)}, part)"
+        scored = derive(rows, row_score=row_score)
+        scores = fold_scores(scored, ["position"], str(task.averaged_over_groups), group_rows).drop("fold")
+    found = dict(scores.collect())
+    return [{"score": found.get(position, math.nan)} for position in range(len(wanted))]
 
 
 def trial_table(spark: SparkSession, trials: Mapping[str, Sequence[Trial]], measures: Sequence[str] = ()) -> DataFrame:
@@ -166,6 +155,26 @@ def trial_table(spark: SparkSession, trials: Mapping[str, Sequence[Trial]], meas
     return local_table(spark, records, ", ".join([schema, *(f"{name} DOUBLE" for name in names)]))
 
 
+def _held_out_estimates(
+    training: TrainingSet, task: Task, base: BaseLearner, wanted: Sequence[tuple[Parameters, int]]
+) -> DataFrame:
+    """For each ``position`` in ``wanted``, the rows of its fold with the ``estimates`` of its model."""
+    blueprints = [task.blueprint(base.tuned(tried), frozenset({fold}), training.groups) for tried, fold in wanted]
+    fitted = training.fit(blueprints)
+    by_fold: dict[int, list[int]] = {}
+    for position, (_, fold) in enumerate(wanted):
+        by_fold.setdefault(fold, []).append(position)
+
+    rows = training.rows.where(f"fold IN ({', '.join(map(str, by_fold))})")
+    stacks = {fold: Stack([fitted[position] for position in positions]) for fold, positions in by_fold.items()}
+    labels = [name for name in ("fold", "t", "y", "_outcomes") if name in rows.columns]
+    estimated = rows.select(*labels, training.space.predict_by_fold(rows, stacks).alias("_all"))
+    entries = " ".join(f"WHEN {fold} THEN {array(map(str, positions))}" for fold, positions in by_fold.items())
+    per_model = estimated.selectExpr("*", f"posexplode(CASE fold {entries} END) AS (slot, position)")
+    width = 2 if task.is_classifier and task.label == "y" else training.groups
+    return derive(per_model, estimates=f"slice(_all, slot * {width} + 1, {width})")
+
+
 def _share_searches(
     learners: Sequence[EffectLearner], settings: TuningSettings
 ) -> dict[str, list[tuple[EffectLearner, str]]]:

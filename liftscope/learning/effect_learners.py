@@ -9,9 +9,9 @@ and a nuisance model that leaves out two folds serves both of them.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
-from typing import ClassVar
+from typing import Any, ClassVar, Self
 
 from pyspark.sql import Column, DataFrame
 
@@ -39,6 +39,10 @@ class EffectLearner(Settings):
     # The tuning task behind each role. A final model is tuned separately and inherits nothing.
     tuning_tasks: ClassVar[Mapping[str, str]] = {}
 
+    def tuned(self, **parameters: Mapping[str, Any]) -> Self:
+        """This learner, with tuned parameters overriding the fixed ones of the named roles."""
+        return replace(self, **{role: getattr(self, role).tuned(own) for role, own in parameters.items()})
+
     def nuisance(self, groups: int, without: Scope) -> Predictor:
         """The blueprint of the first-stage models."""
         raise NotImplementedError
@@ -110,9 +114,11 @@ class CrossFittedLearner(EffectLearner):
         raise NotImplementedError
 
     def final_regression(self, terms: Mapping[str, str], arm: int, without: Scope) -> Regression:
+        """The regression on those terms whose prediction is the arm's effect."""
         raise NotImplementedError
 
     def nuisance_width(self, groups: int) -> int:
+        """How many outputs the first stage has."""
         raise NotImplementedError
 
     def nuisance_scopes(self, training: TrainingSet, scopes: Sequence[Scope]) -> Sequence[Scope]:

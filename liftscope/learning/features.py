@@ -32,7 +32,10 @@ DEFAULT_BINS = 32
 # A tree node marks its bins in one signed 64-bit word.
 MAX_BINS = 63
 
+# Only the positions of the bin edges come from a sample of this size; models are fitted on all rows.
 EDGE_SAMPLE_ROWS = 20_000
+
+# A level with fewer rows is pooled with the other rare ones.
 MIN_LEVEL_ROWS = 10
 
 
@@ -160,7 +163,7 @@ def _bin_edges(rows: DataFrame, names: Sequence[str], n_rows: int, max_bins: int
     """Quantiles of a sample chosen by row hash, which unlike a sketch does not depend on the storage order."""
     if not names:
         return {}
-    sampled = f"pmod({random_draw('edges', DEFAULT_SEED)}, {max(n_rows, 1)}L) < {EDGE_SAMPLE_ROWS}"
+    sampled = f"{random_draw('edges', DEFAULT_SEED)} / pow(2, 64) + 0.5D < {double(EDGE_SAMPLE_ROWS / max(n_rows, 1))}"
     shares = array(double(share) for share in [0.5, *np.arange(1, max_bins - 1) / (max_bins - 1)])
     numbers = array(finite_or(to_double(quoted(name), rows.schema[name].dataType)) for name in names)
     values = rows.selectExpr(f"{sampled} AS sampled", f"posexplode({numbers}) AS (position, value)")

@@ -27,7 +27,7 @@ from liftscope.learning.effect_learners import (
     fit_nuisances,
 )
 from liftscope.learning.predictors import Stack
-from liftscope.learning.search import Measures, Parameters, SearchSettings, TrialStore, run_search
+from liftscope.learning.search import Measures, Parameters, SearchSettings, Trial, TrialStore, run_search
 from liftscope.learning.training import ALL_ROWS, TrainingSet
 from liftscope.operators.model_scores import DEFAULT_STABILITY_WEIGHT, dr_losses, r_scores, stability_penalties
 from liftscope.operators.sampling import by_cap, take_sample
@@ -88,7 +88,7 @@ class FinalStage:
     def held_out(self, candidates: Sequence[Parameters], folds: int) -> DataFrame:
         """The rows of the first ``folds`` folds per ``candidate`` and ``arm``, with terms and effect ``score``."""
         training, arms = self.training, self.training.arms
-        learners = [dataclasses.replace(self.learner, final=self.learner.final.tuned(tried)) for tried in candidates]
+        learners = [self.learner.tuned(final=tried) for tried in candidates]
         blueprints = [
             Stack([one.final_regression(self.terms[arm], arm, scope) for arm in arms for one in learners])
             for scope in training.fold_scopes[:folds]
@@ -131,7 +131,7 @@ def tune_final_models(
     # The objective covers all of its folds in one evaluation.
     one_step = dataclasses.replace(settings, single_fold=True)
 
-    def search(learner: CrossFittedLearner) -> list:
+    def search(learner: CrossFittedLearner) -> list[Trial]:
         store = TrialStore.open(searches, f"final-{learner.kind}") if searches else None
         objective = partial(FinalStage(side, learner).objective, settings)
         return run_search(objective, learner.final.final_search_space, one_step, store)

@@ -49,7 +49,8 @@ def shapley_values(
     else:
         attribute = partial(_sampled_attributions, predictor, background, seed)
         # Thousands of model calls per row are worth spreading even a small input over all cores.
-        rows = rows.repartition(max(task_slots(rows.sparkSession), rows.rdd.getNumPartitions()))
+        if rows.rdd.getNumPartitions() < task_slots(rows.sparkSession):
+            rows = rows.repartition(task_slots(rows.sparkSession))
     return derive(
         rows.withColumn("_parts", space.apply(space.vector(rows), attribute)),
         effect="_parts[0]",

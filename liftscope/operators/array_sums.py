@@ -53,12 +53,12 @@ def sum_arrays(
         return _pack((key, 0, finish(key, total) if finish else total) for key, _, total in totals)
 
     sums = rows.mapInArrow(first_stage, _SCHEMA)
-    origins = partitions
+    origins, slots = partitions, task_slots(rows.sparkSession)
     while origins > FAN_IN:
-        gathered = sums.repartition(origins, "key", (sums["origin"] / FAN_IN).cast("bigint"))
-        sums = gathered.sortWithinPartitions("key", "origin").mapInArrow(inner_stage, _SCHEMA)
         origins = math.ceil(origins / FAN_IN)
-    gathered = sums.repartitionById(min(n_keys, task_slots(rows.sparkSession)), sums["key"].cast("int"))
+        gathered = sums.repartition(min(n_keys * origins, slots), "key", (sums["origin"] / FAN_IN).cast("bigint"))
+        sums = gathered.sortWithinPartitions("key", "origin").mapInArrow(inner_stage, _SCHEMA)
+    gathered = sums.repartitionById(min(n_keys, slots), sums["key"].cast("int"))
     totals = gathered.sortWithinPartitions("key", "origin").mapInArrow(last_stage, _SCHEMA)
     return {key: values for key, _, values in _unpack(totals.toArrow().to_batches())}
 

@@ -35,7 +35,7 @@ def fill_values(rows: DataFrame, columns: Sequence[str], method: str, at_most: i
     if method == "zero" or not columns:
         return dict.fromkeys(columns, 0.0)
     numbers = array(to_double(quoted(name), rows.schema[name].dataType) for name in columns)
-    values = rows.selectExpr("row_id", f"posexplode({numbers}) AS (position, value)").where("value IS NOT NULL")
+    values = rows.selectExpr(f"posexplode({numbers}) AS (position, value)").where("value IS NOT NULL")
     if method == "median":
         statistics = exact_quantiles(values, ["position"], "value", {"fill": 0.5}, at_most=at_most)
     elif method == "mode":

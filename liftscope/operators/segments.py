@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 
 from liftscope.functions.sql import as_rows, count_below, derive, named, over, quoted, running_over, text
 from liftscope.functions.statistics import capped_distinct, interpolate, rate_difference
-from liftscope.functions.values import MISSING_LABEL, finite_or, is_finite, level_label, to_double
+from liftscope.functions.values import MISSING_LABEL, all_finite, finite_or, is_finite, level_label, to_double
 from liftscope.operators.curves import BY_MODEL
 from liftscope.operators.ordering import running_totals
 from liftscope.operators.quantiles import exact_quantiles, order_statistics, quantile_position
@@ -69,9 +69,7 @@ def feature_profile(
         labelled = derive(_category_rows(rows, categorical), bin_center="CAST(NULL AS DOUBLE)", _score=score)
         parts.append(labelled.where(is_finite("_score")))
     if numeric:
-        values = derive(_number_rows(rows, numeric), _score=score).where(
-            f"_value IS NOT NULL AND {is_finite('_score')}"
-        )
+        values = derive(_number_rows(rows, numeric), _score=score).where(all_finite("_value", "_score"))
         ranges = values.groupBy(*keys).agg(
             *named(_low="min(_value)", _high="max(_value)", _bins=f"greatest(2, {capped_distinct('_value + 0', bins)})")
         )
@@ -95,12 +93,13 @@ def feature_segment_report(
     group: Sequence[str] = BY_MODEL,
     max_bins: int = 6,
     max_labels: int = 15,
+    score: str = "score",
 ) -> DataFrame:
     """Effects per quantile bin or category of each feature; all but the largest labels pool as ``other``."""
     keys = [*group, "feature"]
-    carried = ["row_id", "score", *_label_columns(rows)]
+    carried = ["_score", *_label_columns(rows)]
     features = map(quoted, [*numeric, *categorical])
-    rows = materialize(rows.where(is_finite("score")).selectExpr(*group, *carried, *features))
+    rows = materialize(derive(rows, _score=score).where(is_finite("_score")).selectExpr(*group, *carried, *features))
     at_most = largest(rows.groupBy(*group).count(), "count")
     parts = [_category_rows(rows, categorical)] if categorical else []
     if numeric:
@@ -111,7 +110,7 @@ def feature_segment_report(
     placed = derive(sizes, place=f"row_number() {over(keys, ['count DESC', '_label'])}")
     leading = placed.where(f"place <= {max_labels}").drop("count")
     pooled = derive(
-        attach(labelled, hold(leading), [*keys, "_label"], "left"), segment_label="IF(place IS NULL, 'other', _label)"
+        attach(labelled, leading, [*keys, "_label"], "left"), segment_label="IF(place IS NULL, 'other', _label)"
     )
 
     observed = {}
@@ -123,8 +122,8 @@ def feature_segment_report(
             "t_rate": "avg(t)",
         }
     segment = [*keys, "segment_label"]
-    means = pooled.groupBy(*segment).agg(*named(n_rows="count(*)", effect_mean="avg(score)", **observed))
-    quantiles = exact_quantiles(pooled, segment, "score", EFFECT_QUANTILES, at_most)
+    means = pooled.groupBy(*segment).agg(*named(n_rows="count(*)", effect_mean="avg(_score)", **observed))
+    quantiles = exact_quantiles(pooled, segment, "_score", EFFECT_QUANTILES, at_most)
     return means.join(quantiles, segment).select(*segment, "n_rows", "effect_mean", *EFFECT_QUANTILES, *observed)
 
 

@@ -148,7 +148,7 @@ def _tuned_learners(training: TrainingSet, config: AnalysisConfig, folder: Folde
 
         def with_best_forest(learner: CausalForest) -> CausalForest:
             best, *_ = tune_causal_forest(training, learner, config.forest_tuning)
-            return dataclasses.replace(learner, final=learner.final.tuned(best.parameters))
+            return learner.tuned(final=best.parameters)
 
         learners = [with_best_forest(one) if isinstance(one, CausalForest) else one for one in learners]
     if learners is not config.models:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
@@ -54,25 +55,32 @@ def explain_model(
         rows = take_sample(rows, by_cap(settings.max_rows), settings.seed)
     if "t" in rows.columns:
         rows = derive(rows, t="least(t, 1)")
-    scored = materialize(derive(rows, model=text(name)).withColumn("score", F.array_max(model.effects(rows))))
+    # Private names keep clear of features that are called "model" or "score".
+    scored = materialize(derive(rows, _model=text(name)).withColumn("_effect", F.array_max(model.effects(rows))))
 
+    profiles = {"effect_profile": "_effect"}
     if settings.method == "shapley":
-        attributions = shapley_values(model, scored, scored, settings.background_rows, settings.seed)
-        importances = attribution_importance(attributions, model.space.names)
+        scored = materialize(shapley_values(model, scored, scored, settings.background_rows, settings.seed))
+        importances = attribution_importance(scored, model.space.names)
+        profiles["attribution_profile"] = "attributions[feature]"
     else:
         importances = effect_permutation_importance(model, scored, settings.repeats, settings.seed)
     leading = importances.where(f"importance_rank <= {settings.top_features}").collect()
     top = model.space.narrowed([row.feature for row in leading])
-    kinds = top.numeric, top.categorical
 
+    def along_features(report: Callable[..., DataFrame], *options: object) -> DataFrame:
+        return report(scored, top.numeric, top.categorical, ["_model"], *options).withColumnRenamed("_model", "model")
+
+    effects = scored.drop(*model.space.names).withColumnsRenamed({"_model": "model", "_effect": "score"})
     reports = {
         "importances": importances,
-        "segments": partial(segment_report, scored, segments=settings.segments),
+        "segments": partial(segment_report, effects, segments=settings.segments),
         "feature_segments": partial(
-            feature_segment_report, scored, *kinds, max_bins=settings.max_bins, max_labels=settings.max_labels
+            along_features, feature_segment_report, settings.max_bins, settings.max_labels, "_effect"
         ),
-        "feature_profile": partial(feature_profile, scored, *kinds, bins=settings.profile_bins),
     }
+    for table, score in profiles.items():
+        reports[table] = partial(along_features, feature_profile, settings.profile_bins, score)
     folder.write_tables(**reports)
     index = {"model": name, "tables": list(reports), "top_features": top.names, "settings": settings.to_dict()}
     folder.write_json("index", index)

@@ -1,10 +1,12 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from functools import partial
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,7 +15,7 @@ from liftscope.operators.ordering import WHOLE_GROUP_SETTING
 from liftscope.runtime import BROADCAST_ROWS_SETTING, local_table
 from liftscope.session import build_session
 from tests.odd_tables import write_odd_tables
-from tests.support import PLANTED_FEATURES, data_dir, frame, setting
+from tests.support import PLANTED_FEATURES, data_dir, setting
 
 
 @pytest.fixture(scope="session")
@@ -24,7 +26,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
     }
-    session = build_session("local[*]", settings)
+    session = build_session("local[*, 2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
@@ -35,10 +37,33 @@ def table(spark: SparkSession) -> Callable[[list, str], DataFrame]:
     return partial(local_table, spark)
 
 
+@pytest.fixture(scope="module")
+def tables_dir() -> str:
+    """The tables on which a module's queries run; these are large enough for models to find their signal."""
+    return data_dir("sf0.01")
+
+
+@pytest.fixture(scope="module")
+def results(request: pytest.FixtureRequest, spark: SparkSession, tables_dir: str) -> dict[Callable, Future[pa.Table]]:
+    """The results of all queries that the module's selected tests are about.
+
+    On small tables a query mostly waits for Spark to plan its next job, so they run side by side.
+    """
+    tests = [item for item in request.session.items if item.module is request.module and "result" in item.fixturenames]
+    queries = dict.fromkeys(item.callspec.params["query"] for item in tests)
+    with ThreadPoolExecutor(4) as pool:
+        return {query: pool.submit(lambda run: run(spark, tables_dir).toArrow(), query) for query in queries}
+
+
+@pytest.fixture
+def result(results: dict[Callable, Future[pa.Table]], query: Callable) -> pa.Table:
+    """The result of the test's ``query`` parameter."""
+    return results[query].result()
+
+
 @pytest.fixture
-def run(spark: SparkSession) -> Callable[[Callable], pd.DataFrame]:
-    """Runs a query on tables that are large enough for models to find their signal."""
-    return lambda query: frame(query(spark, data_dir("sf0.01")))
+def rows(result: pa.Table) -> pd.DataFrame:
+    return result.to_pandas()
 
 
 @pytest.fixture

@@ -1,22 +1,28 @@
-"""Helpers for comparing tables."""
+"""Helpers for running queries and comparing tables."""
 
 from __future__ import annotations
 
 import io
 import math
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
 import pandas as pd
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 PLANTED_FEATURES = ("price", "wealth", "noise", "year", "region")
 
 
+def about(*queries: Callable) -> pytest.MarkDecorator:
+    """Runs a test on the result of each query."""
+    return pytest.mark.parametrize("query", queries)
+
+
 @contextmanager
 def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
     before = spark.conf.get(key, None)

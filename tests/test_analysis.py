@@ -21,7 +21,7 @@ from liftscope.plans.config import (
 )
 from liftscope.plans.explain import ExplainSettings
 from liftscope.queries import analysis
-from tests.support import values
+from tests.support import about, values
 
 
 def qini(rows: pd.DataFrame) -> float:
@@ -39,47 +39,51 @@ def assert_champion_by_qini(rows: pd.DataFrame) -> None:
     assert set(rows.model[rows.is_champion]) == {max(expected, key=expected.get)}
 
 
-def test_cross_validation(run):
-    rows = run(analysis.analyze_binary)
+@about(analysis.analyze_binary)
+def test_cross_validation(rows):
     assert_champion_by_qini(rows)
     assert rows.groupby(["model", "t", "y", "fold"]).size().unstack().agg(np.ptp, axis=1).max() <= 1
 
 
-def test_external_validation(run):
-    assert_champion_by_qini(run(analysis.analyze_external))
+@about(analysis.analyze_external)
+def test_external_validation(rows):
+    assert_champion_by_qini(rows)
 
 
-def test_holdout_validation(run):
-    rows = run(analysis.analyze_holdout)
+@about(analysis.analyze_holdout)
+def test_holdout_validation(rows):
     assert_champion_by_qini(rows[rows.is_test])
     assert rows.is_test.sum() == 2 * math.ceil(len(rows) / 10) and np.isfinite(rows.effect).all()
 
 
 @pytest.mark.parametrize("query", [analysis.analyze_masked, analysis.analyze_boosted, analysis.analyze_all_learners])
-def test_models_beat_the_historical_score(run, query):
-    models = run(query).set_index("model")
+def test_models_beat_the_historical_score(rows):
+    models = rows.set_index("model")
     assert models.qini.drop("historical_score").between(0.02, 0.07).all() and models.qini["historical_score"] < 0.01
     learners = models.drop(["historical_score", "surrogate"], errors="ignore")
     assert models.index[models.is_champion].tolist() == [learners.qini.idxmax()]
 
 
-def test_several_treatments(run):
-    for _, rows in run(analysis.analyze_multi_arm).groupby("model"):
-        assert (rows.optimal_treatment == np.argmax([0 * rows.y, rows.effect_1, rows.effect_2], axis=0)).all()
-        weighted = rows.y * (rows.t == rows.optimal_treatment) / rows.t.map(rows.t.value_counts(normalize=True))
-        assert rows.policy_value.iloc[0] == pytest.approx(weighted.mean() - rows.y[rows.t == 0].mean())
-        assert 0.11 < rows.policy_value.iloc[0] < 0.23
+@about(analysis.analyze_multi_arm)
+def test_several_treatments(rows):
+    for _, own in rows.groupby("model"):
+        assert (own.optimal_treatment == np.argmax([0 * own.y, own.effect_1, own.effect_2], axis=0)).all()
+        weighted = own.y * (own.t == own.optimal_treatment) / own.t.map(own.t.value_counts(normalize=True))
+        assert own.policy_value.iloc[0] == pytest.approx(weighted.mean() - own.y[own.t == 0].mean())
+        assert 0.11 < own.policy_value.iloc[0] < 0.23
 
 
-def test_each_arm_validates(run):
-    for _, rows in run(analysis.validate_multi_arm).groupby("arm"):
-        assert rows.blp_slope.iloc[0] == pytest.approx(np.polyfit(rows.effect, rows.g, 1)[0])
-        assert rows.blp_slope.iloc[0] == pytest.approx(1, abs=0.25)
-        assert rows.ate.iloc[0] == pytest.approx(rows.groupby("t").y.mean().diff()[1], abs=0.03)
+@about(analysis.validate_multi_arm)
+def test_each_arm_validates(rows):
+    for _, own in rows.groupby("arm"):
+        assert own.blp_slope.iloc[0] == pytest.approx(np.polyfit(own.effect, own.g, 1)[0])
+        assert own.blp_slope.iloc[0] == pytest.approx(1, abs=0.25)
+        assert own.ate.iloc[0] == pytest.approx(own.groupby("t").y.mean().diff()[1], abs=0.03)
 
 
-def test_bundled_models_survive_a_reload(run):
-    registry = run(analysis.export_bundle).set_index("model")
+@about(analysis.export_bundle)
+def test_bundled_models_survive_a_reload(rows):
+    registry = rows.set_index("model")
     assert (registry.reload_gap == 0).all() and registry.qini.between(0.02, 0.07).all()
     assert registry.index[registry.is_champion].tolist() == [registry.qini.drop("surrogate").idxmax()]
 
@@ -98,12 +102,14 @@ def test_every_optional_step_under_a_holdout(spark, experiment, tmp_path):
         export=ExportSettings(max_rows=5),
         bundle=BundleSettings("v1", str(tmp_path / "bundles"), challengers=False),
     )
-    result = analyze(experiment, config, str(tmp_path / "out"))
+    result = analyze(
+        experiment.withColumnsRenamed({"price": "score", "region": "model"}), config, str(tmp_path / "out")
+    )
     bundle = Bundle.load(spark, result.bundle_path)
     assert bundle.model_names == ["causal_forest", "surrogate"]
     assert (result.training.n_rows, bundle.metadata["refit_rows"]) == (4800, 6000)
     assert (result.folder / "tuning").read_json("learners")["causal_forest"]["final"]["min_leaf_rows"] == 20
-    assert (result.folder / "explanation").read_json("index")["top_features"] == ["price"]
+    assert (result.folder / "explanation").read_json("index")["top_features"] == ["score"]
     assert values(result.folder.read_table("doubly_robust/summary"), "n_rows", by="model") == [1200] * 3
     assert spark.read.csv(result.folder.path_of("export/csv"), header=True).count() == 15
     with pytest.raises(FileExistsError):

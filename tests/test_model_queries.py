@@ -5,6 +5,7 @@ import pandas as pd
 import pytest
 
 from liftscope.queries import estimation, explanation, selection, tuning
+from tests.support import about
 
 PREMIUMS, LOYALTY = ["annual_premium", "monthly_premium"], ["tenure_months", "loyalty_points"]
 DR_OUTCOME = "mu1 - mu0 + t * (y - mu1) / e - (1 - t) * (y - mu0) / (1 - e)"
@@ -31,8 +32,7 @@ def log_loss(chances) -> float:
     ],
     ids=lambda value: getattr(value, "__name__", ""),
 )
-def test_learners_rank_held_out_rows(run, query, identity):
-    rows = run(query)
+def test_learners_rank_held_out_rows(rows, identity):
     assert np.isfinite(rows.effect).all() and rows.row_id.is_unique
     assert rows.eval(identity).mean() == pytest.approx(0, abs=1e-8)
     unseen = rows[rows.held_out]
@@ -41,15 +41,15 @@ def test_learners_rank_held_out_rows(run, query, identity):
     assert observed_effect(unseen[upper]) - observed_effect(unseen[~upper]) > 0.15
 
 
-def test_boosted_base_models_beat_the_mean(run):
-    rows = run(estimation.fit_base_models)
+@about(estimation.fit_base_models)
+def test_boosted_base_models_beat_the_mean(rows):
     seen, unseen = rows[~rows.held_out], rows[rows.held_out]
     for estimate, label in [("p_outcome", "y"), ("propensity", "t"), ("y_fitted", "y")]:
         assert ((unseen[estimate] - unseen[label]) ** 2).mean() < ((seen[label].mean() - unseen[label]) ** 2).mean()
 
 
-def test_cross_fitted_nuisances_beat_overall_rates(run):
-    rows = run(estimation.crossfit_nuisance)
+@about(estimation.crossfit_nuisance)
+def test_cross_fitted_nuisances_beat_overall_rates(rows):
     chances = np.vstack(rows.e)
     assert chances.sum(axis=1) == pytest.approx(1) and chances.min() > 0
     assert np.vstack(rows.t_res) == pytest.approx((np.eye(3)[rows.t] - chances)[:, 1:])
@@ -57,72 +57,80 @@ def test_cross_fitted_nuisances_beat_overall_rates(run):
     assert log_loss(1 - rows.y_res.abs()) < log_loss(1 - (rows.y - rows.y.mean()).abs())
 
 
-def test_doubly_robust_outcomes_average_to_the_effect(run):
-    rows = run(estimation.dr_outcomes)
+@about(estimation.dr_outcomes)
+def test_doubly_robust_outcomes_average_to_the_effect(rows):
     assert rows.g.to_numpy() == pytest.approx(rows.eval(DR_OUTCOME))
     assert rows.ate[0] == pytest.approx(rows.g.mean()) and abs(rows.ate[0] - observed_effect(rows)) < 0.02
 
 
-def test_surrogate_tree(run):
-    rows = run(estimation.surrogate_tree)
+@about(estimation.surrogate_tree)
+def test_surrogate_tree(rows):
     leaves = rows.groupby(["leaf_no", "leaf_rule"]).teacher_effect
     assert leaves.ngroups == rows.leaf_rule.nunique() <= 31 and leaves.size().min() >= 50
     assert rows.train_effect.to_numpy() == pytest.approx(leaves.transform("mean"))
     assert rows.train_effect.corr(rows.teacher_effect) > rows.effect.corr(rows.teacher_effect) > 0.85
 
 
-def test_forest_importance_prefers_effects_to_outcomes(run):
-    gain = run(selection.importance_causal_forest).set_index("feature").importance
+@about(selection.importance_causal_forest)
+def test_forest_importance_prefers_effects_to_outcomes(rows):
+    gain = rows.set_index("feature").importance
     assert min(gain[PREMIUMS].sum(), gain[LOYALTY].sum()) > gain["policies"] > gain["tariff_year"] == 0
 
 
-def test_selection_by_threshold(run):
-    kept = run(selection.select_by_threshold).set_index("feature").kept
+@about(selection.select_by_threshold)
+def test_selection_by_threshold(rows):
+    kept = rows.set_index("feature").kept
     assert kept[PREMIUMS].any() and not kept["tariff_year"] and kept.sum() <= 8
 
 
-def test_selection_by_top_percent(run):
-    rows = run(selection.select_top_percent).set_index("feature")
+@about(selection.select_top_percent)
+def test_selection_by_top_percent(rows):
+    rows = rows.set_index("feature")
     assert set(rows.index[rows.in_union]) == {*rows.gain_outcome.nlargest(3).index, *rows.gain_effect.nlargest(3).index}
     assert set(rows.index[rows.kept]) == set(rows.rank_sum[rows.in_union].nsmallest(4).index)
     assert rows.kept[PREMIUMS].any()
 
 
-def test_whole_selection_keeps_one_premium(run):
-    premiums = run(selection.select_features).query("feature in @PREMIUMS").set_index("status")
+@about(selection.select_features)
+def test_whole_selection_keeps_one_premium(rows):
+    premiums = rows.query("feature in @PREMIUMS").set_index("status")
     assert premiums.absorbed_by["correlated"] == premiums.feature["kept"]
     assert premiums.total_effect["kept"] == pytest.approx(premiums.gain_effect.sum())
 
 
-def test_base_model_search(run):
-    trials = run(tuning.tune_base_models)
+@about(tuning.tune_base_models)
+def test_base_model_search(rows):
+    trials = rows
     best = trials[trials.is_best].set_index("task").score
     assert len(trials) == 150 and set(trials.trial_state) == {"complete", "pruned"}
     assert best.sort_index().equals(trials.groupby("task").score.max())
     assert best["outcome"] > -0.67 and best["propensity"] > -0.68
 
 
-def test_resumed_search(run):
-    trials = run(tuning.resume_tuning).set_index(["after_run", "trial_no"]).sort_index()
+@about(tuning.resume_tuning)
+def test_resumed_search(rows):
+    trials = rows.set_index(["after_run", "trial_no"]).sort_index()
     assert trials.loc[1, ["params", "score"]].equals(trials.loc[2, ["params", "score"]].head(10))
     assert trials.loc[2].made_in_run.tolist() == [1] * 10 + [2] * 20 and trials.loc[2].params.is_unique
 
 
-def test_final_model_search(run):
-    trials = run(tuning.tune_final_model)
+@about(tuning.tune_final_model)
+def test_final_model_search(rows):
+    trials = rows
     assert trials.score.to_numpy() == pytest.approx(trials.raw_score - trials.penalty)
     best_fit = trials.groupby("learner").raw_score.max()
     assert 0 < best_fit["dml_nonparametric"] < 0.08 and -1.2 < best_fit["dr_learner"] < -0.8
 
 
-def test_forest_grid(run):
-    grid = run(tuning.tune_causal_forest)
+@about(tuning.tune_causal_forest)
+def test_forest_grid(rows):
+    grid = rows
     assert len(grid) == 8 and grid.constant_loss.nunique() == 1
     assert 0 < grid.r_score[grid.is_best].item() == grid.r_score.max() < 0.08
 
 
-def test_shapley_values_add_up(run):
-    rows = run(explanation.shapley_values)
+@about(explanation.shapley_values)
+def test_shapley_values_add_up(rows):
     assert rows.effect.to_numpy() == pytest.approx(
         rows.base_value + rows.groupby("row_id").attribution.transform("sum")
     )
@@ -130,18 +138,21 @@ def test_shapley_values_add_up(run):
     assert size[PREMIUMS].sum() > 2 * size["days_since_contact"] and size["tariff_year"] == 0
 
 
-def test_attribution_profile_shows_who_responds(run):
-    segments = run(explanation.attribution_profile).query("feature == 'segment'").set_index("bucket_label")
+@about(explanation.attribution_profile)
+def test_attribution_profile_shows_who_responds(rows):
+    segments = rows.query("feature == 'segment'").set_index("bucket_label")
     assert segments.mean_attribution.idxmax() == "=family"
 
 
-def test_bundle_explanation(run):
-    size = run(explanation.explain_bundle).set_index("feature").mean_abs
+@about(explanation.explain_bundle)
+def test_bundle_explanation(rows):
+    size = rows.set_index("feature").mean_abs
     assert size[PREMIUMS].sum() > 2 * size["days_since_contact"]
     assert size["area_income"] == size["tariff_year"] == 0
 
 
-def test_effect_permutation_importance(run):
-    change = run(explanation.effect_permutation_importance).set_index("feature").importance
+@about(explanation.effect_permutation_importance)
+def test_effect_permutation_importance(rows):
+    change = rows.set_index("feature").importance
     assert min(change[PREMIUMS].sum(), change[LOYALTY].sum()) > change["policies"]
     assert change["area_income"] == change["tariff_year"] == 0

@@ -1,10 +1,12 @@
 from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
 
+from liftscope.operators.metrics import uplift_metrics
 from liftscope.queries import evaluation, explanation, preparation, profiling, sampling
 from liftscope.runtime import attach, concurrently, shared_folder
-from tests.support import data_dir, physical_plan
+from tests.support import assert_same_rows, data_dir, physical_plan
 
 
 def test_a_cluster_must_name_its_shared_folder():
@@ -22,6 +24,16 @@ def test_only_summaries_of_checked_size_are_broadcast(experiment, request):
     assert "Broadcast" not in plan()
 
 
+def test_retried_tasks_change_no_result(experiment, sliced):
+    def fail_at_first(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("the first attempt of every task is lost")
+
+    scores = experiment.selectExpr("'m' AS model", "row_id", "t", "y", "round(price) AS score")
+    assert_same_rows(uplift_metrics(scores.mapInArrow(fail_at_first, scores.schema)), uplift_metrics(scores))
+
+
 def test_concurrent_actions_report_their_errors(spark):
     with pytest.raises(ZeroDivisionError):
         concurrently(spark, [lambda: 1, lambda: 1 / 0])

@@ -113,9 +113,9 @@ def test_a_restarted_report_counts_late_rows_once_by_utc_day(spark, experiment,
         (scoring.raw_extracts_to_scores, "cate"),
     ],
 )
-def test_every_request_is_scored_and_high_premiums_respond_more(spark, query, effect):
+def test_every_request_is_scored_and_high_premiums_respond_more(rows, effect):
     requests = pd.read_parquet(f"{data_dir('sf0.01')}/scoring_requests.parquet").set_index("request_id").sort_index()
-    scores = frame(query(spark, data_dir("sf0.01"))).set_index("request_id").sort_index()
+    scores = rows.set_index("request_id").sort_index()
     assert scores.index.equals(requests.index) and np.isfinite(scores[effect]).all()
     premium = pd.to_numeric(requests.annual_premium, errors="coerce")
     assert scores[effect][premium > 600].mean() - scores[effect][premium <= 600].mean() > 0.1
