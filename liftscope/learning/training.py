@@ -35,7 +35,7 @@ MAX_GROUPS = 32
 
 # A partition is worth a task from the first size, and fits a task's memory in binned form up to the second.
 MIN_PARTITION_ROWS = 5_000
-MAX_PARTITION_ROWS = 1_000_000
+MAX_PARTITION_ROWS = 500_000
 
 # A scope names the folds that a model must not see.
 Scope = frozenset[int]

@@ -81,8 +81,8 @@ def approximate_uplift_metrics(
 
 def uplift_at(curve: DataFrame, share: float, group: Sequence[str] = BY_MODEL) -> DataFrame:
     """Read uplift curves at any share of their rows: at the first rank that reaches it, or 0 for no rows."""
-    reached = f"min_by(uplift, IF(fraction >= {double(min(share, 1.0))}, rank_no, NULL))"
-    return curve.groupBy(*group).agg(*named(uplift=reached if share > 0 else "min(0D)"))
+    reached = f"rank_no = ceil({double(min(share, 1.0))} * round(rank_no / fraction))"
+    return curve.groupBy(*group).agg(*named(uplift=f"sum(IF({reached}, uplift, 0D))"))
 
 
 def benchmark_rows(units: DataFrame, name: str = BENCHMARK, higher_is_better: bool = True) -> DataFrame:

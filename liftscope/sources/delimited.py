@@ -16,6 +16,7 @@ from liftscope.functions.sql import array, derive, named, text
 from liftscope.operators.ordering import running_totals
 from liftscope.runtime import attach, hold, local_table
 from liftscope.settings import require
+from liftscope.sources import storage
 from liftscope.sources.positions import FILE_BLOCK, number_in_file_order
 
 # How dataframe tools title an exported index that has no name.
@@ -23,17 +24,23 @@ UNNAMED_PREFIX = "Unnamed:"
 
 
 def read_lines(spark: SparkSession, folder: str, line_separator: str | None = None) -> DataFrame:
-    """The numbered lines of the files in a folder. An empty file is given one empty line, so that it is reported."""
+    """The numbered lines of the files in a folder.
+
+    A file too large to be delivered in one piece may be a subfolder, whose parts follow each other
+    by name. An empty file is given one empty line, so that it is reported.
+    """
+    depth = storage.depth(spark, folder)
 
     def file_name(uri: str) -> str:
-        return f"url_decode(replace(substring_index({uri}, '/', -1), '+', '%2B'))"
+        encoded = f"split_part(regexp_replace({uri}, '^[^/]*(//[^/]*)?/', ''), '/', {depth + 1})"
+        return f"url_decode(replace({encoded}, '+', '%2B'))"
 
-    files = spark.read.text(folder, lineSep=line_separator)
+    files = spark.read.text(folder, lineSep=line_separator, recursiveFileLookup=True)
     scanned = files.select(*named(file_name=file_name("_metadata.file_path"), line_text="value", _block=FILE_BLOCK))
     lines = number_in_file_order(scanned, "file_name", "line_no").select("file_name", "line_no", "line_text")
     listed = local_table(spark, ((uri,) for uri in files.inputFiles()), "uri STRING")
     blank = listed.select(*named(file_name=file_name("uri"), line_no="0L", line_text="''"))
-    return lines.union(hold(blank.join(lines.where("line_no = 0"), "file_name", "left_anti")))
+    return lines.union(hold(blank.distinct().join(lines.where("line_no = 0"), "file_name", "left_anti")))
 
 
 def split_record(line: str, delimiter: str) -> str:

@@ -73,6 +73,14 @@ def test_a_delivered_folder_is_sorted_into_good_and_bad(spark, tmp_path):
         files.check(["mailed"], fail=True)
 
 
+def test_a_file_may_arrive_in_parts(spark, tmp_path):
+    (tmp_path / "large.csv").mkdir()
+    for part, lines in {"part-2": "d\ne\nf\n", "part-0": "a\nb\n", "part-1": "c\n"}.items():
+        (tmp_path / "large.csv" / part).write_text(lines)
+    lines = values(read_lines(spark, str(tmp_path)), "file_name", "line_no", "line_text", by="line_no")
+    assert lines == [("large.csv", *line) for line in enumerate("abcdef")]
+
+
 def test_exports_can_be_limited_and_only_text_is_rounded(spark, table, tmp_path):
     rows = table([(m, i, math.pi) for m in "aA" for i in (5, 3, 9)], "model STRING, row_id BIGINT, score DOUBLE")
     folder = Folder(spark, str(tmp_path))
