@@ -13,11 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from liftscope.operators.dictionary import build_dictionary
 from liftscope.operators.profiling import value_domains
-from liftscope.plans.analyze import analyze, fit_bundle
+from liftscope.plans.analyze import analyze
 from liftscope.plans.bundle import promote
 from liftscope.plans.config import AnalysisConfig
 from liftscope.plans.explain import ExplainSettings, explain_bundle
 from liftscope.plans.prepare import PrepareConfig, Prepared, prepare
+from liftscope.plans.refit import fit_bundle
 from liftscope.plans.score import score_table
 from liftscope.session import build_session
 from liftscope.sources import storage

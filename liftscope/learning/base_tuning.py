@@ -49,7 +49,7 @@ CLASSIFIER_METRICS = ("neg_log_loss", "accuracy", "auc")
 
 @dataclass(frozen=True)
 class TuningSettings(SearchSettings):
-    """A search per task, or per role or learner as well; ``metric`` judges the classifiers.
+    """A search per task, or per role or learner as well; ``metric`` evaluates the classifiers.
 
     ``sample_fractions`` gives a learner, by kind, only a share of the rows to tune on; a shared task
     uses the union of its learners' samples, cut to ``max_rows``. ``store`` is a folder in which

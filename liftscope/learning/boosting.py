@@ -106,9 +106,8 @@ class BoostedTrees(BaseLearner):
             # Every task carries the trees since the last checkpoint, so short intervals pay off.
             checkpointInterval=4,
         )
-        model = estimator.fit(
-            rows.select(array_to_vector(inputs).alias("features", metadata=metadata), "label", "weight")
-        )
+        features = array_to_vector(inputs).alias("features", metadata=metadata)
+        model = estimator.fit(rows.select(features, "label", "weight"))
         trees = export_trees(model, self.max_depth)
         if regression.with_treatment:
             parts = [_with_last_feature_fixed(trees, group) for group in range(training.groups)]
@@ -149,9 +148,9 @@ def _attributes(space: FeatureSpace, with_treatment: bool, n_rows: int) -> dict:
         for position, feature in enumerate(space.features)
         if feature.is_categorical and 2 <= feature.n_bins <= n_rows
     ]
-    return {
-        "ml_attr": {"attrs": {"nominal": nominal}, "num_attrs": len(space.features) + with_treatment}
-    } if nominal else {}
+    if not nominal:
+        return {}
+    return {"ml_attr": {"attrs": {"nominal": nominal}, "num_attrs": len(space.features) + with_treatment}}
 
 
 def _with_last_feature_fixed(trees: Trees, value: int) -> Trees:

@@ -8,6 +8,7 @@ with fewer than two distinct values carries no information and is ignored.
 from __future__ import annotations
 
 import json
+import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -172,11 +173,16 @@ def _bin_edges(rows: DataFrame, names: Sequence[str], n_rows: int, max_bins: int
     found = {name: {} for name in names}
     for position, low, high, cuts in ranges.join(quantiles, "position", "left").collect():
         centre, *cuts = cuts or [low]
-        edges = sorted({edge for edge in (float(f"{cut:.12g}") for cut in cuts) if low <= edge < high})
+        edges = sorted({edge for edge in (_shortened(cut, cuts[-1] - cuts[0]) for cut in cuts) if low <= edge < high})
         found[names[position]] = {"edges": tuple(edges or [low]), "centre": centre}
     return found
 
 
+def _shortened(edge: float, spread: float) -> float:
+    """An edge without the digits that mean nothing beside its feature's spread, so that rules stay legible."""
+    return round(edge, 6 - math.ceil(math.log10(min(spread, abs(edge))))) if spread and edge else edge
+
+
 def _frequent_levels(rows: DataFrame, names: Sequence[str], max_bins: int) -> dict[str, dict]:
     if not names:
         return {}

@@ -1,7 +1,7 @@
 """Tuning the final model of a cross-fitted learner, whose true target is never observed.
 
 Tuning sees only the training side of the first fold. The nuisance models are cross-fitted there
-once, and each candidate refits nothing but the final stage and is judged on rows it has not seen.
+once, and each candidate refits nothing but the final stage and is evaluated on rows it has not seen.
 """
 
 from __future__ import annotations
@@ -57,7 +57,7 @@ class FinalTuningSettings(SearchSettings):
 
 @dataclass(frozen=True)
 class ForestTuningSettings(Settings):
-    """A grid of forest settings, all judged on the same one of ``folds`` folds."""
+    """A grid of forest settings, all evaluated on the same one of ``folds`` folds."""
 
     grid: Mapping[str, tuple[Any, ...]] = field(default_factory=DEFAULT_FOREST_GRID.copy)
     folds: int = 3
@@ -118,9 +118,10 @@ class FinalStage:
 
 
 def tune_final_models(
-    training: TrainingSet, learners: Sequence[
-        EffectLearner
-    ], settings: FinalTuningSettings, searches: Folder | None = None
+    training: TrainingSet,
+    learners: Sequence[EffectLearner],
+    settings: FinalTuningSettings,
+    searches: Folder | None = None,
 ) -> Tuning:
     """Search the final model of each listed learner. The winner is then used in all folds."""
     chosen = [learner for learner in learners if learner.kind in settings.models]

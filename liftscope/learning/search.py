@@ -34,7 +34,7 @@ Objective = Callable[[Sequence[tuple[Parameters, int]]], Sequence[Measures]]
 class SearchSettings(Settings):
     """The budget of a search. ``space`` replaces the base learner's own search space.
 
-    ``single_fold`` judges trials on the first fold only. Once ``timeout_seconds`` have passed, no
+    ``single_fold`` evaluates trials on the first fold only. Once ``timeout_seconds`` have passed, no
     new trial starts. ``batch`` trials share their passes over the rows.
     """
 
@@ -98,7 +98,7 @@ def run_search(
     """Add ``settings.trials`` trials to those in the store and return them all.
 
     A trial's parameters depend only on the seed and its number, so a resumed search continues the
-    sequence instead of replaying it. Trials finish in order, so each is judged against all earlier ones.
+    sequence instead of replaying it. Trials finish in order, so each is evaluated against all earlier ones.
     """
     finished = store.load() if store else []
     run = max((trial.run for trial in finished), default=0) + 1
@@ -145,10 +145,9 @@ def _lags(trial: Trial, earlier: Sequence[Trial]) -> bool:
     rivals = [other.fold_scores for other in earlier if other.state == "complete"]
     if not rivals or not trial.measures:
         return False
-    medians = (
-        statistics.median(statistics.fmean(own[:upto]) for own in rivals) for upto in (len(trial.measures), None)
-    )
-    return statistics.fmean(trial.fold_scores) < min(medians)
+    on_same_folds = statistics.median(statistics.fmean(scores[: len(trial.measures)]) for scores in rivals)
+    overall = statistics.median(map(statistics.fmean, rivals))
+    return statistics.fmean(trial.fold_scores) < min(on_same_folds, overall)
 
 
 def _evaluate(objective: Objective, wanted: Sequence[tuple[Trial, int]]) -> None:

@@ -150,9 +150,9 @@ def rank_sums(features: Sequence[str], importances: Sequence[Importances]) -> di
     """Each feature's descending ranks added over the methods; ties share their average rank."""
 
     def rank(feature: str, values: Importances) -> float:
-        return 0.5 + sum(
-            (values[other] > values[feature]) + (values[other] == values[feature]) / 2 for other in features
-        )
+        ahead = sum(values[other] > values[feature] for other in features)
+        level = sum(values[other] == values[feature] for other in features)
+        return ahead + (level + 1) / 2
 
     return {feature: sum(rank(feature, values) for values in importances) for feature in features}
 

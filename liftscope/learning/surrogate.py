@@ -42,7 +42,7 @@ class Surrogate:
     ) -> Surrogate:
         """Imitate ``teacher``, any array of effects over the training rows.
 
-        With ``folds``, further trees are fitted on plain random folds, to judge the surrogate out of fold.
+        With ``folds``, further trees are fitted on plain random folds, to evaluate the surrogate out of fold.
         """
         taught = training.with_columns(teacher_effects=teacher)
         if folds:
@@ -76,9 +76,8 @@ class Surrogate:
             tree, leaves=np.arange(tree.leaves.size, dtype=float).reshape(tree.leaves.shape)
         )
         placed = rows.withColumn("_position", self.training.space.predict(rows, numbering)[0].cast("int"))
-        leaves = self.leaves().where(f"arm = {arm}").selectExpr(
-            "position AS _position", "leaf_no", "leaf_rule", "leaf_effect"
-        )
+        own = self.leaves().where(f"arm = {arm}")
+        leaves = own.selectExpr("position AS _position", "leaf_no", "leaf_rule", "leaf_effect")
         return attach(placed, leaves, ["_position"], "left").drop("_position")
 
     def _tree(self, arm: int) -> Trees:

@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from liftscope.functions.sql import array, double, named, quoted
 from liftscope.functions.values import finite_or, is_flag, is_number
 from liftscope.operators.array_sums import Batches, KeyedArrays, matrix, sum_arrays
-from liftscope.operators.ordering import running_totals, tasks_for
-from liftscope.runtime import local_table, ship_with_tasks
+from liftscope.operators.ordering import is_small_group, running_totals, tasks_for
+from liftscope.runtime import local_table, salted_join, ship_with_tasks
 
 ship_with_tasks(__name__)
 
@@ -88,9 +88,13 @@ def spearman(rows: DataFrame, columns: Sequence[str], key: str = "row_id") -> Co
     counted = running_totals(cells.where("v IS NOT NULL"), ["a"], ["v"], counters, merge_ties=True, at_most=n_rows)
     centred_ranks = array(f"{name} - ({name}_tied + {name}_total) / 2" for name in counters)
     tasks = tasks_for(rows.sparkSession, n_rows * width)
+    rank_table = counted.select("a", "v", *named(ranks=centred_ranks))
+    if is_small_group(rows.sparkSession, n_rows):
+        joined = cells.join(rank_table, ["a", "v"], "left")
+    else:
+        joined = salted_join(cells, rank_table, ["a", "v"], "left", spread_by="row_key")
     ranked = (
-        cells.join(counted.select("a", "v", *named(ranks=centred_ranks)), ["a", "v"], "left")
-        .selectExpr("row_key", "a", f"coalesce(ranks, array_repeat({double(None)}, {len(counters)})) AS ranks")
+        joined.selectExpr("row_key", "a", f"coalesce(ranks, array_repeat({double(None)}, {len(counters)})) AS ranks")
         .repartition(tasks, "row_key")
         .sortWithinPartitions("row_key", "a")
         .select("ranks")

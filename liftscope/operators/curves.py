@@ -36,9 +36,12 @@ def cumulative_uplift(rank_no: str, n_treated: str, y_treated: str, y_control: s
     return f"(({rates}) * {rank_no} / rank_no_total)"
 
 
-def uplift_curve(scores: DataFrame, group: Sequence[str] = BY_MODEL) -> DataFrame:
-    """One row per rank, with the running group sizes, responders and uplift."""
-    return running_totals(rankable(scores, group), group, RANK_ORDER, CURVE_SUMS).selectExpr(
+def uplift_curve(scores: DataFrame, group: Sequence[str] = BY_MODEL, *, points: int | None = None) -> DataFrame:
+    """The running group sizes, responders and uplift at every rank, or for a chart at evenly spaced ``points``."""
+    ranked = running_totals(rankable(scores, group), group, RANK_ORDER, CURVE_SUMS)
+    if points:
+        ranked = ranked.where(f"rank_no * {points} DIV rank_no_total > (rank_no - 1) * {points} DIV rank_no_total")
+    return ranked.selectExpr(
         *group,
         "rank_no",
         "row_id",

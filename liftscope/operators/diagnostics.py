@@ -44,8 +44,15 @@ def effect_diagnostics(
                       ELSE 'fine' END"""
     return described.join(medians, list(group)).select(
         *group,
-        *("n_scores", "n_unusable", "min_score", "median_score", "max_score"),
-        *("mean_score", "std_score", "n_unique", "n_nonzero"),
+        "n_scores",
+        "n_unusable",
+        "min_score",
+        "median_score",
+        "max_score",
+        "mean_score",
+        "std_score",
+        "n_unique",
+        "n_nonzero",
         *named(status=status),
     )
 

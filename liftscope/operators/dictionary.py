@@ -36,7 +36,11 @@ def build_dictionary(
         "column_name AS feature_name",
         f"CASE upper(column_name) {cases} ELSE 'INPUT' END AS feature_role",
         "IF(kind = 'cat', 'NOMINAL', 'INTERVAL') AS feature_level",
-        *("n_unique", "null_pct", "min_value", "max_value", "mean_value"),
+        "n_unique",
+        "null_pct",
+        "min_value",
+        "max_value",
+        "mean_value",
     )
 
 

@@ -110,7 +110,10 @@ def effect_model_scores(
     scored = r_scores(rows, group).join(dr_losses(rows, group), keys)
     return scored.join(stability_penalties(rows, group, stability_weight), keys).selectExpr(
         *group,
-        *("n_rows", "r_score", "dr_loss", "penalty"),
+        "n_rows",
+        "r_score",
+        "dr_loss",
+        "penalty",
         "r_score - penalty AS r_objective",
         "-dr_loss - penalty AS dr_objective",
     )

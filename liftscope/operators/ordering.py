@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from liftscope.functions.sql import derive, named, over, quoted, running_over
-from liftscope.runtime import attach, hold, largest, materialize, task_slots
+from liftscope.runtime import broadcast_if_small, hold, largest, materialize, task_slots
 
 SLICE = "_slice"
 
@@ -137,7 +137,8 @@ def _windowed(
 
 def _shifted(within: DataFrame, offsets: DataFrame, group: Sequence[str], sums: Sums) -> DataFrame:
     """Turn sums within slices into sums within groups."""
-    joined = attach(within.drop(*(f"{name}_total" for name in sums)), offsets, [*group, SLICE], "left")
+    running = within.drop(*(f"{name}_total" for name in sums))
+    joined = running.join(broadcast_if_small(offsets), [*group, SLICE], "left")
     shifted = derive(joined, **{name: f"{name} + {name}_before" for name in sums})
     return shifted.drop(SLICE, *(f"{name}_{part}" for name in sums for part in ("within", "before")))
 

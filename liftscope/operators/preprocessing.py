@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from liftscope.functions.sql import array, as_rows, derive, double, named, quoted, text
-from liftscope.functions.values import is_flag, is_number, is_text, level_text, to_double
+from liftscope.functions.values import is_flag, is_number, is_text, level_label, level_text, to_double
 from liftscope.operators.ordering import running_totals
 from liftscope.operators.quantiles import exact_quantiles
 from liftscope.operators.schema import conform
-from liftscope.runtime import broadcast_if_small, concurrently, hold, local_table, materialize
+from liftscope.runtime import concurrently, hold, join_held, local_table, materialize
 from liftscope.sources.outputs import Folder
 
 FILL_METHODS = ("median", "mean", "zero", "mode", "max")
@@ -77,6 +77,7 @@ class Preprocessor:
     """Turns raw features into model-ready ones: numbers as doubles, flags as they are, categories as codes.
 
     ``schema`` lists the features in order, with the types they are read as before encoding.
+    ``codes`` is held in memory only if it passed the size check for broadcasts.
     """
 
     schema: T.StructType
@@ -126,10 +127,12 @@ class Preprocessor:
 
     def with_code(self, rows: DataFrame, feature: str, output: str) -> DataFrame:
         """Add the code of a conformed categorical column as ``output``; null for an unseen level."""
-        codes = broadcast_if_small(self.codes).where(f"feature = {text(feature)}")
-        level = level_text(quoted(feature), self.schema[feature].dataType)
-        lookup = codes.selectExpr("level AS _level", f"code AS {output}")
-        return rows.join(lookup, F.expr(f"{level} <=> _level"), "left").drop("_level")
+        label = level_label("level", T.StringType())
+        codes = self.codes.where(f"feature = {text(feature)}").select(*named(**{"_level": label, output: "code"}))
+        labelled = derive(rows, _level=level_label(quoted(feature), self.schema[feature].dataType))
+        if self.codes.isLocal():
+            return labelled.join(F.broadcast(codes), "_level", "left").drop("_level")
+        return join_held(labelled, hold(codes, long_text=True), ["_level"], "left").drop("_level")
 
     def save(self, folder: Folder) -> None:
         folder.write_table("codes", self.codes)

@@ -112,7 +112,12 @@ class EffectValidation:
         banded = self._curves_with_critical_values(replicates, seed).select("*", both)
         return banded.selectExpr(
             *self.group,
-            *("curve", "treated_pct", "estimate", "std_err", "critical_two", "critical_one"),
+            "curve",
+            "treated_pct",
+            "estimate",
+            "std_err",
+            "critical_two",
+            "critical_one",
             "estimate - critical_two * std_err AS lower_two",
             "estimate + critical_two * std_err AS upper_two",
             "estimate - critical_one * std_err AS lower_one",

@@ -1,10 +1,10 @@
-"""The analysis of an experiment: select, tune, fit, judge, pick a champion, distil, bundle and explain."""
+"""The analysis of an experiment: select, tune, fit, evaluate, pick a champion, distil, bundle and explain."""
 
 from __future__ import annotations
 
 import dataclasses
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial
 
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from liftscope.functions.sql import text
 from liftscope.learning.base_tuning import trial_table, tune_base_models
-from liftscope.learning.effect_learners import CausalForest, CrossFittedLearner, EffectFit, EffectLearner, fit_learners
+from liftscope.learning.effect_learners import CausalForest, EffectFit, EffectLearner, fit_learners
 from liftscope.learning.estimator import EffectModel
 from liftscope.learning.final_tuning import FINAL_MEASURES, tune_causal_forest, tune_final_models
 from liftscope.learning.selection import select_features
@@ -20,11 +20,12 @@ from liftscope.learning.surrogate import Surrogate
 from liftscope.learning.training import TrainingSet
 from liftscope.operators.comparison import SURROGATE, choose_champions
 from liftscope.operators.preprocessing import Preprocessor
-from liftscope.plans.bundle import BundledModel, require_unused, save_bundle
+from liftscope.plans.bundle import require_unused
 from liftscope.plans.config import AnalysisConfig
 from liftscope.plans.explain import explain_model
+from liftscope.plans.refit import FinalModels
 from liftscope.plans.reports import Review
-from liftscope.plans.study import Study, training_set, usable_rows
+from liftscope.plans.study import Study
 from liftscope.runtime import concurrently
 from liftscope.sources.outputs import Folder, publishing
 
@@ -64,14 +65,12 @@ def analyze(
     outside the folds, so cross-validated metrics are slightly optimistic when those steps are on.
     """
     spark = rows.sparkSession
-    config = _with_coded_columns(config, preprocessor)
+    config = config.with_categorical(preprocessor.categorical if preprocessor else ())
     with publishing(spark, output) as folder:
-        bundle = Folder(spark, config.bundle.folder or folder.path) / config.bundle.name if config.bundle else None
-        if bundle:
-            require_unused(spark, bundle.path)
+        bundle_path = _unused_bundle_path(config, folder)
         study = _with_selected_features(Study.build(rows, config, evaluation), config, folder / "selection")
-        learners = _tuned_learners(study.training, config, folder / "tuning")
-        fits = dict(zip(config.model_names, fit_learners(study.training, learners, study.scopes)))
+        config = dataclasses.replace(config, models=_tuned_learners(study.training, config, folder / "tuning"))
+        fits = dict(zip(config.model_names, fit_learners(study.training, config.models, study.scopes)))
 
         review = Review(study, config)
         estimates = study.predictions({name: fit.effects for name, fit in fits.items()})
@@ -86,41 +85,21 @@ def analyze(
             predictions = predictions.unionByName(imitated)
             metrics, summary = metrics.union(own_metrics), summary.union(own_summary)
 
-        analysis = Analysis(
-            folder, study.training, predictions, metrics, summary, champion, models, bundle and bundle.path
-        )
-        steps = [
-            (True, partial(folder.write_tables, metrics=metrics, summary=summary)),
-            (True, partial(review.write_input_checks, rows, folder)),
-            (bundle, partial(_export_bundle, analysis, study, learners, config, preprocessor)),
-            (config.doubly_robust, partial(review.write_doubly_robust_tests, predictions, folder / "doubly_robust")),
-            (config.explanation, partial(_explain, study, fits[champion], config, folder / "explanation")),
-            (config.reports, partial(review.write_report_tables, predictions, summary, champion, folder / "reports")),
-            (config.export, partial(review.write_export, predictions, folder / "export")),
-        ]
-        concurrently(spark, [step for wanted, step in steps if wanted])
-        folder.write_json("config", config.to_dict())
-        folder.write_json("champion", {"champion": champion, "bundle": analysis.bundle_path})
+        analysis = Analysis(folder, study.training, predictions, metrics, summary, champion, models, bundle_path)
+        _write_results(analysis, review, rows, fits[champion])
+        if bundle_path:
+            final = _final_models(analysis, study, config)
+            final.save(Folder(spark, bundle_path), champion, config, preprocessor, summary)
     return analysis
 
 
-def fit_bundle(rows: DataFrame, config: AnalysisConfig, path: str, preprocessor: Preprocessor | None = None) -> None:
-    """Fit the configured models on all rows and save them at ``path``, without validating them again.
-
-    This is the routine retraining of models that an earlier analysis has chosen and tuned. The
-    champion is the manual one, if any.
-    """
-    require_unused(rows.sparkSession, path)
-    config = _with_coded_columns(config, preprocessor)
-    champion = config.champion.manual
-    models, n_rows = _fit_on_all(usable_rows(rows, config), config.models, champion, config)
-    entries = {name: BundledModel(model, n_rows) for name, model in models.items()}
-    _save(Folder(rows.sparkSession, path), entries, champion, config, preprocessor)
-
-
-def _with_coded_columns(config: AnalysisConfig, preprocessor: Preprocessor | None) -> AnalysisConfig:
-    coded = preprocessor.categorical if preprocessor else ()
-    return dataclasses.replace(config, categorical=tuple(dict.fromkeys([*config.categorical, *coded])))
+def _unused_bundle_path(config: AnalysisConfig, folder: Folder) -> str | None:
+    """Where the bundle will go; a taken name fails now rather than after all the fitting."""
+    if not config.bundle:
+        return None
+    path = Folder(folder.spark, config.bundle.folder or folder.path).path_of(config.bundle.name)
+    require_unused(folder.spark, path)
+    return path
 
 
 def _with_selected_features(study: Study, config: AnalysisConfig, folder: Folder) -> Study:
@@ -134,7 +113,7 @@ def _with_selected_features(study: Study, config: AnalysisConfig, folder: Folder
     return study.narrowed(selection.kept)
 
 
-def _tuned_learners(training: TrainingSet, config: AnalysisConfig, folder: Folder) -> Sequence[EffectLearner]:
+def _tuned_learners(training: TrainingSet, config: AnalysisConfig, folder: Folder) -> tuple[EffectLearner, ...]:
     learners = config.models
     if config.tuning:
         tuning = tune_base_models(training, learners, config.tuning, folder / "searches")
@@ -153,11 +132,11 @@ def _tuned_learners(training: TrainingSet, config: AnalysisConfig, folder: Folde
         learners = [with_best_forest(one) if isinstance(one, CausalForest) else one for one in learners]
     if learners is not config.models:
         folder.write_json("learners", {learner.kind: learner.to_dict() for learner in learners})
-    return learners
+    return tuple(learners)
 
 
 def _champion(summary: DataFrame, config: AnalysisConfig) -> str:
-    """The champion by the configured rule, or the first model if no row could be judged."""
+    """The champion by the configured rule, or the first model if no row could be evaluated."""
     rule = config.champion
     if rule.manual:
         return rule.manual
@@ -177,6 +156,28 @@ def _distil(study: Study, teacher: EffectFit, config: AnalysisConfig, folder: Fo
     return surrogate.model, folder.write_tables(predictions=predictions, leaves=surrogate.leaves())["predictions"]
 
 
+def _write_results(analysis: Analysis, review: Review, rows: DataFrame, champion: EffectFit) -> None:
+    """Write the metrics and all configured reports side by side."""
+    folder, config, predictions = analysis.folder, review.config, analysis.predictions
+    steps = [
+        partial(folder.write_tables, metrics=analysis.metrics, summary=analysis.summary),
+        partial(folder.write_json, "config", config.to_dict()),
+        partial(folder.write_json, "champion", {"champion": analysis.champion, "bundle": analysis.bundle_path}),
+        partial(review.write_input_checks, rows, folder),
+    ]
+    if config.doubly_robust:
+        steps.append(partial(review.write_doubly_robust_tests, predictions, folder / "doubly_robust"))
+    if config.explanation:
+        steps.append(partial(_explain, review.study, champion, config, folder / "explanation"))
+    if config.reports:
+        steps.append(
+            partial(review.write_reports, predictions, analysis.summary, analysis.champion, folder / "reports")
+        )
+    if config.export:
+        steps.append(partial(review.write_export, predictions, folder / "export"))
+    concurrently(folder.spark, steps)
+
+
 def _explain(study: Study, champion: EffectFit, config: AnalysisConfig, folder: Folder) -> None:
     """Explain the champion on rows that it has not seen."""
     if study.unseen is None:
@@ -186,53 +187,10 @@ def _explain(study: Study, champion: EffectFit, config: AnalysisConfig, folder:
     explain_model(champion.learner.kind, model, rows, folder, config.explanation)
 
 
-def _export_bundle(
-    analysis: Analysis,
-    study: Study,
-    learners: Sequence[EffectLearner],
-    config: AnalysisConfig,
-    preprocessor: Preprocessor | None,
-) -> None:
-    wanted = [learner for learner in learners if config.bundle.challengers or learner.kind == analysis.champion]
-    if config.validation == "holdout" and config.bundle.refit:
-        everything = study.training.rows.drop("fold").unionByName(study.unseen)
-        models, n_rows = _fit_on_all(everything, wanted, analysis.champion, config, study.training.space.names)
-    else:
-        names = {SURROGATE, *(learner.kind for learner in wanted)}
-        models, n_rows = {
-            name: model for name, model in analysis.models.items() if name in names
-        }, study.training.n_rows
-    values = analysis.summary.collect()
-    entries = {
-        name: BundledModel(model, n_rows, {row.metric: row.metric_value for row in values if row.model == name})
-        for name, model in models.items()
-    }
-    _save(Folder(analysis.folder.spark, analysis.bundle_path), entries, analysis.champion, config, preprocessor)
-
-
-def _fit_on_all(
-    usable: DataFrame,
-    learners: Sequence[EffectLearner],
-    champion: str | None,
-    config: AnalysisConfig,
-    features: Sequence[str] = (),
-) -> tuple[dict[str, EffectModel], int]:
-    """The learners' models on all usable rows, with the champion's surrogate if one is configured."""
-    cross_fitted = any(isinstance(learner, CrossFittedLearner) for learner in learners)
-    training = training_set(usable, config, config.folds if cross_fitted else 1, features)
-    models = {fit.learner.kind: EffectModel.of(fit) for fit in fit_learners(training, learners)}
-    if config.surrogate and champion:
-        teacher = training.in_sample(models[champion].predictor)
-        models[SURROGATE] = Surrogate.fit(training, teacher, config.surrogate, None).model
-    return models, training.n_rows
-
-
-def _save(
-    folder: Folder,
-    models: Mapping[str, BundledModel],
-    champion: str | None,
-    config: AnalysisConfig,
-    preprocessor: Preprocessor | None,
-) -> None:
-    snapshot = config.to_dict()
-    save_bundle(folder, models, champion, selection=snapshot["champion"], config=snapshot, preprocessor=preprocessor)
+def _final_models(analysis: Analysis, study: Study, config: AnalysisConfig) -> FinalModels:
+    """The models to bundle. Only a holdout has left out rows that a refit could add."""
+    if config.validation != "holdout" or not config.bundle.refit:
+        return FinalModels(analysis.models, study.training.n_rows)
+    wanted = [learner for learner in config.models if config.bundle.challengers or learner.kind == analysis.champion]
+    everything = study.training.rows.drop("fold").unionByName(study.unseen)
+    return FinalModels.fit(everything, wanted, analysis.champion, config, study.training.space.names)

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
 from liftscope.functions.statistics import DEFAULT_SEED
 from liftscope.learning.base_tuning import TuningSettings
@@ -80,7 +81,7 @@ class BundleSettings(Settings):
 
 @dataclass(frozen=True)
 class AnalysisConfig(Settings):
-    """What to fit, how to judge it and which optional steps to take; a step set to ``None`` is skipped.
+    """What to fit, how to evaluate it and which optional steps to take; a step set to ``None`` is skipped.
 
     ``validation`` is ``cross`` (every row is scored out of fold), ``holdout`` (one stratified
     ``test_share``) or ``external`` (separate evaluation rows). With ``masked``, cross-validation
@@ -139,3 +140,7 @@ class AnalysisConfig(Settings):
     @property
     def arms(self) -> int:
         return self.groups - 1
+
+    def with_categorical(self, names: Sequence[str]) -> AnalysisConfig:
+        """This configuration with further features declared categorical, such as a preprocessor's coded ones."""
+        return replace(self, categorical=tuple(dict.fromkeys([*self.categorical, *names])))

@@ -106,9 +106,8 @@ def prepare(
     spark = raw.sparkSession
     features, categorical = _choose_features(raw, config, dictionary)
     labelled = label_rows(raw, config, features)
-    held_back = None if evaluation is None else _first_rows(
-        label_rows(evaluation, config, features), config, ["row_id"]
-    )
+    if evaluation is not None:
+        evaluation = _first_rows(label_rows(evaluation, config, features), config, ["row_id"])
     if config.score_as_feature:
         features.append(SCORE_FEATURE)
     order = ["row_id"] if config.control_file is None else [f"file_index != {config.control_file}", "row_id"]
@@ -119,8 +118,8 @@ def prepare(
         rows = schema.parse_columns(rows, _numeric_text(rows, features, categorical, config))
         preprocessor = Preprocessor.fit(rows, features, categorical, config.fill_method, order, n_rows)
         tables = {"experiment": preprocessor.transform(rows, _bookkeeping(rows))}
-        if held_back is not None:
-            unmasked = derive(held_back, is_eval="CAST(NULL AS BOOLEAN)")
+        if evaluation is not None:
+            unmasked = derive(evaluation, is_eval="CAST(NULL AS BOOLEAN)")
             tables["evaluation"] = preprocessor.transform(unmasked, _bookkeeping(rows))
         if config.narrow_types:
             tables = _narrowed(tables, features)

@@ -23,6 +23,11 @@ from liftscope.sources.predictions import export_predictions
 
 logger = logging.getLogger(__name__)
 
+CHART_POINTS = 200
+
+# More rows with unusable labels than this suggest a wrong mapping or number of groups.
+MAX_QUIET_SHARE = 0.05
+
 
 @dataclass(frozen=True)
 class Review:
@@ -37,22 +42,22 @@ class Review:
 
     @property
     def has_benchmark(self) -> bool:
-        return self.config.arms == 1 and "hist_score" in self.study.judged.columns
+        return self.config.arms == 1 and "hist_score" in self.study.evaluated.columns
 
     @property
     def at_most(self) -> int | None:
-        """A bound on the judged rows, if one is known."""
+        """A bound on the evaluated rows, if one is known."""
         return self.study.training.n_rows if self.study.unseen is None else None
 
     def scores(self, predictions: DataFrame, *, benchmark: bool = True) -> DataFrame:
-        """The judged rows per model and arm, with ``score`` and ``train_score``."""
+        """The evaluated rows per model and arm, with ``score`` and ``train_score``."""
         per_arm = policy.arm_against_control(predictions.where("is_eval"), self.config.arms)
         own = named(score="get(effects, arm - 1)", train_score="get(train_effects, arm - 1)")
         scores = per_arm.select("model", "arm", "row_id", "t", "y", *own)
         if not (benchmark and self.has_benchmark):
             return scores
         rule = self.config.benchmark
-        historical = benchmark_rows(self.study.judged, rule.name, rule.higher_is_better)
+        historical = benchmark_rows(self.study.evaluated, rule.name, rule.higher_is_better)
         return scores.unionByName(derive(historical, arm="1", train_score="score"))
 
     def measure(self, predictions: DataFrame, *, benchmark: bool = True) -> tuple[DataFrame, DataFrame]:
@@ -60,15 +65,19 @@ class Review:
         if self.config.arms == 1:
             metrics = hold(uplift_metrics(self.scores(predictions, benchmark=benchmark), at_most=self.at_most))
             return metrics, long_metrics(metrics)
-        judged = predictions.where("is_eval")
-        metrics = hold(policy.arm_metrics(judged, self.config.arms, self.at_most))
-        return metrics, hold(policy.multi_arm_summary(metrics, judged, self.config.arms))
+        evaluated = predictions.where("is_eval")
+        metrics = hold(policy.arm_metrics(evaluated, self.config.arms, self.at_most))
+        return metrics, hold(policy.multi_arm_summary(metrics, evaluated, self.config.arms))
 
     def write_input_checks(self, rows: DataFrame, folder: Folder) -> None:
         """Count the rows left out for their labels, and warn if separate evaluation rows are of another kind."""
         status = f"""CASE WHEN {has_labels(self.config.groups)} THEN 'used'
                           WHEN t IS NULL AND y IS NULL THEN 'no_labels' ELSE 'bad_labels' END"""
-        folder.write_table("row_counts", rows.groupBy(*named(status=status)).agg(*named(n_rows="count(*)")))
+        counts = hold(rows.groupBy(*named(status=status)).agg(*named(n_rows="count(*)")))
+        folder.write_table("row_counts", counts)
+        n_rows = dict(counts.collect())
+        if n_rows.get("bad_labels", 0) > MAX_QUIET_SHARE * sum(n_rows.values()):
+            logger.warning("Many rows have labels that do not fit %d groups: %s", self.config.groups, n_rows)
         if self.config.validation == "external":
             shift = experiment_checks.train_eval_shift(self.study.training.rows, self.study.unseen)
             found = folder.write_table("shift", shift).first()
@@ -91,16 +100,15 @@ class Review:
             summary=tests.summary(), calibration=tests.calibration(), curves=tests.curves(), policy_values=values
         )
         if self.has_benchmark and not stored["policy_values"].isEmpty():
-            folder.write_table(
-                "against_benchmark", compare_policy_values(stored["policy_values"], self.config.benchmark.name)
-            )
+            compared = compare_policy_values(stored["policy_values"], self.config.benchmark.name)
+            folder.write_table("against_benchmark", compared)
 
-    def write_report_tables(self, predictions: DataFrame, summary: DataFrame, champion: str, folder: Folder) -> None:
+    def write_reports(self, predictions: DataFrame, summary: DataFrame, champion: str, folder: Folder) -> None:
         """The data summary, leaderboard and surrogate retention, and the curves of every model."""
         training, group = self.study.training, self.group
         effects, scores = self.scores(predictions, benchmark=False), self.scores(predictions)
         sets = training.rows.selectExpr("'training' AS experiment", "t", "y")
-        sets = sets.union(self.study.judged.selectExpr("'evaluation'", "t", "y"))
+        sets = sets.union(self.study.evaluated.selectExpr("'evaluation'", "t", "y"))
         kinds = len(training.space.numeric), len(training.space.categorical)
         reports = {
             "data_summary": partial(experiment_checks.experiment_summary, sets, *kinds),
@@ -108,6 +116,7 @@ class Review:
             "surrogate_retention": partial(comparison.surrogate_retention, summary, champion),
             "effect_diagnostics": partial(diagnostics.effect_diagnostics, effects, group, training.folds, self.at_most),
             "effect_histogram": partial(diagnostics.effect_histogram, effects, group),
+            "uplift_curve": partial(curves.uplift_curve, scores, group, points=CHART_POINTS),
             "uplift_by_percentile": partial(curves.uplift_by_percentile, scores, group),
         }
         folder.write_tables(**reports)

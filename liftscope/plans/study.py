@@ -1,4 +1,4 @@
-"""Which rows train and which judge, under each mode of validation."""
+"""Which rows train and which evaluate, under each mode of validation."""
 
 from __future__ import annotations
 
@@ -24,7 +24,7 @@ from liftscope.settings import require
 
 @dataclass(frozen=True)
 class Study:
-    """The training set, and the separate rows that judge it unless it is cross-validated."""
+    """The training set, and the separate rows that evaluate it unless it is cross-validated."""
 
     training: TrainingSet
     unseen: DataFrame | None
@@ -46,7 +46,7 @@ class Study:
         return [ALL_ROWS, *(self.training.fold_scopes if self.unseen is None else ())]
 
     @property
-    def judged(self) -> DataFrame:
+    def evaluated(self) -> DataFrame:
         """The rows on which the metrics are measured."""
         return self.training.rows.where("is_eval") if self.unseen is None else self.unseen
 
@@ -56,7 +56,7 @@ class Study:
     def predictions(self, models: Mapping[str, Fitted]) -> DataFrame:
         """One row per model and row, with ``effects`` from a fit that has not seen it and in-sample ``train_effects``.
 
-        Without cross-validation a row has only one of the two. ``is_eval`` marks the rows that are judged.
+        Without cross-validation a row has only one of the two. ``is_eval`` marks the rows that are evaluated.
         """
         training, arms = self.training, len(self.training.arms)
         stacks = {scope: Stack([fitted[scope] for fitted in models.values()]) for scope in self.scopes}

@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from liftscope.functions.effects import best_treatment
 from liftscope.functions.sql import text
@@ -54,7 +55,13 @@ def analyze_multi_arm(spark: SparkSession, data_dir: str) -> DataFrame:
     analysis = _analyze_study(spark, data_dir, "offer", OFFER)
     values = analysis.summary.where("metric = 'policy_value'").selectExpr("model", "metric_value AS policy_value")
     return attach(analysis.predictions, values, ["model"]).selectExpr(
-        *("model", "row_id", "t", "y", "fold", "effects[0] AS effect_1", "effects[1] AS effect_2"),
+        "model",
+        "row_id",
+        "t",
+        "y",
+        "fold",
+        "effects[0] AS effect_1",
+        "effects[1] AS effect_2",
         f"{best_treatment('effects')} AS optimal_treatment",
         "policy_value",
         _is_champion(analysis),
@@ -78,7 +85,7 @@ def analyze_external(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def analyze_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The effects of two learners that are trained on four fifths of the mailing rows and judged on the rest."""
+    """The effects of two learners that are trained on four fifths of the mailing rows and evaluated on the rest."""
     config = replace(MAILING, models=(TLearner(), LinearDML()), validation="holdout")
     analysis = _analyze_study(spark, data_dir, "mailing", config)
     return _with_qini(analysis, "is_eval AS is_test", "coalesce(effects, train_effects)[0] AS effect")
@@ -132,26 +139,14 @@ def export_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
     """The registry of a freshly saved bundle, and how far its reloaded models differ from the fitted ones."""
     analysis = _analyze_study(spark, data_dir, "mailing", replace(MAILING, surrogate=SingleTree()))
     bundle, rows = Bundle.load(spark, analysis.bundle_path), analysis.training.rows
-    changes = [
-        (
-            model.effects(rows)[0] - bundle.model(name).effects(rows)[0]
-        ).alias(name) for name, model in analysis.models.items()
+    gaps = [
+        F.max(F.abs(model.effects(rows)[0] - bundle.model(name).effects(rows)[0])).alias(name)
+        for name, model in analysis.models.items()
     ]
-    gaps = rows.select(*changes).selectExpr(
-        *(f"coalesce(max(abs({name})), 0D) AS {name}" for name in analysis.models)
-    ).first()
-    records = (
-        (
-            name,
-            bundle.bundle_id,
-            entry["path"],
-            entry["fit_rows"],
-            entry["metrics"].get("qini"),
-            name == bundle.champion,
-            gaps[name],
-        )
-        for name, entry in bundle.registry["models"].items()
-    )
+    largest_gap, records = rows.select(gaps).fillna(0.0).first(), []
+    for name, entry in bundle.registry["models"].items():
+        registered = (entry["path"], entry["fit_rows"], entry["metrics"].get("qini"), name == bundle.champion)
+        records.append((name, bundle.bundle_id, *registered, largest_gap[name]))
     schema = """model STRING, bundle_id STRING, artifact_path STRING, fit_rows BIGINT,
                 qini DOUBLE, is_champion BOOLEAN, reload_gap DOUBLE"""
     return local_table(spark, records, schema)
@@ -173,9 +168,8 @@ def _analyze_study(
     spark: SparkSession, data_dir: str, experiment: str, config: AnalysisConfig, *, benchmark: bool = False
 ) -> Analysis:
     """Analyse an experiment. Rows without labels stay in the input, so that the analysis reports them."""
-    rows = table(spark, data_dir, "study_features").join(
-        table(spark, data_dir, f"{experiment}_labels"), "row_id", "left"
-    )
+    labels = table(spark, data_dir, f"{experiment}_labels")
+    rows = table(spark, data_dir, "study_features").join(labels, "row_id", "left")
     if benchmark:
         rows = rows.join(table(spark, data_dir, "legacy_scores"), "row_id", "left")
     return analyze(rows, config, scratch_path(spark, "analysis"))
@@ -187,7 +181,7 @@ def _with_qini(analysis: Analysis, *columns: str, where: str = "true") -> DataFr
 
 
 def _metrics_per_model(analysis: Analysis) -> DataFrame:
-    """The metrics of every model and the benchmark; null if no row was judged."""
+    """The metrics of every model and the benchmark; null if no row was evaluated."""
     names = local_table(analysis.folder.spark, ((name,) for name in [*analysis.models, BENCHMARK]), "model STRING")
     return names.join(analysis.metrics, "model", "left")
 

@@ -1,4 +1,4 @@
-"""Judging the stored scores of earlier campaigns by the uplift they achieve."""
+"""Evaluating the stored scores of earlier campaigns by the uplift they achieve."""
 
 from __future__ import annotations
 
@@ -85,10 +85,11 @@ def effect_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sanitize_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every score made finite in both ways: repaired, and winsorised."""
-    repaired = diagnostics.repair_scores(_scores(spark, data_dir), output="repaired")
-    return diagnostics.winsorise_scores(repaired, output="winsorised").select(
-        "model", "row_id", "repaired", "winsorised"
-    )
+    scores = _scores(spark, data_dir)
+    at_most = scores.count()
+    repaired = diagnostics.repair_scores(scores, output="repaired", at_most=at_most)
+    both = diagnostics.winsorise_scores(repaired, output="winsorised", at_most=at_most)
+    return both.select("model", "row_id", "repaired", "winsorised")
 
 
 def export_predictions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -60,9 +60,9 @@ def experiment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group sizes, outcome rates and the plain effect of the study's two experiments."""
     features = stored(spark, data_dir, "study_features")
     labels = (
-        table(spark, data_dir, f"{name}_labels").where(has_labels(groups)).select(
-            *named(experiment=text(name)), "row_id", "t", "y"
-        )
+        table(spark, data_dir, f"{name}_labels")
+        .where(has_labels(groups))
+        .select(*named(experiment=text(name)), "row_id", "t", "y")
         for name, groups in GROUPS.items()
     )
     rows = reduce(DataFrame.union, labels).join(features, "row_id", "left_semi")

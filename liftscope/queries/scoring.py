@@ -12,10 +12,11 @@ from liftscope.learning.effect_learners import DRLearner, EffectLearner, LinearD
 from liftscope.learning.forests import SingleTree
 from liftscope.operators.comparison import SURROGATE
 from liftscope.operators.preprocessing import Preprocessor
-from liftscope.plans.analyze import analyze, fit_bundle
+from liftscope.plans.analyze import analyze
 from liftscope.plans.bundle import Bundle, promote
 from liftscope.plans.config import AnalysisConfig, BundleSettings
 from liftscope.plans.prepare import prepare
+from liftscope.plans.refit import fit_bundle
 from liftscope.plans.score import score_rows, score_table
 from liftscope.queries.analysis import MAILING, OFFER
 from liftscope.queries.preparation import EXPERIMENT
@@ -93,9 +94,8 @@ def encode_requests_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = Folder(spark, scratch_path(spark, "encode_stream"))
     saved, output, state = folder / "preprocessor", folder.path_of("encoded"), folder.path_of("state")
     Preprocessor.fit(table(spark, data_dir, "study_features"), STUDY_FEATURES, fill_method="median").save(saved)
-    scoring.encode_stream(
-        request_stream(spark, data_dir), saved.path, output, state, keep=["request_id"]
-    ).awaitTermination()
+    requests = request_stream(spark, data_dir)
+    scoring.encode_stream(requests, saved.path, output, state, keep=["request_id"]).awaitTermination()
     return folder.read_table("encoded")
 
 
@@ -110,9 +110,11 @@ def schema_report_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def study_bundle(
-    spark: SparkSession, data_dir: str, experiment: str, learners: Sequence[
-        EffectLearner
-    ], surrogate: SingleTree | None = None
+    spark: SparkSession,
+    data_dir: str,
+    experiment: str,
+    learners: Sequence[EffectLearner],
+    surrogate: SingleTree | None = None,
 ) -> str:
     """Fit learners on an experiment, save them with the first as champion, and return the bundle's path."""
     base = {"mailing": MAILING, "offer": OFFER}[experiment]

@@ -58,7 +58,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 def hold(summary: DataFrame, *, long_text: bool = False) -> DataFrame:
     """Compute a table that is usually small once: in memory if it fits the bounds, else checkpointed.
 
-    With ``long_text`` the bytes are measured on the cluster before any row is fetched.
+    A limit on rows does not bound ``long_text``, whose bytes are therefore measured on the cluster first.
     """
     if summary.isLocal():
         return summary
@@ -76,21 +76,38 @@ def hold(summary: DataFrame, *, long_text: bool = False) -> DataFrame:
 
 
 def broadcast_if_small(held: DataFrame) -> DataFrame:
-    """Mark a result of :func:`hold` for broadcast if it passed the size check.
-
-    Larger tables are joined by shuffle, where adaptive execution splits the partitions of hot keys.
-    """
+    """Mark a result of :func:`hold` for broadcast if it passed the size check."""
     return F.broadcast(held) if held.isLocal() else held
 
 
 def attach(rows: DataFrame, summary: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """Give each row the columns of its group's summary; without keys the summary has at most one row."""
-    if on:
-        return rows.join(broadcast_if_small(hold(summary)), list(on), how)
-    values = summary.first() or [None] * len(summary.columns)
-    return rows.withColumns(
-        {field.name: F.lit(value).cast(field.dataType) for field, value in zip(summary.schema, values)}
-    )
+    """Give each row the columns of its key's summary: by broadcast if that is small, else by a salted join.
+
+    Without keys the summary has at most one row.
+    """
+    if not on:
+        values = summary.first() or [None] * len(summary.columns)
+        return rows.withColumns({f.name: F.lit(value).cast(f.dataType) for f, value in zip(summary.schema, values)})
+    return join_held(rows, hold(summary), on, how)
+
+
+def join_held(rows: DataFrame, held: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """:func:`attach` for a table whose size :func:`hold` has already checked."""
+    if held.isLocal() or rows.isStreaming:
+        return rows.join(broadcast_if_small(held), list(on), how)
+    # A stored serial number spreads even exact copies, and stays the same when a task is retried.
+    numbered = materialize(rows.withColumn("_serial", F.monotonically_increasing_id()))
+    return salted_join(numbered, held, on, how, spread_by="_serial").drop("_serial")
+
+
+def salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str, spread_by: str) -> DataFrame:
+    """Join a large lookup table so that the rows of a hot key are shared by all tasks.
+
+    An entry is copied only for the salts that its key's rows have, so rare keys cost nothing extra.
+    """
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), task_slots(rows.sparkSession)))
+    copies = salted.select(*on, "_salt").distinct().join(lookup, list(on))
+    return salted.join(copies, [*on, "_salt"], how).drop("_salt")
 
 
 def largest(summary: DataFrame, count: str) -> int:

@@ -73,6 +73,6 @@ def _decode(value: Any, hint: Any, name: str) -> Any:
         return hint.from_dict(value)
     require(
         type(value) is hint or (hint is float and type(value) is int),
-        f"{name} must be a {hint.__name__}, not {value!r}",
+        f"{name} must be of type {hint.__name__}, not {value!r}",
     )
     return hint(value)

@@ -9,12 +9,13 @@ rows in which line 0 is the header.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
 from liftscope.functions.sql import array, derive, named, text
 from liftscope.operators.ordering import running_totals
-from liftscope.runtime import attach, hold, local_table
+from liftscope.runtime import attach, hold, join_held, local_table
 from liftscope.settings import require
 from liftscope.sources import storage
 from liftscope.sources.positions import FILE_BLOCK, number_in_file_order
@@ -29,7 +30,7 @@ def read_lines(spark: SparkSession, folder: str, line_separator: str | None = No
     A file too large to be delivered in one piece may be a subfolder, whose parts follow each other
     by name. An empty file is given one empty line, so that it is reported.
     """
-    depth = storage.depth(spark, folder)
+    depth = urlparse(storage.qualified(spark, folder)).path.rstrip("/").count("/")
 
     def file_name(uri: str) -> str:
         encoded = f"split_part(regexp_replace({uri}, '^[^/]*(//[^/]*)?/', ''), '/', {depth + 1})"
@@ -63,7 +64,7 @@ class DelimitedFiles:
         first_lines = lines.groupBy("file_name").agg(*named(line="min(IF(line_no = 0, nullif(line_text, ''), NULL))"))
         header = f"coalesce({split_record('line', delimiter)}, array())"
         self.headers = hold(first_lines.select("file_name", *named(header=header)), long_text=True)
-        body = attach(lines.where("line_no != 0 AND line_text != ''"), self.headers, ["file_name"])
+        body = join_held(lines.where("line_no != 0 AND line_text != ''"), self.headers, ["file_name"])
         self.records = derive(
             body,
             fields=split_record("line_text", delimiter),
@@ -76,9 +77,8 @@ class DelimitedFiles:
 
         With ``fail``, files that are not ``ok`` raise an error that names them.
         """
-        counts = {"n_records": "count(*)"} | {
-            f"n_{f}": f"count_if(flaw = '{f}')" for f in ("broken", "short", "surplus")
-        }
+        counts = {"n_records": "count(*)"}
+        counts |= {f"n_{flaw}": f"count_if(flaw = '{flaw}')" for flaw in ("broken", "short", "surplus")}
         wanted = f"CAST({array(text(name.upper()) for name in required)} AS ARRAY<STRING>)"
         counted = self.headers.join(self.records.groupBy("file_name").agg(*named(**counts)), "file_name", "left")
         report = counted.fillna(0, list(counts)).selectExpr(
@@ -115,11 +115,12 @@ class DelimitedFiles:
 
     def keyed(self) -> DataFrame:
         """Each record's ``row_key`` and features; an unnamed first column is the key, else the record's number."""
-        records = attach(
-            _numbered(self._readable().select("file_name", "line_no", "fields")), self.headers, ["file_name"]
-        )
+        numbered = _numbered(self._readable().select("file_name", "line_no", "fields"))
+        records = join_held(numbered, self.headers, ["file_name"])
         return derive(records, keyed=f"header[0] = '' OR startswith(header[0], '{UNNAMED_PREFIX}')").selectExpr(
-            *("file_name", "record_no", "keyed"),
+            "file_name",
+            "record_no",
+            "keyed",
             "IF(keyed, nullif(fields[0], ''), CAST(record_no AS STRING)) AS row_key",
             "slice(header, IF(keyed, 2, 1), size(header)) AS column_names",
             "transform(column_names, (_, i) -> nullif(get(fields, i + IF(keyed, 1, 0)), '')) AS field_values",

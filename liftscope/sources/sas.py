@@ -14,8 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from liftscope.functions.sql import named
 from liftscope.operators.schema import common_schema
 from liftscope.runtime import local_table, ship_with_tasks
+from liftscope.sources import storage
 
 ship_with_tasks(__name__)
 
@@ -24,32 +26,29 @@ _TYPES = {"f": T.DoubleType(), "M": T.TimestampNTZType(), "O": T.StringType()}
 
 
 def read_sas(spark: SparkSession, paths: Sequence[str], encoding: str = "utf-8", chunk_rows: int = 20_000) -> DataFrame:
-    """The rows of all files, matched by column name, with ``file_index`` and the ``record_no`` in the file.
-
-    Paths are absolute or URIs, and must be readable from every executor.
-    """
-    listed = local_table(spark, enumerate(paths), "file_index INT, path STRING")
+    """The rows of all files, matched by column name, with ``file_index`` and the ``record_no`` in the file."""
+    uris = (storage.qualified(spark, path) for path in paths)
+    listed = local_table(spark, enumerate(uris), "file_index INT, path STRING")
     files = listed.repartitionById(max(len(paths), 1), "file_index")
-    columns = _columns(files, encoding)
-    schema = T.StructType(
-        [T.StructField("file_index", T.IntegerType()), T.StructField("record_no", T.LongType()), *columns]
-    )
+    schema = T.StructType([*T.StructType.fromDDL("file_index INT, record_no BIGINT"), *_columns(files, encoding)])
     layout = to_arrow_schema(schema)
 
     def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for file in (file for batch in batches for file in batch.to_pylist()):
             for chunk in _chunks(file["path"], encoding, chunk_rows):
                 tagged = chunk.rename(columns=str.lower).assign(file_index=file["file_index"], record_no=chunk.index)
-                found = pa.Table.from_pandas(tagged, preserve_index=False)
-                absent = pa.nulls(len(chunk))
-                values = (found[name] if name in tagged else absent for name in map(str.lower, layout.names))
-                yield from pa.table(
-                    [value.cast(kind) for value, kind in zip(values, layout.types)], schema=layout
-                ).to_batches()
+                yield from _in_layout(tagged, layout).to_batches()
 
     return files.mapInArrow(read_files, schema)
 
 
+def _in_layout(chunk: pd.DataFrame, layout: pa.Schema) -> pa.Table:
+    """A chunk with lower-case column names in the common columns and types of all files."""
+    found = pa.Table.from_pandas(chunk, preserve_index=False)
+    columns = (found[name] if name in chunk else pa.nulls(len(chunk)) for name in map(str.lower, layout.names))
+    return pa.table([column.cast(kind) for column, kind in zip(columns, layout.types)], schema=layout)
+
+
 def _columns(files: DataFrame, encoding: str) -> T.StructType:
     """The columns of all files, from each one's first record."""
 
@@ -60,8 +59,8 @@ def _columns(files: DataFrame, encoding: str) -> T.StructType:
             yield pd.DataFrame(header, columns=["file_index", "position", "name", "kind"])
 
     headers = files.mapInPandas(read_headers, "file_index INT, position INT, name STRING, kind STRING")
-    variants = headers.selectExpr("name", "kind", "struct(file_index, position) AS place").groupBy("name", "kind")
-    ordered = sorted(variants.agg({"place": "min"}).collect(), key=lambda row: row[-1])
+    variants = headers.where("lower(name) NOT IN ('file_index', 'record_no')").groupBy("name", "kind")
+    ordered = variants.agg(*named(place="min(struct(file_index, position))")).orderBy("place").collect()
     return common_schema([T.StructType([T.StructField(row.name, _TYPES[row.kind])]) for row in ordered])
 
 

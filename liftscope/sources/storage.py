@@ -23,10 +23,10 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
-def depth(spark: SparkSession, path: str) -> int:
-    """How many folders a path lies below the root of its file system."""
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path as a full URI, which means the same on every executor."""
     file_system, location = _locate(spark, path)
-    return file_system.makeQualified(location).depth()
+    return file_system.makeQualified(location).toUri().toString()
 
 
 def read_text(spark: SparkSession, path: str) -> str:

@@ -25,6 +25,10 @@ def test_curve_and_metrics_worked_by_hand(by_hand):
     assert [metrics.uplift_at(curve, share).first().uplift for share in (0, 0.3, 2)] == [0, 0.375, 0]
 
 
+def test_a_chart_needs_only_some_points(by_hand):
+    assert values(curves.uplift_curve(by_hand, points=3), "rank_no") == [3, 6, 8]
+
+
 def test_a_perfect_score(table):
     blocks = [(1, 1, 1.0)] * 200 + [(1, 0, 0.5)] * 300 + [(0, 0, 0.0)] * 500
     found = metrics.uplift_metrics(table([("m", i, *row) for i, row in enumerate(blocks)], SCORES)).first()

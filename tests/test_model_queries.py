@@ -1,4 +1,4 @@
-"""Queries whose result depends on fitted models: their identities hold, and they find the campaigns' known drivers."""
+"""Queries whose result depends on fitted models: their identities hold, and they find the campaigns' known signals."""
 
 import numpy as np
 import pandas as pd

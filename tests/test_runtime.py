@@ -6,7 +6,7 @@ from pyspark import TaskContext
 from liftscope.operators.metrics import uplift_metrics
 from liftscope.queries import evaluation, explanation, preparation, profiling, sampling
 from liftscope.runtime import attach, concurrently, shared_folder
-from tests.support import assert_same_rows, data_dir, physical_plan
+from tests.support import assert_same_rows, data_dir, frame, physical_plan, setting
 
 
 def test_a_cluster_must_name_its_shared_folder():
@@ -24,6 +24,15 @@ def test_only_summaries_of_checked_size_are_broadcast(experiment, request):
     assert "Broadcast" not in plan()
 
 
+def test_a_salted_join_shares_out_a_hot_key(spark, nothing_is_small):
+    rows = spark.range(4000).selectExpr("IF(id < 3000, 0, id) AS key")
+    with setting(spark, "spark.sql.adaptive.enabled", "false"):
+        joined = attach(rows, spark.range(3500).selectExpr("id AS key", "-id AS value"), ["key"], "left")
+        found = frame(joined.selectExpr("*", "spark_partition_id() AS task"))
+    assert len(found) == 4000 and (found.value == -found.key).sum() == 3500
+    assert found.task[found.key == 0].nunique() > 1
+
+
 def test_retried_tasks_change_no_result(experiment, sliced):
     def fail_at_first(batches):
         yield from batches

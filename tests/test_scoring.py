@@ -8,10 +8,10 @@ import pytest
 
 from liftscope.learning.effect_learners import SLearner, TLearner
 from liftscope.operators.preprocessing import Preprocessor
-from liftscope.plans.analyze import fit_bundle
 from liftscope.plans.bundle import Bundle, BundledModel, promote, save_bundle
 from liftscope.plans.config import AnalysisConfig
 from liftscope.plans.explain import explain_bundle
+from liftscope.plans.refit import fit_bundle
 from liftscope.plans.score import score_rows, score_table
 from liftscope.queries import scoring
 from liftscope.sources.outputs import Folder, latest

@@ -105,7 +105,7 @@ def test_held_out_scores_average_the_groups_of_a_fold(training):
     assert found["score"] == pytest.approx(-errors.groupby(rows.t).mean().mean())
 
 
-def test_classifiers_can_be_judged_by_other_metrics(training):
+def test_classifiers_can_be_evaluated_by_other_metrics(training):
     (accuracy,) = held_out_scores(training, "propensity", Additive(), [({}, 0)], metric="accuracy")
     assert accuracy["score"] == pytest.approx(0.7, abs=0.025)
 
