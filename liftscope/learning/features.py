@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from liftscope.functions.sql import array, derive, double, named, over, quoted
+from liftscope.functions.sql import array, derive, double, named, over, quoted, text
 from liftscope.functions.statistics import DEFAULT_SEED, random_draw
 from liftscope.functions.values import MISSING_LABEL, finite_or, is_text, level_label, to_double
 from liftscope.learning.predictors import Points, Predictor
@@ -125,11 +125,11 @@ class FeatureSpace(Settings):
         for feature, field in zip(self.features, schema):
             value = values[feature.name]
             if feature.is_categorical:
-                levels = F.from_json(F.lit(json.dumps(feature.levels)), "array<string>")
-                encoded.append(F.array_position(levels, F.expr(level_label(value, field.dataType))))
+                levels = f"from_json({text(json.dumps(feature.levels))}, 'ARRAY<STRING>')"
+                encoded.append(f"CAST(array_position({levels}, {level_label(value, field.dataType)}) AS DOUBLE)")
             else:
-                encoded.append(F.expr(finite_or(f"CAST({value} AS DOUBLE)") if feature.edges else double(None)))
-        return F.array(*encoded).cast("array<double>")
+                encoded.append(finite_or(f"CAST({value} AS DOUBLE)") if feature.edges else double(None))
+        return F.expr(array(encoded))
 
     def apply(self, vector: Column, function: Callable[..., np.ndarray], *others: str) -> Column:
         """An array column from a function of a batch's points, and of any other columns as NumPy arrays."""

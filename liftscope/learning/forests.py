@@ -8,16 +8,21 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+from pyspark.sql import functions as F
 
+from liftscope.functions.sql import derive
 from liftscope.learning.predictors import Predictor, Ratio, Trees
 from liftscope.learning.search_space import FloatRange, IntRange
 from liftscope.learning.training import BaseLearner, Regression, TrainingSet, target_columns
 from liftscope.learning.tree_growth import Nursery, Sapling
-from liftscope.runtime import materialize
+from liftscope.runtime import materialize, task_slots
 from liftscope.settings import require
 
 MAX_DEPTH = 12
 
+# With fewer rows, a task would spend more on sending its histograms than on filling them.
+ROWS_WORTH_A_HISTOGRAM = 100_000
+
 
 @dataclass(frozen=True)
 class HonestForest(BaseLearner):
@@ -51,7 +56,7 @@ class HonestForest(BaseLearner):
         targets = target_columns(regressions)
         forests = [regression.learner._saplings(training, regression, targets) for regression in regressions]
         everything = [tree for forest in forests for tree in forest]
-        nursery = _nursery(training, targets)
+        nursery = _nursery(training, targets, len(everything))
         nursery.split(everything)
         filled = dict(zip(everything, nursery.fill(everything)))
         return [Ratio([_as_trees(forest, [_per_row(filled[tree]) for tree in forest], training)]) for forest in forests]
@@ -100,7 +105,7 @@ class SingleTree(BaseLearner):
             )
             for regression in regressions
         ]
-        nursery = _nursery(training, targets)
+        nursery = _nursery(training, targets, len(trees))
         nursery.split(trees)
         for tree, regression in zip(trees, regressions):
             _keep_best_splits(tree.nodes, regression.learner.max_leaves - 1)
@@ -111,9 +116,17 @@ class SingleTree(BaseLearner):
         return [_as_trees([tree], [mean.T], training) for tree, mean in zip(trees, means)]
 
 
-def _nursery(training: TrainingSet, targets: Mapping[str, int]) -> Nursery:
-    rows = materialize(training.encoded(targets))
-    return Nursery(rows, training.space.edges, training.space.max_bins, training.partitions)
+def _nursery(training: TrainingSet, targets: Mapping[str, int], n_trees: int) -> Nursery:
+    """Store the rows. If they are too few to keep the cluster busy, tasks share out the trees as well."""
+    rows, blocks = training.encoded(targets), max(2, math.ceil(training.n_rows / ROWS_WORTH_A_HISTOGRAM))
+    lanes = min(n_trees, task_slots(rows.sparkSession) // blocks)
+    if lanes > 1:
+        copies = rows.selectExpr("*", f"explode(sequence(0, {lanes - 1})) AS lane")
+        task = F.expr(f"CAST(lane * {blocks} + pmod(draw, {blocks}) AS INT)")
+        rows = copies.repartitionById(lanes * blocks, task).sortWithinPartitions("draw")
+    else:
+        rows, blocks, lanes = derive(rows, lane="0"), training.partitions, 1
+    return Nursery(materialize(rows), training.space.edges, training.space.max_bins, blocks, lanes)
 
 
 def _task(training: TrainingSet, regression: Regression, targets: Mapping[str, int]) -> dict:

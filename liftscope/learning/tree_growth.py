@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, field
+from itertools import islice
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -56,12 +57,16 @@ class Sapling:
 
 @dataclass(frozen=True)
 class Nursery:
-    """Stored rows ``(x, targets, fold, t, draw)`` on which trees are grown."""
+    """Stored rows ``(x, targets, fold, t, draw, lane)`` on which trees are grown.
+
+    Each of the ``lanes`` has all rows, in ``partitions`` partitions, and grows its own share of the trees.
+    """
 
     rows: DataFrame
     edges: Sequence[Sequence[float] | None]
     n_bins: int
     partitions: int
+    lanes: int = 1
 
     def split(self, trees: Sequence[Sapling]) -> None:
         """Choose the splits of all trees."""
@@ -70,11 +75,11 @@ class Nursery:
 
     def fill(self, trees: Sequence[Sapling]) -> list[np.ndarray]:
         """Per tree, the ``(3, sides, leaves)`` count, weight and weighted label of its filling rows."""
-        edges = self.edges
+        edges, lanes = self.edges, self.lanes
 
         def summarise(batches: Batches) -> KeyedArrays:
             for partition in _Partition.load(batches, edges):
-                for number, tree in enumerate(trees):
+                for number, tree in islice(enumerate(trees), partition.lane[0], None, lanes):
                     rows, _, leaf = partition.route(tree, tree.filling, tree.depth)
                     yield number, partition.tally(tree, rows, leaf[:, None], 1 << tree.depth)
 
@@ -82,12 +87,12 @@ class Nursery:
         return [sums.get(number, np.zeros((3, tree.sides, 1 << tree.depth))) for number, tree in enumerate(trees)]
 
     def _split_level(self, trees: Sequence[Sapling], level: int) -> None:
-        edges, n_bins, n_nodes = self.edges, self.n_bins, 1 << level
+        edges, lanes, n_bins, n_nodes = self.edges, self.lanes, self.n_bins, 1 << level
         is_categorical = np.array([cuts is None for cuts in edges])
 
         def summarise(batches: Batches) -> KeyedArrays:
             for partition in _Partition.load(batches, edges):
-                for number, tree in enumerate(trees):
+                for number, tree in islice(enumerate(trees), partition.lane[0], None, lanes):
                     offered = tree.candidates[level]
                     rows, bins, node = partition.route(tree, tree.splitting, level)
                     cells = (node * (len(offered) * n_bins))[:, None] + np.arange(len(offered)) * n_bins
@@ -159,6 +164,7 @@ class _Partition:
     fold: np.ndarray
     t: np.ndarray
     draw: np.ndarray
+    lane: np.ndarray
 
     @classmethod
     def load(cls, batches: Batches, edges: Sequence[Sequence[float] | None]) -> list[_Partition]:
@@ -167,7 +173,7 @@ class _Partition:
             (
                 Points.from_matrix(matrix(batch["x"], len(edges)), edges).bin_matrix,
                 matrix(batch["targets"], -1),
-                *(batch[name].to_numpy() for name in ("fold", "t", "draw")),
+                *(batch[name].to_numpy() for name in ("fold", "t", "draw", "lane")),
             )
             for batch in batches
         ]

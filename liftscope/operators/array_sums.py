@@ -6,9 +6,9 @@ so no task receives more than a bounded number of arrays per key, and only the t
 
 from __future__ import annotations
 
-import io
 import itertools
 import math
+import pickle
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
@@ -82,15 +82,13 @@ def _added(batches: Batches, merge: Callable[[int], int]) -> Iterator[tuple[int,
 def _unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, int, np.ndarray]]:
     for batch in batches:
         for key, origin, payload in zip(*(column.to_pylist() for column in batch.columns)):
-            yield key, origin, np.load(io.BytesIO(payload))
+            yield key, origin, pickle.loads(payload)
 
 
 def _pack(arrays: Iterable[tuple[int, int, np.ndarray]]) -> Batches:
     pending, size = [], 0
     for key, origin, values in arrays:
-        payload = io.BytesIO()
-        np.save(payload, values)
-        pending.append({"key": int(key), "origin": origin, "payload": payload.getvalue()})
+        pending.append({"key": int(key), "origin": origin, "payload": pickle.dumps(values)})
         size += values.nbytes
         if size >= _BYTES_PER_BATCH:
             yield pa.RecordBatch.from_pylist(pending)

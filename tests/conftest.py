@@ -22,6 +22,7 @@ from tests.support import PLANTED_FEATURES, data_dir, setting
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     settings = {
         "spark.sql.shuffle.partitions": "8",
+        "spark.sql.artifact.isolation.enabled": "false",
         "spark.driver.memory": "6g",
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),

@@ -96,7 +96,9 @@ def test_a_single_tree_respects_its_limits(training, rows, points):
 def test_honest_leaves_hold_only_rows_that_chose_no_split(training, points):
     in_second_half = "draw < 0"
     encoded = training.encoded(["y"]).selectExpr(
-        "* EXCEPT (targets)", f"array(targets[0], IF({in_second_half}, 5 * x[1], targets[0]), 1D) AS targets"
+        "* EXCEPT (targets)",
+        "0 AS lane",
+        f"array(targets[0], IF({in_second_half}, 5 * x[1], targets[0]), 1D) AS targets",
     )
     nursery = Nursery(encoded, training.space.edges, training.space.max_bins, training.partitions)
     everywhere, offered = np.ones((training.folds, 2), bool), np.tile(np.arange(5), (2, 1))
@@ -112,6 +114,14 @@ def test_honest_leaves_hold_only_rows_that_chose_no_split(training, points):
     )
 
 
+def test_a_forest_is_the_same_whether_tasks_share_out_rows_or_trees(training, points, monkeypatch):
+    regressions = [Regression(HonestForest(trees=5, max_depth=2), "y")]
+    (by_trees,) = HonestForest.fit_all(training, regressions)
+    monkeypatch.setattr("liftscope.learning.forests.ROWS_WORTH_A_HISTOGRAM", 1)
+    (by_rows,) = HonestForest.fit_all(training, regressions)
+    assert by_trees.predict(points) == pytest.approx(by_rows.predict(points))
+
+
 def test_tuned_parameters_override_fixed_ones():
     assert BoostedTrees(trees=7, max_depth=2).tuned({"max_depth": 5}) == BoostedTrees(trees=7, max_depth=5)
     with pytest.raises(ValueError, match="num_leaves"):
