@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -107,8 +107,11 @@ class BoostedTrees(BaseLearner):
             checkpointInterval=4,
         )
         features = array_to_vector(inputs).alias("features", metadata=metadata)
-        model = estimator.fit(rows.select(features, "label", "weight"))
+        examples = rows.select(features, "label", "weight")
+        model = estimator.fit(examples)
         trees = export_trees(model, self.max_depth)
+        if not regression.probability:
+            trees = replace(trees, gains=_realised_gains(model, examples))
         if regression.with_treatment:
             parts = [_with_last_feature_fixed(trees, group) for group in range(training.groups)]
         else:
@@ -141,6 +144,18 @@ def export_trees(model: GBTRegressionModel | GBTClassificationModel, depth: int)
     return Trees(feature, right_bins, leaves, model.featureImportances.toArray())
 
 
+def _realised_gains(model: GBTRegressionModel, examples: DataFrame) -> np.ndarray:
+    """Each feature's part in the fall of the training error.
+
+    MLlib's own importances add up gains on different scales: its first tree counts in full and
+    takes most of the signal, while later ones fit doubled residuals and are then shrunk.
+    """
+    mean, mean_square = (f"sum(weight * {value}) / sum(weight)" for value in ("label", "label * label"))
+    (variance,) = examples.selectExpr(f"{mean_square} - pow({mean}, 2)").first()
+    falls = np.maximum(-np.diff([variance, *model.evaluateEachIteration(examples, "squared")]), 0)
+    return sum(fall * tree.featureImportances.toArray() for fall, tree in zip(falls, model.trees))
+
+
 def _attributes(space: FeatureSpace, with_treatment: bool, n_rows: int) -> dict:
     """Mark the categories as such; MLlib can only do that with at least as many rows as levels."""
     nominal = [

@@ -64,6 +64,12 @@ def test_exported_boosted_trees_predict_like_mllib(spark, rows, points):
     assert Logistic([export_trees(model, 4)]).predict(points)[:, 0] == pytest.approx(expected, abs=1e-12)
 
 
+def test_boosted_gains_add_up_to_the_explained_variance(training, rows, points):
+    (model,) = training.fit([Regression(BoostedTrees(trees=4, max_depth=1), "y")])
+    explained = rows.y.var(ddof=0) - ((rows.y - model.predict(points)[:, 0]) ** 2).mean()
+    assert model.split_gains().sum() == pytest.approx(explained)
+
+
 @pytest.mark.parametrize("learner", [Additive(), BoostedTrees(4, 4, 0.5), HonestForest(20, 3, feature_share=1.0)])
 def test_a_model_with_the_treatment_has_an_output_per_group_and_survives_json(training, rows, points, learner):
     (model,) = training.fit([Regression(learner, "y", with_treatment=True)])
