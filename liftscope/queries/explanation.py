@@ -11,13 +11,13 @@ from liftscope.learning.estimator import EffectEstimator, EffectModel
 from liftscope.operators import segments
 from liftscope.operators.sampling import with_row_keys
 from liftscope.plans import explain
-from liftscope.queries.estimation import masked_study
 from liftscope.queries.scoring import study_bundle
 from liftscope.queries.tables import (
     GROUPS,
     STUDY_CATEGORIES,
     STUDY_FEATURES,
     STUDY_NUMBERS,
+    masked_study,
     outputs,
     stored,
     study,
