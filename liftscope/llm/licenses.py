@@ -45,7 +45,7 @@ def scan_licenses(docs: DataFrame, signatures: Sequence[Signature] = SIGNATURES)
 
     in_words = matches("joined", "rule.regex", width="octet_length({0}) - octet_length(replace({0}, ' ', ''))")
     labelled = """named_struct('label', rule.label, 'confidence', rule.confidence, 'priority', rule.priority,
-        'base', rule.base, 'start', m.start, 'stop', m.stop)"""
+        'base', rule.base, 'start', m.start, 'stop', m.stop + 1)"""
     scan = let(
         f"""named_struct('n_words', CAST(size(words) AS BIGINT), 'detections', {_resolved('found')},
             'base_matches', filter(found, m -> m.base))""",
