@@ -25,9 +25,10 @@ from liftscope.llm.spans import CUT, let, matches, outermost, running
 
 # A labeler's prior accuracy is worth this many votes.
 PRIOR_VOTES = 20
+_PRIOR = np.array(list(PRIOR_ACCURACY.values()))
 
-# Below one half, so that no span counts as personal on its kind alone or on a tied vote.
-MAX_PREVALENCE = 0.4
+# Above one half, so that no span counts as personal without a vote or on a tie.
+MIN_SCORE = 0.6
 MAX_EM_STEPS = 500
 PENALTY = 1.0
 
@@ -57,28 +58,27 @@ def fit_span_classifier(docs: DataFrame) -> SpanClassifier:
         cells = [(count, 1, *features) for name, features, count in table if name == kind.name]
         cells = np.array(cells, np.float64).reshape(-1, 2 + len(PRIOR_ACCURACY) + len(LOOKS))
         counts, features = cells[:, 0], cells[:, 1:]
-        accuracy, prevalence = estimate_reliabilities(features[:, 1 : 1 + len(PRIOR_ACCURACY)], counts)
-        by_votes = np.concatenate([[logit(prevalence)], logit(accuracy), np.zeros(len(LOOKS))])
-        by_prior = np.concatenate([logit(np.array([MAX_PREVALENCE, *PRIOR_ACCURACY.values()])), np.zeros(len(LOOKS))])
+        accuracy = estimate_reliabilities(features[:, 1 : 1 + len(PRIOR_ACCURACY)], counts)
+        by_votes, by_prior = (np.pad(logit(one), (1, len(LOOKS))) for one in (accuracy, _PRIOR))
         accuracies[kind.name] = dict(zip(PRIOR_ACCURACY, accuracy.tolist()))
         weights[kind.name] = fit_logistic(features, sigmoid(features @ by_votes), by_prior, PENALTY, counts)
     return SpanClassifier(accuracies, weights)
 
 
-def estimate_reliabilities(votes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, float]:
-    """Each labeler's accuracy, and the share of true spans, from how often each row of votes occurs."""
-    prior = np.array(list(PRIOR_ACCURACY.values()))
-    accuracy, prevalence = prior, MAX_PREVALENCE
+def estimate_reliabilities(votes: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Each labeler's accuracy, from how often each row of votes occurs.
+
+    Both classes start at even odds, so that only agreement between labelers moves an accuracy. With a
+    learned share of true spans, the rare votes for a kind could all be explained away as errors.
+    """
+    accuracy = _PRIOR
     for _ in range(MAX_EM_STEPS):
-        personal = sigmoid(logit(prevalence) + votes @ logit(accuracy))
+        personal, before = sigmoid(votes @ logit(accuracy)), accuracy
         right = (counts * personal) @ (votes > 0) + (counts * (1 - personal)) @ (votes < 0)
-        before = np.append(accuracy, prevalence)
-        accuracy = np.maximum((right + PRIOR_VOTES * prior) / (counts @ np.abs(votes) + PRIOR_VOTES), 0.5)
-        share = (counts @ personal + PRIOR_VOTES * MAX_PREVALENCE) / (counts.sum() + PRIOR_VOTES)
-        prevalence = min(float(share), MAX_PREVALENCE)
-        if np.abs(np.append(accuracy, prevalence) - before).max() < 1e-9:
+        accuracy = np.maximum((right + PRIOR_VOTES * _PRIOR) / (counts @ np.abs(votes) + PRIOR_VOTES), 0.5)
+        if np.abs(accuracy - before).max() < 1e-9:
             break
-    return accuracy, prevalence
+    return accuracy
 
 
 def find_personal_data(docs: DataFrame, classifier: SpanClassifier) -> DataFrame:
@@ -86,7 +86,7 @@ def find_personal_data(docs: DataFrame, classifier: SpanClassifier) -> DataFrame
 
     Spans are ordered by start, in code points with an exclusive stop. Base spans, the well-formed email
     and IPv4 addresses, card and international phone numbers, always stay. The classifier adds the
-    candidates that it scores above one half, unless they lie within another span.
+    candidates that it scores above :data:`MIN_SCORE`, unless they lie within another span.
 
     Texts of any length are searched whole; a null or empty one has no spans. Repeated rows and null ids
     each get their row, and an empty table gives an empty result.
@@ -144,5 +144,5 @@ def _spans(classifier: SpanClassifier) -> str:
         log_odds = " + ".join([constant, *(f"{weight} * c.features[{i}]" for i, weight in enumerate(weights))])
         scored = f"""named_struct('kind', c.kind, 'start', c.start, 'stop', c.stop, 'base', false,
             'score', 1 / (1 + exp(-({log_odds}))))"""
-        found.append(f"filter(transform({_candidates(kind)}, c -> {scored}), c -> c.score > 0.5)")
+        found.append(f"filter(transform({_candidates(kind)}, c -> {scored}), c -> c.score > {MIN_SCORE})")
     return _over_content(outermost(f"flatten({array(found)})", "IF(span.base, -2, -span.score)", "span.base"))
