@@ -36,6 +36,9 @@ MIN_STRENGTH, MAX_STRENGTH = 1.0, 1e9
 # No site is so good or so bad that a text's own evidence stops mattering.
 MIN_PRIOR = 0.01
 
+# The least part of an observation that a text score counts as.
+MIN_WORTH = 0.05
+
 
 @dataclass(frozen=True)
 class QualityClassifier:
@@ -97,29 +100,35 @@ def combine_with_sites(rows: DataFrame, base_rate: float) -> DataFrame:
     ``text_score`` rests on the text alone. ``host_posterior`` and ``path_posterior`` rest on the text
     scores of all *other* documents there, so that no text vouches for itself. ``score`` is the path's
     posterior updated by the evidence. Sites are totalled map-side, so a hot one costs nothing extra.
+
+    A text score is a weaker witness than a label: it moves only part of the way from the base rate to
+    the truth. Each document counts as that part of an observation, which undoes the pull.
     """
     rows = derive(rows, text_score=_updated(double(base_rate)))
-    sums = named(n="count(*)", good="sum(text_score)")
+    doubt = rows.selectExpr("coalesce(avg(text_score * (1 - text_score)), 0D)").first()[0]
+    worth = max(1 - doubt / (base_rate * (1 - base_rate)), MIN_WORTH)
+    own_n, own_good = double(worth), f"(text_score - {double((1 - worth) * base_rate)})"
+
+    sums = named(n=f"count(*) * {own_n}", good=f"sum({own_good})")
     paths = materialize(rows.groupBy(F.struct("host").alias("host_key"), "path").agg(*sums))
     hosts = materialize(paths.groupBy("host_key").agg(*_pooled_sums()))
     corpus = hosts.agg(*_pooled_sums())
-    rate = corpus.selectExpr("coalesce((good + 1) / (n + 2), 0.5D)").first()[0]
+    rate = double(corpus.selectExpr(f"(good + {double(base_rate)}) / (n + 1)").first()[0])
     host_strength, path_strength = double(_prior_strength(corpus)), double(_prior_strength(hosts))
-
     sites = attach(paths, hosts.selectExpr("host_key", "n AS host_n", "good AS host_good"), ["host_key"])
     sites = sites.selectExpr("struct(host_key.host, path) AS site", "n", "good", "host_n", "host_good")
 
     def shrunk(good: str, n: str, parent: str, strength: str) -> str:
-        return f"({good} + {strength} * {parent}) / ({n} + {strength})"
+        return _clipped(f"({good} + {strength} * {parent}) / ({n} + {strength})")
 
     return derive(
         attach(derive(rows, site="struct(host, path)"), sites, ["site"]),
-        host_posterior=shrunk("host_good - text_score", "host_n - 1", double(rate), host_strength),
-        other_paths=shrunk("host_good - good", "host_n - n", double(rate), host_strength),
+        host_posterior=shrunk(f"host_good - {own_good}", f"host_n - {own_n}", rate, host_strength),
+        other_paths=shrunk("host_good - good", "host_n - n", rate, host_strength),
         # Doubt about the host and the spread of paths around it add up.
         strength=f"1 / (1 / (host_n - n + {host_strength}) + 1 / {path_strength})",
-        path_posterior=shrunk("good - text_score", "n - 1", "other_paths", "strength"),
-        score=_updated(f"least(greatest(path_posterior, {double(MIN_PRIOR)}), {double(1 - MIN_PRIOR)})"),
+        path_posterior=shrunk(f"good - {own_good}", f"n - {own_n}", "other_paths", "strength"),
+        score=_updated("path_posterior"),
     ).select(*rows.columns, "host_posterior", "path_posterior", "score")
 
 
@@ -133,6 +142,10 @@ def _updated(prior: str) -> str:
     return f"1 / (1 + exp(-evidence) * (1 - {prior}) / {prior})"
 
 
+def _clipped(rate: str) -> str:
+    return f"least(greatest({rate}, {double(MIN_PRIOR)}), {double(1 - MIN_PRIOR)})"
+
+
 def _pooled_sums() -> list[Column]:
     """A parent's totals over its sites, with the sums that tell how much those sites differ."""
     return named(
@@ -142,12 +155,12 @@ def _pooled_sums() -> list[Column]:
 
 def _prior_strength(parents: DataFrame) -> float:
     """The size of the beta prior that explains the spread of sites around their parents (Kleinman 1973)."""
-    variance = "good / n * (1 - good / n)"
+    variance = "{0} * (1 - {0})".format(_clipped("good / n"))
     excess, scale = parents.selectExpr(
         f"sum(good_squared - good * good / n - {variance} * (sites - 1))",
         f"sum({variance} * (n - n_squared / n - (sites - 1)))",
     ).first()
-    if not scale or excess <= 0:
+    if scale is None or min(scale, excess) <= 0:
         return MAX_STRENGTH
     return min(max(scale / excess - 1, MIN_STRENGTH), MAX_STRENGTH)
 
