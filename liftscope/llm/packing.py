@@ -2,7 +2,7 @@
 
 A document is cut only if it is longer than a sequence. The pieces are dealt at random into shards of
 bounded size, so that a hot source or a large group of copies is shared by all tasks. Within a shard
-they are placed longest first, each into the fullest bin that has room and no conflict with it.
+the long and much-conflicted ones go first, each into the fullest bin that has room and no conflict with it.
 """
 
 from __future__ import annotations
@@ -45,7 +45,7 @@ def pack_documents(
     of a document lie at ``offset`` in the bin ``bin_id``. The result does not depend on storage order.
 
     A null source or cluster conflicts with nothing. A document without tokens (0, negative or null) has
-    one row with a null bin. Repeated rows are all packed, numbered by ``copy``; pieces of equal length
+    one row with a null bin. Repeated rows are all packed, numbered by ``copy``; equally hard pieces
     are taken by id, null last. An empty table gives no rows.
     """
     if min(capacity, shard_pieces, 1 if max_per_source is None else max_per_source) < 1:
@@ -63,9 +63,9 @@ def pack_documents(
     ).select("shard", *PIECE)
 
     def pack_shard(shard: pa.Table) -> pa.Table:
-        shard = shard.sort_by([("length", "descending"), *((name, "ascending") for name in PIECE)])
-        columns = (shard[name].to_pylist() for name in ("length", "source", "cluster"))
-        bins, offsets = zip(*best_fit(*columns, capacity, max_per_source))
+        shard = shard.sort_by([(name, "ascending") for name in PIECE])
+        shard = shard.take(_hardest_first(*_traits(shard), capacity, max_per_source))
+        bins, offsets = zip(*best_fit(*_traits(shard), capacity, max_per_source))
         placed = shard.append_column("bin", pa.array(bins, pa.int64()))
         return placed.append_column("offset", pa.array(offsets, pa.int64()))
 
@@ -104,6 +104,33 @@ def best_fit(
             insort(open_bins, Bin(chosen.room - length, chosen.number, tally, chosen.clusters | cluster_bit))
 
 
+def _traits(shard: pa.Table) -> list[list]:
+    return [shard[name].to_pylist() for name in ("length", "source", "cluster")]
+
+
+def _hardest_first(
+    lengths: Sequence[int],
+    sources: Sequence[Hashable],
+    clusters: Sequence[Hashable],
+    capacity: int,
+    max_per_source: int | None,
+) -> list[int]:
+    """An order by a piece's share of a bin plus the share of all bins that its source or cluster needs.
+
+    By length alone, short pieces with many conflicts would find only closed bins (Muritiba et al. 2010).
+    """
+    partial = [piece for piece, length in enumerate(lengths) if 0 < length < capacity]
+    by_source, by_cluster = (Counter(values[piece] for piece in partial) for values in (sources, clusters))
+    by_source[None] = by_cluster[None] = 0
+    n_bins = max(1, sum(lengths[piece] for piece in partial) / capacity)
+
+    def hardness(piece: int) -> float:
+        needed = max(1, by_source[sources[piece]] / (max_per_source or math.inf), by_cluster[clusters[piece]])
+        return lengths[piece] / capacity + needed / n_bins
+
+    return sorted(range(len(lengths)), key=hardness, reverse=True)
+
+
 def _bit_fields(values: Sequence[Hashable], width: int) -> dict[Hashable, int]:
     """The lowest bit of a field of ``width`` bits for each value that is frequent enough to overfill it."""
     frequent = (value for value, count in Counter(values).items() if count > width and value is not None)
