@@ -20,10 +20,8 @@ RUN_BYTES = 1 << 20
 def over_texts(compute: Callable[[pa.Array], pa.Array], text: Column | str, result_type: str) -> Column:
     """A column that ``compute`` derives from runs of whole texts; a null text counts as empty."""
 
-    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            for run in text_runs(texts):
-                yield compute(texts[run])
+    def apply(texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays([compute(texts[run]) for run in text_runs(texts)])
 
     return F.arrow_udf(apply, result_type)(F.coalesce(text, F.lit("")))
 
