@@ -11,16 +11,19 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from liftscope.functions.sql import array, as_rows, derive, double, named, quoted, text
-from liftscope.functions.values import is_flag, is_number, is_text, level_label, level_text, to_double
+from liftscope.functions.values import MISSING_LABEL, is_flag, is_number, is_text, level_label, level_text, to_double
 from liftscope.operators.ordering import running_totals
 from liftscope.operators.quantiles import exact_quantiles
 from liftscope.operators.schema import conform
-from liftscope.runtime import concurrently, hold, join_held, local_table, materialize
+from liftscope.runtime import MAX_BROADCAST_BYTES, concurrently, hold, join_held, local_table, materialize
 from liftscope.sources.outputs import Folder
 
 FILL_METHODS = ("median", "mean", "zero", "mode", "max")
 UNSEEN_CODE = -1
-CODES_SCHEMA = "feature STRING, level STRING, code INT"
+CODES_SCHEMA = "feature STRING, level STRING, code INT, n_rows BIGINT"
+
+# How many of a large code table's levels a stream gets by broadcast.
+FREQUENT_LEVELS = 10_000
 
 FillValues = Mapping[str, float | None]
 
@@ -56,7 +59,7 @@ def filled_columns(schema: T.StructType, fills: FillValues) -> dict[str, str]:
 
 
 def category_codes(rows: DataFrame, columns: Sequence[str], order: Sequence[str] = ("row_id",)) -> DataFrame:
-    """``(feature, level, code)``, with codes from 0 in order of first appearance; missing is a level too.
+    """``(feature, level, code, n_rows)``, with codes from 0 in order of first appearance; missing is a level too.
 
     The levels stay a distributed table, so a column may have as many as it has rows.
     """
@@ -67,9 +70,9 @@ def category_codes(rows: DataFrame, columns: Sequence[str], order: Sequence[str]
     )
     position = order[0] if len(order) == 1 else f"struct({', '.join(order)})"
     appearances = rows.select(*named(position=position), levels)
-    firsts = materialize(appearances.groupBy("feature", "level").agg(*named(position="min(position)")))
-    ranked = running_totals(firsts, ["feature"], ["position"], {"rank_no": "1L"})
-    return hold(ranked.selectExpr("feature", "level", "CAST(rank_no - 1 AS INT) AS code"), long_text=True)
+    firsts = appearances.groupBy("feature", "level").agg(*named(position="min(position)", n_rows="count(*)"))
+    ranked = running_totals(materialize(firsts), ["feature"], ["position"], {"rank_no": "1L"})
+    return hold(ranked.selectExpr("feature", "level", "CAST(rank_no - 1 AS INT) AS code", "n_rows"))
 
 
 @dataclass(frozen=True)
@@ -128,11 +131,14 @@ class Preprocessor:
     def with_code(self, rows: DataFrame, feature: str, output: str) -> DataFrame:
         """Add the code of a conformed categorical column as ``output``; null for an unseen level."""
         label = level_label("level", T.StringType())
-        codes = self.codes.where(f"feature = {text(feature)}").select(*named(**{"_level": label, output: "code"}))
+        levels = self.codes.where(f"feature = {text(feature)}")
+        codes = levels.select(*named(**{"_level": label, output: "code"}))
         labelled = derive(rows, _level=level_label(quoted(feature), self.schema[feature].dataType))
         if self.codes.isLocal():
             return labelled.join(F.broadcast(codes), "_level", "left").drop("_level")
-        return join_held(labelled, hold(codes, long_text=True), ["_level"], "left").drop("_level")
+        if rows.isStreaming:
+            return _with_streamed_code(labelled, derive(levels, _level=label), output)
+        return join_held(labelled, hold(codes), ["_level"], "left").drop("_level")
 
     def save(self, folder: Folder) -> None:
         folder.write_table("codes", self.codes)
@@ -143,10 +149,26 @@ class Preprocessor:
     @classmethod
     def load(cls, folder: Folder) -> Preprocessor:
         columns = folder.read_json("columns")
-        codes = hold(folder.spark.read.schema(CODES_SCHEMA).parquet(folder.path_of("codes")), long_text=True)
+        codes = hold(folder.spark.read.schema(CODES_SCHEMA).parquet(folder.path_of("codes")))
         return cls(T.StructType.fromJson(columns["schema"]), columns["categorical"], codes, columns["fills"])
 
 
+def _with_streamed_code(rows: DataFrame, levels: DataFrame, output: str) -> DataFrame:
+    """Code a stream, which cannot be stored and salted, by a large table of levels.
+
+    Missing and frequent levels are coded by a bounded broadcast, and their rows pass through the join
+    with all other levels under keys of their own.
+    """
+    short = levels.where(f"octet_length(level) <= {MAX_BROADCAST_BYTES // FREQUENT_LEVELS}")
+    frequent = short.orderBy(F.desc("n_rows"), "code").limit(FREQUENT_LEVELS).select("_level", "code")
+    missing = levels.where("level IS NULL").selectExpr(f"'{MISSING_LABEL}'", "max(code)")
+    known = materialize(frequent.union(missing).selectExpr("_level", "struct(code) AS _known"))
+    marked = rows.join(F.broadcast(known), "_level", "left")
+    spread = derive(marked, _level="IF(_known IS NULL, _level, STRING(xxhash64(to_json(struct(*)))))")
+    joined = spread.join(levels.selectExpr("_level", "code AS _other"), "_level", "left")
+    return derive(joined, **{output: "coalesce(_known.code, _other)"}).drop("_level", "_known", "_other")
+
+
 def check_feature_type(field: T.StructField) -> T.DataType:
     """The type of a column that can serve as a feature: a number, a flag or text."""
     if not (is_number(field.dataType) or is_flag(field.dataType) or is_text(field.dataType)):

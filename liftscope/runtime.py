@@ -55,24 +55,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def hold(summary: DataFrame, *, long_text: bool = False) -> DataFrame:
-    """Compute a table that is usually small once: in memory if it fits the bounds, else checkpointed.
-
-    A limit on rows does not bound ``long_text``, whose bytes are therefore measured on the cluster first.
-    """
+def hold(summary: DataFrame) -> DataFrame:
+    """Compute a table once and measure it on the cluster: it comes into memory only if it fits the bounds."""
     if summary.isLocal():
         return summary
-    spark = summary.sparkSession
+    spark, stored = summary.sparkSession, materialize(summary)
     max_rows = int(spark.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
-    if long_text:
-        summary = materialize(summary)
-        n_rows, n_bytes = summary.selectExpr("count(*)", "sum(octet_length(to_json(struct(*))))").first()
-        if n_rows > max_rows or (n_bytes or 0) > MAX_BROADCAST_BYTES:
-            return summary
-    head = summary.limit(max_rows + 1).toArrow()
-    if head.num_rows > max_rows or head.nbytes > MAX_BROADCAST_BYTES:
-        return summary if long_text else materialize(summary)
-    return spark.createDataFrame(head, summary.schema)
+    sizes = stored.selectExpr("octet_length(to_json(struct(*))) AS size").limit(max_rows + 1)
+    n_rows, n_bytes = sizes.selectExpr("count(*)", "coalesce(sum(size), 0)").first()
+    if n_rows > max_rows or n_bytes > MAX_BROADCAST_BYTES:
+        return stored
+    return spark.createDataFrame(stored.toArrow(), summary.schema)
 
 
 def broadcast_if_small(held: DataFrame) -> DataFrame:
@@ -93,7 +86,7 @@ def attach(rows: DataFrame, summary: DataFrame, on: Sequence[str], how: str = "i
 
 def join_held(rows: DataFrame, held: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """:func:`attach` for a table whose size :func:`hold` has already checked."""
-    if held.isLocal() or rows.isStreaming:
+    if held.isLocal():
         return rows.join(broadcast_if_small(held), list(on), how)
     # A stored serial number spreads even exact copies, and stays the same when a task is retried.
     numbered = materialize(rows.withColumn("_serial", F.monotonically_increasing_id()))

@@ -63,7 +63,7 @@ class DelimitedFiles:
     def __init__(self, lines: DataFrame, delimiter: str = ","):
         first_lines = lines.groupBy("file_name").agg(*named(line="min(IF(line_no = 0, nullif(line_text, ''), NULL))"))
         header = f"coalesce({split_record('line', delimiter)}, array())"
-        self.headers = hold(first_lines.select("file_name", *named(header=header)), long_text=True)
+        self.headers = hold(first_lines.select("file_name", *named(header=header)))
         body = join_held(lines.where("line_no != 0 AND line_text != ''"), self.headers, ["file_name"])
         self.records = derive(
             body,
