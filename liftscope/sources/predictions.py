@@ -13,7 +13,7 @@ from liftscope.functions.values import is_floating
 from liftscope.operators.quantiles import order_statistics
 from liftscope.runtime import attach, concurrently
 from liftscope.settings import require
-from liftscope.sources.outputs import Folder
+from liftscope.sources.outputs import Folder, latest, publishing
 
 EXPORT_FORMATS = ("csv", "parquet")
 SIGNIFICANT_DIGITS = 10
@@ -33,9 +33,10 @@ _OUTPUT_NAME = "left(regexp_replace(model, '[^A-Za-z0-9_]', '_'), 60) || '-' ||
 def export_predictions(
     predictions: DataFrame, folder: Folder, formats: Sequence[str] = EXPORT_FORMATS, max_rows: int | None = None
 ) -> None:
-    """Write ``<folder>/<format>/output=<model>``, optionally only each model's first rows by ``row_id``.
+    """Publish ``<format>/output=<model>`` as the folder's latest version, optionally only each model's first rows.
 
-    Text holds ten significant digits and leaves NaN empty; Parquet is unrounded. The exact model name is a column.
+    Exporting again replaces what readers see. Text holds ten significant digits and leaves NaN empty;
+    Parquet is unrounded. The exact model name is a column.
     """
     require(set(formats) <= set(EXPORT_FORMATS), f"Export formats must be among {EXPORT_FORMATS}, not {formats}")
     if max_rows is not None:
@@ -45,14 +46,15 @@ def export_predictions(
     rows = derive(predictions, output=_OUTPUT_NAME)
     floats = {field.name: _rounded(quoted(field.name)) for field in rows.schema if is_floating(field.dataType)}
     writers = {"csv": derive(rows, **floats).write.options(**_CSV_OPTIONS), "parquet": rows.write}
-    writes = [partial(writers[name].save, folder.path_of(name), name, partitionBy="output") for name in formats]
-    concurrently(folder.spark, writes)
+    with publishing(folder.spark, folder.path) as version:
+        writes = [partial(writers[name].save, version.path_of(name), name, partitionBy="output") for name in formats]
+        concurrently(folder.spark, writes)
 
 
 def read_exported_text(folder: Folder, schema: T.StructType) -> DataFrame:
-    """The rows of an export's text files."""
+    """The rows of the text files of the latest export to a folder."""
     reader = folder.spark.read.options(**_CSV_OPTIONS, multiLine=True, recursiveFileLookup=True)
-    return derive(reader.csv(folder.path_of("csv"), schema), model="coalesce(model, '')")
+    return derive(reader.csv(latest(folder.spark, folder.path).path_of("csv"), schema), model="coalesce(model, '')")
 
 
 def _rounded(value: str) -> str:

@@ -40,6 +40,32 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    file_system, location = _locate(spark, path)
+    return file_system.isFile(location)
+
+
+def first_line(spark: SparkSession, path: str) -> bytes:
+    file_system, location = _locate(spark, path)
+    reader = spark._jvm.org.apache.hadoop.util.LineReader(file_system.open(location))
+    try:
+        reader.readLine(line := spark._jvm.org.apache.hadoop.io.Text())
+        return bytes(line.copyBytes())
+    finally:
+        reader.close()
+
+
+def parquet_schema(spark: SparkSession, path: str) -> str:
+    """The schema in a Parquet file's footer, as text; unlike Spark's inference, reading it starts no job."""
+    file_system, location = _locate(spark, path)
+    parquet = spark._jvm.org.apache.parquet.hadoop
+    reader = parquet.ParquetFileReader.open(parquet.util.HadoopInputFile.fromPath(location, file_system.getConf()))
+    try:
+        return reader.getFileMetaData().getSchema().toString()
+    finally:
+        reader.close()
+
+
 def read_json(spark: SparkSession, path: str) -> Any:
     return json.loads(read_text(spark, path))
 
@@ -67,6 +93,12 @@ def update_json(spark: SparkSession, path: str, document: Any) -> None:
     context.rename(_hadoop(spark, "Path")(draft), location, options)
 
 
+def remove(spark: SparkSession, folder: str) -> None:
+    """Delete a folder that the running job has made itself."""
+    file_system, location = _locate(spark, folder)
+    file_system.delete(location, True)
+
+
 def _hadoop(spark: SparkSession, name: str) -> JavaClass:
     return getattr(spark._jvm, f"org.apache.hadoop.fs.{name}")
 

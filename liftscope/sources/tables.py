@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 from pathlib import PurePosixPath
@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from liftscope.functions.sql import derive, quoted
 from liftscope.operators.schema import common_schema, conform, find_field
-from liftscope.runtime import concurrently
+from liftscope.runtime import attach, concurrently, local_table
 from liftscope.settings import Settings, require
+from liftscope.sources import storage
 from liftscope.sources.delimited import UNNAMED_PREFIX
 from liftscope.sources.positions import FILE_BLOCK, number_in_file_order
 from liftscope.sources.sas import read_sas
@@ -25,11 +26,15 @@ POSITION_BITS = 42
 
 @dataclass(frozen=True)
 class ReadOptions(Settings):
-    """How delivered files are read. ``csv_schema``, in DDL, saves the pass that infers the types."""
+    """How delivered files are read. ``csv_schema``, in DDL, saves the pass that infers the types.
+
+    A record that does not fit its header or schema fails the read, unless ``lenient`` fills it with nulls.
+    """
 
     delimiter: str = ","
     encoding: str = "utf-8"
     csv_schema: str | None = None
+    lenient: bool = False
 
 
 def file_format(path: str) -> str:
@@ -41,22 +46,9 @@ def file_format(path: str) -> str:
 
 def scan(spark: SparkSession, path: str, options: ReadOptions = ReadOptions()) -> DataFrame:
     """The rows of a file, or of a folder of part files; an unnamed first CSV column is their ``row_id``."""
-    kind = file_format(path)
-    if kind == "parquet":
-        return spark.read.parquet(path)
-    if kind == "sas":
+    if file_format(path) == "sas":
         return read_sas(spark, [path], options.encoding).drop("file_index").withColumnRenamed("record_no", "row_id")
-    rows = spark.read.csv(
-        path,
-        schema=options.csv_schema,
-        inferSchema=options.csv_schema is None,
-        header=True,
-        sep=options.delimiter,
-        encoding=options.encoding,
-        escape='"',
-    )
-    first = next(iter(rows.columns), "")
-    return rows.withColumnRenamed(first, "row_id") if first == "_c0" or first.startswith(UNNAMED_PREFIX) else rows
+    return _scan_alike(spark, [path], options)
 
 
 def read_table(spark: SparkSession, path: str, options: ReadOptions = ReadOptions()) -> DataFrame:
@@ -71,20 +63,63 @@ def read_sources(
     """Stack files by column name, tagged with ``file_index`` and a ``row_id`` that follows the input order.
 
     Names ignore case. Every file must have the ``required`` columns. Any other column that a file
-    lacks is null there, and one whose types conflict becomes text.
+    lacks is null there, and one whose types conflict becomes text. Files with the same header or schema
+    share one scan, so the number of jobs does not grow with the number of files.
     """
     require(paths, "No input files are given.")
+    alike: dict[tuple, dict[int, str]] = {}
+    for index, layout in enumerate(concurrently(spark, [partial(_layout, spark, path) for path in paths])):
+        alike.setdefault(layout, {})[index] = paths[index]
+    scans = concurrently(spark, [partial(_tagged_scan, spark, files, options, required) for files in alike.values()])
+    schema = common_schema([rows.drop("_file", "_block").schema for rows in scans])
+    stacked = reduce(DataFrame.union, (conform(rows, schema, ["_file", "_block"]) for rows in scans))
+    return number_in_file_order(stacked, "_file", "_position").selectExpr(
+        f"shiftleft(BIGINT(_file), {POSITION_BITS}) + _position AS row_id",
+        *("_file AS file_index" if name == "file_index" else quoted(name) for name in schema.names),
+    )
 
-    def read_one(index: int) -> DataFrame:
-        rows = scan(spark, paths[index], options)
-        absent = [name for name in required if not find_field(rows.schema, name)]
-        require(not absent, f"{paths[index]} lacks the columns {absent}")
-        rows = _with_position(rows, paths[index])
-        return derive(rows, row_id=f"shiftleft({index}L, {POSITION_BITS}) + row_id", file_index=str(index))
 
-    files = concurrently(spark, [partial(read_one, index) for index in range(len(paths))])
-    schema = common_schema([rows.schema for rows in files])
-    return reduce(DataFrame.union, (conform(rows, schema) for rows in files))
+def _layout(spark: SparkSession, path: str) -> tuple:
+    """Equal for files that one scan can read. A folder, a pattern or a SAS file stands alone."""
+    kind = file_format(path)
+    if kind == "sas" or not storage.is_file(spark, path):
+        return (path,)
+    return kind, (storage.parquet_schema if kind == "parquet" else storage.first_line)(spark, path)
+
+
+def _tagged_scan(
+    spark: SparkSession, files: Mapping[int, str], options: ReadOptions, required: Sequence[str]
+) -> DataFrame:
+    """The rows of files with one layout, with the index of their ``_file`` and their ``_block`` in it."""
+    first, *others = paths = list(dict.fromkeys(files.values()))
+    is_sas = file_format(first) == "sas"
+    rows = scan(spark, first, options) if is_sas else _scan_alike(spark, paths, options)
+    absent = [name for name in required if not find_field(rows.schema, name)]
+    require(not absent, f"{first} lacks the columns {absent}")
+    block = "struct('' AS file_path, 0L AS file_block_start)" if is_sas else FILE_BLOCK
+    rows = derive(rows, _block=block, file_index="0").drop("row_id")
+    if not others:
+        return rows.selectExpr("*", f"explode(array({', '.join(map(str, files))})) AS _file")
+    uris = ((index, storage.qualified(spark, path).replace(":///", ":/")) for index, path in files.items())
+    located = derive(rows, _uri="replace(_block.file_path, ':///', ':/')")
+    return attach(located, local_table(spark, uris, "_file INT, _uri STRING"), ["_uri"]).drop("_uri")
+
+
+def _scan_alike(spark: SparkSession, paths: Sequence[str], options: ReadOptions) -> DataFrame:
+    if file_format(paths[0]) == "parquet":
+        return spark.read.parquet(*paths)
+    rows = spark.read.csv(
+        list(paths),
+        schema=options.csv_schema,
+        inferSchema=options.csv_schema is None,
+        header=True,
+        sep=options.delimiter,
+        encoding=options.encoding,
+        escape='"',
+        mode="PERMISSIVE" if options.lenient else "FAILFAST",
+    )
+    first = next(iter(rows.columns), "")
+    return rows.withColumnRenamed(first, "row_id") if first == "_c0" or first.startswith(UNNAMED_PREFIX) else rows
 
 
 def _with_position(rows: DataFrame, path: str) -> DataFrame:

@@ -6,6 +6,8 @@ row counts however late it comes.
 
 from __future__ import annotations
 
+from collections import deque
+
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -13,6 +15,8 @@ from pyspark.sql.streaming import StreamingQuery
 from liftscope.functions.sql import as_rows, derive, named, quoted, text
 from liftscope.operators.preprocessing import Preprocessor
 from liftscope.operators.schema import conform, fit_checks
+from liftscope.settings import require
+from liftscope.sources import storage
 from liftscope.sources.outputs import publishing
 from liftscope.streaming.files import checkpointed
 
@@ -50,12 +54,21 @@ def watch_schema(
     output: str,
     state: str,
     interval: str | None = None,
+    keep_reports: int = 24,
 ) -> StreamingQuery:
-    """Publish the whole ``report`` after each batch; a replayed batch publishes the same totals again."""
+    """Publish the whole ``report`` after each batch; a replayed batch publishes the same totals again.
+
+    Of the versions that this run of the stream has published, the last ``keep_reports`` stay.
+    """
+    require(keep_reports >= 1, "keep_reports must be positive")
+    published: deque[str] = deque()
 
     def publish(report: DataFrame, _: int) -> None:
         with publishing(report.sparkSession, output) as folder:
             folder.write_table("report", report)
+        published.append(folder.path)
+        if len(published) > keep_reports:
+            storage.remove(report.sparkSession, published.popleft())
 
     report = daily_schema_report(requests, expected, known, time_column)
     return checkpointed(report, state, interval).outputMode("complete").foreachBatch(publish).start()

@@ -24,6 +24,25 @@ def test_sources_stack_by_name_in_input_order(spark, tmp_path):
     assert values(rows, "file_index", "Age", "extra") == [*((0, str(i), None) for i in range(300)), (1, "unknown", 1.5)]
 
 
+def test_five_hundred_files_need_only_a_few_jobs(spark, tmp_path):
+    paths = [tmp_path / (f"part {number}+.csv" if number % 2 else f"{number}.parquet") for number in range(500)]
+    for number, path in enumerate(paths):
+        rows = pd.DataFrame({"age" if number % 5 else "AGE": [2 * number, 2 * number + 1]})
+        (rows.to_csv if number % 2 else rows.to_parquet)(path, index=False)
+    spark.sparkContext.setJobGroup("stacking", "stacking")
+    rows = read_sources(spark, [str(path) for path in [*paths, paths[1]]], required=["age"])
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert values(rows, "file_index", "age") == [*((age // 2, age) for age in range(1000)), (500, 2), (500, 3)]
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("stacking")) < 30
+
+
+def test_malformed_records_fail_unless_they_are_tolerated(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("age,claims\n30,1\n40\n")
+    with pytest.raises(Exception, match="a.csv"):
+        read_table(spark, str(tmp_path / "a.csv"))
+    assert values(read_table(spark, str(tmp_path / "a.csv"), ReadOptions(lenient=True)), "claims") == [1, None]
+
+
 def test_unusable_sources_are_named(spark, tmp_path):
     (tmp_path / "a.csv").write_text("age\n1\n")
     with pytest.raises(ValueError, match="a.xls: the suffix"):
@@ -81,15 +100,16 @@ def test_a_file_may_arrive_in_parts(spark, tmp_path):
     assert lines == [("large.csv", *line) for line in enumerate("abcdef")]
 
 
-def test_exports_can_be_limited_and_only_text_is_rounded(spark, table, tmp_path):
+def test_exports_can_be_limited_and_repeated_and_only_text_is_rounded(spark, table, tmp_path):
     rows = table([(m, i, math.pi) for m in "aA" for i in (5, 3, 9)], "model STRING, row_id BIGINT, score DOUBLE")
     folder = Folder(spark, str(tmp_path))
     export_predictions(rows, folder, max_rows=2)
-    assert len(list((tmp_path / "csv").glob("output=*"))) == 2
+    assert len(list(tmp_path.glob("*/csv/output=*"))) == 2
+    export_predictions(rows, folder, max_rows=2)
     assert values(
         read_exported_text(folder, rows.schema), "row_id", "score"
     ) == [(3, 3.141592654)] * 2 + [(5, 3.141592654)] * 2
-    assert set(values(folder.read_table("parquet"), "score")) == {math.pi}
+    assert set(values(latest(spark, folder.path).read_table("parquet"), "score")) == {math.pi}
 
 
 def test_a_failed_run_leaves_the_last_output_in_place(spark, tmp_path):
