@@ -4,21 +4,27 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from liftscope.functions.sql import array, double, named, quoted
 from liftscope.functions.values import finite_or, is_flag, is_number
 from liftscope.operators.array_sums import Batches, KeyedArrays, matrix, sum_arrays
-from liftscope.operators.ordering import is_small_group, running_totals, tasks_for
-from liftscope.runtime import local_table, salted_join, ship_with_tasks
+from liftscope.operators.ordering import running_totals, tasks_for
+from liftscope.runtime import MAX_BROADCAST_BYTES, local_table, materialize, salted_join, ship_with_tasks
 
 ship_with_tasks(__name__)
 
 # A variance this far below the mean square is what rounding leaves of a constant.
 CONSTANT_TOLERANCE = 1e-13
 
+RANKS_AT_ONCE = 1 << 20
+
 
 @dataclass(frozen=True)
 class Correlations:
@@ -67,53 +73,67 @@ def pearson(rows: DataFrame, columns: Sequence[str]) -> Correlations:
     return _from_moments(columns, sum_arrays(centred, summarise, tasks_for(rows.sparkSession, n_rows)))
 
 
-def spearman(rows: DataFrame, columns: Sequence[str], key: str = "row_id") -> Correlations:
+def spearman(
+    rows: DataFrame, columns: Sequence[str], key: str = "row_id", max_broadcast_bytes: int = MAX_BROADCAST_BYTES
+) -> Correlations:
     """Rank correlations, with ties sharing their average rank within each pair's rows.
 
     A value's rank depends on the partner column, whose gaps decide which rows count. Each column's
-    distinct values are therefore sorted once with one running count per partner.
+    distinct values are therefore sorted once with one running count per partner. The smallest of these
+    rank tables are broadcast, as many as fit the bound, and only the others are joined with the rows.
     """
-    values = _finite_values(columns)
-    width = len(columns)
+    values, width, spark = _finite_values(columns), len(columns), rows.sparkSession
     n_rows, *n_finite = rows.selectExpr("count(*)", *(f"count({value})" for value in values)).first()
+    wide = rows.selectExpr(f"{key} AS row_key", f"{array(values)} AS x")
     # Partners without gaps all count every row, so they share one running count.
-    conditions = ["true" if count == n_rows else f"{value} IS NOT NULL" for value, count in zip(values, n_finite)]
+    conditions = ["true" if count == n_rows else f"x[{i}] IS NOT NULL" for i, count in enumerate(n_finite)]
     distinct = list(dict.fromkeys(conditions))
-    counter_of = [distinct.index(condition) for condition in conditions]
+    counter_of, n_counters = [distinct.index(condition) for condition in conditions], len(distinct)
 
-    cells = rows.selectExpr(
-        f"{key} AS row_key", f"{array(distinct)} AS counted", f"posexplode({array(values)}) AS (a, v)"
-    )
-    counters = {f"c{i}": f"IF(counted[{i}], 1L, 0L)" for i in range(len(distinct))}
+    cells = wide.selectExpr("*", "posexplode(x) AS (a, v)")
+    counters = {f"c{i}": f"IF({condition}, 1L, 0L)" for i, condition in enumerate(distinct)}
     counted = running_totals(cells.where("v IS NOT NULL"), ["a"], ["v"], counters, merge_ties=True, at_most=n_rows)
     centred_ranks = array(f"{name} - ({name}_tied + {name}_total) / 2" for name in counters)
-    tasks = tasks_for(rows.sparkSession, n_rows * width)
-    rank_table = counted.select("a", "v", *named(ranks=centred_ranks))
-    if is_small_group(rows.sparkSession, n_rows):
-        joined = cells.join(rank_table, ["a", "v"], "left")
-    else:
-        joined = salted_join(cells, rank_table, ["a", "v"], "left", spread_by="row_key")
-    ranked = (
-        joined.selectExpr("row_key", "a", f"coalesce(ranks, array_repeat({double(None)}, {len(counters)})) AS ranks")
-        .repartition(tasks, "row_key")
-        .sortWithinPartitions("row_key", "a")
-        .select("ranks")
-    )
+    rank_tables = materialize(counted.select("a", "v", *named(ranks=centred_ranks)))
+    small, large = _fetch_smallest(rank_tables, n_counters, max_broadcast_bytes)
+    shared = spark.sparkContext.broadcast(small)
+    if large:
+        wanted = cells.where(F.col("a").isin(large)).drop("x")
+        joined = salted_join(wanted, rank_tables, ["a", "v"], "left", spread_by="row_key")
+        own = f"struct(a, coalesce(ranks, array_repeat({double(None)}, {n_counters})) AS ranks)"
+        by_row = joined.groupBy("row_key").agg(*named(joined=f"flatten(sort_array(collect_list({own})).ranks)"))
+        wide = wide.join(by_row, "row_key")
+
+    def ranks_of(batch: pa.RecordBatch) -> np.ndarray:
+        x, ranks = matrix(batch["x"], width), np.full((len(batch), width, n_counters), np.nan)
+        for a, (ascending, table) in shared.value.items():
+            present = np.isfinite(x[:, a])
+            ranks[present, a] = table[np.searchsorted(ascending, x[present, a])]
+        if large:
+            ranks[:, large] = matrix(batch["joined"], -1).reshape(len(batch), len(large), n_counters)
+        return ranks[:, :, counter_of]
 
     def summarise(batches: Batches) -> KeyedArrays:
-        moments = np.zeros((4, width, width))
-        unfinished = np.empty((0, len(counters)))
-        for batch in batches:
-            lines = np.concatenate([unfinished, matrix(batch.column(0), len(counters))])
-            whole = len(lines) - len(lines) % width
-            unfinished = lines[whole:]
-            ranks = lines[:whole, counter_of].reshape(-1, width, width)
+        moments, step = np.zeros((4, width, width)), max(1, RANKS_AT_ONCE // width**2)
+        for ranks in (ranks_of(batch[at : at + step]) for batch in batches for at in range(0, len(batch), step)):
             paired = np.isfinite(ranks) & np.isfinite(ranks).transpose(0, 2, 1)
             x = np.where(paired, ranks, 0.0)
             moments += [paired.sum(axis=0), x.sum(axis=0), (x * x).sum(axis=0), np.einsum("nab,nba->ab", x, x)]
         yield 0, moments
 
-    return _from_moments(columns, sum_arrays(ranked, summarise, tasks))
+    return _from_moments(columns, sum_arrays(wide.drop("row_key"), summarise, tasks_for(spark, n_rows)))
+
+
+def _fetch_smallest(rank_tables: DataFrame, n_counters: int, max_bytes: int) -> tuple[dict[int, tuple], list[int]]:
+    """By column, the sorted values and ranks of the tables that fit the bound together; and the other columns."""
+    sizes = sorted(rank_tables.groupBy("a").count().collect(), key=lambda size: size[::-1])
+    totals = accumulate(8 * (n_counters + 1) * n_values for _, n_values in sizes)
+    large = sorted(a for (a, _), total in zip(sizes, totals) if total > max_bytes)
+    fetched, small = rank_tables.where(~F.col("a").isin(large)).toArrow().sort_by("v"), {}
+    for a in {a for a, _ in sizes} - set(large):
+        own = fetched.filter(pc.field("a") == a)
+        small[a] = own["v"].to_numpy(), matrix(own["ranks"].combine_chunks(), n_counters)
+    return small, large
 
 
 def _finite_values(columns: Sequence[str]) -> list[str]:

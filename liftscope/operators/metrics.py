@@ -11,8 +11,8 @@ from liftscope.functions.labels import benchmark_score, has_labels
 from liftscope.functions.sql import as_rows, derive, double, named, over, text
 from liftscope.functions.statistics import magnitude_band
 from liftscope.operators.curves import BY_MODEL, CURVE_SUMS, RANK_ORDER, cumulative_uplift, rankable
-from liftscope.operators.ordering import SLICE, is_small_group, running_totals, running_totals_within, slice_totals
-from liftscope.runtime import attach, hold, largest
+from liftscope.operators.ordering import SLICE, running_totals, running_totals_within, slice_totals
+from liftscope.runtime import attach, hold
 
 BENCHMARK = "historical_score"
 UPLIFT_SHARES = {"uplift_at_10pct": 0.1, "uplift_at_20pct": 0.2, "uplift_at_50pct": 0.5}
@@ -47,15 +47,12 @@ def approximate_uplift_metrics(
     The ranking is cut into thousands of slices that are only totalled. The totals bound the curve
     inside each slice. Where the bounds are within the tolerance the curve is taken as straight;
     the other slices, and those in which a metric reads the curve, are sorted. The bound therefore
-    holds for any data, and the other metrics are exact. Small experiments are simply sorted.
+    holds for any data, and the other metrics are exact.
     """
     if tolerance <= 0:
         raise ValueError(f"tolerance must be positive, not {tolerance}")
     banded = derive(rankable(scores, group), _band=magnitude_band("_negated"))
     bands = hold(_band_extents(banded, group))
-    at_most = largest(bands, "_group_rows")
-    if is_small_group(scores.sparkSession, at_most):
-        return uplift_metrics(scores, group, threshold=threshold, at_most=at_most)
     slices = math.ceil(3 / tolerance)
     part = f"width_bucket(IF(_tied, row_id, _negated), _low, _high, ceil({slices} * _band_rows / _group_rows))"
     sliced = derive(attach(banded, bands, [*group, "_band"]), **{SLICE: f"_band * {slices + 2} + coalesce({part}, 0)"})

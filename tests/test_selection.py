@@ -27,6 +27,15 @@ def test_correlations_match_pandas(spark, redundant, correlate):
     assert found.strength == pytest.approx(expected.to_numpy(), abs=1e-9, nan_ok=True)
 
 
+def test_a_hundred_columns_with_gaps_rank_alike_by_broadcast_and_by_join(spark):
+    generator = np.random.default_rng(0)
+    numbers = generator.normal(size=(120, 100)) + generator.normal(size=(120, 1))
+    numbers[:, 10:] = numbers[:, 10:].round()
+    rows = pd.DataFrame(numbers).add_prefix("x").mask(generator.random(numbers.shape) < 0.1)
+    found = spearman(spark.createDataFrame(rows.reset_index(names="row_id")), list(rows), max_broadcast_bytes=1 << 20)
+    assert found.strength == pytest.approx(rows.corr("spearman").abs().to_numpy(), abs=1e-9)
+
+
 @pytest.mark.parametrize(
     ("importance", "removals"),
     [
