@@ -168,7 +168,7 @@ def _held_out_estimates(
     rows = training.rows.where(f"fold IN ({', '.join(map(str, by_fold))})")
     stacks = {fold: Stack([fitted[position] for position in positions]) for fold, positions in by_fold.items()}
     labels = [name for name in ("fold", "t", "y", "_outcomes") if name in rows.columns]
-    estimated = rows.select(*labels, training.space.predict_by_fold(rows, stacks).alias("_all"))
+    estimated = training.space.with_outputs(rows, "_all", stacks).select(*labels, "_all")
     entries = " ".join(f"WHEN {fold} THEN {array(map(str, positions))}" for fold, positions in by_fold.items())
     per_model = estimated.selectExpr("*", f"posexplode(CASE fold {entries} END) AS (slot, position)")
     width = 2 if task.is_classifier and task.label == "y" else training.groups
@@ -214,5 +214,5 @@ def _with_outcomes(training: TrainingSet, learner: BaseLearner) -> TrainingSet:
     """Add both groups' out-of-fold outcome estimates, from which effects are imputed."""
     scopes = training.fold_scopes
     fitted = training.fit([model_per_group(learner, scope, training.groups) for scope in scopes])
-    rows = training.rows.withColumn("_outcomes", training.out_of_fold(dict(zip(scopes, fitted))))
+    rows = training.with_outputs("_outcomes", dict(zip(scopes, fitted))).rows
     return dataclasses.replace(training, rows=materialize(rows))

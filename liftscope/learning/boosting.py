@@ -1,54 +1,73 @@
-"""Gradient-boosted trees from MLlib as a base learner.
+"""Gradient-boosted trees whose folds, roles and trials share their passes over the rows.
 
-They find interactions that an additive model misses, at the price of one pass over the rows per
-tree level and model. MLlib accepts no missing values, so it is given the features' bins.
+Growing one tree after the other takes a pass per level of every tree: thousands for one model. Here
+the trees of a stage deepen together, so a stage takes a pass per level and one for the leaves. Within
+a pass, each task boosts through the stage's trees on its own random block, completing each by the
+splits and leaf values that the block suggests. That look-ahead only tells the next tree what is left to
+explain. The splits and leaf values that are kept come from the sums over all blocks.
+
+Two features may matter only together, so that neither ever wins a root. The last trees of a stage are
+therefore probes, each of which halves the rows by one feature. A probe that finds something below its
+root is repeated in the place of trees that found nothing.
 """
 
 from __future__ import annotations
 
-import re
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, replace
-from functools import partial
+import heapq
+import math
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass, field, replace
 
 import numpy as np
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from liftscope.learning.features import MAX_BINS, FeatureSpace
-from liftscope.learning.predictors import BinTables, Logistic, Predictor, Stack, Trees
+
+from liftscope.learning.predictors import NO_TURN, PROBABILITY_MARGIN, Logistic, Predictor, Stack, Trees
 from liftscope.learning.search_space import FloatRange, IntRange
+from liftscope.learning.splits import Criterion, Split
 from liftscope.learning.training import BaseLearner, Regression, TrainingSet, target_columns
-from liftscope.operators.sampling import group_sizes
-from liftscope.runtime import concurrently, materialize
+from liftscope.learning.tree_growth import (
+    Block,
+    Grove,
+    Layouts,
+    Nursery,
+    Sapling,
+    as_trees,
+    sums_by_node,
+    varied_features,
+)
+from liftscope.runtime import ship_with_tasks
 from liftscope.settings import require
 
+ship_with_tasks(__name__)
+
 MAX_DEPTH = 12
 
-# A split or a leaf in MLlib's description of a tree, which lists the nodes depth first.
-_NODE = re.compile(
-    r"If \(feature (?P<feature>\d+) (?:<= (?P<limit>\S+)|in \{(?P<levels>.*)\})\)|Predict: (?P<value>\S+)"
-)
+# A leaf whose rows are nearly certain would otherwise ask for a boundless step in log odds.
+MAX_LOG_ODDS_STEP = 10.0
 
 
 @dataclass(frozen=True)
 class BoostedTrees(BaseLearner):
-    """Boosting on squared error, or on log loss for probabilities."""
+    """Newton boosting from the mean on squared error, or from the log odds on log loss for probabilities.
+
+    A leaf is worth ``learning_rate`` times its residuals' sum, less ``l1``, over their weight plus ``l2``.
+    Below the root, a split must gain ``min_evidence`` times the variance of the noise. With a
+    ``stage_trees`` of 1, every tree sees the exact residuals of those before it. By default all are one
+    stage, which suits learning rates up to about 0.15; faster rates fit better in shorter stages.
+    """
 
     kind = "boosted_trees"
     search_space = {
-        "trees": IntRange(20, 200),
+        "trees": IntRange(200, 600),
         "learning_rate": FloatRange(0.01, 0.15, log=True),
+        "max_leaves": IntRange(15, 127),
         "max_depth": IntRange(3, 8),
         "min_leaf_rows": IntRange(10, 200),
-        "subsample": FloatRange(0.5, 1.0),
-        "feature_share": FloatRange(0.3, 0.9),
+        "l1": FloatRange(1e-6, 20.0, log=True),
+        "l2": FloatRange(1e-6, 20.0, log=True),
     }
     final_search_space = search_space | {
-        "trees": IntRange(10, 100),
+        "trees": IntRange(100, 400),
+        "max_leaves": IntRange(7, 63),
         "max_depth": IntRange(2, 6),
         "min_leaf_rows": IntRange(20, 500),
     }
@@ -58,12 +77,20 @@ class BoostedTrees(BaseLearner):
     learning_rate: float = 0.1
     min_leaf_rows: int = 20
     subsample: float = 1.0
-    feature_share: float = 1.0
+    feature_share: float = 0.4
     min_gain: float = 0.0
+    max_leaves: int = 31
+    l1: float = 0.0
+    l2: float = 0.0
+    min_evidence: float = 10.0
+    stage_trees: int | None = None
 
     def __post_init__(self) -> None:
         require(self.trees >= 1 and self.min_leaf_rows >= 1, "trees and min_leaf_rows must be positive")
+        require(self.stage_trees is None or self.stage_trees >= 1, "stage_trees must be positive")
         require(1 <= self.max_depth <= MAX_DEPTH, f"max_depth must lie between 1 and {MAX_DEPTH}")
+        require(self.max_leaves >= 2, "max_leaves must be at least 2")
+        require(min(self.l1, self.l2, self.min_gain, self.min_evidence) >= 0, "Penalties must not be negative.")
         shares = (self.learning_rate, self.subsample, self.feature_share)
         require(
             all(0 < share <= 1 for share in shares), "learning_rate, subsample and feature_share must lie in (0, 1]"
@@ -72,105 +99,169 @@ class BoostedTrees(BaseLearner):
     @classmethod
     def fit_all(cls, training: TrainingSet, regressions: Sequence[Regression]) -> list[Predictor]:
         targets = target_columns(regressions)
-        bins = training.space.apply(F.col("x"), lambda points: points.bin_matrix)
-        binned = materialize(training.encoded(targets).select(bins.alias("bins"), "targets", "fold", "t"))
-        sizes = group_sizes(binned, ["fold", "t"])
-
-        def fit_one(regression: Regression) -> Predictor:
-            coverage = regression.coverage(training)
-            n_rows = sum(size for cell, size in sizes.items() if coverage[cell])
-            if not n_rows:
-                return BinTables(np.zeros(training.groups if regression.with_treatment else 1), np.zeros(0))
-            seen = binned.where(f"fold * {training.groups} + t IN ({', '.join(map(str, np.flatnonzero(coverage)))})")
-            label, weight = (f"targets[{targets[value]}]" for value in (regression.label, regression.weight))
-            rows = seen.selectExpr("bins", "t", f"{label} AS label", f"{weight} AS weight")
-            return regression.learner._fit(rows, n_rows, regression, training)
-
-        return concurrently(binned.sparkSession, [partial(fit_one, regression) for regression in regressions])
-
-    def _fit(self, rows: DataFrame, n_rows: int, regression: Regression, training: TrainingSet) -> Predictor:
-        inputs = F.expr("array_append(bins, CAST(t AS DOUBLE))" if regression.with_treatment else "bins")
-        metadata = _attributes(training.space, regression.with_treatment, n_rows)
-        estimator = (GBTClassifier if regression.probability else GBTRegressor)(
-            weightCol="weight",
-            maxIter=self.trees,
-            maxDepth=self.max_depth,
-            # MLlib's gradients are twice the residuals, so half the step is the usual learning rate.
-            stepSize=self.learning_rate / 2,
-            minInstancesPerNode=self.min_leaf_rows,
-            minInfoGain=self.min_gain,
-            subsamplingRate=self.subsample,
-            featureSubsetStrategy="all" if self.feature_share == 1 else str(self.feature_share),
-            maxBins=max(training.space.max_bins, training.groups),
-            seed=training.seed,
-            # Every task carries the trees since the last checkpoint, so short intervals pay off.
-            checkpointInterval=4,
+        nursery = Nursery.of(training, targets, len(regressions))
+        groves = {one: one.learner._grove(training, one, targets, nursery.blocks) for one in regressions}
+        means = nursery.total(list(groves.values()), BoostedGrove.label_sums)
+        for number, grove in enumerate(groves.values()):
+            grove.start_from(*means.get(number, (0.0, 0.0)))
+        while stage := [grove for one, grove in groves.items() if one.learner._begin_stage(grove)]:
+            nursery.grow(stage)
+            for grove in stage:
+                grove.repeat_fruitful_probes()
+            for grove, sums in zip(stage, nursery.fill(stage)):
+                grove.finish_stage(sums, len(nursery.n_bins))
+        return [_predictor(grove, one, training.groups) for one, grove in groves.items()]
+
+    def _grove(self, training: TrainingSet, regression: Regression, targets: Mapping[str, int], blocks: int) -> Grove:
+        features = varied_features(training)
+        return BoostedGrove(
+            trees=[],
+            coverage=regression.coverage(training),
+            targets=[targets[target] for target in regression.targets],
+            criterion=Criterion(l1=self.l1, l2=self.l2),
+            max_depth=self.max_depth,
+            min_leaf_rows=self.min_leaf_rows,
+            features=features,
+            n_offered=max(4, math.ceil(self.feature_share * len(features))),
+            fixed=[len(training.space.names)] * regression.with_treatment,
+            seed=(training.seed,),
+            probability=regression.probability,
+            blocks=blocks,
+            learning_rate=self.learning_rate,
+            subsample=self.subsample,
+            max_leaves=self.max_leaves,
+            min_gain=self.min_gain,
+            min_evidence=self.min_evidence,
         )
-        features = array_to_vector(inputs).alias("features", metadata=metadata)
-        examples = rows.select(features, "label", "weight")
-        model = estimator.fit(examples)
-        trees = export_trees(model, self.max_depth)
-        if not regression.probability:
-            trees = replace(trees, gains=_realised_gains(model, examples))
-        if regression.with_treatment:
-            parts = [_with_last_feature_fixed(trees, group) for group in range(training.groups)]
-        else:
-            parts = [trees]
-        return Logistic(parts) if regression.probability else Stack(parts)
-
-
-def export_trees(model: GBTRegressionModel | GBTClassificationModel, depth: int) -> Trees:
-    """An ensemble that was fitted on bins, as arrays; a classifier's leaves add up to log odds."""
-    weights = np.array(model.treeWeights) * (2 if isinstance(model, GBTClassificationModel) else 1)
-    inner = (1 << depth) - 1
-    feature, right_bins = np.zeros((2, len(weights), inner), dtype=np.int64)
-    leaves = np.zeros((len(weights), inner + 1, 1))
-
-    def place(nodes: Iterator[re.Match], tree: int, level: int, position: int) -> None:
-        node = next(nodes)
-        if node["value"]:
-            leaves[tree, position << (depth - level)] = weights[tree] * float(node["value"])
-            return
-        left = range(int(float(node["limit"])) + 1) if node["limit"] else map(float, node["levels"].split(","))
-        index = (1 << level) - 1 + position
-        feature[tree, index] = int(node["feature"])
-        right_bins[tree, index] = (1 << MAX_BINS) - 1 - sum(1 << int(bin_no) for bin_no in left)
-        place(nodes, tree, level + 1, 2 * position)
-        place(nodes, tree, level + 1, 2 * position + 1)
-
-    described = _NODE.finditer(model.toDebugString)
-    for number in range(len(weights)):
-        place(described, number, 0, 0)
-    return Trees(feature, right_bins, leaves, model.featureImportances.toArray())
-
-
-def _realised_gains(model: GBTRegressionModel, examples: DataFrame) -> np.ndarray:
-    """Each feature's part in the fall of the training error.
-
-    MLlib's own importances add up gains on different scales: its first tree counts in full and
-    takes most of the signal, while later ones fit doubled residuals and are then shrunk.
-    """
-    mean, mean_square = (f"sum(weight * {value}) / sum(weight)" for value in ("label", "label * label"))
-    (variance,) = examples.selectExpr(f"{mean_square} - pow({mean}, 2)").first()
-    falls = np.maximum(-np.diff([variance, *model.evaluateEachIteration(examples, "squared")]), 0)
-    return sum(fall * tree.featureImportances.toArray() for fall, tree in zip(falls, model.trees))
-
-
-def _attributes(space: FeatureSpace, with_treatment: bool, n_rows: int) -> dict:
-    """Mark the categories as such; MLlib can only do that with at least as many rows as levels."""
-    nominal = [
-        {"idx": position, "num_vals": feature.n_bins}
-        for position, feature in enumerate(space.features)
-        if feature.is_categorical and 2 <= feature.n_bins <= n_rows
-    ]
-    if not nominal:
-        return {}
-    return {"ml_attr": {"attrs": {"nominal": nominal}, "num_attrs": len(space.features) + with_treatment}}
-
-
-def _with_last_feature_fixed(trees: Trees, value: int) -> Trees:
-    """The trees as they act when their last feature has the given bin: its nodes send all rows one way."""
-    on_last = trees.feature == len(trees.gains) - 1
-    all_or_none = (trees.right_bins >> value & 1) * ((1 << MAX_BINS) - 1)
-    right_bins = np.where(on_last, all_or_none, trees.right_bins)
-    return Trees(np.where(on_last, 0, trees.feature), right_bins, trees.leaves, trees.gains[:-1])
+
+    def _begin_stage(self, grove: BoostedGrove) -> bool:
+        done = sum(len(stage.roots) for stage in grove.stages)
+        grove.trees = [Sapling()] * min(self.stage_trees or self.trees, self.trees - done)
+        grove.seed = (grove.seed[0], done)
+        return bool(grove.trees)
+
+
+@dataclass(eq=False)
+class BoostedGrove(Grove):
+    """The current stage of a model, which continues from a constant ``start`` and its earlier ``stages``."""
+
+    probability: bool
+    blocks: int
+    learning_rate: float
+    subsample: float
+    max_leaves: int
+    min_gain: float
+    min_evidence: float
+    start: float = 0.0
+    stages: list[Trees] = field(default_factory=list)
+
+    def label_sums(self, block: Block) -> np.ndarray:
+        label, weight = block.targets
+        return np.array([(label * weight).sum(), weight.sum()])
+
+    def start_from(self, label_sum: float, weight_sum: float) -> None:
+        self.start = label_sum / (weight_sum or 1.0)
+        if self.probability:
+            chance = min(max(self.start, PROBABILITY_MARGIN), 1 - PROBABILITY_MARGIN)
+            self.start = math.log(chance / (1 - chance))
+
+    def histograms(self, block: Block, layouts: Layouts) -> Iterator[np.ndarray]:
+        return (histogram for histogram, _ in self._boost(block, layouts) if histogram is not None)
+
+    def leaf_sums(self, block: Block) -> Iterator[np.ndarray]:
+        return (sums for _, sums in self._boost(block, None))
+
+    @property
+    def first_probe(self) -> int:
+        can_probe = self.min_evidence > 0 and self.max_depth > 1
+        return len(self.trees) - can_probe * min(len(self.features), len(self.trees) // 4)
+
+    def offers(self, level: int) -> list[list[int]]:
+        offers, probed = Grove.offers(self, level), np.random.default_rng(self.seed).permutation(self.features).tolist()
+        for number, feature in zip(range(self.first_probe, len(offers)), probed):
+            offers[number] = [*self.features, *self.fixed] if level else [feature]
+        return offers
+
+    def best_splits(self, number: int, layout: Layout, sums: np.ndarray) -> list[Split]:
+        if number >= self.first_probe and not self.trees[number].splits:
+            return layout.halving_split(sums, self.min_leaf_rows)
+        return Grove.best_splits(self, number, layout, sums)
+
+    def repeat_fruitful_probes(self) -> None:
+        """Each barren tree, from the last, becomes a copy of the probe with the most evidence left to fit."""
+        evidence = [max((split.evidence for split in tree.splits), default=0.0) for tree in self.trees]
+        left_over = (1 - self.learning_rate) ** 2
+        probes = sorted((-evidence[number] * left_over, number) for number in range(self.first_probe, len(self.trees)))
+        for barren in reversed(range(len(self.trees))):
+            if probes and evidence[barren] < self.min_evidence < -probes[0][0]:
+                _, probe = heapq.heapreplace(probes, (probes[0][0] * left_over, probes[0][1]))
+                self.trees[barren] = self.trees[probe]
+
+    def grown(self, tree: Sapling, splits: Sequence[Split]) -> Sapling:
+        """Keep the splits that gain enough, the best first, up to the cap on leaves."""
+        needed = self.min_evidence if tree.splits else 0.0
+        worthy = [split for split in splits if split.gain > self.min_gain and split.evidence >= needed]
+        room = self.max_leaves - 1 - len(tree.splits)
+        grown = Grove.grown(self, tree, sorted(worthy, key=lambda split: -split.gain)[:room])
+        return grown if len(worthy) < room else grown._replace(buds=())
+
+    def finish_stage(self, sums: np.ndarray, n_features: int) -> None:
+        """Give the stage's leaves their values, and its splits the gains that these leaves realise."""
+        trees = as_trees(self.trees, self._steps(sums)[:, None], n_features)
+        feature, left, _ = trees.nodes[:, inner := np.flatnonzero(trees.nodes[2] < NO_TURN)]
+        for _ in range(self.max_depth):
+            sums[:, inner] = sums[:, left] + sums[:, left + 1]
+        gains = np.zeros(n_features)
+        np.add.at(gains, feature, self.criterion.gain(sums[:, left], sums[:, inner]).clip(0))
+        self.stages.append(replace(trees, gains=gains))
+
+    def _boost(self, block: Block, layouts: Layouts | None) -> Iterator[tuple[np.ndarray | None, np.ndarray]]:
+        """Each tree's histogram, if it has buds, and its leaf sums, after the block's own fit of those before it."""
+        local, bins, (label, weight) = self._for_one_block(), block.bins, block.targets
+        unit_weights = not self.probability and (weight == 1).all()
+        score = np.full(len(label), self.start) + sum(stage.total(bins)[:, 0] for stage in self.stages)
+        for number, (tree, multiplier) in enumerate(zip(self.trees, self.multipliers())):
+            if self.probability:
+                chance = 1 / (1 + np.exp(-score.clip(-30, 30)))
+                gradient, curvature = weight * (label - chance), weight * chance * (1 - chance)
+                # On the scale of log loss, a row's noise has the variance 1.
+                amounts = [curvature, gradient, weight]
+            else:
+                residual = label - score
+                gradient = weight * residual
+                amounts = [None if unit_weights else weight, gradient, gradient * residual]
+            drawn = slice(None) if self.subsample == 1 else np.flatnonzero(block.places(multiplier) < self.subsample)
+            amounts = [None if amount is None else amount[drawn] for amount in amounts]
+            leaf, histogram = tree.route(bins), None
+            if tree.buds:
+                layout = layouts(number)
+                histogram = layout.histogram(bins[:, drawn], tree.slots(leaf[drawn]), len(tree.buds), amounts)
+                grown = local.grown(tree, local.best_splits(number, layout, histogram))
+                leaf = grown.route(bins, leaf) if grown.depth > tree.depth else leaf
+                tree = grown
+            sums = sums_by_node(tree, leaf[drawn], amounts)
+            yield histogram, sums
+            score += local._steps(sums).take(leaf)
+
+    def _for_one_block(self) -> BoostedGrove:
+        """The settings of a look-ahead, with the penalties and thresholds cut to a block's share of the rows."""
+        return replace(
+            self,
+            criterion=Criterion(l1=self.criterion.l1 / self.blocks, l2=self.criterion.l2 / self.blocks),
+            min_leaf_rows=math.ceil(self.min_leaf_rows / 2),
+            min_gain=self.min_gain / self.blocks,
+            min_evidence=self.min_evidence / self.blocks,
+        )
+
+    def _steps(self, sums: np.ndarray) -> np.ndarray:
+        newton = self.criterion.value(sums)
+        return self.learning_rate * (newton.clip(-MAX_LOG_ODDS_STEP, MAX_LOG_ODDS_STEP) if self.probability else newton)
+
+
+def _predictor(grove: BoostedGrove, regression: Regression, groups: int) -> Predictor:
+    """The finished model, without the treatment as a feature: it has an output per group if it used it."""
+    treatment = len(grove.stages[0].gains) - 1
+    constant = as_trees([Sapling()], np.array([[grove.start]]), treatment + 1)
+    trees = Trees.joined([constant, *grove.stages])
+    parts = [trees.given_last_feature(group) for group in range(groups if regression.with_treatment else 1)]
+    return Logistic(parts) if regression.probability else Stack(parts)

@@ -17,8 +17,9 @@ from pyspark.sql import Column, DataFrame
 
 from liftscope.functions.effects import clip_propensity, dr_outcome
 from liftscope.functions.sql import derive
+from liftscope.learning.boosting import BoostedTrees
 from liftscope.learning.forests import HonestForest
-from liftscope.learning.least_squares import Additive, Linear
+from liftscope.learning.least_squares import Linear
 from liftscope.learning.nuisance import group_chances, model_per_group, outcome_chance, outcome_with_treatment
 from liftscope.learning.predictors import Blend, Contrast, Predictor, Stack
 from liftscope.learning.training import ALL_ROWS, BaseLearner, Regression, Scope, TrainingSet
@@ -30,6 +31,9 @@ Fitted = Mapping[Scope, Predictor]
 # Fewer folds would leave a cross-validated, cross-fitted learner no rows for its nuisance models.
 MIN_NESTED_FOLDS = 3
 
+# The labels of an effect model are mostly noise, so its trees learn more slowly and have larger leaves.
+EFFECT_TREES = BoostedTrees(learning_rate=0.05, min_leaf_rows=50)
+
 
 class EffectLearner(Settings):
     """An estimator of effects, named by its ``kind``. Subclass it to add one."""
@@ -63,7 +67,7 @@ class SLearner(EffectLearner):
     kind = "s_learner"
     tuning_tasks = {"outcome": "outcome_with_t"}
 
-    outcome: BaseLearner = Additive()
+    outcome: BaseLearner = BoostedTrees()
 
     def nuisance(self, groups: int, without: Scope) -> Predictor:
         return outcome_with_treatment(self.outcome, without)
@@ -76,7 +80,7 @@ class TLearner(EffectLearner):
     kind = "t_learner"
     tuning_tasks = {"outcome": "outcome_per_group"}
 
-    outcome: BaseLearner = Additive()
+    outcome: BaseLearner = BoostedTrees()
 
     def nuisance(self, groups: int, without: Scope) -> Predictor:
         return model_per_group(self.outcome, without, groups)
@@ -89,23 +93,23 @@ class XLearner(EffectLearner):
     kind = "x_learner"
     tuning_tasks = {"outcome": "outcome_per_group", "effect": "imputed_effect", "propensity": "propensity"}
 
-    outcome: BaseLearner = Additive()
-    effect: BaseLearner = Additive()
-    propensity: BaseLearner = Additive()
+    outcome: BaseLearner = BoostedTrees()
+    effect: BaseLearner = EFFECT_TREES
+    propensity: BaseLearner = BoostedTrees()
 
     def nuisance(self, groups: int, without: Scope) -> Predictor:
         return Stack([model_per_group(self.outcome, without, groups), group_chances(self.propensity, without, groups)])
 
     def effects(self, training: TrainingSet, scopes: Sequence[Scope], nuisances: Fitted) -> list[Predictor]:
         outcomes, chances = zip(*(nuisances[scope].parts for scope in scopes))
-        staged = training.with_columns(_outcomes=training.in_sample(Stack(outcomes)))
+        staged = training.with_outputs("_outcomes", Stack(outcomes))
         labels = [imputed_effect(f"_outcomes[{2 * i}]", f"_outcomes[{2 * i + 1}]") for i in range(len(scopes))]
         per_group = [model_per_group(self.effect, scope, 2, label) for scope, label in zip(scopes, labels)]
         return staged.fit([Blend(parts) for parts in zip(chances, per_group)])
 
 
 class CrossFittedLearner(EffectLearner):
-    """A learner whose ``final`` model is fitted, per arm, to terms made from out-of-fold nuisance estimates."""
+    """A learner whose ``final`` model is fitted to terms made from out-of-fold nuisance estimates."""
 
     supports_several_arms = True
 
@@ -117,6 +121,10 @@ class CrossFittedLearner(EffectLearner):
         """The regression on those terms whose prediction is the arm's effect."""
         raise NotImplementedError
 
+    def final_model(self, terms: Mapping[int, Mapping[str, str]], without: Scope) -> Predictor:
+        """The blueprint with one output per arm, from the terms of each."""
+        return Stack([self.final_regression(own, arm, without) for arm, own in terms.items()])
+
     def nuisance_width(self, groups: int) -> int:
         """How many outputs the first stage has."""
         raise NotImplementedError
@@ -137,12 +145,12 @@ class CrossFittedLearner(EffectLearner):
             for i, scope in enumerate(scopes)
             for arm in training.arms
         }
-        return training.with_columns(_nuisance=training.out_of_fold(stacks)), terms
+        return training.with_outputs("_nuisance", stacks), terms
 
     def effects(self, training: TrainingSet, scopes: Sequence[Scope], nuisances: Fitted) -> list[Predictor]:
         staged, terms = self.staged(training, scopes, nuisances)
-        finals = ([self.final_regression(terms[scope, arm], arm, scope) for arm in training.arms] for scope in scopes)
-        return staged.fit([Stack(arms) for arms in finals])
+        finals = [self.final_model({arm: terms[scope, arm] for arm in training.arms}, scope) for scope in scopes]
+        return staged.fit(finals)
 
 
 @dataclass(frozen=True)
@@ -152,9 +160,9 @@ class DRLearner(CrossFittedLearner):
     kind = "dr_learner"
     tuning_tasks = {"regression": "outcome_with_t", "propensity": "propensity"}
 
-    regression: BaseLearner = Additive()
-    propensity: BaseLearner = Additive()
-    final: BaseLearner = Additive()
+    regression: BaseLearner = BoostedTrees()
+    propensity: BaseLearner = BoostedTrees()
+    final: BaseLearner = EFFECT_TREES
 
     def nuisance(self, groups: int, without: Scope) -> Predictor:
         return Stack(
@@ -184,9 +192,9 @@ class NonparametricDML(CrossFittedLearner):
     kind = "dml_nonparametric"
     tuning_tasks = {"outcome": "outcome", "treatment": "propensity"}
 
-    outcome: BaseLearner = Additive()
-    treatment: BaseLearner = Additive()
-    final: BaseLearner = Additive()
+    outcome: BaseLearner = BoostedTrees()
+    treatment: BaseLearner = BoostedTrees()
+    final: BaseLearner = EFFECT_TREES
 
     def nuisance(self, groups: int, without: Scope) -> Predictor:
         outcomes = (outcome_chance(self.outcome, without, (0, arm)) for arm in range(1, groups))
@@ -205,7 +213,28 @@ class NonparametricDML(CrossFittedLearner):
 
 
 @dataclass(frozen=True)
-class LinearDML(NonparametricDML):
+class JointDML(NonparametricDML):
+    """One fit over all groups, in which the arms' effects together reduce ``sum((y_res - effects . t_res)^2)``."""
+
+    kind = None
+
+    def nuisance(self, groups: int, without: Scope) -> Predictor:
+        outcome = outcome_chance(self.outcome, without, tuple(range(groups)))
+        return Stack([group_chances(self.treatment, without, groups), outcome])
+
+    def nuisance_width(self, groups: int) -> int:
+        return groups + 1
+
+    def terms(self, estimates: Sequence[str], groups: int, arm: int) -> dict[str, str]:
+        return {"y_res": f"(y - {estimates[groups]})", "t_res": f"(IF(t = {arm}, 1, 0) - {estimates[arm]})"}
+
+    def final_model(self, terms: Mapping[int, Mapping[str, str]], without: Scope) -> Predictor:
+        factors = tuple(own["t_res"] for own in terms.values())
+        return Regression(self.final, terms[1]["y_res"], without=without, factors=factors)
+
+
+@dataclass(frozen=True)
+class LinearDML(JointDML):
     """Double machine learning with an effect that is linear in the features (Chernozhukov et al. 2018)."""
 
     kind = "dml_linear"
@@ -214,7 +243,7 @@ class LinearDML(NonparametricDML):
 
 
 @dataclass(frozen=True)
-class CausalForest(NonparametricDML):
+class CausalForest(JointDML):
     """Double machine learning with an honest forest as the final model."""
 
     kind = "causal_forest"

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from typing import Any
 
 from pyspark.ml import Estimator, Model
 from pyspark.ml.param.shared import HasOutputCol
@@ -13,15 +12,17 @@ from pyspark.sql import Column, DataFrame
 from liftscope.functions.statistics import DEFAULT_SEED
 from liftscope.learning.effect_learners import CrossFittedLearner, EffectFit, EffectLearner, fit_learners
 from liftscope.learning.features import FeatureSpace
-from liftscope.learning.predictors import Predictor, predictor_from_dict
+from liftscope.learning.predictors import Predictor
+from liftscope.learning.spark_models import load_predictor, save_predictor
 from liftscope.learning.training import ALL_ROWS, Scope, TrainingSet
+from liftscope.sources.outputs import Folder
 
 
 class EffectModel(Model, HasOutputCol, MLWritable, MLReadable):
     """Adds ``effects``, each arm's estimated effect against control, to batch or streaming rows.
 
     Rows are conformed to the training types first: absent columns and unconvertible values count as
-    missing, and unseen levels as rare ones.
+    missing, and unseen levels as ordinary ones.
     """
 
     def __init__(self, space: FeatureSpace, predictor: Predictor, arms: int):
@@ -40,16 +41,7 @@ class EffectModel(Model, HasOutputCol, MLWritable, MLReadable):
         return self.space.predict(rows, self.predictor)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        return dataset.withColumn(self.getOutputCol(), self.effects(dataset))
-
-    def to_dict(self) -> dict[str, Any]:
-        return {"space": self.space.to_dict(), "predictor": self.predictor.to_dict(), "arms": self.arms}
-
-    @classmethod
-    def from_dict(cls, document: dict[str, Any]) -> EffectModel:
-        return cls(
-            FeatureSpace.from_dict(document["space"]), predictor_from_dict(document["predictor"]), document["arms"]
-        )
+        return self.space.with_outputs(dataset, self.getOutputCol(), self.predictor)
 
     def write(self) -> MLWriter:
         return _EffectModelWriter(self)
@@ -94,12 +86,16 @@ class _EffectModelWriter(MLWriter):
         self.model = model
 
     def saveImpl(self, path: str) -> None:
-        DefaultParamsWriter.saveMetadata(self.model, path, self.sparkSession, {"model": self.model.to_dict()})
+        predictor = save_predictor(self.model.predictor, Folder(self.sparkSession, path))
+        saved = {"space": self.model.space.to_dict(), "predictor": predictor, "arms": self.model.arms}
+        DefaultParamsWriter.saveMetadata(self.model, path, self.sparkSession, {"model": saved})
 
 
 class _EffectModelReader(MLReader):
     def load(self, path: str) -> EffectModel:
         metadata = DefaultParamsReader.loadMetadata(path, self.sparkSession)
-        model = EffectModel.from_dict(metadata["model"])._resetUid(metadata["uid"])
+        saved = metadata["model"]
+        predictor = load_predictor(saved["predictor"], Folder(self.sparkSession, path))
+        model = EffectModel(FeatureSpace.from_dict(saved["space"]), predictor, saved["arms"])._resetUid(metadata["uid"])
         DefaultParamsReader.getAndSetParams(model, metadata)
         return model

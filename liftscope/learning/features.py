@@ -1,54 +1,64 @@
 """How raw feature columns become model input.
 
-Numbers are cut at quantiles, and categories keep their most frequent levels. Missing and infinite
-numbers have a bin of their own, as do rare and unseen levels, so no row is ever dropped. A column
-with fewer than two distinct values carries no information and is ignored.
+Numbers are cut at exact quantiles of all rows, and every level of a category has its own bin. Being
+missing is a value like any other, and unseen levels share a bin, so no row is ever dropped. Only a
+column that is the same in every row is ignored.
 """
 
 from __future__ import annotations
 
-import json
-import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from liftscope.functions.sql import array, derive, double, named, over, quoted, text
-from liftscope.functions.statistics import DEFAULT_SEED, random_draw
-from liftscope.functions.values import MISSING_LABEL, finite_or, is_text, level_label, to_double
-from liftscope.learning.predictors import Points, Predictor
+from liftscope.functions.sql import array, derive, double, over, quoted
+from liftscope.functions.values import finite_or, is_text, level_label, to_double
+from liftscope.learning.predictors import Binner, Intervals, Levels, Passed, Points, Predictor, Stack
 from liftscope.operators.array_sums import as_lists, matrix
+from liftscope.operators.ordering import is_small_group, running_totals
 from liftscope.operators.preprocessing import check_feature_type
 from liftscope.operators.schema import conformed_values
-from liftscope.runtime import concurrently
+from liftscope.runtime import concurrently, materialize
 from liftscope.settings import Settings, require
 
 DEFAULT_BINS = 32
+MAX_BINS = 1024
 
-# A tree node marks its bins in one signed 64-bit word.
-MAX_BINS = 63
+# A model lists this many levels of a category by name. If there are more, the rarer ones are hashed
+# into as many further bins, which keeps an identifier's millions of levels on the cluster.
+DEFAULT_NAMED_LEVELS = 4096
 
-# Only the positions of the bin edges come from a sample of this size; models are fitted on all rows.
-EDGE_SAMPLE_ROWS = 20_000
 
-# A level with fewer rows is pooled with the other rare ones.
-MIN_LEVEL_ROWS = 10
+class External(Predictor):
+    """A fitted model with one output that Spark applies itself, before the tasks combine it with others."""
+
+    def add_output(self, rows: DataFrame, space: FeatureSpace, name: str) -> DataFrame:
+        raise NotImplementedError
+
+    def __reduce__(self) -> tuple:
+        raise TypeError("A Spark ML model cannot be called inside a task; explain its surrogate tree instead.")
 
 
 @dataclass(frozen=True)
 class Feature(Settings):
-    """A number with its inner bin ``edges`` and median ``centre``, or a category with its ``levels``."""
+    """A number with its inner bin ``edges`` and its mean ``centre``, or a category.
+
+    A category's ``levels`` are in order of their ``level_rows``, and rows name them by their hashed ``keys``.
+    """
 
     name: str
     data_type: str
     edges: tuple[float, ...] = ()
     centre: float = 0.0
     levels: tuple[str, ...] | None = None
+    keys: tuple[float, ...] = ()
+    level_rows: tuple[int, ...] = ()
+    hashed_bins: int = 0
 
     @property
     def is_categorical(self) -> bool:
@@ -57,9 +67,18 @@ class Feature(Settings):
     @property
     def n_bins(self) -> int:
         if self.is_categorical:
-            return len(self.levels) + 1
+            return 1 + len(self.levels) + self.hashed_bins
         return len(self.edges) + 2 if self.edges else 1
 
+    @property
+    def binner(self) -> Binner:
+        return Levels(np.array(self.keys), self.hashed_bins) if self.levels else Intervals(np.array(self.edges))
+
+    def common_levels(self, min_rows: int) -> int:
+        """How many levels can carry a coefficient: those with ``min_rows`` rows, or a fiftieth of a small table."""
+        needed = min(min_rows, sum(self.level_rows) / 50)
+        return sum(n_rows >= needed for n_rows in self.level_rows)
+
 
 @dataclass(frozen=True)
 class FeatureSpace(Settings):
@@ -75,16 +94,18 @@ class FeatureSpace(Settings):
         categorical: Sequence[str],
         n_rows: int,
         max_bins: int = DEFAULT_BINS,
+        named_levels: int = DEFAULT_NAMED_LEVELS,
     ) -> FeatureSpace:
-        """Learn bins from ``n_rows`` training rows. Text is categorical, as is what ``categorical`` lists."""
+        """Learn bins from all ``n_rows`` training rows. Text is categorical, as is what ``categorical`` lists."""
         require(names, "A model needs at least one feature.")
         require(4 <= max_bins <= MAX_BINS, f"max_bins must lie between 4 and {MAX_BINS}")
+        require(named_levels >= 2, "named_levels must be at least 2")
         types = {name: check_feature_type(rows.schema[name]) for name in names}
         coded = [name for name in names if name in categorical or is_text(types[name])]
         numeric = [name for name in names if name not in coded]
         edges, levels = concurrently(
             rows.sparkSession,
-            [lambda: _bin_edges(rows, numeric, n_rows, max_bins), lambda: _frequent_levels(rows, coded, max_bins)],
+            [lambda: _number_bins(rows, numeric, n_rows, max_bins), lambda: _level_bins(rows, coded, named_levels)],
         )
         found = edges | levels
         return cls(tuple(Feature(name, types[name].jsonValue(), **found[name]) for name in names))
@@ -106,13 +127,13 @@ class FeatureSpace(Settings):
         return T.StructType([T.StructField.fromJson({"name": f.name, "type": f.data_type}) for f in self.features])
 
     @property
-    def edges(self) -> list[tuple[float, ...] | None]:
+    def binners(self) -> list[Binner]:
         """What :meth:`Points.from_matrix` needs to bin encoded rows."""
-        return [None if feature.is_categorical else feature.edges for feature in self.features]
+        return [feature.binner for feature in self.features]
 
     @property
-    def max_bins(self) -> int:
-        return max(feature.n_bins for feature in self.features)
+    def n_bins(self) -> list[int]:
+        return [feature.n_bins for feature in self.features]
 
     def narrowed(self, names: Sequence[str]) -> FeatureSpace:
         return FeatureSpace(tuple(feature for feature in self.features if feature.name in names))
@@ -123,21 +144,21 @@ class FeatureSpace(Settings):
         values = conformed_values(rows.schema, schema)
         encoded = []
         for feature, field in zip(self.features, schema):
-            value = values[feature.name]
-            if feature.is_categorical:
-                levels = f"from_json({text(json.dumps(feature.levels))}, 'ARRAY<STRING>')"
-                encoded.append(f"CAST(array_position({levels}, {level_label(value, field.dataType)}) AS DOUBLE)")
+            if feature.n_bins == 1:
+                encoded.append(double(None))
+            elif feature.is_categorical:
+                encoded.append(_level_key(level_label(values[feature.name], field.dataType)))
             else:
-                encoded.append(finite_or(f"CAST({value} AS DOUBLE)") if feature.edges else double(None))
+                encoded.append(finite_or(f"CAST({values[feature.name]} AS DOUBLE)"))
         return F.expr(array(encoded))
 
     def apply(self, vector: Column, function: Callable[..., np.ndarray], *others: str) -> Column:
         """An array column from a function of a batch's points, and of any other columns as NumPy arrays."""
-        edges = self.edges
+        binners = self.binners
 
         @F.arrow_udf(T.ArrayType(T.DoubleType()))
         def apply_model(*columns: pa.Array) -> pa.Array:
-            points = Points.from_matrix(matrix(columns[0], len(edges)), edges)
+            points = Points.from_matrix(matrix(columns[0], len(binners)), binners)
             return as_lists(function(points, *(column.to_numpy() for column in columns[1:])))
 
         return apply_model(vector, *others)
@@ -159,42 +180,92 @@ class FeatureSpace(Settings):
 
         return self.apply(self.vector(rows), predict, "fold")
 
-
-def _bin_edges(rows: DataFrame, names: Sequence[str], n_rows: int, max_bins: int) -> dict[str, dict]:
-    """Quantiles of a sample chosen by row hash, which unlike a sketch does not depend on the storage order."""
+    def with_outputs(self, rows: DataFrame, name: str, predictor: Predictor | Mapping[int, Predictor]) -> DataFrame:
+        """Add the outputs of a predictor, or of one per ``fold``. Unlike a column, this serves external models too."""
+        by_fold = isinstance(predictor, Mapping)
+        whole = Stack(list(predictor.values())) if by_fold else predictor
+        extra: dict[Predictor, Feature] = {}
+        for member in whole.members():
+            if isinstance(member, External) and member not in extra:
+                extra[member] = Feature(f"_external_{len(extra)}", "double", edges=(0.0,))
+                rows = member.add_output(rows, self, extra[member].name)
+        passed = {member: Passed(position) for position, member in enumerate(extra, len(self.features))}
+        whole = whole.replaced(lambda member: passed.get(member, member))
+        wider = FeatureSpace((*self.features, *extra.values()))
+        if by_fold:
+            outputs = wider.predict_by_fold(rows, dict(zip(predictor, whole.parts)))
+        else:
+            outputs = wider.predict(rows, whole)
+        return rows.withColumn(name, outputs).drop(*(feature.name for feature in extra.values()))
+
+
+def _number_bins(rows: DataFrame, names: Sequence[str], n_rows: int, max_bins: int) -> dict[str, dict]:
+    """Rank each column's distinct values, and fetch those that complete an even share of the rows or of the values."""
     if not names:
         return {}
-    sampled = f"{random_draw('edges', DEFAULT_SEED)} / pow(2, 64) + 0.5D < {double(EDGE_SAMPLE_ROWS / max(n_rows, 1))}"
-    shares = array(double(share) for share in [0.5, *np.arange(1, max_bins - 1) / (max_bins - 1)])
-    numbers = array(finite_or(to_double(quoted(name), rows.schema[name].dataType)) for name in names)
-    values = rows.selectExpr(f"{sampled} AS sampled", f"posexplode({numbers}) AS (position, value)")
-    ranges = values.groupBy("position").agg(*named(low="min(value)", high="max(value)")).where("low < high")
-    quantiles = values.where("sampled").groupBy("position").agg(*named(cuts=f"percentile(value, {shares})"))
-    found = {name: {} for name in names}
-    for position, low, high, cuts in ranges.join(quantiles, "position", "left").collect():
-        centre, *cuts = cuts or [low]
-        edges = sorted({edge for edge in (_shortened(cut, cuts[-1] - cuts[0]) for cut in cuts) if low <= edge < high})
-        found[names[position]] = {"edges": tuple(edges or [low]), "centre": centre}
-    return found
-
-
-def _shortened(edge: float, spread: float) -> float:
-    """An edge without the digits that mean nothing beside its feature's spread, so that rules stay legible."""
-    return round(edge, 6 - math.ceil(math.log10(min(spread, abs(edge))))) if spread and edge else edge
-
-
-def _frequent_levels(rows: DataFrame, names: Sequence[str], max_bins: int) -> dict[str, dict]:
+    numbers = array(f"{finite_or(to_double(quoted(name), rows.schema[name].dataType))} + 0" for name in names)
+    values = rows.selectExpr(f"posexplode({numbers}) AS (position, value)").where("value IS NOT NULL")
+    counts = values.groupBy("position", "value").count()
+    if not is_small_group(rows.sparkSession, n_rows):
+        counts = materialize(counts)
+    sums = {"rows": "count", "place": "1L", "mass": f"value * (count / {max(n_rows, 1)})"}
+    ranked = running_totals(counts, ["position"], ["value"], sums, at_most=n_rows)
+    parts = max_bins - 1
+    marks = derive(
+        ranked,
+        row_shares=f"rows * {parts} DIV rows_total - (rows - count) * {parts} DIV rows_total",
+        value_shares=f"place * {parts} DIV place_total - (place - 1) * {parts} DIV place_total",
+    ).where("row_shares > 0 OR value_shares > 0")
+    by_name = {name: [] for name in names}
+    for mark in sorted(marks.collect(), key=lambda mark: mark.place):
+        by_name[names[mark.position]].append(mark)
+    return {
+        name: {"edges": _edges(own, n_rows, parts), "centre": own[0].mass_total * (n_rows / own[0].rows_total)}
+        if own
+        else {}
+        for name, own in by_name.items()
+    }
+
+
+def _edges(marks: Sequence[Row], n_rows: int, parts: int) -> tuple[float, ...]:
+    """Quantiles of the rows. A value that covers several gets one bin, and the others go to the remaining values."""
+    *inner, top = marks
+    if top.place <= parts:
+        return tuple(mark.value for mark in inner or ([top] if top.rows < n_rows else []))
+    edges = {mark.value for mark in inner if mark.row_shares}
+    for below, mark in zip([None, *marks], marks):
+        if mark.row_shares > 1 and mark.place > 1:
+            adjoining = below is not None and below.place == mark.place - 1
+            edges.add(below.value if adjoining else mark.value - (abs(mark.value) or 1) * 1e-11)
+    spare = [mark.value for mark in inner if mark.value not in edges]
+    wanted = min(len(spare), parts - 1 - len(edges))
+    return tuple(sorted(edges.union(spare[i * len(spare) // wanted] for i in range(wanted))))
+
+
+def _level_bins(rows: DataFrame, names: Sequence[str], named_levels: int) -> dict[str, dict]:
     if not names:
         return {}
     labels = array(level_label(quoted(name), rows.schema[name].dataType) for name in names)
     counts = rows.selectExpr(f"posexplode({labels}) AS (position, label)").groupBy("position", "label").count()
-    placed = derive(counts, place=f"row_number() {over(['position'], ['count DESC', 'label'])}")
-    leading = {name: [] for name in names}
-    for position, label, count, _ in sorted(placed.where(f"place < {max_bins}").collect(), key=lambda row: row.place):
-        leading[names[position]].append((label, count))
-
-    def kept(levels: list[tuple[str, int]]) -> tuple[str, ...]:
-        varies = sum(label != MISSING_LABEL for label, _ in levels) >= 2
-        return tuple(label for label, count in levels if varies and count >= MIN_LEVEL_ROWS)
-
-    return {name: {"levels": kept(levels)} for name, levels in leading.items()}
+    # The leaders of each hash range come first, so that no task sorts all the levels of a column.
+    ranges = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    leaders = derive(counts, key=_level_key("label"), hash_range=f"BIGINT(key) % {ranges}")
+    for group in (["position", "hash_range"], ["position"]):
+        place = f"row_number() {over(group, ['count DESC', 'label'])}"
+        leaders = derive(leaders, place=place).where(f"place <= {named_levels + 1}")
+    found = {name: [] for name in names}
+    for position, _, *level in sorted(leaders.select("position", "place", "label", "key", "count").collect()):
+        found[names[position]].append(level)
+
+    def described(levels: list[list]) -> dict:
+        if len(levels) < 2:
+            return {"levels": ()}
+        named = dict(zip(("levels", "keys", "level_rows"), zip(*levels[:named_levels])))
+        return named | {"hashed_bins": named_levels if len(levels) > named_levels else 0}
+
+    return {name: described(levels) for name, levels in found.items()}
+
+
+def _level_key(label: str) -> str:
+    """As much of a level's hash as a double holds exactly."""
+    return f"CAST(shiftrightunsigned(xxhash64({label}), 12) AS DOUBLE)"

@@ -23,6 +23,7 @@ from liftscope.learning.effect_learners import (
     CrossFittedLearner,
     DRLearner,
     EffectLearner,
+    JointDML,
     NonparametricDML,
     fit_nuisances,
 )
@@ -79,6 +80,9 @@ class FinalStage:
     """A learner's rows with their nuisance estimates stored, ready for any number of final models."""
 
     def __init__(self, training: TrainingSet, learner: CrossFittedLearner):
+        if isinstance(learner, JointDML):
+            # Settings are scored arm by arm, on each arm's own residuals against control.
+            learner = NonparametricDML(learner.outcome, learner.treatment, learner.final)
         (nuisances,) = fit_nuisances(training, [learner], [ALL_ROWS])
         staged, terms = learner.staged(training, [ALL_ROWS], nuisances)
         self.learner = learner
@@ -94,8 +98,8 @@ class FinalStage:
             for scope in training.fold_scopes[:folds]
         ]
         rows = training.rows.where(f"fold < {folds}")
-        effects = training.space.predict_by_fold(rows, dict(enumerate(training.fit(blueprints))))
-        scored = materialize(rows.select("row_id", "fold", "t", "y", "_nuisance", effects.alias("_effects")))
+        rows = training.space.with_outputs(rows, "_effects", dict(enumerate(training.fit(blueprints))))
+        scored = materialize(rows.select("row_id", "fold", "t", "y", "_nuisance", "_effects"))
         per_arm = as_rows({"arm": str(arm), **self.terms[arm]} for arm in arms)
         own = f"slice(_effects, (arm - 1) * {len(candidates)} + 1, {len(candidates)})"
         compared = scored.select("*", per_arm).where("t IN (0, arm)")

@@ -4,37 +4,48 @@ from __future__ import annotations
 
 import heapq
 import math
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass, replace
+from itertools import batched, combinations_with_replacement
 
 import numpy as np
-from pyspark.sql import functions as F
 
-from liftscope.functions.sql import derive
-from liftscope.learning.predictors import Predictor, Ratio, Trees
+from liftscope.learning.predictors import Predictor, Solution
 from liftscope.learning.search_space import FloatRange, IntRange
+from liftscope.learning.splits import Criterion, GroupDifference
 from liftscope.learning.training import BaseLearner, Regression, TrainingSet, target_columns
-from liftscope.learning.tree_growth import Nursery, Sapling
-from liftscope.runtime import materialize, task_slots
+from liftscope.learning.tree_growth import (
+    Block,
+    Grove,
+    Layouts,
+    Nursery,
+    Sapling,
+    as_trees,
+    sums_by_node,
+    varied_features,
+)
+from liftscope.runtime import ship_with_tasks
 from liftscope.settings import require
 
-MAX_DEPTH = 12
+ship_with_tasks(__name__)
 
-# With fewer rows, a task would spend more on sending its histograms than on filling them.
-ROWS_WORTH_A_HISTOGRAM = 100_000
+MAX_DEPTH = 12
+TREES_PER_GROVE = 13
+GROUP_FLAGS = ("IF(t = 0, 1, 0)", "IF(t = 0, 0, 1)")
 
 
 @dataclass(frozen=True)
 class HonestForest(BaseLearner):
     """A forest in which half of each tree's ``subsample`` chooses the splits and the other half fills the leaves.
 
-    A prediction is the weighted mean label of the training rows, each counted by how often it shares
-    a leaf with the new row (Athey, Tibshirani and Wager 2019). With the treatment as a feature, splits
-    seek differences between treated and control means instead. Each level of a tree is offered a
-    random ``feature_share`` of the features.
+    A prediction solves the regression on the training rows, each counted by how often it shares a leaf
+    with the new row (Athey, Tibshirani and Wager 2019). With the treatment as a feature, splits seek
+    differences between treated and control means. Each level of a tree is offered a random
+    ``feature_share`` of the features.
     """
 
     kind = "honest_forest"
+    supports_factors = True
     search_space = {"max_depth": IntRange(2, 7), "min_leaf_rows": IntRange(10, 200), "subsample": FloatRange(0.2, 0.5)}
     final_search_space = search_space
 
@@ -53,29 +64,42 @@ class HonestForest(BaseLearner):
 
     @classmethod
     def fit_all(cls, training: TrainingSet, regressions: Sequence[Regression]) -> list[Predictor]:
+        compares = any(regression.with_treatment for regression in regressions)
+        require(not compares or training.groups == 2, "A forest compares only two groups directly.")
+        regressions = [replace(one, factors=GROUP_FLAGS) if one.with_treatment else one for one in regressions]
         targets = target_columns(regressions)
-        forests = [regression.learner._saplings(training, regression, targets) for regression in regressions]
-        everything = [tree for forest in forests for tree in forest]
-        nursery = _nursery(training, targets, len(everything))
-        nursery.split(everything)
-        filled = dict(zip(everything, nursery.fill(everything)))
-        return [Ratio([_as_trees(forest, [_per_row(filled[tree]) for tree in forest], training)]) for forest in forests]
-
-    def _saplings(self, training: TrainingSet, regression: Regression, targets: Mapping[str, int]) -> list[Sapling]:
-        generator = np.random.default_rng(training.seed)
-        varied = _varied_features(training)
-        offered = min(len(varied), max(3, math.ceil(self.feature_share * len(varied))))
-        task = _task(training, regression, targets)
+        forests = [regression.learner._groves(training, regression, targets) for regression in regressions]
+        groves = [grove for forest in forests for grove in forest]
+        nursery = Nursery.of(training, targets, len(groves))
+        nursery.grow(groves)
+        filled = dict(zip(groves, nursery.fill(groves)))
+
+        def finished(forest: Sequence[Grove]) -> Predictor:
+            # Dividing a leaf's sums by its rows gives every tree the same say.
+            sums = np.hstack([filled[grove] for grove in forest])
+            trees = [tree for grove in forest for tree in grove.trees]
+            return Solution([as_trees(trees, (sums[1:] / np.maximum(sums[0], 1)).T.copy(), len(training.space.names))])
+
+        return list(map(finished, forests))
+
+    def _groves(self, training: TrainingSet, regression: Regression, targets: Mapping[str, int]) -> list[Grove]:
+        features = varied_features(training)
         return [
-            Sapling(
-                **task,
+            IndependentTrees(
+                trees=[Sapling()] * len(numbers),
+                coverage=regression.coverage(training),
+                targets=[targets[target] for target in regression.targets],
+                criterion=GroupDifference() if regression.with_treatment else Criterion(len(regression.factors) or 1),
+                max_depth=self.max_depth,
                 min_leaf_rows=self.min_leaf_rows,
-                candidates=np.sort(generator.permuted(np.tile(varied, (self.max_depth, 1)), axis=1)[:, :offered]),
-                multiplier=2 * int(generator.integers(1 << 63)) + 1,
+                features=features,
+                n_offered=max(3, math.ceil(self.feature_share * len(features))),
+                fixed=(),
+                seed=(training.seed, numbers[0]),
                 splitting=(0.0, self.subsample / 2),
                 filling=(self.subsample / 2, self.subsample),
             )
-            for _ in range(self.trees)
+            for numbers in batched(range(self.trees), TREES_PER_GROVE)
         ]
 
 
@@ -96,72 +120,66 @@ class SingleTree(BaseLearner):
     @classmethod
     def fit_all(cls, training: TrainingSet, regressions: Sequence[Regression]) -> list[Predictor]:
         require(not any(r.with_treatment for r in regressions), "A single tree cannot take the treatment as a feature.")
-        targets = target_columns(regressions)
-        trees = [
-            Sapling(
-                **_task(training, regression, targets),
+        targets, features = target_columns(regressions), varied_features(training)
+        groves = [
+            IndependentTrees(
+                trees=[Sapling()],
+                coverage=regression.coverage(training),
+                targets=[targets[target] for target in regression.targets],
+                criterion=Criterion(),
+                max_depth=regression.learner.max_depth,
                 min_leaf_rows=regression.learner.min_leaf_rows,
-                candidates=np.tile(_varied_features(training), (regression.learner.max_depth, 1)),
+                features=features,
+                n_offered=len(features),
+                fixed=(),
+                seed=(training.seed,),
             )
             for regression in regressions
         ]
-        nursery = _nursery(training, targets, len(trees))
-        nursery.split(trees)
-        for tree, regression in zip(trees, regressions):
-            _keep_best_splits(tree.nodes, regression.learner.max_leaves - 1)
-        means = [
-            np.divide(total, weight, out=np.zeros_like(total), where=weight > 0)
-            for _, weight, total in nursery.fill(trees)
-        ]
-        return [_as_trees([tree], [mean.T], training) for tree, mean in zip(trees, means)]
-
+        nursery = Nursery.of(training, targets, len(groves))
+        nursery.grow(groves)
+        for grove, regression in zip(groves, regressions):
+            grove.trees = [_with_best_splits(grove.trees[0], regression.learner.max_leaves - 1)]
+        means = (total / np.where(weight > 0, weight, 1) for _, weight, total in nursery.fill(groves))
+        return [as_trees(grove.trees, mean[:, None], len(training.space.names)) for grove, mean in zip(groves, means)]
 
-def _nursery(training: TrainingSet, targets: Mapping[str, int], n_trees: int) -> Nursery:
-    """Store the rows. If they are too few to keep the cluster busy, tasks share out the trees as well."""
-    rows, blocks = training.encoded(targets), max(2, math.ceil(training.n_rows / ROWS_WORTH_A_HISTOGRAM))
-    lanes = min(n_trees, task_slots(rows.sparkSession) // blocks)
-    if lanes > 1:
-        copies = rows.selectExpr("*", f"explode(sequence(0, {lanes - 1})) AS lane")
-        task = F.expr(f"CAST(lane * {blocks} + pmod(draw, {blocks}) AS INT)")
-        rows = copies.repartitionById(lanes * blocks, task).sortWithinPartitions("draw")
-    else:
-        rows, blocks, lanes = derive(rows, lane="0"), training.partitions, 1
-    return Nursery(materialize(rows), training.space.edges, training.space.max_bins, blocks, lanes)
 
+@dataclass(eq=False)
+class IndependentTrees(Grove):
+    """Per tree, rows placed within ``splitting`` choose the splits and those within ``filling`` fill the leaves."""
 
-def _task(training: TrainingSet, regression: Regression, targets: Mapping[str, int]) -> dict:
-    require(not regression.with_treatment or training.groups == 2, "A forest compares only two groups directly.")
-    return {
-        "label": targets[regression.label],
-        "weight": targets[regression.weight],
-        "coverage": regression.coverage(training),
-        "sides": 2 if regression.with_treatment else 1,
-    }
+    splitting: tuple[float, float] = (0.0, math.inf)
+    filling: tuple[float, float] = (0.0, math.inf)
 
+    def histograms(self, block: Block, layouts: Layouts) -> Iterator[np.ndarray]:
+        for number, (tree, multiplier) in enumerate(zip(self.trees, self.multipliers())):
+            if tree.buds:
+                bins, amounts = _sample(block, multiplier, *self.splitting)
+                yield layouts(number).histogram(bins, tree.slots(tree.route(bins)), len(tree.buds), amounts)
 
-def _varied_features(training: TrainingSet) -> np.ndarray:
-    return np.array([i for i, feature in enumerate(training.space.features) if feature.n_bins > 1] or [0])
+    def leaf_sums(self, block: Block) -> Iterator[np.ndarray]:
+        for tree, multiplier in zip(self.trees, self.multipliers()):
+            bins, amounts = _sample(block, multiplier, *self.filling)
+            yield sums_by_node(tree, tree.route(bins), amounts)
 
 
-def _per_row(sums: np.ndarray) -> np.ndarray:
-    """Each leaf's weighted labels and weights over its row count, so that every tree has the same say."""
-    count, weight, weighted_label = sums
-    return (np.vstack([weighted_label, weight]) / np.maximum(count.sum(axis=0), 1)).T
+def _sample(block: Block, multiplier: int, low: float, high: float) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The bins of the rows within a range of places, and what each adds to the criterion's sums."""
+    places = block.places(multiplier)
+    rows = np.flatnonzero((places >= low) & (places < high))
+    label, weight, *factors = block.targets.take(rows, axis=1)
+    factors = factors or [1.0]
+    products = [weight * one * other for one, other in combinations_with_replacement(factors, 2)]
+    return block.bins.take(rows, axis=1), [*products, *(weight * label * factor for factor in (*factors, label))]
 
 
-def _keep_best_splits(nodes: np.ndarray, n_splits: int) -> None:
+def _with_best_splits(tree: Sapling, n_splits: int) -> Sapling:
     """Undo all splits but those that growing the most gainful leaf first would have made."""
-    kept, frontier = [], [(-nodes["gain"][0], 0)]
+    entries = {split.node: (-split.gain, number, split.node) for number, split in enumerate(tree.splits)}
+    kept, frontier = set(), [entries[0]] if entries else []
     while frontier and len(kept) < n_splits:
-        _, node = heapq.heappop(frontier)
-        if nodes["right_bins"][node]:
-            kept.append(node)
-            for child in range(2 * node + 1, min(2 * node + 3, len(nodes))):
-                heapq.heappush(frontier, (-nodes["gain"][child], child))
-    nodes[np.setdiff1d(np.arange(len(nodes)), kept)] = 0
-
-
-def _as_trees(trees: Sequence[Sapling], leaves: Sequence[np.ndarray], training: TrainingSet) -> Trees:
-    nodes = np.array([tree.nodes for tree in trees])
-    gains = np.bincount(nodes["feature"].ravel(), nodes["gain"].ravel(), len(training.space.features))
-    return Trees(nodes["feature"].copy(), nodes["right_bins"].copy(), np.array(leaves), gains)
+        _, number, node = heapq.heappop(frontier)
+        kept.add(node)
+        for child in {2 * number + 1, 2 * number + 2} & entries.keys():
+            heapq.heappush(frontier, entries[child])
+    return tree.pruned(kept)

@@ -24,7 +24,9 @@ from liftscope.settings import Settings, require
 
 Importances = Mapping[str, float]
 
-OUTCOME_TREES = BoostedTrees(trees=200, max_depth=6, learning_rate=0.1, min_leaf_rows=20)
+OUTCOME_TREES = BoostedTrees(
+    trees=200, max_depth=6, learning_rate=0.1, min_leaf_rows=20, max_leaves=64, feature_share=1.0, min_evidence=0.0
+)
 
 
 class ImportanceMethod(Settings):
@@ -62,7 +64,7 @@ class OutcomePermutation(ImportanceMethod):
     def fit_and_losses(self, training: TrainingSet) -> tuple[float, Importances]:
         """The model's R² and the mean loss per feature; all 0 if the outcome is constant."""
         (predictor,) = training.fit([Regression(self.model, "y")])
-        fitted = training.rows.select("y", training.in_sample(predictor)[0].alias("estimate"))
+        fitted = training.with_outputs("_estimate", predictor).rows.selectExpr("y", "_estimate[0] AS estimate")
         error, variance = fitted.selectExpr("avg(pow(y - estimate, 2))", "var_pop(y)").first()
         if not variance:
             return 0.0, dict.fromkeys(training.space.names, 0.0)
@@ -102,8 +104,19 @@ def effect_permutation_importance(
     model: EffectModel, rows: DataFrame, repeats: int = 5, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Features ranked by how far a model's effects move when each is shuffled; the rows need no labels."""
-    n_rows = rows.count()
-    changes, _ = permutation_changes(rows, n_rows, model.space, model.predictor, repeats, seed)
+    return pooled_permutation_importance([(model, rows)], repeats, seed)
+
+
+def pooled_permutation_importance(
+    parts: Sequence[tuple[EffectModel, DataFrame]], repeats: int = 5, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """:func:`effect_permutation_importance` over several models with the same features, each on its own rows."""
+    n_rows, changes = 0, 0.0
+    for model, rows in parts:
+        own_rows = rows.count()
+        moved, _ = permutation_changes(rows, own_rows, model.space, model.predictor, repeats, seed)
+        n_rows, changes = n_rows + own_rows, changes + own_rows * moved
+    changes /= max(n_rows, 1)
     records = [(name, n_rows, own.tolist(), own.mean(), own.std()) for name, own in zip(model.space.names, changes)]
     schema = "feature STRING, n_rows BIGINT, repeat_changes ARRAY<DOUBLE>, importance DOUBLE, importance_std DOUBLE"
     return ranked_features(rows.sparkSession, records, schema, changes.mean(axis=1))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from liftscope.functions.effects import clip_propensity, dr_outcome
 from liftscope.functions.sql import array, derive
-from liftscope.learning.least_squares import Additive
+from liftscope.learning.boosting import BoostedTrees
 from liftscope.learning.predictors import Predictor, Probability, Shares, Stack
 from liftscope.learning.training import BaseLearner, Regression, Scope, TrainingSet
 from liftscope.operators.policy import arm_against_control
@@ -33,7 +33,7 @@ def model_per_group(learner: BaseLearner, without: Scope, groups: int, label: st
     return Stack([Regression(learner, label, without=without, groups=(group,)) for group in range(groups)])
 
 
-def cross_fit(training: TrainingSet, learner: BaseLearner = Additive()) -> DataFrame:
+def cross_fit(training: TrainingSet, learner: BaseLearner = BoostedTrees()) -> DataFrame:
     """The training rows with out-of-fold estimates and residuals.
 
     ``m`` is the outcome's chance, ``e`` holds the groups' chances and ``mu`` the outcome under each
@@ -44,9 +44,9 @@ def cross_fit(training: TrainingSet, learner: BaseLearner = Additive()) -> DataF
         Stack([outcome_chance(learner, s), group_chances(learner, s, groups), outcome_with_treatment(learner, s)])
         for s in scopes
     ]
-    estimates = training.out_of_fold(dict(zip(scopes, training.fit(blueprints))))
+    estimated = training.with_outputs("_all", dict(zip(scopes, training.fit(blueprints))))
     return derive(
-        training.rows.select("row_id", "t", "y", "fold", estimates.alias("_all")),
+        estimated.rows.select("row_id", "t", "y", "fold", "_all"),
         m="_all[0]",
         e=f"slice(_all, 2, {groups})",
         mu=f"slice(_all, {groups + 2}, {groups})",
@@ -55,7 +55,7 @@ def cross_fit(training: TrainingSet, learner: BaseLearner = Additive()) -> DataF
     ).drop("_all")
 
 
-def dr_outcomes(training: TrainingSet, learner: BaseLearner = Additive()) -> DataFrame:
+def dr_outcomes(training: TrainingSet, learner: BaseLearner = BoostedTrees()) -> DataFrame:
     """Cross-fitted ``mu0``, ``mu1``, ``e`` and the doubly robust outcome ``g``, per ``arm`` against control.
 
     An arm's models see only its own rows and the controls. In the result ``t`` is 1 for the arm.
@@ -67,8 +67,8 @@ def dr_outcomes(training: TrainingSet, learner: BaseLearner = Additive()) -> Dat
 
     scopes = training.fold_scopes
     blueprints = [Stack([model for arm in training.arms for model in for_arm(arm, scope)]) for scope in scopes]
-    estimates = training.out_of_fold(dict(zip(scopes, training.fit(blueprints))))
-    rows = training.rows.select("row_id", "t", "y", "fold", estimates.alias("_all"))
+    estimated = training.with_outputs("_all", dict(zip(scopes, training.fit(blueprints))))
+    rows = estimated.rows.select("row_id", "t", "y", "fold", "_all")
     mu0, mu1, chance = (f"get(_all, 3 * arm - {back})" for back in (3, 2, 1))
     per_arm = arm_against_control(rows, len(training.arms))
     return derive(per_arm, mu0=mu0, mu1=mu1, e=clip_propensity(chance), g=dr_outcome(mu0, mu1, chance)).drop("_all")

@@ -32,16 +32,16 @@ def permutation_changes(
     The first is the Euclidean distance that the outputs move. The second is the rise in the first
     output's squared error against ``label``.
     """
-    edges, blocks = space.edges, max(1, math.ceil(n_rows / BLOCK_ROWS))
+    binners, blocks = space.binners, max(1, math.ceil(n_rows / BLOCK_ROWS))
 
     def shuffle_block(table: pa.Table) -> pa.Table:
         table = table.sort_by("row_id")
         block = table["block"][0].as_py()
-        points = Points.from_matrix(matrix(table["x"].combine_chunks(), len(edges)), edges)
+        points = Points.from_matrix(matrix(table["x"].combine_chunks(), len(binners)), binners)
         truth, before = table["label"].to_numpy(), predictor.predict(points)
         generator = np.random.default_rng([seed, block])
         changes = []
-        for feature in range(len(edges)):
+        for feature in range(len(binners)):
             after = predictor.predict(points.with_feature(feature, points, generator.permutation(len(points))))
             distance = np.linalg.norm(after - before, axis=1).sum()
             extra_error = ((truth - after[:, 0]) ** 2 - (truth - before[:, 0]) ** 2).sum()
@@ -56,7 +56,7 @@ def permutation_changes(
     spread = dealt.selectExpr("*", f"CAST(block % {tasks} AS INT) AS task").repartitionById(tasks, "task")
     schema = "feature BIGINT, repeat BIGINT, distance DOUBLE, error DOUBLE"
     sums = spread.groupBy("task", "block").applyInArrow(shuffle_block, schema)
-    means = np.zeros((2, len(edges), repeats))
+    means = np.zeros((2, len(binners), repeats))
     for feature, repeat, *totals in sums.groupBy("feature", "repeat").sum("distance", "error").collect():
         means[:, feature, repeat] = np.array(totals) / n_rows
     return means[0], means[1]

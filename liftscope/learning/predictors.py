@@ -7,7 +7,8 @@ combined into effect models, stored as JSON and applied without the learner that
 from __future__ import annotations
 
 import dataclasses
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from typing import Any
@@ -21,6 +22,35 @@ ship_with_tasks(__name__)
 # Estimated probabilities stay this far from 0 and 1, so that residuals and logs are well defined.
 PROBABILITY_MARGIN = 1e-6
 
+# The offset of a tree node that sends no row right: beyond all turns, whose last is always 0.
+NO_TURN = 1 << 40
+
+Binner = Callable[[np.ndarray], np.ndarray]
+
+
+@dataclass(frozen=True, eq=False)
+class Intervals:
+    """The bins of a number: 0 if it is missing, else from 1 on between its ``edges``, closed on the right."""
+
+    edges: np.ndarray
+
+    def __call__(self, values: np.ndarray) -> np.ndarray:
+        return np.where(np.isnan(values), 0, np.searchsorted(self.edges, values) + 1)
+
+
+@dataclass(frozen=True, eq=False)
+class Levels:
+    """The bins of a category: from 1 on for the known ``keys``; for others one of ``hashed_bins`` more, or 0."""
+
+    keys: np.ndarray
+    hashed_bins: int
+
+    def __call__(self, values: np.ndarray) -> np.ndarray:
+        order = self.keys.argsort()
+        nearest = order.take(np.searchsorted(self.keys[order], values), mode="clip")
+        others = self.hashed_bins and 1 + len(self.keys) + np.nan_to_num(values).astype(np.intp) % self.hashed_bins
+        return np.where(self.keys[nearest] == values, nearest + 1, others)
+
 
 @dataclass(frozen=True, eq=False)
 class Points:
@@ -30,21 +60,17 @@ class Points:
     bins: Sequence[np.ndarray]
 
     @classmethod
-    def from_matrix(cls, matrix: np.ndarray, edges: Sequence[Sequence[float] | None]) -> Points:
-        """Bin encoded rows. Bin 0 of a number is for missing values; a category, without edges, is its own bin."""
+    def from_matrix(cls, matrix: np.ndarray, binners: Sequence[Binner]) -> Points:
         values = list(np.ascontiguousarray(matrix.T))
-        bins = [
-            column if cuts is None else np.where(np.isnan(column), 0, np.searchsorted(cuts, column) + 1)
-            for column, cuts in zip(values, edges)
-        ]
-        return cls(values, [column.astype(np.intp) for column in bins])
+        return cls(values, [binner(column) for column, binner in zip(values, binners)])
 
     def __len__(self) -> int:
         return len(self.values[0])
 
     @cached_property
     def bin_matrix(self) -> np.ndarray:
-        return np.stack(self.bins, axis=1, dtype=np.uint8, casting="unsafe")
+        """The bins as ``(features, rows)``."""
+        return np.stack(self.bins)
 
     def take(self, rows: np.ndarray) -> Points:
         return Points([column[rows] for column in self.values], [column[rows] for column in self.bins])
@@ -65,6 +91,18 @@ class Predictor:
     def predict(self, points: Points) -> np.ndarray:
         raise NotImplementedError
 
+    def members(self) -> Iterator[Predictor]:
+        """The single models from which the predictor is combined."""
+        yield self
+
+    def replaced(self, replace: Callable[[Predictor], Predictor]) -> Predictor:
+        """The same combination of other members."""
+        return replace(self)
+
+    def as_trees(self) -> Trees | None:
+        """The predictor as one sum of trees, if it is one."""
+        return None
+
     def split_gains(self) -> np.ndarray | float:
         """The gain of all tree splits per feature; 0 for a model without trees."""
         return 0.0
@@ -74,6 +112,16 @@ class Predictor:
         return {"form": type(self).__name__, **arrays}
 
 
+@dataclass(frozen=True, eq=False)
+class Passed(Predictor):
+    """An output that was computed earlier and arrives as a feature."""
+
+    position: int
+
+    def predict(self, points: Points) -> np.ndarray:
+        return points.values[self.position][:, None]
+
+
 @dataclass(frozen=True, eq=False)
 class BinTables(Predictor):
     """An intercept plus one looked-up value per feature; ``tables`` is ``(features, bins, outputs)``."""
@@ -105,27 +153,70 @@ class LinearTerms(BinTables):
 
 @dataclass(frozen=True, eq=False)
 class Trees(Predictor):
-    """The sum of the leaves that a row reaches in complete binary trees, stored level by level.
+    """The sum of the leaves that a row reaches from the ``roots`` of some trees, within their ``depths``.
 
-    A node sends a row right if the bit of its bin is set in ``right_bins``. A node that does not
-    split has no bit set. ``leaves`` is ``(trees, leaves, outputs)`` and ``gains`` has one entry per feature.
+    ``nodes`` has three lines: the feature that a node reads, its left child, and where its turns begin.
+    A row goes on to the node after the left child if the turn of its bin is 1. A leaf is its own left
+    child. ``leaves`` is ``(nodes, outputs)`` and ``gains`` has one entry per feature.
     """
 
-    feature: np.ndarray
-    right_bins: np.ndarray
+    roots: np.ndarray
+    depths: np.ndarray
+    nodes: np.ndarray
+    packed_turns: np.ndarray
     leaves: np.ndarray
     gains: np.ndarray
 
+    @classmethod
+    def joined(cls, parts: Sequence[Trees]) -> Trees:
+        roots, nodes, first_node, first_turn = [], [], 0, 0
+        for part in parts:
+            roots.append(part.roots + first_node)
+            nodes.append(part.nodes + [[0], [first_node], [first_turn]])
+            first_node, first_turn = first_node + len(part.leaves), first_turn + 8 * len(part.packed_turns)
+        depths, turns, leaves = map(np.concatenate, zip(*((p.depths, p.packed_turns, p.leaves) for p in parts)))
+        return cls(np.concatenate(roots), depths, np.hstack(nodes), turns, leaves, sum(part.gains for part in parts))
+
     @property
-    def depth(self) -> int:
-        return self.leaves.shape[1].bit_length() - 1
+    def turns(self) -> np.ndarray:
+        return np.unpackbits(self.packed_turns.astype(np.uint8))
 
     def predict(self, points: Points) -> np.ndarray:
-        total = np.zeros((len(points), self.leaves.shape[2]))
-        for feature, right_bins, leaves in zip(self.feature, self.right_bins, self.leaves):
-            total += leaves.take(descend(feature, right_bins, points.bin_matrix, self.depth), axis=0)
+        return self.total(points.bin_matrix)
+
+    def total(self, bins: np.ndarray) -> np.ndarray:
+        total, turns = np.zeros((bins.shape[1], self.leaves.shape[1])), self.turns
+        for root, depth in zip(self.roots.tolist(), self.depths.tolist()):
+            total += self.leaves.take(descend(self.nodes, turns, bins, root, depth), axis=0)
         return total
 
+    def paths(self, n_bins: Sequence[int]) -> Iterator[tuple[int, int, dict[int, np.ndarray]]]:
+        """Every leaf that a row can reach, from left to right: its node, its depth, and the bins that lead there."""
+        turns, nodes = self.turns.astype(bool), self.nodes.T.tolist()
+        waiting = [(root, 0, {}) for root in reversed(self.roots.tolist())]
+        while waiting:
+            node, depth, allowed = waiting.pop()
+            feature, left, offset = nodes[node]
+            if left == node:
+                yield node, depth, allowed
+            elif offset >= NO_TURN:
+                waiting.append((left, depth, allowed))
+            else:
+                right, reaching = turns[offset : offset + n_bins[feature]], allowed.get(feature, True)
+                waiting.append((left + 1, depth + 1, allowed | {feature: reaching & right}))
+                waiting.append((left, depth + 1, allowed | {feature: reaching & ~right}))
+
+    def given_last_feature(self, bin_no: int) -> Trees:
+        """The trees without their last feature, whose nodes send every row the way of one bin."""
+        feature, left, offset = nodes = self.nodes.copy()
+        fixed = (feature == len(self.gains) - 1) & (offset < NO_TURN)
+        left[fixed] += self.turns[offset[fixed] + bin_no]
+        feature[fixed], offset[fixed] = 0, NO_TURN
+        return dataclasses.replace(self, nodes=nodes, gains=self.gains[:-1])
+
+    def as_trees(self) -> Trees:
+        return self
+
     def split_gains(self) -> np.ndarray:
         return self.gains
 
@@ -147,6 +238,21 @@ class Stack(Predictor):
     def predict(self, points: Points) -> np.ndarray:
         return self.combine(np.hstack([part.predict(points) for part in self.parts]))
 
+    def members(self) -> Iterator[Predictor]:
+        return (member for part in self.parts for member in part.members())
+
+    def replaced(self, replace: Callable[[Predictor], Predictor]) -> Stack:
+        return type(self)([part.replaced(replace) for part in self.parts])
+
+    def as_trees(self) -> Trees | None:
+        parts = [part.as_trees() for part in self.parts] if self.is_linear else [None]
+        if None in parts:
+            return None
+        ends = np.cumsum([0, *(part.leaves.shape[1] for part in parts)])
+        among_all = (np.pad(part.leaves, [(0, 0), (ends[i], ends[-1] - ends[i + 1])]) for i, part in enumerate(parts))
+        combined = map(self.combine, among_all)
+        return Trees.joined([dataclasses.replace(part, leaves=leaves) for part, leaves in zip(parts, combined)])
+
     def split_gains(self) -> np.ndarray | float:
         return sum(part.split_gains() for part in self.parts)
 
@@ -189,14 +295,18 @@ class Logistic(Stack):
         return (1 + np.tanh(outputs / 2)) / 2
 
 
-class Ratio(Stack):
-    """The first half of the inputs over the second; 0 where that is 0."""
+class Solution(Stack):
+    """From a regression's upper triangle of cross products, and its moments, to its coefficients; 0 without rows."""
 
     is_linear = False
 
     def combine(self, outputs: np.ndarray) -> np.ndarray:
-        numerator, denominator = np.hsplit(outputs, 2)
-        return np.divide(numerator, denominator, out=np.zeros_like(numerator), where=denominator > 0)
+        size = (math.isqrt(9 + 8 * outputs.shape[1]) - 3) // 2
+        if size == 1:
+            return np.divide(outputs[:, 1:], outputs[:, :1], out=np.zeros((len(outputs), 1)), where=outputs[:, :1] > 0)
+        products, (upper, lower) = np.empty((len(outputs), size, size)), np.triu_indices(size)
+        products[:, upper, lower] = products[:, lower, upper] = outputs[:, :-size]
+        return np.linalg.solve(products + 1e-9 * np.eye(size), outputs[:, -size:, None])[:, :, 0]
 
 
 class Blend(Stack):
@@ -218,12 +328,16 @@ class Largest(Stack):
         return outputs.max(axis=1, keepdims=True)
 
 
-def predictor_from_dict(document: dict[str, Any]) -> Predictor:
-    """The inverse of :meth:`Predictor.to_dict`."""
-    forms = (BinTables, LinearTerms, Trees, Stack, Contrast, Probability, Shares, Logistic, Ratio, Blend, Largest)
-    form = {form.__name__: form for form in forms}[document["form"]]
+def predictor_from_dict(
+    document: dict[str, Any], load_other: Callable[[dict[str, Any]], Predictor] | None = None
+) -> Predictor:
+    """The inverse of :meth:`Predictor.to_dict`; ``load_other`` restores members of forms that are not defined here."""
+    forms = (BinTables, LinearTerms, Trees, Stack, Contrast, Probability, Shares, Logistic, Solution, Blend, Largest)
+    form = {form.__name__: form for form in forms}.get(document["form"])
+    if form is None:
+        return load_other(document)
     if issubclass(form, Stack):
-        return form([predictor_from_dict(part) for part in document["parts"]])
+        return form([predictor_from_dict(part, load_other) for part in document["parts"]])
     return form(**{field.name: np.array(document[field.name]) for field in dataclasses.fields(form)})
 
 
@@ -232,13 +346,18 @@ def centred(values: np.ndarray, centre: float) -> np.ndarray:
     return np.clip(np.nan_to_num(values - centre), -1e30, 1e30)
 
 
-def descend(feature: np.ndarray, right_bins: np.ndarray, bins: np.ndarray, depth: int) -> np.ndarray:
-    """Which node of the given level of one tree each row of a ``(rows, features)`` bin matrix reaches."""
-    flat, starts = bins.ravel(), np.arange(0, bins.size, bins.shape[1])
-    node = np.zeros(len(bins), dtype=np.intp)
-    for level in range(depth):
-        here = slice((1 << level) - 1, (2 << level) - 1)
-        turns = right_bins[here].take(node)
-        turns >>= flat.take(starts + feature[here].take(node))
-        node += node + (turns & 1)
+def descend(nodes: np.ndarray, turns: np.ndarray, bins: np.ndarray, start: np.ndarray | int, levels: int) -> np.ndarray:
+    """The node that each row of ``(features, rows)`` bins reaches from one node, or from its own, in some levels."""
+    (feature, left, offset), n_rows, node = nodes, bins.shape[1], start
+    if isinstance(start, int):
+        node = left[start] + turns[min(offset[start], len(turns) - 1) :].take(bins[feature[start]], mode="clip")
+        levels -= 1
+    for _ in range(levels):
+        cell = feature.take(node)
+        cell *= n_rows
+        cell += np.arange(n_rows)
+        turn = offset.take(node)
+        turn += bins.take(cell)
+        node = left.take(node)
+        node += turns.take(turn, mode="clip")
     return node

@@ -19,6 +19,7 @@ from liftscope.runtime import concurrently, local_table
 from liftscope.settings import Settings, require
 
 CORRELATION_THRESHOLD = 0.9
+CORRELATIONS = {"pearson": pearson, "spearman": spearman}
 
 
 class Removal(NamedTuple):
@@ -37,10 +38,12 @@ class SelectionSettings(Settings):
     top_percent: float = 15.0
     max_features: int | None = None
     correlation_threshold: float = CORRELATION_THRESHOLD
+    correlation_methods: tuple[str, ...] = tuple(CORRELATIONS)
 
     def __post_init__(self) -> None:
         require(0 < self.top_percent <= 100, "top_percent must lie in (0, 100]")
         require(0 <= self.correlation_threshold <= 1, "correlation_threshold must lie in [0, 1]")
+        require(set(self.correlation_methods) <= set(CORRELATIONS), f"Correlations are among {list(CORRELATIONS)}")
         require(self.max_features is None or self.max_features >= 1, "max_features must be positive")
         require(len({method.kind for method in self.methods}) == len(self.methods), "Name each method only once.")
 
@@ -82,7 +85,8 @@ def select_features(training: TrainingSet, settings: SelectionSettings) -> Selec
     removals = []
     if settings.correlation_threshold:
         means = {name: statistics.fmean(own[name] for own in importances.values()) for name in features if importances}
-        removals = prune_correlated(training.rows, training.space.numeric, settings.correlation_threshold, means)
+        threshold, methods = settings.correlation_threshold, settings.correlation_methods
+        removals = prune_correlated(training.rows, training.space.numeric, threshold, means, methods)
     totals = {method: absorb(values, removals) for method, values in importances.items()}
     dropped = {removal.feature for removal in removals}
     survivors = [feature for feature in features if feature not in dropped]
@@ -101,18 +105,19 @@ def prune_correlated(
     features: Sequence[str],
     threshold: float = CORRELATION_THRESHOLD,
     importance: Importances | None = None,
+    methods: Sequence[str] = tuple(CORRELATIONS),
 ) -> list[Removal]:
-    """The redundant numeric features in drop order: by Pearson, then by the costlier Spearman among the rest.
+    """The redundant numeric features in drop order; each method sees only those that the earlier ones left.
 
     With importances, the less important of two linked features goes, the earlier one on ties.
     Without, a feature goes if it is linked to any earlier one.
     """
     remaining, removals = numeric_columns(rows, features), []
-    for correlate in (pearson, spearman):
+    for method in methods:
         if len(remaining) >= 2:
-            links = correlate(rows, remaining).pairs_above(threshold)
+            links = CORRELATIONS[method](rows, remaining).pairs_above(threshold)
             keepers = _drop_weaker(links, importance) if importance else _drop_later(links)
-            removals += [Removal(feature, correlate.__name__, keeper) for feature, keeper in keepers.items()]
+            removals += [Removal(feature, method, keeper) for feature, keeper in keepers.items()]
             remaining = [feature for feature in remaining if feature not in keepers]
     return removals
 

@@ -1,13 +1,15 @@
 """Splitting each row's estimated effect into the contributions of its features.
 
-An absent feature takes its value from a background row. For an additive model that gives exact
-Shapley values in closed form. For other models each background row is paired with one random order
-of the features (Štrumbelj and Kononenko 2014). Either way the contributions add up to the effect
-minus the mean effect of the background. With several arms, the largest effect is explained.
+An absent feature takes its value from a background row. For an additive model, and for a sum of
+trees (Lundberg et al. 2020), that gives exact Shapley values in closed form. For other models each
+background row is paired with one random order of the features (Štrumbelj and Kononenko 2014). Either
+way the contributions add up to the effect minus the mean effect of the background. With several
+arms, the largest effect is explained.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
 import numpy as np
@@ -17,7 +19,7 @@ from liftscope.functions.sql import array, derive, double, named, text
 from liftscope.functions.statistics import DEFAULT_SEED, random_draw
 from liftscope.learning.estimator import EffectModel
 from liftscope.learning.importance import ranked_features
-from liftscope.learning.predictors import Largest, Points, Predictor
+from liftscope.learning.predictors import Largest, Points, Predictor, Trees
 from liftscope.operators.array_sums import matrix
 from liftscope.runtime import ship_with_tasks, task_slots
 
@@ -41,14 +43,17 @@ def shapley_values(
     predictor = model.predictor if model.arms == 1 else Largest([model.predictor])
     drawn = background_from.select(space.vector(background_from), *named(draw=random_draw("background", seed)))
     vectors = drawn.orderBy("draw").limit(background_rows).toArrow().column(0).combine_chunks()
-    all_missing = np.array([[0 if feature.is_categorical else np.nan for feature in space.features]])
-    background = Points.from_matrix(matrix(vectors, len(space.features)) if len(vectors) else all_missing, space.edges)
+    encoded = matrix(vectors, len(space.features)) if len(vectors) else np.full((1, len(space.features)), np.nan)
+    background = Points.from_matrix(encoded, space.binners)
 
     if predictor.is_additive:
         attribute = partial(_exact_attributions, predictor, background)
     else:
-        attribute = partial(_sampled_attributions, predictor, background, seed)
-        # Thousands of model calls per row are worth spreading even a small input over all cores.
+        if trees := predictor.as_trees():
+            attribute = partial(_tree_attributions, trees, space.n_bins, background)
+        else:
+            attribute = partial(_sampled_attributions, predictor, background, seed)
+        # Thousands of leaves or model calls per row are worth spreading even a small input over all cores.
         if rows.rdd.getNumPartitions() < task_slots(rows.sparkSession):
             rows = rows.repartition(task_slots(rows.sparkSession))
     return derive(
@@ -86,6 +91,37 @@ def _exact_attributions(predictor: Predictor, background: Points, points: Points
     return np.hstack([effect, own - terms(background)[1].mean(axis=0)])
 
 
+def _tree_attributions(trees: Trees, n_bins: Sequence[int], background: Points, points: Points) -> np.ndarray:
+    """A leaf's credit to its features depends only on which of their conditions a row and a background row meet."""
+    totals = np.zeros((len(points.values), len(points)))
+    for node, _, allowed in trees.paths(n_bins):
+        if allowed:
+            own, others = (
+                sum((bins << place).take(rows.bins[feature]) for place, (feature, bins) in enumerate(allowed.items()))
+                for rows in (points, background)
+            )
+            for feature, credit in zip(allowed, _leaf_credits(len(allowed), others)):
+                totals[feature] += (trees.leaves[node, 0] * credit).take(own)
+    return np.hstack([trees.predict(points), totals.T])
+
+
+def _leaf_credits(n_conditions: int, background: np.ndarray) -> np.ndarray:
+    """Each condition's Shapley value for reaching a leaf, by the bit mask of the conditions that a row meets.
+
+    Against one background row, the leaf is reached if the conditions that only the row meets take its
+    values and those that only the background row meets do not.
+    """
+    masks, counts = np.unique(background, return_counts=True)
+    met = np.arange(1 << n_conditions)[:, None] >> np.arange(n_conditions) & 1
+    donor = met[masks]
+    needed, harmful, unmet = met @ (1 - donor).T, (1 - met) @ donor.T, (1 - met) @ (1 - donor).T
+    factorial = np.cumprod([1.0, *range(1, n_conditions + 1)])
+    orders = factorial[needed] * factorial[harmful] / factorial[needed + harmful]
+    orders *= (unmet == 0) * counts / len(background)
+    gained, lost = (orders / np.maximum(needed, 1)) @ (1 - donor), (orders / np.maximum(harmful, 1)) @ donor
+    return (met * gained - (1 - met) * lost).T
+
+
 def _sampled_attributions(predictor: Predictor, background: Points, seed: int, points: Points) -> np.ndarray:
     """Turn each row into each background row, feature by feature, and credit every step's change."""
     generator = np.random.default_rng(seed)

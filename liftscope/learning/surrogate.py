@@ -4,18 +4,19 @@ from __future__ import annotations
 
 import dataclasses
 import json
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from liftscope.functions.values import MISSING_LABEL
 from liftscope.learning.estimator import EffectModel
 from liftscope.learning.features import Feature
 from liftscope.learning.forests import SingleTree
-from liftscope.learning.predictors import Stack, Trees
+from liftscope.learning.predictors import Predictor, Stack, Trees
 from liftscope.learning.training import ALL_ROWS, Regression, Scope, TrainingSet
 from liftscope.runtime import attach, local_table
 
@@ -36,6 +37,13 @@ class Surrogate:
     training: TrainingSet
     trees: Mapping[Scope, Stack]
 
+    @classmethod
+    def of(
+        cls, training: TrainingSet, teacher: Predictor | Mapping[Scope, Predictor], tree: SingleTree, folds: int | None
+    ) -> Surrogate:
+        """Imitate a model's effects on its training rows, or the out-of-fold effects of one model per scope."""
+        return cls.fit(training.with_outputs("teacher_effects", teacher), F.col("teacher_effects"), tree, folds)
+
     @classmethod
     def fit(
         cls, training: TrainingSet, teacher: Column, tree: SingleTree = SingleTree(), folds: int | None = 5
@@ -84,31 +92,21 @@ class Surrogate:
         return self.trees[ALL_ROWS].parts[arm - 1]
 
     def _leaves(self, arm: int) -> list[Leaf]:
-        tree, features = self._tree(arm), self.training.space.features
-
-        def walk(level: int, position: int, depth: int, allowed: dict[int, set[int]]) -> Iterator[tuple]:
-            node = (1 << level) - 1 + position
-            if level == tree.depth:
-                conditions = (_condition(features[feature], bins) for feature, bins in allowed.items())
-                yield depth, " and ".join(conditions) or "all rows", float(tree.leaves[0, position, 0]), position
-            elif not tree.right_bins[0, node]:
-                yield from walk(level + 1, 2 * position, depth, allowed)
-            else:
-                feature = int(tree.feature[0, node])
-                reachable = allowed.get(feature, range(features[feature].n_bins))
-                for turn in (0, 1):
-                    bins = {bin_no for bin_no in reachable if tree.right_bins[0, node] >> bin_no & 1 == turn}
-                    yield from walk(level + 1, 2 * position + turn, depth + 1, allowed | {feature: bins})
-
-        return [Leaf(arm, number, *found) for number, found in enumerate(walk(0, 0, 0, {}))]
+        tree, space, leaves = self._tree(arm), self.training.space, []
+        for number, (node, depth, allowed) in enumerate(tree.paths(space.n_bins)):
+            conditions = (_condition(space.features[f], set(np.flatnonzero(bins))) for f, bins in allowed.items())
+            rule = " and ".join(conditions) or "all rows"
+            leaves.append(Leaf(arm, number, depth, rule, tree.leaves.item(node), node))
+        return leaves
 
 
 def _condition(feature: Feature, bins: set[int]) -> str:
     """A set of a feature's bins in words. Bin 0 is "missing" for a number and "any other level" for a category."""
     if feature.is_categorical:
-        listed = [label for number, label in enumerate(feature.levels, 1) if (number in bins) != (0 in bins)]
-        words = (label if label == MISSING_LABEL else json.dumps(label[1:], ensure_ascii=False) for label in listed)
-        return f"{feature.name} {'not in' if 0 in bins else 'in'} ({', '.join(words)})"
+        names = [one if one == MISSING_LABEL else json.dumps(one[1:], ensure_ascii=False) for one in feature.levels]
+        names += (f"rare levels of hash {remainder}" for remainder in range(feature.hashed_bins))
+        listed = (name for number, name in enumerate(names, 1) if (number in bins) != (0 in bins))
+        return f"{feature.name} {'not in' if 0 in bins else 'in'} ({', '.join(listed)})"
     valued = sorted(bins - {0})
     if not valued:
         return f"{feature.name} is missing"

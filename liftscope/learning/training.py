@@ -10,7 +10,7 @@ from __future__ import annotations
 import dataclasses
 import logging
 import math
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial
 from typing import Any, ClassVar, Self
@@ -21,8 +21,8 @@ from pyspark.sql import Column, DataFrame
 from liftscope.functions.labels import has_labels
 from liftscope.functions.sql import array, named
 from liftscope.functions.statistics import DEFAULT_SEED, random_draw
-from liftscope.learning.features import DEFAULT_BINS, FeatureSpace
-from liftscope.learning.predictors import Predictor, Stack
+from liftscope.learning.features import DEFAULT_BINS, DEFAULT_NAMED_LEVELS, FeatureSpace
+from liftscope.learning.predictors import Predictor
 from liftscope.learning.search_space import Range
 from liftscope.operators.sampling import LABEL_STRATA, deal_folds, group_sizes
 from liftscope.runtime import concurrently, materialize, task_slots
@@ -49,6 +49,9 @@ class BaseLearner(Settings):
     search_space: ClassVar[Mapping[str, Range]] = {}
     final_search_space: ClassVar[Mapping[str, Range]] = {}
 
+    # Whether the family can fit a regression that has factors.
+    supports_factors: ClassVar[bool] = False
+
     @classmethod
     def fit_all(cls, training: TrainingSet, regressions: Sequence[Regression]) -> list[Predictor]:
         """Fit regressions whose learners all belong to this family."""
@@ -65,7 +68,8 @@ class Regression(Predictor):
 
     ``label`` and ``weight`` are SQL expressions. The model sees the rows of ``groups`` (default all)
     outside the folds ``without``. With ``with_treatment``, ``t`` is a feature too and the model has
-    one output per group. ``probability`` says that the label is 0 or 1.
+    one output per group. ``probability`` says that the label is 0 or 1. With ``factors``, the model has
+    one output for each, and the label is fitted by the sum of the factors times their outputs.
     """
 
     learner: BaseLearner
@@ -75,6 +79,14 @@ class Regression(Predictor):
     groups: tuple[int, ...] | None = None
     with_treatment: bool = False
     probability: bool = False
+    factors: tuple[str, ...] = ()
+
+    def __post_init__(self) -> None:
+        require(not self.factors or self.learner.supports_factors, f"{self.learner.kind} cannot fit arms jointly.")
+
+    @property
+    def targets(self) -> tuple[str, ...]:
+        return (self.label, self.weight, *self.factors)
 
     def coverage(self, training: TrainingSet) -> np.ndarray:
         """Whether the model sees each ``(fold, group)``."""
@@ -106,6 +118,7 @@ class TrainingSet:
         strata: Sequence[str] = LABEL_STRATA,
         seed: int = DEFAULT_SEED,
         max_bins: int = DEFAULT_BINS,
+        named_levels: int = DEFAULT_NAMED_LEVELS,
     ) -> TrainingSet:
         """Prepare rows with a unique ``row_id``; those whose ``t`` or ``y`` is unusable are left out."""
         require(2 <= groups <= MAX_GROUPS, f"An experiment has 2 to {MAX_GROUPS} groups, not {groups}")
@@ -114,7 +127,7 @@ class TrainingSet:
         dealt, group_rows, partitions = _deal(rows.where(has_labels(groups)), groups, folds, strata, seed)
         if not all(group_rows):
             logger.warning("Some groups have no training rows (sizes %s); their effects mean nothing.", group_rows)
-        space = FeatureSpace.fit(dealt, features, categorical, sum(group_rows), max_bins)
+        space = FeatureSpace.fit(dealt, features, categorical, sum(group_rows), max_bins, named_levels)
         return cls(dealt, space, group_rows, folds, partitions, seed)
 
     @property
@@ -151,13 +164,13 @@ class TrainingSet:
     def fit(self, blueprints: Sequence[Predictor]) -> list[Predictor]:
         """Fit every :class:`Regression` in the blueprints, equal ones only once."""
         families: dict[type[BaseLearner], list[Regression]] = {}
-        for regression in dict.fromkeys(found for blueprint in blueprints for found in _regressions(blueprint)):
-            if regression not in self._fitted:
+        for regression in dict.fromkeys(member for blueprint in blueprints for member in blueprint.members()):
+            if isinstance(regression, Regression) and regression not in self._fitted:
                 families.setdefault(type(regression.learner), []).append(regression)
         fits = [partial(family.fit_all, self, members) for family, members in families.items()]
         for members, fitted in zip(families.values(), concurrently(self.rows.sparkSession, fits)):
             self._fitted.update(zip(members, fitted))
-        return [self._filled(blueprint) for blueprint in blueprints]
+        return [blueprint.replaced(lambda member: self._fitted.get(member, member)) for blueprint in blueprints]
 
     def encoded(self, targets: Iterable[str]) -> DataFrame:
         """What a base learner reads: the arrays ``x`` and ``targets``, ``fold``, ``t`` and a random ``draw``."""
@@ -172,32 +185,28 @@ class TrainingSet:
 
     def out_of_fold(self, predictors: Mapping[Scope, Predictor]) -> Column:
         """For each training row, the outputs of the predictor that has not seen its fold."""
-        by_fold = {fold: predictors[scope] for fold, scope in enumerate(self.fold_scopes)}
-        return self.space.predict_by_fold(self.rows, by_fold)
+        return self.space.predict_by_fold(self.rows, self._by_fold(predictors))
 
-    def _filled(self, blueprint: Predictor) -> Predictor:
-        if isinstance(blueprint, Stack):
-            return type(blueprint)([self._filled(part) for part in blueprint.parts])
-        return self._fitted[blueprint] if isinstance(blueprint, Regression) else blueprint
+    def with_outputs(self, name: str, predictor: Predictor | Mapping[Scope, Predictor]) -> TrainingSet:
+        """The same rows with a predictor's outputs, or out of fold with those of one per scope."""
+        chosen = self._by_fold(predictor) if isinstance(predictor, Mapping) else predictor
+        return dataclasses.replace(self, rows=self.space.with_outputs(self.rows, name, chosen))
+
+    def _by_fold(self, predictors: Mapping[Scope, Predictor]) -> dict[int, Predictor]:
+        return {fold: predictors[scope] for fold, scope in enumerate(self.fold_scopes)}
 
 
 def target_columns(regressions: Sequence[Regression]) -> dict[str, int]:
-    """The distinct labels and weights of some regressions, numbered."""
-    expressions = dict.fromkeys(value for regression in regressions for value in (regression.label, regression.weight))
+    """The distinct labels, weights and factors of some regressions, numbered."""
+    expressions = dict.fromkeys(value for regression in regressions for value in regression.targets)
     return {expression: position for position, expression in enumerate(expressions)}
 
 
-def _regressions(blueprint: Predictor) -> Iterator[Regression]:
-    if isinstance(blueprint, Regression):
-        yield blueprint
-    elif isinstance(blueprint, Stack):
-        for part in blueprint.parts:
-            yield from _regressions(part)
-
-
 def _deal(
     rows: DataFrame, groups: int, folds: int, strata: Sequence[str], seed: int
 ) -> tuple[DataFrame, tuple[int, ...], int]:
+    """The rows are stored first, or their counts and the folds' thresholds would each repeat any join behind them."""
+    rows = materialize(rows)
     sizes = group_sizes(rows, ["t"])
     n_rows = sum(sizes.values())
     worthwhile = min(task_slots(rows.sparkSession), n_rows // MIN_PARTITION_ROWS)

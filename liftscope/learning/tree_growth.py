@@ -1,200 +1,291 @@
-"""Growing many trees at once, one level per pass over the rows.
+"""Growing the trees of many models at once, one level per pass over the rows.
 
-MLlib has neither honest trees nor splits on treatment effects. Here each task bins its partition
-and builds a histogram per tree, node, feature and bin. The histograms are added up by tree across
-the cluster, and the best splits are chosen where the totals land, so only splits come back.
+The rows are binned once and stored in random blocks. In each pass a task builds a histogram per tree and
+open node of its block. The histograms are added up across the cluster, and the best splits are chosen
+where the totals land, so every row has a say in every split and only splits come back.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass, field
-from itertools import islice
+import math
+import pickle
+from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
+from dataclasses import dataclass
+from itertools import accumulate, islice
+from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from liftscope.learning.predictors import Points, descend
+from liftscope.learning.predictors import NO_TURN, Points, Trees, descend
+from liftscope.learning.splits import Criterion, Layout, Split
+from liftscope.learning.training import MAX_PARTITION_ROWS, TrainingSet
 from liftscope.operators.array_sums import Batches, KeyedArrays, matrix, sum_arrays
-from liftscope.runtime import ship_with_tasks
+from liftscope.runtime import materialize, ship_with_tasks, task_slots
 
 ship_with_tasks(__name__)
 
-# A level with fewer rows in a node is too noisy to be ordered by its own mean.
-MIN_LEVEL_ROWS = 10
+# With fewer rows, a task would spend more on sending its histograms than on filling them. Beyond a few
+# blocks, they grow to the size of a training partition before they grow in number.
+MIN_BLOCK_ROWS = 25_000
+FEW_BLOCKS = 8
 
-_SPLIT = np.dtype([("feature", np.int64), ("right_bins", np.int64), ("gain", np.float64)])
+# About this many cells of histograms are added up, and searched, as one array.
+CELLS_PER_KEY = 100_000
+
+
+class Sapling(NamedTuple):
+    """A tree under construction. Split ``i`` leads to the nodes ``2i + 1`` and ``2i + 2``; ``buds`` may still split."""
+
+    splits: tuple[Split, ...] = ()
+    buds: tuple[int, ...] = (0,)
+    depth: int = 0
+
+    @property
+    def n_nodes(self) -> int:
+        return 2 * len(self.splits) + 1
+
+    def tables(self) -> tuple[np.ndarray, bytes]:
+        """The ``nodes`` and ``turns`` of :class:`Trees`."""
+        nodes, offset = [(0, node, NO_TURN) for node in range(self.n_nodes)], 0
+        for number, split in enumerate(self.splits):
+            nodes[split.node] = split.feature, 2 * number + 1, offset
+            offset += len(split.turns)
+        return np.array(list(zip(*nodes))), b"".join(split.turns for split in self.splits) + b"\0"
+
+    def route(self, bins: np.ndarray, above: np.ndarray | None = None) -> np.ndarray:
+        """Each row's leaf; ``above`` holds the leaves from before the last level grew, if they are known."""
+        nodes, turns = self.tables()
+        start, levels = (0, self.depth) if above is None else (above, 1)
+        return descend(nodes, np.frombuffer(turns, np.uint8), bins, start, levels)
+
+    def slots(self, leaf: np.ndarray) -> np.ndarray:
+        """The number of each row's leaf among the buds, or -1."""
+        slots = np.full(self.n_nodes, -1)
+        slots[list(self.buds)] = range(len(self.buds))
+        return slots.take(leaf)
+
+    def pruned(self, kept: Collection[int]) -> Sapling:
+        """The finished tree in which only the ``kept`` nodes split; their ancestors must be among them."""
+        places, splits = {0: (0, 0)}, []
+        for number, split in enumerate(self.splits):
+            if split.node in kept:
+                node, level = places[split.node]
+                places |= {2 * number + side: (2 * len(splits) + side, level + 1) for side in (1, 2)}
+                splits.append(split._replace(node=node))
+        return Sapling(tuple(splits), (), max(level for _, level in places.values()))
+
+
+class Block(NamedTuple):
+    """A task's rows, one per column of each array. The last line of ``bins`` is the treatment group."""
+
+    bins: np.ndarray
+    targets: np.ndarray
+    fold: np.ndarray
+    draw: np.ndarray
+
+    def where(self, chosen: np.ndarray) -> Block:
+        rows = np.flatnonzero(chosen)
+        return Block(*(values.take(rows, axis=-1) for values in self))
+
+    def places(self, multiplier: int) -> np.ndarray:
+        """A uniform number between 0 and 1 per row, another one for each random multiplier."""
+        return self.draw.view(np.uint64) * np.uint64(multiplier | 1) / 2.0**64
+
+
+Layouts = Callable[[int], Layout]
 
 
 @dataclass(eq=False)
-class Sapling:
-    """One tree under construction.
+class Grove:
+    """Trees of one model that a task visits in order.
 
-    Each row has a uniform place between 0 and 1 per tree, set by ``multiplier``. Rows placed in the
-    ``splitting`` range choose the splits and rows in the ``filling`` range fill the leaves. With one
-    ``side`` a node's value is its weighted mean label; with two it is the treated minus the control mean.
-    ``candidates`` lists the features on offer at each level.
+    They see the ``(fold, group)`` pairs of ``coverage`` and the lines ``targets`` of a block: label, weight
+    and any factors. Each level of each tree is offered ``n_offered`` random ``features``, and the ``fixed`` ones.
     """
 
-    label: int
-    weight: int
+    trees: list[Sapling]
     coverage: np.ndarray
-    sides: int
+    targets: list[int]
+    criterion: Criterion
+    max_depth: int
     min_leaf_rows: int
-    candidates: np.ndarray
-    multiplier: int = 1
-    splitting: tuple[float, float] = (0.0, 1.0)
-    filling: tuple[float, float] = (0.0, 1.0)
-    nodes: np.ndarray = field(init=False)
+    features: Sequence[int]
+    n_offered: int
+    fixed: Sequence[int]
+    seed: Sequence[int]
 
-    def __post_init__(self) -> None:
-        self.nodes = np.zeros((1 << self.depth) - 1, dtype=_SPLIT)
+    def histograms(self, block: Block, layouts: Layouts) -> Iterator[np.ndarray]:
+        """A block's histogram for each tree that has buds."""
+        raise NotImplementedError
 
-    @property
-    def depth(self) -> int:
-        return len(self.candidates)
+    def leaf_sums(self, block: Block) -> Iterator[np.ndarray]:
+        """A block's ``(sums, nodes)`` in the leaves of each tree."""
+        raise NotImplementedError
+
+    def own_rows(self, block: Block) -> Block:
+        return block._replace(targets=block.targets[self.targets]).where(self.coverage[block.fold, block.bins[-1]])
+
+    def multipliers(self) -> list[int]:
+        return np.random.default_rng(self.seed).integers(1 << 64, size=len(self.trees), dtype=np.uint64).tolist()
+
+    def offers(self, level: int) -> list[list[int]]:
+        shuffled = np.random.default_rng([level, *self.seed]).permuted([self.features] * len(self.trees), axis=1)
+        return [[*offered, *self.fixed] for offered in np.sort(shuffled[:, : self.n_offered]).tolist()]
+
+    def best_splits(self, number: int, layout: Layout, sums: np.ndarray) -> list[Split]:
+        return layout.best_splits(sums, self.trees[number].buds, self.criterion, self.min_leaf_rows)
+
+    def grown(self, tree: Sapling, splits: Sequence[Split]) -> Sapling:
+        """A tree with one more level, from the best splits of its buds."""
+        children = enumerate((n_rows for split in splits for n_rows in split.rows), tree.n_nodes)
+        buds = (node for node, n_rows in children if n_rows >= 2 * self.min_leaf_rows)
+        depth = tree.depth + bool(splits)
+        return Sapling((*tree.splits, *splits), tuple(buds) if depth < self.max_depth else (), depth)
 
 
 @dataclass(frozen=True)
 class Nursery:
-    """Stored rows ``(x, targets, fold, t, draw, lane)`` on which trees are grown.
-
-    Each of the ``lanes`` has all rows, in ``partitions`` partitions, and grows its own share of the trees.
-    """
+    """Stored blocks of binned rows. Each of the ``lanes`` has all ``blocks`` and its own share of the groves."""
 
     rows: DataFrame
-    edges: Sequence[Sequence[float] | None]
-    n_bins: int
-    partitions: int
-    lanes: int = 1
+    n_bins: Sequence[int]
+    is_categorical: Sequence[bool]
+    blocks: int
+    lanes: int
 
-    def split(self, trees: Sequence[Sapling]) -> None:
+    @classmethod
+    def of(cls, training: TrainingSet, targets: Iterable[str], n_groves: int) -> Nursery:
+        """The blocks depend only on the rows. If they are too few for the cluster, tasks share out the groves too."""
+        space, n_rows = training.space, training.n_rows
+        blocks = max(2, min(FEW_BLOCKS, n_rows // MIN_BLOCK_ROWS), math.ceil(n_rows / MAX_PARTITION_ROWS))
+        lanes = max(1, min(n_groves, task_slots(training.rows.sparkSession) // blocks))
+        binners, n_bins = space.binners, [*space.n_bins, training.groups]
+
+        def pack(batches: Batches) -> Batches:
+            for batch in batches:
+                points = Points.from_matrix(matrix(batch["x"], len(binners)), binners)
+                fold, t, draw = (batch[name].to_numpy() for name in ("fold", "t", "draw"))
+                bins = np.array([*points.bins, t]).astype(np.min_scalar_type(max(n_bins)))
+                rows, block = Block(bins, matrix(batch["targets"], -1).T, fold, draw), draw % blocks
+                for number in np.unique(block).tolist():
+                    piece = pickle.dumps(tuple(rows.where(block == number)))
+                    yield pa.record_batch({"lane": range(lanes), "block": [number] * lanes, "piece": [piece] * lanes})
+
+        rows = training.encoded(targets)
+        if blocks > FEW_BLOCKS:
+            # Sorting the rows into their blocks first keeps the pieces from being tiny.
+            rows = rows.repartitionById(blocks, F.expr(f"INT(pmod(draw, {blocks}))"))
+        pieces = rows.mapInArrow(pack, "lane BIGINT, block BIGINT, piece BINARY")
+        if blocks <= FEW_BLOCKS or lanes > 1:
+            pieces = pieces.repartitionById(lanes * blocks, F.expr(f"INT(lane * {blocks} + block)"))
+        is_categorical = [*(feature.is_categorical for feature in space.features), True]
+        return cls(materialize(pieces), n_bins, is_categorical, blocks, lanes)
+
+    def grow(self, groves: Sequence[Grove]) -> None:
         """Choose the splits of all trees."""
-        for level in range(max(tree.depth for tree in trees)):
-            self._split_level([tree for tree in trees if tree.depth > level], level)
-
-    def fill(self, trees: Sequence[Sapling]) -> list[np.ndarray]:
-        """Per tree, the ``(3, sides, leaves)`` count, weight and weighted label of its filling rows."""
-        edges, lanes = self.edges, self.lanes
-
-        def summarise(batches: Batches) -> KeyedArrays:
-            for partition in _Partition.load(batches, edges):
-                for number, tree in islice(enumerate(trees), partition.lane[0], None, lanes):
-                    rows, _, leaf = partition.route(tree, tree.filling, tree.depth)
-                    yield number, partition.tally(tree, rows, leaf[:, None], 1 << tree.depth)
+        for level in range(max(grove.max_depth for grove in groves)):
+            growing = [grove for grove in groves if any(tree.buds for tree in grove.trees)]
+            if growing:
+                self._grow_level(sorted(growing, key=lambda grove: -sum(len(tree.buds) for tree in grove.trees)), level)
 
-        sums = sum_arrays(self.rows, summarise, self.partitions, n_keys=len(trees))
-        return [sums.get(number, np.zeros((3, tree.sides, 1 << tree.depth))) for number, tree in enumerate(trees)]
+    def fill(self, groves: Sequence[Grove]) -> list[np.ndarray]:
+        """Per grove, the ``(sums, nodes)`` of the leaves of all its trees side by side."""
+        found = self.total(groves, lambda grove, block: np.hstack(list(grove.leaf_sums(block))))
+        shapes = ((_n_sums(grove), sum(tree.n_nodes for tree in grove.trees)) for grove in groves)
+        return [found.get(number, np.zeros(shape)) for number, shape in enumerate(shapes)]
 
-    def _split_level(self, trees: Sequence[Sapling], level: int) -> None:
-        edges, lanes, n_bins, n_nodes = self.edges, self.lanes, self.n_bins, 1 << level
-        is_categorical = np.array([cuts is None for cuts in edges])
+    def total(self, groves: Sequence[Grove], measure: Callable[[Grove, Block], np.ndarray]) -> dict[int, np.ndarray]:
+        """By the number of each grove, the sum of a measure of its own rows over all blocks."""
+        lanes = self.lanes
 
         def summarise(batches: Batches) -> KeyedArrays:
-            for partition in _Partition.load(batches, edges):
-                for number, tree in islice(enumerate(trees), partition.lane[0], None, lanes):
-                    offered = tree.candidates[level]
-                    rows, bins, node = partition.route(tree, tree.splitting, level)
-                    cells = (node * (len(offered) * n_bins))[:, None] + np.arange(len(offered)) * n_bins
-                    cells += bins.take(offered, axis=1)
-                    sums = partition.tally(tree, rows, cells, n_nodes * len(offered) * n_bins)
-                    yield number, sums.reshape(3, tree.sides, n_nodes, len(offered), n_bins)
-
-        def choose(number: int, histogram: np.ndarray) -> np.ndarray:
-            offered = trees[number].candidates[level]
-            return best_splits(histogram, offered, is_categorical[offered], trees[number].min_leaf_rows)
-
-        for number, splits in sum_arrays(self.rows, summarise, self.partitions, choose, len(trees)).items():
-            trees[number].nodes[n_nodes - 1 : 2 * n_nodes - 1] = splits
-
-
-def best_splits(
-    histogram: np.ndarray, features: np.ndarray, is_categorical: np.ndarray, min_leaf_rows: int
-) -> np.ndarray:
-    """For each node of a ``(3, sides, nodes, features, bins)`` histogram, the split whose halves differ most.
-
-    A number is cut along its bins, with missing values on either side. A category is cut along its
-    levels ordered by their value. Missing values and levels that the node lacks follow the majority.
-    """
-    n_nodes, n_features, n_bins = histogram.shape[2:]
-    total = histogram.sum(axis=-1, keepdims=True)
-    count, _, value = _measure(histogram)
-    by_value = np.where(count >= MIN_LEVEL_ROWS, np.nan_to_num(value - _measure(total)[2]), 0)
-    missing_first = np.arange(n_bins)
-    keys = [np.where(is_categorical[:, None], by_value, bins) for bins in (missing_first, np.roll(missing_first, 1))]
-    order = np.argsort(np.concatenate(keys, axis=1), axis=-1, kind="stable")
-
-    left = np.take_along_axis(np.tile(histogram, (2, 1)), order[None, None], axis=-1).cumsum(axis=-1)
-    (n_left, w_left, v_left), (n_right, w_right, v_right) = _measure(left), _measure(left[..., -1:] - left)
-    with np.errstate(all="ignore"):
-        differs = np.abs(v_left - v_right) > 1e-9 * np.abs(v_left + v_right)
-        allowed = (np.minimum(n_left, n_right) >= min_leaf_rows) & differs
-        gains = np.where(allowed, (v_left - v_right) ** 2 / (1 / w_left + 1 / w_right), 0).reshape(n_nodes, -1)
-
-    nodes, best = np.arange(n_nodes), gains.argmax(axis=1)
-    ordering, last_left = np.divmod(best, n_bins)
-    right_is_larger = (n_right > n_left)[nodes, ordering, last_left]
-    has_no_neighbours = is_categorical[ordering % n_features, None] | (order[nodes, ordering] == 0)
-    is_empty = has_no_neighbours & (np.diff(n_left[nodes, ordering], prepend=0) == 0)
-    goes_right = np.where(is_empty, right_is_larger[:, None], missing_first > last_left[:, None])
-    goes_right &= (gains[nodes, best] > 0)[:, None]
-    splits = np.zeros(n_nodes, dtype=_SPLIT)
-    splits["feature"] = features[ordering % n_features]
-    splits["right_bins"] = (goes_right.astype(np.int64) << order[nodes, ordering]).sum(axis=1)
-    splits["gain"] = gains[nodes, best]
-    return splits
-
-
-def _measure(sums: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The rows, precision and value of cells; the value is NaN if a side is empty."""
-    count, weight, weighted_label = sums
-    with np.errstate(all="ignore"):
-        means = np.where((count > 0) & (weight > 0), weighted_label / weight, np.nan)
-        if len(means) == 1:
-            return count[0], weight[0], means[0]
-        return count[0] + count[1], 1 / (1 / weight[0] + 1 / weight[1]), means[1] - means[0]
+            for number, block in _visits(batches, groves, lanes):
+                yield number, measure(groves[number], block)
 
+        return sum_arrays(self.rows, summarise, self.blocks, n_keys=len(groves))
 
-@dataclass(frozen=True)
-class _Partition:
-    """A task's rows in compact form. Training partitions are of bounded size."""
+    def _grow_level(self, groves: Sequence[Grove], level: int) -> None:
+        lanes, n_bins, is_categorical = self.lanes, self.n_bins, self.is_categorical
+        per_grove = [list(_portions(grove.trees, CELLS_PER_KEY // sum(n_bins))) for grove in groves]
+        first_keys = list(accumulate(map(len, per_grove), initial=0))
+        portions = [(grove, portion) for grove, own in zip(groves, per_grove) for portion in own]
 
-    bins: np.ndarray
-    targets: np.ndarray
-    fold: np.ndarray
-    t: np.ndarray
-    draw: np.ndarray
-    lane: np.ndarray
+        def layouts_of(grove: Grove) -> Layouts:
+            offers = grove.offers(level)
+            return lambda tree: Layout(offers[tree], n_bins, is_categorical)
 
-    @classmethod
-    def load(cls, batches: Batches, edges: Sequence[Sequence[float] | None]) -> list[_Partition]:
-        """The partition, or nothing if it is empty."""
-        pieces = [
-            (
-                Points.from_matrix(matrix(batch["x"], len(edges)), edges).bin_matrix,
-                matrix(batch["targets"], -1),
-                *(batch[name].to_numpy() for name in ("fold", "t", "draw", "lane")),
-            )
-            for batch in batches
-        ]
-        return [cls(*map(np.concatenate, zip(*pieces)))] if pieces else []
-
-    def route(
-        self, tree: Sapling, places: tuple[float, float], level: int
-    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The tree's rows within a range of places, their bins, and their nodes at a level."""
-        place = (self.draw.view(np.uint64) * np.uint64(tree.multiplier)) >> np.uint64(32)
-        low, high = (round(share * 2**32) for share in places)
-        rows = np.flatnonzero((place >= low) & (place < high))
-        rows = rows[tree.coverage[self.fold.take(rows), self.t.take(rows)]]
-        bins = self.bins.take(rows, axis=0)
-        return rows, bins, descend(tree.nodes["feature"], tree.nodes["right_bins"], bins, level)
-
-    def tally(self, tree: Sapling, rows: np.ndarray, cells: np.ndarray, n_cells: int) -> np.ndarray:
-        """The ``(3, sides, cells)`` sums of rows that each count towards one line of ``cells``."""
-        if tree.sides == 2:
-            cells = cells + (self.t.take(rows) > 0)[:, None] * n_cells
-        weight = self.targets[rows, tree.weight]
-        amounts = [None, *(np.repeat(a, cells.shape[1]) for a in (weight, weight * self.targets[rows, tree.label]))]
-        sums = [np.bincount(cells.ravel(), amount, tree.sides * n_cells) for amount in amounts]
-        return np.array(sums, dtype=float).reshape(3, tree.sides, n_cells)
+        def summarise(batches: Batches) -> KeyedArrays:
+            for number, block in _visits(batches, groves, lanes):
+                histograms = groves[number].histograms(block, layouts_of(groves[number]))
+                for key, portion in enumerate(per_grove[number], first_keys[number]):
+                    yield key, np.hstack([sums.reshape(len(sums), -1) for sums in islice(histograms, len(portion))])
+
+        def choose(key: int, totals: np.ndarray) -> list[list[tuple]]:
+            grove, portion = portions[key]
+            layouts, chosen = layouts_of(grove), []
+            for number in portion:
+                layout, buds = layouts(number), grove.trees[number].buds
+                sums = totals[:, : len(buds) * layout.size].reshape(len(totals), len(buds), -1)
+                totals = totals[:, len(buds) * layout.size :]
+                chosen.append(list(map(tuple, grove.best_splits(number, layout, sums))))
+            return chosen
+
+        found = sum_arrays(self.rows, summarise, self.blocks, choose, len(portions))
+        for key, (grove, portion) in enumerate(portions):
+            for number, splits in zip(portion, found.get(key, [()] * len(portion))):
+                grove.trees[number] = grove.grown(grove.trees[number], list(map(Split._make, splits)))
+
+
+def varied_features(training: TrainingSet) -> list[int]:
+    return [position for position, n_bins in enumerate(training.space.n_bins) if n_bins > 1] or [0]
+
+
+def sums_by_node(tree: Sapling, leaf: np.ndarray, amounts: Sequence[np.ndarray | None]) -> np.ndarray:
+    """The ``(sums, nodes)`` of rows in their leaves, for the amounts of :meth:`Layout.histogram`."""
+    return np.array([np.bincount(leaf, amount, tree.n_nodes) for amount in (None, *amounts[:-1])], dtype=float)
+
+
+def as_trees(trees: Sequence[Sapling], leaves: np.ndarray, n_features: int) -> Trees:
+    """Finished trees with the ``(nodes, outputs)`` values of their leaves, and the gains that chose their splits."""
+    nodes, turns = zip(*(tree.tables() for tree in trees))
+    sizes = [tree.n_nodes for tree in trees]
+    roots, offsets = (np.cumsum([0, *counts])[:-1] for counts in (sizes, map(len, turns)))
+    nodes = np.hstack(nodes) + np.repeat([np.zeros_like(roots), roots, offsets], sizes, axis=1)
+    gains = np.zeros(n_features)
+    for split in (split for tree in trees for split in tree.splits):
+        gains[split.feature] += split.gain
+    packed = np.packbits(np.frombuffer(b"".join(turns), np.uint8))
+    return Trees(roots, np.array([tree.depth for tree in trees]), nodes, packed, leaves, gains)
+
+
+def _n_sums(grove: Grove) -> int:
+    return 1 + grove.criterion.factors * (grove.criterion.factors + 3) // 2
+
+
+def _portions(trees: Sequence[Sapling], max_buds: int) -> Iterator[list[int]]:
+    """The numbers of the trees that have buds, in portions of about ``max_buds`` buds."""
+    portion, buds = [], 0
+    for number, tree in enumerate(trees):
+        if tree.buds:
+            portion.append(number)
+            buds += len(tree.buds)
+            if buds >= max_buds:
+                yield portion
+                portion, buds = [], 0
+    if portion:
+        yield portion
+
+
+def _visits(batches: Batches, groves: Sequence[Grove], lanes: int) -> Iterator[tuple[int, Block]]:
+    """The groves of a task's lane, each with its own rows of the task's block, in an order that the rows decide."""
+    stored = [row for batch in batches for row in batch.to_pylist()]
+    if stored:
+        pieces = (pickle.loads(row.pop("piece")) for row in stored)
+        unordered = Block(*(np.concatenate(parts, axis=-1) for parts in zip(*pieces)))
+        order = unordered.draw.argsort()
+        block = Block(*(values.take(order, axis=-1) for values in unordered))
+        for number in range(stored[0]["lane"], len(groves), lanes):
+            yield number, groves[number].own_rows(block)

@@ -10,6 +10,7 @@ import itertools
 import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -32,9 +33,9 @@ def sum_arrays(
     rows: DataFrame,
     summarise: Callable[[Batches], KeyedArrays],
     partitions: int,
-    finish: Callable[[int, np.ndarray], np.ndarray] | None = None,
+    finish: Callable[[int, np.ndarray], Any] | None = None,
     n_keys: int = 1,
-) -> dict[int, np.ndarray]:
+) -> dict[int, Any]:
     """Add up, by key, the arrays that ``summarise`` yields for each of about ``partitions`` partitions.
 
     Keys count from 0 to ``n_keys - 1``. ``finish`` shrinks each total where it was added up, for example
@@ -89,7 +90,7 @@ def _pack(arrays: Iterable[tuple[int, int, np.ndarray]]) -> Batches:
     pending, size = [], 0
     for key, origin, values in arrays:
         pending.append({"key": int(key), "origin": origin, "payload": pickle.dumps(values)})
-        size += values.nbytes
+        size += len(pending[-1]["payload"])
         if size >= _BYTES_PER_BATCH:
             yield pa.RecordBatch.from_pylist(pending)
             pending, size = [], 0

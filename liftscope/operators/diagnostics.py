@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from liftscope.functions.sql import as_rows, derive, named
+from liftscope.functions.statistics import capped_distinct
 from liftscope.functions.values import finite_or, is_finite
 from liftscope.operators.curves import BY_MODEL
 from liftscope.operators.quantiles import exact_quantiles
@@ -16,6 +17,16 @@ from liftscope.runtime import attach, hold
 REPAIR_QUANTILES = {"_low": 0.01, "_high": 0.99}
 TAIL_QUANTILES = {"_low": 0.005, "_high": 0.995}
 
+# Fewer distinct scores than this cannot rank a large experiment.
+COARSE_VALUES = 20
+_STATUS_INPUTS = {
+    "n_scores": "count(value)",
+    "n_nonzero": "count_if(value != 0)",
+    "min_score": "min(value)",
+    "max_score": "max(value)",
+    "mean_score": "avg(value)",
+}
+
 
 def effect_diagnostics(
     scores: DataFrame, group: Sequence[str] = BY_MODEL, folds: int = 5, at_most: int | None = None
@@ -28,20 +39,12 @@ def effect_diagnostics(
     medians = exact_quantiles(values, group, "value", {"median_score": 0.5}, at_most=at_most)
     described = values.groupBy(*group).agg(
         *named(
-            n_scores="count(value)",
+            **_STATUS_INPUTS,
             n_unusable="count_if(value IS NULL)",
-            min_score="min(value)",
-            max_score="max(value)",
-            mean_score="avg(value)",
             std_score="stddev_samp(value)",
             n_unique="count(DISTINCT value)",
-            n_nonzero="count_if(value != 0)",
         )
     )
-    status = f"""CASE WHEN n_nonzero = 0 THEN 'all_zero'
-                      WHEN n_unique <= {folds + 1} AND max_score - min_score < 0.1D * abs(mean_score) THEN 'collapsed'
-                      WHEN n_unique < 20 AND n_scores > 1000 THEN 'coarse'
-                      ELSE 'fine' END"""
     return described.join(medians, list(group)).select(
         *group,
         "n_scores",
@@ -53,10 +56,26 @@ def effect_diagnostics(
         "std_score",
         "n_unique",
         "n_nonzero",
-        *named(status=status),
+        *named(status=_status(folds)),
     )
 
 
+def effect_status(scores: DataFrame, group: Sequence[str] = BY_MODEL, folds: int = 5) -> DataFrame:
+    """Only the ``status`` of :func:`effect_diagnostics`, from one aggregate that shuffles no scores."""
+    values = scores.select(*group, *named(value="score + 0")).where(is_finite("value"))
+    described = values.groupBy(*group).agg(
+        *named(**_STATUS_INPUTS, n_unique=capped_distinct("value", max(COARSE_VALUES, folds + 2)))
+    )
+    return described.select(*group, *named(status=_status(folds)))
+
+
+def _status(folds: int) -> str:
+    return f"""CASE WHEN n_nonzero = 0 THEN 'all_zero'
+                    WHEN n_unique <= {folds + 1} AND max_score - min_score < 0.1D * abs(mean_score) THEN 'collapsed'
+                    WHEN n_unique < {COARSE_VALUES} AND n_scores > 1000 THEN 'coarse'
+                    ELSE 'fine' END"""
+
+
 def effect_histogram(
     scores: DataFrame, group: Sequence[str] = BY_MODEL, bins: int = 79, at_most: int | None = None
 ) -> DataFrame:

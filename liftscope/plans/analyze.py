@@ -19,12 +19,13 @@ from liftscope.learning.selection import select_features
 from liftscope.learning.surrogate import Surrogate
 from liftscope.learning.training import TrainingSet
 from liftscope.operators.comparison import SURROGATE, choose_champions
+from liftscope.operators.diagnostics import effect_status
 from liftscope.operators.preprocessing import Preprocessor
 from liftscope.plans.bundle import require_unused
 from liftscope.plans.config import AnalysisConfig
 from liftscope.plans.explain import explain_model
 from liftscope.plans.refit import FinalModels
-from liftscope.plans.reports import Review
+from liftscope.plans.reports import Review, warn_of_flat_effects
 from liftscope.plans.study import Study
 from liftscope.runtime import concurrently
 from liftscope.sources.outputs import Folder, publishing
@@ -118,6 +119,7 @@ def _tuned_learners(training: TrainingSet, config: AnalysisConfig, folder: Folde
     if config.tuning:
         tuning = tune_base_models(training, learners, config.tuning, folder / "searches")
         folder.write_table("base_trials", trial_table(folder.spark, tuning.trials))
+        folder.write_json("best", tuning.best)
         learners = tuning.learners
     if config.final_tuning:
         tuning = tune_final_models(training, learners, config.final_tuning, folder / "searches")
@@ -148,9 +150,9 @@ def _champion(summary: DataFrame, config: AnalysisConfig) -> str:
 def _distil(study: Study, teacher: EffectFit, config: AnalysisConfig, folder: Folder) -> tuple[EffectModel, DataFrame]:
     """The champion's surrogate and its stored predictions, which are validated like those of any model."""
     if study.unseen is None:
-        surrogate = Surrogate.fit(study.training, teacher.out_of_fold(), config.surrogate, config.folds)
+        surrogate = Surrogate.of(study.training, teacher.effects, config.surrogate, config.folds)
     else:
-        surrogate = Surrogate.fit(study.training, study.training.in_sample(teacher.final), config.surrogate, None)
+        surrogate = Surrogate.of(study.training, teacher.final, config.surrogate, None)
     predictions = Study(surrogate.training, study.unseen).predictions({SURROGATE: surrogate.trees})
     folder.write_json("shape", surrogate.shapes())
     return surrogate.model, folder.write_tables(predictions=predictions, leaves=surrogate.leaves())["predictions"]
@@ -173,15 +175,19 @@ def _write_results(analysis: Analysis, review: Review, rows: DataFrame, champion
         steps.append(
             partial(review.write_reports, predictions, analysis.summary, analysis.champion, folder / "reports")
         )
+    else:
+        effects = review.scores(predictions, benchmark=False)
+        steps.append(lambda: warn_of_flat_effects(effect_status(effects, review.group, config.folds), review.group))
     if config.export:
         steps.append(partial(review.write_export, predictions, folder / "export"))
     concurrently(folder.spark, steps)
 
 
 def _explain(study: Study, champion: EffectFit, config: AnalysisConfig, folder: Folder) -> None:
-    """Explain the champion on rows that it has not seen."""
+    """Explain every row by the champion's model that has not seen it."""
     if study.unseen is None:
-        model, rows = EffectModel.of(champion, study.training.fold_scopes[0]), study.training.rows.where("fold = 0")
+        model = {fold: EffectModel.of(champion, scope) for fold, scope in enumerate(study.training.fold_scopes)}
+        rows = study.training.rows
     else:
         model, rows = EffectModel.of(champion), study.unseen
     explain_model(champion.learner.kind, model, rows, folder, config.explanation)

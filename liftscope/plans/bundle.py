@@ -1,7 +1,7 @@
 """Bundles: self-contained folders from which new rows are scored.
 
-A bundle holds ``models/<name>.json``, the fitted feature encoding, the preprocessor of the raw
-files if there was one, the input schema, metadata and a snapshot of the configuration. Its
+A bundle holds ``models/<name>.json`` with any Spark ML models beside it, the fitted feature encoding,
+the preprocessor of the raw files if there was one, the input schema, metadata and the configuration. Its
 ``registry.json`` lists the models with their metrics and names the champion. The registry is
 written last, so a bundle without one is unfinished and cannot be loaded.
 """
@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from liftscope import __version__
 from liftscope.learning.estimator import EffectModel
 from liftscope.learning.features import FeatureSpace
-from liftscope.learning.predictors import predictor_from_dict
+from liftscope.learning.spark_models import load_predictor, save_predictor
 from liftscope.operators.preprocessing import Preprocessor
 from liftscope.operators.schema import conform
 from liftscope.settings import require
@@ -78,7 +78,7 @@ class Bundle:
     def model(self, name: str) -> EffectModel:
         _require_model(self.registry, name, self.folder)
         stored = storage.read_json(self.folder.spark, self.folder.path_of(self.registry["models"][name]["path"]))
-        return EffectModel(self.space, predictor_from_dict(stored), self.arms)
+        return EffectModel(self.space, load_predictor(stored, self.folder / f"models/{name}"), self.arms)
 
     def model_input(self, rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """Raw rows with their features as the models saw them in training, beside the ``keep`` columns."""
@@ -124,7 +124,7 @@ def save_bundle(
         preprocessor.save(folder / "preprocessor")
     entries = {}
     for name, entry in models.items():
-        folder.write_json(f"models/{name}", entry.model.predictor.to_dict())
+        folder.write_json(f"models/{name}", save_predictor(entry.model.predictor, folder / f"models/{name}"))
         entries[name] = {"path": f"models/{name}.json", "fit_rows": entry.fit_rows, "metrics": dict(entry.metrics)}
     folder.update_json("registry", {"champion": champion, "selection": selection, "models": entries})
 

@@ -7,11 +7,11 @@ from dataclasses import dataclass, replace
 
 from liftscope.functions.statistics import DEFAULT_SEED
 from liftscope.learning.base_tuning import TuningSettings
+from liftscope.learning.boosting import BoostedTrees
 from liftscope.learning.effect_learners import MIN_NESTED_FOLDS, CrossFittedLearner, EffectLearner
-from liftscope.learning.features import DEFAULT_BINS
+from liftscope.learning.features import DEFAULT_BINS, DEFAULT_NAMED_LEVELS
 from liftscope.learning.final_tuning import FinalTuningSettings, ForestTuningSettings
 from liftscope.learning.forests import SingleTree
-from liftscope.learning.least_squares import Additive
 from liftscope.learning.selection import SelectionSettings
 from liftscope.learning.training import MAX_GROUPS, BaseLearner
 from liftscope.operators.comparison import SURROGATE
@@ -46,7 +46,7 @@ class ChampionSettings(Settings):
 class DoublyRobustSettings(Settings):
     """The nuisance models behind the doubly robust tests, and the interval of the policy value tables."""
 
-    learner: BaseLearner = Additive()
+    learner: BaseLearner = BoostedTrees()
     folds: int = 3
     interval: str = "normal"
 
@@ -100,6 +100,7 @@ class AnalysisConfig(Settings):
     test_share: float = 0.2
     masked: bool = False
     max_bins: int = DEFAULT_BINS
+    named_levels: int = DEFAULT_NAMED_LEVELS
     seed: int = DEFAULT_SEED
     benchmark: BenchmarkSettings = BenchmarkSettings()
     champion: ChampionSettings = ChampionSettings()

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from liftscope.functions.sql import derive, text
 from liftscope.functions.statistics import DEFAULT_SEED
 from liftscope.learning.estimator import EffectModel
-from liftscope.learning.importance import effect_permutation_importance
+from liftscope.learning.importance import pooled_permutation_importance
 from liftscope.learning.shapley import BACKGROUND_ROWS, attribution_importance, shapley_values
 from liftscope.operators.sampling import by_cap, take_sample, with_row_keys
 from liftscope.operators.segments import feature_profile, feature_segment_report, segment_report
@@ -48,30 +48,45 @@ class ExplainSettings(Settings):
 
 
 def explain_model(
-    name: str, model: EffectModel, rows: DataFrame, folder: Folder, settings: ExplainSettings = ExplainSettings()
+    name: str,
+    model: EffectModel | Mapping[int, EffectModel],
+    rows: DataFrame,
+    folder: Folder,
+    settings: ExplainSettings = ExplainSettings(),
 ) -> DataFrame:
-    """Write importances, segment reports and their index for rows with a unique ``row_id``; return the importances."""
+    """Write importances, segment reports and their index for rows with a unique ``row_id``; return the importances.
+
+    Given a model per ``fold``, each explains the rows of its fold.
+    """
+    models = {f"fold = {fold}": own for fold, own in model.items()} if isinstance(model, Mapping) else {"true": model}
+    space = next(iter(models.values())).space
     if settings.max_rows:
         rows = take_sample(rows, by_cap(settings.max_rows), settings.seed)
     if "t" in rows.columns:
         rows = derive(rows, t="least(t, 1)")
     # Private names keep clear of features that are called "model" or "score".
-    scored = materialize(derive(rows, _model=text(name)).withColumn("_effect", F.array_max(model.effects(rows))))
+    rows = materialize(derive(rows, _model=text(name)))
+    parts = [(own, rows.where(condition)) for condition, own in models.items()]
+
+    def stacked(pieces: Iterable[DataFrame]) -> DataFrame:
+        return materialize(reduce(DataFrame.union, pieces))
 
     profiles = {"effect_profile": "_effect"}
     if settings.method == "shapley":
-        scored = materialize(shapley_values(model, scored, scored, settings.background_rows, settings.seed))
-        importances = attribution_importance(scored, model.space.names)
+        explained = (shapley_values(own, part, rows, settings.background_rows, settings.seed) for own, part in parts)
+        scored = derive(stacked(explained), _effect="effect")
+        importances = attribution_importance(scored, space.names)
         profiles["attribution_profile"] = "attributions[feature]"
     else:
-        importances = effect_permutation_importance(model, scored, settings.repeats, settings.seed)
+        scored = stacked(part.withColumn("_effect", F.array_max(own.effects(part))) for own, part in parts)
+        importances = pooled_permutation_importance(parts, settings.repeats, settings.seed)
     leading = importances.where(f"importance_rank <= {settings.top_features}").collect()
-    top = model.space.narrowed([row.feature for row in leading])
+    top = space.narrowed([row.feature for row in leading])
 
     def along_features(report: Callable[..., DataFrame], *options: object) -> DataFrame:
         return report(scored, top.numeric, top.categorical, ["_model"], *options).withColumnRenamed("_model", "model")
 
-    effects = scored.drop(*model.space.names).withColumnsRenamed({"_model": "model", "_effect": "score"})
+    effects = scored.drop(*space.names).withColumnsRenamed({"_model": "model", "_effect": "score"})
     reports = {
         "importances": importances,
         "segments": partial(segment_report, effects, segments=settings.segments),

@@ -39,8 +39,7 @@ class FinalModels:
         training = training_set(usable, config, config.folds if cross_fitted else 1, features)
         models = {fit.learner.kind: EffectModel.of(fit) for fit in fit_learners(training, learners)}
         if config.surrogate and champion:
-            teacher = training.in_sample(models[champion].predictor)
-            models[SURROGATE] = Surrogate.fit(training, teacher, config.surrogate, folds=None).model
+            models[SURROGATE] = Surrogate.of(training, models[champion].predictor, config.surrogate, folds=None).model
         return cls(models, training.n_rows)
 
     def save(

@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
 
-from liftscope.functions.labels import has_labels
+from liftscope.functions.labels import benchmark_score, has_labels
 from liftscope.functions.sql import derive, named
 from liftscope.learning.nuisance import dr_outcomes
 from liftscope.operators import comparison, curves, diagnostics, experiment_checks, policy
@@ -17,7 +17,7 @@ from liftscope.operators.metrics import benchmark_rows, long_metrics, uplift_met
 from liftscope.operators.validation import EffectValidation, compare_policy_values
 from liftscope.plans.config import AnalysisConfig
 from liftscope.plans.study import Study
-from liftscope.runtime import hold
+from liftscope.runtime import hold, materialize
 from liftscope.sources.outputs import Folder
 from liftscope.sources.predictions import export_predictions
 
@@ -29,6 +29,43 @@ CHART_POINTS = 200
 MAX_QUIET_SHARE = 0.05
 
 
+def write_evaluation_report(
+    scores: DataFrame,
+    summary: DataFrame,
+    folder: Folder,
+    group: Sequence[str] = curves.BY_MODEL,
+    folds: int = 5,
+    **others: Callable[[], DataFrame],
+) -> dict[str, DataFrame]:
+    """Write the ranking curves, metrics, leaderboard and diagnostics of scored rows, and warn of flat effects.
+
+    Rows with a finite ``hist_score`` also get that score's Qini curve on each model's rows, and the gain over it.
+    """
+    scores = materialize(scores)
+    tables = {
+        "summary": summary,
+        "leaderboard": partial(comparison.leaderboard, summary),
+        "effect_diagnostics": partial(diagnostics.effect_diagnostics, scores, group, folds),
+        "effect_histogram": partial(diagnostics.effect_histogram, scores, group),
+        "uplift_curve": partial(curves.uplift_curve, scores, group, points=CHART_POINTS),
+        "uplift_by_percentile": partial(curves.uplift_by_percentile, scores, group),
+        "qini_curve": partial(curves.qini_curve, scores, group),
+        "treatment_balance_curve": partial(curves.treatment_balance_curve, scores, group),
+    }
+    if "hist_score" in scores.columns:
+        tables["historical_qini_curve"] = partial(curves.qini_curve, derive(scores, score="hist_score"), group)
+        tables["qini_gain"] = partial(curves.qini_gain, scores, group)
+    written = folder.write_tables(**tables, **others)
+    warn_of_flat_effects(written["effect_diagnostics"], group)
+    return written
+
+
+def warn_of_flat_effects(statuses: DataFrame, group: Sequence[str] = curves.BY_MODEL) -> None:
+    """Name each model whose effects are all zero, collapsed or coarse; it may still have the best metric."""
+    for *key, status in sorted(statuses.where("status != 'fine'").select(*group, "status").collect()):
+        logger.warning("The effects of %s are %s.", ", arm ".join(map(str, key)), status.replace("_", " "))
+
+
 @dataclass(frozen=True)
 class Review:
     """Measures and reports on the predictions of a study."""
@@ -104,22 +141,24 @@ class Review:
             folder.write_table("against_benchmark", compared)
 
     def write_reports(self, predictions: DataFrame, summary: DataFrame, champion: str, folder: Folder) -> None:
-        """The data summary, leaderboard and surrogate retention, and the curves of every model."""
-        training, group = self.study.training, self.group
-        effects, scores = self.scores(predictions, benchmark=False), self.scores(predictions)
+        """The evaluation report of the evaluated rows, with the data summary and the surrogate's retention."""
+        training, evaluated = self.study.training, self.study.evaluated
+        scores = self.scores(predictions, benchmark=False)
+        if self.has_benchmark:
+            historical = named(hist_score=benchmark_score("hist_score", self.config.benchmark.higher_is_better))
+            scores = scores.join(evaluated.select("row_id", *historical), "row_id")
         sets = training.rows.selectExpr("'training' AS experiment", "t", "y")
-        sets = sets.union(self.study.evaluated.selectExpr("'evaluation'", "t", "y"))
+        sets = sets.union(evaluated.selectExpr("'evaluation'", "t", "y"))
         kinds = len(training.space.numeric), len(training.space.categorical)
-        reports = {
-            "data_summary": partial(experiment_checks.experiment_summary, sets, *kinds),
-            "leaderboard": partial(comparison.leaderboard, summary),
-            "surrogate_retention": partial(comparison.surrogate_retention, summary, champion),
-            "effect_diagnostics": partial(diagnostics.effect_diagnostics, effects, group, training.folds, self.at_most),
-            "effect_histogram": partial(diagnostics.effect_histogram, effects, group),
-            "uplift_curve": partial(curves.uplift_curve, scores, group, points=CHART_POINTS),
-            "uplift_by_percentile": partial(curves.uplift_by_percentile, scores, group),
-        }
-        folder.write_tables(**reports)
+        write_evaluation_report(
+            scores,
+            summary,
+            folder,
+            self.group,
+            training.folds,
+            data_summary=partial(experiment_checks.experiment_summary, sets, *kinds),
+            surrogate_retention=partial(comparison.surrogate_retention, summary, champion),
+        )
 
     def write_export(self, predictions: DataFrame, folder: Folder) -> None:
         """The predictions with one column per arm, as files for other teams."""

@@ -6,8 +6,7 @@ import dataclasses
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from liftscope.functions.labels import has_labels
 from liftscope.functions.sql import as_rows, derive, named, quoted, text
@@ -60,19 +59,13 @@ class Study:
         """
         training, arms = self.training, len(self.training.arms)
         stacks = {scope: Stack([fitted[scope] for fitted in models.values()]) for scope in self.scopes}
-        nothing = F.lit(None).cast("array<double>")
-
-        def scored(rows: DataFrame, held_out: Column, in_sample: Column) -> DataFrame:
-            return rows.select("row_id", "t", "y", "fold", "is_eval", held_out.alias("_out"), in_sample.alias("_in"))
-
-        in_sample = training.in_sample(stacks[ALL_ROWS])
+        in_sample, labels = training.with_outputs("_in", stacks[ALL_ROWS]), ("row_id", "t", "y", "is_eval")
         if self.unseen is None:
-            wide = scored(training.rows, training.out_of_fold(stacks), in_sample)
+            wide = in_sample.with_outputs("_out", stacks).rows
         else:
-            unseen = derive(self.unseen, fold="CAST(NULL AS INT)")
-            wide = scored(derive(training.rows, is_eval="false"), nothing, in_sample).union(
-                scored(unseen, training.space.predict(unseen, stacks[ALL_ROWS]), nothing)
-            )
+            seen = derive(in_sample.rows, is_eval="false").select(*labels, "fold", "_in")
+            unseen = training.space.with_outputs(self.unseen, "_out", stacks[ALL_ROWS]).select(*labels, "_out")
+            wide = seen.unionByName(unseen, allowMissingColumns=True)
         per_model = as_rows(
             {
                 "model": text(name),
@@ -81,7 +74,7 @@ class Study:
             }
             for position, name in enumerate(models)
         )
-        return wide.select("*", per_model).drop("_out", "_in")
+        return wide.select("row_id", "t", "y", "fold", "is_eval", per_model)
 
 
 def usable_rows(rows: DataFrame, config: AnalysisConfig) -> DataFrame:
@@ -103,6 +96,5 @@ def training_set(usable: DataFrame, config: AnalysisConfig, folds: int, features
     """The training set of :func:`usable_rows`, by default with all of their features."""
     features = features or [name for name in usable.columns if name not in BOOKKEEPING]
     categorical = [name for name in features if name.lower() in map(str.lower, config.categorical)]
-    return TrainingSet.build(
-        usable, features, categorical, groups=config.groups, folds=folds, seed=config.seed, max_bins=config.max_bins
-    )
+    bins = {"max_bins": config.max_bins, "named_levels": config.named_levels}
+    return TrainingSet.build(usable, features, categorical, groups=config.groups, folds=folds, seed=config.seed, **bins)

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import json
 from dataclasses import replace
 
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from liftscope.functions.effects import best_treatment
-from liftscope.functions.sql import text
+from liftscope.functions.sql import array, as_rows, text
 from liftscope.learning.base_tuning import TuningSettings
 from liftscope.learning.boosting import BoostedTrees
 from liftscope.learning.effect_learners import (
@@ -23,6 +26,7 @@ from liftscope.learning.effect_learners import (
 )
 from liftscope.learning.forests import SingleTree
 from liftscope.learning.selection import SelectionSettings
+from liftscope.learning.spark_models import SparkModels
 from liftscope.operators.comparison import SURROGATE
 from liftscope.operators.metrics import BENCHMARK, METRICS
 from liftscope.plans.analyze import Analysis, analyze
@@ -30,9 +34,10 @@ from liftscope.plans.bundle import Bundle
 from liftscope.plans.config import AnalysisConfig, BundleSettings, ChampionSettings, DoublyRobustSettings
 from liftscope.plans.explain import ExplainSettings
 from liftscope.plans.prepare import prepare
+from liftscope.plans.score import score_rows
 from liftscope.queries.preparation import EXPERIMENT
 from liftscope.queries.selection import SCREENING
-from liftscope.queries.tables import GROUPS, stored, table
+from liftscope.queries.tables import GROUPS, STUDY_NUMBERS, stored, table
 from liftscope.runtime import attach, local_table, scratch_path
 
 MAILING = AnalysisConfig(models=(SLearner(), TLearner()), bundle=BundleSettings("mailing_v1"))
@@ -93,7 +98,7 @@ def analyze_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def analyze_boosted(spark: SparkSession, data_dir: str) -> DataFrame:
     """The holdout metrics of S- and T-learners on boosted trees, beside the historical score."""
-    trees = BoostedTrees(trees=12, max_depth=3, learning_rate=0.4)
+    trees = BoostedTrees(trees=200, max_depth=6, learning_rate=0.05)
     config = AnalysisConfig((SLearner(trees), TLearner(trees)), validation="holdout")
     analysis = _analyze_study(spark, data_dir, "mailing", config, benchmark=True)
     return analysis.metrics.selectExpr("*", _is_champion(analysis))
@@ -118,7 +123,7 @@ def analyze_all_learners(spark: SparkSession, data_dir: str) -> DataFrame:
         MAILING,
         models=ALL_LEARNERS,
         selection=SelectionSettings(SCREENING),
-        tuning=TuningSettings(trials=12, prune=False),
+        tuning=TuningSettings(),
         surrogate=SingleTree(),
         doubly_robust=DoublyRobustSettings(),
         explanation=ExplainSettings(),
@@ -135,6 +140,31 @@ def analyze_all_learners(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def analyze_tuned_boosting(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five learners on boosted trees that were tuned per task: their out-of-fold and bundled effects, and settings."""
+    models = (SLearner(), TLearner(), XLearner(), DRLearner(), NonparametricDML())
+    analysis = _analyze_study(spark, data_dir, "mailing", replace(MAILING, models=models, tuning=TuningSettings()))
+    best = (analysis.folder / "tuning").read_json("best")
+    by_task = {one.kind: {task: best[one.kind].get(role) for role, task in one.tuning_tasks.items()} for one in models}
+    params = ", ".join(f"{text(kind)}, {text(json.dumps(own, sort_keys=True))}" for kind, own in by_task.items())
+    columns = ("fold", "effects[0] AS effect", "bundle_effect", f"decode(model, {params}) AS params")
+    return _with_qini(_with_bundle_effects(analysis), *columns)
+
+
+def analyze_custom_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two learners on Spark ML's linear and logistic regression, over the numbers that Pearson pruning leaves."""
+    supplied = SparkModels.of(LinearRegression(), LogisticRegression())
+    config = replace(
+        MAILING,
+        models=(TLearner(supplied), NonparametricDML(supplied, supplied, supplied)),
+        features=(*STUDY_NUMBERS, "has_email"),
+        selection=SelectionSettings(methods=(), correlation_methods=("pearson",)),
+    )
+    analysis = _with_bundle_effects(_analyze_study(spark, data_dir, "mailing", config))
+    features = f"{array(map(text, analysis.training.space.names))} AS features"
+    return _with_qini(analysis, "fold", features, "effects[0] AS effect", "bundle_effect")
+
+
 def export_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
     """The registry of a freshly saved bundle, and how far its reloaded models differ from the fitted ones."""
     analysis = _analyze_study(spark, data_dir, "mailing", replace(MAILING, surrogate=SingleTree()))
@@ -175,6 +205,15 @@ def _analyze_study(
     return analyze(rows, config, scratch_path(spark, "analysis"))
 
 
+def _with_bundle_effects(analysis: Analysis) -> Analysis:
+    """The analysis, with each prediction beside the ``bundle_effect`` of the reloaded model."""
+    bundle = Bundle.load(analysis.folder.spark, analysis.bundle_path)
+    scores = score_rows(bundle, analysis.training.rows, ["row_id"], bundle.model_names)
+    per_model = as_rows({"model": text(name), "bundle_effect": f"cate_{name}"} for name in bundle.model_names)
+    both = analysis.predictions.join(scores.select("row_id", per_model), ["model", "row_id"])
+    return replace(analysis, predictions=both)
+
+
 def _with_qini(analysis: Analysis, *columns: str, where: str = "true") -> DataFrame:
     rated = attach(analysis.predictions.where(where), analysis.metrics, ["model"], "left")
     return rated.selectExpr("model", "row_id", "t", "y", *columns, "qini", _is_champion(analysis))

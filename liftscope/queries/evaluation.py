@@ -2,17 +2,30 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
 from liftscope.functions.labels import benchmark_score
 from liftscope.functions.sql import derive, text
 from liftscope.operators import comparison, curves, diagnostics, metrics, policy
+from liftscope.plans.reports import write_evaluation_report
 from liftscope.queries.tables import outputs, table
-from liftscope.runtime import hold
+from liftscope.runtime import attach, hold, scratch_path
 from liftscope.sources import predictions
+from liftscope.sources.outputs import Folder
 
 PAST_ARMS = 3
 
+# The table of a report that holds each curve, and the columns of its two axes.
+REPORT_CURVES = {
+    "qini": ("qini_curve", "n_targeted", "qini"),
+    "random": ("qini_curve", "n_targeted", "random_line"),
+    "historical": ("historical_qini_curve", "n_targeted", "qini"),
+    "percentile": ("uplift_by_percentile", "bin_no", "uplift"),
+    "balance": ("treatment_balance_curve", "window_no", "treated_share"),
+}
+
 
 def evaluate_binary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which score targets the letter campaign best: six metrics per model and for the historical score."""
@@ -53,9 +66,26 @@ def qini_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def qini_compare(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's gain over the historical score of the same rows."""
-    historical = table(spark, data_dir, "past_units").select("row_id", "hist_score")
-    paired = _scores(spark, data_dir).join(historical, "row_id", "left")
-    return curves.qini_gain(derive(paired, hist_score=benchmark_score("hist_score")))
+    return curves.qini_gain(_scores_with_history(spark, data_dir))
+
+
+def analysis_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every point of the written report's curves, with each model's gain over the historical score and its status."""
+    summary = hold(_metric_values(spark, data_dir))
+    with outputs(spark, "report") as folder:
+        report = write_evaluation_report(_scores_with_history(spark, data_dir), summary, folder)
+    points = (
+        report[name].selectExpr("model", f"'{curve}' AS curve", f"BIGINT({x}) AS point_no", f"{y} AS curve_value")
+        for curve, (name, x, y) in REPORT_CURVES.items()
+    )
+    champion = comparison.choose_champions(report["summary"].where("metric = 'qini'"))
+    verdicts = (
+        report["qini_gain"]
+        .join(report["effect_diagnostics"], "model", "left")
+        .join(champion.selectExpr("champion AS model", "true AS chosen"), "model", "left")
+        .selectExpr("model", "absolute_gain", "status AS effect_status", "chosen IS NOT NULL AS is_champion")
+    )
+    return attach(reduce(DataFrame.union, points), verdicts, ["model"])
 
 
 def choose_champion(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,8 +125,8 @@ def sanitize_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scores as other teams read them back from the exported text files."""
     scores = _scores(spark, data_dir).select("model", "row_id", "t", "y", "score", "train_score")
-    with outputs(spark, "predictions") as folder:
-        predictions.export_predictions(scores, folder)
+    folder = Folder(spark, scratch_path(spark, "predictions"))
+    predictions.export_predictions(scores, folder)
     return predictions.read_exported_text(folder, scores.schema)
 
 
@@ -144,6 +174,12 @@ def _scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return table(spark, data_dir, "past_scores")
 
 
+def _scores_with_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    historical = table(spark, data_dir, "past_units").select("row_id", "hist_score")
+    paired = _scores(spark, data_dir).join(historical, "row_id", "left")
+    return derive(paired, hist_score=benchmark_score("hist_score"))
+
+
 def _arm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return table(spark, data_dir, "past_arm_scores")
 

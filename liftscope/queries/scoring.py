@@ -8,6 +8,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from liftscope.functions.sql import derive, text
 from liftscope.learning.effect_learners import DRLearner, EffectLearner, LinearDML, SLearner, TLearner, XLearner
 from liftscope.learning.forests import SingleTree
 from liftscope.operators.comparison import SURROGATE
@@ -66,17 +67,19 @@ def promote_champion(spark: SparkSession, data_dir: str) -> DataFrame:
     path = study_bundle(spark, data_dir, "mailing", [SLearner(), TLearner()])
     requests = table(spark, data_dir, "scoring_requests").distinct()
 
-    def scores(stage: str, models: Sequence[str] = ()) -> DataFrame:
-        scored = score_rows(Bundle.load(spark, path), requests, ["request_id"], models)
-        return scored.drop("bundle_id").toDF("request_id", f"cate_{stage}", f"model_{stage}")
+    def scored(rows: DataFrame, stage: str, name: str | None = None) -> DataFrame:
+        bundle = Bundle.load(spark, path)
+        name = name or bundle.champion
+        columns = {f"model_{stage}": text(name), f"cate_{stage}": "effects[0]"}
+        return derive(bundle.model(name).transform(rows), **columns)
 
-    before, challenger = scores("before"), scores("challenger", [TLearner.kind])
+    before = scored(scored(requests, "before"), "challenger", TLearner.kind)
     promote(spark, path, TLearner.kind)
     try:
         promote(spark, path, XLearner.kind)
     except ValueError as refusal:
         logger.info("The champion stays: %s", refusal)
-    compared = before.join(scores("after"), "request_id").join(challenger, "request_id")
+    compared = scored(before, "after")
     return compared.select("request_id", "model_before", "model_after", "cate_before", "cate_after", "cate_challenger")
 
 

@@ -7,9 +7,13 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from liftscope.learning.effect_learners import CausalForest, DRLearner
+from liftscope.learning.base_tuning import TuningSettings
+from liftscope.learning.effect_learners import CausalForest, DRLearner, TLearner
 from liftscope.learning.final_tuning import FinalTuningSettings, ForestTuningSettings
 from liftscope.learning.forests import HonestForest, SingleTree
+from liftscope.learning.importance import EffectGain
+from liftscope.learning.least_squares import Additive
+from liftscope.learning.selection import SelectionSettings
 from liftscope.plans.analyze import analyze
 from liftscope.plans.bundle import Bundle
 from liftscope.plans.config import (
@@ -21,7 +25,8 @@ from liftscope.plans.config import (
 )
 from liftscope.plans.explain import ExplainSettings
 from liftscope.queries import analysis
-from tests.support import about, values
+from liftscope.sources.outputs import latest
+from tests.support import about, data_dir, values
 
 
 def qini(rows: pd.DataFrame) -> float:
@@ -88,6 +93,61 @@ def test_bundled_models_survive_a_reload(rows):
     assert registry.index[registry.is_champion].tolist() == [registry.qini.drop("surrogate").idxmax()]
 
 
+@about(analysis.analyze_custom_models)
+def test_supplied_linear_models_match_exact_least_squares(rows):
+    assert_champion_by_qini(rows)
+    own, features = rows[rows.model == "t_learner"].set_index("row_id"), list(rows.features[0])
+    assert "monthly_premium" not in features and "loyalty_points" in features
+    given = pd.read_parquet(f"{data_dir('sf0.01')}/study_features.parquet").set_index("row_id").loc[own.index, features]
+    design = given.astype(float).fillna(given.astype(float).mean()).assign(intercept=1).to_numpy()
+
+    def effects(seen: pd.Series) -> np.ndarray:
+        control, treated = (np.linalg.lstsq(design[seen & (own.t == t)], own.y[seen & (own.t == t)])[0] for t in (0, 1))
+        return design @ (treated - control)
+
+    assert own.bundle_effect.to_numpy() == pytest.approx(effects(own.fold >= 0), abs=1e-6)
+    assert own.effect[own.fold == 3].to_numpy() == pytest.approx(effects(own.fold != 3)[own.fold == 3], abs=1e-6)
+
+
+def test_a_cross_validated_study_writes_every_table_and_explains_every_row(experiment, tmp_path):
+    config = AnalysisConfig(
+        models=(TLearner(Additive()),),
+        folds=3,
+        masked=True,
+        selection=SelectionSettings((EffectGain(HonestForest(5, 2)),), top_percent=40, correlation_threshold=0),
+        tuning=TuningSettings(trials=2),
+        surrogate=SingleTree(max_depth=1),
+        doubly_robust=DoublyRobustSettings(Additive()),
+        explanation=ExplainSettings(top_features=1),
+        bundle=BundleSettings(),
+        reports=True,
+    )
+    rows = experiment.selectExpr("*", "noise AS hist_score", "row_id < 9000 AS is_eval")
+    folder = analyze(rows, config, str(tmp_path)).folder
+    expected = {
+        "": "predictions metrics summary",
+        "selection/": "importances features",
+        "tuning/": "base_trials",
+        "doubly_robust/": "summary calibration curves policy_values against_benchmark",
+        "explanation/": "importances segments feature_segments",
+        "reports/": """data_summary leaderboard surrogate_retention summary effect_diagnostics effect_histogram
+            qini_curve historical_qini_curve qini_gain uplift_by_percentile treatment_balance_curve""",
+    }
+    paths = [prefix + name for prefix, names in expected.items() for name in names.split()]
+    tables = {path: pd.read_parquet(folder.path_of(path)) for path in paths}
+    assert all(len(table) for table in tables.values())
+    assert set(tables["explanation/importances"].n_rows) == {12_000}
+    assert set(tables["reports/qini_curve"].groupby("model").size()) == {3000}
+    assert set((folder / "tuning").read_json("best")["t_learner"]) == {"outcome"}
+    assert set((folder / "bundle").read_json("registry")["models"]) == {"t_learner", "surrogate"}
+
+
+def test_flat_effects_are_named_even_without_a_report(experiment, tmp_path, caplog):
+    nobody_buys = experiment.selectExpr("row_id", "price", "t", "0 AS y")
+    analyze(nobody_buys, AnalysisConfig((TLearner(),), folds=2), str(tmp_path))
+    assert "The effects of t_learner are all zero." in caplog.messages
+
+
 def test_every_optional_step_under_a_holdout(spark, experiment, tmp_path):
     config = AnalysisConfig(
         models=(DRLearner(), CausalForest(final=HonestForest(trees=10, max_depth=2))),
@@ -111,7 +171,7 @@ def test_every_optional_step_under_a_holdout(spark, experiment, tmp_path):
     assert (result.folder / "tuning").read_json("learners")["causal_forest"]["final"]["min_leaf_rows"] == 20
     assert (result.folder / "explanation").read_json("index")["top_features"] == ["score"]
     assert values(result.folder.read_table("doubly_robust/summary"), "n_rows", by="model") == [1200] * 3
-    assert spark.read.csv(result.folder.path_of("export/csv"), header=True).count() == 15
+    assert spark.read.csv(latest(spark, result.folder.path_of("export")).path_of("csv"), header=True).count() == 15
     with pytest.raises(FileExistsError):
         analyze(experiment, config, str(tmp_path / "out"))
     with pytest.raises(ValueError, match="needs evaluation data"):

@@ -6,15 +6,14 @@ import json
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
 
-from liftscope.learning.boosting import BoostedTrees, export_trees
-from liftscope.learning.forests import HonestForest, SingleTree
+from liftscope.learning.boosting import BoostedTrees
+from liftscope.learning.forests import HonestForest, IndependentTrees, SingleTree
 from liftscope.learning.least_squares import Additive, Linear
-from liftscope.learning.predictors import Logistic, Points, descend, predictor_from_dict
+from liftscope.learning.predictors import Points, predictor_from_dict
+from liftscope.learning.splits import Criterion
 from liftscope.learning.training import Regression
-from liftscope.learning.tree_growth import Nursery, Sapling
+from liftscope.learning.tree_growth import Block, Nursery, Sapling
 from tests.support import frame
 
 
@@ -25,7 +24,7 @@ def rows(training) -> pd.DataFrame:
 
 @pytest.fixture(scope="module")
 def points(training, rows) -> Points:
-    return Points.from_matrix(np.vstack(rows.x), training.space.edges)
+    return Points.from_matrix(np.vstack(rows.x), training.space.binners)
 
 
 def test_gaps_get_their_own_bin_and_constants_are_ignored(training, rows, points):
@@ -54,20 +53,54 @@ def test_additive_models_follow_a_curve_and_silence_noise(training, rows, points
     assert np.ptp(model.tables[training.space.names.index("noise")]) < 0.03
 
 
-def test_exported_boosted_trees_predict_like_mllib(spark, rows, points):
-    binned = spark.createDataFrame(pd.DataFrame({"bins": points.bin_matrix.astype(float).tolist(), "label": rows.y}))
-    region_is_nominal = {"ml_attr": {"attrs": {"nominal": [{"idx": 4, "num_vals": 5}]}, "num_attrs": 5}}
-    inputs = binned.select(array_to_vector("bins").alias("features", metadata=region_is_nominal), "label")
-    model = GBTClassifier(maxIter=3, maxDepth=4, minInstancesPerNode=700).fit(inputs)
-    expected = frame(model.transform(inputs).select(vector_to_array("probability")[1].alias("p"))).p
-    assert " in {" in model.toDebugString
-    assert Logistic([export_trees(model, 4)]).predict(points)[:, 0] == pytest.approx(expected, abs=1e-12)
-
-
-def test_boosted_gains_add_up_to_the_explained_variance(training, rows, points):
-    (model,) = training.fit([Regression(BoostedTrees(trees=4, max_depth=1), "y")])
-    explained = rows.y.var(ddof=0) - ((rows.y - model.predict(points)[:, 0]) ** 2).mean()
-    assert model.split_gains().sum() == pytest.approx(explained)
+def test_one_boosted_tree_moves_a_tenth_of_the_way_from_the_mean(training, rows, points):
+    label, one_tree = (rows.price > training.space.features[0].edges[9]).to_numpy(float), BoostedTrees(1, 1, 0.1)
+    flag = f"IF(price > {training.space.features[0].edges[9]!r}D, 1, 0)"
+    plain, shrunk, chance = training.fit(
+        [
+            Regression(one_tree, flag),
+            Regression(one_tree.tuned({"l1": 100.0, "l2": 500.0}), flag),
+            Regression(one_tree, flag, probability=True),
+        ]
+    )
+    mean, leaf_rows = label.mean(), np.where(label, label.sum(), (1 - label).sum())
+    assert plain.predict(points)[:, 0] == pytest.approx(mean + 0.1 * (label - mean))
+    assert plain.split_gains() == pytest.approx([len(label) * label.var(), 0, 0, 0, 0])
+    penalised = (leaf_rows * (label - mean) - 100 * np.sign(label - mean)) / (leaf_rows + 500)
+    assert shrunk.predict(points)[:, 0] == pytest.approx(mean + 0.1 * penalised)
+    log_odds = np.log(mean / (1 - mean)) + 0.1 * (label - mean) / label.var()
+    assert chance.predict(points)[:, 0] == pytest.approx(1 / (1 + np.exp(-log_odds)))
+
+
+def test_stages_of_one_tree_are_exact_and_one_stage_comes_close_at_the_default_rate(training, rows, points):
+    label = (np.sin(rows.price / 20) + rows.wealth / 2).to_numpy()
+    halves = [bins <= cut for bins in points.bins[:2] for cut in range(1, 31)]
+    fitted, by_trees = np.full(len(label), label.mean()), {}
+    for trees in range(1, 101):
+        residual = label - fitted
+        steps = (np.where(half, residual[half].mean(), residual[~half].mean()) for half in halves)
+        by_trees[trees] = fitted = fitted + 0.1 * max(steps, key=lambda step: step @ step)
+    learners = [BoostedTrees(3, max_depth=1, stage_trees=1), BoostedTrees(100, max_depth=1)]
+    exact, staged = training.fit([Regression(one, "sin(price / 20) + wealth / 2") for one in learners])
+    assert exact.predict(points)[:, 0] == pytest.approx(by_trees[3])
+    assert np.var(label - staged.predict(points)[:, 0]) < np.var(label - by_trees[100]) + 0.01 * label.var()
+
+
+def test_boosted_trees_respect_their_limits_and_share_their_passes(spark, training, points):
+    limits = BoostedTrees(trees=6, max_depth=4, max_leaves=5, min_leaf_rows=700, min_evidence=0.0, subsample=0.9)
+
+    def fit(name: str, scopes: list) -> tuple[list, int]:
+        spark.sparkContext.setJobGroup(name, name)
+        models = BoostedTrees.fit_all(training, [Regression(limits, "price * wealth", without=one) for one in scopes])
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        return models, len(spark.sparkContext.statusTracker().getJobIdsForGroup(name))
+
+    (alone,), few_jobs = fit("one", [frozenset()])
+    (model, *_), jobs = fit("all", [frozenset(), *training.fold_scopes])
+    assert 0 < jobs <= few_jobs + 2 and model.to_dict() == alone.to_dict()
+    _, *leaves = model.as_trees().paths(training.space.n_bins)
+    sizes = [np.all([bins[points.bins[f]] for f, bins in allowed.items()], axis=0).sum() for *_, allowed in leaves]
+    assert len(leaves) == 6 * 5 and min(sizes) >= 700 and max(depth for _, depth, _ in leaves) <= 4
 
 
 @pytest.mark.parametrize("learner", [Additive(), BoostedTrees(4, 4, 0.5), HonestForest(20, 3, feature_share=1.0)])
@@ -96,34 +129,31 @@ def test_a_single_tree_respects_its_limits(training, rows, points):
     leaves = (rows.price + 9 * rows.wealth).groupby(tree.predict(points)[:, 0]).agg(["mean", "size"])
     assert len(leaves) == 7 and leaves["size"].min() >= 900
     assert leaves["mean"].tolist() == pytest.approx(leaves.index.tolist())
-    assert not flat.right_bins.any()
+    assert not flat.depths.any()
 
 
 def test_honest_leaves_hold_only_rows_that_chose_no_split(training, points):
-    in_second_half = "draw < 0"
-    encoded = training.encoded(["y"]).selectExpr(
-        "* EXCEPT (targets)",
-        "0 AS lane",
-        f"array(targets[0], IF({in_second_half}, 5 * x[1], targets[0]), 1D) AS targets",
-    )
-    nursery = Nursery(encoded, training.space.edges, training.space.max_bins, training.partitions)
-    everywhere, offered = np.ones((training.folds, 2), bool), np.tile(np.arange(5), (2, 1))
-    plain, altered = (Sapling(label, 2, everywhere, 1, 20, offered, 1, (0, 0.5), (0.5, 1)) for label in (0, 1))
-    nursery.split([plain, altered])
-    assert (plain.nodes == altered.nodes).all()
-
-    stored = frame(encoded.selectExpr(f"{in_second_half} AS fills", "targets[0] AS y"))
-    leaf = descend(plain.nodes["feature"], plain.nodes["right_bins"], points.bin_matrix, 2)[stored.fills]
-    ((count,), _, (total,)) = nursery.fill([plain])[0]
-    assert (count.tolist(), total.tolist()) == (
-        np.bincount(leaf).tolist(), np.bincount(leaf, stored.y[stored.fills]).tolist()
+    everywhere, halves = np.ones((training.folds, 2), bool), {"splitting": (0, 0.5), "filling": (0.5, 1)}
+    plain, altered = (
+        IndependentTrees([Sapling()], everywhere, [label, 2], Criterion(), 2, 20, [0, 1, 2, 4], 4, (), (0,), **halves)
+        for label in (0, 1)
     )
+    stored = frame(training.encoded(["y", "row_id"]).selectExpr("draw", "targets[0] AS y", "INT(targets[1]) AS row_id"))
+    fills = Block(None, None, None, stored.draw.to_numpy()).places(plain.multipliers()[0]) >= 0.5
+    filling_ids = ", ".join(map(str, stored.row_id[fills]))
+    nursery = Nursery.of(training, ["y", f"IF(row_id IN ({filling_ids}), 5 * price, y)", "1"], n_groves=2)
+    nursery.grow([plain, altered])
+    assert plain.trees == altered.trees and plain.trees[0].depth == 2
+
+    leaf = plain.trees[0].route(points.bin_matrix)[fills]
+    ((count, _, total),) = nursery.fill([plain])
+    assert (count.tolist(), total.tolist()) == (np.bincount(leaf).tolist(), np.bincount(leaf, stored.y[fills]).tolist())
 
 
 def test_a_forest_is_the_same_whether_tasks_share_out_rows_or_trees(training, points, monkeypatch):
-    regressions = [Regression(HonestForest(trees=5, max_depth=2), "y")]
+    regressions = [Regression(HonestForest(trees=15, max_depth=2), "y")]
     (by_trees,) = HonestForest.fit_all(training, regressions)
-    monkeypatch.setattr("liftscope.learning.forests.ROWS_WORTH_A_HISTOGRAM", 1)
+    monkeypatch.setattr("liftscope.learning.tree_growth.MAX_PARTITION_ROWS", 1000)
     (by_rows,) = HonestForest.fit_all(training, regressions)
     assert by_trees.predict(points) == pytest.approx(by_rows.predict(points))
 

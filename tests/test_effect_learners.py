@@ -1,11 +1,20 @@
 import dataclasses
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.ml import Pipeline, PipelineModel
 
 from liftscope.functions.sql import derive
-from liftscope.learning.effect_learners import ALL_LEARNERS, DRLearner, NonparametricDML, TLearner, fit_learners
+from liftscope.learning.effect_learners import (
+    ALL_LEARNERS,
+    CausalForest,
+    DRLearner,
+    LinearDML,
+    NonparametricDML,
+    TLearner,
+    fit_learners,
+)
 from liftscope.learning.estimator import EffectEstimator
 from liftscope.learning.training import ALL_ROWS, TrainingSet
 from tests.support import PLANTED_FEATURES, assert_same_rows, frame, values
@@ -48,12 +57,21 @@ def test_treated_outcomes_never_reach_the_control_model(training):
 def test_several_arms_are_told_apart(experiment):
     offers = derive(experiment, t="IF(t = 0 AND pmod(hash(row_id), 2) = 0, 2, t)")
     training = TrainingSet.build(offers, PLANTED_FEATURES, groups=3, folds=3)
-    for fit in fit_learners(training, [DRLearner(), NonparametricDML()]):
+    *flexible, linear = fit_learners(training, [DRLearner(), NonparametricDML(), CausalForest(), LinearDML()])
+    for fit in flexible:
         estimated = training.rows.where("price > 60").select(training.in_sample(fit.final).alias("effects"))
         assert np.vstack(frame(estimated).effects).mean(axis=0) == pytest.approx([0.3375, 0], abs=0.04)
     with pytest.raises(ValueError, match="only one treatment"):
         fit_learners(training, [TLearner()])
 
+    staged, terms = linear.learner.staged(training, [ALL_ROWS], linear.nuisances)
+    scored = staged.with_outputs("effects", linear.final).rows
+    rows = frame(derive(scored, **terms[ALL_ROWS, 1], t_res_2=terms[ALL_ROWS, 2]["t_res"]))
+    gap = ~np.isfinite(rows.noise)
+    x = np.column_stack([rows.price, rows.wealth, rows.noise.mask(gap, 0), gap, pd.get_dummies(rows.region.fillna(""))])
+    jointly = np.linalg.lstsq(np.hstack([x * rows[[name]].to_numpy() for name in ("t_res", "t_res_2")]), rows.y_res)[0]
+    assert np.vstack(rows.effects) == pytest.approx(x @ jointly.reshape(2, -1).T, abs=1e-8)
+
 
 def test_a_pipeline_stage_ignores_storage_order_and_can_be_saved(experiment, table, tmp_path):
     pipeline = Pipeline(stages=[EffectEstimator(DRLearner(), PLANTED_FEATURES)])

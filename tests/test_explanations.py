@@ -5,8 +5,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from liftscope.learning.boosting import BoostedTrees
 from liftscope.learning.estimator import EffectModel
-from liftscope.learning.forests import SingleTree
+from liftscope.learning.forests import HonestForest, SingleTree
 from liftscope.learning.importance import OutcomePermutation, effect_permutation_importance
 from liftscope.learning.least_squares import Additive, Linear
 from liftscope.learning.predictors import Points
@@ -25,7 +26,7 @@ def by_all_subsets(model: EffectModel, row: np.ndarray, background: np.ndarray)
 
     def worth(present: tuple[int, ...]) -> float:
         hybrids = np.where(np.isin(np.arange(n), present), row, background)
-        return model.predictor.predict(Points.from_matrix(hybrids, model.space.edges)).mean()
+        return model.predictor.predict(Points.from_matrix(hybrids, model.space.binners)).mean()
 
     return [
         sum(
@@ -37,7 +38,10 @@ def by_all_subsets(model: EffectModel, row: np.ndarray, background: np.ndarray)
     ]
 
 
-@pytest.mark.parametrize(("learner", "tolerance"), [(Additive(), 1e-12), (SingleTree(8, 3), 0.06)])
+@pytest.mark.parametrize(
+    ("learner", "tolerance"),
+    [(Additive(), 1e-12), (SingleTree(8, 3), 1e-12), (BoostedTrees(20, 3), 1e-12), (HonestForest(3, 3), 0.06)],
+)
 def test_shapley_values_match_their_definition(training, learner, tolerance):
     model = model_of(training, learner, "IF(price > 50 AND wealth > 0, 1, 0) + IF(region = 'south', 0.5, 0)")
     rows = training.rows.withColumn("x", training.space.vector(training.rows))

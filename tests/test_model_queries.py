@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 
 from liftscope.queries import estimation, explanation, selection, tuning
-from tests.support import about
+from tests.support import about, data_dir
 
 PREMIUMS, LOYALTY = ["annual_premium", "monthly_premium"], ["tenure_months", "loyalty_points"]
 DR_OUTCOME = "mu1 - mu0 + t * (y - mu1) / e - (1 - t) * (y - mu0) / (1 - e)"
@@ -63,6 +63,15 @@ def test_doubly_robust_outcomes_average_to_the_effect(rows):
     assert rows.ate[0] == pytest.approx(rows.g.mean()) and abs(rows.ate[0] - observed_effect(rows)) < 0.02
 
 
+@about(estimation.fit_arms_jointly)
+def test_jointly_fitted_arms_find_their_own_customers(rows):
+    linear = rows[rows.model == "dml_linear"].eval("r = y_res - effect_1 * t_res_1 - effect_2 * t_res_2")
+    assert linear.r @ linear[["t_res_1", "t_res_2"]].to_numpy() / len(linear) == pytest.approx([0, 0], abs=1e-9)
+    for _, own in rows.merge(pd.read_parquet(f"{data_dir('sf0.01')}/study_features.parquet")).groupby("model"):
+        assert own.effect_1[own.annual_premium > 600].mean() - own.effect_1[own.annual_premium < 600].mean() > 0.1
+        assert own.effect_2[own.tenure_months > 85].mean() - own.effect_2[own.tenure_months < 85].mean() > 0.1
+
+
 @about(estimation.surrogate_tree)
 def test_surrogate_tree(rows):
     leaves = rows.groupby(["leaf_no", "leaf_rule"]).teacher_effect

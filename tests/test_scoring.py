@@ -1,12 +1,18 @@
 """Bundles, and scoring from them in batch and as a stream."""
 
 import datetime
+import subprocess
+import sys
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.regression import DecisionTreeRegressor
 
-from liftscope.learning.effect_learners import SLearner, TLearner
+from liftscope.learning.effect_learners import SLearner, TLearner, XLearner
+from liftscope.learning.spark_models import SparkModels
 from liftscope.operators.preprocessing import Preprocessor
 from liftscope.plans.bundle import Bundle, BundledModel, promote, save_bundle
 from liftscope.plans.config import AnalysisConfig
@@ -17,7 +23,7 @@ from liftscope.queries import scoring
 from liftscope.sources.outputs import Folder, latest
 from liftscope.streaming.files import arriving_files
 from liftscope.streaming.monitoring import watch_schema
-from liftscope.streaming.scoring import score_stream
+from liftscope.streaming.scoring import encode_stream, score_stream
 from tests.support import assert_same_rows, data_dir, frame, physical_plan, setting, values
 
 
@@ -85,6 +91,33 @@ def test_a_restarted_stream_scores_each_row_once(spark, bundle, experiment, tmp_
     assert_same_rows(spark.read.parquet(output), score_rows(bundle, experiment, ["row_id"]), tolerance=0)
 
 
+def test_a_restarted_stream_encodes_a_hot_level_from_a_large_code_table(spark, table, tmp_path, nothing_is_small):
+    inbox, output, state, saved = (str(tmp_path / name) for name in ("inbox", "encoded", "state", "preprocessor"))
+    levels = spark.range(30_000).selectExpr("id AS row_id", "IF(id % 2 = 1, 'hot', STRING(id)) AS level")
+    preprocessor = Preprocessor.fit(levels, ["level"])
+    preprocessor.save(Folder(spark, saved))
+    requests = levels.union(table([(-1, None), (-2, "new")], "row_id BIGINT, level STRING"))
+    for arrival in ("row_id < 9000", "row_id >= 9000"):
+        requests.where(arrival).write.parquet(inbox, mode="append")
+        arriving = arriving_files(spark, inbox, requests.schema)
+        encode_stream(arriving, saved, output, state, keep=["row_id"]).awaitTermination()
+    encoded = frame(spark.read.parquet(output).selectExpr("*", "_metadata.file_name AS task")).sort_values("row_id")
+    assert encoded.level.tolist() == [-1, -1, 0, *(1 if number % 2 else number // 2 + 1 for number in range(1, 30_000))]
+    assert encoded.task[encoded.level == 1].nunique() > 2
+
+
+def test_another_process_scores_with_a_bundle_of_own_and_spark_models(spark, experiment, tmp_path):
+    path, requests, output = (str(tmp_path / name) for name in ("mixed_v1", "requests.parquet", "scores"))
+    supplied = SparkModels.of(DecisionTreeRegressor(maxDepth=2), LogisticRegression(maxIter=3))
+    fit_bundle(experiment, AnalysisConfig((SLearner(supplied), XLearner(supplied, propensity=supplied))), path)
+    experiment.write.parquet(requests)
+    command = ["liftscope", "score", "--bundle", path, "--input", requests, "--keep", "row_id", "--output", output]
+    subprocess.run([sys.executable, "-m", *command], check=True, cwd=Path(__file__).parents[1], timeout=600)
+    scores = latest(spark, output).read_table("scores")
+    assert_same_rows(scores, score_rows(Bundle.load(spark, path), experiment, ["row_id"]), tolerance=0)
+    assert scores.join(experiment, "row_id").corr("cate_x_learner", "price") > 0.7
+
+
 def test_a_restarted_report_counts_late_rows_once_by_utc_day(spark, experiment, table, tmp_path):
     inbox, output, state = (str(tmp_path / name) for name in ("inbox", "report", "state"))
     expected, known = experiment.select("price", "region").schema, Preprocessor.fit(experiment, ["region"])

@@ -116,10 +116,11 @@ def test_classifiers_can_be_evaluated_by_other_metrics(training):
 )
 def test_learners_share_a_search_unless_told_otherwise(training, split, names):
     learners = [DRLearner(final=Additive(penalty=7.0)), NonparametricDML()]
-    settings = TuningSettings(trials=2, single_fold=True, space={"segments": IntRange(2, 3)}, **split)
+    space = {"trees": IntRange(2, 3), "max_depth": IntRange(1, 1)}
+    settings = TuningSettings(trials=2, single_fold=True, space=space, **split)
     tuning = tune_base_models(training, learners, settings)
     assert [name for name in tuning.trials if name.startswith("propensity")] == names
-    assert tuning.learners[0].propensity.segments == tuning.best["dr_learner"]["propensity"]["segments"]
+    assert tuning.learners[0].propensity.trees == tuning.best["dr_learner"]["propensity"]["trees"]
     assert tuning.learners[0].final == Additive(penalty=7.0)
 
 
