@@ -41,6 +41,9 @@ ship_with_tasks(__name__)
 
 MAX_DEPTH = 12
 
+# Trees share their splits only as far as this many different ones remain.
+MIN_SEARCHES = 80
+
 # A leaf whose rows are nearly certain would otherwise ask for a boundless step in log odds.
 MAX_LOG_ODDS_STEP = 10.0
 
@@ -50,9 +53,13 @@ class BoostedTrees(BaseLearner):
     """Newton boosting from the mean on squared error, or from the log odds on log loss for probabilities.
 
     A leaf is worth ``learning_rate`` times its residuals' sum, less ``l1``, over their weight plus ``l2``.
-    Below the root, a split must gain ``min_evidence`` times the variance of the noise. With a
-    ``stage_trees`` of 1, every tree sees the exact residuals of those before it. By default all are one
-    stage, which suits learning rates up to about 0.15; faster rates fit better in shorter stages.
+    Below the root, a split must gain ``min_evidence`` times the variance of the noise. Of a stage's trees
+    whose root gains less, the first ``patience`` still look deeper and the others stay stumps.
+
+    With a ``stage_trees`` of 1, every tree sees the exact residuals of those before it. By default all
+    are one stage, which suits learning rates up to about 0.15; faster rates fit better in shorter stages.
+    Small steps hardly change the residuals, so in a long stage as many successive trees as step
+    ``search_rate`` together share their splits, though not their leaf values; 0 searches for every tree.
     """
 
     kind = "boosted_trees"
@@ -83,7 +90,9 @@ class BoostedTrees(BaseLearner):
     l1: float = 0.0
     l2: float = 0.0
     min_evidence: float = 10.0
+    patience: int = 75
     stage_trees: int | None = None
+    search_rate: float = 0.15
 
     def __post_init__(self) -> None:
         require(self.trees >= 1 and self.min_leaf_rows >= 1, "trees and min_leaf_rows must be positive")
@@ -91,6 +100,7 @@ class BoostedTrees(BaseLearner):
         require(1 <= self.max_depth <= MAX_DEPTH, f"max_depth must lie between 1 and {MAX_DEPTH}")
         require(self.max_leaves >= 2, "max_leaves must be at least 2")
         require(min(self.l1, self.l2, self.min_gain, self.min_evidence) >= 0, "Penalties must not be negative.")
+        require(min(self.patience, self.search_rate) >= 0, "patience and search_rate must not be negative")
         shares = (self.learning_rate, self.subsample, self.feature_share)
         require(
             all(0 < share <= 1 for share in shares), "learning_rate, subsample and feature_share must lie in (0, 1]"
@@ -108,6 +118,7 @@ class BoostedTrees(BaseLearner):
             nursery.grow(stage)
             for grove in stage:
                 grove.repeat_fruitful_probes()
+                grove.share_out_splits()
             for grove, sums in zip(stage, nursery.fill(stage)):
                 grove.finish_stage(sums, len(nursery.n_bins))
         return [_predictor(grove, one, training.groups) for one, grove in groves.items()]
@@ -132,18 +143,24 @@ class BoostedTrees(BaseLearner):
             max_leaves=self.max_leaves,
             min_gain=self.min_gain,
             min_evidence=self.min_evidence,
+            patience=self.patience,
         )
 
     def _begin_stage(self, grove: BoostedGrove) -> bool:
         done = sum(len(stage.roots) for stage in grove.stages)
-        grove.trees = [Sapling()] * min(self.stage_trees or self.trees, self.trees - done)
+        grove.stage_size = min(self.stage_trees or self.trees, self.trees - done)
+        grove.sharing = max(1, min(int(self.search_rate / self.learning_rate), grove.stage_size // MIN_SEARCHES))
+        grove.trees = [Sapling()] * math.ceil(grove.stage_size / grove.sharing)
         grove.seed = (grove.seed[0], done)
         return bool(grove.trees)
 
 
 @dataclass(eq=False)
 class BoostedGrove(Grove):
-    """The current stage of a model, which continues from a constant ``start`` and its earlier ``stages``."""
+    """The current stage of a model, which continues from a constant ``start`` and its earlier ``stages``.
+
+    While splits are sought, each tree stands for ``sharing`` successive ones of the ``stage_size``.
+    """
 
     probability: bool
     blocks: int
@@ -152,6 +169,9 @@ class BoostedGrove(Grove):
     max_leaves: int
     min_gain: float
     min_evidence: float
+    patience: int
+    stage_size: int = 0
+    sharing: int = 1
     start: float = 0.0
     stages: list[Trees] = field(default_factory=list)
 
@@ -171,6 +191,10 @@ class BoostedGrove(Grove):
     def leaf_sums(self, block: Block) -> Iterator[np.ndarray]:
         return (sums for _, sums in self._boost(block, None))
 
+    @property
+    def step(self) -> float:
+        return 1 - (1 - self.learning_rate) ** self.sharing
+
     @property
     def first_probe(self) -> int:
         can_probe = self.min_evidence > 0 and self.max_depth > 1
@@ -187,16 +211,24 @@ class BoostedGrove(Grove):
             return layout.halving_split(sums, self.min_leaf_rows)
         return Grove.best_splits(self, number, layout, sums)
 
+    def level_grown(self) -> None:
+        barren = [number for number in range(self.first_probe) if self.trees[number].evidence < self.min_evidence]
+        for number in barren[self.patience :]:
+            self.trees[number] = self.trees[number]._replace(buds=())
+
     def repeat_fruitful_probes(self) -> None:
         """Each barren tree, from the last, becomes a copy of the probe with the most evidence left to fit."""
-        evidence = [max((split.evidence for split in tree.splits), default=0.0) for tree in self.trees]
-        left_over = (1 - self.learning_rate) ** 2
+        evidence = [tree.evidence for tree in self.trees]
+        left_over = (1 - self.step) ** 2
         probes = sorted((-evidence[number] * left_over, number) for number in range(self.first_probe, len(self.trees)))
         for barren in reversed(range(len(self.trees))):
             if probes and evidence[barren] < self.min_evidence < -probes[0][0]:
                 _, probe = heapq.heapreplace(probes, (probes[0][0] * left_over, probes[0][1]))
                 self.trees[barren] = self.trees[probe]
 
+    def share_out_splits(self) -> None:
+        self.trees, self.sharing = [self.trees[number // self.sharing] for number in range(self.stage_size)], 1
+
     def grown(self, tree: Sapling, splits: Sequence[Split]) -> Sapling:
         """Keep the splits that gain enough, the best first, up to the cap on leaves."""
         needed = self.min_evidence if tree.splits else 0.0
@@ -216,23 +248,32 @@ class BoostedGrove(Grove):
         self.stages.append(replace(trees, gains=gains))
 
     def _boost(self, block: Block, layouts: Layouts | None) -> Iterator[tuple[np.ndarray | None, np.ndarray]]:
-        """Each tree's histogram, if it has buds, and its leaf sums, after the block's own fit of those before it."""
+        """Each tree's histogram, if it has buds, and its leaf sums, after the block's own fit of those before it.
+
+        While splits are sought, finished trees that found only noise are passed over.
+        """
         local, bins, (label, weight) = self._for_one_block(), block.bins, block.targets
-        unit_weights = not self.probability and (weight == 1).all()
+        unit_weights = (weight == 1).all()
         score = np.full(len(label), self.start) + sum(stage.total(bins)[:, 0] for stage in self.stages)
         for number, (tree, multiplier) in enumerate(zip(self.trees, self.multipliers())):
+            if layouts and not tree.buds and tree.evidence < self.min_evidence:
+                continue
             if self.probability:
-                chance = 1 / (1 + np.exp(-score.clip(-30, 30)))
-                gradient, curvature = weight * (label - chance), weight * chance * (1 - chance)
+                chance = 1 / (1 + np.exp(np.minimum(-score, 700)))
+                gradient, curvature = label - chance, chance - chance * chance
+                if not unit_weights:
+                    gradient, curvature = weight * gradient, weight * curvature
                 # On the scale of log loss, a row's noise has the variance 1.
                 amounts = [curvature, gradient, weight]
             else:
                 residual = label - score
-                gradient = weight * residual
+                gradient = residual if unit_weights else weight * residual
                 amounts = [None if unit_weights else weight, gradient, gradient * residual]
             drawn = slice(None) if self.subsample == 1 else np.flatnonzero(block.places(multiplier) < self.subsample)
             amounts = [None if amount is None else amount[drawn] for amount in amounts]
-            leaf, histogram = tree.route(bins), None
+            if layouts or not number or tree != self.trees[number - 1]:
+                leaf = tree.route(bins)
+            histogram = None
             if tree.buds:
                 layout = layouts(number)
                 histogram = layout.histogram(bins[:, drawn], tree.slots(leaf[drawn]), len(tree.buds), amounts)
@@ -255,7 +296,7 @@ class BoostedGrove(Grove):
 
     def _steps(self, sums: np.ndarray) -> np.ndarray:
         newton = self.criterion.value(sums)
-        return self.learning_rate * (newton.clip(-MAX_LOG_ODDS_STEP, MAX_LOG_ODDS_STEP) if self.probability else newton)
+        return self.step * (newton.clip(-MAX_LOG_ODDS_STEP, MAX_LOG_ODDS_STEP) if self.probability else newton)
 
 
 def _predictor(grove: BoostedGrove, regression: Regression, groups: int) -> Predictor:

@@ -44,7 +44,6 @@ DEFAULT_FOREST_GRID = {"max_depth": (3, 5), "min_leaf_rows": (20, 100), "subsamp
 class FinalTuningSettings(SearchSettings):
     """Which ``models`` to tune, and how strongly widely scattered effects count against a trial."""
 
-    batch: int = 30
     models: tuple[str, ...] = (NonparametricDML.kind, DRLearner.kind)
     stability_weight: float = DEFAULT_STABILITY_WEIGHT
     max_rows: int | None = None

@@ -43,7 +43,7 @@ class SearchSettings(Settings):
     single_fold: bool = False
     prune: bool = True
     timeout_seconds: float | None = None
-    batch: int = 15
+    batch: int = 30
     seed: int = DEFAULT_SEED
     space: Mapping[str, Range] | None = None
 

@@ -101,10 +101,10 @@ class Layout:
 
         ``amounts`` are the criterion's sums after the count, with ``None`` for ones, and then the squared labels.
         """
-        bins = bins[self.numbers + self.categories]
+        bins = [bins[feature] for feature in self.numbers + self.categories]
         if (slot < 0).any():
             rows = np.flatnonzero(slot >= 0)
-            bins, slot = bins.take(rows, axis=1), slot.take(rows)
+            bins, slot = [column.take(rows) for column in bins], slot.take(rows)
             amounts = [None if amount is None else amount.take(rows) for amount in amounts]
         sums = np.zeros((len(amounts), n_slots, self.size))
         first_cells = {width: slot * width for width in set(self.widths)}

@@ -10,7 +10,7 @@ from __future__ import annotations
 import math
 import pickle
 from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import accumulate, islice
 from typing import NamedTuple
 
@@ -47,6 +47,10 @@ class Sapling(NamedTuple):
     def n_nodes(self) -> int:
         return 2 * len(self.splits) + 1
 
+    @property
+    def evidence(self) -> float:
+        return max((split.evidence for split in self.splits), default=0.0)
+
     def tables(self) -> tuple[np.ndarray, bytes]:
         """The ``nodes`` and ``turns`` of :class:`Trees`."""
         nodes, offset = [(0, node, NO_TURN) for node in range(self.n_nodes)], 0
@@ -57,8 +61,10 @@ class Sapling(NamedTuple):
 
     def route(self, bins: np.ndarray, above: np.ndarray | None = None) -> np.ndarray:
         """Each row's leaf; ``above`` holds the leaves from before the last level grew, if they are known."""
+        if not self.splits:
+            return np.zeros(bins.shape[1], np.intp)
         nodes, turns = self.tables()
-        start, levels = (0, self.depth) if above is None else (above, 1)
+        start, levels = (0, self.depth) if above is None or self.depth == 1 else (above, 1)
         return descend(nodes, np.frombuffer(turns, np.uint8), bins, start, levels)
 
     def slots(self, leaf: np.ndarray) -> np.ndarray:
@@ -145,6 +151,9 @@ class Grove:
         depth = tree.depth + bool(splits)
         return Sapling((*tree.splits, *splits), tuple(buds) if depth < self.max_depth else (), depth)
 
+    def level_grown(self) -> None:
+        """A chance to compare the trees once all of them have their new level."""
+
 
 @dataclass(frozen=True)
 class Nursery:
@@ -199,11 +208,10 @@ class Nursery:
 
     def total(self, groves: Sequence[Grove], measure: Callable[[Grove, Block], np.ndarray]) -> dict[int, np.ndarray]:
         """By the number of each grove, the sum of a measure of its own rows over all blocks."""
-        lanes = self.lanes
+        lanes, sealed = self.lanes, list(map(_sealed, groves))
 
         def summarise(batches: Batches) -> KeyedArrays:
-            for number, block in _visits(batches, groves, lanes):
-                yield number, measure(groves[number], block)
+            return ((number, measure(grove, block)) for number, grove, block in _visits(batches, sealed, lanes))
 
         return sum_arrays(self.rows, summarise, self.blocks, n_keys=len(groves))
 
@@ -211,20 +219,22 @@ class Nursery:
         lanes, n_bins, is_categorical = self.lanes, self.n_bins, self.is_categorical
         per_grove = [list(_portions(grove.trees, CELLS_PER_KEY // sum(n_bins))) for grove in groves]
         first_keys = list(accumulate(map(len, per_grove), initial=0))
-        portions = [(grove, portion) for grove, own in zip(groves, per_grove) for portion in own]
+        portions = [(number, portion) for number, own in enumerate(per_grove) for portion in own]
+        sealed = list(map(_sealed, groves))
 
         def layouts_of(grove: Grove) -> Layouts:
             offers = grove.offers(level)
             return lambda tree: Layout(offers[tree], n_bins, is_categorical)
 
         def summarise(batches: Batches) -> KeyedArrays:
-            for number, block in _visits(batches, groves, lanes):
-                histograms = groves[number].histograms(block, layouts_of(groves[number]))
+            for number, grove, block in _visits(batches, sealed, lanes):
+                histograms = grove.histograms(block, layouts_of(grove))
                 for key, portion in enumerate(per_grove[number], first_keys[number]):
                     yield key, np.hstack([sums.reshape(len(sums), -1) for sums in islice(histograms, len(portion))])
 
         def choose(key: int, totals: np.ndarray) -> list[list[tuple]]:
-            grove, portion = portions[key]
+            owner, portion = portions[key]
+            grove = sealed[owner]()
             layouts, chosen = layouts_of(grove), []
             for number in portion:
                 layout, buds = layouts(number), grove.trees[number].buds
@@ -234,9 +244,12 @@ class Nursery:
             return chosen
 
         found = sum_arrays(self.rows, summarise, self.blocks, choose, len(portions))
-        for key, (grove, portion) in enumerate(portions):
+        for key, (owner, portion) in enumerate(portions):
+            grove = groves[owner]
             for number, splits in zip(portion, found.get(key, [()] * len(portion))):
                 grove.trees[number] = grove.grown(grove.trees[number], list(map(Split._make, splits)))
+        for grove in groves:
+            grove.level_grown()
 
 
 def varied_features(training: TrainingSet) -> list[int]:
@@ -279,7 +292,19 @@ def _portions(trees: Sequence[Sapling], max_buds: int) -> Iterator[list[int]]:
         yield portion
 
 
-def _visits(batches: Batches, groves: Sequence[Grove], lanes: int) -> Iterator[tuple[int, Block]]:
+def _sealed(grove: Grove) -> Callable[[], Grove]:
+    """A grove whose trees travel as bytes, so that a task unpacks only those that it works on."""
+    bare = replace(grove, trees=[])
+    packed = pickle.dumps([(list(map(tuple, tree.splits)), tree.buds, tree.depth) for tree in grove.trees])
+
+    def unsealed() -> Grove:
+        trees = [Sapling(tuple(map(Split._make, splits)), *rest) for splits, *rest in pickle.loads(packed)]
+        return replace(bare, trees=trees)
+
+    return unsealed
+
+
+def _visits(batches: Batches, sealed: Sequence[Callable[[], Grove]], lanes: int) -> Iterator[tuple[int, Grove, Block]]:
     """The groves of a task's lane, each with its own rows of the task's block, in an order that the rows decide."""
     stored = [row for batch in batches for row in batch.to_pylist()]
     if stored:
@@ -287,5 +312,6 @@ def _visits(batches: Batches, groves: Sequence[Grove], lanes: int) -> Iterator[t
         unordered = Block(*(np.concatenate(parts, axis=-1) for parts in zip(*pieces)))
         order = unordered.draw.argsort()
         block = Block(*(values.take(order, axis=-1) for values in unordered))
-        for number in range(stored[0]["lane"], len(groves), lanes):
-            yield number, groves[number].own_rows(block)
+        for number in range(stored[0]["lane"], len(sealed), lanes):
+            grove = sealed[number]()
+            yield number, grove, grove.own_rows(block)
