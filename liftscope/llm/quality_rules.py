@@ -27,6 +27,9 @@ BASE_FAILURE = "n_words < 20 OR 100 * n_repeat_words > 30 * n_words"
 # By how many standard errors the bad documents that a rule covers must outnumber the good ones.
 MIN_SIGNIFICANCE = 1.64
 
+# In pruning, a rejected good document weighs as much as this many missed bad ones, which a later rule may still catch.
+WRONG_REJECTION_COST = 10
+
 
 @dataclass(frozen=True)
 class Condition:
@@ -138,18 +141,18 @@ def _prune(rule: Rule, statistics: np.ndarray, bad: np.ndarray, held_out: np.nda
 
     def margins(beginning: Rule) -> tuple[int, int]:
         covered = _covers(beginning, statistics)
-        return _margin(covered & held_out, bad), _margin(covered, bad)
+        return _margin(covered & held_out, bad, WRONG_REJECTION_COST), _margin(covered, bad, WRONG_REJECTION_COST)
 
     best = max((rule[:length] for length in range(1, len(rule) + 1)), key=margins, default=())
-    return best if margins(best)[0] > 0 else ()
+    return best if _margin(_covers(best, statistics) & held_out, bad) > 0 else ()
 
 
 def _covers(rule: Rule, statistics: np.ndarray) -> np.ndarray:
     return np.all([condition.holds(statistics) for condition in rule], axis=0)
 
 
-def _margin(covered: np.ndarray, bad: np.ndarray) -> int:
-    return int((covered & bad).sum() - (covered & ~bad).sum())
+def _margin(covered: np.ndarray, bad: np.ndarray, cost: int = 1) -> int:
+    return int((covered & bad).sum() - cost * (covered & ~bad).sum())
 
 
 def _statistics(counts: Column) -> Sequence[Column]:

@@ -13,7 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
 
-from liftscope.llm.batches import flat_bytes, over_texts, owners
+from liftscope.llm.batches import bounds_of, flat_bytes, over_texts, owners
 from liftscope.runtime import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -21,6 +21,9 @@ ship_with_tasks(__name__)
 WINDOW_WORDS = 8
 SHORT_WORD_CHARS = 3
 
+# Distinct words are counted anew in each stretch, since over a whole text their share falls with its length.
+STRETCH_WORDS = 100
+
 # The bytes that each count covers. A character beyond ASCII is counted by its first byte.
 _BEYOND_ASCII = bytes(range(0xC0, 0x100))
 BYTE_CLASSES = {
@@ -119,14 +122,17 @@ def count_all(texts: pa.Array, words: Parts, bytes_per_text: np.ndarray) -> dict
     word, text_of_word = words.within_texts()
     top_word = np.zeros(len(texts), np.int64)
     np.maximum.at(top_word, text_of_word, np.bincount(word))
+    n_words = per_text(words.text)
+    stretch = (np.arange(len(word)) - bounds_of(n_words)[words.text]) // STRETCH_WORDS
+    distinct_in_stretch = _recode(stretch * len(word) + word)[1] % len(word)
     short = pc.utf8_length(words.dictionary).to_numpy() <= SHORT_WORD_CHARS
     return {
         **{name: bytes_per_text[:, list(members)].sum(axis=1) for name, members in BYTE_CLASSES.items()},
-        "n_words": per_text(words.text),
+        "n_words": n_words,
         "n_lines": per_text(lines.text),
         "n_dup_lines": per_text(lines.text) - per_text(lines.within_texts()[1]),
         "n_repeat_words": per_text(words.text[_in_repeated_window(word)]),
-        "n_distinct_words": per_text(text_of_word),
+        "n_distinct_words": per_text(text_of_word[distinct_in_stretch]),
         "n_top_word": top_word,
         "n_short_words": per_text(words.text[short[words.code]]),
     }
