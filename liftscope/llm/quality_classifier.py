@@ -54,7 +54,7 @@ class QualityClassifier:
 
 
 def fit_quality_classifier(
-    docs: DataFrame, labels: DataFrame, label: str = "quality", max_training_rows: int = 10_000, penalty: float = 0.5
+    docs: DataFrame, labels: DataFrame, label: str = "quality", max_training_rows: int = 10_000, penalty: float = 0.05
 ) -> QualityClassifier:
     """Fit the text model on a random sample of at most ``max_training_rows`` labelled documents (1 is good).
 

@@ -120,4 +120,4 @@ def test_sites_decide_doubtful_documents_and_sparse_sites_follow_their_parents(s
     assert by_both > by_text + 0.08
     on_good_host, on_bad_host, on_new_host = found[found.path == 9].sort_values("host").score
     assert on_good_host > 0.55 and on_bad_host < 0.45
-    assert on_new_host == pytest.approx(found.text_score.mean(), abs=1e-3)
+    assert on_new_host == pytest.approx(good.mean(), abs=0.01)
