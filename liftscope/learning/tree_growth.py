@@ -27,9 +27,9 @@ from liftscope.runtime import materialize, ship_with_tasks, task_slots
 
 ship_with_tasks(__name__)
 
-# With fewer rows, a task would spend more on sending its histograms than on filling them. Beyond a few
-# blocks, they grow to the size of a training partition before they grow in number.
-MIN_BLOCK_ROWS = 25_000
+# With fewer rows, a task would spend more on sending its histograms than on filling them. Blocks are
+# halved up to a few; then they grow to the size of a training partition before they grow in number.
+MIN_BLOCK_ROWS = 16_000
 FEW_BLOCKS = 8
 
 # About this many cells of histograms are added up, and searched, as one array.
@@ -169,7 +169,8 @@ class Nursery:
     def of(cls, training: TrainingSet, targets: Iterable[str], n_groves: int) -> Nursery:
         """The blocks depend only on the rows. If they are too few for the cluster, tasks share out the groves too."""
         space, n_rows = training.space, training.n_rows
-        blocks = max(2, min(FEW_BLOCKS, n_rows // MIN_BLOCK_ROWS), math.ceil(n_rows / MAX_PARTITION_ROWS))
+        halvings = (n_rows // (2 * MIN_BLOCK_ROWS)).bit_length()
+        blocks = max(2, min(FEW_BLOCKS, 1 << halvings), math.ceil(n_rows / MAX_PARTITION_ROWS))
         lanes = max(1, min(n_groves, task_slots(training.rows.sparkSession) // blocks))
         binners, n_bins = space.binners, [*space.n_bins, training.groups]
 
