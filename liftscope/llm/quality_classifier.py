@@ -30,6 +30,9 @@ ASCII = 128
 # A constant, the length, the ratios, the ASCII characters and the hashed words.
 N_FEATURES = 2 + len(RATIOS) + ASCII + WORD_BUCKETS
 
+# The words can single out one wrongly labelled document, so their weights are held more tightly.
+WORD_PENALTY_FACTOR = 20
+
 # How many documents a parent level may be worth in the estimate for one of its sites.
 MIN_STRENGTH, MAX_STRENGTH = 1.0, 1e9
 
@@ -70,7 +73,9 @@ def fit_quality_classifier(
     base_rate = (good.sum() + 1) / (len(good) + 2)
     centre = np.zeros(N_FEATURES)
     centre[0] = logit(base_rate)
-    return QualityClassifier(fit_logistic(matrix.reshape(-1, N_FEATURES), good, centre, penalty), float(base_rate))
+    penalties = np.full(N_FEATURES, float(penalty))
+    penalties[-WORD_BUCKETS:] *= WORD_PENALTY_FACTOR
+    return QualityClassifier(fit_logistic(matrix.reshape(-1, N_FEATURES), good, centre, penalties), float(base_rate))
 
 
 def score_quality(
