@@ -64,3 +64,10 @@ def test_one_unchanged_row_stays_of_each_group_of_odd_rows(table):
     assert kept <= counted(docs)
     assert sorted(str(doc_id) for doc_id, *_ in kept.elements()) == ["1", "1", "3", "6", "None", "None"]
     assert not drop_near_duplicates(docs.limit(0)).collect()
+
+
+def test_removal_gives_the_same_rows_when_no_table_can_be_broadcast(table, request):
+    docs = odd_documents(table)
+    by_broadcast = counted(drop_near_duplicates(docs))
+    request.getfixturevalue("nothing_is_small")
+    assert counted(drop_near_duplicates(docs)) == by_broadcast
