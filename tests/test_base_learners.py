@@ -7,6 +7,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from liftscope.learning import least_squares, moments
 from liftscope.learning.boosting import BoostedTrees
 from liftscope.learning.forests import HonestForest, IndependentTrees, SingleTree
 from liftscope.learning.least_squares import Additive, Linear
@@ -53,6 +54,20 @@ def test_additive_models_follow_a_curve_and_silence_noise(training, rows, points
     assert np.ptp(model.tables[training.space.names.index("noise")]) < 0.03
 
 
+def test_least_squares_that_outgrow_a_task_take_several_passes_to_the_same_models(training, points, monkeypatch):
+    regressions = [Regression(Additive(), "y", without=scope, groups=(1,)) for scope in training.fold_scopes]
+    regressions.append(Regression(Additive(), "y", without=frozenset({0}), with_treatment=True))
+    together = Additive.fit_all(training, regressions)
+    cell_bytes = 8 * (len(Additive().basis(training.space).feature_of_term) + 2) ** 2
+    monkeypatch.setattr(moments, "ENTRIES_AT_ONCE", 10_000)
+    monkeypatch.setattr(least_squares, "MAX_PRODUCT_BYTES", 2 * cell_bytes)
+    for found, expected in zip(Additive.fit_all(training, regressions), together):
+        assert found.predict(points) == pytest.approx(expected.predict(points), abs=1e-8)
+    monkeypatch.setattr(least_squares, "MAX_PRODUCT_BYTES", cell_bytes)
+    with pytest.raises(ValueError, match="too many for least squares"):
+        Additive.fit_all(training, regressions)
+
+
 def test_one_boosted_tree_moves_a_tenth_of_the_way_from_the_mean(training, rows, points):
     label, one_tree = (rows.price > training.space.features[0].edges[9]).to_numpy(float), BoostedTrees(1, 1, 0.1)
     flag = f"IF(price > {training.space.features[0].edges[9]!r}D, 1, 0)"
