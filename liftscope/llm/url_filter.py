@@ -26,6 +26,9 @@ VERDICTS = ("allow", "block")
 HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
+# The codes of letters, digits and "-._~", which mean the same with and without a percent escape (RFC 3986).
+UNRESERVED_CODE = "(?i:2[DE]|3[0-9]|[46][1-9A-F]|[57][0-9A]|5F|7E)"
+
 
 def url_host(url: Column | str) -> Column:
     """What follows the first ``://`` up to ``/``, ``?`` or ``#``, with A-Z lower-cased; otherwise empty."""
@@ -37,6 +40,30 @@ def url_path(url: Column | str) -> Column:
     return F.regexp_extract(F.coalesce(url, F.lit("")), HOST_AND_PATH, 2)
 
 
+def normalised_url(url: Column | str) -> Column:
+    """One spelling for all URLs that reach the same host and path, so that none slips past a rule.
+
+    The host loses its user name, port and closing dots. The path loses repeated slashes and its ``.``
+    and ``..`` segments, and is at least ``/``. Backslashes count as slashes, needless percent escapes are
+    undone, and the scheme becomes ``http``. Query and fragment go. A URL without a host gives null.
+    """
+    slashed = F.translate(F.btrim(url), "\\\t\r\n", "/")
+    protected = F.regexp_replace(F.regexp_replace(slashed, f"%(?!{UNRESERVED_CODE})", "%25"), "[+]", "%2B")
+    plain = F.url_decode(protected)
+    host = F.regexp_replace(F.substring_index(url_host(plain), "@", -1), "(?<![.])[.]*+(?::[0-9]*+)?$", "")
+
+    def step(kept: Column, segment: Column) -> Column:
+        parent = F.slice(kept, 1, F.greatest(F.size(kept) - 1, F.lit(0)))
+        return F.when(segment == "..", parent).otherwise(F.array_append(kept, segment))
+
+    path = url_path(plain)
+    segments = F.filter(F.split(path, "/"), lambda segment: ~segment.isin("", "."))
+    climbed = F.aggregate(segments, F.array().cast("ARRAY<STRING>"), step)
+    resolved = F.when(F.array_contains(segments, ".."), climbed).otherwise(segments)
+    closing = F.when(path.rlike("(?:^|/[.]{0,2})$"), "")
+    return F.when(host != "", F.concat_ws("/", F.lit("http:/"), host, resolved, closing))
+
+
 def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> DataFrame:
     """Per row of ``page_id`` and ``url``: the id, ``host``, ``path``, the deciding ``rule`` and the ``verdict``.
 
@@ -46,7 +73,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
 
     Where no rule fits, ``rule`` is null and the verdict is ``default``, except that a URL without a host
     (null, empty or malformed) is blocked. Repeated rows and null ids each get their row, URLs may have
-    any length, and either table may be empty.
+    any length, and either table may be empty. They are judged as written; see :func:`normalised_url`.
     """
     if default not in VERDICTS:
         raise ValueError(f"default must be one of {VERDICTS}")

@@ -1,9 +1,9 @@
 import random
 from collections import Counter
 
-from liftscope.llm.url_filter import judge_urls
+from liftscope.llm.url_filter import judge_urls, normalised_url
 from tests.llm.texts import counted
-from tests.support import physical_plan
+from tests.support import physical_plan, values
 
 PAGES, RULES = "page_id BIGINT, url STRING", "host STRING, path STRING, verdict STRING"
 
@@ -47,3 +47,30 @@ def test_odd_urls_and_rules(table):
     judged = judge_urls(pages, table(rules, RULES), default="block")
     assert counted(judged) == Counter((row[0], *row[2:]) for row in expected)
     assert not judge_urls(table([], PAGES), table([], RULES)).collect()
+
+
+def test_no_spelling_of_a_blocked_page_passes_once_normalised(table):
+    # The user name and password are made up.
+    disguises = [
+        "https://example.com:443/en/",
+        "https://jo:p@ss@EXAMPLE.com./en/?q",
+        " http://%65xample.com/%65%6e/ ",
+        "http://example.com//de/./../../en/x/%2E%2e",
+        "http://example.com\\en\\.",
+    ]
+    pages, rules = table(list(enumerate(disguises)), PAGES), table([("example.com", "/en/", "block")], RULES)
+    judged = judge_urls(pages.withColumn("url", normalised_url("url")), rules)
+    assert counted(judged.drop("page_id")) == {("example.com", "/en/", "example.com/en/", "block"): len(disguises)}
+
+
+def test_normalising_keeps_different_pages_apart(table):
+    expected = {
+        "ftp://a.org#/x": "http://a.org/",
+        "http://a.org/É+%2F%zz%/..a/%2565": "http://a.org/É+%2F%zz%/..a/%2565",
+        "http://a.org\\@b.org/..": "http://a.org/",
+        "http://[::1]:80/x": "http://[::1]/x",
+        "http://a.org" + "/p" * 100_000: "http://a.org" + "/p" * 100_000,
+        **dict.fromkeys([None, "", "a.org/x", "http://:80/"]),
+    }
+    pages = table(list(enumerate(expected)), PAGES).withColumn("url", normalised_url("url"))
+    assert values(pages, "url", by="page_id") == list(expected.values())
