@@ -18,8 +18,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from liftscope.functions.sql import derive
+from liftscope.llm.documents import row_key
 from liftscope.operators.ordering import expand_ranges
-from liftscope.runtime import materialize, ship_with_tasks
+from liftscope.runtime import materialize, salted_join, ship_with_tasks
 
 ship_with_tasks(__name__)
 
@@ -74,6 +75,31 @@ def pack_documents(
     return packed.selectExpr(*PIECE, f"bin * {shards} + shard AS bin_id", "offset")
 
 
+def pack_tokens(
+    docs: DataFrame, capacity: int = 2048, max_per_source: int | None = 4, shard_pieces: int = 4096
+) -> DataFrame:
+    """The sequences that :func:`pack_documents` makes of documents (``doc_id``, ``ids``, ``source``, ``cluster``).
+
+    There is one row per ``bin_id`` with its unpadded token ``ids`` and its ``pieces``: the ``offset``,
+    ``length``, ``doc_id`` and ``start`` of each, from which a trainer builds its attention mask.
+
+    The input is read twice, and a document of any length is cut before its tokens are shuffled. Null or
+    empty ``ids`` add nothing. Rows with null or repeated ids are all packed, and no rows give no rows.
+    """
+    keyed = docs.select(row_key("ids").alias("key"), "ids", "source", "cluster").where("array_size(ids) > 0")
+    items = keyed.selectExpr("key AS doc_id", "array_size(ids) AS n_tokens", "source", "cluster")
+    places = pack_documents(items, capacity, max_per_source, shard_pieces)
+    places = materialize(places.selectExpr("doc_id AS key", "start", "length", "bin_id", "offset"))
+
+    starts = f"sequence(0, array_size(ids) - 1, {capacity})"
+    cuts = f"transform({starts}, at -> struct(BIGINT(at) AS start, slice(ids, at + 1, {capacity}) AS ids))"
+    tokens = keyed.selectExpr("key", f"inline({cuts})").dropDuplicates(["key", "start"])
+    placed = salted_join(places, tokens, ["key", "start"], "inner", spread_by="bin_id")
+    member = "struct(struct(offset, length, key.doc_id, start) AS piece, ids)"
+    bins = placed.groupBy("bin_id").agg(F.expr(f"sort_array(collect_list({member})) AS members"))
+    return bins.selectExpr("bin_id", "flatten(members.ids) AS ids", "members.piece AS pieces")
+
+
 def best_fit(
     lengths: Sequence[int],
     sources: Sequence[Hashable],

@@ -1,9 +1,10 @@
 import random
+from collections import Counter
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from liftscope.llm.packing import best_fit, pack_documents
+from liftscope.llm.packing import best_fit, pack_documents, pack_tokens
 from tests.llm.texts import counted
 from tests.support import frame
 
@@ -65,3 +66,18 @@ def test_odd_rows(table):
         *((doc_id, 0, 0, 0, None, None) for doc_id in (2, 3, 4)),
     }
     assert not pack_documents(docs.limit(0)).collect()
+
+
+def test_sequences_unpack_into_the_documents_even_with_null_and_repeated_ids(table):
+    generator = random.Random(0)
+    encoded = [(i % 90 or None, generator.choices(range(999), k=generator.randrange(40))) for i in range(200)]
+    encoded += [(5, [1, 2, 3])] * 100 + [(6, None), (7, []), (8, list(range(5000)))]
+    docs = table(encoded, "doc_id BIGINT, ids ARRAY<INT>")
+    docs = docs.selectExpr("*", "STRING(doc_id % 3) AS source", "doc_id AS cluster", "1 AS key", "2 AS start")
+    unpacked = Counter()
+    for _, ids, pieces in pack_tokens(docs, capacity=16, shard_pieces=300).collect():
+        assert len(ids) == sum(piece.length for piece in pieces) <= 16
+        unpacked.update((doc_id, start, *ids[offset : offset + length]) for offset, length, doc_id, start in pieces)
+    cut = ((doc_id, at, *ids[at : at + 16]) for doc_id, ids in encoded for at in range(0, len(ids or ()), 16))
+    assert unpacked == Counter(cut)
+    assert not pack_tokens(docs.limit(0)).collect()
