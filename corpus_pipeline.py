@@ -8,6 +8,10 @@ An empty input gives an empty output, and texts of any length are processed whol
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+from contextlib import suppress
+
 from pyspark.sql import DataFrame, SparkSession
 
 from liftscope.llm.packing import pack_documents
@@ -17,7 +21,8 @@ from liftscope.llm.quality_rules import filter_by_rules, learn_rules
 from liftscope.llm.queries import packing_items, sites, table
 from liftscope.llm.simhash import drop_near_duplicates
 from liftscope.runtime import scratch_path
-from liftscope.sources.outputs import Folder
+from liftscope.session import build_session
+from liftscope.sources.outputs import Folder, latest, publishing
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -58,14 +63,49 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, output: str | None = None, resume: bool = False) -> DataFrame:
     """Apply all stages to the folder's documents and return the last one's result.
 
-    Each result is written as Parquet below ``output``, by default a new folder in the cluster's shared
-    one, and read back, so that a lost executor never repeats an earlier stage.
+    Each stage publishes its ``rows`` as Parquet in a folder of its name below ``output``, by default a new
+    one in the cluster's shared folder. The next reads them back, so a lost executor never repeats an earlier
+    stage. A ``report`` beside them says where the stage's input lay and how many rows went in and came out.
+
+    With ``resume``, a stage is skipped if its latest complete result was made from the same path. An
+    interrupted run thus goes on where it stopped; the tables must not have changed since.
     """
-    folder = Folder(spark, output or scratch_path(spark, "corpus"))
-    docs = table(spark, sf_dir, "documents")
+    folders = Folder(spark, output or scratch_path(spark, "corpus"))
+    docs, origin = table(spark, sf_dir, "documents"), sf_dir
     for name, stage in STAGES:
-        docs = folder.write_table(name, stage(spark, docs, sf_dir))
+        version = _made_from(folders / name, origin) if resume else None
+        if version is None:
+            with publishing(spark, folders.path_of(name)) as version:
+                written = version.write_table("rows", stage(spark, docs, sf_dir))
+                version.write_json("report", {"input": origin, "rows_in": docs.count(), "rows_out": written.count()})
+        docs, origin = version.read_table("rows"), version.path
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("--tables", required=True, help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("--output", required=True, help="output folder; each run adds a version per stage")
+    parser.add_argument("--resume", action="store_true", help="skip the stages that an interrupted run completed")
+    given = parser.parse_args(arguments)
+    spark = build_session()
+    run(spark, given.tables, given.output, given.resume)
+    for name, _ in STAGES:
+        version = latest(spark, Folder(spark, given.output).path_of(name))
+        report = version.read_json("report")
+        print(f"{name}: {report['rows_in']:,} rows in, {report['rows_out']:,} out, at {version.path_of('rows')}")
+
+
+def _made_from(results: Folder, origin: str) -> Folder | None:
+    with suppress(FileNotFoundError):
+        version = latest(results.spark, results.path)
+        if version.read_json("report")["input"] == origin:
+            return version
+    return None
+
+
+if __name__ == "__main__":
+    main()
