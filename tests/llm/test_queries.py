@@ -8,6 +8,7 @@ import pytest
 
 import corpus_pipeline
 from liftscope.llm import queries, queries_sql
+from liftscope.sources.outputs import latest
 from tests.llm.test_pii import base_spans
 from tests.llm.test_simhash import first_reachable, plain_simhash
 from tests.llm.texts import odd_documents
@@ -80,13 +81,37 @@ def test_sequences_are_nearly_full(rows, texts):
 
 def test_every_stage_of_the_pipeline_takes_effect(spark, tables_dir, texts, tmp_path: Path):
     packed = frame(corpus_pipeline.run(spark, tables_dir, str(tmp_path)))
-    classified, ruled, unique, redacted, _ = (pd.read_parquet(tmp_path / name) for name, _ in corpus_pipeline.STAGES)
+    versions = (latest(spark, str(tmp_path / name)) for name, _ in corpus_pipeline.STAGES)
+    classified, ruled, unique, redacted, _ = (pd.read_parquet(version.path_of("rows")) for version in versions)
     assert set(texts.index) > set(classified.doc_id) > set(ruled.doc_id) > set(unique.doc_id)
     assert set(unique.doc_id) == set(redacted.doc_id) == set(packed.doc_id) and len(unique) > 0.7 * len(texts)
     assert tuple(redacted.columns) == corpus_pipeline.DOCUMENT_COLUMNS and unique.text.is_unique
     assert any(map(base_spans, unique.text)) and not any(map(base_spans, redacted.text))
 
 
+def test_an_interrupted_pipeline_goes_on_after_its_last_whole_stage(spark, tables_dir, tmp_path, monkeypatch, capsys):
+    called, failing = [], []
+
+    def stage(divisor: int) -> tuple:
+        def multiples(spark, docs, sf_dir):
+            called.append(divisor)
+            return docs.where(f"doc_id % {0 if divisor in failing else divisor} = 0 AND doc_id BETWEEN 1 AND 60")
+
+        return f"by_{divisor}", multiples
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [stage(2), stage(3), stage(5)])
+    corpus_pipeline.run(spark, tables_dir, str(tmp_path), resume=True)
+    failing.append(3)
+    with pytest.raises(Exception, match="BY_ZERO"):
+        corpus_pipeline.run(spark, tables_dir, str(tmp_path))
+    failing.clear()
+    corpus_pipeline.main(["--tables", tables_dir, "--output", str(tmp_path), "--resume"])
+    assert called == [2, 3, 5, 2, 3, 3, 5]
+    assert "by_5: 10 rows in, 2 out" in capsys.readouterr().out
+    assert sorted(frame(corpus_pipeline.run(spark, tables_dir, str(tmp_path), resume=True)).doc_id) == [30, 60]
+    assert len(called) == 7
+
+
 @pytest.mark.parametrize("n_rows", [0, 9])
 def test_every_stage_takes_odd_rows_and_none(spark, table, tables_dir, n_rows):
     docs = odd_documents(table).limit(n_rows)
