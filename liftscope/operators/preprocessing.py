@@ -25,6 +25,9 @@ CODES_SCHEMA = "feature STRING, level STRING, code INT, n_rows BIGINT"
 # How many of a large code table's levels a stream gets by broadcast.
 FREQUENT_LEVELS = 10_000
 
+# The most 64-bit words in the broadcast bitmap by which a stream tells unseen levels.
+BITMAP_WORDS = 1 << 20
+
 FillValues = Mapping[str, float | None]
 
 
@@ -156,16 +159,21 @@ class Preprocessor:
 def _with_streamed_code(rows: DataFrame, levels: DataFrame, output: str) -> DataFrame:
     """Code a stream, which cannot be stored and salted, by a large table of levels.
 
-    Missing and frequent levels are coded by a bounded broadcast, and their rows pass through the join
-    with all other levels under keys of their own.
+    Missing and frequent levels are coded by a bounded broadcast, and a bitmap of all levels' hashes rules
+    out most unseen ones. Such rows pass through the join with the other levels under keys of their own.
     """
     short = levels.where(f"octet_length(level) <= {MAX_BROADCAST_BYTES // FREQUENT_LEVELS}")
     frequent = short.orderBy(F.desc("n_rows"), "code").limit(FREQUENT_LEVELS).select("_level", "code")
     missing = levels.where("level IS NULL").selectExpr(f"'{MISSING_LABEL}'", "max(code)")
     known = materialize(frequent.union(missing).selectExpr("_level", "struct(code) AS _known"))
-    marked = rows.join(F.broadcast(known), "_level", "left")
-    spread = derive(marked, _level="IF(_known IS NULL, _level, STRING(xxhash64(to_json(struct(*)))))")
-    joined = spread.join(levels.selectExpr("_level", "code AS _other"), "_level", "left")
+    word, bit = f"pmod(shiftright(xxhash64(_level), 6), {BITMAP_WORDS})", "shiftleft(1L, INT(xxhash64(_level) & 63))"
+    bitmap = materialize(derive(levels, _word=word).groupBy("_word").agg(*named(_bits=f"bit_or({bit})")))
+
+    marked = derive(rows, _word=word).join(F.broadcast(known), "_level", "left")
+    marked = marked.join(F.broadcast(bitmap), "_word", "left")
+    may_be_rare = f"_known IS NULL AND (_bits & {bit}) != 0"
+    spread = derive(marked, _level=f"IF({may_be_rare}, _level, STRING(xxhash64(to_json(struct(*)))))")
+    joined = spread.drop("_word", "_bits").join(levels.selectExpr("_level", "code AS _other"), "_level", "left")
     return derive(joined, **{output: "coalesce(_known.code, _other)"}).drop("_level", "_known", "_other")
 
 

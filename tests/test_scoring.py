@@ -13,6 +13,7 @@ from pyspark.ml.regression import DecisionTreeRegressor
 
 from liftscope.learning.effect_learners import SLearner, TLearner, XLearner
 from liftscope.learning.spark_models import SparkModels
+from liftscope.operators import preprocessing
 from liftscope.operators.preprocessing import Preprocessor
 from liftscope.plans.bundle import Bundle, BundledModel, promote, save_bundle
 from liftscope.plans.config import AnalysisConfig
@@ -106,6 +107,20 @@ def test_a_restarted_stream_encodes_a_hot_level_from_a_large_code_table(spark, t
     assert encoded.task[encoded.level == 1].nunique() > 2
 
 
+def test_a_stream_spreads_a_hot_unseen_level_and_joins_rare_ones(spark, tmp_path, nothing_is_small, monkeypatch):
+    monkeypatch.setattr(preprocessing, "FREQUENT_LEVELS", 3)
+    known = Preprocessor.fit(spark.range(200).selectExpr("id AS row_id", "STRING(id) AS job"), ["job"])
+    requests = spark.range(4000).selectExpr("id AS row_id", "IF(id < 200, STRING(id), 'renamed') AS job")
+    requests.write.parquet(str(tmp_path / "in"))
+    encoded = known.transform(spark.readStream.schema(requests.schema).parquet(str(tmp_path / "in")), ["row_id"])
+    writer = encoded.selectExpr("*", "spark_partition_id() AS task").writeStream.trigger(availableNow=True)
+    with setting(spark, "spark.sql.adaptive.enabled", "false"):
+        writer.start(str(tmp_path / "out"), checkpointLocation=str(tmp_path / "state")).awaitTermination()
+    found = frame(spark.read.parquet(str(tmp_path / "out"))).sort_values("row_id")
+    assert found.job.tolist() == [*range(200), *[preprocessing.UNSEEN_CODE] * 3800]
+    assert found.task.value_counts().max() < len(found) / 4
+
+
 def test_another_process_scores_with_a_bundle_of_own_and_spark_models(spark, experiment, tmp_path):
     path, requests, output = (str(tmp_path / name) for name in ("mixed_v1", "requests.parquet", "scores"))
     supplied = SparkModels.of(DecisionTreeRegressor(maxDepth=2), LogisticRegression(maxIter=3))
