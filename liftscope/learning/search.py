@@ -14,6 +14,7 @@ from typing import Any
 
 from liftscope.functions.statistics import DEFAULT_SEED
 from liftscope.learning.search_space import Range
+from liftscope.runtime import is_stopping
 from liftscope.settings import Settings, require
 from liftscope.sources import storage
 from liftscope.sources.outputs import Folder
@@ -151,11 +152,16 @@ def _lags(trial: Trial, earlier: Sequence[Trial]) -> bool:
 
 
 def _evaluate(objective: Objective, wanted: Sequence[tuple[Trial, int]]) -> None:
-    """Record the results of a batch. If it fails, its trials are tried one by one to find those at fault."""
+    """Record the results of a batch. If it fails, its trials are tried one by one to find those at fault.
+
+    No trial is at fault when the application stops, so that a resumed search evaluates them again.
+    """
     trials = {trial.number: trial for trial, _ in wanted}
     try:
         results = objective([(trial.parameters, fold) for trial, fold in wanted])
     except Exception as error:
+        if is_stopping():
+            raise
         for number, trial in trials.items():
             if len(trials) > 1:
                 _evaluate(objective, [pair for pair in wanted if pair[0] is trial])

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import sys
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any, TypeVar
 
 import pyarrow as pa
-from pyspark import cloudpickle, inheritable_thread_target
+from pyspark import SparkContext, cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -131,6 +132,14 @@ def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Result]], l
         return [future.result() for future in futures]
 
 
+def is_stopping() -> bool:
+    """Whether no further job can run, because Python is exiting or Spark was started and has stopped."""
+    if not threading.main_thread().is_alive():
+        return True
+    context = SparkContext._active_spark_context
+    return context._jsc.sc().isStopped() if context else SparkContext._gateway is not None
+
+
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's code along with the tasks that use it, so executors need no installed copy."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])

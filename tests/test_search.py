@@ -1,5 +1,6 @@
 import random
 import statistics
+import threading
 
 import numpy as np
 import pytest
@@ -130,3 +131,16 @@ def test_tuning_can_use_a_sample(training):
         return tuning.trials["outcome_per_group-t_learner"][0].mean()
 
     assert 0 < abs(score(sample_fractions={"t_learner": 0.3}, max_rows=2500) - score()) < 0.02
+
+
+def test_a_stopping_application_stores_no_trial_as_failed(spark, tmp_path, monkeypatch):
+    store = TrialStore.open(Folder(spark, str(tmp_path)), "outcome")
+
+    def cut_off(wanted):
+        raise RuntimeError("no further job can run")
+
+    with monkeypatch.context() as exiting, pytest.raises(RuntimeError, match="no further job"):
+        exiting.setattr(threading.main_thread(), "is_alive", lambda: False)
+        run_search(cut_off, SPACE, SearchSettings(trials=3), store)
+    resumed = run_search(lambda wanted: [{"score": 1.0}] * len(wanted), SPACE, SearchSettings(trials=3), store)
+    assert [(trial.number, trial.state) for trial in resumed] == [(number, "complete") for number in range(3)]
