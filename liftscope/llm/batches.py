@@ -50,6 +50,12 @@ def owners(sizes: np.ndarray) -> np.ndarray:
     return np.repeat(np.arange(len(sizes)), sizes)
 
 
+def places(sizes: np.ndarray) -> np.ndarray:
+    """For each element of several adjoining items, its number within its item."""
+    bounds = bounds_of(sizes)
+    return np.arange(bounds[-1]) - bounds[:-1].repeat(sizes)
+
+
 def as_bytes(texts: pa.Array) -> list[bytes]:
     return texts.cast(pa.large_binary()).to_numpy(zero_copy_only=False).tolist()
 

@@ -64,13 +64,25 @@ class Vocabulary:
     piece_at_node: np.ndarray
 
 
+def tokenizer_file(path: str | None, default: str = DEFAULT_MODEL) -> Path:
+    """The given file, or else the ``default`` one in the folder that ``TOKENIZER_DIR`` names."""
+    return Path(path or Path(os.environ["TOKENIZER_DIR"], default))
+
+
+def require_verbatim(processor: SentencePieceProcessor) -> None:
+    """Reject a model that changes case, spacing or Unicode forms, or that puts no space before a text."""
+    probe = " A  ﬁ\t"
+    if processor.normalize(probe) != f" {probe}".replace(" ", SPACE_MARK):
+        raise ValueError("The model must add a leading space and normalise nothing")
+
+
 def load_vocabulary(path: str | None = None) -> Vocabulary:
     """Read a local ``.model`` file, by default from the folder in ``TOKENIZER_DIR``. Executors need no copy.
 
     A unigram model's scores are log probabilities. A BPE model only ranks its pieces, so they get
     probabilities by Zipf's law.
     """
-    model = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL)).read_bytes()
+    model = tokenizer_file(path).read_bytes()
     processor = SentencePieceProcessor(model_proto=model)
     spellings, byte_ids, branches, piece_at_node = [], {}, {}, {}
     for piece in range(len(processor)):
@@ -128,7 +140,7 @@ def sample_pieces(
                 yield pa.record_batch({"row": part["row"], "ids": ids})
 
     row_seed = F.xxhash64(F.lit(seed), F.col("doc_id").cast("string")).alias("seed")
-    rows = docs.select(F.struct("doc_id", *keep).alias("row"), row_seed, _with_leading_space("text").alias("text"))
+    rows = docs.select(F.struct("doc_id", *keep).alias("row"), row_seed, with_leading_space("text").alias("text"))
     schema = rows.selectExpr("row", "CAST(NULL AS ARRAY<INT>) AS ids").schema
     return rows.mapInArrow(encode, schema).select("row.*", "ids")
 
@@ -173,10 +185,10 @@ def count_pieces(text: Column | str, vocabulary: Vocabulary) -> Column:
         sizes = np.fromiter(map(remembered.get, words), np.int64)[coded.indices.to_numpy()]
         return pa.array(np.diff(bounds_of(sizes)[np.searchsorted(bounds, text_bounds)]))
 
-    return over_texts(compute, _with_leading_space(text), "BIGINT")
+    return over_texts(compute, with_leading_space(text), "BIGINT")
 
 
-def _with_leading_space(text: Column | str) -> Column:
+def with_leading_space(text: Column | str) -> Column:
     """A text's first word is spelled like any other, after a space."""
     return F.concat(F.when(F.octet_length(text) > 0, " ").otherwise(""), text)
 

@@ -6,11 +6,9 @@ import pytest
 from sentencepiece import SentencePieceProcessor
 
 from liftscope.llm.pieces import count_pieces, decode_pieces, load_vocabulary, sample_pieces
-from tests.llm.texts import odd_documents, prose
+from tests.llm.texts import AWKWARD, odd_documents, prose
 from tests.support import setting, values
 
-AWKWARD = ["", " ", "  two  spaces  ", "</s><unk><0x41>", "\0\t\r\n", "ﬁ 😀 𠜎 é é привет", "é" * 3000 + "a" * 300_000]
-
 
 @pytest.fixture(scope="module")
 def vocabulary():
