@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from liftscope.functions.sql import array
+from liftscope.llm.alignment import align_tokens, score_links
+from liftscope.llm.count_transducer import load_merge_rules
 from liftscope.llm.licenses import scan_licenses
 from liftscope.llm.packing import pack_documents
 from liftscope.llm.pieces import count_pieces, decode_pieces, load_vocabulary, sample_pieces
@@ -13,13 +15,17 @@ from liftscope.llm.pii import find_personal_data, fit_span_classifier
 from liftscope.llm.pii_labelers import KINDS
 from liftscope.llm.quality_classifier import fit_quality_classifier, score_quality
 from liftscope.llm.quality_rules import judge_by_rules, learn_rules
+from liftscope.llm.resampling import draw_documents, importance_weights
 from liftscope.llm.simhash import near_duplicate_groups
+from liftscope.llm.token_counts import count_tokens
+from liftscope.llm.tokenizer_pair import load_tokenizer_pair
 from liftscope.llm.url_filter import judge_urls
 from liftscope.runtime import local_table
 
 SCHEMAS = {
     "documents": "doc_id BIGINT, text STRING, lang STRING, source STRING, n_chars BIGINT",
     "labels": "doc_id BIGINT, quality INT, toxic INT",
+    "benchmark": "item_id BIGINT, text STRING",
     "pages": "page_id BIGINT, url STRING, html STRING",
     "conversations": "conv_id BIGINT, turn BIGINT, role STRING, text STRING",
 }
@@ -117,3 +123,23 @@ def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     judged = judge_by_rules(docs, learn_rules(docs, table(spark, data_dir, "labels")))
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     return judged.select("doc_id", *counts, "base_failed", "kept", "reason")
+
+
+def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's exact length in SentencePiece tokens, and whether it overflows a context of 4,096."""
+    return count_tokens(table(spark, data_dir, "documents"), load_merge_rules(), limit=4096)
+
+
+def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document's byte-level and SentencePiece tokens line up, and how common its links are in the corpus."""
+    aligned = align_tokens(table(spark, data_dir, "documents"), load_tokenizer_pair())
+    digested = aligned.withColumn("groups_sha256", F.expr("IF(n_groups = 0, '', sha2(groups, 256))")).drop("groups")
+    counts = ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum")
+    return score_links(digested).select("doc_id", *counts, "groups_sha256")
+
+
+def resampled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's likeness in words to the benchmark, and its rank if it is among the tenth that is drawn."""
+    docs, target = table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark")
+    drawn = draw_documents(importance_weights(docs, target, max_words=1), percent=10, min_words=20, seed=2024)
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")

@@ -1,6 +1,7 @@
 """The corpus queries and the pipeline on stored tables."""
 
 import hashlib
+from collections import Counter
 from pathlib import Path
 
 import pandas as pd
@@ -9,7 +10,9 @@ import pytest
 import corpus_pipeline
 from liftscope.llm import queries, queries_sql
 from liftscope.sources.outputs import latest
+from tests.llm.test_alignment import libraries, plain_alignment
 from tests.llm.test_pii import base_spans
+from tests.llm.test_resampling import plain_resampling
 from tests.llm.test_simhash import first_reachable, plain_simhash
 from tests.llm.texts import odd_documents
 from tests.support import about, assert_same_rows, data_dir, frame, run_sql
@@ -19,7 +22,7 @@ from tests.support import about, assert_same_rows, data_dir, frame, run_sql
 def tables_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     """The stored tables with some nulls in every column but the id, and only every other label."""
     folder = tmp_path_factory.mktemp("corpus")
-    for name in ("documents", "labels", "pages"):
+    for name in ("documents", "labels", "pages", "benchmark"):
         rows = pd.read_parquet(f"{data_dir('sf0.01')}/{name}.parquet", dtype_backend="pyarrow")
         for position in range(1, len(rows.columns)):
             rows.iloc[position::61, position] = None
@@ -79,6 +82,25 @@ def test_sequences_are_nearly_full(rows, texts):
     assert set(rows.doc_id) == set(texts.index) and rows.groupby("bin_id").length.sum().mean() > 0.99 * 2048
 
 
+@about(queries.token_counts)
+def test_token_counts_are_those_of_the_library(rows, texts):
+    counts = list(map(len, libraries()[1].encode(texts.tolist())))
+    assert rows.sort_values("doc_id").n_tokens.tolist() == counts and (rows.over_limit == (rows.n_tokens > 4096)).all()
+
+
+@about(queries.token_alignment)
+def test_alignment_digests(rows, texts):
+    for row, (*counts, groups) in zip(rows.sort_values("doc_id").values, plain_alignment(texts), strict=True):
+        assert list(row[1:]) == [*counts, groups and hashlib.sha256(groups.encode()).hexdigest()]
+
+
+@about(queries.resampled_documents)
+def test_a_tenth_is_drawn_towards_the_benchmark(tables_dir, result, texts):
+    target = pd.read_parquet(f"{tables_dir}/benchmark.parquet").text.fillna("")
+    expected = plain_resampling(list(texts.items()), target, max_words=1, percent=10, seed=2024)
+    assert Counter(tuple(row.values()) for row in result.to_pylist()) == expected
+
+
 def test_every_stage_of_the_pipeline_takes_effect(spark, tables_dir, texts, tmp_path: Path):
     packed = frame(corpus_pipeline.run(spark, tables_dir, str(tmp_path)))
     versions = (latest(spark, str(tmp_path / name)) for name, _ in corpus_pipeline.STAGES)
