@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import importlib
 import json
 import logging
 from collections.abc import Sequence
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from liftscope.operators.dictionary import build_dictionary
 from liftscope.operators.profiling import value_domains
 from liftscope.plans.analyze import analyze
-from liftscope.plans.bundle import promote
+from liftscope.plans.bundle import Bundle, promote
 from liftscope.plans.config import AnalysisConfig
 from liftscope.plans.explain import ExplainSettings, explain_bundle
 from liftscope.plans.prepare import PrepareConfig, Prepared, prepare
@@ -31,7 +32,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     given = parser.parse_args(arguments)
     logging.basicConfig(format="%(levelname)s %(message)s")
     try:
-        given.run(build_session(), given)
+        spark = build_session()
+        for plugin in given.plugin:
+            importlib.import_module(plugin).register()
+        given.run(spark, given)
     except (ValueError, FileNotFoundError, FileExistsError) as error:
         parser.exit(2, f"{parser.prog}: error: {error}\n")
 
@@ -89,7 +93,8 @@ def _analyze(spark: SparkSession, given: argparse.Namespace) -> None:
 
 
 def _retrain(spark: SparkSession, given: argparse.Namespace) -> None:
-    config, prepared = AnalysisConfig.from_dict(read_config(spark, given.config)), Prepared.load(spark, given.prepared)
+    described = read_config(spark, given.config) if given.config else Bundle.load(spark, given.like).config()
+    config, prepared = AnalysisConfig.from_dict(described), Prepared.load(spark, given.prepared)
     fit_bundle(prepared.table, config, given.bundle, prepared.preprocessor)
     print(f"Bundle: {given.bundle}")
 
@@ -103,7 +108,7 @@ def _score(spark: SparkSession, given: argparse.Namespace) -> None:
 def _explain(spark: SparkSession, given: argparse.Namespace) -> None:
     settings = ExplainSettings.from_dict(read_config(spark, given.config) if given.config else {})
     rows = scan(spark, given.input, _read_options(given))
-    explain_bundle(given.bundle, rows, given.output, given.model, settings).show(truncate=False)
+    explain_bundle(given.bundle, rows, given.output, given.model, settings, given.key).show(truncate=False)
     print(f"Explanation: {latest(spark, given.output).path}")
 
 
@@ -136,6 +141,7 @@ def _parser() -> argparse.ArgumentParser:
     def command(name: str, run: Any, purpose: str, *required: str) -> argparse.ArgumentParser:
         own = commands.add_parser(name, help=purpose, description=purpose)
         own.set_defaults(run=run)
+        own.add_argument("--plugin", nargs="+", default=(), help="modules whose register() names your own learners")
         for option in required:
             own.add_argument(f"--{option}", required=True, help=meanings[option])
         if "output" in required:
@@ -157,7 +163,10 @@ def _parser() -> argparse.ArgumentParser:
     source.add_argument("--input", nargs="+", help="feature, label and score files that line up by row_id or position")
     analysing.add_argument("--evaluation", nargs="+", help="such files of a separate evaluation set")
 
-    command("retrain", _retrain, "fit models on all rows and save a bundle", "config", "prepared", "bundle")
+    retraining = command("retrain", _retrain, "fit models on all rows and save a bundle", "prepared", "bundle")
+    settings = retraining.add_mutually_exclusive_group(required=True)
+    settings.add_argument("--config", help=meanings["config"])
+    settings.add_argument("--like", help="an earlier bundle, whose settings and estimators are used again")
     command("promote", _promote, "make a saved model the champion", "bundle", "model")
     scoring = command("score", _score, "score raw rows with a bundle", "bundle", "input", "output")
     scoring.add_argument("--model", nargs="+", default=(), help="models to use instead of the champion")
@@ -165,4 +174,5 @@ def _parser() -> argparse.ArgumentParser:
     explaining = command("explain", _explain, "explain a bundle's champion on raw rows", "bundle", "input", "output")
     explaining.add_argument("--model", help=meanings["model"])
     explaining.add_argument("--config", help=meanings["config"])
+    explaining.add_argument("--key", help="a unique column by which each row's attributions are written")
     return parser

@@ -51,7 +51,7 @@ CLASSIFIER_METRICS = ("neg_log_loss", "accuracy", "auc")
 class TuningSettings(SearchSettings):
     """A search per task, or per role or learner as well; ``metric`` evaluates the classifiers.
 
-    ``sample_fractions`` gives a learner, by kind, only a share of the rows to tune on; a shared task
+    ``sample_fractions`` gives a learner, by name, only a share of the rows to tune on; a shared task
     uses the union of its learners' samples, cut to ``max_rows``. ``store`` is a folder in which
     searches outlive the analysis and, with ``reuse``, are continued by the next one.
     """
@@ -86,12 +86,12 @@ class Tuning:
         trials: Mapping[str, Sequence[Trial]],
     ) -> Tuning:
         """Give the roles of each search its best parameters; without a complete trial they keep their settings."""
-        best: dict[str, dict[str, Parameters]] = {learner.kind: {} for learner in learners}
+        best: dict[str, dict[str, Parameters]] = {learner.name: {} for learner in learners}
         for name, members in roles.items():
             if winner := best_trial(trials[name]):
                 for learner, role in members:
-                    best[learner.kind][role] = winner.parameters
-        return cls([learner.tuned(**best[learner.kind]) for learner in learners], best, trials)
+                    best[learner.name][role] = winner.parameters
+        return cls([learner.tuned(**best[learner.name]) for learner in learners], best, trials)
 
 
 def tune_base_models(
@@ -160,7 +160,7 @@ def _held_out_estimates(
 ) -> DataFrame:
     """For each ``position`` in ``wanted``, the rows of its fold with the ``estimates`` of its model."""
     blueprints = [task.blueprint(base.tuned(tried), frozenset({fold}), training.groups) for tried, fold in wanted]
-    fitted = training.fit(blueprints)
+    fitted = training.fit(blueprints, remember=False)
     by_fold: dict[int, list[int]] = {}
     for position, (_, fold) in enumerate(wanted):
         by_fold.setdefault(fold, []).append(position)
@@ -187,7 +187,7 @@ def _share_searches(
             task,
             mixed and getattr(learner, role).kind,
             settings.per_role and role,
-            settings.per_learner and learner.kind,
+            settings.per_learner and learner.name,
         ]
         roles.setdefault("-".join(filter(None, parts)), []).append((learner, role))
     return roles
@@ -195,10 +195,10 @@ def _share_searches(
 
 def _tuning_rows(training: TrainingSet, learners: Sequence[EffectLearner], settings: TuningSettings) -> TrainingSet:
     rows = training.rows
-    if all(learner.kind in settings.sample_fractions for learner in learners):
+    if all(learner.name in settings.sample_fractions for learner in learners):
         draws = {
-            f"_in_{learner.kind}": learner_sample(
-                settings.sample_fractions[learner.kind],
+            f"_in_{learner.name}": learner_sample(
+                settings.sample_fractions[learner.name],
                 min(training.group_rows) if isinstance(learner, (TLearner, XLearner)) else None,
             )
             for learner in learners

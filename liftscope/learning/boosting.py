@@ -1,51 +1,46 @@
-"""Gradient-boosted trees whose folds, roles and trials share their passes over the rows.
+"""Gradient-boosted trees, each of which is searched on the exact residuals of all trees before it.
 
-Growing one tree after the other takes a pass per level of every tree: thousands for one model. Here
-the trees of a stage deepen together, so a stage takes a pass per level and one for the leaves. Within
-a pass, each task boosts through the stage's trees on its own random block, completing each by the
-splits and leaf values that the block suggests. That look-ahead only tells the next tree what is left to
-explain. The splits and leaf values that are kept come from the sums over all blocks.
-
-Two features may matter only together, so that neither ever wins a root. The last trees of a stage are
-therefore probes, each of which halves the rows by one feature. A probe that finds something below its
-root is repeated in the place of trees that found nothing.
+The rows are binned once and dealt into blocks of bounded size, where their running scores stay. One pass
+adds up the blocks' histograms for the next level of every model that is being fitted, so folds, roles and
+trials share their passes. Rows that make just one block have nothing to add up: then the tasks share out the
+models, and each goes through its levels without a pause. The trees are the same either way.
 """
 
 from __future__ import annotations
 
-import heapq
 import math
+import pickle
 from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 
-from liftscope.learning.predictors import NO_TURN, PROBABILITY_MARGIN, Logistic, Predictor, Stack, Trees
+from liftscope.learning.booster import Booster, Growth, RunningScores, Tree, label_moments
+from liftscope.learning.predictors import Logistic, Predictor, Stack, Trees
 from liftscope.learning.search_space import FloatRange, IntRange
-from liftscope.learning.splits import Criterion, Split
-from liftscope.learning.training import BaseLearner, Regression, TrainingSet, target_columns
-from liftscope.learning.tree_growth import (
-    Block,
-    Grove,
-    Layouts,
-    Nursery,
-    Sapling,
-    as_trees,
-    sums_by_node,
-    varied_features,
-)
-from liftscope.runtime import ship_with_tasks
+from liftscope.learning.splits import Criterion
+from liftscope.learning.training import MAX_PARTITION_ROWS, BaseLearner, Regression, TrainingSet, target_columns
+from liftscope.learning.tree_growth import Block, Nursery, varied_features
+from liftscope.operators.array_sums import Batches, KeyedArrays, collect_keyed, sum_arrays
+from liftscope.runtime import materialize, ship_with_tasks
 from liftscope.settings import require
 
 ship_with_tasks(__name__)
 
 MAX_DEPTH = 12
+ROW_SAMPLINGS = ("bernoulli", "bayesian")
+
+BLOCK_ROWS_SETTING = "spark.liftscope.maxBlockRows"
 
-# Trees share their splits only as far as this many different ones remain.
-MIN_SEARCHES = 80
+# The running scores are stored this often. In between, tasks add the few trees that were finished since.
+PASSES_PER_CHECKPOINT = 16
 
-# A leaf whose rows are nearly certain would otherwise ask for a boundless step in log odds.
-MAX_LOG_ODDS_STEP = 10.0
+# Models share passes as far as the histograms of one pass, and the scores of one block, stay within these.
+MAX_HISTOGRAM_BYTES = 32 << 20
+MAX_SCORE_BYTES = 256 << 20
 
 
 @dataclass(frozen=True)
@@ -53,13 +48,13 @@ class BoostedTrees(BaseLearner):
     """Newton boosting from the mean on squared error, or from the log odds on log loss for probabilities.
 
     A leaf is worth ``learning_rate`` times its residuals' sum, less ``l1``, over their weight plus ``l2``.
-    Below the root, a split must gain ``min_evidence`` times the variance of the noise. Of a stage's trees
-    whose root gains less, the first ``patience`` still look deeper and the others stay stumps.
+    A split must gain more than ``min_gain``. Below the root it stays only if it, or a split right below it,
+    gains ``min_evidence`` times the variance of the noise. ``level_penalty`` discounts what a choice among
+    many levels gains by chance. With those two at 0 this is textbook boosting.
 
-    With a ``stage_trees`` of 1, every tree sees the exact residuals of those before it. By default all
-    are one stage, which suits learning rates up to about 0.15; faster rates fit better in shorter stages.
-    Small steps hardly change the residuals, so in a long stage as many successive trees as step
-    ``search_rate`` together share their splits, though not their leaf values; 0 searches for every tree.
+    Each tree is offered a random ``feature_share`` of the features. Under ``bernoulli`` row sampling it sees
+    a random ``subsample`` of the rows. Under ``bayesian`` it sees all, weighted by standard exponential
+    draws to the power ``temperature``.
     """
 
     kind = "boosted_trees"
@@ -69,6 +64,9 @@ class BoostedTrees(BaseLearner):
         "max_leaves": IntRange(15, 127),
         "max_depth": IntRange(3, 8),
         "min_leaf_rows": IntRange(10, 200),
+        "subsample": FloatRange(0.5, 1.0),
+        "feature_share": FloatRange(0.3, 0.9),
+        "min_gain": FloatRange(0.0, 1.0),
         "l1": FloatRange(1e-6, 20.0, log=True),
         "l2": FloatRange(1e-6, 20.0, log=True),
     }
@@ -77,6 +75,9 @@ class BoostedTrees(BaseLearner):
         "max_leaves": IntRange(7, 63),
         "max_depth": IntRange(2, 6),
         "min_leaf_rows": IntRange(20, 500),
+        "subsample": FloatRange(0.4, 0.85),
+        "feature_share": FloatRange(0.25, 0.7),
+        "min_gain": FloatRange(0.0, 3.0),
     }
 
     trees: int = 100
@@ -84,23 +85,23 @@ class BoostedTrees(BaseLearner):
     learning_rate: float = 0.1
     min_leaf_rows: int = 20
     subsample: float = 1.0
-    feature_share: float = 0.4
+    feature_share: float = 1.0
     min_gain: float = 0.0
     max_leaves: int = 31
     l1: float = 0.0
     l2: float = 0.0
     min_evidence: float = 10.0
-    patience: int = 75
-    stage_trees: int | None = None
-    search_rate: float = 0.15
+    level_penalty: float = Criterion.level_penalty
+    row_sampling: str = "bernoulli"
+    temperature: float = 1.0
 
     def __post_init__(self) -> None:
         require(self.trees >= 1 and self.min_leaf_rows >= 1, "trees and min_leaf_rows must be positive")
-        require(self.stage_trees is None or self.stage_trees >= 1, "stage_trees must be positive")
         require(1 <= self.max_depth <= MAX_DEPTH, f"max_depth must lie between 1 and {MAX_DEPTH}")
         require(self.max_leaves >= 2, "max_leaves must be at least 2")
-        require(min(self.l1, self.l2, self.min_gain, self.min_evidence) >= 0, "Penalties must not be negative.")
-        require(min(self.patience, self.search_rate) >= 0, "patience and search_rate must not be negative")
+        penalties = (self.l1, self.l2, self.min_gain, self.min_evidence, self.level_penalty)
+        require(min(*penalties, self.temperature) >= 0, "Penalties and temperature must not be negative.")
+        require(self.row_sampling in ROW_SAMPLINGS, f"row_sampling must be one of {ROW_SAMPLINGS}")
         shares = (self.learning_rate, self.subsample, self.feature_share)
         require(
             all(0 < share <= 1 for share in shares), "learning_rate, subsample and feature_share must lie in (0, 1]"
@@ -108,201 +109,136 @@ class BoostedTrees(BaseLearner):
 
     @classmethod
     def fit_all(cls, training: TrainingSet, regressions: Sequence[Regression]) -> list[Predictor]:
+        block_rows = int(training.rows.sparkSession.conf.get(BLOCK_ROWS_SETTING, str(MAX_PARTITION_ROWS)))
         targets = target_columns(regressions)
-        nursery = Nursery.of(training, targets, len(regressions))
-        groves = {one: one.learner._grove(training, one, targets, nursery.blocks) for one in regressions}
-        means = nursery.total(list(groves.values()), BoostedGrove.label_sums)
-        for number, grove in enumerate(groves.values()):
-            grove.start_from(*means.get(number, (0.0, 0.0)))
-        while stage := [grove for one, grove in groves.items() if one.learner._begin_stage(grove)]:
-            nursery.grow(stage)
-            for grove in stage:
-                grove.repeat_fruitful_probes()
-                grove.share_out_splits()
-            for grove, sums in zip(stage, nursery.fill(stage)):
-                grove.finish_stage(sums, len(nursery.n_bins))
-        return [_predictor(grove, one, training.groups) for one, grove in groves.items()]
-
-    def _grove(self, training: TrainingSet, regression: Regression, targets: Mapping[str, int], blocks: int) -> Grove:
-        features = varied_features(training)
-        return BoostedGrove(
-            trees=[],
-            coverage=regression.coverage(training),
-            targets=[targets[target] for target in regression.targets],
-            criterion=Criterion(l1=self.l1, l2=self.l2),
-            max_depth=self.max_depth,
-            min_leaf_rows=self.min_leaf_rows,
-            features=features,
-            n_offered=max(4, math.ceil(self.feature_share * len(features))),
-            fixed=[len(training.space.names)] * regression.with_treatment,
-            seed=(training.seed,),
-            probability=regression.probability,
-            blocks=blocks,
-            learning_rate=self.learning_rate,
-            subsample=self.subsample,
-            max_leaves=self.max_leaves,
-            min_gain=self.min_gain,
-            min_evidence=self.min_evidence,
-            patience=self.patience,
+        nursery = Nursery.dealt(training, targets, len(regressions), max(1, math.ceil(training.n_rows / block_rows)))
+        # Lanes take the models in turn, so an order by size evens out their work.
+        ordered = sorted(regressions, key=lambda one: -one.learner.trees * one.coverage(training).sum())
+        boosters = [one.learner._booster(training, nursery, one, targets) for one in ordered]
+        fitted = _boost_in_tasks(nursery, boosters) if nursery.blocks == 1 else _boost(nursery, boosters, block_rows)
+        models = dict(zip(ordered, fitted))
+        return [_predictor(models[regression], regression, training) for regression in regressions]
+
+    def _booster(self, training: TrainingSet, nursery: Nursery, one: Regression, targets: Mapping[str, int]) -> Booster:
+        return Booster(
+            settings=SimpleNamespace(**vars(self)),
+            probability=one.probability,
+            coverage=one.coverage(training),
+            targets=[targets[target] for target in one.targets],
+            features=varied_features(training),
+            fixed=[len(training.space.names)] * one.with_treatment,
+            n_bins=nursery.n_bins,
+            is_categorical=nursery.is_categorical,
+            seed=training.seed,
         )
 
-    def _begin_stage(self, grove: BoostedGrove) -> bool:
-        done = sum(len(stage.roots) for stage in grove.stages)
-        grove.stage_size = min(self.stage_trees or self.trees, self.trees - done)
-        grove.sharing = max(1, min(int(self.search_rate / self.learning_rate), grove.stage_size // MIN_SEARCHES))
-        grove.trees = [Sapling()] * math.ceil(grove.stage_size / grove.sharing)
-        grove.seed = (grove.seed[0], done)
-        return bool(grove.trees)
 
+def _boost_in_tasks(nursery: Nursery, boosters: Sequence[Booster]) -> list[Trees]:
+    lanes = nursery.lanes
 
-@dataclass(eq=False)
-class BoostedGrove(Grove):
-    """The current stage of a model, which continues from a constant ``start`` and its earlier ``stages``.
+    def boost(batches: Batches) -> KeyedArrays:
+        stored = [row for batch in batches for row in batch.to_pylist()]
+        if stored:
+            block = Block.joined(row.pop("piece") for row in stored)
+            for number in range(stored[0]["lane"], len(boosters), lanes):
+                own = boosters[number].own_rows(block)
+                booster = boosters[number].started(label_moments(own))
+                scores, growth = RunningScores(booster, own), Growth(booster)
+                while growth.question:
+                    if tree := growth.answer(scores.histograms(growth.question)):
+                        scores.add(tree)
+                yield number, vars(growth.model())
 
-    While splits are sought, each tree stands for ``sharing`` successive ones of the ``stage_size``.
-    """
+    found = {number: Trees(**arrays) for number, arrays in collect_keyed(nursery.rows, boost)}
+    return [found.get(number) or Growth(booster).model() for number, booster in enumerate(boosters)]
 
-    probability: bool
-    blocks: int
-    learning_rate: float
-    subsample: float
-    max_leaves: int
-    min_gain: float
-    min_evidence: float
-    patience: int
-    stage_size: int = 0
-    sharing: int = 1
-    start: float = 0.0
-    stages: list[Trees] = field(default_factory=list)
-
-    def label_sums(self, block: Block) -> np.ndarray:
-        label, weight = block.targets
-        return np.array([(label * weight).sum(), weight.sum()])
-
-    def start_from(self, label_sum: float, weight_sum: float) -> None:
-        self.start = label_sum / (weight_sum or 1.0)
-        if self.probability:
-            chance = min(max(self.start, PROBABILITY_MARGIN), 1 - PROBABILITY_MARGIN)
-            self.start = math.log(chance / (1 - chance))
-
-    def histograms(self, block: Block, layouts: Layouts) -> Iterator[np.ndarray]:
-        return (histogram for histogram, _ in self._boost(block, layouts) if histogram is not None)
-
-    def leaf_sums(self, block: Block) -> Iterator[np.ndarray]:
-        return (sums for _, sums in self._boost(block, None))
-
-    @property
-    def step(self) -> float:
-        return 1 - (1 - self.learning_rate) ** self.sharing
-
-    @property
-    def first_probe(self) -> int:
-        can_probe = self.min_evidence > 0 and self.max_depth > 1
-        return len(self.trees) - can_probe * min(len(self.features), len(self.trees) // 4)
-
-    def offers(self, level: int) -> list[list[int]]:
-        offers, probed = Grove.offers(self, level), np.random.default_rng(self.seed).permutation(self.features).tolist()
-        for number, feature in zip(range(self.first_probe, len(offers)), probed):
-            offers[number] = [*self.features, *self.fixed] if level else [feature]
-        return offers
-
-    def best_splits(self, number: int, layout: Layout, sums: np.ndarray) -> list[Split]:
-        if number >= self.first_probe and not self.trees[number].splits:
-            return layout.halving_split(sums, self.min_leaf_rows)
-        return Grove.best_splits(self, number, layout, sums)
-
-    def level_grown(self) -> None:
-        barren = [number for number in range(self.first_probe) if self.trees[number].evidence < self.min_evidence]
-        for number in barren[self.patience :]:
-            self.trees[number] = self.trees[number]._replace(buds=())
-
-    def repeat_fruitful_probes(self) -> None:
-        """Each barren tree, from the last, becomes a copy of the probe with the most evidence left to fit."""
-        evidence = [tree.evidence for tree in self.trees]
-        left_over = (1 - self.step) ** 2
-        probes = sorted((-evidence[number] * left_over, number) for number in range(self.first_probe, len(self.trees)))
-        for barren in reversed(range(len(self.trees))):
-            if probes and evidence[barren] < self.min_evidence < -probes[0][0]:
-                _, probe = heapq.heapreplace(probes, (probes[0][0] * left_over, probes[0][1]))
-                self.trees[barren] = self.trees[probe]
-
-    def share_out_splits(self) -> None:
-        self.trees, self.sharing = [self.trees[number // self.sharing] for number in range(self.stage_size)], 1
-
-    def grown(self, tree: Sapling, splits: Sequence[Split]) -> Sapling:
-        """Keep the splits that gain enough, the best first, up to the cap on leaves."""
-        needed = self.min_evidence if tree.splits else 0.0
-        worthy = [split for split in splits if split.gain > self.min_gain and split.evidence >= needed]
-        room = self.max_leaves - 1 - len(tree.splits)
-        grown = Grove.grown(self, tree, sorted(worthy, key=lambda split: -split.gain)[:room])
-        return grown if len(worthy) < room else grown._replace(buds=())
-
-    def finish_stage(self, sums: np.ndarray, n_features: int) -> None:
-        """Give the stage's leaves their values, and its splits the gains that these leaves realise."""
-        trees = as_trees(self.trees, self._steps(sums)[:, None], n_features)
-        feature, left, _ = trees.nodes[:, inner := np.flatnonzero(trees.nodes[2] < NO_TURN)]
-        for _ in range(self.max_depth):
-            sums[:, inner] = sums[:, left] + sums[:, left + 1]
-        gains = np.zeros(n_features)
-        np.add.at(gains, feature, self.criterion.gain(sums[:, left], sums[:, inner]).clip(0))
-        self.stages.append(replace(trees, gains=gains))
-
-    def _boost(self, block: Block, layouts: Layouts | None) -> Iterator[tuple[np.ndarray | None, np.ndarray]]:
-        """Each tree's histogram, if it has buds, and its leaf sums, after the block's own fit of those before it.
-
-        While splits are sought, finished trees that found only noise are passed over.
-        """
-        local, bins, (label, weight) = self._for_one_block(), block.bins, block.targets
-        unit_weights = (weight == 1).all()
-        score = np.full(len(label), self.start) + sum(stage.total(bins)[:, 0] for stage in self.stages)
-        for number, (tree, multiplier) in enumerate(zip(self.trees, self.multipliers())):
-            if layouts and not tree.buds and tree.evidence < self.min_evidence:
-                continue
-            if self.probability:
-                chance = 1 / (1 + np.exp(np.minimum(-score, 700)))
-                gradient, curvature = label - chance, chance - chance * chance
-                if not unit_weights:
-                    gradient, curvature = weight * gradient, weight * curvature
-                # On the scale of log loss, a row's noise has the variance 1.
-                amounts = [curvature, gradient, weight]
-            else:
-                residual = label - score
-                gradient = residual if unit_weights else weight * residual
-                amounts = [None if unit_weights else weight, gradient, gradient * residual]
-            drawn = slice(None) if self.subsample == 1 else np.flatnonzero(block.places(multiplier) < self.subsample)
-            amounts = [None if amount is None else amount[drawn] for amount in amounts]
-            if layouts or not number or tree != self.trees[number - 1]:
-                leaf = tree.route(bins)
-            histogram = None
-            if tree.buds:
-                layout = layouts(number)
-                histogram = layout.histogram(bins[:, drawn], tree.slots(leaf[drawn]), len(tree.buds), amounts)
-                grown = local.grown(tree, local.best_splits(number, layout, histogram))
-                leaf = grown.route(bins, leaf) if grown.depth > tree.depth else leaf
-                tree = grown
-            sums = sums_by_node(tree, leaf[drawn], amounts)
-            yield histogram, sums
-            score += local._steps(sums).take(leaf)
-
-    def _for_one_block(self) -> BoostedGrove:
-        """The settings of a look-ahead, with the penalties and thresholds cut to a block's share of the rows."""
-        return replace(
-            self,
-            criterion=Criterion(l1=self.criterion.l1 / self.blocks, l2=self.criterion.l2 / self.blocks),
-            min_leaf_rows=math.ceil(self.min_leaf_rows / 2),
-            min_gain=self.min_gain / self.blocks,
-            min_evidence=self.min_evidence / self.blocks,
-        )
 
-    def _steps(self, sums: np.ndarray) -> np.ndarray:
-        newton = self.criterion.value(sums)
-        return self.step * (newton.clip(-MAX_LOG_ODDS_STEP, MAX_LOG_ODDS_STEP) if self.probability else newton)
+def _boost(nursery: Nursery, boosters: Sequence[Booster], block_rows: int) -> list[Trees]:
+    blocks, lanes = materialize(nursery.rows.selectExpr("lane", "-1L AS model", "piece")), nursery.lanes
+
+    def measure(batches: Batches) -> KeyedArrays:
+        stored = [row for batch in batches for row in batch.to_pylist()]
+        resumed = _resumed(stored, {number: (booster, []) for number, booster in enumerate(boosters)}, lanes)
+        return ((number, label_moments(scores.block)) for number, scores in resumed)
 
+    moments = sum_arrays(blocks, measure, nursery.blocks, n_keys=len(boosters))
+    growths = [Growth(booster.started(moments[number])) for number, booster in enumerate(boosters)]
+    by_histograms = MAX_HISTOGRAM_BYTES // max(booster.histogram_bytes for booster in boosters)
+    together = max(1, min(by_histograms, lanes * MAX_SCORE_BYTES // (8 * block_rows)))
+    for first in range(0, len(growths), together):
+        _Wave(blocks, nursery, dict(enumerate(growths[first : first + together], first))).grow()
+    return [growth.model() for growth in growths]
+
+
+class _Wave:
+    """Models that share their passes. Each partition of ``rows`` holds a block and those models' scores on it.
+
+    Executors cache the rows. One that is lost costs only reading its blocks again from the last checkpoint.
+    """
 
-def _predictor(grove: BoostedGrove, regression: Regression, groups: int) -> Predictor:
+    def __init__(self, rows: DataFrame, nursery: Nursery, growths: Mapping[int, Growth]):
+        self.rows, self.nursery, self.growths = rows, nursery, dict(growths)
+        self.unstored: dict[int, list[Tree]] = {number: [] for number in growths}
+
+    def grow(self) -> None:
+        while self.growths:
+            cached = self.rows.persist()
+            try:
+                for _ in range(PASSES_PER_CHECKPOINT):
+                    self._deepen()
+                    if not self.growths:
+                        return
+                self._store_scores()
+            finally:
+                cached.unpersist()
+
+    def _deepen(self) -> None:
+        lanes, progress = self.nursery.lanes, self._progress()
+        questions = {number: growth.question for number, growth in self.growths.items()}
+
+        def summarise(batches: Batches) -> KeyedArrays:
+            resumed = _resumed([row for batch in batches for row in batch.to_pylist()], progress, lanes)
+            return ((number, scores.histograms(questions[number])) for number, scores in resumed)
+
+        for number, sums in sum_arrays(self.rows, summarise, self.nursery.blocks, n_keys=len(questions)).items():
+            if tree := self.growths[number].answer(sums):
+                self.unstored[number].append(tree)
+        self.growths = {number: growth for number, growth in self.growths.items() if growth.question}
+
+    def _store_scores(self) -> None:
+        lanes, progress = self.nursery.lanes, self._progress()
+
+        def advance(batches: Batches) -> Batches:
+            stored = [row for batch in batches for row in batch.to_pylist()]
+            yield from (pa.RecordBatch.from_pylist([row]) for row in stored if row["model"] < 0)
+            for number, scores in _resumed(stored, progress, lanes):
+                yield pa.RecordBatch.from_pylist([stored[0] | {"model": number, "piece": pickle.dumps(scores.score)}])
+
+        self.rows = materialize(self.rows.mapInArrow(advance, self.rows.schema.toNullable()))
+        self.unstored = {number: [] for number in self.growths}
+
+    def _progress(self) -> dict[int, tuple[Booster, list[Tree]]]:
+        return {number: (growth.booster, self.unstored[number]) for number, growth in self.growths.items()}
+
+
+def _resumed(
+    stored: Sequence[dict], progress: Mapping[int, tuple[Booster, Sequence[Tree]]], lanes: int
+) -> Iterator[tuple[int, RunningScores]]:
+    """The models of a task's lane, each with its stored scores and the trees that those still lack."""
+    if stored:
+        block = Block.joined(row["piece"] for row in stored if row["model"] < 0)
+        kept = {row["model"]: row["piece"] for row in stored}
+        for number, (booster, trees) in progress.items():
+            if number % lanes == stored[0]["lane"]:
+                score = pickle.loads(kept[number]) if number in kept else None
+                scores = RunningScores(booster, booster.own_rows(block), score)
+                for tree in trees:
+                    scores.add(tree)
+                yield number, scores
+
+
+def _predictor(trees: Trees, regression: Regression, training: TrainingSet) -> Predictor:
     """The finished model, without the treatment as a feature: it has an output per group if it used it."""
-    treatment = len(grove.stages[0].gains) - 1
-    constant = as_trees([Sapling()], np.array([[grove.start]]), treatment + 1)
-    trees = Trees.joined([constant, *grove.stages])
-    parts = [trees.given_last_feature(group) for group in range(groups if regression.with_treatment else 1)]
+    treatment, groups = len(training.space.names), range(training.groups)
+    parts = [trees.given(treatment, group) for group in groups] if regression.with_treatment else [trees]
     return Logistic(parts) if regression.probability else Stack(parts)

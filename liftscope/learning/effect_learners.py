@@ -1,4 +1,4 @@
-"""The seven estimators of a row's treatment effect.
+"""The seven estimators of a row's treatment effect, and a place for a caller's own.
 
 Each names a base learner for every role it needs. All are fitted for several scopes at once: without
 each fold for out-of-fold effects, and on all rows for the final model. A cross-fitted learner uses
@@ -9,10 +9,11 @@ and a nuisance model that leaves out two folds serves both of them.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from functools import partial
 from typing import Any, ClassVar, Self
 
+from pyspark import ml
 from pyspark.sql import Column, DataFrame
 
 from liftscope.functions.effects import clip_propensity, dr_outcome
@@ -20,8 +21,11 @@ from liftscope.functions.sql import derive
 from liftscope.learning.boosting import BoostedTrees
 from liftscope.learning.forests import HonestForest
 from liftscope.learning.least_squares import Linear
+from liftscope.learning.level_scores import View, Viewed
 from liftscope.learning.nuisance import group_chances, model_per_group, outcome_chance, outcome_with_treatment
 from liftscope.learning.predictors import Blend, Contrast, Predictor, Stack
+from liftscope.learning.registry import new_estimator, register_estimator, require_plain_name
+from liftscope.learning.spark_models import SparkModel, model_input, seeded
 from liftscope.learning.training import ALL_ROWS, BaseLearner, Regression, Scope, TrainingSet
 from liftscope.runtime import concurrently
 from liftscope.settings import Settings, require
@@ -35,14 +39,32 @@ MIN_NESTED_FOLDS = 3
 EFFECT_TREES = BoostedTrees(learning_rate=0.05, min_leaf_rows=50)
 
 
+@dataclass(frozen=True)
 class EffectLearner(Settings):
-    """An estimator of effects, named by its ``kind``. Subclass it to add one."""
+    """An estimator of effects. Add one with :func:`register_learner`, or by subclassing.
+
+    Its results go by its ``name``, which is its kind unless given. ``features`` limits what it sees of the
+    analysis' features, so that several variants of one kind can compete.
+    """
 
+    presets: ClassVar[dict[str, EffectLearner]] = {}
     supports_several_arms: ClassVar[bool] = False
 
     # The tuning task behind each role. A final model is tuned separately and inherits nothing.
     tuning_tasks: ClassVar[Mapping[str, str]] = {}
 
+    name: str = field(default="", kw_only=True)
+    features: tuple[str, ...] | None = field(default=None, kw_only=True)
+
+    def __post_init__(self) -> None:
+        object.__setattr__(self, "name", self.name or self.kind)
+        require_plain_name(self.name)
+        require(self.features is None or self.features, f"{self.name} needs at least one feature.")
+
+    def restricted(self, blueprint: Predictor) -> Predictor:
+        """A blueprint whose models see only this learner's features."""
+        return blueprint.replaced(lambda one: replace(one, features=self.features) if type(one) is Regression else one)
+
     def tuned(self, **parameters: Mapping[str, Any]) -> Self:
         """This learner, with tuned parameters overriding the fixed ones of the named roles."""
         return replace(self, **{role: getattr(self, role).tuned(own) for role, own in parameters.items()})
@@ -105,7 +127,7 @@ class XLearner(EffectLearner):
         staged = training.with_outputs("_outcomes", Stack(outcomes))
         labels = [imputed_effect(f"_outcomes[{2 * i}]", f"_outcomes[{2 * i + 1}]") for i in range(len(scopes))]
         per_group = [model_per_group(self.effect, scope, 2, label) for scope, label in zip(scopes, labels)]
-        return staged.fit([Blend(parts) for parts in zip(chances, per_group)])
+        return staged.fit([self.restricted(Blend(parts)) for parts in zip(chances, per_group)])
 
 
 class CrossFittedLearner(EffectLearner):
@@ -131,7 +153,7 @@ class CrossFittedLearner(EffectLearner):
 
     def nuisance_scopes(self, training: TrainingSet, scopes: Sequence[Scope]) -> Sequence[Scope]:
         needed = MIN_NESTED_FOLDS if any(scopes) else 2
-        require(training.folds >= needed, f"{self.kind} needs at least {needed} folds here.")
+        require(training.folds >= needed, f"{self.name} needs at least {needed} folds here.")
         return list(dict.fromkeys(scope | inner for scope in scopes for inner in training.fold_scopes))
 
     def staged(
@@ -150,7 +172,7 @@ class CrossFittedLearner(EffectLearner):
     def effects(self, training: TrainingSet, scopes: Sequence[Scope], nuisances: Fitted) -> list[Predictor]:
         staged, terms = self.staged(training, scopes, nuisances)
         finals = [self.final_model({arm: terms[scope, arm] for arm in training.arms}, scope) for scope in scopes]
-        return staged.fit(finals)
+        return staged.fit(list(map(self.restricted, finals)))
 
 
 @dataclass(frozen=True)
@@ -251,9 +273,52 @@ class CausalForest(JointDML):
     final: HonestForest = HonestForest()
 
 
+@dataclass(frozen=True)
+class EstimatorLearner(EffectLearner):
+    """A registered ``pyspark.ml`` estimator that is a whole learner.
+
+    It is fitted on rows of ``row_id``, ``t``, ``y`` and the features: numbers as doubles and categories as
+    text, null where missing. Its model gets only the features. It must keep all rows and columns, and add
+    ``output``: the effect, or an array with that of each arm.
+    """
+
+    kind = "estimator"
+    supports_several_arms = True
+
+    estimator: str
+    output: str = "effect"
+
+    def __post_init__(self) -> None:
+        super().__post_init__()
+        new_estimator(self.estimator)
+
+    def nuisance(self, groups: int, without: Scope) -> Predictor:
+        return Stack([])
+
+    def effects(self, training: TrainingSet, scopes: Sequence[Scope], nuisances: Fitted) -> list[Predictor]:
+        view, labels = View(training.space.positions(self.features), ()), {name: name for name in ("row_id", "t", "y")}
+
+        def fit(scope: Scope) -> Predictor:
+            seen = training.rows.where(~training.rows["fold"].isin(*scope))
+            examples = model_input(seen, view.of(training.space), "columns", 1, labels)
+            model = ml.PipelineModel([seeded(new_estimator(self.estimator), training.seed).fit(examples)])
+            return Viewed(SparkModel(model, "columns", self.output, len(training.arms)), view)
+
+        return concurrently(training.rows.sparkSession, [partial(fit, scope) for scope in scopes])
+
+
 ALL_LEARNERS = (SLearner(), TLearner(), XLearner(), DRLearner(), NonparametricDML(), LinearDML(), CausalForest())
 
 
+def register_learner(name: str, learner: EffectLearner | ml.Estimator) -> EffectLearner:
+    """Let configurations ask by ``name`` for a configured learner, or for an estimator as :class:`EstimatorLearner`."""
+    require(name not in EffectLearner.kinds(), f"{name!r} is the name of a built-in learner.")
+    if not isinstance(learner, EffectLearner):
+        learner = EstimatorLearner(register_estimator(learner, name))
+    EffectLearner.presets[name] = replace(learner, name=name)
+    return EffectLearner.presets[name]
+
+
 @dataclass(frozen=True)
 class EffectFit:
     """A learner's fitted effect and nuisance models, by scope."""
@@ -294,11 +359,11 @@ def fit_learners(
 def fit_nuisances(training: TrainingSet, learners: Sequence[EffectLearner], scopes: Sequence[Scope]) -> list[Fitted]:
     """Each learner's fitted first stage."""
     blueprints = [
-        {scope: learner.nuisance(training.groups, scope) for scope in learner.nuisance_scopes(training, scopes)}
-        for learner in learners
+        {scope: one.restricted(one.nuisance(training.groups, scope)) for scope in one.nuisance_scopes(training, scopes)}
+        for one in learners
     ]
     for learner in learners:
-        require(training.groups == 2 or learner.supports_several_arms, f"{learner.kind} supports only one treatment.")
+        require(training.groups == 2 or learner.supports_several_arms, f"{learner.name} supports only one treatment.")
     fitted = iter(training.fit([blueprint for own in blueprints for blueprint in own.values()]))
     return [{scope: next(fitted) for scope in own} for own in blueprints]
 

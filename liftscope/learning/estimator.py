@@ -7,13 +7,13 @@ from collections.abc import Sequence
 from pyspark.ml import Estimator, Model
 from pyspark.ml.param.shared import HasOutputCol
 from pyspark.ml.util import DefaultParamsReader, DefaultParamsWriter, MLReadable, MLReader, MLWritable, MLWriter
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 
 from liftscope.functions.statistics import DEFAULT_SEED
 from liftscope.learning.effect_learners import CrossFittedLearner, EffectFit, EffectLearner, fit_learners
 from liftscope.learning.features import FeatureSpace
+from liftscope.learning.model_files import load_predictor, save_predictor
 from liftscope.learning.predictors import Predictor
-from liftscope.learning.spark_models import load_predictor, save_predictor
 from liftscope.learning.training import ALL_ROWS, Scope, TrainingSet
 from liftscope.sources.outputs import Folder
 
@@ -37,9 +37,6 @@ class EffectModel(Model, HasOutputCol, MLWritable, MLReadable):
         """The model of one of a fit's scopes."""
         return cls(fit.training.space, fit.effects[scope], len(fit.training.arms))
 
-    def effects(self, rows: DataFrame) -> Column:
-        return self.space.predict(rows, self.predictor)
-
     def _transform(self, dataset: DataFrame) -> DataFrame:
         return self.space.with_outputs(dataset, self.getOutputCol(), self.predictor)
 

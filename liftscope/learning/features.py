@@ -2,13 +2,14 @@
 
 Numbers are cut at exact quantiles of all rows, and every level of a category has its own bin. Being
 missing is a value like any other, and unseen levels share a bin, so no row is ever dropped. Only a
-column that is the same in every row is ignored.
+column that is the same in every row is ignored. The levels of a category that has very many stay on the
+cluster, and models see their scores instead (:mod:`liftscope.learning.level_scores`).
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Hashable, Mapping, Sequence
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -16,8 +17,8 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from liftscope.functions.sql import array, derive, double, over, quoted
-from liftscope.functions.values import finite_or, is_text, level_label, to_double
+from liftscope.functions.sql import array, derive, double, named, over, quoted
+from liftscope.functions.values import finite_or, is_text, level_label, level_text, to_double
 from liftscope.learning.predictors import Binner, Intervals, Levels, Passed, Points, Predictor, Stack
 from liftscope.operators.array_sums import as_lists, matrix
 from liftscope.operators.ordering import is_small_group, running_totals
@@ -29,19 +30,85 @@ from liftscope.settings import Settings, require
 DEFAULT_BINS = 32
 MAX_BINS = 1024
 
-# A model lists this many levels of a category by name. If there are more, the rarer ones are hashed
-# into as many further bins, which keeps an identifier's millions of levels on the cluster.
-DEFAULT_NAMED_LEVELS = 4096
+# A model names all levels of a category that has up to this many. Of one with more, it names only the common ones.
+DEFAULT_NAMED_LEVELS = 255
+COMMON_SHARE = 0.02
 
 
-class External(Predictor):
-    """A fitted model with one output that Spark applies itself, before the tasks combine it with others."""
+class NeedsSpark(Predictor):
+    """A fitted model that tasks cannot evaluate until Spark has added some columns to the rows."""
 
-    def add_output(self, rows: DataFrame, space: FeatureSpace, name: str) -> DataFrame:
+    # Whether the model's own output is among them, so that tasks cannot ask it about altered rows.
+    is_external = False
+
+    @classmethod
+    def prepare(cls, members: Sequence[NeedsSpark], binding: Binding) -> None:
+        """Add the columns that several models of this class share."""
+
+    def bound(self, binding: Binding) -> Predictor:
+        """Add any columns of this model's own, and return what tasks evaluate in its place."""
         raise NotImplementedError
 
     def __reduce__(self) -> tuple:
-        raise TypeError("A Spark ML model cannot be called inside a task; explain its surrogate tree instead.")
+        raise TypeError("This model is more than a column; apply it by with_outputs or transform.")
+
+
+class External(NeedsSpark):
+    """A fitted model with ``width`` outputs that Spark applies itself, before the tasks combine it with others."""
+
+    is_external = True
+    width: int
+
+    def transform(self, rows: DataFrame, space: FeatureSpace) -> DataFrame:
+        """From rows of the features and an opaque ``_row`` to rows of that and the array ``_outputs``."""
+        raise NotImplementedError
+
+    def bound(self, binding: Binding) -> Predictor:
+        return self.bound_to(binding, binding.base, range(len(binding.base.features)))
+
+    def bound_to(self, binding: Binding, space: FeatureSpace, positions: Sequence[int]) -> Predictor:
+        """:meth:`bound` for a model whose own ``space`` lies at some ``positions`` of the binding's."""
+        values = list(conformed_values(binding.rows.schema, binding.space.schema).values())
+        own = named(_row="struct(*)", **{name: values[position] for name, position in zip(space.names, positions)})
+        added = [binding.add((self, place), Feature("", "double", edges=(0.0,))) for place in range(self.width)]
+        outputs = {binding.space.names[position]: f"_outputs[{place}]" for place, position in enumerate(added)}
+        binding.rows = self.transform(binding.rows.select(*own), space).select("_row.*", *named(**outputs))
+        return Stack(list(map(Passed, added)))
+
+
+def has_external(predictor: Predictor) -> bool:
+    return any(isinstance(member, NeedsSpark) and member.is_external for member in predictor.members())
+
+
+class Binding:
+    """Some ``rows`` with the columns that a predictor needs from Spark, and the ``predictor`` that tasks then evaluate.
+
+    Its ``space`` is the ``base`` followed by those columns. ``carriers`` lists, for each base feature, the
+    positions that change with it.
+    """
+
+    def __init__(self, rows: DataFrame, base: FeatureSpace, predictor: Predictor):
+        self.rows, self.base, self.space = rows, base, base
+        self.positions: dict[Hashable, int] = {}
+        self.carriers = [[position] for position in range(len(base.features))]
+        members = [member for member in dict.fromkeys(predictor.members()) if isinstance(member, NeedsSpark)]
+        for family in dict.fromkeys(map(type, members)):
+            family.prepare([member for member in members if type(member) is family], self)
+        bound = {member: member.bound(self) for member in members}
+        self.predictor = predictor.replaced(lambda member: bound.get(member, member))
+
+    @property
+    def added(self) -> list[str]:
+        return self.space.names[len(self.base.features) :]
+
+    def add(self, key: Hashable, feature: Feature, owner: int | None = None) -> int:
+        """The position of a further feature, which gets a private name; the caller supplies its column."""
+        if key not in self.positions:
+            position = self.positions[key] = len(self.space.features)
+            self.space = FeatureSpace((*self.space.features, replace(feature, name=f"_added_{position}")))
+            if owner is not None:
+                self.carriers[owner].append(position)
+        return self.positions[key]
 
 
 @dataclass(frozen=True)
@@ -49,6 +116,7 @@ class Feature(Settings):
     """A number with its inner bin ``edges`` and its mean ``centre``, or a category.
 
     A category's ``levels`` are in order of their ``level_rows``, and rows name them by their hashed ``keys``.
+    If it ``has_many_levels``, they are only the common ones.
     """
 
     name: str
@@ -58,7 +126,7 @@ class Feature(Settings):
     levels: tuple[str, ...] | None = None
     keys: tuple[float, ...] = ()
     level_rows: tuple[int, ...] = ()
-    hashed_bins: int = 0
+    has_many_levels: bool = False
 
     @property
     def is_categorical(self) -> bool:
@@ -67,12 +135,12 @@ class Feature(Settings):
     @property
     def n_bins(self) -> int:
         if self.is_categorical:
-            return 1 + len(self.levels) + self.hashed_bins
+            return 1 + len(self.levels)
         return len(self.edges) + 2 if self.edges else 1
 
     @property
     def binner(self) -> Binner:
-        return Levels(np.array(self.keys), self.hashed_bins) if self.levels else Intervals(np.array(self.edges))
+        return Levels(np.array(self.keys)) if self.levels else Intervals(np.array(self.edges))
 
     def common_levels(self, min_rows: int) -> int:
         """How many levels can carry a coefficient: those with ``min_rows`` rows, or a fiftieth of a small table."""
@@ -105,7 +173,10 @@ class FeatureSpace(Settings):
         numeric = [name for name in names if name not in coded]
         edges, levels = concurrently(
             rows.sparkSession,
-            [lambda: _number_bins(rows, numeric, n_rows, max_bins), lambda: _level_bins(rows, coded, named_levels)],
+            [
+                lambda: _number_bins(rows, numeric, n_rows, max_bins),
+                lambda: _level_bins(rows, coded, n_rows, named_levels),
+            ],
         )
         found = edges | levels
         return cls(tuple(Feature(name, types[name].jsonValue(), **found[name]) for name in names))
@@ -138,6 +209,26 @@ class FeatureSpace(Settings):
     def narrowed(self, names: Sequence[str]) -> FeatureSpace:
         return FeatureSpace(tuple(feature for feature in self.features if feature.name in names))
 
+    def positions(self, names: Sequence[str] | None) -> tuple[int, ...]:
+        """Where those of the named features lie that the space has, whatever their case; by default all."""
+        wanted = {name.lower() for name in names or self.names}
+        found = tuple(position for position, name in enumerate(self.names) if name.lower() in wanted)
+        require(found, f"None of {names} is among the features {self.names}")
+        return found
+
+    def level_of(self, rows: DataFrame, name: str) -> str:
+        """The label of a category's level in ``rows``, after conforming it to the training type."""
+        schema = T.StructType([self.schema[name]])
+        return level_label(conformed_values(rows.schema, schema)[name], schema[name].dataType)
+
+    def plain_values(self, rows: DataFrame) -> dict[str, str]:
+        """The conformed features of ``rows``: categories as text and numbers as finite doubles, or else null."""
+        schema = self.schema
+        return {
+            field.name: level_text(value, field.dataType) if feature.is_categorical else finite_or(f"DOUBLE({value})")
+            for feature, field, value in zip(self.features, schema, conformed_values(rows.schema, schema).values())
+        }
+
     def vector(self, rows: DataFrame) -> Column:
         """The features of ``rows`` as one array of doubles, after conforming them to the training types."""
         schema = self.schema
@@ -181,22 +272,16 @@ class FeatureSpace(Settings):
         return self.apply(self.vector(rows), predict, "fold")
 
     def with_outputs(self, rows: DataFrame, name: str, predictor: Predictor | Mapping[int, Predictor]) -> DataFrame:
-        """Add the outputs of a predictor, or of one per ``fold``. Unlike a column, this serves external models too."""
+        """Add the outputs of a predictor, or of one per ``fold``. Unlike a column, this serves every model."""
         by_fold = isinstance(predictor, Mapping)
-        whole = Stack(list(predictor.values())) if by_fold else predictor
-        extra: dict[Predictor, Feature] = {}
-        for member in whole.members():
-            if isinstance(member, External) and member not in extra:
-                extra[member] = Feature(f"_external_{len(extra)}", "double", edges=(0.0,))
-                rows = member.add_output(rows, self, extra[member].name)
-        passed = {member: Passed(position) for position, member in enumerate(extra, len(self.features))}
-        whole = whole.replaced(lambda member: passed.get(member, member))
-        wider = FeatureSpace((*self.features, *extra.values()))
+        bound = Binding(rows, self, Stack(list(predictor.values())) if by_fold else predictor)
         if by_fold:
-            outputs = wider.predict_by_fold(rows, dict(zip(predictor, whole.parts)))
+            outputs = bound.space.predict_by_fold(bound.rows, dict(zip(predictor, bound.predictor.parts)))
+        elif expressions := bound.predictor.as_sql(bound.space.names):
+            outputs = F.expr(array(expressions))
         else:
-            outputs = wider.predict(rows, whole)
-        return rows.withColumn(name, outputs).drop(*(feature.name for feature in extra.values()))
+            outputs = bound.space.predict(bound.rows, bound.predictor)
+        return bound.rows.withColumn(name, outputs).drop(*bound.added)
 
 
 def _number_bins(rows: DataFrame, names: Sequence[str], n_rows: int, max_bins: int) -> dict[str, dict]:
@@ -242,7 +327,7 @@ def _edges(marks: Sequence[Row], n_rows: int, parts: int) -> tuple[float, ...]:
     return tuple(sorted(edges.union(spare[i * len(spare) // wanted] for i in range(wanted))))
 
 
-def _level_bins(rows: DataFrame, names: Sequence[str], named_levels: int) -> dict[str, dict]:
+def _level_bins(rows: DataFrame, names: Sequence[str], n_rows: int, named_levels: int) -> dict[str, dict]:
     if not names:
         return {}
     labels = array(level_label(quoted(name), rows.schema[name].dataType) for name in names)
@@ -258,10 +343,11 @@ def _level_bins(rows: DataFrame, names: Sequence[str], named_levels: int) -> dic
         found[names[position]].append(level)
 
     def described(levels: list[list]) -> dict:
-        if len(levels) < 2:
-            return {"levels": ()}
-        named = dict(zip(("levels", "keys", "level_rows"), zip(*levels[:named_levels])))
-        return named | {"hashed_bins": named_levels if len(levels) > named_levels else 0}
+        has_many_levels = len(levels) > named_levels
+        if len(levels) < 2 or has_many_levels:
+            levels = [level for level in levels if COMMON_SHARE * n_rows <= level[-1] < n_rows]
+        listed = dict(zip(("levels", "keys", "level_rows"), zip(*levels[:named_levels])))
+        return {"levels": (), "has_many_levels": has_many_levels} | listed
 
     return {name: described(levels) for name, levels in found.items()}
 

@@ -42,7 +42,7 @@ DEFAULT_FOREST_GRID = {"max_depth": (3, 5), "min_leaf_rows": (20, 100), "subsamp
 
 @dataclass(frozen=True)
 class FinalTuningSettings(SearchSettings):
-    """Which ``models`` to tune, and how strongly widely scattered effects count against a trial."""
+    """Which kinds of ``models`` to tune, and how strongly widely scattered effects count against a trial."""
 
     models: tuple[str, ...] = (NonparametricDML.kind, DRLearner.kind)
     stability_weight: float = DEFAULT_STABILITY_WEIGHT
@@ -81,7 +81,7 @@ class FinalStage:
     def __init__(self, training: TrainingSet, learner: CrossFittedLearner):
         if isinstance(learner, JointDML):
             # Settings are scored arm by arm, on each arm's own residuals against control.
-            learner = NonparametricDML(learner.outcome, learner.treatment, learner.final)
+            learner = NonparametricDML(learner.outcome, learner.treatment, learner.final, features=learner.features)
         (nuisances,) = fit_nuisances(training, [learner], [ALL_ROWS])
         staged, terms = learner.staged(training, [ALL_ROWS], nuisances)
         self.learner = learner
@@ -97,7 +97,8 @@ class FinalStage:
             for scope in training.fold_scopes[:folds]
         ]
         rows = training.rows.where(f"fold < {folds}")
-        rows = training.space.with_outputs(rows, "_effects", dict(enumerate(training.fit(blueprints))))
+        fitted = training.fit(list(map(self.learner.restricted, blueprints)), remember=False)
+        rows = training.space.with_outputs(rows, "_effects", dict(enumerate(fitted)))
         scored = materialize(rows.select("row_id", "fold", "t", "y", "_nuisance", "_effects"))
         per_arm = as_rows({"arm": str(arm), **self.terms[arm]} for arm in arms)
         own = f"slice(_effects, (arm - 1) * {len(candidates)} + 1, {len(candidates)})"
@@ -136,12 +137,12 @@ def tune_final_models(
     one_step = dataclasses.replace(settings, single_fold=True)
 
     def search(learner: CrossFittedLearner) -> list[Trial]:
-        store = TrialStore.open(searches, f"final-{learner.kind}") if searches else None
+        store = TrialStore.open(searches, f"final-{learner.name}") if searches else None
         objective = partial(FinalStage(side, learner).objective, settings)
         return run_search(objective, learner.final.final_search_space, one_step, store)
 
     found = concurrently(training.rows.sparkSession, [partial(search, learner) for learner in chosen])
-    roles = {learner.kind: [(learner, "final")] for learner in chosen}
+    roles = {learner.name: [(learner, "final")] for learner in chosen}
     return Tuning.applied(learners, roles, dict(zip(roles, found)))
 
 

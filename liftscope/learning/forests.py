@@ -78,7 +78,7 @@ class HonestForest(BaseLearner):
             # Dividing a leaf's sums by its rows gives every tree the same say.
             sums = np.hstack([filled[grove] for grove in forest])
             trees = [tree for grove in forest for tree in grove.trees]
-            return Solution([as_trees(trees, (sums[1:] / np.maximum(sums[0], 1)).T.copy(), len(training.space.names))])
+            return Solution([as_trees(trees, (sums[1:] / np.maximum(sums[0], 1)).T.copy(), sums[0])])
 
         return list(map(finished, forests))
 
@@ -94,7 +94,6 @@ class HonestForest(BaseLearner):
                 min_leaf_rows=self.min_leaf_rows,
                 features=features,
                 n_offered=max(3, math.ceil(self.feature_share * len(features))),
-                fixed=(),
                 seed=(training.seed, numbers[0]),
                 splitting=(0.0, self.subsample / 2),
                 filling=(self.subsample / 2, self.subsample),
@@ -105,9 +104,13 @@ class HonestForest(BaseLearner):
 
 @dataclass(frozen=True)
 class SingleTree(BaseLearner):
-    """One regression tree on all rows that keeps its most gainful splits, up to ``max_leaves`` leaves."""
+    """One regression tree on all rows that keeps its most gainful splits, up to ``max_leaves`` leaves.
+
+    It is meant to be read, so it tells apart only the levels that it can name.
+    """
 
     kind = "single_tree"
+    uses_level_scores = False
 
     max_leaves: int = 31
     max_depth: int = 6
@@ -131,7 +134,6 @@ class SingleTree(BaseLearner):
                 min_leaf_rows=regression.learner.min_leaf_rows,
                 features=features,
                 n_offered=len(features),
-                fixed=(),
                 seed=(training.seed,),
             )
             for regression in regressions
@@ -140,8 +142,10 @@ class SingleTree(BaseLearner):
         nursery.grow(groves)
         for grove, regression in zip(groves, regressions):
             grove.trees = [_with_best_splits(grove.trees[0], regression.learner.max_leaves - 1)]
-        means = (total / np.where(weight > 0, weight, 1) for _, weight, total in nursery.fill(groves))
-        return [as_trees(grove.trees, mean[:, None], len(training.space.names)) for grove, mean in zip(groves, means)]
+        return [
+            as_trees(grove.trees, (total / np.where(weight > 0, weight, 1))[:, None], n_rows)
+            for grove, (n_rows, weight, total) in zip(groves, nursery.fill(groves))
+        ]
 
 
 @dataclass(eq=False)
@@ -155,7 +159,9 @@ class IndependentTrees(Grove):
         for number, (tree, multiplier) in enumerate(zip(self.trees, self.multipliers())):
             if tree.buds:
                 bins, amounts = _sample(block, multiplier, *self.splitting)
-                yield layouts(number).histogram(bins, tree.slots(tree.route(bins)), len(tree.buds), amounts)
+                slot = tree.slots(tree.route(bins))
+                rows = np.flatnonzero(slot >= 0) if (slot < 0).any() else None
+                yield layouts(number).histogram(bins, slot[slot >= 0], len(tree.buds), amounts, rows)
 
     def leaf_sums(self, block: Block) -> Iterator[np.ndarray]:
         for tree, multiplier in zip(self.trees, self.multipliers()):

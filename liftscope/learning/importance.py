@@ -6,7 +6,6 @@ import dataclasses
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from liftscope.functions.sql import derive
@@ -24,9 +23,7 @@ from liftscope.settings import Settings, require
 
 Importances = Mapping[str, float]
 
-OUTCOME_TREES = BoostedTrees(
-    trees=200, max_depth=6, learning_rate=0.1, min_leaf_rows=20, max_leaves=64, feature_share=1.0, min_evidence=0.0
-)
+OUTCOME_TREES = BoostedTrees(200, max_depth=6, learning_rate=0.1, min_leaf_rows=20, max_leaves=64, min_evidence=0.0)
 
 
 class ImportanceMethod(Settings):
@@ -44,7 +41,7 @@ class OutcomeGain(ImportanceMethod):
     model: BoostedTrees = OUTCOME_TREES
 
     def measure(self, training: TrainingSet) -> Importances:
-        return _gain_shares(training, training.fit([Regression(self.model, "y")])[0])
+        return gain_shares(training, training.fit([Regression(self.model, "y")])[0])
 
 
 @dataclass(frozen=True)
@@ -86,7 +83,7 @@ class EffectGain(ImportanceMethod):
         pooled = dataclasses.replace(
             training, rows=derive(training.rows, t="least(t, 1)"), group_rows=(control, sum(treated))
         )
-        return _gain_shares(training, pooled.fit([outcome_with_treatment(self.model, ALL_ROWS)])[0])
+        return gain_shares(training, pooled.fit([outcome_with_treatment(self.model, ALL_ROWS)])[0])
 
 
 @dataclass(frozen=True)
@@ -97,7 +94,7 @@ class EffectModelGain(ImportanceMethod):
     learner: EffectLearner = DRLearner(final=HonestForest(max_depth=4))
 
     def measure(self, training: TrainingSet) -> Importances:
-        return _gain_shares(training, fit_learners(training, [self.learner])[0].final)
+        return gain_shares(training, fit_learners(training, [self.learner])[0].final)
 
 
 def effect_permutation_importance(
@@ -136,6 +133,7 @@ def ranked_features(spark: SparkSession, records: Sequence[tuple], schema: str,
     return local_table(spark, ranked, f"{schema}, importance_rank INT")
 
 
-def _gain_shares(training: TrainingSet, predictor: Predictor) -> Importances:
-    gains = np.zeros(len(training.space.features)) + predictor.split_gains()
-    return dict(zip(training.space.names, (gains / (gains.sum() or 1.0)).tolist()))
+def gain_shares(training: TrainingSet, predictor: Predictor) -> Importances:
+    """Each feature's share of a model's total split gain; all 0 if nothing splits."""
+    gains = predictor.split_gains(training.space.names)
+    return {name: gains[name] / (gains.total() or 1.0) for name in training.space.names}

@@ -3,6 +3,7 @@
 For each repeat the rows are dealt into fresh random blocks of bounded size, and each feature is
 permuted within its block. Every value is used exactly once and any row can receive any other's
 value, but one shuffle of the table serves all features and nothing is sorted globally or joined.
+A model that tasks cannot evaluate themselves scores the permuted rows as a DataFrame instead.
 """
 
 from __future__ import annotations
@@ -13,16 +14,16 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from liftscope.functions.sql import named
+from liftscope.functions.sql import derive, named
 from liftscope.functions.statistics import random_draw
-from liftscope.learning.features import FeatureSpace
+from liftscope.learning.features import Binding, FeatureSpace, has_external
+from liftscope.learning.hybrids import BLOCK_ROWS, permuted_rows
 from liftscope.learning.predictors import Points, Predictor
 from liftscope.learning.training import MAX_PARTITION_ROWS
 from liftscope.operators.array_sums import matrix
+from liftscope.operators.schema import conform
 from liftscope.runtime import task_slots
 
-BLOCK_ROWS = 8_000
-
 
 def permutation_changes(
     rows: DataFrame, n_rows: int, space: FeatureSpace, predictor: Predictor, repeats: int, seed: int, label: str = "0D"
@@ -32,6 +33,30 @@ def permutation_changes(
     The first is the Euclidean distance that the outputs move. The second is the rise in the first
     output's squared error against ``label``.
     """
+    labelled = conform(derive(rows, _label=f"CAST({label} AS DOUBLE)"), space.schema, ["row_id", "_label"])
+    measure = _by_transform if has_external(predictor) else _in_tasks
+    means = np.zeros((2, len(space.features), repeats))
+    for feature, repeat, *totals in measure(labelled, n_rows, space, predictor, repeats, seed).collect():
+        means[:, feature, repeat] = np.array(totals) / n_rows
+    return means[0], means[1]
+
+
+def _by_transform(
+    rows: DataFrame, n_rows: int, space: FeatureSpace, predictor: Predictor, repeats: int, seed: int
+) -> DataFrame:
+    permuted = permuted_rows(space.with_outputs(rows, "_before", predictor), space.names, n_rows, repeats, seed)
+    sums = named(
+        distance="sum(aggregate(zip_with(_after, _before, (a, b) -> a - b), 0D, (total, gap) -> hypot(total, gap)))",
+        error="sum(pow(_label - _after[0], 2) - pow(_label - _before[0], 2))",
+    )
+    return space.with_outputs(permuted, "_after", predictor).groupBy("_feature", "_repeat").agg(*sums)
+
+
+def _in_tasks(
+    rows: DataFrame, n_rows: int, space: FeatureSpace, predictor: Predictor, repeats: int, seed: int
+) -> DataFrame:
+    bound = Binding(rows, space, predictor)
+    rows, space, predictor, carriers = bound.rows, bound.space, bound.predictor, bound.carriers
     binners, blocks = space.binners, max(1, math.ceil(n_rows / BLOCK_ROWS))
 
     def shuffle_block(table: pa.Table) -> pa.Table:
@@ -41,14 +66,14 @@ def permutation_changes(
         truth, before = table["label"].to_numpy(), predictor.predict(points)
         generator = np.random.default_rng([seed, block])
         changes = []
-        for feature in range(len(binners)):
-            after = predictor.predict(points.with_feature(feature, points, generator.permutation(len(points))))
+        for feature, own in enumerate(carriers):
+            after = predictor.predict(points.with_features(own, points, generator.permutation(len(points))))
             distance = np.linalg.norm(after - before, axis=1).sum()
             extra_error = ((truth - after[:, 0]) ** 2 - (truth - before[:, 0]) ** 2).sum()
             changes.append({"feature": feature, "repeat": block // blocks, "distance": distance, "error": extra_error})
         return pa.Table.from_pylist(changes)
 
-    encoded = rows.select("row_id", space.vector(rows).alias("x"), *named(label=f"CAST({label} AS DOUBLE)"))
+    encoded = rows.select("row_id", space.vector(rows).alias("x"), *named(label="_label"))
     repeated = encoded.selectExpr("*", f"explode(sequence(0L, {repeats - 1}L)) AS repeat")
     draw = random_draw("shuffle", seed, "repeat, row_id")
     dealt = repeated.selectExpr(*encoded.columns, f"repeat * {blocks} + pmod({draw}, {blocks}) AS block")
@@ -56,7 +81,4 @@ def permutation_changes(
     spread = dealt.selectExpr("*", f"CAST(block % {tasks} AS INT) AS task").repartitionById(tasks, "task")
     schema = "feature BIGINT, repeat BIGINT, distance DOUBLE, error DOUBLE"
     sums = spread.groupBy("task", "block").applyInArrow(shuffle_block, schema)
-    means = np.zeros((2, len(binners), repeats))
-    for feature, repeat, *totals in sums.groupBy("feature", "repeat").sum("distance", "error").collect():
-        means[:, feature, repeat] = np.array(totals) / n_rows
-    return means[0], means[1]
+    return sums.groupBy("feature", "repeat").sum("distance", "error")

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import dataclasses
 import math
+from collections import Counter
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -40,16 +41,14 @@ class Intervals:
 
 @dataclass(frozen=True, eq=False)
 class Levels:
-    """The bins of a category: from 1 on for the known ``keys``; for others one of ``hashed_bins`` more, or 0."""
+    """The bins of a category: from 1 on for the known ``keys``, and 0 for any other level."""
 
     keys: np.ndarray
-    hashed_bins: int
 
     def __call__(self, values: np.ndarray) -> np.ndarray:
         order = self.keys.argsort()
         nearest = order.take(np.searchsorted(self.keys[order], values), mode="clip")
-        others = self.hashed_bins and 1 + len(self.keys) + np.nan_to_num(values).astype(np.intp) % self.hashed_bins
-        return np.where(self.keys[nearest] == values, nearest + 1, others)
+        return np.where(self.keys[nearest] == values, nearest + 1, 0)
 
 
 @dataclass(frozen=True, eq=False)
@@ -75,10 +74,11 @@ class Points:
     def take(self, rows: np.ndarray) -> Points:
         return Points([column[rows] for column in self.values], [column[rows] for column in self.bins])
 
-    def with_feature(self, feature: int, donors: Points, rows: np.ndarray) -> Points:
-        """The same rows, with one feature taken from the given rows of ``donors``."""
+    def with_features(self, features: Sequence[int], donors: Points, rows: np.ndarray) -> Points:
+        """The same rows, with some features taken from the given rows of ``donors``."""
         values, bins = list(self.values), list(self.bins)
-        values[feature], bins[feature] = donors.values[feature][rows], donors.bins[feature][rows]
+        for feature in features:
+            values[feature], bins[feature] = donors.values[feature][rows], donors.bins[feature][rows]
         return Points(values, bins)
 
 
@@ -103,9 +103,13 @@ class Predictor:
         """The predictor as one sum of trees, if it is one."""
         return None
 
-    def split_gains(self) -> np.ndarray | float:
-        """The gain of all tree splits per feature; 0 for a model without trees."""
-        return 0.0
+    def as_sql(self, columns: Sequence[str]) -> list[str] | None:
+        """The outputs as expressions over the features' columns, if no task is needed to compute them."""
+        return None
+
+    def split_gains(self, names: Sequence[str]) -> Counter[str]:
+        """The gain of all tree splits by the name of their feature; 0 for a model without trees."""
+        return Counter()
 
     def to_dict(self) -> dict[str, Any]:
         arrays = {field.name: getattr(self, field.name).tolist() for field in dataclasses.fields(self)}
@@ -121,6 +125,28 @@ class Passed(Predictor):
     def predict(self, points: Points) -> np.ndarray:
         return points.values[self.position][:, None]
 
+    def as_sql(self, columns: Sequence[str]) -> list[str]:
+        return [columns[self.position]]
+
+
+@dataclass(frozen=True, eq=False)
+class Narrowed(Predictor):
+    """A model that knows only the features at some ``positions``."""
+
+    inner: Predictor
+    positions: np.ndarray
+
+    @property
+    def is_additive(self) -> bool:
+        return self.inner.is_additive
+
+    def predict(self, points: Points) -> np.ndarray:
+        return self.inner.predict(Points(*([own[at] for at in self.positions] for own in (points.values, points.bins))))
+
+    def as_trees(self) -> Trees | None:
+        trees = self.inner.as_trees()
+        return trees and dataclasses.replace(trees, nodes=np.vstack([self.positions[trees.nodes[0]], trees.nodes[1:]]))
+
 
 @dataclass(frozen=True, eq=False)
 class BinTables(Predictor):
@@ -157,7 +183,8 @@ class Trees(Predictor):
 
     ``nodes`` has three lines: the feature that a node reads, its left child, and where its turns begin.
     A row goes on to the node after the left child if the turn of its bin is 1. A leaf is its own left
-    child. ``leaves`` is ``(nodes, outputs)`` and ``gains`` has one entry per feature.
+    child. ``leaves`` is ``(nodes, outputs)``. Each node has the ``gains`` of its split, and the training ``rows``
+    on which its value rests.
     """
 
     roots: np.ndarray
@@ -166,6 +193,7 @@ class Trees(Predictor):
     packed_turns: np.ndarray
     leaves: np.ndarray
     gains: np.ndarray
+    rows: np.ndarray
 
     @classmethod
     def joined(cls, parts: Sequence[Trees]) -> Trees:
@@ -174,8 +202,9 @@ class Trees(Predictor):
             roots.append(part.roots + first_node)
             nodes.append(part.nodes + [[0], [first_node], [first_turn]])
             first_node, first_turn = first_node + len(part.leaves), first_turn + 8 * len(part.packed_turns)
-        depths, turns, leaves = map(np.concatenate, zip(*((p.depths, p.packed_turns, p.leaves) for p in parts)))
-        return cls(np.concatenate(roots), depths, np.hstack(nodes), turns, leaves, sum(part.gains for part in parts))
+        arrays = zip(*((part.depths, part.packed_turns, part.leaves, part.gains, part.rows) for part in parts))
+        depths, *others = map(np.concatenate, arrays)
+        return cls(np.concatenate(roots), depths, np.hstack(nodes), *others)
 
     @property
     def turns(self) -> np.ndarray:
@@ -206,19 +235,30 @@ class Trees(Predictor):
                 waiting.append((left + 1, depth + 1, allowed | {feature: reaching & right}))
                 waiting.append((left, depth + 1, allowed | {feature: reaching & ~right}))
 
-    def given_last_feature(self, bin_no: int) -> Trees:
-        """The trees without their last feature, whose nodes send every row the way of one bin."""
+    def given(self, position: int, bin_no: int) -> Trees:
+        """The trees without one feature, whose nodes send every row the way of one bin."""
         feature, left, offset = nodes = self.nodes.copy()
-        fixed = (feature == len(self.gains) - 1) & (offset < NO_TURN)
+        fixed = (feature == position) & (offset < NO_TURN)
         left[fixed] += self.turns[offset[fixed] + bin_no]
         feature[fixed], offset[fixed] = 0, NO_TURN
-        return dataclasses.replace(self, nodes=nodes, gains=self.gains[:-1])
+        return dataclasses.replace(self, nodes=nodes, gains=self.gains * ~fixed)
+
+    def by_features(self) -> dict[tuple[int, ...], Trees]:
+        """The same sum in parts, each of the trees that read just the same features."""
+        numbers = {}
+        for number, (feature, _, offset) in enumerate(np.split(self.nodes, self.roots[1:], axis=1)):
+            numbers.setdefault(tuple(np.unique(feature[offset < NO_TURN]).tolist()), []).append(number)
+        parts = ({"roots": self.roots[own], "depths": self.depths[own]} for own in numbers.values())
+        return {read: dataclasses.replace(self, **part) for read, part in zip(numbers, parts)}
 
     def as_trees(self) -> Trees:
         return self
 
-    def split_gains(self) -> np.ndarray:
-        return self.gains
+    def split_gains(self, names: Sequence[str]) -> Counter[str]:
+        gains = Counter()
+        for name, gain in zip(names, np.bincount(self.nodes[0], self.gains).tolist()):
+            gains[name] += gain
+        return gains
 
 
 @dataclass(frozen=True, eq=False)
@@ -253,8 +293,12 @@ class Stack(Predictor):
         combined = map(self.combine, among_all)
         return Trees.joined([dataclasses.replace(part, leaves=leaves) for part, leaves in zip(parts, combined)])
 
-    def split_gains(self) -> np.ndarray | float:
-        return sum(part.split_gains() for part in self.parts)
+    def as_sql(self, columns: Sequence[str]) -> list[str] | None:
+        parts = [part.as_sql(columns) for part in self.parts] if self.is_linear else [None]
+        return None if None in parts else [output for part in parts for output in part]
+
+    def split_gains(self, names: Sequence[str]) -> Counter[str]:
+        return sum((part.split_gains(names) for part in self.parts), Counter())
 
     def to_dict(self) -> dict[str, Any]:
         return {"form": type(self).__name__, "parts": [part.to_dict() for part in self.parts]}
@@ -266,6 +310,10 @@ class Contrast(Stack):
     def combine(self, outputs: np.ndarray) -> np.ndarray:
         return outputs[:, 1:] - outputs[:, :1]
 
+    def as_sql(self, columns: Sequence[str]) -> list[str] | None:
+        outcomes = Stack.as_sql(self, columns)
+        return outcomes and [f"({outcome} - {outcomes[0]})" for outcome in outcomes[1:]]
+
 
 class Probability(Stack):
     """Estimates of a 0/1 label, held strictly between 0 and 1."""
@@ -346,13 +394,11 @@ def centred(values: np.ndarray, centre: float) -> np.ndarray:
     return np.clip(np.nan_to_num(values - centre), -1e30, 1e30)
 
 
-def descend(nodes: np.ndarray, turns: np.ndarray, bins: np.ndarray, start: np.ndarray | int, levels: int) -> np.ndarray:
-    """The node that each row of ``(features, rows)`` bins reaches from one node, or from its own, in some levels."""
-    (feature, left, offset), n_rows, node = nodes, bins.shape[1], start
-    if isinstance(start, int):
-        node = left[start] + turns[min(offset[start], len(turns) - 1) :].take(bins[feature[start]], mode="clip")
-        levels -= 1
-    for _ in range(levels):
+def descend(nodes: np.ndarray, turns: np.ndarray, bins: np.ndarray, root: int, levels: int) -> np.ndarray:
+    """The node that each row of ``(features, rows)`` bins reaches from a root in some levels."""
+    (feature, left, offset), n_rows = nodes, bins.shape[1]
+    node = left[root] + turns[min(offset[root], len(turns) - 1) :].take(bins[feature[root]], mode="clip")
+    for _ in range(levels - 1):
         cell = feature.take(node)
         cell *= n_rows
         cell += np.arange(n_rows)

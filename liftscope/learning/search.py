@@ -5,7 +5,6 @@ from __future__ import annotations
 import dataclasses
 import logging
 import math
-import random
 import statistics
 import time
 from collections.abc import Callable, Mapping, Sequence
@@ -13,7 +12,7 @@ from dataclasses import dataclass, field
 from typing import Any
 
 from liftscope.functions.statistics import DEFAULT_SEED
-from liftscope.learning.search_space import Range
+from liftscope.learning.search_space import Range, draw_parameters, drawing_order
 from liftscope.runtime import is_stopping
 from liftscope.settings import Settings, require
 from liftscope.sources import storage
@@ -24,6 +23,9 @@ logger = logging.getLogger(__name__)
 # The first trials always run to the end, to give pruning something to compare with.
 UNPRUNED_TRIALS = 6
 
+# Under a time limit, trials start in waves of at most this many, so that the limit has a say between them.
+TIMED_BATCH = 4
+
 Parameters = Mapping[str, Any]
 Measures = Mapping[str, float]
 
@@ -36,7 +38,7 @@ class SearchSettings(Settings):
     """The budget of a search. ``space`` replaces the base learner's own search space.
 
     ``single_fold`` evaluates trials on the first fold only. Once ``timeout_seconds`` have passed, no
-    new trial starts. ``batch`` trials share their passes over the rows.
+    new trial starts, and the few running ones finish. ``batch`` trials share their passes over the rows.
     """
 
     trials: int = 30
@@ -51,6 +53,8 @@ class SearchSettings(Settings):
     def __post_init__(self) -> None:
         require(self.trials >= 1 and self.batch >= 1, "trials and batch must be positive")
         require(self.folds >= 2, "A search needs at least two folds.")
+        require(self.timeout_seconds is None or self.timeout_seconds >= 0, "timeout_seconds must not be negative")
+        drawing_order(self.space or {})
 
 
 @dataclass
@@ -104,9 +108,11 @@ def run_search(
     finished = store.load() if store else []
     run = max((trial.run for trial in finished), default=0) + 1
     numbers = range(len(finished), len(finished) + settings.trials)
-    waiting = [Trial(number, run, _draw(settings.space or space, settings.seed, number)) for number in numbers]
+    waiting = [Trial(n, run, draw_parameters(settings.space or space, f"{settings.seed}/{n}")) for n in numbers]
     folds = 1 if settings.single_fold else settings.folds
-    deadline = math.inf if settings.timeout_seconds is None else time.monotonic() + settings.timeout_seconds
+    deadline, batch = math.inf, settings.batch
+    if settings.timeout_seconds is not None:
+        deadline, batch = time.monotonic() + settings.timeout_seconds, min(batch, TIMED_BATCH)
 
     def next_folds(trial: Trial) -> range:
         """The folds to evaluate now; none once the trial can be finished."""
@@ -117,7 +123,7 @@ def run_search(
 
     running: list[Trial] = []
     while running or waiting:
-        room = settings.batch - len(running)
+        room = batch - len(running)
         running, waiting = running + waiting[:room], waiting[room:]
         _evaluate(objective, [(trial, fold) for trial in running for fold in next_folds(trial)])
         already = len(finished)
@@ -137,10 +143,6 @@ def best_trial(trials: Sequence[Trial]) -> Trial | None:
     return max((trial for trial in trials if trial.state == "complete"), key=Trial.mean, default=None)
 
 
-def _draw(space: Mapping[str, Range], seed: int, number: int) -> Parameters:
-    return {name: values.draw(random.Random(f"{seed}/{number}/{name}")) for name, values in space.items()}
-
-
 def _lags(trial: Trial, earlier: Sequence[Trial]) -> bool:
     """Whether a trial's running mean is below the median complete trial, on the same folds and overall."""
     rivals = [other.fold_scores for other in earlier if other.state == "complete"]

@@ -1,10 +1,12 @@
-"""The ranges from which tuning draws parameters."""
+"""The ranges from which tuning draws parameters, some of which may exist only under certain choices."""
 
 from __future__ import annotations
 
 import math
 import random
+from collections.abc import Mapping
 from dataclasses import dataclass
+from graphlib import CycleError, TopologicalSorter
 from typing import Any
 
 from liftscope.settings import Settings, require
@@ -16,6 +18,18 @@ class Range(Settings):
     def draw(self, generator: random.Random) -> Any:
         raise NotImplementedError
 
+    def given(self, drawn: Mapping[str, Any]) -> Range | None:
+        """The range that applies after the parameters drawn so far; none if the parameter is then inactive."""
+        return self
+
+    def conditions(self) -> set[tuple[str, str]]:
+        """The other parameters on which the range depends, each with the values that it tells apart."""
+        return set()
+
+    def choices(self) -> set[str]:
+        """The values on which other ranges may depend."""
+        return set()
+
 
 @dataclass(frozen=True)
 class Choice(Range):
@@ -30,6 +44,9 @@ class Choice(Range):
     def draw(self, generator: random.Random) -> Any:
         return generator.choice(self.values)
 
+    def choices(self) -> set[str]:
+        return set(map(str, self.values))
+
 
 @dataclass(frozen=True)
 class FloatRange(Range):
@@ -65,3 +82,50 @@ class IntRange(FloatRange):
 
     def draw(self, generator: random.Random) -> int:
         return round(super().draw(generator)) if self.log or self.step else generator.randint(self.low, self.high)
+
+
+@dataclass(frozen=True)
+class Conditional(Range):
+    """A range for each of some values, written as text, of the choice ``on``. Under any other it is inactive.
+
+    That choice may be conditional itself, and so may the ``ranges``, which makes the space a tree.
+    """
+
+    kind = "conditional"
+    on: str
+    ranges: Mapping[str, Range]
+
+    def __post_init__(self) -> None:
+        require(self.ranges, "A conditional range needs at least one case.")
+
+    def given(self, drawn: Mapping[str, Any]) -> Range | None:
+        chosen = self.ranges.get(str(drawn[self.on])) if self.on in drawn else None
+        return chosen and chosen.given(drawn)
+
+    def conditions(self) -> set[tuple[str, str]]:
+        return {(self.on, value) for value in self.ranges}.union(*(one.conditions() for one in self.ranges.values()))
+
+    def choices(self) -> set[str]:
+        return set().union(*(one.choices() for one in self.ranges.values()))
+
+
+def drawing_order(space: Mapping[str, Range]) -> list[str]:
+    """The parameters, each after the choices on which it depends. Conditions that can never hold are rejected."""
+    for name, values in space.items():
+        for on, value in sorted(values.conditions(), key=str):
+            require(on in space, f"{name} depends on {on}, which is not searched.")
+            require(value in space[on].choices(), f"{name} depends on {on} being {value!r}, which is not a choice.")
+    parents = {name: sorted({on for on, _ in values.conditions()}) for name, values in space.items()}
+    try:
+        return list(TopologicalSorter(parents).static_order())
+    except CycleError as error:
+        raise ValueError(f"These parameters depend on each other in a circle: {error.args[1]}") from None
+
+
+def draw_parameters(space: Mapping[str, Range], seed: str) -> dict[str, Any]:
+    """A value for each active parameter. Each has a generator of its own, so their order does not matter."""
+    drawn = {}
+    for name in drawing_order(space):
+        if active := space[name].given(drawn):
+            drawn[name] = active.draw(random.Random(f"{seed}/{name}"))
+    return drawn

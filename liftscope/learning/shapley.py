@@ -4,29 +4,46 @@ An absent feature takes its value from a background row. For an additive model,
 trees (Lundberg et al. 2020), that gives exact Shapley values in closed form. For other models each
 background row is paired with one random order of the features (Štrumbelj and Kononenko 2014). Either
 way the contributions add up to the effect minus the mean effect of the background. With several
-arms, the largest effect is explained.
+arms, the largest effect is explained. A model that tasks cannot evaluate themselves, such as one of
+Spark ML, is asked about hybrid rows instead (:mod:`liftscope.learning.hybrids`).
 """
 
 from __future__ import annotations
 
+import operator
+import statistics
 from collections.abc import Sequence
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from liftscope.functions.sql import array, derive, double, named, text
 from liftscope.functions.statistics import DEFAULT_SEED, random_draw
 from liftscope.learning.estimator import EffectModel
+from liftscope.learning.features import Binding, FeatureSpace, has_external
+from liftscope.learning.hybrids import feature_orders, hybrid_attributions
 from liftscope.learning.importance import ranked_features
 from liftscope.learning.predictors import Largest, Points, Predictor, Trees
 from liftscope.operators.array_sums import matrix
-from liftscope.runtime import ship_with_tasks, task_slots
+from liftscope.operators.schema import conform, conformed_values
+from liftscope.runtime import local_table, ship_with_tasks, task_slots
 
 ship_with_tasks(__name__)
 
 BACKGROUND_ROWS = 200
 
+# For each feature, the positions of the points that change with it.
+Carriers = Sequence[Sequence[int]]
+
+
+def draw_background(rows: DataFrame, space: FeatureSpace, n_rows: int, seed: int) -> DataFrame:
+    """The ``row_id`` and conformed features of at most ``n_rows`` random rows, held in memory."""
+    conformed = conform(rows, space.schema, ["row_id"])
+    drawn = conformed.orderBy(F.expr(random_draw("background", seed))).limit(n_rows)
+    return rows.sparkSession.createDataFrame(drawn.toArrow(), conformed.schema)
+
 
 def shapley_values(
     model: EffectModel,
@@ -34,32 +51,22 @@ def shapley_values(
     background_from: DataFrame,
     background_rows: int = BACKGROUND_ROWS,
     seed: int = DEFAULT_SEED,
+    exact: bool = False,
 ) -> DataFrame:
     """Add each row's ``effect``, the ``base_value`` and ``attributions``, a map from feature to contribution.
 
-    The background is drawn at random from ``background_from``, by its ``row_id``.
+    The background is drawn at random from ``background_from``, by its ``row_id``; without rows it is one
+    of missing values. With ``exact``, a model without a closed form is tried on every set of features.
     """
-    space = model.space
-    predictor = model.predictor if model.arms == 1 else Largest([model.predictor])
-    drawn = background_from.select(space.vector(background_from), *named(draw=random_draw("background", seed)))
-    vectors = drawn.orderBy("draw").limit(background_rows).toArrow().column(0).combine_chunks()
-    encoded = matrix(vectors, len(space.features)) if len(vectors) else np.full((1, len(space.features)), np.nan)
-    background = Points.from_matrix(encoded, space.binners)
-
-    if predictor.is_additive:
-        attribute = partial(_exact_attributions, predictor, background)
-    else:
-        if trees := predictor.as_trees():
-            attribute = partial(_tree_attributions, trees, space.n_bins, background)
-        else:
-            attribute = partial(_sampled_attributions, predictor, background, seed)
-        # Thousands of leaves or model calls per row are worth spreading even a small input over all cores.
-        if rows.rdd.getNumPartitions() < task_slots(rows.sparkSession):
-            rows = rows.repartition(task_slots(rows.sparkSession))
+    space, background = model.space, draw_background(background_from, model.space, background_rows, seed).drop("row_id")
+    if background.isEmpty():
+        background = local_table(rows.sparkSession, [[]], space.schema.toDDL())
+    explained = None if has_external(model.predictor) else _explain_in_tasks(model, rows, background, seed, exact)
+    parts, base_value = explained or _explain_by_hybrids(model, rows, background, seed, exact)
     return derive(
-        rows.withColumn("_parts", space.apply(space.vector(rows), attribute)),
+        parts,
         effect="_parts[0]",
-        base_value=double(predictor.predict(background).mean()),
+        base_value=double(base_value),
         attributions=f"map_from_arrays({array(map(text, space.names))}, slice(_parts, 2, {len(space.names)}))",
     ).drop("_parts")
 
@@ -79,28 +86,68 @@ def attribution_importance(explained: DataFrame, features: list[str]) -> DataFra
     return ranked_features(explained.sparkSession, records, sizes.schema.toDDL(), [record[2] for record in records])
 
 
-def _exact_attributions(predictor: Predictor, background: Points, points: Points) -> np.ndarray:
+def _explain_by_hybrids(
+    model: EffectModel, rows: DataFrame, background: DataFrame, seed: int, exact: bool
+) -> tuple[DataFrame, float]:
+    space, score = model.space, partial(model.space.with_outputs, predictor=model.predictor)
+    conformed = rows.select(*named(_given="struct(*)", **conformed_values(rows.schema, space.schema)))
+    parts = hybrid_attributions(score, conformed, space.names, background.toArrow(), exact, seed)
+    effects = score(background, "_effects").selectExpr("array_max(_effects)").collect()
+    return parts.select("_given.*", "_parts"), statistics.fmean(effect for (effect,) in effects)
+
+
+def _explain_in_tasks(
+    model: EffectModel, rows: DataFrame, background: DataFrame, seed: int, exact: bool
+) -> tuple[DataFrame, float] | None:
+    """The rows with their ``_parts``, and the base value; nothing if exact values are wanted and have no closed form."""
+    bound = Binding(background, model.space, model.predictor if model.arms == 1 else Largest([model.predictor]))
+    space, predictor = bound.space, bound.predictor
+    vectors = matrix(bound.rows.select(space.vector(bound.rows)).toArrow()[0].combine_chunks(), len(space.features))
+    donors = Points.from_matrix(vectors[np.lexsort(vectors.T)], space.binners)
+    if predictor.is_additive:
+        attribute = partial(_additive_attributions, predictor, bound.carriers, donors)
+    elif trees := predictor.as_trees():
+        attribute = partial(_tree_attributions, trees, space.n_bins, bound.carriers, donors)
+    elif exact:
+        return None
+    else:
+        orders = feature_orders(len(bound.carriers), len(donors), seed)
+        attribute = partial(_sampled_attributions, predictor, bound.carriers, donors, orders)
+    # Thousands of leaves or model calls per row are worth spreading even a small input over all cores.
+    if not predictor.is_additive and rows.rdd.getNumPartitions() < task_slots(rows.sparkSession):
+        rows = rows.repartition(task_slots(rows.sparkSession))
+    rows = Binding(rows, model.space, model.predictor).rows
+    parts = rows.withColumn("_parts", space.apply(space.vector(rows), attribute))
+    return parts.drop(*bound.added), predictor.predict(donors).mean()
+
+
+def _additive_attributions(predictor: Predictor, carriers: Carriers, background: Points, points: Points) -> np.ndarray:
     """In an additive model a feature's term, measured from any fixed row, does not depend on the other features."""
 
     def terms(rows: Points) -> tuple[np.ndarray, np.ndarray]:
         effect, anchor = predictor.predict(rows), np.zeros(len(rows), dtype=np.intp)
-        moved = [predictor.predict(rows.with_feature(f, background, anchor)) for f in range(len(rows.values))]
+        moved = [predictor.predict(rows.with_features(own, background, anchor)) for own in carriers]
         return effect, effect - np.hstack(moved)
 
     effect, own = terms(points)
     return np.hstack([effect, own - terms(background)[1].mean(axis=0)])
 
 
-def _tree_attributions(trees: Trees, n_bins: Sequence[int], background: Points, points: Points) -> np.ndarray:
+def _tree_attributions(
+    trees: Trees, n_bins: Sequence[int], carriers: Carriers, background: Points, points: Points
+) -> np.ndarray:
     """A leaf's credit to its features depends only on which of their conditions a row and a background row meet."""
-    totals = np.zeros((len(points.values), len(points)))
+    totals = np.zeros((len(carriers), len(points)))
+    owners = {position: feature for feature, own in enumerate(carriers) for position in own}
     for node, _, allowed in trees.paths(n_bins):
-        if allowed:
+        if features := list(dict.fromkeys(owners[position] for position in allowed)):
+            every = (1 << len(features)) - 1
+            met = {at: every - (~bins << features.index(owners[at])) for at, bins in allowed.items()}
             own, others = (
-                sum((bins << place).take(rows.bins[feature]) for place, (feature, bins) in enumerate(allowed.items()))
+                reduce(np.bitwise_and, (masks.take(rows.bins[position]) for position, masks in met.items()))
                 for rows in (points, background)
             )
-            for feature, credit in zip(allowed, _leaf_credits(len(allowed), others)):
+            for feature, credit in zip(features, _leaf_credits(len(features), others)):
                 totals[feature] += (trees.leaves[node, 0] * credit).take(own)
     return np.hstack([trees.predict(points), totals.T])
 
@@ -122,19 +169,33 @@ def _leaf_credits(n_conditions: int, background: np.ndarray) -> np.ndarray:
     return (met * gained - (1 - met) * lost).T
 
 
-def _sampled_attributions(predictor: Predictor, background: Points, seed: int, points: Points) -> np.ndarray:
+def _sampled_attributions(
+    predictor: Predictor, carriers: Carriers, background: Points, orders: np.ndarray, points: Points
+) -> np.ndarray:
     """Turn each row into each background row, feature by feature, and credit every step's change."""
-    generator = np.random.default_rng(seed)
+    predictor = predictor.replaced(lambda member: _Remembering(trees) if (trees := member.as_trees()) else member)
     effect = predictor.predict(points)
-    totals = np.zeros((len(points), len(points.values)))
-    order = np.arange(len(points.values))
-    for donor in range(len(background)):
-        # Following an order by its reverse cancels most of the sampling noise.
-        order = order[::-1] if donor % 2 else generator.permutation(order)
+    totals = np.zeros((len(points), len(carriers)))
+    for donor, order in enumerate(orders):
         hybrid, before, donors = points, effect, np.full(len(points), donor)
         for feature in order:
-            hybrid = hybrid.with_feature(feature, background, donors)
+            hybrid = hybrid.with_features(carriers[feature], background, donors)
             after = predictor.predict(hybrid)
             totals[:, feature] += (before - after)[:, 0]
             before = after
     return np.hstack([effect, totals / len(background)])
+
+
+class _Remembering(Predictor):
+    """A sum of trees that evaluates again only those whose features have changed since the last call."""
+
+    def __init__(self, trees: Trees):
+        self.parts = trees.by_features()
+        self.inputs, self.outputs = {}, {}
+
+    def predict(self, points: Points) -> np.ndarray:
+        for features, part in self.parts.items():
+            inputs = [points.bins[feature] for feature in features]
+            if features not in self.inputs or any(map(operator.is_not, inputs, self.inputs[features])):
+                self.inputs[features], self.outputs[features] = inputs, part.predict(points)
+        return sum(self.outputs.values())

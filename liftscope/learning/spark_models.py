@@ -1,44 +1,48 @@
-"""Any regressor and probabilistic classifier of ``pyspark.ml`` as a base learner.
+"""Any estimator of ``pyspark.ml`` as a base learner: a stock one, a pipeline, or a class of the caller's own.
 
-They see numbers unbinned, with the training mean for a missing or infinite value, and a flag for each
-common level of a category. Every fold and role is a fit of its own; the fits run side by side.
+Every fold and role is a fit of its own, with all stages fitted on just its rows; the fits run side by side.
+A fitted model must keep the rows and columns that it is given, as Spark's transformers do.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field, replace
-from functools import cache, partial
+from functools import partial
 from typing import Any, Self
 
 import numpy as np
 from pyspark import ml
+from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.linalg import VectorUDT
+from pyspark.ml.param import Params
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from liftscope.functions.sql import array, double
+from liftscope.functions.sql import array, double, named, quoted, text
+from liftscope.functions.values import finite_or
 from liftscope.learning.features import External, FeatureSpace
-from liftscope.learning.least_squares import MIN_ROWS_FOR_A_FREE_TERM
-from liftscope.learning.predictors import BinTables, Predictor, Stack, predictor_from_dict
+from liftscope.learning.predictors import BinTables, Predictor, Stack
+from liftscope.learning.registry import estimator_class, new_estimator, register_estimator
 from liftscope.learning.training import BaseLearner, Regression, TrainingSet, target_columns
 from liftscope.operators.sampling import group_sizes
 from liftscope.runtime import concurrently, materialize
 from liftscope.settings import require
-from liftscope.sources.outputs import Folder
 
-COLUMNS = {
-    "featuresCol": "_ml_features",
-    "labelCol": "_ml_label",
-    "predictionCol": "_ml_prediction",
-    "rawPredictionCol": "_ml_raw",
-    "probabilityCol": "_ml_probability",
-}
+INPUTS = ("vector", "columns")
 
 
 @dataclass(frozen=True)
 class SparkModels(BaseLearner):
-    """A ``regressor`` for regressions and a ``classifier`` for probabilities, by class name and parameters."""
+    """A ``regressor`` for regressions and a ``classifier`` for probabilities, by stock or registered name.
+
+    With the ``inputs`` as a ``vector``, they get one sparse column ``features``: the numbers unbinned, with
+    the training mean where one is missing, and a flag per level. As ``columns`` they get every feature under
+    its own name, numbers as doubles and categories as text, null where missing, and ``t`` in a role that
+    sees the treatment. Parameters go to a pipeline's last stage, which also names the label and output columns.
+    """
 
     kind = "spark_ml"
 
@@ -46,27 +50,23 @@ class SparkModels(BaseLearner):
     classifier: str = "LogisticRegression"
     regressor_params: Mapping[str, Any] = field(default_factory=dict, hash=False)
     classifier_params: Mapping[str, Any] = field(default_factory=dict, hash=False)
+    inputs: str = "vector"
 
     def __post_init__(self) -> None:
-        for name, module, family in (
-            (self.regressor, ml.regression, ml.regression.Regressor),
-            (self.classifier, ml.classification, ml.classification.ProbabilisticClassifier),
-        ):
-            found = getattr(module, name, None)
-            require(isinstance(found, type) and issubclass(found, family), f"Unknown {family.__name__}: {name}")
+        require(self.inputs in INPUTS, f"inputs must be one of {INPUTS}")
+        estimator_class(self.regressor, probability=False)
+        estimator_class(self.classifier, probability=True)
 
     @classmethod
-    def of(cls, regressor: ml.Predictor, classifier: ml.Predictor) -> SparkModels:
-        """The base learner for two configured estimators."""
-        estimators = (regressor, classifier)
-        chosen = ({p.name: one.getOrDefault(p) for p in one.params if one.isSet(p)} for one in estimators)
-        return cls(*(type(one).__name__ for one in estimators), *chosen)
+    def of(cls, regressor: ml.Estimator, classifier: ml.Estimator | None = None, inputs: str = "vector") -> SparkModels:
+        """The base learner for configured estimators, which are registered on the way."""
+        return cls(*map(register_estimator, filter(None, [regressor, classifier])), inputs=inputs)
 
     def tuned(self, parameters: Mapping[str, Any]) -> Self:
         """Tuned parameters go to whichever of the two estimators has them."""
         regressor, classifier = (
-            {name: value for name, value in parameters.items() if hasattr(self._class(probability), name)}
-            for probability in (False, True)
+            {name: value for name, value in parameters.items() if last_stage(estimator).hasParam(name)}
+            for estimator in (new_estimator(self.regressor), new_estimator(self.classifier, probability=True))
         )
         unknown = parameters.keys() - regressor.keys() - classifier.keys()
         require(not unknown, f"Unknown parameters of {self.regressor} and {self.classifier}: {sorted(unknown)}")
@@ -78,83 +78,121 @@ class SparkModels(BaseLearner):
 
     @classmethod
     def fit_all(cls, training: TrainingSet, regressions: Sequence[Regression]) -> list[Predictor]:
-        targets = target_columns(regressions)
-        encoded = materialize(training.encoded(targets).withColumnRenamed("x", "_ml_x"))
-        sizes = group_sizes(encoded, ["fold", "t"])
+        targets, space = target_columns(regressions), training.space
+        values = named(_targets=array(f"CAST({target} AS DOUBLE)" for target in targets))
+        stored = materialize(training.rows.select(*map(quoted, space.names), "fold", "t", *values))
+        sizes = group_sizes(stored, ["fold", "t"])
 
         def fit_one(regression: Regression) -> Predictor:
-            coverage = regression.coverage(training)
+            learner, coverage = regression.learner, regression.coverage(training)
             groups = range(training.groups) if regression.with_treatment else [None]
             if not any(coverage[cell] for cell in sizes):
                 return BinTables(np.zeros(len(groups)), np.zeros(0))
-            seen = encoded.where(f"fold * {training.groups} + t IN ({', '.join(map(str, np.flatnonzero(coverage)))})")
-            examples = seen.select(
-                _inputs(training.space, "t", len(groups)),
-                F.col("targets")[targets[regression.label]].alias(COLUMNS["labelCol"]),
-                F.col("targets")[targets[regression.weight]].alias("_ml_weight"),
-            )
-            model = ml.PipelineModel([regression.learner._estimator(regression, training.seed).fit(examples)])
-            return Stack([SparkModel(model, group, len(groups)) for group in groups])
-
-        return concurrently(encoded.sparkSession, [partial(fit_one, regression) for regression in regressions])
-
-    def _class(self, probability: bool) -> type[ml.Predictor]:
-        return getattr(ml.classification, self.classifier) if probability else getattr(ml.regression, self.regressor)
-
-    def _estimator(self, regression: Regression, seed: int) -> ml.Predictor:
-        family = self._class(regression.probability)
-        params = {"seed": seed} if hasattr(family, "seed") else {}
-        params |= self.classifier_params if regression.probability else self.regressor_params
-        params |= {name: column for name, column in COLUMNS.items() if hasattr(family, name)}
+            estimator = learner._estimator(regression, training.seed)
+            answers = {column_of(estimator, "label"): f"_targets[{targets[regression.label]}]"}
+            answers["_weight"] = f"_targets[{targets[regression.weight]}]"
+            seen = stored.where(regression.condition(training))
+            model = ml.PipelineModel([estimator.fit(model_input(seen, space, learner.inputs, len(groups), answers))])
+            output = column_of(estimator, "probability" if regression.probability else "prediction")
+            return Stack([SparkModel(model, learner.inputs, output, 1, group, len(groups)) for group in groups])
+
+        return concurrently(stored.sparkSession, [partial(fit_one, regression) for regression in regressions])
+
+    def _estimator(self, regression: Regression, seed: int) -> ml.Estimator:
+        name = self.classifier if regression.probability else self.regressor
+        params = dict(self.classifier_params if regression.probability else self.regressor_params)
+        estimator = seeded(new_estimator(name, regression.probability), seed)
+        last = last_stage(estimator)
         if regression.weight != Regression.weight:
-            require(hasattr(family, "weightCol"), f"This role needs row weights, which {family.__name__} cannot take.")
-            params["weightCol"] = "_ml_weight"
-        return family(**params)
+            require(last.hasParam("weightCol"), f"This role needs row weights, which {name} cannot take.")
+            params["weightCol"] = "_weight"
+        if self.inputs == "vector" and estimator.hasParam("featuresCol"):
+            params["featuresCol"] = "features"
+        for param, value in params.items():
+            require(last.hasParam(param), f"Unknown parameter of {name}: {param}")
+            last.set(last.getParam(param), value)
+        return estimator
 
 
 @dataclass(frozen=True, eq=False)
 class SparkModel(External):
-    """A fitted model's prediction, or its chance of the label 1; under one ``group`` if it saw the treatment."""
+    """A fitted model's ``output`` column; under one ``group`` if it saw the treatment.
 
-    model: ml.PipelineModel
-    group: int | None
-    groups: int
+    The column is a number, an array of ``width`` numbers, or a vector of class probabilities, of which
+    that of the label 1 counts. A missing or infinite output counts as 0.
+    """
 
-    def add_output(self, rows: DataFrame, space: FeatureSpace, name: str) -> DataFrame:
-        encoded = rows.withColumn("_ml_x", space.vector(rows))
-        scored = self.model.transform(encoded.select("*", _inputs(space, str(self.group), self.groups)))
-        output = F.col(COLUMNS["predictionCol"])
-        if COLUMNS["probabilityCol"] in scored.columns:
-            output = F.coalesce(F.get(vector_to_array(COLUMNS["probabilityCol"]), 1), F.lit(0.0))
-        return scored.withColumn(name, output).drop("_ml_x", *COLUMNS.values())
+    model: ml.PipelineModel
+    inputs: str
+    output: str
+    width: int = 1
+    group: int | None = None
+    groups: int = 1
+
+    def transform(self, rows: DataFrame, space: FeatureSpace) -> DataFrame:
+        given = model_input(rows.withColumn("t", F.lit(self.group)), space, self.inputs, self.groups, {"_row": "_row"})
+        scored = self.model.transform(given)
+        require(self.output in scored.columns, f"The model {self.model.stages[0].uid} adds no column {self.output!r}.")
+        kind, output = scored.schema[self.output].dataType, F.col(quoted(self.output))
+        if isinstance(kind, VectorUDT):
+            output = F.slice(vector_to_array(output), 2, 1)
+        elif not isinstance(kind, T.ArrayType):
+            require(self.width == 1, f"{self.output!r} must be an array of {self.width} numbers.")
+            output = F.array(output)
+        outputs = (finite_or(f"DOUBLE(get(_outputs, {place}))", "0D") for place in range(self.width))
+        return scored.select("_row", output.alias("_outputs")).select("_row", *named(_outputs=array(outputs)))
 
     def to_dict(self) -> dict[str, Any]:
-        return {"form": type(self).__name__, "model": self.model.uid, "group": self.group, "groups": self.groups}
-
-
-def save_predictor(predictor: Predictor, folder: Folder) -> dict[str, Any]:
-    """A predictor as a document; the Spark ML models that it names are saved in ``folder``."""
-    models = {member.model.uid: member.model for member in predictor.members() if isinstance(member, SparkModel)}
-    for name, model in models.items():
-        model.save(folder.path_of(name))
-    return predictor.to_dict()
-
+        return {"form": "SparkModel", **vars(self), "model": self.model.uid}
 
-def load_predictor(document: dict[str, Any], folder: Folder) -> Predictor:
-    """The inverse of :func:`save_predictor`."""
-    load = cache(lambda name: ml.PipelineModel.load(folder.path_of(name)))
-    return predictor_from_dict(document, lambda part: SparkModel(load(part["model"]), part["group"], part["groups"]))
 
+def model_input(rows: DataFrame, space: FeatureSpace, inputs: str, groups: int, others: Mapping[str, str]) -> DataFrame:
+    """What an estimator or its model is given: the ``others``, the features, and ``t`` if there are several groups."""
+    values = space.plain_values(rows)
+    if inputs == "columns":
+        clashing = set(map(str.lower, values)) & set(map(str.lower, others))
+        require(not clashing, f"The estimator needs the names of these features for itself: {sorted(clashing)}")
+        return rows.select(*named(**others, **values), *["t"] * (groups > 1))
 
-def _inputs(space: FeatureSpace, t: str, groups: int) -> Column:
-    """The vector that the models see. Constants and each category's first level are left to the intercept."""
-    terms = []
+    numbers, flags, present = [], [], []
     for position, feature in enumerate(space.features):
-        value = f"_ml_x[{position}]"
-        common = feature.keys[1 : feature.common_levels(MIN_ROWS_FOR_A_FREE_TERM)]
-        terms += (f"DOUBLE({value} = {double(key)})" for key in common)
-        is_constant_once_filled = np.allclose(feature.edges, feature.centre, rtol=1e-14, atol=0)
-        if not is_constant_once_filled:
-            terms.append(f"coalesce({value}, {double(feature.centre)})")
-    terms += (f"DOUBLE({t} = {arm})" for arm in range(1, groups))
-    return array_to_vector(F.expr(array(terms or ["0D"]))).alias(COLUMNS["featuresCol"])
+        # Constants, and the first of a complete list of levels, are left to the intercept.
+        if feature.is_categorical:
+            flags += (f"{position}:{level}" for level in feature.levels[0 if feature.has_many_levels else 1 :])
+            present.append(f"{text(f'{position}:')} || {space.level_of(rows, feature.name)}")
+        elif not np.allclose(feature.edges, feature.centre, rtol=1e-14, atol=0):
+            numbers.append(f"coalesce({values[feature.name]}, {double(feature.centre)})")
+    numbers += (f"DOUBLE(t = {arm})" for arm in range(1, groups))
+    dense = array_to_vector(F.expr(array(numbers or ["0D"])))
+    sized = {"ml_attr": {"num_attrs": len(numbers) or 1}}
+    if not flags:
+        return rows.select(*named(**others), dense.alias("features", metadata=sized))
+    parts = rows.select(*named(**others, _levels=array(present)), dense.alias("_numbers", metadata=sized))
+    flagged = CountVectorizerModel.from_vocabulary(flags, "_levels", "_flags").transform(parts)
+    assembled = VectorAssembler(inputCols=["_numbers"] * bool(numbers) + ["_flags"], outputCol="features")
+    return assembled.transform(flagged).drop("_levels", "_numbers", "_flags")
+
+
+def stages_of(estimator: Params) -> Iterator[Params]:
+    """An estimator itself, or all stages of a pipeline and of the pipelines in it."""
+    if isinstance(estimator, ml.Pipeline):
+        return (inner for stage in estimator.getStages() for inner in stages_of(stage))
+    return iter([estimator])
+
+
+def last_stage(estimator: ml.Estimator) -> Params:
+    return list(stages_of(estimator))[-1]
+
+
+def column_of(estimator: ml.Estimator, role: str) -> str:
+    """The column that an estimator names for its ``label``, ``prediction`` or ``probability``; by default that word."""
+    last = last_stage(estimator)
+    return last.getOrDefault(f"{role}Col") if last.hasParam(f"{role}Col") else role
+
+
+def seeded(estimator: ml.Estimator, seed: int) -> ml.Estimator:
+    """Give a seed to every stage that takes one and has none; Spark's default differs from process to process."""
+    for stage in stages_of(estimator):
+        if stage.hasParam("seed") and not stage.isSet("seed"):
+            stage.set(stage.getParam("seed"), seed)
+    return estimator

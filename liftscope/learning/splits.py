@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import accumulate, combinations_with_replacement
@@ -14,22 +13,29 @@ from liftscope.runtime import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# With fewer rows in a node, a level cannot be told from the others there.
-MIN_LEVEL_ROWS = 10
+# In the order of a category's levels, one with this many rows counts half of its distance from the node's value.
+PRIOR_ROWS = 10
 
 # Keeps the sums of an empty cell from being divided by zero.
 TINY = 1e-9
 
 
 class Split(NamedTuple):
-    """A node sends right the bins whose byte in ``turns`` is 1. ``evidence`` is the gain in units of the noise."""
+    """A node sends right the bins whose byte in ``turns`` is 1, which leaves the sums of its two ``sides``.
+
+    ``evidence`` is the gain in units of the noise, less what a choice among levels gains by chance.
+    """
 
     node: int
     feature: int
     turns: bytes
     gain: float
     evidence: float
-    rows: tuple[float, float]
+    sides: tuple[list[float], list[float]]
+
+    @property
+    def rows(self) -> tuple[float, float]:
+        return self.sides[0][0], self.sides[1][0]
 
 
 @dataclass(frozen=True)
@@ -37,11 +43,15 @@ class Criterion:
     """Least squares of a label on some ``factors``; a single factor of 1 gives the weighted mean.
 
     A cell's sums are its row count, the products of all pairs of factors, and each factor times the label.
+
+    Sorting ``n`` levels of pure noise and cutting them in the middle gains ``2n / pi`` times its variance.
+    A cut with ``a`` and ``b`` levels on its sides is therefore charged ``level_penalty * sqrt(a * b)`` times it.
     """
 
     factors: int = 1
     l1: float = 0.0
     l2: float = 0.0
+    level_penalty: float = 1.5
 
     def moments(self, sums: np.ndarray) -> np.ndarray:
         moments = sums[-self.factors :]
@@ -67,6 +77,19 @@ class Criterion:
         """One factor's coefficient; for several, a number by which cells can be ordered."""
         return self.moments(sums).sum(axis=0) / (sums[1] + (self.l2 + TINY))
 
+    def noise(self, whole: np.ndarray, squares: np.ndarray) -> np.ndarray:
+        """What a random split of a node gains on average, from its sums and its sum of squared labels."""
+        return np.maximum(squares - self.explained(whole), 1e-12 * squares) / np.maximum(whole[0], 1)
+
+
+@dataclass(frozen=True)
+class Newton(Criterion):
+    """The sums are those of a loss's curvatures and gradients, and the squares those of the gradients."""
+
+    def noise(self, whole: np.ndarray, squares: np.ndarray) -> np.ndarray:
+        n_rows, curvature, gradient = whole
+        return np.maximum(squares - gradient * gradient / np.maximum(n_rows, 1), 1e-12 * squares) / (curvature + TINY)
+
 
 @dataclass(frozen=True)
 class GroupDifference(Criterion):
@@ -95,84 +118,88 @@ class Layout:
         self.size = self.starts[-1] + 1
 
     def histogram(
-        self, bins: np.ndarray, slot: np.ndarray, n_slots: int, amounts: Sequence[np.ndarray | None]
+        self,
+        bins: np.ndarray,
+        slot: np.ndarray | None,
+        n_slots: int,
+        amounts: Sequence[np.ndarray | None],
+        rows: np.ndarray | None = None,
     ) -> np.ndarray:
-        """The ``(sums, slots, cells)`` of the rows with a slot that is not negative.
+        """The ``(sums, slots, cells)`` of some ``rows`` or of all, each in its ``slot`` if there are several.
 
-        ``amounts`` are the criterion's sums after the count, with ``None`` for ones, and then the squared labels.
+        ``amounts`` are the criterion's sums after the count, with ``None`` for ones, and then the squares.
         """
-        bins = [bins[feature] for feature in self.numbers + self.categories]
-        if (slot < 0).any():
-            rows = np.flatnonzero(slot >= 0)
-            bins, slot = [column.take(rows) for column in bins], slot.take(rows)
-            amounts = [None if amount is None else amount.take(rows) for amount in amounts]
+        if rows is not None:
+            amounts = [None if amount is None else amount[rows] for amount in amounts]
         sums = np.zeros((len(amounts), n_slots, self.size))
-        first_cells = {width: slot * width for width in set(self.widths)}
-        for column, start, width in zip(bins, self.starts, self.widths):
-            cells = first_cells[width] + column
+        first_cells = {} if slot is None else {width: slot * width for width in set(self.widths)}
+        for feature, start, width in zip(self.numbers + self.categories, self.starts, self.widths):
+            cells = (bins[feature] if rows is None else bins[feature].take(rows)).astype(np.intp)
+            if first_cells:
+                cells += first_cells[width]
             counts = np.bincount(cells, None, n_slots * width)
             for line, amount in enumerate([None, *amounts[:-1]]):
                 added = counts if amount is None else np.bincount(cells, amount, n_slots * width)
                 sums[line, :, start : start + width] = added.reshape(n_slots, width)
-        sums[0, :, -1] = np.bincount(slot, amounts[-1], n_slots)
+        sums[0, :, -1] = amounts[-1].sum() if slot is None else np.bincount(slot, amounts[-1], n_slots)
         return sums
 
+    def totals(self, sums: np.ndarray) -> np.ndarray:
+        """The ``(sums, slots, 1)`` of whole nodes."""
+        return sums[:, :, : self.widths[0]].sum(axis=-1, keepdims=True)
+
     def best_splits(self, sums: np.ndarray, nodes: Sequence[int], criterion: Criterion, min_rows: float) -> list[Split]:
         """The most gainful split of each node that has one with ``min_rows`` on both sides.
 
-        A number is cut along its bins, with missing values on either side. A category is cut along its
-        levels ordered by value; those that do not stand out from the noise stay together, or many levels
-        would win by chance alone. Missing values and levels that the node lacks follow the majority.
+        A number is cut along its bins, with missing values on either side. A category is cut along all its
+        levels, ordered by value, so that small ones count together. Missing values and levels that the
+        node lacks follow the majority.
         """
-        whole = sums[:, :, : self.widths[0]].sum(axis=-1, keepdims=True)
-        n_rows, squares = whole[0], sums[0, :, -1:]
-        noise = np.maximum(squares - criterion.explained(whole), 1e-12 * squares) / np.maximum(n_rows, 1)
+        whole, slots = self.totals(sums), np.arange(len(nodes))[:, None]
+        noise, value = criterion.noise(whole, np.abs(sums[0, :, -1:])) + 1e-200, criterion.value(whole)
         shape = (*sums.shape[:2], len(self.numbers), self.number_bins)
         along = sums[:, :, : self.starts[len(self.numbers)]].reshape(shape).cumsum(axis=-1)
-        lefts = [side.reshape(*shape[:2], shape[2] * shape[3]) for side in (along, along - along[..., :1])]
-        orders = []
+        lefts = [side.reshape(*shape[:2], shape[2] * shape[3]) for side in (along - along[..., :1], along)]
+        orders, choices = [], [np.zeros((len(nodes), 2 * shape[2] * shape[3]))]
         for index, feature in enumerate(self.categories, len(self.numbers)):
             levels = sums[:, :, self.starts[index] : self.starts[index + 1]]
-            by_chance = noise * (2 * math.log(self.widths[index]))
-            stand_out = (criterion.gain(levels, whole) > by_chance) & (levels[0] >= MIN_LEVEL_ROWS)
-            if stand_out.any():
-                lean = np.where(stand_out, criterion.value(levels) - criterion.value(whole), 0)
-                order, slots = lean.argsort(axis=-1, kind="stable"), np.arange(len(nodes))[:, None]
-                left, lean = levels[:, slots, order].cumsum(axis=-1), lean[slots, order]
-                left[:, :, :-1] *= lean[:, 1:] != lean[:, :-1]
-                lefts.append(left)
-                orders.append((feature, order))
-        if not self.numbers and not orders:
-            return []
+            lean = (criterion.value(levels) - value) * (levels[0] / (levels[0] + PRIOR_ROWS))
+            orders.append((feature, order := lean.argsort(axis=-1, kind="stable")))
+            levels = levels[:, slots, order]
+            taken = (levels[0] > 0).cumsum(axis=-1)
+            lefts.append(levels.cumsum(axis=-1))
+            choices.append(taken * (taken[:, -1:] - taken))
 
         left = np.concatenate(lefts, axis=-1)
-        gains = criterion.gain(left, whole) * (np.minimum(left[0], n_rows - left[0]) >= min_rows)
-        splits = []
-        for slot, best in enumerate(gains.argmax(axis=-1).tolist()):
-            gain = gains.item(slot, best)
-            if gain > 1e-9 * noise.item(slot) + 1e-11 * squares.item(slot):
-                rows = left.item(0, slot, best), n_rows.item(slot) - left.item(0, slot, best)
+        gains = criterion.gain(left, whole) * (np.minimum(left[0], whole[0] - left[0]) >= min_rows)
+        merits = gains - criterion.level_penalty * noise * np.sqrt(np.concatenate(choices, axis=-1))
+        rounding, splits = 1e-9 * noise + 1e-11 * criterion.explained(whole), []
+        for slot, best in enumerate(merits.argmax(axis=-1).tolist()):
+            if (merit := merits.item(slot, best)) > rounding.item(slot):
+                sides = left[:, slot, best].tolist(), (whole[:, slot, 0] - left[:, slot, best]).tolist()
                 feature, turns = self._cut(best, slot, orders)
                 unordered = turns[:1] if feature in self.numbers else turns
                 start = self.starts[(self.numbers + self.categories).index(feature)]
-                unordered[sums[0, slot, start : start + len(unordered)] == 0] = rows[1] > rows[0]
-                splits.append(Split(nodes[slot], feature, turns.tobytes(), gain, gain / noise.item(slot), rows))
+                unordered[sums[0, slot, start : start + len(unordered)] == 0] = sides[1][0] > sides[0][0]
+                evidence = merit / noise.item(slot)
+                splits.append(Split(nodes[slot], feature, turns.tobytes(), gains.item(slot, best), evidence, sides))
         return splits
 
-    def halving_split(self, sums: np.ndarray, min_rows: float) -> list[Split]:
-        """The root's most even split along the bins of the only feature on offer, whatever it gains."""
-        below = sums[0, 0, :-1].cumsum()
-        last_left = int(np.abs(2 * below - below[-1]).argmin())
-        turns, rows = np.arange(len(below)) > last_left, (below.item(last_left), below.item(-1) - below.item(last_left))
-        (feature,) = self.numbers + self.categories
-        return [Split(0, feature, turns.tobytes(), TINY, 0.0, rows)] if min(rows) >= min_rows else []
+    def halving_split(self, sums: np.ndarray, feature: int, criterion: Criterion) -> Split:
+        """The root's most even split along one feature's bins, whatever it gains."""
+        index = (self.numbers + self.categories).index(feature)
+        below = sums[:, 0, self.starts[index] : self.starts[index + 1]].cumsum(axis=-1)
+        last_left = np.abs(2 * below[0] - below[0, -1]).argmin()
+        left, whole, turns = below[:, last_left], below[:, -1], np.arange(below.shape[1]) > last_left
+        sides = left.tolist(), (whole - left).tolist()
+        return Split(0, feature, turns.tobytes(), float(criterion.gain(left, whole)), 0.0, sides)
 
     def _cut(self, candidate: int, slot: int, orders: Sequence[tuple[int, np.ndarray]]) -> tuple[int, np.ndarray]:
-        """The feature and turns of a candidate: numbers with missing values left, then right, then categories."""
+        """The feature and turns of a candidate: numbers with missing values right, then left, then categories."""
         if candidate < 2 * len(self.numbers) * self.number_bins:
             ordering, last_left = divmod(candidate, self.number_bins)
             turns = np.arange(self.number_bins) > last_left
-            turns[0] = ordering >= len(self.numbers)
+            turns[0] = ordering < len(self.numbers)
             return self.numbers[ordering % len(self.numbers)], turns
         candidate -= 2 * len(self.numbers) * self.number_bins
         for feature, order in orders:

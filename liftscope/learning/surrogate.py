@@ -104,7 +104,6 @@ def _condition(feature: Feature, bins: set[int]) -> str:
     """A set of a feature's bins in words. Bin 0 is "missing" for a number and "any other level" for a category."""
     if feature.is_categorical:
         names = [one if one == MISSING_LABEL else json.dumps(one[1:], ensure_ascii=False) for one in feature.levels]
-        names += (f"rare levels of hash {remainder}" for remainder in range(feature.hashed_bins))
         listed = (name for number, name in enumerate(names, 1) if (number in bins) != (0 in bins))
         return f"{feature.name} {'not in' if 0 in bins else 'in'} ({', '.join(listed)})"
     valued = sorted(bins - {0})

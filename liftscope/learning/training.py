@@ -13,6 +13,7 @@ import math
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial
+from itertools import chain
 from typing import Any, ClassVar, Self
 
 import numpy as np
@@ -22,6 +23,7 @@ from liftscope.functions.labels import has_labels
 from liftscope.functions.sql import array, named
 from liftscope.functions.statistics import DEFAULT_SEED, random_draw
 from liftscope.learning.features import DEFAULT_BINS, DEFAULT_NAMED_LEVELS, FeatureSpace
+from liftscope.learning.level_scores import ScoredLevels, Subject, Viewed
 from liftscope.learning.predictors import Predictor
 from liftscope.learning.search_space import Range
 from liftscope.operators.sampling import LABEL_STRATA, deal_folds, group_sizes
@@ -52,6 +54,9 @@ class BaseLearner(Settings):
     # Whether the family can fit a regression that has factors.
     supports_factors: ClassVar[bool] = False
 
+    # Whether its models see a category of very many levels through their scores.
+    uses_level_scores: ClassVar[bool] = True
+
     @classmethod
     def fit_all(cls, training: TrainingSet, regressions: Sequence[Regression]) -> list[Predictor]:
         """Fit regressions whose learners all belong to this family."""
@@ -70,6 +75,7 @@ class Regression(Predictor):
     outside the folds ``without``. With ``with_treatment``, ``t`` is a feature too and the model has
     one output per group. ``probability`` says that the label is 0 or 1. With ``factors``, the model has
     one output for each, and the label is fitted by the sum of the factors times their outputs.
+    ``features`` limits what it sees of the training set's.
     """
 
     learner: BaseLearner
@@ -80,6 +86,7 @@ class Regression(Predictor):
     with_treatment: bool = False
     probability: bool = False
     factors: tuple[str, ...] = ()
+    features: tuple[str, ...] | None = None
 
     def __post_init__(self) -> None:
         require(not self.factors or self.learner.supports_factors, f"{self.learner.kind} cannot fit arms jointly.")
@@ -93,6 +100,22 @@ class Regression(Predictor):
         folds = [fold not in self.without for fold in range(training.folds)]
         return np.outer(folds, [self.groups is None or group in self.groups for group in range(training.groups)])
 
+    def condition(self, training: TrainingSet) -> str:
+        """The same as a test of a training row."""
+        cells = ", ".join(map(str, np.flatnonzero(self.coverage(training))))
+        return f"fold * {training.groups} + t IN ({cells or -1})"
+
+    def subjects(self, training: TrainingSet) -> tuple[Subject, ...]:
+        """The level scores that it needs: of each category with many levels, one per output."""
+        features = [training.space.features[position] for position in training.space.positions(self.features)]
+        flags = [f"IF(t = {group}, 1D, 0D)" for group in range(training.groups) if self.with_treatment]
+        return tuple(
+            Subject(feature.name, self.label, self.weight, factor, self.condition(training))
+            for feature in features
+            if feature.has_many_levels and self.learner.uses_level_scores
+            for factor in self.factors or flags or ["1D"]
+        )
+
 
 @dataclass(frozen=True)
 class TrainingSet:
@@ -161,16 +184,18 @@ class TrainingSet:
         dealt, group_rows, partitions = _deal(chosen, self.groups, folds, strata, self.seed + 1)
         return TrainingSet(dealt, self.space, group_rows, folds, partitions, self.seed + 1)
 
-    def fit(self, blueprints: Sequence[Predictor]) -> list[Predictor]:
-        """Fit every :class:`Regression` in the blueprints, equal ones only once."""
-        families: dict[type[BaseLearner], list[Regression]] = {}
-        for regression in dict.fromkeys(member for blueprint in blueprints for member in blueprint.members()):
-            if isinstance(regression, Regression) and regression not in self._fitted:
-                families.setdefault(type(regression.learner), []).append(regression)
-        fits = [partial(family.fit_all, self, members) for family, members in families.items()]
-        for members, fitted in zip(families.values(), concurrently(self.rows.sparkSession, fits)):
-            self._fitted.update(zip(members, fitted))
-        return [blueprint.replaced(lambda member: self._fitted.get(member, member)) for blueprint in blueprints]
+    def fit(self, blueprints: Sequence[Predictor], *, remember: bool = True) -> list[Predictor]:
+        """Fit every :class:`Regression` in the blueprints, equal ones only once while the set may ``remember``."""
+        alike: dict[tuple, list[Regression]] = {}
+        for one in dict.fromkeys(member for blueprint in blueprints for member in blueprint.members()):
+            if isinstance(one, Regression) and one not in self._fitted:
+                shared = type(one.learner), self.space.positions(one.features), one.subjects(self)
+                alike.setdefault(shared, []).append(one)
+        levels = ScoredLevels.fit(self.rows, self.space, chain(*(subjects for *_, subjects in alike)), self.seed)
+        fits = [partial(self._fit_alike, levels, *shared, members) for shared, members in alike.items()]
+        fitted = self._fitted if remember else dict(self._fitted)
+        fitted.update(zip(chain(*alike.values()), chain(*concurrently(self.rows.sparkSession, fits))))
+        return [blueprint.replaced(lambda member: fitted.get(member, member)) for blueprint in blueprints]
 
     def encoded(self, targets: Iterable[str]) -> DataFrame:
         """What a base learner reads: the arrays ``x`` and ``targets``, ``fold``, ``t`` and a random ``draw``."""
@@ -192,6 +217,21 @@ class TrainingSet:
         chosen = self._by_fold(predictor) if isinstance(predictor, Mapping) else predictor
         return dataclasses.replace(self, rows=self.space.with_outputs(self.rows, name, chosen))
 
+    def _fit_alike(
+        self,
+        levels: ScoredLevels,
+        family: type[BaseLearner],
+        positions: Sequence[int],
+        subjects: Sequence[Subject],
+        regressions: Sequence[Regression],
+    ) -> list[Predictor]:
+        """To the learners, level scores are numbers like any other."""
+        if len(positions) == len(self.space.features) and not subjects:
+            return family.fit_all(self, regressions)
+        view, rows = levels.view(positions, subjects)
+        models = family.fit_all(dataclasses.replace(self, rows=rows, space=view.of(self.space)), regressions)
+        return [model.replaced(lambda member: Viewed(member, view)) for model in models]
+
     def _by_fold(self, predictors: Mapping[Scope, Predictor]) -> dict[int, Predictor]:
         return {fold: predictors[scope] for fold, scope in enumerate(self.fold_scopes)}
 

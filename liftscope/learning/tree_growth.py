@@ -47,9 +47,15 @@ class Sapling(NamedTuple):
     def n_nodes(self) -> int:
         return 2 * len(self.splits) + 1
 
-    @property
-    def evidence(self) -> float:
-        return max((split.evidence for split in self.splits), default=0.0)
+    def split_above(self, node: int) -> Split:
+        return self.splits[(node - 1) // 2]
+
+    def grown(self, splits: Sequence[Split], min_leaf_rows: int, max_depth: int) -> Sapling:
+        """The tree with one more level, from the splits of some of its buds."""
+        children = enumerate((n_rows for split in splits for n_rows in split.rows), self.n_nodes)
+        buds = (node for node, n_rows in children if n_rows >= 2 * min_leaf_rows)
+        depth = self.depth + bool(splits)
+        return Sapling((*self.splits, *splits), tuple(buds) if depth < max_depth else (), depth)
 
     def tables(self) -> tuple[np.ndarray, bytes]:
         """The ``nodes`` and ``turns`` of :class:`Trees`."""
@@ -59,13 +65,10 @@ class Sapling(NamedTuple):
             offset += len(split.turns)
         return np.array(list(zip(*nodes))), b"".join(split.turns for split in self.splits) + b"\0"
 
-    def route(self, bins: np.ndarray, above: np.ndarray | None = None) -> np.ndarray:
-        """Each row's leaf; ``above`` holds the leaves from before the last level grew, if they are known."""
-        if not self.splits:
-            return np.zeros(bins.shape[1], np.intp)
+    def route(self, bins: np.ndarray) -> np.ndarray:
+        """Each row's leaf."""
         nodes, turns = self.tables()
-        start, levels = (0, self.depth) if above is None or self.depth == 1 else (above, 1)
-        return descend(nodes, np.frombuffer(turns, np.uint8), bins, start, levels)
+        return descend(nodes, np.frombuffer(turns, np.uint8), bins, 0, self.depth)
 
     def slots(self, leaf: np.ndarray) -> np.ndarray:
         """The number of each row's leaf among the buds, or -1."""
@@ -92,10 +95,19 @@ class Block(NamedTuple):
     fold: np.ndarray
     draw: np.ndarray
 
-    def where(self, chosen: np.ndarray) -> Block:
-        rows = np.flatnonzero(chosen)
+    @classmethod
+    def joined(cls, pieces: Iterable[bytes]) -> Block:
+        """The stored pieces of a block as one, in an order that only the rows decide."""
+        unordered = cls(*(np.concatenate(parts, axis=-1) for parts in zip(*map(pickle.loads, pieces))))
+        return unordered.take(unordered.draw.argsort(kind="stable"))
+
+    def take(self, rows: np.ndarray) -> Block:
         return Block(*(values.take(rows, axis=-1) for values in self))
 
+    def seen_by(self, coverage: np.ndarray, targets: list[int]) -> Block:
+        """The rows of some ``(fold, group)`` pairs, with some lines of the targets."""
+        return self._replace(targets=self.targets[targets]).take(np.flatnonzero(coverage[self.fold, self.bins[-1]]))
+
     def places(self, multiplier: int) -> np.ndarray:
         """A uniform number between 0 and 1 per row, another one for each random multiplier."""
         return self.draw.view(np.uint64) * np.uint64(multiplier | 1) / 2.0**64
@@ -109,7 +121,7 @@ class Grove:
     """Trees of one model that a task visits in order.
 
     They see the ``(fold, group)`` pairs of ``coverage`` and the lines ``targets`` of a block: label, weight
-    and any factors. Each level of each tree is offered ``n_offered`` random ``features``, and the ``fixed`` ones.
+    and any factors. Each level of each tree is offered ``n_offered`` random ``features``.
     """
 
     trees: list[Sapling]
@@ -120,7 +132,6 @@ class Grove:
     min_leaf_rows: int
     features: Sequence[int]
     n_offered: int
-    fixed: Sequence[int]
     seed: Sequence[int]
 
     def histograms(self, block: Block, layouts: Layouts) -> Iterator[np.ndarray]:
@@ -131,33 +142,20 @@ class Grove:
         """A block's ``(sums, nodes)`` in the leaves of each tree."""
         raise NotImplementedError
 
-    def own_rows(self, block: Block) -> Block:
-        return block._replace(targets=block.targets[self.targets]).where(self.coverage[block.fold, block.bins[-1]])
-
     def multipliers(self) -> list[int]:
         return np.random.default_rng(self.seed).integers(1 << 64, size=len(self.trees), dtype=np.uint64).tolist()
 
     def offers(self, level: int) -> list[list[int]]:
         shuffled = np.random.default_rng([level, *self.seed]).permuted([self.features] * len(self.trees), axis=1)
-        return [[*offered, *self.fixed] for offered in np.sort(shuffled[:, : self.n_offered]).tolist()]
+        return np.sort(shuffled[:, : self.n_offered]).tolist()
 
     def best_splits(self, number: int, layout: Layout, sums: np.ndarray) -> list[Split]:
         return layout.best_splits(sums, self.trees[number].buds, self.criterion, self.min_leaf_rows)
 
-    def grown(self, tree: Sapling, splits: Sequence[Split]) -> Sapling:
-        """A tree with one more level, from the best splits of its buds."""
-        children = enumerate((n_rows for split in splits for n_rows in split.rows), tree.n_nodes)
-        buds = (node for node, n_rows in children if n_rows >= 2 * self.min_leaf_rows)
-        depth = tree.depth + bool(splits)
-        return Sapling((*tree.splits, *splits), tuple(buds) if depth < self.max_depth else (), depth)
-
-    def level_grown(self) -> None:
-        """A chance to compare the trees once all of them have their new level."""
-
 
 @dataclass(frozen=True)
 class Nursery:
-    """Stored blocks of binned rows. Each of the ``lanes`` has all ``blocks`` and its own share of the groves."""
+    """Blocks of binned rows. Each of the ``lanes`` has all ``blocks`` and its own share of the models."""
 
     rows: DataFrame
     n_bins: Sequence[int]
@@ -167,21 +165,27 @@ class Nursery:
 
     @classmethod
     def of(cls, training: TrainingSet, targets: Iterable[str], n_groves: int) -> Nursery:
-        """The blocks depend only on the rows. If they are too few for the cluster, tasks share out the groves too."""
-        space, n_rows = training.space, training.n_rows
-        halvings = (n_rows // (2 * MIN_BLOCK_ROWS)).bit_length()
-        blocks = max(2, min(FEW_BLOCKS, 1 << halvings), math.ceil(n_rows / MAX_PARTITION_ROWS))
-        lanes = max(1, min(n_groves, task_slots(training.rows.sparkSession) // blocks))
+        """Stored blocks for growing some groves."""
+        halvings = (training.n_rows // (2 * MIN_BLOCK_ROWS)).bit_length()
+        blocks = max(2, min(FEW_BLOCKS, 1 << halvings), math.ceil(training.n_rows / MAX_PARTITION_ROWS))
+        nursery = cls.dealt(training, targets, n_groves, blocks)
+        return replace(nursery, rows=materialize(nursery.rows))
+
+    @classmethod
+    def dealt(cls, training: TrainingSet, targets: Iterable[str], n_models: int, blocks: int) -> Nursery:
+        """The blocks depend only on the rows. If they are too few for the cluster, tasks share out the models too."""
+        space = training.space
+        lanes = max(1, min(n_models, task_slots(training.rows.sparkSession) // blocks))
         binners, n_bins = space.binners, [*space.n_bins, training.groups]
 
         def pack(batches: Batches) -> Batches:
             for batch in batches:
                 points = Points.from_matrix(matrix(batch["x"], len(binners)), binners)
                 fold, t, draw = (batch[name].to_numpy() for name in ("fold", "t", "draw"))
-                bins = np.array([*points.bins, t]).astype(np.min_scalar_type(max(n_bins)))
+                bins = np.array([*points.bins, t]).astype(np.min_scalar_type(max(n_bins) - 1))
                 rows, block = Block(bins, matrix(batch["targets"], -1).T, fold, draw), draw % blocks
                 for number in np.unique(block).tolist():
-                    piece = pickle.dumps(tuple(rows.where(block == number)))
+                    piece = pickle.dumps(tuple(rows.take(np.flatnonzero(block == number))))
                     yield pa.record_batch({"lane": range(lanes), "block": [number] * lanes, "piece": [piece] * lanes})
 
         rows = training.encoded(targets)
@@ -192,7 +196,7 @@ class Nursery:
         if blocks <= FEW_BLOCKS or lanes > 1:
             pieces = pieces.repartitionById(lanes * blocks, F.expr(f"INT(lane * {blocks} + block)"))
         is_categorical = [*(feature.is_categorical for feature in space.features), True]
-        return cls(materialize(pieces), n_bins, is_categorical, blocks, lanes)
+        return cls(pieces, n_bins, is_categorical, blocks, lanes)
 
     def grow(self, groves: Sequence[Grove]) -> None:
         """Choose the splits of all trees."""
@@ -248,9 +252,8 @@ class Nursery:
         for key, (owner, portion) in enumerate(portions):
             grove = groves[owner]
             for number, splits in zip(portion, found.get(key, [()] * len(portion))):
-                grove.trees[number] = grove.grown(grove.trees[number], list(map(Split._make, splits)))
-        for grove in groves:
-            grove.level_grown()
+                splits = list(map(Split._make, splits))
+                grove.trees[number] = grove.trees[number].grown(splits, grove.min_leaf_rows, grove.max_depth)
 
 
 def varied_features(training: TrainingSet) -> list[int]:
@@ -262,17 +265,18 @@ def sums_by_node(tree: Sapling, leaf: np.ndarray, amounts: Sequence[np.ndarray |
     return np.array([np.bincount(leaf, amount, tree.n_nodes) for amount in (None, *amounts[:-1])], dtype=float)
 
 
-def as_trees(trees: Sequence[Sapling], leaves: np.ndarray, n_features: int) -> Trees:
-    """Finished trees with the ``(nodes, outputs)`` values of their leaves, and the gains that chose their splits."""
+def as_trees(trees: Sequence[Sapling], leaves: np.ndarray, rows: np.ndarray) -> Trees:
+    """Finished trees with the ``(nodes, outputs)`` values of their nodes, and the rows that those rest on."""
     nodes, turns = zip(*(tree.tables() for tree in trees))
     sizes = [tree.n_nodes for tree in trees]
     roots, offsets = (np.cumsum([0, *counts])[:-1] for counts in (sizes, map(len, turns)))
     nodes = np.hstack(nodes) + np.repeat([np.zeros_like(roots), roots, offsets], sizes, axis=1)
-    gains = np.zeros(n_features)
-    for split in (split for tree in trees for split in tree.splits):
-        gains[split.feature] += split.gain
+    gains = np.zeros(sum(sizes))
+    for root, tree in zip(roots.tolist(), trees):
+        for split in tree.splits:
+            gains[root + split.node] = split.gain
     packed = np.packbits(np.frombuffer(b"".join(turns), np.uint8))
-    return Trees(roots, np.array([tree.depth for tree in trees]), nodes, packed, leaves, gains)
+    return Trees(roots, np.array([tree.depth for tree in trees]), nodes, packed, leaves, gains, rows.astype(np.int64))
 
 
 def _n_sums(grove: Grove) -> int:
@@ -306,13 +310,10 @@ def _sealed(grove: Grove) -> Callable[[], Grove]:
 
 
 def _visits(batches: Batches, sealed: Sequence[Callable[[], Grove]], lanes: int) -> Iterator[tuple[int, Grove, Block]]:
-    """The groves of a task's lane, each with its own rows of the task's block, in an order that the rows decide."""
+    """The groves of a task's lane, each with its own rows of the task's block."""
     stored = [row for batch in batches for row in batch.to_pylist()]
     if stored:
-        pieces = (pickle.loads(row.pop("piece")) for row in stored)
-        unordered = Block(*(np.concatenate(parts, axis=-1) for parts in zip(*pieces)))
-        order = unordered.draw.argsort()
-        block = Block(*(values.take(order, axis=-1) for values in unordered))
+        block = Block.joined(row.pop("piece") for row in stored)
         for number in range(stored[0]["lane"], len(sealed), lanes):
             grove = sealed[number]()
-            yield number, grove, grove.own_rows(block)
+            yield number, grove, block.seen_by(grove.coverage, grove.targets)

@@ -22,6 +22,10 @@ from liftscope.runtime import ship_with_tasks, task_slots
 ship_with_tasks(__name__)
 
 FAN_IN = 128
+
+# Totals that come back whole anyway are not worth a shuffle if they have no more parts than this.
+FEW_PARTS = 8
+
 _SCHEMA = "key BIGINT, origin BIGINT, payload BINARY"
 _BYTES_PER_BATCH = 4 << 20
 
@@ -38,13 +42,12 @@ def sum_arrays(
 ) -> dict[int, Any]:
     """Add up, by key, the arrays that ``summarise`` yields for each of about ``partitions`` partitions.
 
-    Keys count from 0 to ``n_keys - 1``. ``finish`` shrinks each total where it was added up, for example
+    There are ``n_keys`` successive keys. ``finish`` shrinks each total where it was added up, for example
     to a histogram's best split. Arrays are added in partition order, so a rerun gives the same bits.
     """
-
-    def first_stage(batches: Batches) -> Batches:
-        origin = TaskContext.get().partitionId()
-        return _pack((key, origin, values) for key, values in summarise(batches))
+    if finish is None and partitions <= FEW_PARTS:
+        by_key = itertools.groupby(collect_keyed(rows, summarise), lambda part: part[0])
+        return {key: sum(values for _, values in parts) for key, parts in by_key}
 
     def inner_stage(batches: Batches) -> Batches:
         return _pack(_added(batches, lambda origin: origin // FAN_IN))
@@ -53,7 +56,7 @@ def sum_arrays(
         totals = _added(batches, lambda origin: 0)
         return _pack((key, 0, finish(key, total) if finish else total) for key, _, total in totals)
 
-    sums = rows.mapInArrow(first_stage, _SCHEMA)
+    sums = _summaries(rows, summarise)
     origins, slots = partitions, task_slots(rows.sparkSession)
     while origins > FAN_IN:
         origins = math.ceil(origins / FAN_IN)
@@ -64,6 +67,12 @@ def sum_arrays(
     return {key: values for key, _, values in _unpack(totals.toArrow().to_batches())}
 
 
+def collect_keyed(rows: DataFrame, summarise: Callable[[Batches], KeyedArrays]) -> list[tuple[int, Any]]:
+    """The model-sized results that ``summarise`` yields for the partitions, by key and then partition."""
+    parts = sorted(_unpack(_summaries(rows, summarise).toArrow().to_batches()), key=lambda part: part[:2])
+    return [(key, values) for key, _, values in parts]
+
+
 def matrix(lists: pa.Array, width: int) -> np.ndarray:
     """A column of equally long, non-null arrays as a ``(rows, width)`` matrix; null elements become NaN."""
     return lists.flatten().to_numpy(zero_copy_only=False).reshape(len(lists), width)
@@ -75,6 +84,14 @@ def as_lists(values: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, np.ascontiguousarray(values, dtype=float).ravel())
 
 
+def _summaries(rows: DataFrame, summarise: Callable[[Batches], KeyedArrays]) -> DataFrame:
+    def first_stage(batches: Batches) -> Batches:
+        origin = TaskContext.get().partitionId()
+        return _pack((key, origin, values) for key, values in summarise(batches))
+
+    return rows.mapInArrow(first_stage, _SCHEMA)
+
+
 def _added(batches: Batches, merge: Callable[[int], int]) -> Iterator[tuple[int, int, np.ndarray]]:
     for (key, origin), parts in itertools.groupby(_unpack(batches), lambda part: (part[0], merge(part[1]))):
         yield key, origin, sum(values for _, _, values in parts)

@@ -38,7 +38,7 @@ class Analysis:
     """The results of an analysis; all of its tables are also in ``folder``.
 
     ``metrics`` has the six uplift metrics per model (and arm), ``summary`` every metric in long form.
-    ``models`` are the final fits on the training rows.
+    ``models`` are the final fits on the training rows, and ``fits`` also hold those of each fold.
     """
 
     folder: Folder
@@ -48,6 +48,7 @@ class Analysis:
     summary: DataFrame
     champion: str
     models: Mapping[str, EffectModel]
+    fits: Mapping[str, EffectFit]
     bundle_path: str | None
 
 
@@ -86,7 +87,7 @@ def analyze(
             predictions = predictions.unionByName(imitated)
             metrics, summary = metrics.union(own_metrics), summary.union(own_summary)
 
-        analysis = Analysis(folder, study.training, predictions, metrics, summary, champion, models, bundle_path)
+        analysis = Analysis(folder, study.training, predictions, metrics, summary, champion, models, fits, bundle_path)
         _write_results(analysis, review, rows, fits[champion])
         if bundle_path:
             final = _final_models(analysis, study, config)
@@ -133,7 +134,7 @@ def _tuned_learners(training: TrainingSet, config: AnalysisConfig, folder: Folde
 
         learners = [with_best_forest(one) if isinstance(one, CausalForest) else one for one in learners]
     if learners is not config.models:
-        folder.write_json("learners", {learner.kind: learner.to_dict() for learner in learners})
+        folder.write_json("learners", {learner.name: learner.to_dict() for learner in learners})
     return tuple(learners)
 
 
@@ -190,13 +191,13 @@ def _explain(study: Study, champion: EffectFit, config: AnalysisConfig, folder:
         rows = study.training.rows
     else:
         model, rows = EffectModel.of(champion), study.unseen
-    explain_model(champion.learner.kind, model, rows, folder, config.explanation)
+    explain_model(champion.learner.name, model, rows, folder, config.explanation)
 
 
 def _final_models(analysis: Analysis, study: Study, config: AnalysisConfig) -> FinalModels:
     """The models to bundle. Only a holdout has left out rows that a refit could add."""
     if config.validation != "holdout" or not config.bundle.refit:
         return FinalModels(analysis.models, study.training.n_rows)
-    wanted = [learner for learner in config.models if config.bundle.challengers or learner.kind == analysis.champion]
+    wanted = [learner for learner in config.models if config.bundle.challengers or learner.name == analysis.champion]
     everything = study.training.rows.drop("fold").unionByName(study.unseen)
     return FinalModels.fit(everything, wanted, analysis.champion, config, study.training.space.names)

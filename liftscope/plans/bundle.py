@@ -1,9 +1,9 @@
 """Bundles: self-contained folders from which new rows are scored.
 
-A bundle holds ``models/<name>.json`` with any Spark ML models beside it, the fitted feature encoding,
-the preprocessor of the raw files if there was one, the input schema, metadata and the configuration. Its
-``registry.json`` lists the models with their metrics and names the champion. The registry is
-written last, so a bundle without one is unfinished and cannot be loaded.
+A bundle holds ``models/<name>.json`` with any Spark ML models and level tables beside it, the fitted feature
+encoding, the preprocessor of the raw files if there was one, the input schema, metadata, and the configuration
+with the caller's unfitted ``estimators``. Its ``registry.json`` lists the models with their metrics and names
+the champion. The registry is written last, so a bundle without one is unfinished and cannot be loaded.
 """
 
 from __future__ import annotations
@@ -19,7 +19,8 @@ from pyspark.sql import types as T
 from liftscope import __version__
 from liftscope.learning.estimator import EffectModel
 from liftscope.learning.features import FeatureSpace
-from liftscope.learning.spark_models import load_predictor, save_predictor
+from liftscope.learning.model_files import load_predictor, save_predictor
+from liftscope.learning.registry import restore_estimators, save_estimators
 from liftscope.operators.preprocessing import Preprocessor
 from liftscope.operators.schema import conform
 from liftscope.settings import require
@@ -75,6 +76,11 @@ class Bundle:
         """The columns that rows to be scored should have."""
         return T.StructType.fromJson(self.folder.read_json("schema"))
 
+    def config(self) -> dict[str, Any] | None:
+        """The configuration that made the bundle, to retrain by; the caller's estimators in it are registered."""
+        restore_estimators(self.folder / "estimators")
+        return self.folder.read_json("config")
+
     def model(self, name: str) -> EffectModel:
         _require_model(self.registry, name, self.folder)
         stored = storage.read_json(self.folder.spark, self.folder.path_of(self.registry["models"][name]["path"]))
@@ -118,6 +124,7 @@ def save_bundle(
     }
     folder.write_json("metadata", metadata)
     folder.write_json("config", config)
+    save_estimators(config, folder / "estimators")
     folder.write_json("encoding", space.to_dict())
     folder.write_json("schema", (preprocessor or space).schema.jsonValue())
     if preprocessor:

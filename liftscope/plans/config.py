@@ -86,7 +86,8 @@ class AnalysisConfig(Settings):
     ``validation`` is ``cross`` (every row is scored out of fold), ``holdout`` (one stratified
     ``test_share``) or ``external`` (separate evaluation rows). With ``masked``, cross-validation
     trains on all rows but measures only those marked ``is_eval``. ``features`` defaults to every
-    column that is not bookkeeping. ``reports`` adds the tables behind a review's charts.
+    column that is not bookkeeping. Models see a category with more than ``named_levels`` levels through
+    its levels' scores. ``reports`` adds the tables behind a review's charts.
     """
 
     models: tuple[EffectLearner, ...] = ()
@@ -118,12 +119,13 @@ class AnalysisConfig(Settings):
     def __post_init__(self) -> None:
         names = self.model_names
         require(names, "Name at least one model.")
-        require(len(set(names)) == len(names), f"Each model may appear only once: {names}")
+        require(len(set(map(str.lower, names))) == len(names), f"Each model's name may appear only once: {names}")
+        require(SURROGATE not in names, f"The name {SURROGATE!r} is reserved.")
         require(self.benchmark.name not in (*names, SURROGATE), "The benchmark needs a name of its own.")
         require(self.champion.manual in (None, *names), f"The manual champion {self.champion.manual!r} is not trained.")
         require(self.control_group == 0, "The control group must be 0.")
         require(2 <= self.groups <= MAX_GROUPS, f"An experiment has 2 to {MAX_GROUPS} groups.")
-        two_group = [model.kind for model in self.models if not model.supports_several_arms]
+        two_group = [model.name for model in self.models if not model.supports_several_arms]
         require(self.arms == 1 or not two_group, f"{two_group} cannot handle several treatments.")
         metrics = METRICS if self.arms == 1 else multi_arm_metric_names(self.arms)
         require(self.champion.metric in metrics, f"With {self.groups} groups the metric must be one of {list(metrics)}")
@@ -136,7 +138,7 @@ class AnalysisConfig(Settings):
 
     @property
     def model_names(self) -> list[str]:
-        return [model.kind for model in self.models]
+        return [model.name for model in self.models]
 
     @property
     def arms(self) -> int:

@@ -7,13 +7,18 @@ from dataclasses import dataclass
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from liftscope.functions.sql import derive, text
+from liftscope.functions.sql import derive, quoted, text
 from liftscope.functions.statistics import DEFAULT_SEED
 from liftscope.learning.estimator import EffectModel
 from liftscope.learning.importance import pooled_permutation_importance
-from liftscope.learning.shapley import BACKGROUND_ROWS, attribution_importance, shapley_values
+from liftscope.learning.shapley import (
+    BACKGROUND_ROWS,
+    attribution_importance,
+    draw_background,
+    per_feature,
+    shapley_values,
+)
 from liftscope.operators.sampling import by_cap, take_sample, with_row_keys
 from liftscope.operators.segments import feature_profile, feature_segment_report, segment_report
 from liftscope.plans.bundle import Bundle
@@ -21,12 +26,15 @@ from liftscope.runtime import materialize
 from liftscope.settings import Settings, require
 from liftscope.sources.outputs import Folder, publishing
 
-METHODS = ("shapley", "permutation")
+METHODS = ("shapley", "permutation", "both")
 
 
 @dataclass(frozen=True)
 class ExplainSettings(Settings):
-    """How importances are measured and how finely reports cut. Without ``max_rows``, all rows are explained."""
+    """How importances are measured and how finely reports cut. Without ``max_rows``, all rows are explained.
+
+    ``exact`` asks for exact Shapley values even of a model that has no closed form for them.
+    """
 
     method: str = "shapley"
     background_rows: int = BACKGROUND_ROWS
@@ -38,6 +46,7 @@ class ExplainSettings(Settings):
     max_labels: int = 15
     profile_bins: int = 10
     seed: int = DEFAULT_SEED
+    exact: bool = False
 
     def __post_init__(self) -> None:
         require(self.method in METHODS, f"method must be one of {METHODS}")
@@ -56,7 +65,9 @@ def explain_model(
 ) -> DataFrame:
     """Write importances, segment reports and their index for rows with a unique ``row_id``; return the importances.
 
-    Given a model per ``fold``, each explains the rows of its fold.
+    Given a model per ``fold``, each explains the rows of its fold. The Shapley method also writes every
+    row's ``attributions`` with the base value, and the ``background``. With both methods it gives the
+    ``importances``, and the other the ``permutation_importances``.
     """
     models = {f"fold = {fold}": own for fold, own in model.items()} if isinstance(model, Mapping) else {"true": model}
     space = next(iter(models.values())).space
@@ -71,15 +82,22 @@ def explain_model(
     def stacked(pieces: Iterable[DataFrame]) -> DataFrame:
         return materialize(reduce(DataFrame.union, pieces))
 
-    profiles = {"effect_profile": "_effect"}
-    if settings.method == "shapley":
-        explained = (shapley_values(own, part, rows, settings.background_rows, settings.seed) for own, part in parts)
+    profiles, reports = {"effect_profile": "_effect"}, {}
+    by_permutation = partial(pooled_permutation_importance, parts, settings.repeats, settings.seed)
+    if settings.method == "permutation":
+        estimated = (own.space.with_outputs(part, "_effect", own.predictor) for own, part in parts)
+        scored, importances = derive(stacked(estimated), _effect="array_max(_effect)"), by_permutation()
+    else:
+        drawing = settings.background_rows, settings.seed
+        background = draw_background(rows, space, *drawing)
+        explained = (shapley_values(own, part, background, *drawing, settings.exact) for own, part in parts)
         scored = derive(stacked(explained), _effect="effect")
         importances = attribution_importance(scored, space.names)
         profiles["attribution_profile"] = "attributions[feature]"
-    else:
-        scored = stacked(part.withColumn("_effect", F.array_max(own.effects(part))) for own, part in parts)
-        importances = pooled_permutation_importance(parts, settings.repeats, settings.seed)
+        reports["attributions"] = per_feature(scored.select("row_id", "effect", "base_value", "attributions"))
+        reports["background"] = background
+    if settings.method == "both":
+        reports["permutation_importances"] = by_permutation
     leading = importances.where(f"importance_rank <= {settings.top_features}").collect()
     top = space.narrowed([row.feature for row in leading])
 
@@ -87,7 +105,7 @@ def explain_model(
         return report(scored, top.numeric, top.categorical, ["_model"], *options).withColumnRenamed("_model", "model")
 
     effects = scored.drop(*space.names).withColumnsRenamed({"_model": "model", "_effect": "score"})
-    reports = {
+    reports |= {
         "importances": importances,
         "segments": partial(segment_report, effects, segments=settings.segments),
         "feature_segments": partial(
@@ -108,11 +126,19 @@ def explain_bundle(
     output: str,
     model: str | None = None,
     settings: ExplainSettings = ExplainSettings(),
+    key: str | None = None,
 ) -> DataFrame:
-    """Publish the explanation of a bundle's champion, or of a named model, on raw rows that need no key or labels."""
+    """Publish the explanation of a bundle's champion, or of a named model, on raw rows that need no labels.
+
+    A ``key`` column, which must be unique, becomes the ``row_id`` of the attributions. Nothing is fitted.
+    """
     bundle = Bundle.load(rows.sparkSession, bundle_path)
     name = model or bundle.champion
     require(name, f"The bundle {bundle_path} has no champion; name a model.")
     chosen = bundle.model(name)
+    if key:
+        inputs = bundle.model_input(derive(rows, row_id=quoted(key)), ["row_id"])
+    else:
+        inputs = with_row_keys(bundle.model_input(rows))
     with publishing(rows.sparkSession, output) as folder:
-        return explain_model(name, chosen, with_row_keys(bundle.model_input(rows)), folder, settings)
+        return explain_model(name, chosen, inputs, folder, settings)

@@ -37,7 +37,7 @@ class FinalModels:
         """The learners' models on all usable rows, with the champion's surrogate if one is configured."""
         cross_fitted = any(isinstance(learner, CrossFittedLearner) for learner in learners)
         training = training_set(usable, config, config.folds if cross_fitted else 1, features)
-        models = {fit.learner.kind: EffectModel.of(fit) for fit in fit_learners(training, learners)}
+        models = {fit.learner.name: EffectModel.of(fit) for fit in fit_learners(training, learners)}
         if config.surrogate and champion:
             models[SURROGATE] = Surrogate.of(training, models[champion].predictor, config.surrogate, folds=None).model
         return cls(models, training.n_rows)

@@ -83,6 +83,9 @@ def usable_rows(rows: DataFrame, config: AnalysisConfig) -> DataFrame:
     needed = ["row_id", "t", "y", *features, *(["is_eval"] if config.masked else [])]
     absent = [name for name in needed if name.lower() not in map(str.lower, rows.columns)]
     require(not absent, f"The rows to analyse lack the columns {absent}")
+    asked = {name.lower() for model in config.models for name in model.features or ()}
+    unknown = sorted(asked.difference(map(str.lower, features)))
+    require(not unknown, f"Models ask for {unknown}, which are not among the features.")
     usable = rows.where(has_labels(config.groups)).select(
         "row_id",
         *named(t="CAST(t AS INT)", y="CAST(y AS INT)", is_eval="is_eval <=> true" if config.masked else "true"),

@@ -8,16 +8,17 @@ from dataclasses import replace
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from liftscope.functions.effects import best_treatment
-from liftscope.functions.sql import array, as_rows, text
+from liftscope.functions.sql import array, as_rows, derive, text
+from liftscope.functions.values import level_label
 from liftscope.learning.base_tuning import TuningSettings
 from liftscope.learning.boosting import BoostedTrees
 from liftscope.learning.effect_learners import (
     ALL_LEARNERS,
     CausalForest,
     DRLearner,
+    EffectLearner,
     LinearDML,
     NonparametricDML,
     SLearner,
@@ -25,6 +26,7 @@ from liftscope.learning.effect_learners import (
     XLearner,
 )
 from liftscope.learning.forests import SingleTree
+from liftscope.learning.predictors import Stack
 from liftscope.learning.selection import SelectionSettings
 from liftscope.learning.spark_models import SparkModels
 from liftscope.operators.comparison import SURROGATE
@@ -35,9 +37,10 @@ from liftscope.plans.config import AnalysisConfig, BundleSettings, ChampionSetti
 from liftscope.plans.explain import ExplainSettings
 from liftscope.plans.prepare import prepare
 from liftscope.plans.score import score_rows
+from liftscope.queries import own_models
 from liftscope.queries.preparation import EXPERIMENT
 from liftscope.queries.selection import SCREENING
-from liftscope.queries.tables import GROUPS, STUDY_NUMBERS, stored, table
+from liftscope.queries.tables import GROUPS, STUDY_NUMBERS, stored, study, table
 from liftscope.runtime import attach, local_table, scratch_path
 
 MAILING = AnalysisConfig(models=(SLearner(), TLearner()), bundle=BundleSettings("mailing_v1"))
@@ -165,15 +168,46 @@ def analyze_custom_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return _with_qini(analysis, "fold", features, "effects[0] AS effect", "bundle_effect")
 
 
+def analyze_many_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two T-learners on categories with thousands of small levels: price cells that matter, agents who do not."""
+    rows = study(spark, data_dir, "mailing")
+    cell = " || '/' || ".join(level_label(name, rows.schema[name].dataType) for name in ("monthly_premium", "channel"))
+    coded = derive(rows, cell=cell, agent="STRING(row_id DIV 30 - INT(row_id % 30 < 0))")
+    models = (TLearner(name="both_codes"), TLearner(name="agent_only", features=("agent",)))
+    config = replace(MAILING, models=models, features=("cell", "agent"))
+    analysis = _with_bundle_effects(analyze(coded, config, scratch_path(spark, "analysis")))
+
+    training, fits = analysis.training, analysis.fits
+    outcomes = {scope: Stack([fit.nuisances[scope] for fit in fits.values()]) for scope in training.fold_scopes}
+    per_model = as_rows({"model": text(name), "mu": f"slice(_mu, {2 * at + 1}, 2)"} for at, name in enumerate(fits))
+    estimates = training.with_outputs("_mu", outcomes).rows.select("row_id", per_model)
+    analysis = replace(analysis, predictions=analysis.predictions.join(estimates, ["model", "row_id"]))
+    columns = ("fold", "mu[0] AS mu0", "mu[1] AS mu1", "effects[0] AS effect", "bundle_effect")
+    return _with_qini(analysis, *columns).drop("is_champion")
+
+
+def analyze_registered_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The out-of-fold and bundled effects of a team's own pipeline and own estimator, which are asked for by name."""
+    analysis = analyze(*own_models_study(study(spark, data_dir, "mailing")), scratch_path(spark, "analysis"))
+    return _with_qini(_with_bundle_effects(analysis), "fold", "effects[0] AS effect", "bundle_effect")
+
+
+def own_models_study(rows: DataFrame) -> tuple[DataFrame, AnalysisConfig]:
+    """Study rows and settings for the two learners that a team has written for itself."""
+    own_models.register()
+    models = tuple(map(EffectLearner.from_dict, ("chained", "cell_rates")))
+    as_doubles = derive(rows, **{name: f"DOUBLE({name})" for name in own_models.NUMBERS})
+    return as_doubles, replace(MAILING, models=models, features=own_models.FEATURES)
+
+
 def export_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
     """The registry of a freshly saved bundle, and how far its reloaded models differ from the fitted ones."""
     analysis = _analyze_study(spark, data_dir, "mailing", replace(MAILING, surrogate=SingleTree()))
     bundle, rows = Bundle.load(spark, analysis.bundle_path), analysis.training.rows
-    gaps = [
-        F.max(F.abs(model.effects(rows)[0] - bundle.model(name).effects(rows)[0])).alias(name)
-        for name, model in analysis.models.items()
-    ]
-    largest_gap, records = rows.select(gaps).fillna(0.0).first(), []
+    rows = analysis.training.space.with_outputs(rows, "fitted", Stack([m.predictor for m in analysis.models.values()]))
+    scores = score_rows(bundle, rows, ["fitted"], list(analysis.models))
+    gaps = (f"max(abs(fitted[{position}] - cate_{name})) AS {name}" for position, name in enumerate(analysis.models))
+    largest_gap, records = scores.selectExpr(*gaps).fillna(0.0).first(), []
     for name, entry in bundle.registry["models"].items():
         registered = (entry["path"], entry["fit_rows"], entry["metrics"].get("qini"), name == bundle.champion)
         records.append((name, bundle.bundle_id, *registered, largest_gap[name]))

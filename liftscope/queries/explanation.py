@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
 from liftscope.functions.labels import has_labels
+from liftscope.functions.sql import text
 from liftscope.learning import importance, shapley
 from liftscope.learning.effect_learners import DRLearner, TLearner, fit_learners
 from liftscope.learning.estimator import EffectEstimator, EffectModel
 from liftscope.operators import segments
 from liftscope.operators.sampling import with_row_keys
 from liftscope.plans import explain
+from liftscope.plans.refit import fit_bundle
+from liftscope.queries.analysis import own_models_study
 from liftscope.queries.scoring import study_bundle
 from liftscope.queries.tables import (
     GROUPS,
@@ -23,7 +28,8 @@ from liftscope.queries.tables import (
     study,
     table,
 )
-from liftscope.runtime import materialize, scratch_path
+from liftscope.runtime import attach, concurrently, materialize, scratch_path
+from liftscope.sources.outputs import latest
 
 PAST_NUMBERS = ("age", "annual_premium", "claims", "tariff_year")
 PAST_CATEGORIES = ("segment", "occupation")
@@ -50,6 +56,31 @@ def explain_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
     return explain.explain_bundle(bundle, stored(spark, data_dir, "scoring_requests"), scratch_path(spark, "explained"))
 
 
+def explain_registered_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact Shapley values of every request, and permutation importances, for a bundle of a team's own two models."""
+    rows, config = own_models_study(study(spark, data_dir, "mailing"))
+    fit_bundle(rows, config, bundle := f"{scratch_path(spark, 'bundles')}/{config.bundle.name}")
+    requests = stored(spark, data_dir, "scoring_requests").dropDuplicates(["request_id"])
+
+    def explained(name: str) -> DataFrame:
+        output, settings = scratch_path(spark, "explained"), explain.ExplainSettings("both", exact=True)
+        explain.explain_bundle(bundle, requests, output, name, settings, key="request_id")
+        read = latest(spark, output).read_table
+        marked = attach(read("attributions"), read("background").selectExpr("row_id", "1 AS drawn"), ["row_id"], "left")
+        return attach(marked, read("permutation_importances").select("feature", "importance"), ["feature"]).selectExpr(
+            f"{text(name)} AS model",
+            "row_id AS request_id",
+            "feature",
+            "drawn IS NOT NULL AS in_background",
+            "effect",
+            "base_value",
+            "attribution",
+            "importance AS permutation_importance",
+        )
+
+    return reduce(DataFrame.union, concurrently(spark, [partial(explained, name) for name in config.model_names]))
+
+
 def effect_permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features ranked by how far the requests' effects of both offers move when each is shuffled."""
     model = EffectEstimator(DRLearner(), STUDY_FEATURES, groups=GROUPS["offer"]).fit(study(spark, data_dir, "offer"))

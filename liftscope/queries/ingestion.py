@@ -12,11 +12,12 @@ from liftscope.queries.tables import YES_NO, stored
 from liftscope.runtime import hold
 from liftscope.sources.delimited import DelimitedFiles
 from liftscope.sources.outputs import publishing
-from liftscope.sources.tables import read_sources
+from liftscope.sources.tables import ReadOptions, read_folder, read_sources
 
 REQUIRED_COLUMNS = ("bought", "mailed")
 NUMBER_COLUMNS = ("hist_score", "age", "annual_premium")
 TEXT_COLUMNS = ("segment", "occupation", "remark")
+NOTE_FILES = "customer_id BIGINT, mailed STRING, note STRING, age INT, segment STRING, occupation STRING"
 
 
 def ingest_campaign_files(files: DelimitedFiles, output: str) -> DataFrame:
@@ -40,6 +41,14 @@ def ingest_campaign_files(files: DelimitedFiles, output: str) -> DataFrame:
     return written["records"]
 
 
+def ingest_note_files(spark: SparkSession, delivered: str, output: str, delimiter: str = ",") -> DataFrame:
+    """Publish as one table a folder of files in which the agents' quoted notes span lines, every record whole."""
+    records = read_folder(spark, delivered, ReadOptions(delimiter, csv_schema=NOTE_FILES))
+    with publishing(spark, output) as folder:
+        columns = T.StructType.fromDDL(NOTE_FILES).names
+        return folder.write_table("records", records.select("file_index", "record_no", *columns))
+
+
 def check_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each exported file has a known format, data and the required columns."""
     return DelimitedFiles(stored(spark, data_dir, "extract_lines")).check(REQUIRED_COLUMNS)

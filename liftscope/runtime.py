@@ -12,7 +12,7 @@ from typing import Any, TypeVar
 
 import pyarrow as pa
 from pyspark import SparkContext, cloudpickle, inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -60,11 +60,13 @@ def hold(summary: DataFrame) -> DataFrame:
     """Compute a table once and measure it on the cluster: it comes into memory only if it fits the bounds."""
     if summary.isLocal():
         return summary
-    spark, stored = summary.sparkSession, materialize(summary)
+    spark, name = summary.sparkSession, f"size-{uuid.uuid4().hex}"
+    observed = summary.observe(name, F.expr("count(*)"), F.expr("coalesce(sum(octet_length(to_json(struct(*)))), 0)"))
+    stored = materialize(observed)
+    # The sizes are read from the plan: once a session has had an Observation, Spark ML models no longer serialise.
+    size = observed._jdf.queryExecution().observedMetrics().apply(name)
     max_rows = int(spark.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
-    sizes = stored.selectExpr("octet_length(to_json(struct(*))) AS size").limit(max_rows + 1)
-    n_rows, n_bytes = sizes.selectExpr("count(*)", "coalesce(sum(size), 0)").first()
-    if n_rows > max_rows or n_bytes > MAX_BROADCAST_BYTES:
+    if size.getLong(0) > max_rows or size.getLong(1) > MAX_BROADCAST_BYTES:
         return stored
     return spark.createDataFrame(stored.toArrow(), summary.schema)
 
@@ -85,13 +87,17 @@ def attach(rows: DataFrame, summary: DataFrame, on: Sequence[str], how: str = "i
     return join_held(rows, hold(summary), on, how)
 
 
-def join_held(rows: DataFrame, held: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """:func:`attach` for a table whose size :func:`hold` has already checked."""
+def join_held(
+    rows: DataFrame, held: DataFrame, on: Sequence[str], how: str = "inner", columns: Sequence[Column | str] = ("*",)
+) -> DataFrame:
+    """:func:`attach` for some ``columns`` of a table whose size :func:`hold` has already checked."""
     if held.isLocal():
-        return rows.join(broadcast_if_small(held), list(on), how)
+        return rows.join(F.broadcast(held.select(*columns)), list(on), how)
+    if rows.isStreaming:
+        return rows.join(held.select(*columns), list(on), how)
     # A stored serial number spreads even exact copies, and stays the same when a task is retried.
     numbered = materialize(rows.withColumn("_serial", F.monotonically_increasing_id()))
-    return salted_join(numbered, held, on, how, spread_by="_serial").drop("_serial")
+    return salted_join(numbered, held.select(*columns), on, how, spread_by="_serial").drop("_serial")
 
 
 def salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str, spread_by: str) -> DataFrame:

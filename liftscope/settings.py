@@ -5,7 +5,7 @@ from __future__ import annotations
 import dataclasses
 import types
 import typing
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 from typing import Any, ClassVar, Self
 
 
@@ -20,6 +20,9 @@ class Settings:
 
     kind: ClassVar[str | None] = None
 
+    # Ready-made settings that a document may name like a kind.
+    presets: ClassVar[Mapping[str, Settings]] = {}
+
     def to_dict(self) -> dict[str, Any]:
         tag = {"kind": self.kind} if self.kind else {}
         return tag | {field.name: _encode(getattr(self, field.name)) for field in dataclasses.fields(self)}
@@ -29,11 +32,13 @@ class Settings:
         """Build settings, rejecting unknown keys and wrong types. A bare kind stands for its defaults."""
         require(isinstance(document, (str, Mapping)), f"{cls.__name__} must be a mapping, not {document!r}")
         values = {"kind": document} if isinstance(document, str) else dict(document)
-        chosen = cls
-        if "kind" in values or not dataclasses.is_dataclass(cls):
-            kinds = {option.kind: option for option in cls._alternatives() if option.kind}
+        if values.get("kind") in cls.presets:
+            preset = cls.presets[values.pop("kind")]
+            values = preset.to_dict() | values
+        chosen, kinds = cls, cls.kinds()
+        if "kind" in values or (kinds and not cls.kind):
             kind = values.pop("kind", None)
-            require(kind in kinds, f"Unknown {cls.__name__} {kind!r}; choose from {sorted(kinds)}")
+            require(kind in kinds, f"Unknown {cls.__name__} {kind!r}; choose from {sorted({*kinds, *cls.presets})}")
             chosen = kinds[kind]
         known = {field.name for field in dataclasses.fields(chosen)}
         require(known >= values.keys(), f"Unknown settings of {chosen.__name__}: {sorted(values.keys() - known)}")
@@ -43,10 +48,10 @@ class Settings:
         return chosen(**{name: _decode(value, hints[name], name) for name, value in values.items()})
 
     @classmethod
-    def _alternatives(cls) -> Iterator[type[Self]]:
-        yield cls
-        for subclass in cls.__subclasses__():
-            yield from subclass._alternatives()
+    def kinds(cls) -> dict[str, type[Self]]:
+        """This class and its descendants, by kind."""
+        below = {kind: option for subclass in cls.__subclasses__() for kind, option in subclass.kinds().items()}
+        return below | ({cls.kind: cls} if cls.kind else {})
 
 
 def _encode(value: Any) -> Any:

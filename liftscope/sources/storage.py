@@ -93,6 +93,14 @@ def update_json(spark: SparkSession, path: str, document: Any) -> None:
     context.rename(_hadoop(spark, "Path")(draft), location, options)
 
 
+def move(spark: SparkSession, path: str, target: str) -> None:
+    """Give a file that a job has written its final name, which must be unused."""
+    file_system, location = _locate(spark, target)
+    file_system.mkdirs(location.getParent())
+    if file_system.exists(location) or not file_system.rename(_hadoop(spark, "Path")(path), location):
+        raise OSError(f"Could not move {path} to {target}")
+
+
 def remove(spark: SparkSession, folder: str) -> None:
     """Delete a folder that the running job has made itself."""
     file_system, location = _locate(spark, folder)

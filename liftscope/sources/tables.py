@@ -29,12 +29,16 @@ class ReadOptions(Settings):
     """How delivered files are read. ``csv_schema``, in DDL, saves the pass that infers the types.
 
     A record that does not fit its header or schema fails the read, unless ``lenient`` fills it with nulls.
+
+    Quoted fields may hold line breaks. A file that has any cannot be split, so one task streams it. A scan
+    for lines that leave a quote open finds out whether that is needed, unless ``multi_line`` says so.
     """
 
     delimiter: str = ","
     encoding: str = "utf-8"
     csv_schema: str | None = None
     lenient: bool = False
+    multi_line: bool | None = None
 
 
 def file_format(path: str) -> str:
@@ -79,6 +83,13 @@ def read_sources(
     )
 
 
+def read_folder(spark: SparkSession, folder: str, options: ReadOptions = ReadOptions()) -> DataFrame:
+    """:func:`read_sources` for the files of a folder in order of name, with each row's ``record_no`` in its file."""
+    names = [name for name in storage.list_names(spark, folder) if not name.startswith(("_", "."))]
+    rows = read_sources(spark, [f"{folder.rstrip('/')}/{name}" for name in names], options)
+    return derive(rows, record_no=f"row_id % {1 << POSITION_BITS}")
+
+
 def _layout(spark: SparkSession, path: str) -> tuple:
     """Equal for files that one scan can read. A folder, a pattern or a SAS file stands alone."""
     kind = file_format(path)
@@ -116,12 +127,19 @@ def _scan_alike(spark: SparkSession, paths: Sequence[str], options: ReadOptions)
         sep=options.delimiter,
         encoding=options.encoding,
         escape='"',
+        multiLine=_spans_lines(spark, paths) if options.multi_line is None else options.multi_line,
         mode="PERMISSIVE" if options.lenient else "FAILFAST",
     )
     first = next(iter(rows.columns), "")
     return rows.withColumnRenamed(first, "row_id") if first == "_c0" or first.startswith(UNNAMED_PREFIX) else rows
 
 
+def _spans_lines(spark: SparkSession, paths: Sequence[str]) -> bool:
+    """Quotes come in pairs within a record, so a line with an odd number of them is only part of one."""
+    quotes = """octet_length(value) - octet_length(replace(value, '"'))"""
+    return not spark.read.text(list(paths)).where(f"({quotes}) % 2 = 1").isEmpty()
+
+
 def _with_position(rows: DataFrame, path: str) -> DataFrame:
     if file_format(path) == "sas":
         return rows

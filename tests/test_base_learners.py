@@ -80,14 +80,14 @@ def test_one_boosted_tree_moves_a_tenth_of_the_way_from_the_mean(training, rows,
     )
     mean, leaf_rows = label.mean(), np.where(label, label.sum(), (1 - label).sum())
     assert plain.predict(points)[:, 0] == pytest.approx(mean + 0.1 * (label - mean))
-    assert plain.split_gains() == pytest.approx([len(label) * label.var(), 0, 0, 0, 0])
+    assert plain.split_gains(training.space.names) == pytest.approx({"price": len(label) * label.var()})
     penalised = (leaf_rows * (label - mean) - 100 * np.sign(label - mean)) / (leaf_rows + 500)
     assert shrunk.predict(points)[:, 0] == pytest.approx(mean + 0.1 * penalised)
     log_odds = np.log(mean / (1 - mean)) + 0.1 * (label - mean) / label.var()
     assert chance.predict(points)[:, 0] == pytest.approx(1 / (1 + np.exp(-log_odds)))
 
 
-def test_stages_of_one_tree_are_exact_and_one_stage_comes_close_at_the_default_rate(training, rows, points):
+def test_few_and_many_stumps_are_exact(training, rows, points):
     label = (np.sin(rows.price / 20) + rows.wealth / 2).to_numpy()
     halves = [bins <= cut for bins in points.bins[:2] for cut in range(1, 31)]
     fitted, by_trees = np.full(len(label), label.mean()), {}
@@ -95,10 +95,10 @@ def test_stages_of_one_tree_are_exact_and_one_stage_comes_close_at_the_default_r
         residual = label - fitted
         steps = (np.where(half, residual[half].mean(), residual[~half].mean()) for half in halves)
         by_trees[trees] = fitted = fitted + 0.1 * max(steps, key=lambda step: step @ step)
-    learners = [BoostedTrees(3, max_depth=1, stage_trees=1), BoostedTrees(100, max_depth=1)]
-    exact, staged = training.fit([Regression(one, "sin(price / 20) + wealth / 2") for one in learners])
-    assert exact.predict(points)[:, 0] == pytest.approx(by_trees[3])
-    assert np.var(label - staged.predict(points)[:, 0]) < np.var(label - by_trees[100]) + 0.01 * label.var()
+    learners = [BoostedTrees(3, max_depth=1), BoostedTrees(100, max_depth=1)]
+    few, many = training.fit([Regression(one, "sin(price / 20) + wealth / 2") for one in learners])
+    assert few.predict(points)[:, 0] == pytest.approx(by_trees[3], abs=1e-7)
+    assert many.predict(points)[:, 0] == pytest.approx(by_trees[100], abs=1e-7)
 
 
 def test_boosted_trees_respect_their_limits_and_share_their_passes(spark, training, points):
@@ -150,7 +150,7 @@ def test_a_single_tree_respects_its_limits(training, rows, points):
 def test_honest_leaves_hold_only_rows_that_chose_no_split(training, points):
     everywhere, halves = np.ones((training.folds, 2), bool), {"splitting": (0, 0.5), "filling": (0.5, 1)}
     plain, altered = (
-        IndependentTrees([Sapling()], everywhere, [label, 2], Criterion(), 2, 20, [0, 1, 2, 4], 4, (), (0,), **halves)
+        IndependentTrees([Sapling()], everywhere, [label, 2], Criterion(), 2, 20, [0, 1, 2, 4], 4, (0,), **halves)
         for label in (0, 1)
     )
     stored = frame(training.encoded(["y", "row_id"]).selectExpr("draw", "targets[0] AS y", "INT(targets[1]) AS row_id"))

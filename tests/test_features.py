@@ -62,7 +62,5 @@ def test_bins_come_from_all_rows_and_a_million_levels_stay_on_the_cluster(spark)
     rows = spark.range(n).selectExpr("STRING(id) AS customer", "IF(id % 10000 = 0, id, 0) AS rare", "7 AS same")
     space = FeatureSpace.fit(rows, rows.columns, (), n, named_levels=100)
     customer, rare, same = space.features
-    assert (len(customer.levels), customer.n_bins, same.n_bins) == (100, 201, 1)
+    assert (customer.levels, customer.has_many_levels, same.n_bins) == ((), True, 1)
     assert rare.edges[0] == 0 and len(rare.edges) == 30 and np.diff(rare.edges).max() <= 70_000
-    used = rows.limit(5000).select(space.apply(space.vector(rows), lambda points: points.bin_matrix.T)[0]).distinct()
-    assert used.count() > 100

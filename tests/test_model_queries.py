@@ -1,5 +1,7 @@
 """Queries whose result depends on fitted models: their identities hold, and they find the campaigns' known signals."""
 
+import json
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -114,6 +116,16 @@ def test_base_model_search(rows):
     assert len(trials) == 150 and set(trials.trial_state) == {"complete", "pruned"}
     assert best.sort_index().equals(trials.groupby("task").score.max())
     assert best["outcome"] > -0.67 and best["propensity"] > -0.68
+    assert json.loads(trials.params[0]).keys() >= {"subsample", "feature_share", "min_gain"}
+
+
+@about(tuning.tune_conditional_space)
+def test_search_over_ways_of_sampling_rows(rows):
+    bayesian = rows.row_sampling == "bayesian"
+    assert rows.trial_no.tolist() == list(range(30)) and 5 < bayesian.sum() < 25
+    assert rows.temperature.between(0, 5).equals(bayesian) and rows.row_share.between(0.5, 1).equals(~bayesian)
+    assert np.vstack(rows.fold_scores).sum(axis=1) / 3 == pytest.approx(rows.score)
+    assert -1.095 < rows.score[rows.is_best].item() == rows.score.max() < -1.06
 
 
 @about(tuning.resume_tuning)

@@ -10,11 +10,18 @@ from liftscope.learning.effect_learners import DRLearner, NonparametricDML, TLea
 from liftscope.learning.least_squares import Additive
 from liftscope.learning.nuisance import model_per_group
 from liftscope.learning.search import SearchSettings, TrialStore, best_trial, run_search
-from liftscope.learning.search_space import FloatRange, IntRange, Range
+from liftscope.learning.search_space import Choice, Conditional, FloatRange, IntRange, Range
 from liftscope.sources.outputs import Folder
 from tests.support import frame
 
 SPACE = {"x": FloatRange(0.0, 1.0)}
+BRANCHING = {
+    "depth": Conditional("shape", {"deep": IntRange(6, 9), "flat": IntRange(1, 2)}),
+    "shape": Conditional("family", {"tree": Choice(("deep", "flat", "stump"))}),
+    "family": Choice(("tree", "line")),
+    "penalty": Conditional("family", {"line": Conditional("shrunk", {"True": FloatRange(1.0, 2.0)})}),
+    "shrunk": Choice((True, False)),
+} | SPACE
 
 
 class Parabola:
@@ -53,6 +60,44 @@ def test_time_limit_and_single_fold():
     assert [len(trial.fold_scores) for trial in trials] == [1] * 4
 
 
+def test_a_zero_time_limit_stops_a_default_search_early():
+    trials = run_search(Parabola(), SPACE, SearchSettings(timeout_seconds=0))
+    assert 0 < len(trials) < 6 and best_trial(trials)
+    assert len(run_search(Parabola(), SPACE, SearchSettings(timeout_seconds=3600))) == 30
+
+
+def test_only_active_settings_are_drawn_each_from_its_own_range():
+    drawn = [trial.parameters for trial in run_search(Parabola(), BRANCHING, SearchSettings(trials=99))]
+    for one in drawn:
+        assert ("shape" in one) == (one["family"] == "tree")
+        assert ("penalty" in one) == (one["family"] == "line" and one["shrunk"])
+        assert one.get("depth") in {"deep": range(6, 10), "flat": (1, 2)}.get(one.get("shape"), [None])
+    assert len(set(map(frozenset, drawn))) == 4
+
+
+def test_a_conditional_search_continues_its_sequence_in_any_order_of_declaration(spark, tmp_path):
+    store = TrialStore.open(Folder(spark, str(tmp_path)), "branching")
+    run_search(Parabola(), BRANCHING, SearchSettings(trials=7, prune=False), store)
+    backwards = SearchSettings(trials=8, prune=False, space=dict(reversed(BRANCHING.items())))
+    run_search(Parabola(), {}, SearchSettings.from_dict(backwards.to_dict()), store)
+    in_one_go = run_search(Parabola(), BRANCHING, SearchSettings(trials=15, prune=False))
+    assert [trial.parameters for trial in store.load()] == [trial.parameters for trial in in_one_go]
+
+
+@pytest.mark.parametrize(
+    ("change", "complaint"),
+    [
+        ({"x": Conditional("size", {"big": FloatRange(0.0, 1.0)})}, "not searched"),
+        ({"x": Conditional("family", {"forest": FloatRange(0.0, 1.0)})}, "not a choice"),
+        ({"x": Conditional("depth", {"6": FloatRange(0.0, 1.0)})}, "not a choice"),
+        ({"family": Conditional("shape", {"deep": Choice(("tree", "line"))})}, "circle"),
+    ],
+)
+def test_conditions_that_cannot_hold_are_rejected(change, complaint):
+    with pytest.raises(ValueError, match=complaint):
+        SearchSettings(space=BRANCHING | change)
+
+
 def test_a_stopped_search_resumes_without_repeating_itself(spark, tmp_path):
     searches, settings = Folder(spark, str(tmp_path)), SearchSettings(trials=6, batch=2, prune=False)
     first = Parabola()

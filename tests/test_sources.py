@@ -12,7 +12,7 @@ from liftscope.runtime import local_table
 from liftscope.sources.delimited import DelimitedFiles, read_lines, split_record
 from liftscope.sources.outputs import Folder, latest, publishing
 from liftscope.sources.predictions import export_predictions, read_exported_text
-from liftscope.sources.tables import ReadOptions, read_sources, read_table
+from liftscope.sources.tables import ReadOptions, read_folder, read_sources, read_table, scan
 from tests.support import setting, values
 
 
@@ -36,6 +36,26 @@ def test_five_hundred_files_need_only_a_few_jobs(spark, tmp_path):
     assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("stacking")) < 30
 
 
+@pytest.mark.parametrize("delimiter", ",;")
+def test_quoted_line_breaks_survive_in_order_across_files(spark, tmp_path, delimiter):
+    notes = ["two\nlines", "\n\n", ' "a",\r\n;b\\', "\r", '"', "# no comment\n", None, "é" * 9000 + "\n", "plain "] * 20
+    for number, name in enumerate(["a.csv", "b.csv", "c.csv"]):
+        with (tmp_path / name).open("w", newline="") as file:
+            records = [("note", "n"), *((note, number) for note in notes[number:])]
+            csv.writer(file, delimiter=delimiter, lineterminator="\n").writerows(records)
+    with setting(spark, "spark.sql.files.maxPartitionBytes", "20000"):
+        rows = read_folder(spark, str(tmp_path), ReadOptions(delimiter))
+    expected = [(number, number, *record) for number in range(3) for record in enumerate(notes[number:])]
+    assert values(rows, "file_index", "n", "record_no", "note") == expected
+    assert values(read_table(spark, str(tmp_path / "a.csv"), ReadOptions(delimiter)), "note") == notes
+
+
+def test_a_file_whose_quotes_close_on_each_line_is_still_split(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("note\n" + '"a ""b"", c"\n' * 100)
+    with setting(spark, "spark.sql.files.maxPartitionBytes", "400"):
+        assert scan(spark, str(tmp_path / "a.csv")).rdd.getNumPartitions() > 1
+
+
 def test_malformed_records_fail_unless_they_are_tolerated(spark, tmp_path):
     (tmp_path / "a.csv").write_text("age,claims\n30,1\n40\n")
     with pytest.raises(Exception, match="a.csv"):
