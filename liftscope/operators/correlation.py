@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from itertools import accumulate
+from functools import partial
+from itertools import accumulate, batched, combinations_with_replacement, zip_longest
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +17,7 @@ from liftscope.functions.sql import array, double, named, quoted
 from liftscope.functions.values import finite_or, is_flag, is_number
 from liftscope.operators.array_sums import Batches, KeyedArrays, matrix, sum_arrays
 from liftscope.operators.ordering import running_totals, tasks_for
-from liftscope.runtime import MAX_BROADCAST_BYTES, local_table, materialize, salted_join, ship_with_tasks
+from liftscope.runtime import MAX_BROADCAST_BYTES, concurrently, local_table, materialize, salted_join, ship_with_tasks
 
 ship_with_tasks(__name__)
 
@@ -25,6 +26,10 @@ CONSTANT_TOLERANCE = 1e-13
 
 RANKS_AT_ONCE = 1 << 20
 
+# Rank correlations are found in tiles of this many columns by as many partners, and this many tiles at a time.
+TILE_COLUMNS = 20
+TILES_AT_ONCE = 4
+
 
 @dataclass(frozen=True)
 class Correlations:
@@ -74,54 +79,89 @@ def pearson(rows: DataFrame, columns: Sequence[str]) -> Correlations:
 
 
 def spearman(
-    rows: DataFrame, columns: Sequence[str], key: str = "row_id", max_broadcast_bytes: int = MAX_BROADCAST_BYTES
+    rows: DataFrame,
+    columns: Sequence[str],
+    key: str = "row_id",
+    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
+    tile_columns: int = TILE_COLUMNS,
 ) -> Correlations:
     """Rank correlations, with ties sharing their average rank within each pair's rows.
 
-    A value's rank depends on the partner column, whose gaps decide which rows count. Each column's
-    distinct values are therefore sorted once with one running count per partner. The smallest of these
-    rank tables are broadcast, as many as fit the bound, and only the others are joined with the rows.
+    A value's rank depends on the partner column, whose gaps decide which rows count. The pairs are
+    therefore cut into tiles, in which a value has at most ``tile_columns`` ranks. No shuffled row is wider
+    than that, however wide the table, and only a few tiles' ranks exist at a time.
     """
-    values, width, spark = _finite_values(columns), len(columns), rows.sparkSession
+    values, width = _finite_values(columns), len(columns)
     n_rows, *n_finite = rows.selectExpr("count(*)", *(f"count({value})" for value in values)).first()
-    wide = rows.selectExpr(f"{key} AS row_key", f"{array(values)} AS x")
+    tiles = list(combinations_with_replacement(batched(range(width), tile_columns), 2))
+
+    def measure(one: tuple[int, ...], other: tuple[int, ...]) -> Mapping[int, np.ndarray]:
+        members = list(dict.fromkeys(one + other))
+        wide = rows.selectExpr(f"{key} AS row_key", f"{array(values[column] for column in members)} AS x")
+        has_gaps = [n_finite[column] < n_rows for column in members]
+        sides = list(range(len(one))), list(range(len(members) - len(other), len(members)))
+        return _rank_moments(wide, n_rows, sides, has_gaps, max_broadcast_bytes)
+
+    moments = np.zeros((4, width, width))
+    measured = concurrently(rows.sparkSession, [partial(measure, *tile) for tile in tiles], TILES_AT_ONCE)
+    for (one, other), sums in zip(tiles, measured):
+        moments[:, *np.ix_(one, other)], moments[:, *np.ix_(other, one)] = sums.get(0, 0), sums.get(1, 0)
+    return _from_moments(columns, {0: moments})
+
+
+def _rank_moments(
+    wide: DataFrame, n_rows: int, sides: Sequence[list[int]], has_gaps: Sequence[bool], max_broadcast_bytes: int
+) -> Mapping[int, np.ndarray]:
+    """For each of a tile's two ``sides``, the moments of its columns' ranks against those of the other.
+
+    Each column's distinct values are sorted once, with one running count per partner. The smallest of these
+    rank tables are broadcast, as many as fit the bound, and only the others are joined with the rows.
+    """
+    spark, width, oriented = wide.sparkSession, len(has_gaps), [sides, sides[::-1]]
     # Partners without gaps all count every row, so they share one running count.
-    conditions = ["true" if count == n_rows else f"x[{i}] IS NOT NULL" for i, count in enumerate(n_finite)]
-    distinct = list(dict.fromkeys(conditions))
-    counter_of, n_counters = [distinct.index(condition) for condition in conditions], len(distinct)
+    conditions = [[f"x[{b}] IS NOT NULL" if has_gaps[b] else "true" for b in partners] for _, partners in oriented]
+    distinct = [list(dict.fromkeys(own)) for own in conditions]
+    counter_of = [list(map(counted.index, own)) for counted, own in zip(distinct, conditions)]
+    by_side = enumerate(zip_longest(*distinct, fillvalue="false"))
+    counters = {f"c{i}": f"BIGINT(IF(a < {len(sides[0])}, {first}, {second}))" for i, (first, second) in by_side}
 
     cells = wide.selectExpr("*", "posexplode(x) AS (a, v)")
-    counters = {f"c{i}": f"IF({condition}, 1L, 0L)" for i, condition in enumerate(distinct)}
     counted = running_totals(cells.where("v IS NOT NULL"), ["a"], ["v"], counters, merge_ties=True, at_most=n_rows)
     centred_ranks = array(f"{name} - ({name}_tied + {name}_total) / 2" for name in counters)
     rank_tables = materialize(counted.select("a", "v", *named(ranks=centred_ranks)))
-    small, large = _fetch_smallest(rank_tables, n_counters, max_broadcast_bytes)
+    small, large = _fetch_smallest(rank_tables, len(counters), max_broadcast_bytes)
     shared = spark.sparkContext.broadcast(small)
     if large:
         wanted = cells.where(F.col("a").isin(large)).drop("x")
-        joined = salted_join(wanted, rank_tables, ["a", "v"], "left", spread_by="row_key")
-        own = f"struct(a, coalesce(ranks, array_repeat({double(None)}, {n_counters})) AS ranks)"
+        joined = salted_join(wanted, rank_tables, ["a", "v"], "left", spread_by="row_key").drop("v")
+        # A row's ranks travel one column at a time, and are put together only where they are used.
+        joined, wide = (table.repartition(tasks_for(spark, n_rows * width), "row_key") for table in (joined, wide))
+        own = f"struct(a, coalesce(ranks, array_repeat({double(None)}, {len(counters)})) AS ranks)"
         by_row = joined.groupBy("row_key").agg(*named(joined=f"flatten(sort_array(collect_list({own})).ranks)"))
-        wide = wide.join(by_row, "row_key")
+        wide = wide.join(by_row.hint("merge"), "row_key")
 
-    def ranks_of(batch: pa.RecordBatch) -> np.ndarray:
-        x, ranks = matrix(batch["x"], width), np.full((len(batch), width, n_counters), np.nan)
+    def ranks_of(batch: pa.RecordBatch) -> list[np.ndarray]:
+        """Per side, the ``(rows, its columns, partners)`` ranks."""
+        x, ranks = matrix(batch["x"], width), np.full((len(batch), width, len(counters)), np.nan)
         for a, (ascending, table) in shared.value.items():
             present = np.isfinite(x[:, a])
             ranks[present, a] = table[np.searchsorted(ascending, x[present, a])]
         if large:
-            ranks[:, large] = matrix(batch["joined"], -1).reshape(len(batch), len(large), n_counters)
-        return ranks[:, :, counter_of]
+            ranks[:, large] = matrix(batch["joined"], -1).reshape(len(batch), len(large), -1)
+        return [ranks[:, side][:, :, own] for side, own in zip(sides, counter_of)]
 
     def summarise(batches: Batches) -> KeyedArrays:
-        moments, step = np.zeros((4, width, width)), max(1, RANKS_AT_ONCE // width**2)
+        moments, step = [np.zeros((4, *map(len, pair))) for pair in oriented], max(1, RANKS_AT_ONCE // width**2)
         for ranks in (ranks_of(batch[at : at + step]) for batch in batches for at in range(0, len(batch), step)):
-            paired = np.isfinite(ranks) & np.isfinite(ranks).transpose(0, 2, 1)
-            x = np.where(paired, ranks, 0.0)
-            moments += [paired.sum(axis=0), x.sum(axis=0), (x * x).sum(axis=0), np.einsum("nab,nba->ab", x, x)]
-        yield 0, moments
-
-    return _from_moments(columns, sum_arrays(wide.drop("row_key"), summarise, tasks_for(spark, n_rows)))
+            x, y = ranks[0], ranks[1].transpose(0, 2, 1)
+            paired = np.isfinite(x + y)
+            x, y = np.where(paired, x, 0.0), np.where(paired, y, 0.0)
+            n, products = paired.sum(axis=0), (x * y).sum(axis=0)
+            moments[0] += [n, x.sum(axis=0), (x * x).sum(axis=0), products]
+            moments[1] += [n.T, y.sum(axis=0).T, (y * y).sum(axis=0).T, products.T]
+        return enumerate(moments)
+
+    return sum_arrays(wide.drop("row_key"), summarise, tasks_for(spark, n_rows * width), n_keys=2)
 
 
 def _fetch_smallest(rank_tables: DataFrame, n_counters: int, max_bytes: int) -> tuple[dict[int, tuple], list[int]]:

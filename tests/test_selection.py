@@ -1,3 +1,5 @@
+import re
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -7,7 +9,11 @@ from liftscope.learning.boosting import BoostedTrees
 from liftscope.learning.effect_learners import LinearDML
 from liftscope.learning.importance import EffectGain, EffectModelGain, OutcomeGain
 from liftscope.learning.selection import Removal
+from liftscope.operators import correlation
+from liftscope.operators.array_sums import sum_arrays
 from liftscope.operators.correlation import pearson, spearman
+from liftscope.runtime import materialize
+from tests.support import physical_plan
 
 
 @pytest.fixture(scope="module")
@@ -32,8 +38,31 @@ def test_a_hundred_columns_with_gaps_rank_alike_by_broadcast_and_by_join(spark):
     numbers = generator.normal(size=(120, 100)) + generator.normal(size=(120, 1))
     numbers[:, 10:] = numbers[:, 10:].round()
     rows = pd.DataFrame(numbers).add_prefix("x").mask(generator.random(numbers.shape) < 0.1)
-    found = spearman(spark.createDataFrame(rows.reset_index(names="row_id")), list(rows), max_broadcast_bytes=1 << 20)
+    found = spearman(spark.createDataFrame(rows.reset_index(names="row_id")), list(rows), max_broadcast_bytes=1 << 17)
+    assert found.strength == pytest.approx(rows.corr("spearman").abs().to_numpy(), abs=1e-9)
+
+
+def test_a_hundred_continuous_columns_with_gaps_shuffle_no_row_wider_than_a_tile(spark, monkeypatch):
+    generator, tables, plans = np.random.default_rng(1), [], []
+    numbers = generator.normal(size=(60, 100)) + generator.normal(size=(60, 1))
+    rows = pd.DataFrame(numbers).add_prefix("x").mask(generator.random(numbers.shape) < 0.1)
+
+    def watched_store(table):
+        tables.append(stored := materialize(table))
+        return stored
+
+    def watched_sum(table, *others, **options):
+        plans.append(physical_plan(table))
+        return sum_arrays(table, *others, **options)
+
+    monkeypatch.setattr(correlation, "materialize", watched_store)
+    monkeypatch.setattr(correlation, "sum_arrays", watched_sum)
+    given = spark.createDataFrame(rows.reset_index(names="row_id"))
+    found = spearman(given, list(rows), max_broadcast_bytes=0, tile_columns=34)
     assert found.strength == pytest.approx(rows.corr("spearman").abs().to_numpy(), abs=1e-9)
+    assert len(tables) == 6 and max(len(table.first().ranks) for table in tables) == 34
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", "".join(plans))
+    assert set(re.findall(r"(\w+)#", "".join(shuffled))) == {"row_key", "x", "a", "v", "_salt", "ranks"}
 
 
 @pytest.mark.parametrize(
