@@ -124,6 +124,12 @@ class Viewed(NeedsSpark):
         return {"form": "Viewed", "inner": self.inner.to_dict(), "positions": self.view.positions, "scores": scores}
 
 
+def has_large_tables(predictor: Predictor) -> bool:
+    """Whether a model joins a level table that is too large to broadcast."""
+    views = (member.view for member in predictor.members() if isinstance(member, Viewed))
+    return any(not score.table.rows.isLocal() for view in views for score in view.scores)
+
+
 @dataclass(frozen=True)
 class ScoredLevels:
     """Training ``rows`` that hold each subject's out-of-fold score in the column of its entry in ``scores``."""

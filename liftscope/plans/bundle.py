@@ -39,13 +39,14 @@ class BundledModel:
 
 @dataclass(frozen=True)
 class Bundle:
-    """A saved bundle. Models are read when they are asked for."""
+    """A saved bundle. Models are read when they are first asked for."""
 
     folder: Folder
     registry: Mapping[str, Any]
     metadata: Mapping[str, Any]
     space: FeatureSpace
     preprocessor: Preprocessor | None
+    _models: dict[str, EffectModel] = field(default_factory=dict, init=False, repr=False)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Bundle:
@@ -81,10 +82,17 @@ class Bundle:
         restore_estimators(self.folder / "estimators")
         return self.folder.read_json("config")
 
+    def chosen(self, names: Sequence[str] = ()) -> list[str]:
+        """The named models; by default the champion, or all if there is none."""
+        return list(names) or ([self.champion] if self.champion else self.model_names)
+
     def model(self, name: str) -> EffectModel:
         _require_model(self.registry, name, self.folder)
-        stored = storage.read_json(self.folder.spark, self.folder.path_of(self.registry["models"][name]["path"]))
-        return EffectModel(self.space, load_predictor(stored, self.folder / f"models/{name}"), self.arms)
+        if name not in self._models:
+            stored = storage.read_json(self.folder.spark, self.folder.path_of(self.registry["models"][name]["path"]))
+            predictor = load_predictor(stored, self.folder / f"models/{name}")
+            self._models[name] = EffectModel(self.space, predictor, self.arms)
+        return self._models[name]
 
     def model_input(self, rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """Raw rows with their features as the models saw them in training, beside the ``keep`` columns."""

@@ -2,10 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from liftscope.settings import require
+from liftscope.sources import storage
+from liftscope.sources.outputs import Folder, latest, publishing
+
+# Hidden from readers: where batches are written before their files join the others, and Spark's own commit log.
+DRAFTS = "_drafts"
+COMMIT_LOG = "_spark_metadata"
+
+Transform = Callable[[DataFrame], DataFrame]
+
 
 def arriving_files(
     spark: SparkSession, path: str, schema: T.StructType | str, files_per_batch: int | None = None
@@ -20,6 +32,30 @@ def checkpointed(rows: DataFrame, state: str, interval: str | None) -> DataStrea
     return writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
 
 
-def append_once(rows: DataFrame, output: str, state: str, interval: str | None = None) -> StreamingQuery:
-    """Append rows to a Parquet folder. Its commit log makes each row appear once, however often the job restarts."""
-    return checkpointed(rows, state, interval).format("parquet").start(output)
+def append_once(
+    rows: DataFrame, transform: Transform, output: str, state: str, interval: str | None, *, by_batch: bool
+) -> StreamingQuery:
+    """Append transformed rows to a Parquet folder, each once however often the job restarts.
+
+    A stream cannot salt a join with a large table, so a hot key would meet in one task. ``by_batch`` transforms
+    each micro-batch as a table instead. A folder that was begun that way is continued that way.
+    """
+    folder = Folder(rows.sparkSession, output)
+    if not (by_batch or folder.has(DRAFTS)):
+        return checkpointed(transform(rows), state, interval).format("parquet").start(output)
+    require(not folder.has(COMMIT_LOG), f"{output} was begun with tables small enough to broadcast; use a new folder.")
+    writer = checkpointed(rows, state, interval)
+    return writer.foreachBatch(lambda batch, number: append_batch(batch, number, transform, folder)).start()
+
+
+def append_batch(batch: DataFrame, number: int, transform: Transform, folder: Folder) -> None:
+    """Write a whole draft of a batch and then move its files in. A replay only moves those that are left."""
+    drafts = folder.path_of(f"{DRAFTS}/{number}")
+    try:
+        draft = latest(folder.spark, drafts)
+    except FileNotFoundError:
+        with publishing(folder.spark, drafts) as draft:
+            draft.write_table("rows", transform(batch))
+    for name in storage.list_names(folder.spark, draft.path_of("rows")):
+        if name.endswith(".parquet"):
+            storage.move(folder.spark, draft.path_of(f"rows/{name}"), folder.path_of(name))

@@ -7,6 +7,7 @@ row counts however late it comes.
 from __future__ import annotations
 
 from collections import deque
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
@@ -17,7 +18,7 @@ from liftscope.operators.preprocessing import Preprocessor
 from liftscope.operators.schema import conform, fit_checks
 from liftscope.settings import require
 from liftscope.sources import storage
-from liftscope.sources.outputs import publishing
+from liftscope.sources.outputs import Folder, latest, publishing
 from liftscope.streaming.files import checkpointed
 
 FINDINGS = ("n_missing", "n_lost", "n_unseen")
@@ -59,6 +60,8 @@ def watch_schema(
     """Publish the whole ``report`` after each batch; a replayed batch publishes the same totals again.
 
     Of the versions that this run of the stream has published, the last ``keep_reports`` stay.
+    With more known levels than can be broadcast, each batch is counted as a table, whose join spreads a hot
+    level over all tasks, and is added to the totals of the batch before it.
     """
     require(keep_reports >= 1, "keep_reports must be positive")
     published: deque[str] = deque()
@@ -70,5 +73,20 @@ def watch_schema(
         if len(published) > keep_reports:
             storage.remove(report.sparkSession, published.popleft())
 
-    report = daily_schema_report(requests, expected, known, time_column)
-    return checkpointed(report, state, interval).outputMode("complete").foreachBatch(publish).start()
+    count = partial(daily_schema_report, expected=expected, known=known, time_column=time_column)
+    totals, kept = Folder(requests.sparkSession, state) / "totals", deque()
+
+    def add_up(batch: DataFrame, number: int) -> None:
+        counts = count(batch)
+        if number:
+            counts = counts.union(latest(totals.spark, totals.path_of(str(number - 1))).read_table("report"))
+        sums = named(**{name: f"sum({name})" for name in ("n_rows", *FINDINGS)})
+        with publishing(totals.spark, totals.path_of(str(number))) as folder:
+            publish(folder.write_table("report", counts.groupBy("request_day", "feature").agg(*sums)), number)
+        kept.append(folder.path)
+        if len(kept) > 2:
+            storage.remove(totals.spark, kept.popleft())
+
+    if not known.codes.isLocal():
+        return checkpointed(requests, state, interval).foreachBatch(add_up).start()
+    return checkpointed(count(requests), state, interval).outputMode("complete").foreachBatch(publish).start()

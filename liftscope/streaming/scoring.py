@@ -7,10 +7,12 @@ watermark and the result does not depend on how the stream is cut.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from liftscope.learning.level_scores import has_large_tables
 from liftscope.operators.preprocessing import Preprocessor
 from liftscope.plans.bundle import Bundle
 from liftscope.plans.score import score_rows
@@ -30,7 +32,9 @@ def score_stream(
 ) -> StreamingQuery:
     """Append the scores of a saved bundle to ``output``. A promotion takes effect at the next start."""
     bundle = Bundle.load(requests.sparkSession, bundle_path)
-    return append_once(score_rows(bundle, requests, keep, models), output, state, interval)
+    joins = any(has_large_tables(bundle.model(name).predictor) for name in bundle.chosen(models))
+    score = partial(score_rows, bundle, keep=keep, models=models)
+    return append_once(requests, score, output, state, interval, by_batch=joins or _is_large(bundle.preprocessor))
 
 
 def encode_stream(
@@ -44,4 +48,9 @@ def encode_stream(
 ) -> StreamingQuery:
     """Append model-ready rows, made by a saved preprocessor, to ``output``."""
     preprocessor = Preprocessor.load(Folder(requests.sparkSession, preprocessor_path))
-    return append_once(preprocessor.transform(requests, keep), output, state, interval)
+    encode = partial(preprocessor.transform, keep=keep)
+    return append_once(requests, encode, output, state, interval, by_batch=_is_large(preprocessor))
+
+
+def _is_large(preprocessor: Preprocessor | None) -> bool:
+    return preprocessor is not None and not preprocessor.codes.isLocal()

@@ -21,8 +21,9 @@ from liftscope.plans.explain import explain_bundle
 from liftscope.plans.refit import fit_bundle
 from liftscope.plans.score import score_rows, score_table
 from liftscope.queries import scoring
+from liftscope.sources import storage
 from liftscope.sources.outputs import Folder, latest
-from liftscope.streaming.files import arriving_files
+from liftscope.streaming.files import append_batch, arriving_files
 from liftscope.streaming.monitoring import watch_schema
 from liftscope.streaming.scoring import encode_stream, score_stream
 from tests.support import assert_same_rows, data_dir, frame, physical_plan, setting, values
@@ -101,7 +102,9 @@ def test_a_restarted_stream_encodes_a_hot_level_from_a_large_code_table(spark, t
     for arrival in ("row_id < 9000", "row_id >= 9000"):
         requests.where(arrival).write.parquet(inbox, mode="append")
         arriving = arriving_files(spark, inbox, requests.schema)
-        encode_stream(arriving, saved, output, state, keep=["row_id"]).awaitTermination()
+        # Spark would merge the tasks of so small a batch, however well its keys are spread.
+        with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+            encode_stream(arriving, saved, output, state, keep=["row_id"]).awaitTermination()
     encoded = frame(spark.read.parquet(output).selectExpr("*", "_metadata.file_name AS task")).sort_values("row_id")
     assert encoded.level.tolist() == [-1, -1, 0, *(1 if number % 2 else number // 2 + 1 for number in range(1, 30_000))]
     assert encoded.task[encoded.level == 1].nunique() > 2
@@ -121,6 +124,32 @@ def test_a_stream_spreads_a_hot_unseen_level_and_joins_rare_ones(spark, tmp_path
     assert found.task.value_counts().max() < len(found) / 4
 
 
+def test_a_level_that_was_rare_in_training_and_is_hot_in_the_stream_is_spread(spark, tmp_path, nothing_is_small):
+    inbox, output, state, saved = (str(tmp_path / name) for name in ("inbox", "encoded", "state", "preprocessor"))
+    jobs = spark.range(200).selectExpr("id AS row_id", "STRING(id) AS job")
+    Preprocessor.fit(jobs, ["job"]).save(Folder(spark, saved))
+    spark.range(4000).selectExpr("id AS row_id", "STRING(least(id, 199)) AS job").write.parquet(inbox)
+    with setting(spark, "spark.sql.adaptive.enabled", "false"):
+        encode_stream(arriving_files(spark, inbox, jobs.schema), saved, output, state).awaitTermination()
+    found = frame(spark.read.parquet(output).selectExpr("job", "_metadata.file_name AS task"))
+    assert sorted(found.job) == [*range(199), *[199] * 3801] and found.task.value_counts().max() < len(found) / 2
+
+
+def test_a_batch_that_stops_between_its_files_is_completed_and_not_doubled(spark, tmp_path, monkeypatch):
+    batch, folder, move = spark.range(90, numPartitions=3), Folder(spark, str(tmp_path)), storage.move
+
+    def move_one_and_stop(*paths):
+        move(*paths)
+        raise OSError("stopped")
+
+    with monkeypatch.context() as failing, pytest.raises(OSError, match="stopped"):
+        failing.setattr(storage, "move", move_one_and_stop)
+        append_batch(batch, 0, lambda rows: rows, folder)
+    for _ in range(2):
+        append_batch(batch, 0, lambda rows: rows, folder)
+        assert sorted(frame(spark.read.parquet(folder.path)).id) == list(range(90))
+
+
 def test_another_process_scores_with_a_bundle_of_own_and_spark_models(spark, experiment, tmp_path):
     path, requests, output = (str(tmp_path / name) for name in ("mixed_v1", "requests.parquet", "scores"))
     supplied = SparkModels.of(DecisionTreeRegressor(maxDepth=2), LogisticRegression(maxIter=3))
@@ -133,7 +162,10 @@ def test_another_process_scores_with_a_bundle_of_own_and_spark_models(spark, exp
     assert scores.join(experiment, "row_id").corr("cate_x_learner", "price") > 0.7
 
 
-def test_a_restarted_report_counts_late_rows_once_by_utc_day(spark, experiment, table, tmp_path):
+@pytest.mark.parametrize("many_levels", [False, True])
+def test_a_restarted_report_counts_late_rows_once_by_utc_day(spark, experiment, table, tmp_path, many_levels, request):
+    if many_levels:
+        request.getfixturevalue("nothing_is_small")
     inbox, output, state = (str(tmp_path / name) for name in ("inbox", "report", "state"))
     expected, known = experiment.select("price", "region").schema, Preprocessor.fit(experiment, ["region"])
     day = {number: datetime.datetime(2025, 3, number, 23, 30, tzinfo=datetime.UTC) for number in (1, 20)}
