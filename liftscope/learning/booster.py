@@ -50,7 +50,7 @@ class Booster:
     """One model to be fitted, with the ``settings`` of its learner.
 
     It sees the ``(fold, group)`` pairs of ``coverage``, and the lines ``targets`` of a block as label and
-    weight. Each tree is offered a share of the ``features``, and the ``fixed`` ones.
+    weight. Each tree is offered a share of the ``features``, and the ``treatment`` if that is one.
     """
 
     settings: SimpleNamespace
@@ -58,7 +58,7 @@ class Booster:
     coverage: np.ndarray
     targets: list[int]
     features: list[int]
-    fixed: list[int]
+    treatment: list[int]
     n_bins: Sequence[int]
     is_categorical: Sequence[bool]
     seed: int
@@ -88,7 +88,7 @@ class Booster:
         offered, n_offered = self.features, math.ceil(self.settings.feature_share * len(self.features))
         if n_offered < len(offered):
             offered = sorted(np.random.default_rng([self.seed, tree_no, 0]).permutation(offered)[:n_offered].tolist())
-        return Layout([*offered, *self.fixed], self.n_bins, self.is_categorical)
+        return Layout([*offered, *self.treatment], self.n_bins, self.is_categorical)
 
 
 def label_moments(block: Block) -> np.ndarray:
@@ -163,9 +163,9 @@ class Growth:
     A tree deepens level by level. Of two siblings only the smaller is asked about, since the other's
     histogram is what remains of their parent's.
 
-    Two features may matter only together. A split without evidence is therefore tried below one that has
-    it, and undone if nothing follows. If even the best root has none, the root halves the rows by each
-    feature in turn, and stays with one below which it finds more.
+    Two features may matter only together, so that neither ever wins a split. If even the best root lacks
+    evidence, the root therefore halves the rows by each feature in turn, and stays with one below which it
+    finds more. Likewise the treatment is tried where a branch runs out of evidence, and undone if nothing follows.
     """
 
     def __init__(self, booster: Booster):
@@ -212,18 +212,22 @@ class Growth:
         splits = self.question.layout.best_splits(sums, shape.buds, self._criterion, settings.min_leaf_rows)
         worthy = [split for split in splits if split.gain > settings.min_gain]
         if shape.splits:
-            worthy = [one for one in worthy if any(map(self._has_evidence, (one, shape.split_above(one.node))))]
+            worthy = list(filter(self._has_evidence, worthy))
+            for slot, node in enumerate(shape.buds if self.booster.treatment else ()):
+                if self._has_evidence(shape.split_above(node)) and all(split.node != node for split in worthy):
+                    worthy += self._halving(sums[:, slot], node, self.booster.treatment)
         elif worthy and not self._has_evidence(worthy[0]) and settings.max_depth > 1:
-            worthy = self._halving(sums) or worthy
+            offered = self.question.layout.numbers + self.question.layout.categories
+            self._turn = min(offered, key=lambda feature: (feature < self._turn, feature))
+            worthy = self._halving(sums[:, 0], 0, [self._turn]) or worthy
         worthy.sort(key=lambda split: -split.gain)
         grown = shape.grown(worthy[:room], settings.min_leaf_rows, settings.max_depth)
         return grown if len(worthy) < room else grown._replace(buds=())
 
-    def _halving(self, sums: np.ndarray) -> list[Split]:
+    def _halving(self, sums: np.ndarray, node: int, features: Sequence[int]) -> list[Split]:
         settings, layout = self.booster.settings, self.question.layout
-        self._turn = min(layout.numbers + layout.categories, key=lambda feature: (feature < self._turn, feature))
-        split = layout.halving_split(sums, self._turn, self._criterion)
-        return [split] if split.gain > settings.min_gain and min(split.rows) >= settings.min_leaf_rows else []
+        splits = (layout.halving_split(sums, node, feature, self._criterion) for feature in features)
+        return [one for one in splits if one.gain > settings.min_gain and min(one.rows) >= settings.min_leaf_rows]
 
     def _finish(self, shape: Sapling) -> Tree:
         proven = {split.node for split in shape.splits[1:] if self._has_evidence(split)}

@@ -14,7 +14,6 @@ from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from types import SimpleNamespace
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -126,7 +125,7 @@ class BoostedTrees(BaseLearner):
             coverage=one.coverage(training),
             targets=[targets[target] for target in one.targets],
             features=varied_features(training),
-            fixed=[len(training.space.names)] * one.with_treatment,
+            treatment=[len(training.space.names)] * one.with_treatment,
             n_bins=nursery.n_bins,
             is_categorical=nursery.is_categorical,
             seed=training.seed,

@@ -57,7 +57,7 @@ def hybrid_attributions(
     stored = materialize(derive(rows, _key="monotonically_increasing_id()"))
     spread = stored.repartition(tasks_for(spark, stored.count() * n_donors * n_steps // 10), "_key")
     scored = materialize(derive(score(spread, "_own"), _own="array_max(_own)"))
-    pairs = scored.selectExpr("_key", "_own", *map(quoted, features), f"explode(sequence(0L, {n_donors - 1})) AS _donor")
+    pairs = scored.selectExpr("*", f"explode(sequence(0L, {n_donors - 1})) AS _donor")
     steps = pairs.join(F.broadcast(spark.createDataFrame(donors)), "_donor")
     mixed = {name: f"IF({replaced[at]}, _given_{at}, {quoted(name)})" for at, name in enumerate(features)}
     hybrids = steps.selectExpr("*", f"explode(sequence(1, {n_steps})) AS _step").select(

@@ -99,7 +99,7 @@ def _explain_by_hybrids(
 def _explain_in_tasks(
     model: EffectModel, rows: DataFrame, background: DataFrame, seed: int, exact: bool
 ) -> tuple[DataFrame, float] | None:
-    """The rows with their ``_parts``, and the base value; nothing if exact values are wanted and have no closed form."""
+    """The rows with their ``_parts``, and the base value; nothing if ``exact`` values have no closed form."""
     bound = Binding(background, model.space, model.predictor if model.arms == 1 else Largest([model.predictor]))
     space, predictor = bound.space, bound.predictor
     vectors = matrix(bound.rows.select(space.vector(bound.rows)).toArrow()[0].combine_chunks(), len(space.features))

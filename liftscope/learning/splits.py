@@ -185,14 +185,14 @@ class Layout:
                 splits.append(Split(nodes[slot], feature, turns.tobytes(), gains.item(slot, best), evidence, sides))
         return splits
 
-    def halving_split(self, sums: np.ndarray, feature: int, criterion: Criterion) -> Split:
-        """The root's most even split along one feature's bins, whatever it gains."""
+    def halving_split(self, sums: np.ndarray, node: int, feature: int, criterion: Criterion) -> Split:
+        """From one node's ``(sums, cells)``, its most even split along a feature's bins, whatever that gains."""
         index = (self.numbers + self.categories).index(feature)
-        below = sums[:, 0, self.starts[index] : self.starts[index + 1]].cumsum(axis=-1)
+        below = sums[:, self.starts[index] : self.starts[index + 1]].cumsum(axis=-1)
         last_left = np.abs(2 * below[0] - below[0, -1]).argmin()
         left, whole, turns = below[:, last_left], below[:, -1], np.arange(below.shape[1]) > last_left
         sides = left.tolist(), (whole - left).tolist()
-        return Split(0, feature, turns.tobytes(), float(criterion.gain(left, whole)), 0.0, sides)
+        return Split(node, feature, turns.tobytes(), float(criterion.gain(left, whole)), 0.0, sides)
 
     def _cut(self, candidate: int, slot: int, orders: Sequence[tuple[int, np.ndarray]]) -> tuple[int, np.ndarray]:
         """The feature and turns of a candidate: numbers with missing values right, then left, then categories."""

@@ -5,6 +5,7 @@ from __future__ import annotations
 import sys
 from collections import deque
 from collections.abc import Iterator
+from itertools import compress
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -51,6 +52,6 @@ def _nodes(space: FeatureSpace, trees: Trees) -> Iterator[tuple]:
 
 def _rule(feature: Feature, goes_right: np.ndarray) -> tuple:
     if feature.is_categorical:
-        return None, None, [level for level, right in zip(feature.levels, goes_right[1:]) if not right], not goes_right[0]
+        return None, None, list(compress(feature.levels, ~goes_right[1:])), not goes_right[0]
     bounds = [-sys.float_info.max, *feature.edges, sys.float_info.max]
     return bounds[np.count_nonzero(~goes_right[1:])], not goes_right[0], None, None

@@ -49,6 +49,13 @@ def data_dir(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"], scale))
 
 
+def mailing_rows(scale: str) -> pd.DataFrame:
+    """The study rows of the mailing experiment, by ``row_id``."""
+    features = pd.read_parquet(f"{data_dir(scale)}/study_features.parquet")
+    labels = pd.read_parquet(f"{data_dir(scale)}/mailing_labels.parquet")
+    return features.merge(labels).query("t in (0, 1) and y in (0, 1)").set_index("row_id")
+
+
 def run_sql(sql: str, folder: str) -> pa.Table:
     """Run DuckDB SQL over the tables of a folder."""
     with duckdb.connect() as connection:

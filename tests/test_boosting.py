@@ -13,7 +13,7 @@ from liftscope.learning.training import Regression
 from liftscope.learning.tree_table import tree_table
 from liftscope.queries import estimation, selection
 from liftscope.queries.tables import STUDY_NUMBERS
-from tests.support import about, data_dir, frame, setting
+from tests.support import about, frame, mailing_rows, setting
 
 TEXTBOOK = BoostedTrees(min_evidence=0.0, level_penalty=0.0)
 CURVE = "sin(price / 20) * wealth + wealth / 2 + y"
@@ -21,7 +21,8 @@ CURVE = "sin(price / 20) * wealth + wealth / 2 + y"
 
 @pytest.fixture(scope="module")
 def examples(training) -> pd.DataFrame:
-    return frame(training.rows.selectExpr("*", f"{CURVE} AS curve").withColumn("x", training.space.vector(training.rows)))
+    labelled = training.rows.selectExpr("*", f"{CURVE} AS curve")
+    return frame(labelled.withColumn("x", training.space.vector(labelled)))
 
 
 @pytest.fixture(scope="module")
@@ -111,8 +112,7 @@ def test_a_table_lists_splits_on_levels_and_on_gaps(spark, training):
 
 @about(estimation.boosted_tree_table)
 def test_the_published_trees_can_be_audited_from_the_rows(rows):
-    features, labels = (pd.read_parquet(f"{data_dir('sf0.01')}/{n}.parquet") for n in ("study_features", "mailing_labels"))
-    study = features.merge(labels).query("t in (0, 1) and y in (0, 1)")
+    study = mailing_rows("sf0.01")
     x, y = study[[*STUDY_NUMBERS, "has_email"]].astype(float), study.y.to_numpy(float)
     cuts = rows.dropna()[["feature", "threshold"]].drop_duplicates().itertuples(index=False)
     rules = [(*cut, missing_left) for cut in cuts for missing_left in (False, True)]

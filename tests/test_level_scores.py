@@ -9,7 +9,7 @@ import pytest
 from liftscope.functions.sql import derive
 from liftscope.functions.statistics import random_draw
 from liftscope.learning.boosting import BoostedTrees
-from liftscope.learning.effect_learners import CausalForest, DRLearner, SLearner, TLearner, fit_learners
+from liftscope.learning.effect_learners import CausalForest, DRLearner, SLearner, fit_learners
 from liftscope.learning.estimator import EffectModel
 from liftscope.learning.forests import HonestForest
 from liftscope.learning.importance import effect_permutation_importance, gain_shares
@@ -52,7 +52,8 @@ def customers(spark) -> TrainingSet:
 
 @pytest.fixture(scope="module")
 def model(customers) -> EffectModel:
-    return EffectModel(customers.space, *customers.fit([Regression(BoostedTrees(), "unprompted", without=WITHOUT_FIRST)]), 1)
+    (predictor,) = customers.fit([Regression(BoostedTrees(), "unprompted", without=WITHOUT_FIRST)])
+    return EffectModel(customers.space, predictor, arms=1)
 
 
 def on_unseen_rows(customers: TrainingSet, models: list, by: str) -> pd.core.groupby.DataFrameGroupBy:
@@ -64,7 +65,8 @@ def test_scores_are_shrunken_means_without_a_rows_own_inner_fold(customers):
     subject = Subject("agent", "y", "1 + t", "1D", "fold > 0")
     levels = ScoredLevels.fit(customers.rows, customers.space, [subject], seed=3)
     score, inner = levels.scores[subject], f"pmod({random_draw('levels', 3)}, {INNER_FOLDS})"
-    rows = frame(derive(levels.rows, inner=inner, level="coalesce('=' || agent, 'missing')", w="IF(fold > 0, 1 + t, 0)"))
+    rows = frame(derive(levels.rows, inner=inner, level="coalesce('=' || agent, 'missing')"))
+    rows["w"] = (rows.fold > 0) * (1 + rows.t)
     rows["gap"] = rows.w * (rows.y - np.average(rows.y, weights=rows.w))
     whole, own = (rows.groupby(keys)[["gap", "w"]].transform("sum") for keys in (["level"], ["level", "inner"]))
     prior = PRIOR_ROWS * rows.w[rows.w > 0].mean()
@@ -90,7 +92,7 @@ def test_an_identifier_of_pure_noise_gains_nothing_and_costs_little(customers):
 def test_small_levels_count_together_even_without_scores(customers):
     named = TrainingSet.build(customers.rows.drop("fold").where("postcode % 1000 < 100"), ["postcode"])
     plain = BoostedTrees(trees=8, level_penalty=0.0)
-    models = named.fit([Regression(learner, "unprompted", without=WITHOUT_FIRST) for learner in (BoostedTrees(), plain)])
+    models = named.fit([Regression(one, "unprompted", without=WITHOUT_FIRST) for one in (BoostedTrees(), plain)])
     assert len(named.space.features[0].levels) == 200
     assert (on_unseen_rows(named, models, "rate").mean().diff().iloc[1] > [0.04, 0.08]).all()
 
@@ -130,7 +132,7 @@ def test_a_bundle_joins_level_tables_too_large_to_collect(spark, customers, mode
 def test_explanations_move_a_score_with_its_category(customers, model):
     few, background = customers.rows.where("row_id < 20"), customers.rows.where("row_id BETWEEN 100 AND 130")
     explained = frame(shapley_values(model, few, background).selectExpr("row_id", "attributions.postcode AS found"))
-    pairs = few.selectExpr("row_id", "postcode AS own", "agent AS own_agent").crossJoin(background.select("postcode", "agent"))
+    pairs = few.selectExpr("row_id", "postcode AS own", "agent AS own_agent").crossJoin(background.drop("row_id"))
 
     def worth(postcode: str, agent: str) -> pd.Series:
         scored = model.transform(derive(pairs, postcode=postcode, agent=agent))
@@ -144,7 +146,7 @@ def test_explanations_move_a_score_with_its_category(customers, model):
 
 @about(analysis.analyze_many_levels)
 def test_an_analysis_of_price_cells_and_agents(rows):
-    assert rows.groupby("model").row_id.nunique().to_dict() == dict.fromkeys(["agent_only", "both_codes"], len(rows) / 2)
+    assert set(rows.model) == {"agent_only", "both_codes"} and len(rows) == 2 * rows.row_id.nunique()
     assert np.allclose(rows.effect, rows.mu1 - rows.mu0) and np.isfinite(rows.bundle_effect).all()
     assert (rows.eval("(y - mu0 - t * effect) ** 2").groupby(rows.model).mean() < 1.02 * rows.y.var()).all()
     agents = rows[rows.model == "agent_only"]

@@ -35,15 +35,14 @@ from liftscope.queries import analysis, explanation, own_models
 from liftscope.queries.own_models import FEATURES, NUMBERS
 from liftscope.queries.tables import study
 from liftscope.sources.outputs import latest
-from tests.support import about, assert_same_rows, data_dir, frame
+from tests.support import about, assert_same_rows, data_dir, frame, mailing_rows
 
 Effects = Callable[[pd.DataFrame], np.ndarray]
 
 
 @pytest.fixture(scope="module")
 def mailing() -> pd.DataFrame:
-    features, labels = (pd.read_parquet(f"{data_dir('sf0.01')}/{n}.parquet") for n in ("study_features", "mailing_labels"))
-    return features.merge(labels).query("t in (0, 1) and y in (0, 1)").set_index("row_id")
+    return mailing_rows("sf0.01")
 
 
 @pytest.fixture(scope="module")
