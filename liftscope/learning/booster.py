@@ -10,6 +10,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from itertools import takewhile
+from random import Random
 from types import SimpleNamespace
 from typing import NamedTuple
 
@@ -87,7 +88,7 @@ class Booster:
     def layout(self, tree_no: int) -> Layout:
         offered, n_offered = self.features, math.ceil(self.settings.feature_share * len(self.features))
         if n_offered < len(offered):
-            offered = sorted(np.random.default_rng([self.seed, tree_no, 0]).permutation(offered)[:n_offered].tolist())
+            offered = sorted(Random(f"features/{self.seed}/{tree_no}").sample(offered, n_offered))
         return Layout([*offered, *self.treatment], self.n_bins, self.is_categorical)
 
 
@@ -154,7 +155,7 @@ class RunningScores:
         return drawn, [curvature, gradient, gradient * gradient]
 
     def _places(self, tree_no: int) -> np.ndarray:
-        return self.block.places(np.random.SeedSequence([self.booster.seed, tree_no, 1]).generate_state(1, "u8").item())
+        return self.block.places(Random(f"rows/{self.booster.seed}/{tree_no}").getrandbits(64))
 
 
 class Growth:
