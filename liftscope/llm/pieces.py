@@ -6,14 +6,20 @@ end of the word. Every random number is a hash of the row's key and a position i
 task, another partitioning or another batch size gives the same ids.
 
 Lattices are built once per distinct word of a run of texts, and every use of the word is drawn anew.
+A long stretch without spaces is parted only where no piece could reach across, which changes no chance.
 """
 
 from __future__ import annotations
 
+import math
 import os
+from array import array
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property, lru_cache
+from itertools import chain
 from pathlib import Path
+from random import Random
 
 import numpy as np
 import pandas as pd
@@ -44,7 +50,7 @@ SPACE_MARK = "▁"
 SPACE = ord(" ")
 NO_PIECE = -1
 
-# A longer stretch without spaces is sampled in parts of this size, which bounds a lattice.
+# Words up to this size advance side by side. A longer one is sampled alone, with this much of its lattice at a time.
 MAX_WORD_BYTES = 1024
 MAX_REMEMBERED_WORDS = 500_000
 
@@ -63,6 +69,18 @@ class Vocabulary:
     branches: pd.Index
     piece_at_node: np.ndarray
 
+    @cached_property
+    def longest(self) -> int:
+        return pc.max(pc.binary_length(self.spellings)).as_py()
+
+    @cached_property
+    def neighbours(self) -> np.ndarray:
+        """Whether one byte is followed by another in any piece."""
+        data, bounds = flat_bytes(self.spellings)
+        inner, found = np.setdiff1d(np.arange(len(data)), bounds), np.zeros((256, 256), bool)
+        found[data[inner - 1], data[inner]] = True
+        return found
+
 
 def tokenizer_file(path: str | None, default: str = DEFAULT_MODEL) -> Path:
     """The given file, or else the ``default`` one in the folder that ``TOKENIZER_DIR`` names."""
@@ -188,6 +206,40 @@ def count_pieces(text: Column | str, vocabulary: Vocabulary) -> Column:
     return over_texts(compute, with_leading_space(text), "BIGINT")
 
 
+def encode_pieces(text: Column | str, vocabulary: Vocabulary) -> Column:
+    """The ids of the model's usual encoding of a whole text; none for null. Words are encoded once each.
+
+    The ids always decode to the text: U+2581, which the model would read as a space, is spelled in bytes.
+    """
+    processor, remembered = SentencePieceProcessor(model_proto=vocabulary.model), {}
+    space, mark = processor.piece_to_id(SPACE_MARK), vocabulary.byte_ids[list(SPACE_MARK.encode())].tolist()
+    # No piece holds a NUL, so what follows one is encoded as if nothing came before it.
+    lead = len(processor.encode("\0"))
+
+    def around_marks(word: bytes) -> list[int]:
+        first, *others = (processor.encode(b"\0" + part)[lead:] for part in word.split(SPACE_MARK.encode()))
+        return [*first, *chain.from_iterable(mark + ids for ids in others)]
+
+    def compute(texts: pa.Array) -> pa.Array:
+        data, text_bounds = flat_bytes(texts)
+        bounds = _word_bounds(data, text_bounds)
+        coded = cut_bytes(data, bounds).dictionary_encode()
+        words = as_bytes(coded.dictionary)
+        if len(remembered) > MAX_REMEMBERED_WORDS:
+            remembered.clear()
+        new = [word for word in words if word not in remembered]
+        for word, ids in zip(new, processor.encode([word[1:] for word in new], num_threads=1)):
+            ids = around_marks(word) if SPACE_MARK.encode() in word else ids
+            remembered[word] = array("i", ids or [space]).tobytes()
+        packed, ends = flat_bytes(pa.array(map(remembered.get, words), pa.large_binary()).take(coded.indices))
+        return pa.ListArray.from_arrays(ends[np.searchsorted(bounds, text_bounds)] // 4, packed.view(np.int32))
+
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return (compute(texts[run]) for texts in batches for run in text_runs(texts))
+
+    return F.arrow_udf(encode, "ARRAY<INT>")(with_leading_space(F.coalesce(text, F.lit(""))))
+
+
 def with_leading_space(text: Column | str) -> Column:
     """A text's first word is spelled like any other, after a space."""
     return F.concat(F.when(F.octet_length(text) > 0, " ").otherwise(""), text)
@@ -202,14 +254,13 @@ def _word_bounds(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
     return np.flatnonzero(begins)
 
 
-def _split_long_words(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    long_words = np.flatnonzero(np.diff(bounds) > MAX_WORD_BYTES)
-    if not len(long_words):
+def _split_long_words(vocabulary: Vocabulary, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Every segmentation has a boundary between two characters that stand together in no piece."""
+    sizes = np.diff(bounds)
+    if sizes.max(initial=0) <= MAX_WORD_BYTES:
         return bounds
-    cuts = np.concatenate([np.arange(*bounds[word : word + 2], MAX_WORD_BYTES)[1:] for word in long_words])
-    for _ in range(3):
-        cuts -= _continues_character(data[cuts])
-    return np.union1d(bounds, cuts)
+    inside = np.flatnonzero((sizes > MAX_WORD_BYTES).repeat(sizes) & ~_continues_character(data))
+    return np.union1d(bounds, inside[~vocabulary.neighbours[data[inside - 1], data[inside]]])
 
 
 def _continues_character(data: np.ndarray) -> np.ndarray:
@@ -218,13 +269,19 @@ def _continues_character(data: np.ndarray) -> np.ndarray:
 
 def _sample_texts(vocabulary: Vocabulary, weights: np.ndarray, texts: pa.Array, seeds: np.ndarray) -> pa.Array:
     data, text_bounds = flat_bytes(texts.fill_null(""))
-    bounds = _split_long_words(data, _word_bounds(data, text_bounds))
+    bounds = _split_long_words(vocabulary, data, _word_bounds(data, text_bounds))
     first_words = np.searchsorted(bounds, text_bounds)
     text = owners(np.diff(first_words))
     word_seeds = scramble(seeds[text] + (bounds[:-1] - text_bounds[text]).astype(np.uint64))
     words = cut_bytes(data, bounds)
     ids, sizes = [np.empty(0, np.int32)], np.empty(len(words), np.int64)
-    for run in runs(np.diff(bounds), RUN_BYTES):
+    is_long = np.diff(bounds) > MAX_WORD_BYTES
+    for run in runs(np.where(is_long, RUN_BYTES, np.diff(bounds)), RUN_BYTES):
+        if is_long[run.start]:
+            spelled = data[bounds[run.start] : bounds[run.stop]]
+            ids.append(_sample_long_word(vocabulary, weights, spelled, int(word_seeds[run.start])))
+            sizes[run] = len(ids[-1])
+            continue
         coded = words[run].dictionary_encode()
         spelled, spans = flat_bytes(coded.dictionary)
         lattice = _lattice(vocabulary, spelled, spans)
@@ -235,6 +292,38 @@ def _sample_texts(vocabulary: Vocabulary, weights: np.ndarray, texts: pa.Array,
     return pa.ListArray.from_arrays(bounds_of(sizes)[first_words], np.concatenate(ids), mask=texts.is_null())
 
 
+def _sample_long_word(vocabulary: Vocabulary, weights: np.ndarray, data: np.ndarray, seed: int) -> np.ndarray:
+    """The same draw for a word of any length. Only the log weight of the paths to each position is kept."""
+
+    @lru_cache(maxsize=1)
+    def window(number: int) -> list[list[tuple[int, int, float]]]:
+        """Per position, the size, id and log weight of the pieces that end there. Margins let pieces reach in."""
+        start = number * MAX_WORD_BYTES
+        margin = min(start, vocabulary.longest + 3)
+        wider = data[start - margin : start + MAX_WORD_BYTES + 3]
+        lattice = _lattice(vocabulary, wider, np.array([0, len(wider)]))[margin:].tolist()
+        return [[(k, one, math.log(weights[one])) for k, one in enumerate(at, 1) if one != NO_PIECE] for at in lattice]
+
+    def arrivals(end: int) -> tuple[list[tuple[int, int, float]], float, list[float]]:
+        """The pieces that end after ``end`` bytes, the log weight of the best way there, and each one's share of it."""
+        pieces = window((end - 1) // MAX_WORD_BYTES)[(end - 1) % MAX_WORD_BYTES]
+        ways = [forward[end - size] + weight for size, _, weight in pieces]
+        best = max(ways, default=0.0)
+        return pieces, best, [math.exp(way - best) for way in ways]
+
+    forward, drawn, generator = array("d", [0.0]), array("i"), Random(seed)
+    for end in range(1, len(data) + 1):
+        _, best, shares = arrivals(end)
+        forward.append(best + math.log(sum(shares)) if shares else -math.inf)
+    end = len(data)
+    while end:
+        pieces, _, shares = arrivals(end)
+        ((size, piece, _),) = generator.choices(pieces, shares)
+        drawn.append(piece)
+        end -= size
+    return np.array(drawn[::-1], np.int32)
+
+
 def _lattice(vocabulary: Vocabulary, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """At ``[position, k]``, the piece that spells the ``k + 1`` bytes up to that position of a word."""
     inside = np.ones(len(data) + 1, bool)

@@ -1,11 +1,13 @@
 import math
 from collections import Counter
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pytest
 from sentencepiece import SentencePieceProcessor
 
-from liftscope.llm.pieces import count_pieces, decode_pieces, load_vocabulary, sample_pieces
+from liftscope.llm import pieces
+from liftscope.llm.pieces import count_pieces, decode_pieces, encode_pieces, load_vocabulary, sample_pieces
 from tests.llm.texts import AWKWARD, odd_documents, prose
 from tests.support import setting, values
 
@@ -31,8 +33,10 @@ def test_every_text_survives_the_round_trip(table, documents, vocabulary, proces
     assert not sample_pieces(docs.limit(0), vocabulary).collect()
 
 
-@pytest.mark.parametrize("alpha", [0.0, 0.2])
-def test_segmentations_are_drawn_by_their_probability(documents, vocabulary, processor, alpha):
+@pytest.mark.parametrize(("alpha", "window"), [(0.0, 1024), (0.2, 1024), (0.2, 2)])
+def test_segmentations_are_drawn_by_their_probability(documents, vocabulary, processor, alpha, window, monkeypatch):
+    monkeypatch.setattr(pieces, "MAX_WORD_BYTES", window)
+
     def segmentations(rest: str) -> Iterator[tuple[int, ...]]:
         if not rest:
             yield ()
@@ -66,3 +70,19 @@ def test_counts_match_the_usual_encoding(documents, vocabulary, processor):
     texts = [*AWKWARD[:-1], prose(0), prose(0), None]
     counts = documents(texts).select("doc_id", count_pieces("text", vocabulary).alias("n"))
     assert values(counts, "n", by="doc_id") == [len(processor.encode(text or "")) for text in texts]
+
+
+def test_a_long_stretch_without_spaces_has_no_forced_boundary(documents, vocabulary):
+    docs = documents(["thequickbrown" * 100 + "梦7𠜎" * 200] * 200)
+    sampled = values(sample_pieces(docs, vocabulary), "ids", by="doc_id")
+    widths = list(map(len, vocabulary.spellings.to_pylist()))
+    boundaries = Counter(end for ids in sampled for end in accumulate(widths[piece] for piece in ids))
+    assert all(abs(boundaries[end] - boundaries[end - 13]) < 45 for end in range(1018, 1031))
+    assert boundaries[1024] < 150 and boundaries[1301 + 8 * 200] == 200
+
+
+def test_the_usual_encoding_is_the_librarys_and_decodes_exactly(documents, vocabulary, processor):
+    texts = [*AWKWARD, prose(0), None]
+    encoded = documents([*texts, "▁a▁▁b ▁ c"]).withColumn("ids", encode_pieces("text", vocabulary))
+    assert values(encoded, "ids", by="doc_id")[:-1] == [processor.encode(text or "") for text in texts]
+    assert encoded.where(decode_pieces("ids", vocabulary) != encoded.text).isEmpty()
