@@ -30,9 +30,11 @@ ship_with_tasks(__name__)
 DRAWS = 8
 SUBSETS_PER_DRAW = 13
 
-# A text with fewer lexicon terms is signed by all of its terms, or unrelated short texts would collide.
 MIN_TERMS = 5
 
+# Opens the fingerprint of a text that was signed by all of its terms.
+ALL_TERMS_MARK = "*"
+
 # At eight bytes a term, 32 MB.
 MAX_BROADCAST_TERMS = 4_000_000
 TERMS_AT_ONCE = 1 << 21
@@ -68,20 +70,25 @@ def build_lexicon(
     return Lexicon(terms, docs.sparkSession.sparkContext.broadcast(pd.Index(terms.toArrow()["term"].to_numpy())))
 
 
-def with_fingerprint(docs: DataFrame, lexicon: Lexicon, text: str = "text", name: str = "fingerprint") -> DataFrame:
+def with_fingerprint(
+    docs: DataFrame, lexicon: Lexicon, text: str = "text", name: str = "fingerprint", min_terms: int = MIN_TERMS
+) -> DataFrame:
     """Add the fingerprint of each whole text, replacing any column of that ``name``.
 
     It lists hexadecimal signatures between hyphens, blank for a subset without terms of the text.
     Equal texts have equal fingerprints, and a null text is an empty one. Every row is kept, whatever
     its id, and an empty table stays empty. A lexicon too large to broadcast is joined, with the same result.
+
+    Unrelated texts with hardly any lexicon terms would collide. One with fewer than ``min_terms`` is therefore
+    signed by all of its terms, and its fingerprint begins with ``*``. With 0, the band holds at every length.
     """
     shared = lexicon.shared
     if shared is None:
-        return _with_joined_fingerprint(docs, lexicon.terms, text, name)
+        return _with_joined_fingerprint(docs, lexicon.terms, text, name, min_terms)
 
     def compute(texts: pa.Array) -> pa.Array:
         terms, sizes = _sorted_terms(texts)
-        return _sign(terms, sizes, shared.value.get_indexer(terms) >= 0)
+        return _sign(terms, sizes, shared.value.get_indexer(terms) >= 0, min_terms)
 
     return docs.withColumn(name, over_texts(compute, text, "STRING"))
 
@@ -99,14 +106,14 @@ def likeness(one: Column | str, other: Column | str) -> Column:
     return 1 - (F.pow(2, differing / DRAWS) - 1) / (F.pow(2, reached / DRAWS) - 1)
 
 
-def _with_joined_fingerprint(docs: DataFrame, lexicon: DataFrame, text: str, name: str) -> DataFrame:
+def _with_joined_fingerprint(docs: DataFrame, lexicon: DataFrame, text: str, name: str, min_terms: int) -> DataFrame:
     def term_lists(texts: pa.Array) -> pa.Array:
         terms, sizes = _sorted_terms(texts)
         return pa.ListArray.from_arrays(bounds_of(sizes), terms)
 
     def sign_lists(lists: pa.Array) -> pa.Array:
         terms, known = (field.to_numpy(zero_copy_only=False) for field in lists.flatten().flatten())
-        return _sign(terms, lists.value_lengths().fill_null(0).to_numpy(), known)
+        return _sign(terms, lists.value_lengths().fill_null(0).to_numpy(), known, min_terms)
 
     rows = materialize(docs.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("serial")))
     terms = rows.select("serial", F.explode(over_texts(term_lists, rows["row"][text], "ARRAY<BIGINT>")).alias("term"))
@@ -143,12 +150,14 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield counted(found)
 
 
-def _sign(terms: np.ndarray, sizes: np.ndarray, in_lexicon: np.ndarray) -> pa.Array:
+def _sign(terms: np.ndarray, sizes: np.ndarray, in_lexicon: np.ndarray, min_terms: int) -> pa.Array:
     owner = owners(sizes)
-    used = in_lexicon | (np.bincount(owner[in_lexicon], minlength=len(sizes)) < MIN_TERMS)[owner]
+    too_few = np.bincount(owner[in_lexicon], minlength=len(sizes)) < min_terms
+    used = in_lexicon | too_few[owner]
     terms, owner = terms[used].view(np.uint64), owner[used]
     signatures = np.full((1 + DRAWS * SUBSETS_PER_DRAW, len(sizes)), "", object)
     signatures[0] = list(map(xxhash.xxh3_128_hexdigest, _groups(terms, np.bincount(owner, minlength=len(sizes)))))
+    signatures[0, too_few] = ALL_TERMS_MARK + signatures[0, too_few]
     random = terms
     for cells in signatures[1:].reshape(DRAWS, -1):
         random = scramble(random)

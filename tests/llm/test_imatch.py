@@ -31,6 +31,32 @@ def test_the_lexicon_is_the_band_of_document_frequencies(lexicon):
     assert found == {xxhash.xxh3_64_intdigest(term) for term in BAND}
 
 
+def plain_fingerprint(text: str, min_terms: int) -> str:
+    def drawn(value: int) -> int:
+        value = (value + 0x9E3779B97F4A7C15) % 2**64
+        for shift, factor in [(30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1)]:
+            value = (value ^ value >> shift) * factor % 2**64
+        return value
+
+    too_few = len(terms(text) & BAND) < min_terms
+    hashes = map(xxhash.xxh3_64_intdigest, terms(text) if too_few else terms(text) & BAND)
+    draws = {term.to_bytes(8, "little"): term for term in sorted(hashes, key=lambda term: term ^ 2**63)}
+    signatures = ["*" * too_few + xxhash.xxh3_128_hexdigest(b"".join(draws))]
+    for _ in range(8):
+        draws = {term: drawn(value) for term, value in draws.items()}
+        for subset in range(1, 14):
+            members = [term for term, value in draws.items() if min((value & -value).bit_length(), 13) == subset]
+            signatures.append(xxhash.xxh32_hexdigest(b"".join(members)) if members else "")
+    return "-".join(signatures)
+
+
+@pytest.mark.parametrize("min_terms", [0, 5])
+def test_texts_of_every_length_are_signed_as_by_plain_python(documents, lexicon, min_terms):
+    texts = [prose(size, size) for size in [*range(60), 400, 5000]]
+    found = values(with_fingerprint(documents(texts), lexicon, min_terms=min_terms), "fingerprint", by="doc_id")
+    assert found == [plain_fingerprint(text, min_terms) for text in texts]
+
+
 def test_order_case_stop_words_and_typos_do_not_matter(documents, lexicon):
     reworded = " ".join(sorted(terms(TEXTS[0]) - {"an"})).upper() + " tyypo"
     one_more = f"{TEXTS[0]} {min(BAND - terms(TEXTS[0]))}"
