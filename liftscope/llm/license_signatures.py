@@ -72,6 +72,7 @@ WORDING = (
     ("bsl-1", "granted free of charge to any person or organization OBTAINING a copy of the software"),
     ("ofl-1.1", "granted free of charge to any person OBTAINING a copy of the font software"),
     ("unicode", "to any person obtaining a copy of the UNICODE data files"),
+    ("mit", "permission is HEREBY granted free of charge to any person obtaining a copy"),
     ("isc", "for any purpose with or without fee is HEREBY granted provided that the above copyright notice"),
     ("0bsd", "for any purpose with or without fee is HEREBY granted the software is provided as is"),
     ("hpnd", "its documentation for any purpose and without fee is HEREBY granted provided that"),

@@ -17,6 +17,7 @@ from liftscope.llm.license_signatures import SIGNATURES, Signature
 from liftscope.llm.spans import let, matches, outermost
 
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+OTHER_SIGN = r"[[^\x00-\x7F\x{FFFD}]&&[\p{P}\p{S}\p{Z}]]"
 RULE = "STRUCT<priority: INT, label: STRING, regex: STRING, confidence: DOUBLE, base: BOOLEAN>"
 
 # The only character beyond ASCII whose lower case is an ASCII letter.
@@ -32,7 +33,8 @@ def scan_licenses(docs: DataFrame, signatures: Sequence[Signature] = SIGNATURES)
     words. ``detections`` are the matches that survive two steps: one that lies within another is
     suppressed, and of two that still overlap the later rule yields. ``base_matches`` are all matches
     of base signatures. ``labels`` are those of both, distinct and sorted; ``score`` is the highest
-    confidence among them, or 0.
+    confidence among them, or 0. For ``detections`` and their positions, signs and spaces beyond ASCII, such
+    as curly quotes, part words too.
 
     Texts of any length are scanned whole; a null or empty one has no words and no matches. Repeated
     rows and null ids each get their row, and an empty table gives an empty result.
@@ -46,13 +48,23 @@ def scan_licenses(docs: DataFrame, signatures: Sequence[Signature] = SIGNATURES)
     in_words = matches("joined", "rule.regex", width="octet_length({0}) - octet_length(replace({0}, ' ', ''))")
     labelled = """named_struct('label', rule.label, 'confidence', rule.confidence, 'priority', rule.priority,
         'base', rule.base, 'start', m.start, 'stop', m.stop + 1)"""
+
+    def matched(words: str) -> str:
+        return let(
+            f"flatten(transform(due, rule -> transform({in_words}, m -> {labelled})))",
+            due=f"flatten(transform(array_intersect({words}, map_keys({rules})), keyword -> {rules}[keyword]))",
+            joined=f"IF(size(due) > 0, array_join({words}, ' '), '')",
+        )
+
+    in_parts = let(matched("parts"), parts=f"regexp_extract_all(parted, {text(WORD)}, 0)")
     scan = let(
-        f"""named_struct('n_words', CAST(size(words) AS BIGINT), 'detections', {_resolved('found')},
+        f"""named_struct('n_words', CAST(size(words) AS BIGINT), 'detections', {_resolved('found_in_parts')},
             'base_matches', filter(found, m -> m.base))""",
-        words=f"regexp_extract_all(lower(replace(text, {text(KELVIN_SIGN)}, {text(STAND_IN)})), {text(WORD)}, 0)",
-        due=f"flatten(transform(array_intersect(words, map_keys({rules})), keyword -> {rules}[keyword]))",
-        joined="IF(size(due) > 0, array_join(words, ' '), '')",
-        found=f"flatten(transform(due, rule -> transform({in_words}, m -> {labelled})))",
+        lowered=f"lower(replace(text, {text(KELVIN_SIGN)}, {text(STAND_IN)}))",
+        words=f"regexp_extract_all(lowered, {text(WORD)}, 0)",
+        found=matched("words"),
+        parted=f"IF(length(text) = octet_length(text), lowered, regexp_replace(lowered, {text(OTHER_SIGN)}, ' '))",
+        found_in_parts=f"IF(parted = lowered, found, {in_parts})",
     )
     scanned = docs.selectExpr("doc_id", "coalesce(text, '') AS text").selectExpr("doc_id", f"inline(array({scan}))")
     return scanned.selectExpr(

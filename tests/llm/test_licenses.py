@@ -20,6 +20,10 @@ NOTICES = {
     "© 2020. Tous droits réservés.": ["all-rights-reserved"],
     "Er kam mit dem Zug. Apache license version 25, thunder the mit licenseé, cc by nc2": ["apache"],
     "Send it cc by mail": [],
+    "“Apache License, Version 2.0” applies": ["apache-2"],
+    "«CC\xa0BY–NC–SA»": ["cc-by-nc-sa"],
+    "Permission is hereby granted, free of charge, to any person obtaining a copy": ["mit"],
+    "Permission is hereby granted, free of charge, to any person obtaining a copy of the Font Software": ["ofl-1.1"],
 }
 
 
