@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from liftscope.runtime import broadcast_if_small, hold
+from liftscope.runtime import hold, join_held
 
 
 def row_key(*content: Column | str) -> Column:
@@ -21,10 +21,11 @@ def row_key(*content: Column | str) -> Column:
 def join_keys(docs: DataFrame, key: Column, keys: DataFrame, how: str) -> DataFrame:
     """Semi- or anti-join documents with a table of ``key``; gives ``key`` and the whole document as ``row``.
 
-    Texts stay where they are if the keys pass the size check for a broadcast.
+    Texts stay where they are if the keys pass the size check for a broadcast. Otherwise the join is salted,
+    so that all tasks share the copies of a much-repeated row.
     """
     keyed = docs.select(key.alias("key"), F.struct("*").alias("row"))
-    return keyed.join(broadcast_if_small(hold(keys.select("key"))), "key", how)
+    return join_held(keyed, hold(keys.select("key").distinct()), ["key"], how)
 
 
 def usable_labels(labels: DataFrame, label: str) -> DataFrame:

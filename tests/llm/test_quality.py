@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from liftscope.llm.documents import training_sample
+from liftscope.llm.documents import join_keys, row_key, training_sample
 from liftscope.llm.quality_classifier import (
     combine_with_sites,
     filter_by_quality,
@@ -20,7 +20,7 @@ from liftscope.llm.quality_rules import STATISTICS, DecisionList, cover, filter_
 from liftscope.llm.queries import sites
 from liftscope.runtime import local_table
 from tests.llm.texts import counted, junk, odd_documents, prose
-from tests.support import frame, physical_plan, values
+from tests.support import frame, physical_plan, setting, values
 
 GOOD = [number % 4 > 0 for number in range(900)]
 
@@ -121,3 +121,46 @@ def test_sites_decide_doubtful_documents_and_sparse_sites_follow_their_parents(s
     on_good_host, on_bad_host, on_new_host = found[found.path == 9].sort_values("host").score
     assert on_good_host > 0.55 and on_bad_host < 0.45
     assert on_new_host == pytest.approx(good.mean(), abs=0.01)
+
+
+def test_posteriors_match_leaving_out_each_document_in_turn(spark):
+    generator, base = np.random.default_rng(1), 0.6
+    rows = pd.DataFrame({"host": generator.integers(12, size=400), "path": generator.integers(3, size=400)})
+    rows["evidence"] = generator.normal(rows.host % 4 - 1.5 + 2 * (rows.path == rows.host % 3), 1.5)
+    found = frame(combine_with_sites(spark.createDataFrame(rows), base))
+
+    def updated(prior: float, evidence: float) -> float:
+        return prior * np.exp(evidence) / (prior * np.exp(evidence) + 1 - prior)
+
+    def strength(parents: list[pd.DataFrame], site: str) -> float:
+        excess = scale = 0
+        for parent in parents:
+            below, n, rate = parent.groupby(site).sum(), parent.n.sum(), parent.good.sum() / parent.n.sum()
+            variance = max(rate * (1 - rate), 0.01 * 0.99)
+            excess += (below.n * (below.good / below.n - rate) ** 2).sum() - variance * (len(below) - 1)
+            scale += variance * (n - (below.n**2).sum() / n - (len(below) - 1))
+        return max(scale / excess - 1, 1)
+
+    def shrunk(witnesses: pd.DataFrame, prior: float, size: float) -> float:
+        return np.clip((witnesses.good.sum() + size * prior) / (witnesses.n.sum() + size), 0.01, 0.99)
+
+    by_text = updated(base, found.evidence)
+    worth = 1 - (by_text * (1 - by_text)).mean() / (base * (1 - base))
+    seen = found.assign(n=worth, good=by_text - (1 - worth) * base)
+    rate = (seen.good.sum() + base) / (seen.n.sum() + 1)
+    of_hosts, of_paths = strength([seen], "host"), strength([host for _, host in seen.groupby("host")], "path")
+    for row in seen[::7].itertuples():
+        host = seen[seen.host == row.host].drop(row.Index)
+        here, elsewhere = host[host.path == row.path], host[host.path != row.path]
+        prior = shrunk(here, shrunk(elsewhere, rate, of_hosts), 1 / (1 / (elsewhere.n.sum() + of_hosts) + 1 / of_paths))
+        expected = shrunk(host, rate, of_hosts), prior, updated(prior, row.evidence)
+        assert (row.host_posterior, row.path_posterior, row.score) == pytest.approx(expected)
+
+
+def test_removing_rows_spreads_one_that_fills_a_third_of_the_table(spark, nothing_is_small):
+    docs = spark.range(6000).selectExpr("IF(id % 3 = 0, 0, id) AS doc_id", "'some text' AS text")
+    rejected = docs.where("doc_id % 10 = 1").select(row_key("text").alias("key"))
+    with setting(spark, "spark.sql.adaptive.enabled", "false"):
+        joined = join_keys(docs, row_key("text"), rejected, "left_anti")
+        kept = frame(joined.selectExpr("row.*", "spark_partition_id() AS task"))
+    assert len(kept) == 5600 and kept.task[kept.doc_id == 0].value_counts().max() < 1000
