@@ -13,12 +13,14 @@ from collections.abc import Sequence
 from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from liftscope.llm.packing import pack_documents
+from liftscope.llm.packing import pack_tokens
+from liftscope.llm.pieces import encode_pieces, load_vocabulary
 from liftscope.llm.pii import fit_span_classifier, redact_personal_data
 from liftscope.llm.quality_classifier import filter_by_quality, fit_quality_classifier
 from liftscope.llm.quality_rules import filter_by_rules, learn_rules
-from liftscope.llm.queries import packing_items, sites, table
+from liftscope.llm.queries import sites, table
 from liftscope.llm.simhash import drop_near_duplicates
 from liftscope.runtime import scratch_path
 from liftscope.session import build_session
@@ -50,8 +52,14 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document, with its bin and offset. A null or empty text has one row without a bin."""
-    return pack_documents(packing_items(docs))
+    """One row per training sequence: its token ``ids``, the ``pieces`` in it and their ``doc_ids``.
+
+    Every text is encoded once and decodes back exactly. A null or empty one has no tokens and is in no
+    sequence; repeated rows are all packed, never two in one sequence.
+    """
+    ids, cluster = encode_pieces("text", load_vocabulary()), F.xxhash64("text")
+    sequences = pack_tokens(docs.select("doc_id", "source", ids.alias("ids"), cluster.alias("cluster")))
+    return sequences.selectExpr("bin_id", "pieces.doc_id AS doc_ids", "ids", "pieces")
 
 
 STAGES = [

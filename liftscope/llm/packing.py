@@ -13,14 +13,16 @@ from collections import Counter
 from collections.abc import Hashable, Iterator, Sequence
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from liftscope.functions.sql import derive
-from liftscope.llm.documents import row_key
+from liftscope.functions.sql import derive, named
+from liftscope.llm.batches import bounds_of
 from liftscope.operators.ordering import expand_ranges
-from liftscope.runtime import materialize, salted_join, ship_with_tasks
+from liftscope.runtime import attach, materialize, scratch_path, ship_with_tasks
+from liftscope.sources.outputs import Folder
 
 ship_with_tasks(__name__)
 
@@ -49,8 +51,7 @@ def pack_documents(
     one row with a null bin. Repeated rows are all packed, numbered by ``copy``; equally hard pieces
     are taken by id, null last. An empty table gives no rows.
     """
-    if min(capacity, shard_pieces, 1 if max_per_source is None else max_per_source) < 1:
-        raise ValueError("capacity, max_per_source and shard_pieces must be positive")
+    _check_limits(capacity, max_per_source, shard_pieces)
     tokens = F.expr("greatest(CAST(n_tokens AS BIGINT), 0L) AS n_tokens")
     distinct = docs.select("doc_id", tokens, "source", "cluster").groupBy("doc_id", "n_tokens", "source", "cluster")
     sized = materialize(derive(distinct.count(), cuts=f"greatest((n_tokens + {capacity - 1}) DIV {capacity}, 1L)"))
@@ -64,11 +65,7 @@ def pack_documents(
     ).select("shard", *PIECE)
 
     def pack_shard(shard: pa.Table) -> pa.Table:
-        shard = shard.sort_by([(name, "ascending") for name in PIECE])
-        shard = shard.take(_hardest_first(*_traits(shard), capacity, max_per_source))
-        bins, offsets = zip(*best_fit(*_traits(shard), capacity, max_per_source))
-        placed = shard.append_column("bin", pa.array(bins, pa.int64()))
-        return placed.append_column("offset", pa.array(offsets, pa.int64()))
+        return _placed(shard, PIECE, capacity, max_per_source)
 
     schema = derive(pieces, bin="CAST(NULL AS BIGINT)", offset="CAST(NULL AS BIGINT)").schema
     packed = pieces.groupBy("shard").applyInArrow(pack_shard, schema)
@@ -78,26 +75,49 @@ def pack_documents(
 def pack_tokens(
     docs: DataFrame, capacity: int = 2048, max_per_source: int | None = 4, shard_pieces: int = 4096
 ) -> DataFrame:
-    """The sequences that :func:`pack_documents` makes of documents (``doc_id``, ``ids``, ``source``, ``cluster``).
+    """Pack documents (``doc_id``, ``ids``, ``source``, ``cluster``) by the rules of :func:`pack_documents`.
 
     There is one row per ``bin_id`` with its unpadded token ``ids`` and its ``pieces``: the ``offset``,
     ``length``, ``doc_id`` and ``start`` of each, from which a trainer builds its attention mask.
 
-    The input is read twice, and a document of any length is cut before its tokens are shuffled. Null or
-    empty ``ids`` add nothing. Rows with null or repeated ids are all packed, and no rows give no rows.
+    The input is computed once. A document of any length is cut, and its tokens are shuffled once, to the
+    shard that both places and assembles them. Null or empty ``ids`` add nothing. Rows with null or
+    repeated ids are all packed, copies of one row spread over all shards, and no rows give no rows.
     """
-    keyed = docs.select(row_key("ids").alias("key"), "ids", "source", "cluster").where("array_size(ids) > 0")
-    items = keyed.selectExpr("key AS doc_id", "array_size(ids) AS n_tokens", "source", "cluster")
-    places = pack_documents(items, capacity, max_per_source, shard_pieces)
-    places = materialize(places.selectExpr("doc_id AS key", "start", "length", "bin_id", "offset"))
-
-    starts = f"sequence(0, array_size(ids) - 1, {capacity})"
-    cuts = f"transform({starts}, at -> struct(BIGINT(at) AS start, slice(ids, at + 1, {capacity}) AS ids))"
-    tokens = keyed.selectExpr("key", f"inline({cuts})").dropDuplicates(["key", "start"])
-    placed = salted_join(places, tokens, ["key", "start"], "inner", spread_by="bin_id")
-    member = "struct(struct(offset, length, key.doc_id, start) AS piece, ids)"
-    bins = placed.groupBy("bin_id").agg(F.expr(f"sort_array(collect_list({member})) AS members"))
-    return bins.selectExpr("bin_id", "flatten(members.ids) AS ids", "members.piece AS pieces")
+    _check_limits(capacity, max_per_source, shard_pieces)
+    measures = named(n_tokens="array_size(ids)", key="xxhash64(doc_id, ids)", serial="monotonically_increasing_id()")
+    folder = Folder(docs.sparkSession, scratch_path(docs.sparkSession, "tokens"))
+    stored = folder.write_table("rows", docs.select("doc_id", "ids", "source", "cluster", *measures))
+    stored = stored.where("n_tokens > 0")
+    shards = math.ceil((stored.selectExpr(f"sum(ceil(n_tokens / {capacity}))").first()[0] or 1) / shard_pieces)
+    marked = attach(stored, stored.groupBy("key").count().where("count > 1"), ["key"], "left")
+    cut = f"struct(BIGINT(at), least(n_tokens - at, {capacity}L), slice(ids, at + 1, {capacity}))"
+    pieces = marked.selectExpr(
+        "doc_id",
+        "source",
+        "cluster",
+        "xxhash64(key, IF(count > 1, serial, 0)) AS key",
+        f"inline(transform(sequence(0, n_tokens - 1, {capacity}), at -> {cut})) AS (start, length, ids)",
+    ).withColumn("shard", F.expr(f"pmod(xxhash64(key, start), {shards})"))
+
+    def assemble_shard(shard: pa.Table) -> pa.Table:
+        items = shard.drop_columns("ids").append_column("row", pa.array(range(len(shard))))
+        placed = _placed(items, ("doc_id", "key", "start"), capacity, max_per_source)
+        placed = placed.sort_by([("bin", "ascending"), ("offset", "ascending")])
+        bounds, ids = bounds_of(np.bincount(placed["bin"])), shard["ids"].take(placed["row"]).combine_chunks()
+        described = placed.select(["offset", "length", "doc_id", "start"]).to_struct_array().combine_chunks()
+        return pa.table(
+            {
+                "bin_id": np.arange(len(bounds) - 1) * shards + shard["shard"][0].as_py(),
+                "ids": pa.ListArray.from_arrays(ids.offsets.take(bounds), ids.values),
+                "pieces": pa.ListArray.from_arrays(bounds, described),
+            }
+        )
+
+    id_type, token_type = (stored.schema[name].dataType.simpleString() for name in ("doc_id", "ids"))
+    piece_type = f"STRUCT<offset BIGINT, length BIGINT, doc_id {id_type}, start BIGINT>"
+    schema = f"bin_id BIGINT, ids {token_type}, pieces ARRAY<{piece_type}>"
+    return pieces.groupBy("shard").applyInArrow(assemble_shard, schema)
 
 
 def best_fit(
@@ -130,6 +150,19 @@ def best_fit(
             insort(open_bins, Bin(chosen.room - length, chosen.number, tally, chosen.clusters | cluster_bit))
 
 
+def _check_limits(capacity: int, max_per_source: int | None, shard_pieces: int) -> None:
+    if min(capacity, shard_pieces, 1 if max_per_source is None else max_per_source) < 1:
+        raise ValueError("capacity, max_per_source and shard_pieces must be positive")
+
+
+def _placed(shard: pa.Table, order: Sequence[str], capacity: int, max_per_source: int | None) -> pa.Table:
+    """A shard's pieces with their ``bin`` and ``offset``; equally hard ones are taken in the given ``order``."""
+    shard = shard.sort_by([(name, "ascending") for name in order])
+    shard = shard.take(_hardest_first(*_traits(shard), capacity, max_per_source))
+    bins, offsets = zip(*best_fit(*_traits(shard), capacity, max_per_source))
+    return shard.append_column("bin", pa.array(bins, pa.int64())).append_column("offset", pa.array(offsets, pa.int64()))
+
+
 def _traits(shard: pa.Table) -> list[list]:
     return [shard[name].to_pylist() for name in ("length", "source", "cluster")]
 

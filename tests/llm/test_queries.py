@@ -1,7 +1,7 @@
 """The corpus queries and the pipeline on stored tables."""
 
 import hashlib
-from collections import Counter
+from collections import Counter, defaultdict
 from pathlib import Path
 
 import pandas as pd
@@ -101,12 +101,22 @@ def test_a_tenth_is_drawn_towards_the_benchmark(tables_dir, result, texts):
     assert Counter(tuple(row.values()) for row in result.to_pylist()) == expected
 
 
+def unpacked_texts(sequences: pd.DataFrame) -> dict[int, str]:
+    tokens = defaultdict(list)
+    pieces = ((piece, row.ids[piece["offset"] :]) for row in sequences.itertuples() for piece in row.pieces)
+    for piece, ids in sorted(pieces, key=lambda placed: placed[0]["start"]):
+        tokens[piece["doc_id"]] += ids[: piece["length"]].tolist()
+    return {doc_id: libraries()[1].decode(ids) for doc_id, ids in tokens.items()}
+
+
 def test_every_stage_of_the_pipeline_takes_effect(spark, tables_dir, texts, tmp_path: Path):
     packed = frame(corpus_pipeline.run(spark, tables_dir, str(tmp_path)))
+    assert 0.99 * 2048 < packed.ids.map(len).mean() <= packed.ids.map(len).max() == 2048
     versions = (latest(spark, str(tmp_path / name)) for name, _ in corpus_pipeline.STAGES)
     classified, ruled, unique, redacted, _ = (pd.read_parquet(version.path_of("rows")) for version in versions)
     assert set(texts.index) > set(classified.doc_id) > set(ruled.doc_id) > set(unique.doc_id)
-    assert set(unique.doc_id) == set(redacted.doc_id) == set(packed.doc_id) and len(unique) > 0.7 * len(texts)
+    assert set(unique.doc_id) == set(redacted.doc_id) and len(unique) > 0.7 * len(texts)
+    assert unpacked_texts(packed) == dict(zip(redacted.doc_id, redacted.text))
     assert tuple(redacted.columns) == corpus_pipeline.DOCUMENT_COLUMNS and unique.text.is_unique
     assert any(map(base_spans, unique.text)) and not any(map(base_spans, redacted.text))
 
@@ -139,4 +149,5 @@ def test_every_stage_takes_odd_rows_and_none(spark, table, tables_dir, n_rows):
     docs = odd_documents(table).limit(n_rows)
     *filters, packed = (stage(spark, docs, tables_dir).toArrow() for _, stage in corpus_pipeline.STAGES)
     assert {tuple(kept.column_names) for kept in filters} == {corpus_pipeline.DOCUMENT_COLUMNS}
-    assert filters[-1].num_rows == n_rows and packed["start"].to_pylist().count(0) == n_rows
+    starts = [piece["start"] for pieces in packed["pieces"].to_pylist() for piece in pieces]
+    assert filters[-1].num_rows == n_rows and starts.count(0) == docs.where("text != ''").count()
