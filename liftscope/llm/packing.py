@@ -28,6 +28,9 @@ ship_with_tasks(__name__)
 
 PIECE = ("doc_id", "copy", "start", "length", "source", "cluster")
 
+# Sequences leave a task in batches of this many, so that it never holds a shard's tokens twice.
+BINS_AT_ONCE = 128
+
 
 class Bin(NamedTuple):
     """Bins sort by their free room. The bitmaps hold a tally of bits per source, and a bit per cluster."""
@@ -100,19 +103,24 @@ def pack_tokens(
         f"inline(transform(sequence(0, n_tokens - 1, {capacity}), at -> {cut})) AS (start, length, ids)",
     ).withColumn("shard", F.expr(f"pmod(xxhash64(key, start), {shards})"))
 
-    def assemble_shard(shard: pa.Table) -> pa.Table:
+    def assemble_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shard = pa.Table.from_batches(batches)
         items = shard.drop_columns("ids").append_column("row", pa.array(range(len(shard))))
         placed = _placed(items, ("doc_id", "key", "start"), capacity, max_per_source)
         placed = placed.sort_by([("bin", "ascending"), ("offset", "ascending")])
-        bounds, ids = bounds_of(np.bincount(placed["bin"])), shard["ids"].take(placed["row"]).combine_chunks()
         described = placed.select(["offset", "length", "doc_id", "start"]).to_struct_array().combine_chunks()
-        return pa.table(
-            {
-                "bin_id": np.arange(len(bounds) - 1) * shards + shard["shard"][0].as_py(),
-                "ids": pa.ListArray.from_arrays(ids.offsets.take(bounds), ids.values),
-                "pieces": pa.ListArray.from_arrays(bounds, described),
-            }
-        )
+        tokens, bounds = shard["ids"], bounds_of(np.bincount(placed["bin"]))
+        for first in range(0, len(bounds) - 1, BINS_AT_ONCE):
+            own = bounds[first : first + BINS_AT_ONCE + 1]
+            ids = [tokens[row].values for row in placed["row"][own[0] : own[-1]].to_pylist()]
+            ends = bounds_of(list(map(len, ids)))[own - own[0]]
+            yield pa.record_batch(
+                {
+                    "bin_id": (first + np.arange(len(own) - 1)) * shards + shard["shard"][0].as_py(),
+                    "ids": pa.ListArray.from_arrays(ends, pa.concat_arrays(ids)),
+                    "pieces": pa.ListArray.from_arrays(own - own[0], described[own[0] : own[-1]]),
+                }
+            )
 
     id_type, token_type = (stored.schema[name].dataType.simpleString() for name in ("doc_id", "ids"))
     piece_type = f"STRUCT<offset BIGINT, length BIGINT, doc_id {id_type}, start BIGINT>"

@@ -17,7 +17,7 @@ from array import array
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property, lru_cache
-from itertools import chain
+from itertools import batched, chain
 from pathlib import Path
 from random import Random
 
@@ -53,6 +53,7 @@ NO_PIECE = -1
 # Words up to this size advance side by side. A longer one is sampled alone, with this much of its lattice at a time.
 MAX_WORD_BYTES = 1024
 MAX_REMEMBERED_WORDS = 500_000
+MAX_REMEMBERED_ENCODINGS = 100_000
 
 
 @dataclass(frozen=True)
@@ -225,17 +226,20 @@ def encode_pieces(text: Column | str, vocabulary: Vocabulary) -> Column:
         bounds = _word_bounds(data, text_bounds)
         coded = cut_bytes(data, bounds).dictionary_encode()
         words = as_bytes(coded.dictionary)
-        if len(remembered) > MAX_REMEMBERED_WORDS:
+        if len(remembered) > MAX_REMEMBERED_ENCODINGS:
             remembered.clear()
-        new = [word for word in words if word not in remembered]
-        for word, ids in zip(new, processor.encode([word[1:] for word in new], num_threads=1)):
-            ids = around_marks(word) if SPACE_MARK.encode() in word else ids
-            remembered[word] = array("i", ids or [space]).tobytes()
+        for new in batched((word for word in words if word not in remembered), 1000):
+            for word, ids in zip(new, processor.encode([word[1:] for word in new], num_threads=1)):
+                ids = around_marks(word) if SPACE_MARK.encode() in word else ids
+                remembered[word] = array("i", ids or [space]).tobytes()
         packed, ends = flat_bytes(pa.array(map(remembered.get, words), pa.large_binary()).take(coded.indices))
         return pa.ListArray.from_arrays(ends[np.searchsorted(bounds, text_bounds)] // 4, packed.view(np.int32))
 
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return (compute(texts[run]) for texts in batches for run in text_runs(texts))
+        for texts in batches:
+            pa.default_memory_pool().release_unused()
+            yield from (compute(texts[run]) for run in text_runs(texts))
+        remembered.clear()
 
     return F.arrow_udf(encode, "ARRAY<INT>")(with_leading_space(F.coalesce(text, F.lit(""))))
 
