@@ -1,3 +1,3 @@
 """Uplift modelling on Spark: from raw campaign files to a model of whom it pays to treat."""
 
-__version__ = "0.2.0"
+__version__ = "0.3.0"

@@ -3,7 +3,7 @@
 Spark's CSV reader applies one header to all files and repairs bad quoting silently. Here all files
 are read as lines in one splittable scan, and each record is matched with its own file's header.
 A record is one line, quoted as in RFC 4180. The operators take ``(file_name, line_no, line_text)``
-rows in which line 0 is the header.
+rows in which line 0 is the header. :mod:`liftscope.sources.tables` reads records that span lines.
 """
 
 from __future__ import annotations
