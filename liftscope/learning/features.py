@@ -59,8 +59,8 @@ class External(NeedsSpark):
     is_external = True
     width: int
 
-    def transform(self, rows: DataFrame, space: FeatureSpace) -> DataFrame:
-        """From rows of the features and an opaque ``_row`` to rows of that and the array ``_outputs``."""
+    def transform(self, rows: DataFrame, space: FeatureSpace, kept: Sequence[str]) -> DataFrame:
+        """From rows of the features and some ``kept`` columns to rows of those and the array ``_outputs``."""
         raise NotImplementedError
 
     def bound(self, binding: Binding) -> Predictor:
@@ -69,10 +69,13 @@ class External(NeedsSpark):
     def bound_to(self, binding: Binding, space: FeatureSpace, positions: Sequence[int]) -> Predictor:
         """:meth:`bound` for a model whose own ``space`` lies at some ``positions`` of the binding's."""
         values = list(conformed_values(binding.rows.schema, binding.space.schema).values())
-        own = named(_row="struct(*)", **{name: values[position] for name, position in zip(space.names, positions)})
+        # Private names keep the rows' own columns clear of whatever the model adds.
+        kept = {name: f"_kept_{place}" for place, name in enumerate(binding.rows.columns)}
+        hidden = {private: quoted(name) for name, private in kept.items()}
+        own = named(**hidden, **{name: values[position] for name, position in zip(space.names, positions)})
         added = [binding.add((self, place), Feature("", "double", edges=(0.0,))) for place in range(self.width)]
         outputs = {binding.space.names[position]: f"_outputs[{place}]" for place, position in enumerate(added)}
-        binding.rows = self.transform(binding.rows.select(*own), space).select("_row.*", *named(**outputs))
+        binding.rows = self.transform(binding.rows.select(*own), space, list(hidden)).select(*named(**kept | outputs))
         return Stack(list(map(Passed, added)))
 
 

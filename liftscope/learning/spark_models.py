@@ -129,8 +129,9 @@ class SparkModel(External):
     group: int | None = None
     groups: int = 1
 
-    def transform(self, rows: DataFrame, space: FeatureSpace) -> DataFrame:
-        given = model_input(rows.withColumn("t", F.lit(self.group)), space, self.inputs, self.groups, {"_row": "_row"})
+    def transform(self, rows: DataFrame, space: FeatureSpace, kept: Sequence[str]) -> DataFrame:
+        others = {name: name for name in kept}
+        given = model_input(rows.withColumn("t", F.lit(self.group)), space, self.inputs, self.groups, others)
         scored = self.model.transform(given)
         require(self.output in scored.columns, f"The model {self.model.stages[0].uid} adds no column {self.output!r}.")
         kind, output = scored.schema[self.output].dataType, F.col(quoted(self.output))
@@ -140,7 +141,7 @@ class SparkModel(External):
             require(self.width == 1, f"{self.output!r} must be an array of {self.width} numbers.")
             output = F.array(output)
         outputs = (finite_or(f"DOUBLE(get(_outputs, {place}))", "0D") for place in range(self.width))
-        return scored.select("_row", output.alias("_outputs")).select("_row", *named(_outputs=array(outputs)))
+        return scored.select(*kept, output.alias("_outputs")).select(*kept, *named(_outputs=array(outputs)))
 
     def to_dict(self) -> dict[str, Any]:
         return {"form": "SparkModel", **vars(self), "model": self.model.uid}

@@ -10,9 +10,9 @@ from pathlib import Path
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import PolynomialExpansion, StandardScaler
+from pyspark.ml.feature import PolynomialExpansion, SQLTransformer, StandardScaler
 from pyspark.ml.linalg import SparseVector
 from pyspark.ml.regression import LinearRegression
 
@@ -25,7 +25,7 @@ from liftscope.learning.hybrids import permuted_rows
 from liftscope.learning.importance import OutcomePermutation, effect_permutation_importance
 from liftscope.learning.predictors import Stack
 from liftscope.learning.shapley import shapley_values
-from liftscope.learning.spark_models import SparkModels, model_input
+from liftscope.learning.spark_models import SparkModel, SparkModels, model_input
 from liftscope.learning.training import Regression
 from liftscope.plans.bundle import Bundle
 from liftscope.plans.config import AnalysisConfig
@@ -184,3 +184,9 @@ def test_registered_models_are_explained_as_the_definitions_say(rows, mailing):
         for feature, importance in own.groupby("feature").permutation_importance.first().items():
             shuffled = requests.assign(**{feature: np.random.default_rng(0).permutation(requests[feature])})
             assert importance == pytest.approx(np.abs(effects(shuffled) - effects(requests)).mean(), rel=0.1, abs=1e-12)
+
+
+def test_a_long_chain_of_constant_models_keeps_a_small_plan(training):
+    constant = PipelineModel([SQLTransformer(statement="SELECT *, 0.25D AS effect FROM __THIS__")])
+    scored = training.with_outputs("found", Stack([SparkModel(constant, "columns", "effect") for _ in range(12)]))
+    assert scored.rows.first().found == [0.25] * 12
