@@ -1,7 +1,8 @@
 """From a chat service's event log to training text with a loss mask.
 
 The log is shuffled once, by conversation and block of turns, so that many tasks share a very long
-conversation. Folding and rendering both run on that partitioning.
+conversation. Folding and rendering both run on that partitioning. A block that is too crowded for
+one task is folded by message instead, and its turns are placed by a distributed running sum.
 """
 
 from __future__ import annotations
@@ -13,13 +14,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from liftscope.functions.sql import derive, named, over, running_over, text
-from liftscope.runtime import ship_with_tasks
+from liftscope.operators.ordering import running_totals
+from liftscope.runtime import hold, join_held, materialize, ship_with_tasks
 
 ship_with_tasks(__name__)
 
 EVENT_KINDS = ("message", "delta", "edit", "regenerate", "delete")
 TURNS_PER_BLOCK = 64
 BLOCK = f"coalesce(turn DIV {TURNS_PER_BLOCK}, {2**63 - 1}L)"
+TURN_ORDER = ["turn", "role", "text"]
+MAX_BLOCK_EVENTS = 100_000
+
+# Unlike its fields, a struct is equal to itself when the conversation is null.
+CROWD = "struct(conv_id, block)"
 
 
 @dataclass(frozen=True)
@@ -69,7 +76,11 @@ class Template:
 
 
 def format_conversations(
-    events: DataFrame, template: Template = Template(), loss_role: str = "assistant", part_chars: int = 1 << 22
+    events: DataFrame,
+    template: Template = Template(),
+    loss_role: str = "assistant",
+    part_chars: int = 1 << 22,
+    max_block_events: int | None = MAX_BLOCK_EVENTS,
 ) -> DataFrame:
     """Render the final messages of :func:`fold_events`, ordered by turn, null last, then by role and text.
 
@@ -77,24 +88,38 @@ def format_conversations(
     exclusive ``stop``, in code points of that row's text, of each text of ``loss_role``. An ordinary
     conversation is one row. A longer one continues in the order of ``block`` and ``part``; a row holds
     whole turns, at most one block of them, and begins no further turn beyond ``part_chars``.
+
+    A block of more than ``max_block_events`` events, as null or tied turns can make it, is shared by
+    many tasks, with the same result. ``None`` saves counting for a log that is known to have no such block.
     """
     head = f"concat({text(template.begin)}, {_escaped('role', template)}, {text(template.separator)})"
-    turns = derive(fold_events(events), head=head, body=_escaped("text", template))
     size = f"length(head) + length(body) + {len(template.end)}"
-    in_order = running_over(["conv_id", "block"], ["turn", "role", "text"])
-    placed = derive(turns, offset=f"sum({size}) {in_order} - ({size})")
-    turn = f"struct(offset, head, body, role = {text(loss_role)} AS learned)"
-    parts = placed.groupBy("conv_id", "block", F.expr(f"offset DIV {part_chars} AS part"))
-    start = "t.offset - turns[0].offset + length(t.head)"
-    span = f"named_struct('start', {start}, 'stop', {start} + length(t.body))"
-    return parts.agg(*named(turns=f"sort_array(collect_list({turn}))")).selectExpr(
-        "conv_id",
-        "block",
-        "part",
-        "size(turns) AS n_turns",
-        f"array_join(transform(turns, t -> concat(t.head, t.body, {text(template.end)})), '') AS text",
-        f"transform(filter(turns, t -> t.learned), t -> {span}) AS loss_spans",
-    )
+
+    def marked(messages: DataFrame) -> DataFrame:
+        return derive(messages, head=head, body=_escaped("text", template))
+
+    def rendered(turns: DataFrame, offset: str) -> DataFrame:
+        turn = f"struct(offset, head, body, role = {text(loss_role)} AS learned)"
+        parts = derive(turns, offset=offset).groupBy("conv_id", "block", F.expr(f"offset DIV {part_chars} AS part"))
+        start = "t.offset - turns[0].offset + length(t.head)"
+        span = f"named_struct('start', {start}, 'stop', {start} + length(t.body))"
+        return parts.agg(*named(turns=f"sort_array(collect_list({turn}))")).selectExpr(
+            "conv_id",
+            "block",
+            "part",
+            "size(turns) AS n_turns",
+            f"array_join(transform(turns, t -> concat(t.head, t.body, {text(template.end)})), '') AS text",
+            f"transform(filter(turns, t -> t.learned), t -> {span}) AS loss_spans",
+        )
+
+    ordinary, crowded = _split_crowded(_log(events), max_block_events)
+    in_order = running_over(["conv_id", "block"], TURN_ORDER)
+    parts = rendered(marked(_folded(ordinary.repartition("conv_id", "block"))), f"sum({size}) {in_order} - ({size})")
+    if crowded is None:
+        return parts
+    sized = derive(marked(fold_events(crowded)), size=size, crowd=CROWD).drop("head", "body")
+    summed = running_totals(materialize(sized), ["crowd"], [*TURN_ORDER, "message_id"], {"stop": "size"})
+    return parts.unionByName(rendered(marked(summed), "stop - size"))
 
 
 def fold_events(events: DataFrame) -> DataFrame:
@@ -109,13 +134,32 @@ def fold_events(events: DataFrame) -> DataFrame:
     other, and events of a null or unknown kind change nothing. Texts may have any length, and an empty
     log gives no rows.
     """
-    message = ["conv_id", "block", "turn", "message_id"]
-    log = events.where(F.col("kind").isin(*EVENT_KINDS)).selectExpr(
+    return _folded(_log(events).distinct())
+
+
+def _log(events: DataFrame) -> DataFrame:
+    return events.where(F.col("kind").isin(*EVENT_KINDS)).selectExpr(
         "conv_id", f"{BLOCK} AS block", "turn", "message_id", "seq", "kind", "role", "coalesce(text, '') AS text"
     )
+
+
+def _split_crowded(log: DataFrame, max_block_events: int | None) -> tuple[DataFrame, DataFrame | None]:
+    """The events of the blocks that one task can take, and those of the others if there are any."""
+    if max_block_events is None:
+        return log, None
+    sizes = log.groupBy("conv_id", "block").count()
+    crowds = hold(sizes.where(F.col("count") > max_block_events).selectExpr(f"{CROWD} AS crowd", "true AS crowded"))
+    if crowds.isEmpty():
+        return log, None
+    flagged = join_held(derive(log, crowd=CROWD), crowds, ["crowd"], "left")
+    return flagged.where("crowded IS NULL").select(log.columns), flagged.where("crowded").select(log.columns)
+
+
+def _folded(log: DataFrame) -> DataFrame:
+    message = ["conv_id", "block", "turn", "message_id"]
     latest_first = ["seq DESC", "kind = 'delta' DESC", "kind DESC", "text DESC"]
     later = over(message, latest_first, "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING")
-    replayed = derive(log.repartition("conv_id", "block"), replaced=f"count_if(kind != 'delta') {later} > 0")
+    replayed = derive(log, replaced=f"count_if(kind != 'delta') {later} > 0")
     folded = replayed.groupBy(*message).agg(
         *named(
             role="coalesce(min(IF(role IS NULL, NULL, struct(seq, role))).role, '')",
