@@ -62,6 +62,35 @@ def test_overlaps_resolve_as_by_comparing_all_pairs(documents):
         assert [(one.start, one.stop, one.priority) for one in detections] == resolved_by_all_pairs(text, signatures)
 
 
+def example(signature: Signature, generator: random.Random) -> str:
+    """One of the wordings that a pattern allows, with its alternatives chosen at random."""
+
+    def alternative(group: re.Match) -> str:
+        return generator.choice(group[1].split("|") + [""] * (group[2] == "?"))
+
+    wording = signature.pattern.lower().replace("...", "and so on").replace("(?! [1-9](?![^ ]))", "")
+    wording = re.sub(r"\[\^ \]\+?", "é", wording).replace(".", " ")
+    wording = re.sub(r"\[(.+?)\]", lambda letters: generator.choice(letters[1].replace("-", "")), wording)
+    wording = re.sub(r"([\w ])(\?)", alternative, wording)
+    for _ in range(wording.count("(")):
+        wording = re.sub(r"\(\?:([^()]*)\)([?+]?)", alternative, wording)
+    return wording
+
+
+def test_every_signature_has_examples_and_its_keyword_hides_no_match(documents):
+    generator = random.Random(0)
+    examples = [(signature, example(signature, generator)) for signature in SIGNATURES for _ in range(6)]
+    for signature, wording in examples:
+        assert re.fullmatch(signature.regex, wording) and signature.keyword in wording.split(), (signature, wording)
+    wordings = sorted({wording for _, wording in examples})
+    texts = wordings + [" ".join(generator.sample(wordings, 5)) for _ in range(200)]
+    found = values(scan_licenses(documents(texts)), "detections", by="doc_id")
+    for text, detections in zip(texts, found):
+        assert [(one.start, one.stop, one.priority) for one in detections] == resolved_by_all_pairs(text, SIGNATURES)
+    labels = {text: {one.label for one in detections} for text, detections in zip(texts, found)}
+    assert [(signature.label, wording) for signature, wording in examples if signature.label not in labels[wording]] == []
+
+
 def test_odd_rows_and_a_text_full_of_notices(table, documents):
     docs = odd_documents(table).unionByName(documents(["CC\0BY\0NC, " * 20_000]), allowMissingColumns=True)
     found = scan_licenses(docs).selectExpr("doc_id", "n_words", "size(base_matches)", "score").collect()
