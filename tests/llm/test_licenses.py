@@ -88,7 +88,7 @@ def test_every_signature_has_examples_and_its_keyword_hides_no_match(documents):
     for text, detections in zip(texts, found):
         assert [(one.start, one.stop, one.priority) for one in detections] == resolved_by_all_pairs(text, SIGNATURES)
     labels = {text: {one.label for one in detections} for text, detections in zip(texts, found)}
-    assert [(signature.label, wording) for signature, wording in examples if signature.label not in labels[wording]] == []
+    assert not [wording for signature, wording in examples if signature.label not in labels[wording]]
 
 
 def test_odd_rows_and_a_text_full_of_notices(table, documents):
