@@ -106,20 +106,25 @@ class HonestForest(BaseLearner):
 class SingleTree(BaseLearner):
     """One regression tree on all rows that keeps its most gainful splits, up to ``max_leaves`` leaves.
 
-    It is meant to be read, so it tells apart only the levels that it can name.
+    A category of very many levels is split by its levels' scores, which a reader looks up in a table. With
+    ``named_levels_only``, the tree tells apart just the levels that its rules can name.
     """
 
     kind = "single_tree"
-    uses_level_scores = False
 
     max_leaves: int = 31
     max_depth: int = 6
     min_leaf_rows: int = 50
+    named_levels_only: bool = False
 
     def __post_init__(self) -> None:
         require(self.max_leaves >= 2 and self.min_leaf_rows >= 1, "A tree needs two leaves and a row in each.")
         require(1 <= self.max_depth <= MAX_DEPTH, f"max_depth must lie between 1 and {MAX_DEPTH}")
 
+    @property
+    def uses_level_scores(self) -> bool:
+        return not self.named_levels_only
+
     @classmethod
     def fit_all(cls, training: TrainingSet, regressions: Sequence[Regression]) -> list[Predictor]:
         require(not any(r.with_treatment for r in regressions), "A single tree cannot take the treatment as a feature.")

@@ -6,16 +6,19 @@ import dataclasses
 import json
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from liftscope.functions.sql import derive, named, text
 from liftscope.functions.values import MISSING_LABEL
 from liftscope.learning.estimator import EffectModel
-from liftscope.learning.features import Feature
+from liftscope.learning.features import Feature, FeatureSpace
 from liftscope.learning.forests import SingleTree
+from liftscope.learning.level_scores import Viewed
 from liftscope.learning.predictors import Predictor, Stack, Trees
 from liftscope.learning.training import ALL_ROWS, Regression, Scope, TrainingSet
 from liftscope.runtime import attach, local_table
@@ -72,6 +75,21 @@ class Surrogate:
         leaves = (leaf for arm in self.training.arms for leaf in self._leaves(arm))
         return local_table(self.training.rows.sparkSession, leaves, schema)
 
+    def level_scores(self) -> DataFrame:
+        """The ``value`` of each ``level`` in every ``score`` that a rule may name; empty without such categories.
+
+        A null level stands for a missing value, and a level that is not listed scores 0. Leaves rest on
+        out-of-fold scores, so that their effects hold for new rows of a level.
+        """
+        schema = "arm INT, score STRING, level STRING, value DOUBLE"
+        level, tables = f"IF(level = {text(MISSING_LABEL)}, NULL, substring(level, 2))", []
+        for arm, tree in zip(self.training.arms, self.trees[ALL_ROWS].parts):
+            if isinstance(tree, Viewed):
+                for score, feature in zip(tree.view.scores, tree.view.score_features()):
+                    columns = named(arm=str(arm), score=text(feature.name), level=level, value=score.column)
+                    tables.append(score.table.rows.select(*columns))
+        return reduce(lambda a, b: a.union(b), tables, local_table(self.training.rows.sparkSession, [], schema))
+
     def shapes(self) -> list[dict[str, int]]:
         """The depth and number of leaves of each arm's final tree."""
         depths = {arm: [leaf.depth for leaf in self._leaves(arm)] for arm in self.training.arms}
@@ -79,23 +97,30 @@ class Surrogate:
 
     def with_leaf(self, rows: DataFrame, arm: int = 1) -> DataFrame:
         """Add the ``leaf_no``, ``leaf_rule`` and ``leaf_effect`` of each row in one arm's final tree."""
-        tree = self._tree(arm)
-        numbering = dataclasses.replace(
-            tree, leaves=np.arange(tree.leaves.size, dtype=float).reshape(tree.leaves.shape)
-        )
-        placed = rows.withColumn("_position", self.training.space.predict(rows, numbering)[0].cast("int"))
+        tree, inner = self.trees[ALL_ROWS].parts[arm - 1], self._tree(arm)[0]
+        numbering = dataclasses.replace(inner, leaves=np.arange(len(inner.leaves), dtype=float)[:, None])
+        if isinstance(tree, Viewed):
+            numbering = Viewed(numbering, tree.view)
+        placed = derive(self.training.space.with_outputs(rows, "_position", numbering), _position="INT(_position[0])")
         own = self.leaves().where(f"arm = {arm}")
         leaves = own.selectExpr("position AS _position", "leaf_no", "leaf_rule", "leaf_effect")
         return attach(placed, leaves, ["_position"], "left").drop("_position")
 
-    def _tree(self, arm: int) -> Trees:
-        return self.trees[ALL_ROWS].parts[arm - 1]
+    def _tree(self, arm: int) -> tuple[Trees, FeatureSpace]:
+        """An arm's final tree and the features that it reads."""
+        tree, space = self.trees[ALL_ROWS].parts[arm - 1], self.training.space
+        return (tree.inner, tree.view.of(space)) if isinstance(tree, Viewed) else (tree, space)
 
     def _leaves(self, arm: int) -> list[Leaf]:
-        tree, space, leaves = self._tree(arm), self.training.space, []
+        (tree, space), leaves = self._tree(arm), []
+
+        def condition(position: int, bins: np.ndarray) -> str:
+            """Level scores follow the features, and are never missing."""
+            impossible = {0} if position >= len(self.training.space.features) else set()
+            return _condition(space.features[position], set(np.flatnonzero(bins)) - impossible)
+
         for number, (node, depth, allowed) in enumerate(tree.paths(space.n_bins)):
-            conditions = (_condition(space.features[f], set(np.flatnonzero(bins))) for f, bins in allowed.items())
-            rule = " and ".join(conditions) or "all rows"
+            rule = " and ".join(map(condition, allowed, allowed.values())) or "all rows"
             leaves.append(Leaf(arm, number, depth, rule, tree.leaves.item(node), node))
         return leaves
 

@@ -156,7 +156,8 @@ def _distil(study: Study, teacher: EffectFit, config: AnalysisConfig, folder: Fo
         surrogate = Surrogate.of(study.training, teacher.final, config.surrogate, None)
     predictions = Study(surrogate.training, study.unseen).predictions({SURROGATE: surrogate.trees})
     folder.write_json("shape", surrogate.shapes())
-    return surrogate.model, folder.write_tables(predictions=predictions, leaves=surrogate.leaves())["predictions"]
+    written = folder.write_tables(predictions=predictions, leaves=surrogate.leaves(), levels=surrogate.level_scores())
+    return surrogate.model, written["predictions"]
 
 
 def _write_results(analysis: Analysis, review: Review, rows: DataFrame, champion: EffectFit) -> None:

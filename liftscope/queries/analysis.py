@@ -24,11 +24,14 @@ from liftscope.learning.effect_learners import (
     SLearner,
     TLearner,
     XLearner,
+    fit_learners,
 )
 from liftscope.learning.forests import SingleTree
 from liftscope.learning.predictors import Stack
 from liftscope.learning.selection import SelectionSettings
 from liftscope.learning.spark_models import SparkModels
+from liftscope.learning.surrogate import Surrogate
+from liftscope.learning.training import TrainingSet
 from liftscope.operators.comparison import SURROGATE
 from liftscope.operators.metrics import BENCHMARK, METRICS
 from liftscope.plans.analyze import Analysis, analyze
@@ -40,7 +43,7 @@ from liftscope.plans.score import score_rows
 from liftscope.queries import own_models
 from liftscope.queries.preparation import EXPERIMENT
 from liftscope.queries.selection import SCREENING
-from liftscope.queries.tables import GROUPS, STUDY_NUMBERS, stored, study, table
+from liftscope.queries.tables import GROUPS, STUDY_NUMBERS, outputs, stored, study, table
 from liftscope.runtime import attach, local_table, scratch_path
 
 MAILING = AnalysisConfig(models=(SLearner(), TLearner()), bundle=BundleSettings("mailing_v1"))
@@ -170,9 +173,7 @@ def analyze_custom_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def analyze_many_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two T-learners on categories with thousands of small levels: price cells that matter, agents who do not."""
-    rows = study(spark, data_dir, "mailing")
-    cell = " || '/' || ".join(level_label(name, rows.schema[name].dataType) for name in ("monthly_premium", "channel"))
-    coded = derive(rows, cell=cell, agent="STRING(row_id DIV 30 - INT(row_id % 30 < 0))")
+    coded = _with_many_levels(study(spark, data_dir, "mailing"))
     models = (TLearner(name="both_codes"), TLearner(name="agent_only", features=("agent",)))
     config = replace(MAILING, models=models, features=("cell", "agent"))
     analysis = _with_bundle_effects(analyze(coded, config, scratch_path(spark, "analysis")))
@@ -186,6 +187,24 @@ def analyze_many_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     return _with_qini(analysis, *columns).drop("is_champion")
 
 
+def surrogate_many_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each mailing row's rule in a small tree that imitates a T-learner on thousands of price cells and agents."""
+    training = TrainingSet.build(_with_many_levels(study(spark, data_dir, "mailing")), ("cell", "agent"), folds=1)
+    (teacher,) = fit_learners(training, [TLearner()])
+    surrogate = Surrogate.of(training, teacher.final, SingleTree(max_leaves=8), folds=None)
+    placed = surrogate.with_leaf(surrogate.training.rows).selectExpr(
+        "row_id", "cell", "agent", "teacher_effects[0] AS teacher_effect", "leaf_no", "leaf_rule", "leaf_effect"
+    )
+    with outputs(spark, "surrogate") as folder:
+        return folder.write_tables(rows=placed, leaves=surrogate.leaves(), levels=surrogate.level_scores())["rows"]
+
+
+def _with_many_levels(rows: DataFrame) -> DataFrame:
+    """Add the ``cell`` of a row's premium and channel, and its ``agent``, who looks after thirty successive rows."""
+    cell = " || '/' || ".join(level_label(name, rows.schema[name].dataType) for name in ("monthly_premium", "channel"))
+    return derive(rows, cell=cell, agent="STRING(row_id DIV 30 - INT(row_id % 30 < 0))")
+
+
 def analyze_registered_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """The out-of-fold and bundled effects of a team's own pipeline and own estimator, which are asked for by name."""
     analysis = analyze(*own_models_study(study(spark, data_dir, "mailing")), scratch_path(spark, "analysis"))

@@ -5,19 +5,21 @@ import dataclasses
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from liftscope.functions.sql import derive
 from liftscope.functions.statistics import random_draw
 from liftscope.learning.boosting import BoostedTrees
 from liftscope.learning.effect_learners import CausalForest, DRLearner, SLearner, fit_learners
 from liftscope.learning.estimator import EffectModel
-from liftscope.learning.forests import HonestForest
+from liftscope.learning.forests import HonestForest, SingleTree
 from liftscope.learning.importance import effect_permutation_importance, gain_shares
 from liftscope.learning.least_squares import Additive, Linear
 from liftscope.learning.level_scores import INNER_FOLDS, PRIOR_ROWS, ScoredLevels, Subject
 from liftscope.learning.predictors import Stack
 from liftscope.learning.shapley import shapley_values
 from liftscope.learning.spark_models import SparkModels
+from liftscope.learning.surrogate import Surrogate
 from liftscope.learning.training import Regression, TrainingSet
 from liftscope.plans.bundle import Bundle, BundledModel, save_bundle
 from liftscope.plans.score import score_rows
@@ -104,6 +106,21 @@ def test_effect_learners_find_the_levels_that_respond(customers):
     assert (effects.mean().diff().iloc[1] > 0.07).all()
 
 
+def test_a_surrogate_follows_small_levels_by_rules_that_a_reader_can_look_up(customers):
+    seen, unseen = customers.refolded(1, rows=customers.rows.where("fold > 0")), customers.rows.where("fold = 0")
+    surrogate, blind = (
+        Surrogate.fit(seen, F.array("lift"), SingleTree(max_leaves=2, max_depth=1, named_levels_only=only), folds=None)
+        for only in (False, True)
+    )
+    placed, levels = frame(surrogate.with_leaf(unseen)), frame(surrogate.level_scores())
+    assert (placed.leaf_effect - placed.lift).abs().mean() < 0.005
+    assert levels[levels.level.isna()].score.tolist() == ["agent_score_0"]
+    placed = placed.join(levels.dropna().pivot(index="level", columns="score", values="value"), "postcode")
+    for rule in placed.leaf_rule.unique():
+        assert placed.eval(rule).tolist() == (placed.leaf_rule == rule).tolist()
+    assert blind.level_scores().isEmpty() and frame(blind.with_leaf(unseen)).leaf_effect.std() < 0.01
+
+
 def test_no_score_rests_on_the_fold_that_a_model_must_not_see(customers, model):
     flipped = dataclasses.replace(customers, rows=derive(customers.rows, unprompted="IF(fold = 0, 1, unprompted)"))
     (other,) = flipped.fit([Regression(BoostedTrees(), "unprompted", without=WITHOUT_FIRST)])
@@ -151,3 +168,10 @@ def test_an_analysis_of_price_cells_and_agents(rows):
     assert (rows.eval("(y - mu0 - t * effect) ** 2").groupby(rows.model).mean() < 1.02 * rows.y.var()).all()
     agents = rows[rows.model == "agent_only"]
     assert agents.groupby(agents.row_id // 30).bundle_effect.nunique().max() == 1 and abs(agents.qini.iloc[0]) < 0.01
+
+
+@about(analysis.surrogate_many_levels)
+def test_a_surrogate_of_price_cells_and_agents(rows):
+    assert rows.row_id.is_unique and 1 < rows.leaf_rule.nunique() == rows.leaf_no.nunique() <= 8
+    assert rows.leaf_rule.str.contains("_score_0").all() and rows.leaf_effect.corr(rows.teacher_effect) > 0.5
+    assert rows.groupby(["cell", "agent"]).leaf_no.nunique().max() == 1

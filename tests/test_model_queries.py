@@ -59,6 +59,13 @@ def test_cross_fitted_nuisances_beat_overall_rates(rows):
     assert log_loss(1 - rows.y_res.abs()) < log_loss(1 - (rows.y - rows.y.mean()).abs())
 
 
+@about(estimation.crossfit_logistic)
+def test_logistic_nuisances_beat_overall_rates_and_are_calibrated(rows):
+    for chance, label in [(rows.m, rows.y), (rows.e.str[1], rows.t)]:
+        assert log_loss(1 - (label - chance).abs()) < log_loss(1 - (label - label.mean()).abs())
+        assert (label - chance).groupby(pd.qcut(chance, 4, labels=False)).mean().abs().max() < 0.03
+
+
 @about(estimation.dr_outcomes)
 def test_doubly_robust_outcomes_average_to_the_effect(rows):
     assert rows.g.to_numpy() == pytest.approx(rows.eval(DR_OUTCOME))

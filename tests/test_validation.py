@@ -81,6 +81,14 @@ def test_band_query_surrounds_the_exact_curves(spark, odd_dir):
     assert found.dropna().eval("lower_two <= lower_one <= estimate <= upper_two").all()
 
 
+def test_policy_value_bands_surround_the_pointwise_intervals(spark, odd_dir):
+    bands, pointwise = validation.policy_value_bands(spark, odd_dir), validation.policy_value_table(spark, odd_dir)
+    both = frame(bands).merge(frame(pointwise), "outer", ["model", "treated_pct"], suffixes=("", "_point"))
+    assert both.policy_value.tolist() == pytest.approx(both.policy_value_point.tolist(), abs=2e-6)
+    uncertain = both.query("lower_bound_point < upper_bound_point")
+    assert len(uncertain) and uncertain.eval("lower_bound < lower_bound_point < upper_bound_point < upper_bound").all()
+
+
 def test_normal_tail(table):
     points = [0.0, -0.3, 1.96, 2.999, 3.0, 7.0]
     found = table([(z,) for z in points], "z DOUBLE").selectExpr(normal_two_sided_p("z")).collect()
