@@ -10,7 +10,7 @@ from liftscope.llm.alignment import align_tokens, score_links
 from liftscope.llm.count_transducer import load_merge_rules
 from liftscope.llm.licenses import scan_licenses
 from liftscope.llm.packing import pack_documents
-from liftscope.llm.pieces import count_pieces, decode_pieces, load_vocabulary, sample_pieces
+from liftscope.llm.pieces import decode_pieces, load_vocabulary, sample_pieces
 from liftscope.llm.pii import find_personal_data, fit_span_classifier
 from liftscope.llm.pii_labelers import KINDS
 from liftscope.llm.quality_classifier import fit_quality_classifier, score_quality
@@ -49,9 +49,10 @@ def sites() -> dict[str, Column]:
 
 
 def packing_items(docs: DataFrame) -> DataFrame:
-    """Documents with their length in tokens; those with the same text form a duplicate cluster."""
-    n_tokens = count_pieces("text", load_vocabulary()).alias("n_tokens")
-    return docs.select("doc_id", n_tokens, "source", F.xxhash64("text").alias("cluster"))
+    """Documents with their length in tokens; each SimHash group of near copies is a duplicate cluster."""
+    counted = count_tokens(docs, load_merge_rules(), keep=["text", "source"])
+    grouped = near_duplicate_groups(counted, keep=["n_tokens", "source"])
+    return grouped.selectExpr("doc_id", "n_tokens", "source", "component_id AS cluster")
 
 
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +77,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each document's tokens go in sequences of 2,048 that mix sources and hold no text twice."""
+    """Where each document's tokens go in sequences of 2,048 that mix sources and hold no two near copies."""
     return pack_documents(packing_items(table(spark, data_dir, "documents")))
 
 

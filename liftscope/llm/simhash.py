@@ -13,7 +13,7 @@ forest instead of its pairs. No link is lost by any of this.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
 from itertools import combinations, islice, repeat
 
@@ -54,15 +54,18 @@ def simhash(text: Column | str, shingle_words: int = 3) -> Column:
     return over_texts(compute, text, "BIGINT")
 
 
-def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
+def near_duplicate_groups(
+    docs: DataFrame, shingle_words: int = 3, max_distance: int = 3, keep: Sequence[str] = ()
+) -> DataFrame:
     """Per input row: ``doc_id``, its ``fingerprint`` in hex, and the smallest id that it reaches as ``component_id``.
 
     Null and empty texts have the fingerprint 0 and link like any other. Repeated rows each get their
     row. A null id names a group only if the group has no other, and an empty table gives no rows.
+    The ``keep`` columns follow; they are shuffled with the fingerprints, so they should be small.
     """
-    return _grouped(docs, shingle_words, max_distance).selectExpr(
-        "key.doc_id", "lower(lpad(hex(fingerprint), 16, '0')) AS fingerprint", "smallest.doc_id AS component_id"
-    )
+    carried = [F.struct(*keep).alias("kept")] if keep else []
+    found = ("key.doc_id", "lower(lpad(hex(fingerprint), 16, '0')) AS fingerprint", "smallest.doc_id AS component_id")
+    return _grouped(docs, shingle_words, max_distance, *carried).selectExpr(*found, *(["kept.*"] if keep else []))
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
@@ -105,9 +108,10 @@ def fingerprint_links(fingerprints: DataFrame, max_distance: int = 3, block_rows
     return together.mapInArrow(search, "node BIGINT, other BIGINT")
 
 
-def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
-    """Each row's ``key`` and ``fingerprint``, and the ``smallest`` key of its group."""
-    rows = materialize(docs.select(row_key("text").alias("key"), simhash("text", shingle_words).alias("fingerprint")))
+def _grouped(docs: DataFrame, shingle_words: int, max_distance: int, *carried: Column) -> DataFrame:
+    """Each row's ``key``, ``fingerprint`` and ``carried`` columns, and the ``smallest`` key of its group."""
+    fingerprint = simhash("text", shingle_words).alias("fingerprint")
+    rows = materialize(docs.select(row_key("text").alias("key"), fingerprint, *carried))
     distinct = materialize(rows.groupBy("fingerprint").agg(F.min("key").alias("first")))
     roots = component_roots(fingerprint_links(distinct, max_distance)).withColumnRenamed("node", "fingerprint")
     rooted = derive(distinct.join(roots, "fingerprint", "left"), root="coalesce(root, fingerprint)")

@@ -82,6 +82,22 @@ def test_sequences_are_nearly_full(rows, texts):
     assert set(rows.doc_id) == set(texts.index) and rows.groupby("bin_id").length.sum().mean() > 0.99 * 2048
 
 
+@about(queries.packed_sequences)
+def test_sequences_hold_every_token_and_keep_near_copies_apart(rows, texts):
+    first = first_reachable(pd.array(list(map(plain_simhash, texts)), "uint64").to_numpy(), 3)
+    assert rows.groupby("doc_id").cluster.first().tolist() == texts.index[first].tolist()
+    assert not rows[rows.length > 0].duplicated(["bin_id", "cluster"]).any()
+    assert rows.groupby("doc_id").length.sum().tolist() == list(map(len, libraries()[1].encode(texts.tolist())))
+
+
+def test_near_copies_that_would_fit_one_sequence_each_get_their_own(spark, documents, tmp_path):
+    # Made-up texts that differ only in their last word.
+    copies = [f"{'the tide comes in again ' * 20}{last}" for last in ("today", "tonight", "slowly")]
+    documents([*copies, "something else entirely"]).write.parquet(str(tmp_path / "documents.parquet"))
+    bins = frame(queries.packed_sequences(spark, str(tmp_path))).sort_values("doc_id").bin_id
+    assert bins.head(3).nunique() == bins.nunique() == 3
+
+
 @about(queries.token_counts)
 def test_token_counts_are_those_of_the_library(rows, texts):
     counts = list(map(len, libraries()[1].encode(texts.tolist())))
