@@ -46,13 +46,15 @@ def is_file(spark: SparkSession, path: str) -> bool:
 
 
 def first_line(spark: SparkSession, path: str) -> bytes:
+    """A file's first line with the CR, LF or CR LF that ends it."""
     file_system, location = _locate(spark, path)
-    reader = spark._jvm.org.apache.hadoop.util.LineReader(file_system.open(location))
+    stream, hadoop = file_system.open(location), spark._jvm.org.apache.hadoop
     try:
-        reader.readLine(line := spark._jvm.org.apache.hadoop.io.Text())
-        return bytes(line.copyBytes())
+        size = hadoop.util.LineReader(stream).readLine(hadoop.io.Text())
+        stream.seek(0)
+        return bytes(stream.readNBytes(size))
     finally:
-        reader.close()
+        stream.close()
 
 
 def parquet_schema(spark: SparkSession, path: str) -> str:

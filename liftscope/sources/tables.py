@@ -16,6 +16,7 @@ from liftscope.settings import Settings, require
 from liftscope.sources import storage
 from liftscope.sources.delimited import UNNAMED_PREFIX
 from liftscope.sources.positions import FILE_BLOCK, number_in_file_order
+from liftscope.sources.records import line_effects, parse_records, read_records
 from liftscope.sources.sas import read_sas
 
 FORMATS = {".csv": "csv", ".parquet": "parquet", ".pq": "parquet", ".sas7bdat": "sas"}
@@ -23,6 +24,9 @@ FORMATS = {".csv": "csv", ".parquet": "parquet", ".pq": "parquet", ".sas7bdat":
 # A stacked row_id holds the file's index above this many bits of position in the file.
 POSITION_BITS = 42
 
+# In these encodings the byte of a line feed may be part of another character, so their files are not split.
+WIDE_ENCODINGS = ("utf-16", "utf-32")
+
 
 @dataclass(frozen=True)
 class ReadOptions(Settings):
@@ -30,8 +34,8 @@ class ReadOptions(Settings):
 
     A record that does not fit its header or schema fails the read, unless ``lenient`` fills it with nulls.
 
-    Quoted fields may hold line breaks. A file that has any cannot be split, so one task streams it. A scan
-    for lines that leave a quote open finds out whether that is needed, unless ``multi_line`` says so.
+    Quoted fields may hold line breaks. Such files are still read by many tasks, at the price of one shuffle.
+    A scan for lines that leave a quote open finds out whether that is needed, unless ``multi_line`` says so.
     """
 
     delimiter: str = ","
@@ -50,15 +54,16 @@ def file_format(path: str) -> str:
 
 def scan(spark: SparkSession, path: str, options: ReadOptions = ReadOptions()) -> DataFrame:
     """The rows of a file, or of a folder of part files; an unnamed first CSV column is their ``row_id``."""
-    if file_format(path) == "sas":
-        return read_sas(spark, [path], options.encoding).drop("file_index").withColumnRenamed("record_no", "row_id")
-    return _scan_alike(spark, [path], options)
+    return _scan_alike(spark, [path], options).drop("_block")
 
 
 def read_table(spark: SparkSession, path: str, options: ReadOptions = ReadOptions()) -> DataFrame:
     """A table with its own ``row_id``, or else with each row's position, by which separate files line up."""
-    rows = scan(spark, path, options)
-    return rows if find_field(rows.schema, "row_id") else _with_position(rows, path)
+    rows = _scan_alike(spark, [path], options)
+    if find_field(rows.schema, "row_id"):
+        return rows.drop("_block")
+    numbered = number_in_file_order(derive(rows, _file="0"), "_file", "row_id")
+    return numbered.select("row_id", *map(quoted, rows.drop("_block").columns))
 
 
 def read_sources(
@@ -103,12 +108,10 @@ def _tagged_scan(
 ) -> DataFrame:
     """The rows of files with one layout, with the index of their ``_file`` and their ``_block`` in it."""
     first, *others = paths = list(dict.fromkeys(files.values()))
-    is_sas = file_format(first) == "sas"
-    rows = scan(spark, first, options) if is_sas else _scan_alike(spark, paths, options)
+    rows = _scan_alike(spark, paths, options)
     absent = [name for name in required if not find_field(rows.schema, name)]
     require(not absent, f"{first} lacks the columns {absent}")
-    block = "struct('' AS file_path, 0L AS file_block_start)" if is_sas else FILE_BLOCK
-    rows = derive(rows, _block=block, file_index="0").drop("row_id")
+    rows = derive(rows, file_index="0").drop("row_id")
     if not others:
         return rows.selectExpr("*", f"explode(array({', '.join(map(str, files))})) AS _file")
     uris = ((index, storage.qualified(spark, path).replace(":///", ":/")) for index, path in files.items())
@@ -117,32 +120,33 @@ def _tagged_scan(
 
 
 def _scan_alike(spark: SparkSession, paths: Sequence[str], options: ReadOptions) -> DataFrame:
-    if file_format(paths[0]) == "parquet":
-        return spark.read.parquet(*paths)
-    rows = spark.read.csv(
-        list(paths),
-        schema=options.csv_schema,
-        inferSchema=options.csv_schema is None,
-        header=True,
-        sep=options.delimiter,
-        encoding=options.encoding,
-        escape='"',
-        multiLine=_spans_lines(spark, paths) if options.multi_line is None else options.multi_line,
-        mode="PERMISSIVE" if options.lenient else "FAILFAST",
-    )
-    first = next(iter(rows.columns), "")
+    """The rows of files with one layout, followed by the ``_block`` that each came from."""
+    kind = file_format(paths[0])
+    if kind == "parquet":
+        return derive(spark.read.parquet(*paths), _block=FILE_BLOCK)
+    if kind == "sas":
+        rows = read_sas(spark, paths, options.encoding).drop("file_index").withColumnRenamed("record_no", "row_id")
+        return derive(rows, _block="struct('' AS file_path, 0L AS file_block_start)")
+    rows = _scan_csv(spark, list(paths), options)
+    first = rows.columns[0]
     return rows.withColumnRenamed(first, "row_id") if first == "_c0" or first.startswith(UNNAMED_PREFIX) else rows
 
 
-def _spans_lines(spark: SparkSession, paths: Sequence[str]) -> bool:
-    """Quotes come in pairs within a record, so a line with an odd number of them is only part of one."""
-    quotes = """octet_length(value) - octet_length(replace(value, '"'))"""
-    return not spark.read.text(list(paths)).where(f"({quotes}) % 2 = 1").isEmpty()
-
-
-def _with_position(rows: DataFrame, path: str) -> DataFrame:
-    if file_format(path) == "sas":
-        return rows
-    data = [quoted(name) for name in rows.columns if name.lower() != "row_id"]
-    scanned = rows.selectExpr(*data, "0 AS _file", f"{FILE_BLOCK} AS _block")
-    return number_in_file_order(scanned, "_file", "row_id").select("row_id", *data)
+def _scan_csv(spark: SparkSession, paths: list[str], options: ReadOptions) -> DataFrame:
+    delimiter, infer_types = options.delimiter.replace(r"\t", "\t"), options.csv_schema is None
+    dialect, mode = {"sep": delimiter, "escape": '"'}, "PERMISSIVE" if options.lenient else "FAILFAST"
+    is_wide = options.encoding.lower().startswith(WIDE_ENCODINGS)
+    multi_line = is_wide or options.multi_line
+    if multi_line is None:
+        multi_line = not spark.read.text(paths).where(line_effects("value", delimiter)["from_outside"]).isEmpty()
+    reader = spark.read.options(**dialect, header=True, encoding=options.encoding, multiLine=multi_line, mode=mode)
+    if is_wide or not multi_line:
+        return derive(reader.csv(paths, options.csv_schema, inferSchema=infer_types), _block=FILE_BLOCK)
+    records = read_records(spark, paths, delimiter, options.encoding, _line_end(spark, paths[0]))
+    schema = reader.csv(paths, options.csv_schema).schema
+    return parse_records(records, schema, dialect, infer_types=infer_types, lenient=options.lenient)
+
+
+def _line_end(spark: SparkSession, path: str) -> str:
+    """A line feed, unless a file's first line ends in a carriage return alone."""
+    return "\r" if storage.is_file(spark, path) and storage.first_line(spark, path).endswith(b"\r") else "\n"
