@@ -8,19 +8,20 @@ pointers, and those that have finished are dropped from it. No text or token is
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from liftscope.functions.sql import named
 from liftscope.llm.batches import bounds_of, cut_bytes, flat_bytes, places, text_runs
 from liftscope.llm.pieces import with_leading_space
-from liftscope.llm.tokenizer_pair import PairEncoder, TokenizerPair
+from liftscope.llm.tokenizer_pair import PairEncoder, TokenizerPair, Tokens
 from liftscope.runtime import materialize, salted_join, scratch_path, ship_with_tasks
 from liftscope.sources.outputs import Folder
 
@@ -42,6 +43,10 @@ MAX_BROADCAST_PAIRS = 2_000_000
 SEPARATORS = ",|;"
 
 _ALIGNED = "STRUCT<n_a BIGINT, n_b BIGINT, n_groups BIGINT, groups STRING, pairs ARRAY<BIGINT>, times ARRAY<BIGINT>>"
+_SPANS = "STRUCT<a_ids ARRAY<INT>, b_ids ARRAY<INT>, a_cuts ARRAY<INT>, b_cuts ARRAY<INT>, byte_cuts ARRAY<INT>>"
+
+# Turns a run of texts into one struct each.
+Describe = Callable[[PairEncoder, pa.Array], pa.StructArray]
 
 
 def align_tokens(docs: DataFrame, tokenizers: TokenizerPair, keep: Sequence[str] = ()) -> DataFrame:
@@ -54,23 +59,42 @@ def align_tokens(docs: DataFrame, tokenizers: TokenizerPair, keep: Sequence[str]
     or that one of the tokenizers does not spell exactly, has no tokens: zeros, ``''`` and empty arrays.
     Every row is aligned whatever its id and length, and no rows give no rows.
     """
-    shared = docs.sparkSession.sparkContext.broadcast({"tokenizers": tuple(tokenizers)})
     n_ids = max(map(len, tokenizers.spellings))
 
-    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # A worker keeps a broadcast between tasks, and with it the loaded tokenizers.
-        if "encoder" not in shared.value:
-            shared.value["encoder"] = PairEncoder(TokenizerPair(*shared.value["tokenizers"]))
+    def start_task() -> Describe:
         numerals = pa.array([f"{number}{separator}" for number in range(n_ids) for separator in SEPARATORS])
-        for batch in batches:
-            for part in (batch[run] for run in text_runs(batch["text"])):
-                aligned = _align_texts(shared.value["encoder"], part["text"], numerals)
-                yield pa.record_batch({"row": part["row"], "aligned": aligned})
+        return partial(_align_texts, numerals=numerals)
+
+    return _describe_texts(docs, tokenizers, keep, start_task, _ALIGNED)
 
-    content = with_leading_space(F.coalesce("text", F.lit(""))).cast("binary")
-    rows = docs.select(F.struct("doc_id", *keep).alias("row"), content.alias("text"))
-    schema = rows.selectExpr("row", f"CAST(NULL AS {_ALIGNED}) AS aligned").schema
-    return rows.mapInArrow(align, schema).select("row.*", "aligned.*")
+
+def align_spans(docs: DataFrame, tokenizers: TokenizerPair, keep: Sequence[str] = ()) -> DataFrame:
+    """The groups of :func:`align_tokens` as arrays to train on: both encodings, and where they are cut.
+
+    Group ``g`` holds ``a_ids[a_cuts[g]:a_cuts[g + 1]]`` and ``b_ids[b_cuts[g]:b_cuts[g + 1]]``. Both spell the
+    bytes from ``byte_cuts[g]`` up to ``byte_cuts[g + 1]`` of a space and the ``text``. Odd rows are treated
+    as there; one without tokens has no ids and the single cut 0.
+    """
+    return _describe_texts(docs, tokenizers, keep, lambda: _cut_texts, _SPANS)
+
+
+def carry_over(amounts: Column | str, from_cuts: Column | str = "a_cuts", to_cuts: Column | str = "b_cuts") -> Column:
+    """Amounts per token of one tokenizer, such as a teacher's log probabilities, as amounts per token of the other.
+
+    The tokens of a group share its sum evenly, so the sum of every group and of the text is kept. A null amount
+    makes those of its group null. The result is null unless there is exactly one amount per token.
+    """
+
+    def groups(cuts: Column | str) -> Column:
+        starts, stops = (F.slice(cuts, first, F.array_size(cuts) - 1) for first in (1, 2))
+        return F.zip_with(starts, stops, lambda start, stop: F.struct(start.alias("at"), (stop - start).alias("size")))
+
+    def shared(source: Column, target: Column) -> Column:
+        total = F.aggregate(F.slice(amounts, source.at + 1, source.size), F.lit(0.0), lambda so_far, one: so_far + one)
+        return F.array_repeat(total / target.size, target.size)
+
+    carried = F.flatten(F.zip_with(groups(from_cuts), groups(to_cuts), shared))
+    return F.when(F.array_size(amounts) == F.element_at(from_cuts, -1), carried)
 
 
 def pair_counts(aligned: DataFrame) -> DataFrame:
@@ -131,9 +155,49 @@ def merge_in_lockstep(a_ends: np.ndarray, b_ends: np.ndarray, lanes: np.ndarray)
     return groups.take(by_first_a[by_first_a >= 0], axis=1)
 
 
-def _align_texts(encoder: PairEncoder, texts: pa.Array, numerals: pa.Array) -> pa.StructArray:
+def _describe_texts(
+    docs: DataFrame, tokenizers: TokenizerPair, keep: Sequence[str], start_task: Callable[[], Describe], fields: str
+) -> DataFrame:
+    shared = docs.sparkSession.sparkContext.broadcast({"tokenizers": tuple(tokenizers)})
+
+    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A worker keeps a broadcast between tasks, and with it the loaded tokenizers.
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = PairEncoder(TokenizerPair(*shared.value["tokenizers"]))
+        describe = start_task()
+        for batch in batches:
+            for part in (batch[run] for run in text_runs(batch["text"])):
+                yield pa.record_batch({"row": part["row"], "aligned": describe(shared.value["encoder"], part["text"])})
+
+    content = with_leading_space(F.coalesce("text", F.lit(""))).cast("binary")
+    rows = docs.select(F.struct("doc_id", *keep).alias("row"), content.alias("text"))
+    schema = rows.selectExpr("row", f"CAST(NULL AS {fields}) AS aligned").schema
+    return rows.mapInArrow(align, schema).select("row.*", "aligned.*")
+
+
+def _merged(encoder: PairEncoder, texts: pa.Array) -> tuple[Tokens, Tokens, np.ndarray, np.ndarray]:
+    """The tokens of A and of B, their groups, and the texts' bounds in bytes."""
     a, b, word_bounds, text_bounds = encoder.encode(texts)
-    groups = merge_in_lockstep(a.ends, b.ends, np.union1d(text_bounds, word_bounds[::LANE_WORDS]))
+    return a, b, merge_in_lockstep(a.ends, b.ends, np.union1d(text_bounds, word_bounds[::LANE_WORDS])), text_bounds
+
+
+def _cut_texts(encoder: PairEncoder, texts: pa.Array) -> pa.StructArray:
+    a, b, (_, last_a, _, last_b), text_bounds = _merged(encoder, texts)
+    a_bounds, b_bounds, group_bounds = (
+        np.searchsorted(ends, text_bounds, side="right") for ends in (a.ends, b.ends, a.ends[last_a])
+    )
+
+    def cuts(stops: np.ndarray, bounds: np.ndarray) -> pa.Array:
+        within_texts = np.insert(stops - bounds[:-1].repeat(np.diff(group_bounds)), group_bounds[:-1], 0)
+        return pa.ListArray.from_arrays(group_bounds + np.arange(len(group_bounds)), within_texts.astype(np.int32))
+
+    ids = [pa.ListArray.from_arrays(a_bounds, a.ids), pa.ListArray.from_arrays(b_bounds, b.ids)]
+    found = [cuts(last_a + 1, a_bounds), cuts(last_b + 1, b_bounds), cuts(a.ends[last_a], text_bounds)]
+    return pa.StructArray.from_arrays([*ids, *found], ["a_ids", "b_ids", "a_cuts", "b_cuts", "byte_cuts"])
+
+
+def _align_texts(encoder: PairEncoder, texts: pa.Array, numerals: pa.Array) -> pa.StructArray:
+    a, b, groups, text_bounds = _merged(encoder, texts)
     n_a, n_b, n_groups = (
         np.diff(np.searchsorted(ends, text_bounds, side="right")) for ends in (a.ends, b.ends, a.ends[groups[1]])
     )

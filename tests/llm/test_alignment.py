@@ -2,7 +2,7 @@ import random
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from functools import cache
-from itertools import accumulate, product
+from itertools import accumulate, pairwise, product
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +11,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from liftscope.llm import tokenizer_pair
-from liftscope.llm.alignment import align_tokens, merge_in_lockstep, pair_counts, score_links
+from liftscope.llm.alignment import align_spans, align_tokens, carry_over, merge_in_lockstep, pair_counts, score_links
 from liftscope.llm.pieces import tokenizer_file
 from liftscope.llm.tokenizer_pair import DEFAULT_BYTE_LEVEL, PairEncoder, load_tokenizer_pair
 from tests.llm.texts import AWKWARD, odd_documents, prose
@@ -82,6 +82,41 @@ def test_odd_rows_match_aligning_whole_texts_one_by_one(table, documents, tokeni
     assert [row[1:] for row in rows] == list(plain_alignment([row.text for row in rows]))
 
 
+def test_spans_cut_both_encodings_and_the_text_into_the_same_groups(table, documents, tokenizers):
+    docs = odd_documents(table).unionByName(documents([*AWKWARD, "a ▁ mark", None]), allowMissingColumns=True)
+    rows = align_spans(docs.coalesce(2), tokenizers, keep=["text", "row"]).collect()
+    assert len(rows) == docs.count()
+    for row in rows:
+        sides = (row.a_ids, row.a_cuts), (row.b_ids, row.b_cuts), (f" {row.text}".encode(), row.byte_cuts)
+        a, b, spelled = ([whole[start:stop] for start, stop in pairwise(cuts)] for whole, cuts in sides)
+        assert list(zip(a, b)) == plain_groups(row.text)
+        assert (row.a_cuts[-1], row.b_cuts[-1]) == (len(row.a_ids), len(row.b_ids))
+        for groups, spellings in zip((a, b), tokenizers.spellings):
+            assert [b"".join(spellings[one] for one in group) for group in groups] == spelled
+
+
+def test_amounts_are_carried_over_group_by_group(table):
+    cuts = [0, 2, 3], [0, 1, 5]
+    cases = [
+        ([1.0, 2.0, -8.0], *cuts, [3.0, -2.0, -2.0, -2.0, -2.0]),
+        ([1.0, None, 4.0], *cuts, [None, 1.0, 1.0, 1.0, 1.0]),
+        ([1.0, 2.0], *cuts, None),
+        (None, *cuts, None),
+        ([], [0], [0], []),
+    ]
+    rows = table(cases, "losses ARRAY<DOUBLE>, a_cuts ARRAY<INT>, b_cuts ARRAY<INT>, expected ARRAY<DOUBLE>")
+    found, expected = zip(*rows.select(carry_over("losses"), "expected").collect())
+    assert found == expected
+
+
+def test_a_long_text_keeps_its_total_when_carried_either_way(documents, tokenizers):
+    spans = align_spans(documents([prose(0) * 300]), tokenizers)
+    for source, target in ("ab", "ba"):
+        ones = spans.selectExpr("*", f"array_repeat(1, size({source}_ids)) AS ones")
+        row = ones.select("*", carry_over("ones", f"{source}_cuts", f"{target}_cuts").alias("carried")).first()
+        assert len(row.carried) == len(row[f"{target}_ids"]) and sum(row.carried) == pytest.approx(len(row.ones))
+
+
 def test_tokens_that_never_meet_are_counted_without_listing_their_links(documents, tokenizers):
     texts = [prefix + unit * 20_000 for prefix in ("", "x") for unit in ("a", "er", "=", "_")]
     rows = score_links(align_tokens(documents(texts), tokenizers)).orderBy("doc_id").select(*COLUMNS).collect()
@@ -96,6 +131,8 @@ def test_tied_pairs_are_all_best_and_a_document_counts_once(documents, tokenizer
 
 def test_no_rows_and_no_tokens(spark, documents, tokenizers):
     assert not score_links(align_tokens(documents([]), tokenizers)).collect()
+    assert not align_spans(documents([]), tokenizers).collect()
+    assert align_spans(documents([None]), tokenizers).first()[1:] == ([], [], [0], [0], [0])
     # The text is deliberately corrupted for the test.
     broken = spark.sql("SELECT 1L AS doc_id, CAST(X'61FF62' AS STRING) AS text")
     assert score_links(align_tokens(broken, tokenizers)).select(*COLUMNS).first() == (0, 0, 0, 0, 0, 0, "")
