@@ -22,8 +22,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from liftscope.functions.sql import derive
+from liftscope.functions.sql import derive, named
 from liftscope.llm.batches import as_bytes, over_texts
+from liftscope.llm.documents import join_keys, row_key
 from liftscope.operators.ordering import running_totals
 from liftscope.runtime import concurrently, materialize, scratch_path, ship_with_tasks
 from liftscope.settings import require
@@ -66,22 +67,38 @@ def hashed_features(text: Column | str, max_words: int = 2, buckets: int = 10_00
     return over_texts(compute, text, "STRUCT<n_words BIGINT, n_features BIGINT, buckets ARRAY<INT>, counts ARRAY<INT>>")
 
 
-def importance_weights(docs: DataFrame, target: DataFrame, max_words: int = 2, buckets: int = 10_000) -> DataFrame:
-    """Per row of ``docs``: ``doc_id``, ``n_words``, ``n_features`` and the ``weight`` that is their gains' sum.
+def resample_corpus(
+    docs: DataFrame, target: DataFrame, percent: int = 10, min_words: int = 20, seed: int = 0, **features: int
+) -> DataFrame:
+    """The drawn documents themselves, with all their columns; ``features`` go to :func:`importance_weights`.
+
+    Only short keys are ranked, and they tell texts apart even where ids are null or repeated. Copies of a row,
+    which have the same id and text, are kept or left together. No rows, or none with ``min_words``, give none.
+    """
+    key = row_key("text")
+    weighted = importance_weights(docs.select("doc_id", "text", key.alias("key")), target, keep=["key"], **features)
+    drawn = draw_documents(weighted, percent, min_words, seed, keep=["key"]).where("rank IS NOT NULL")
+    return join_keys(docs, key, drawn, "left_semi").select("row.*")
+
+
+def importance_weights(
+    docs: DataFrame, target: DataFrame, max_words: int = 2, buckets: int = 10_000, keep: Sequence[str] = ()
+) -> DataFrame:
+    """Per row: ``doc_id``, the ``keep`` columns, ``n_words``, ``n_features`` and their gains' sum as ``weight``.
 
     All whole texts of both tables count, repeated rows each time. The corpus is scanned once and only its
     bucket counts are stored; just one total per bucket leaves the cluster. A null or empty text weighs 0.
     An empty target counts as even over the buckets, and no rows give no rows.
     """
     spark, features = docs.sparkSession, hashed_features("text", max_words, buckets).alias("found")
-    counted = docs.select("doc_id", features).select("doc_id", "found.*")
+    counted = docs.select(F.struct("doc_id", *keep).alias("row"), features).select("row", "found.*")
     corpus = Folder(spark, scratch_path(spark, "features")).write_table("rows", counted)
     wanted = target.select(features).select("found.*")
     totals = concurrently(spark, [lambda: _bucket_totals(corpus, buckets), lambda: _bucket_totals(wanted, buckets)])
     gains = F.from_json(F.lit(str(bucket_gains(*totals))), "ARRAY<BIGINT>")
     terms = F.zip_with("buckets", "counts", lambda bucket, count: gains[bucket] * count)
     weight = F.aggregate(terms, F.lit(0).cast("bigint"), lambda total, term: total + term)
-    return corpus.select("doc_id", "n_words", "n_features", weight.alias("weight"))
+    return corpus.select("row.*", "n_words", "n_features", weight.alias("weight"))
 
 
 def bucket_gains(in_corpus: Sequence[int], in_target: Sequence[int]) -> list[int]:
@@ -90,7 +107,9 @@ def bucket_gains(in_corpus: Sequence[int], in_target: Sequence[int]) -> list[int
     return [math.floor(SCALE * math.log((t + 1) * corpus / ((s + 1) * target))) for s, t in zip(in_corpus, in_target)]
 
 
-def draw_documents(weighted: DataFrame, percent: int = 10, min_words: int = 20, seed: int = 0) -> DataFrame:
+def draw_documents(
+    weighted: DataFrame, percent: int = 10, min_words: int = 20, seed: int = 0, keep: Sequence[str] = ()
+) -> DataFrame:
     """The rows of :func:`importance_weights` with a noisy ``score`` and, if they are drawn, their ``rank`` from 1.
 
     Of the rows with ``min_words``, the given ``percent`` with the highest scores are drawn, rounded down.
@@ -100,12 +119,13 @@ def draw_documents(weighted: DataFrame, percent: int = 10, min_words: int = 20,
     require(0 <= percent <= 100, "percent must lie between 0 and 100")
     digits = f"left(sha2(concat('{int(seed)}:', coalesce(STRING(doc_id), '')), 256), 8)"
     uniform = f"(BIGINT(conv({digits}, 16, 10)) + 0.5D) / 4294967296D"
-    columns = ["doc_id", "n_words", "n_features", "weight"]
-    scored = materialize(weighted.selectExpr(*columns, f"weight + floor(-{SCALE} * ln(-ln({uniform}))) AS score"))
-    eligible = derive(scored.where(F.col("n_words") >= min_words), descending="-score", unnamed="doc_id IS NULL")
-    ranked = running_totals(eligible, [], ["descending", "unnamed", "doc_id", "n_words"], {"place": "1L"})
+    row = F.struct("doc_id", *keep, "n_words", "n_features", "weight").alias("row")
+    scored = materialize(weighted.select(row, *named(score=f"weight + floor(-{SCALE} * ln(-ln({uniform})))")))
+    order = {"descending": "-score", "unnamed": "row.doc_id IS NULL", "id": "row.doc_id", "words": "row.n_words"}
+    is_eligible = F.col("row.n_words") >= min_words
+    ranked = running_totals(derive(scored.where(is_eligible), **order), [], list(order), {"place": "1L"})
     drawn = ranked.selectExpr(*scored.columns, f"IF(100 * place <= {percent} * place_total, place, NULL) AS rank")
-    return drawn.unionByName(scored.where(F.col("n_words") < min_words), allowMissingColumns=True)
+    return drawn.unionByName(scored.where(~is_eligible), allowMissingColumns=True).select("row.*", "score", "rank")
 
 
 def _bucket_totals(features: DataFrame, buckets: int) -> list[int]:

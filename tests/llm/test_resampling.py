@@ -7,7 +7,7 @@ from collections.abc import Sequence
 
 import pytest
 
-from liftscope.llm.resampling import draw_documents, hashed_features, importance_weights
+from liftscope.llm.resampling import draw_documents, hashed_features, importance_weights, resample_corpus
 from tests.llm.texts import AWKWARD, counted, odd_documents, prose
 from tests.support import frame, physical_plan
 
@@ -20,7 +20,9 @@ def plain_buckets(text: str | None, max_words: int, buckets: int = 10_000) -> li
     return [zlib.crc32(b" ".join(run)) % buckets for run in runs]
 
 
-def plain_resampling(docs: Sequence[tuple], target: Sequence[str], max_words: int, percent: int, seed: int) -> Counter:
+def plain_resampling(
+    docs: Sequence[tuple], target: Sequence[str], max_words: int, percent: int, seed: int, with_text: bool = False
+) -> Counter:
     features = [plain_buckets(text, max_words) for _, text in docs]
     s = Counter(bucket for own in features for bucket in own)
     t = Counter(bucket for text in target for bucket in plain_buckets(text, max_words))
@@ -31,7 +33,8 @@ def plain_resampling(docs: Sequence[tuple], target: Sequence[str], max_words: in
         digest = hashlib.sha256(f"{seed}:{'' if doc_id is None else doc_id}".encode()).hexdigest()
         noise = math.floor(-1000 * math.log(-math.log((int(digest[:8], 16) + 0.5) / 2**32)))
         weight = sum(gains[bucket] for bucket in own)
-        (eligible if len(plain_buckets(text, 1)) >= 20 else short).append((doc_id, len(own), weight, weight + noise))
+        row = (doc_id, len(own), weight, weight + noise, *[text] * with_text)
+        (eligible if len(plain_buckets(text, 1)) >= 20 else short).append(row)
     eligible.sort(key=lambda row: (-row[3], row[0] is None, row[0]))
     drawn = percent * len(eligible) // 100
     return Counter((*row, rank if rank <= drawn else None) for rank, row in enumerate(eligible + short, 1))
@@ -55,7 +58,24 @@ def test_odd_rows_match_plain_resampling(table, documents, target):
     assert counted(drawn.select(*COLUMNS)) == expected and "SinglePartition" not in physical_plan(drawn)
 
 
+def test_the_drawn_documents_keep_their_texts_and_columns(table, documents):
+    docs = odd_documents(table).unionByName(documents(map(prose, range(10, 50))), allowMissingColumns=True)
+    target, rows = [prose(1), prose(40)], docs.collect()
+    ranks = plain_resampling([(row.doc_id, row.text) for row in rows], target, 1, 40, 7, with_text=True)
+    chosen = {(doc_id, text) for doc_id, *_, text, rank in ranks if rank}
+    expected = [row for row in rows if (row.doc_id, row.text) in chosen]
+    kept = resample_corpus(docs, documents(target), percent=40, seed=7, max_words=1)
+    assert kept.columns == docs.columns and Counter(kept.collect()) == Counter(expected) and expected
+
+
+def test_only_the_drawn_one_of_several_texts_with_one_id_is_kept(table, documents, nothing_is_small):
+    wanted, other = "alpha beta " * 15, "gamma delta " * 15
+    docs = table([(doc_id, text) for doc_id in (None, 1) for text in (wanted, other)], "doc_id BIGINT, text STRING")
+    assert set(resample_corpus(docs, documents([wanted * 9]), percent=50).collect()) == {(None, wanted), (1, wanted)}
+
+
 def test_no_rows_and_no_eligible_rows(documents):
+    assert not resample_corpus(documents([]), documents([])).collect()
     assert not draw_documents(importance_weights(documents([]), documents([prose(0)]))).collect()
     (row,) = draw_documents(importance_weights(documents([None]), documents([prose(0)])), percent=100).collect()
     assert (row.n_features, row.weight, row["rank"]) == (0, 0, None)
