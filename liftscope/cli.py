@@ -108,7 +108,8 @@ def _score(spark: SparkSession, given: argparse.Namespace) -> None:
 def _explain(spark: SparkSession, given: argparse.Namespace) -> None:
     settings = ExplainSettings.from_dict(read_config(spark, given.config) if given.config else {})
     rows = scan(spark, given.input, _read_options(given))
-    explain_bundle(given.bundle, rows, given.output, given.model, settings, given.key).show(truncate=False)
+    importances = explain_bundle(given.bundle, rows, given.output, given.model, settings, given.key, given.compare)
+    importances.show(truncate=False)
     print(f"Explanation: {latest(spark, given.output).path}")
 
 
@@ -173,6 +174,7 @@ def _parser() -> argparse.ArgumentParser:
     scoring.add_argument("--keep", nargs="+", help="columns that identify a row; by default its row_id or position")
     explaining = command("explain", _explain, "explain a bundle's champion on raw rows", "bundle", "input", "output")
     explaining.add_argument("--model", help=meanings["model"])
+    explaining.add_argument("--compare", nargs="+", default=(), help="further models to explain and set beside it")
     explaining.add_argument("--config", help=meanings["config"])
     explaining.add_argument("--key", help="a unique column by which each row's attributions are written")
     return parser

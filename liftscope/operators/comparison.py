@@ -1,4 +1,4 @@
-"""Comparing models by their metrics, given as rows of ``(model, metric, metric_value)``."""
+"""Comparing models by their metrics, given as rows of ``(model, metric, metric_value)``, and by what drives them."""
 
 from __future__ import annotations
 
@@ -82,3 +82,14 @@ def surrogate_retention(metrics: DataFrame, champion: str | None = None, selecti
         band=f"""CASE WHEN retention_pct >= {GOOD_RETENTION} THEN 'good'
                       WHEN retention_pct >= {FAIR_RETENTION} THEN 'fair' ELSE 'poor' END""",
     )
+
+
+def importance_comparison(importances: DataFrame) -> DataFrame:
+    """Rows of ``model``, ``feature``, ``importance`` and ``importance_rank``, made comparable across the models.
+
+    ``importance_share`` is a feature's part of its model's total, 0 if that is 0. ``share_spread`` is the
+    feature's largest share less its smallest: a high one marks a feature on which the models disagree.
+    """
+    share = f"coalesce(try_divide(importance, sum(importance) {over(['model'])}), 0D)"
+    spread = f"max(importance_share) {over(['feature'])} - min(importance_share) {over(['feature'])}"
+    return derive(derive(importances, importance_share=share), share_spread=spread)

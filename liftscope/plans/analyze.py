@@ -23,7 +23,7 @@ from liftscope.operators.diagnostics import effect_status
 from liftscope.operators.preprocessing import Preprocessor
 from liftscope.plans.bundle import require_unused
 from liftscope.plans.config import AnalysisConfig
-from liftscope.plans.explain import explain_model
+from liftscope.plans.explain import explain_models
 from liftscope.plans.refit import FinalModels
 from liftscope.plans.reports import Review, warn_of_flat_effects
 from liftscope.plans.study import Study
@@ -82,13 +82,14 @@ def analyze(
         models = {name: EffectModel.of(fit) for name, fit in fits.items()}
 
         if config.surrogate:
-            models[SURROGATE], imitated = _distil(study, fits[champion], config, folder / SURROGATE)
+            teacher = fits[config.surrogate_teacher or champion]
+            models[SURROGATE], imitated = _distil(study, teacher, config, folder / SURROGATE)
             own_metrics, own_summary = review.measure(imitated, benchmark=False)
             predictions = predictions.unionByName(imitated)
             metrics, summary = metrics.union(own_metrics), summary.union(own_summary)
 
         analysis = Analysis(folder, study.training, predictions, metrics, summary, champion, models, fits, bundle_path)
-        _write_results(analysis, review, rows, fits[champion])
+        _write_results(analysis, review, rows)
         if bundle_path:
             final = _final_models(analysis, study, config)
             final.save(Folder(spark, bundle_path), champion, config, preprocessor, summary)
@@ -149,7 +150,7 @@ def _champion(summary: DataFrame, config: AnalysisConfig) -> str:
 
 
 def _distil(study: Study, teacher: EffectFit, config: AnalysisConfig, folder: Folder) -> tuple[EffectModel, DataFrame]:
-    """The champion's surrogate and its stored predictions, which are validated like those of any model."""
+    """A model's surrogate and its stored predictions, which are validated like those of any model."""
     if study.unseen is None:
         surrogate = Surrogate.of(study.training, teacher.effects, config.surrogate, config.folds)
     else:
@@ -160,7 +161,7 @@ def _distil(study: Study, teacher: EffectFit, config: AnalysisConfig, folder: Fo
     return surrogate.model, written["predictions"]
 
 
-def _write_results(analysis: Analysis, review: Review, rows: DataFrame, champion: EffectFit) -> None:
+def _write_results(analysis: Analysis, review: Review, rows: DataFrame) -> None:
     """Write the metrics and all configured reports side by side."""
     folder, config, predictions = analysis.folder, review.config, analysis.predictions
     steps = [
@@ -172,7 +173,7 @@ def _write_results(analysis: Analysis, review: Review, rows: DataFrame, champion
     if config.doubly_robust:
         steps.append(partial(review.write_doubly_robust_tests, predictions, folder / "doubly_robust"))
     if config.explanation:
-        steps.append(partial(_explain, review.study, champion, config, folder / "explanation"))
+        steps.append(partial(_explain, analysis, review.study, config))
     if config.reports:
         steps.append(
             partial(review.write_reports, predictions, analysis.summary, analysis.champion, folder / "reports")
@@ -185,20 +186,22 @@ def _write_results(analysis: Analysis, review: Review, rows: DataFrame, champion
     concurrently(folder.spark, steps)
 
 
-def _explain(study: Study, champion: EffectFit, config: AnalysisConfig, folder: Folder) -> None:
-    """Explain every row by the champion's model that has not seen it."""
+def _explain(analysis: Analysis, study: Study, config: AnalysisConfig) -> None:
+    """Explain every row by those fits of the champion, and of the other chosen models, that have not seen it."""
+    fits = {name: analysis.fits[name] for name in (analysis.champion, *config.also_explain)}
     if study.unseen is None:
-        model = {fold: EffectModel.of(champion, scope) for fold, scope in enumerate(study.training.fold_scopes)}
-        rows = study.training.rows
+        scopes, rows = list(enumerate(study.training.fold_scopes)), study.training.rows
+        models = {name: {fold: EffectModel.of(fit, scope) for fold, scope in scopes} for name, fit in fits.items()}
     else:
-        model, rows = EffectModel.of(champion), study.unseen
-    explain_model(champion.learner.name, model, rows, folder, config.explanation)
+        models, rows = {name: EffectModel.of(fit) for name, fit in fits.items()}, study.unseen
+    explain_models(models, rows, analysis.folder / "explanation", config.explanation)
 
 
 def _final_models(analysis: Analysis, study: Study, config: AnalysisConfig) -> FinalModels:
     """The models to bundle. Only a holdout has left out rows that a refit could add."""
     if config.validation != "holdout" or not config.bundle.refit:
         return FinalModels(analysis.models, study.training.n_rows)
-    wanted = [learner for learner in config.models if config.bundle.challengers or learner.name == analysis.champion]
+    needed = analysis.champion, config.surrogate_teacher
+    wanted = [learner for learner in config.models if config.bundle.challengers or learner.name in needed]
     everything = study.training.rows.drop("fold").unionByName(study.unseen)
     return FinalModels.fit(everything, wanted, analysis.champion, config, study.training.space.names)

@@ -88,6 +88,9 @@ class AnalysisConfig(Settings):
     trains on all rows but measures only those marked ``is_eval``. ``features`` defaults to every
     column that is not bookkeeping. Models see a category with more than ``named_levels`` levels through
     its levels' scores. ``reports`` adds the tables behind a review's charts.
+
+    The ``surrogate`` imitates the champion unless a ``surrogate_teacher`` is named. The ``explanation`` is that
+    of the champion; any ``also_explain`` models get their own, and their importances are set beside its.
     """
 
     models: tuple[EffectLearner, ...] = ()
@@ -110,8 +113,10 @@ class AnalysisConfig(Settings):
     final_tuning: FinalTuningSettings | None = None
     forest_tuning: ForestTuningSettings | None = None
     surrogate: SingleTree | None = None
+    surrogate_teacher: str | None = None
     doubly_robust: DoublyRobustSettings | None = None
     explanation: ExplainSettings | None = None
+    also_explain: tuple[str, ...] = ()
     export: ExportSettings | None = None
     bundle: BundleSettings | None = None
     reports: bool = False
@@ -123,6 +128,10 @@ class AnalysisConfig(Settings):
         require(SURROGATE not in names, f"The name {SURROGATE!r} is reserved.")
         require(self.benchmark.name not in (*names, SURROGATE), "The benchmark needs a name of its own.")
         require(self.champion.manual in (None, *names), f"The manual champion {self.champion.manual!r} is not trained.")
+        require(self.surrogate_teacher in (None, *names), f"The teacher {self.surrogate_teacher!r} is not trained.")
+        require(self.surrogate or not self.surrogate_teacher, "surrogate_teacher needs a surrogate.")
+        require(set(self.also_explain) <= set(names), f"also_explain must be among the trained models {names}")
+        require(self.explanation or not self.also_explain, "also_explain needs an explanation.")
         require(self.control_group == 0, "The control group must be 0.")
         require(2 <= self.groups <= MAX_GROUPS, f"An experiment has 2 to {MAX_GROUPS} groups.")
         two_group = [model.name for model in self.models if not model.supports_several_arms]

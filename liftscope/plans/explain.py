@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -19,10 +19,11 @@ from liftscope.learning.shapley import (
     per_feature,
     shapley_values,
 )
+from liftscope.operators.comparison import importance_comparison
 from liftscope.operators.sampling import by_cap, take_sample, with_row_keys
 from liftscope.operators.segments import feature_profile, feature_segment_report, segment_report
 from liftscope.plans.bundle import Bundle
-from liftscope.runtime import materialize
+from liftscope.runtime import concurrently, materialize
 from liftscope.settings import Settings, require
 from liftscope.sources.outputs import Folder, publishing
 
@@ -120,6 +121,28 @@ def explain_model(
     return importances
 
 
+def explain_models(
+    models: Mapping[str, EffectModel | Mapping[int, EffectModel]],
+    rows: DataFrame,
+    folder: Folder,
+    settings: ExplainSettings = ExplainSettings(),
+) -> DataFrame:
+    """Explain the first model in ``folder`` and return its importances; any others go below ``challengers``.
+
+    All are explained side by side on the same rows. With several, a ``comparison`` of their importances is written.
+    """
+    first, *others = models
+    folders = {first: folder} | {name: folder / "challengers" / name for name in others}
+    jobs = [partial(explain_model, name, model, rows, folders[name], settings) for name, model in models.items()]
+    importances = dict(zip(models, concurrently(folder.spark, jobs)))
+    if others:
+        measure = "importance" if settings.method == "permutation" else "mean_abs AS importance"
+        columns = ("feature", "n_rows", measure, "importance_rank")
+        stacked = (own.selectExpr(f"{text(name)} AS model", *columns) for name, own in importances.items())
+        folder.write_table("comparison", importance_comparison(reduce(DataFrame.union, stacked)))
+    return importances[first]
+
+
 def explain_bundle(
     bundle_path: str,
     rows: DataFrame,
@@ -127,18 +150,20 @@ def explain_bundle(
     model: str | None = None,
     settings: ExplainSettings = ExplainSettings(),
     key: str | None = None,
+    also_explain: Sequence[str] = (),
 ) -> DataFrame:
     """Publish the explanation of a bundle's champion, or of a named model, on raw rows that need no labels.
 
     A ``key`` column, which must be unique, becomes the ``row_id`` of the attributions. Nothing is fitted.
+    The ``also_explain`` models are compared with it, as a review before a promotion needs.
     """
     bundle = Bundle.load(rows.sparkSession, bundle_path)
     name = model or bundle.champion
     require(name, f"The bundle {bundle_path} has no champion; name a model.")
-    chosen = bundle.model(name)
+    chosen = {one: bundle.model(one) for one in (name, *also_explain)}
     if key:
         inputs = bundle.model_input(derive(rows, row_id=quoted(key)), ["row_id"])
     else:
         inputs = with_row_keys(bundle.model_input(rows))
     with publishing(rows.sparkSession, output) as folder:
-        return explain_model(name, chosen, inputs, folder, settings)
+        return explain_models(chosen, inputs, folder, settings)

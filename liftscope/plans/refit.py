@@ -34,12 +34,12 @@ class FinalModels:
         config: AnalysisConfig,
         features: Sequence[str] = (),
     ) -> FinalModels:
-        """The learners' models on all usable rows, with the champion's surrogate if one is configured."""
+        """The learners' models on all usable rows, with a surrogate if one is configured and has a teacher."""
         cross_fitted = any(isinstance(learner, CrossFittedLearner) for learner in learners)
         training = training_set(usable, config, config.folds if cross_fitted else 1, features)
         models = {fit.learner.name: EffectModel.of(fit) for fit in fit_learners(training, learners)}
-        if config.surrogate and champion:
-            models[SURROGATE] = Surrogate.of(training, models[champion].predictor, config.surrogate, folds=None).model
+        if config.surrogate and (teacher := config.surrogate_teacher or champion):
+            models[SURROGATE] = Surrogate.of(training, models[teacher].predictor, config.surrogate, folds=None).model
         return cls(models, training.n_rows)
 
     def save(

@@ -146,6 +146,15 @@ def analyze_all_learners(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def compare_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether three learners rely on the same features: their mean absolute Shapley values on all held-out rows."""
+    models = (SLearner(), TLearner(), DRLearner())
+    names = tuple(model.name for model in models)
+    config = AnalysisConfig(models, validation="holdout", explanation=ExplainSettings(), also_explain=names)
+    analysis = _analyze_study(spark, data_dir, "mailing", config)
+    return analysis.folder.read_table("explanation/comparison").selectExpr("*", _is_champion(analysis))
+
+
 def analyze_tuned_boosting(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five learners on boosted trees that were tuned per task: their out-of-fold and bundled effects, and settings."""
     models = (SLearner(), TLearner(), XLearner(), DRLearner(), NonparametricDML())

@@ -23,10 +23,11 @@ from liftscope.plans.config import (
     DoublyRobustSettings,
     ExportSettings,
 )
-from liftscope.plans.explain import ExplainSettings
+from liftscope.plans.explain import ExplainSettings, explain_bundle
+from liftscope.plans.score import score_rows
 from liftscope.queries import analysis
 from liftscope.sources.outputs import latest
-from tests.support import about, data_dir, values
+from tests.support import about, data_dir, frame, values
 
 
 def qini(rows: pd.DataFrame) -> float:
@@ -86,6 +87,16 @@ def test_each_arm_validates(rows):
         assert own.ate.iloc[0] == pytest.approx(own.groupby("t").y.mean().diff()[1], abs=0.03)
 
 
+@about(analysis.compare_explanations)
+def test_learners_agree_on_what_drives_the_effect(rows):
+    importances = rows.pivot(index="feature", columns="model", values="importance")
+    shares = importances / importances.sum()
+    assert shares.shape == (14, 3) and set(shares.idxmax()) <= {"annual_premium", "monthly_premium"}
+    assert np.allclose(rows.pivot(index="feature", columns="model", values="importance_share"), shares)
+    assert np.allclose(rows.share_spread, rows.feature.map(shares.max(axis=1) - shares.min(axis=1)))
+    assert rows.model[rows.is_champion].nunique() == rows.n_rows.nunique() == 1
+
+
 @about(analysis.export_bundle)
 def test_bundled_models_survive_a_reload(rows):
     registry = rows.set_index("model")
@@ -142,6 +153,38 @@ def test_a_cross_validated_study_writes_every_table_and_explains_every_row(exper
     assert set((folder / "bundle").read_json("registry")["models"]) == {"t_learner", "surrogate"}
 
 
+@pytest.mark.parametrize("validation", ["cross", "holdout"])
+def test_a_challenger_can_be_explained_and_distilled(spark, experiment, tmp_path, validation):
+    config = AnalysisConfig(
+        models=tuple(TLearner(Additive(), name=f"by_{name}", features=(name,)) for name in ("price", "region")),
+        features=("price", "region"),
+        validation=validation,
+        folds=2,
+        champion=ChampionSettings(manual="by_price"),
+        surrogate=SingleTree(max_depth=1),
+        surrogate_teacher="by_region",
+        explanation=ExplainSettings(top_features=1),
+        also_explain=("by_region", "by_price"),
+        bundle=BundleSettings(challengers=False),
+    )
+    result = analyze(experiment, config, str(tmp_path / "analysis"))
+    explanation = result.folder / "explanation"
+    assert explanation.read_json("index")["top_features"] == ["price"]
+    assert explanation.read_json("challengers/by_region/index")["top_features"] == ["region"]
+    shares = values(explanation.read_table("comparison"), "importance_share", by="model, feature")
+    assert shares == pytest.approx([1, 0, 0, 1])
+
+    bundle = Bundle.load(spark, result.bundle_path)
+    scores = frame(score_rows(bundle, experiment, ["region"], ["surrogate"]))
+    assert bundle.model_names == ["by_price", "surrogate"]
+    assert ((scores.cate_surrogate == scores.cate_surrogate.max()) == (scores.region == "south")).all()
+
+    settings, output = ExplainSettings("permutation", repeats=1, top_features=1), str(tmp_path / "review")
+    explain_bundle(result.bundle_path, experiment, output, settings=settings, also_explain=["surrogate"])
+    shares = values(latest(spark, output).read_table("comparison"), "importance_share", by="model, feature")
+    assert shares == pytest.approx([1, 0, 0, 1])
+
+
 def test_flat_effects_are_named_even_without_a_report(experiment, tmp_path, caplog):
     nobody_buys = experiment.selectExpr("row_id", "price", "t", "0 AS y")
     analyze(nobody_buys, AnalysisConfig((TLearner(),), folds=2), str(tmp_path))

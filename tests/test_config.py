@@ -34,6 +34,10 @@ def test_a_full_configuration_survives_json():
         ({"modles": []}, "Unknown settings"),
         ({"folds": "5"}, "folds must be"),
         ({"champion": {"manual": "x_learner"}}, "not trained"),
+        ({"surrogate": {}, "surrogate_teacher": "x_learner"}, "not trained"),
+        ({"surrogate_teacher": "t_learner"}, "needs a surrogate"),
+        ({"explanation": {}, "also_explain": ["x_learner"]}, "among the trained models"),
+        ({"also_explain": ["t_learner"]}, "needs an explanation"),
         ({"validation": "holdout", "masked": True}, "only to cross-validation"),
         ({"final_tuning": {"stability_weight": 3}}, "stability_weight"),
         (SEVERAL_ARMS | {"folds": 2}, "too few"),
