@@ -119,7 +119,7 @@ def _promote(spark: SparkSession, given: argparse.Namespace) -> None:
 
 
 def _read_options(given: argparse.Namespace) -> ReadOptions:
-    return ReadOptions(given.delimiter, given.encoding, lenient=given.lenient)
+    return ReadOptions(given.delimiter, given.encoding, lenient=given.lenient, split_files=given.split_files)
 
 
 def _lined_up(spark: SparkSession, paths: Sequence[str], given: argparse.Namespace) -> DataFrame:
@@ -149,6 +149,7 @@ def _parser() -> argparse.ArgumentParser:
             own.add_argument("--delimiter", default=ReadOptions.delimiter, help="field separator of CSV files")
             own.add_argument("--encoding", default=ReadOptions.encoding, help="text encoding of CSV and SAS files")
             own.add_argument("--lenient", action="store_true", help="fill malformed CSV records with nulls")
+            own.add_argument("--split-files", action="store_true", help="split CSV files even if records span lines")
         return own
 
     profiling = command("profile", _profile, "derive a feature dictionary from raw files", "config", "output")

@@ -43,7 +43,7 @@ def ingest_campaign_files(files: DelimitedFiles, output: str) -> DataFrame:
 
 def ingest_note_files(spark: SparkSession, delivered: str, output: str, delimiter: str = ",") -> DataFrame:
     """Publish as one table a folder of files in which the agents' quoted notes span lines, every record whole."""
-    records = read_folder(spark, delivered, ReadOptions(delimiter, csv_schema=NOTE_FILES))
+    records = read_folder(spark, delivered, ReadOptions(delimiter, csv_schema=NOTE_FILES, split_files=True))
     with publishing(spark, output) as folder:
         columns = T.StructType.fromDDL(NOTE_FILES).names
         return folder.write_table("records", records.select("file_index", "record_no", *columns))

@@ -9,17 +9,23 @@ to the block in which it began, and Spark's own parser takes the fields from the
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from liftscope.functions.sql import derive, named, over, running_over, text
-from liftscope.runtime import hold, join_held, local_table, materialize, task_slots
+from liftscope.runtime import hold, join_held, largest, local_table, materialize
 from liftscope.settings import require
 from liftscope.sources.positions import FILE_BLOCK
 
+# Spark's increasing ids hold the number of the task above this many bits.
+STAMP_BITS = 33
+
 
 def read_records(
     spark: SparkSession, paths: Sequence[str], delimiter: str = ",", encoding: str = "utf-8", line_end: str = "\n"
@@ -38,13 +44,16 @@ def read_records(
     cut_off = sorted(row.file for row in blocks.where("is_last AND left_inside").take(20))
     require(not cut_off, f"These files end inside a quoted field: {cut_off}")
 
-    placed = join_held(lines, blocks, ["block"], columns=("block", "opened_at", "first_close", "header_at"))
-    start = "IF(stamp > first_close, block.file_block_start, opened_at)"
-    homed = derive(placed, start=start, home="struct(block.file_path, start AS file_block_start)")
-    moved = homed.selectExpr(*lines.columns, "home", "start = header_at AS has_header")
-    records = _joined_lines(moved.repartition(max(blocks.count(), task_slots(spark)), "home"), line_end)
-    marked = derive(records, is_header=f"has_header AND row_number() {over(['home'], ['number'])} = 1")
-    return marked.sortWithinPartitions("home", "number").selectExpr("record", "is_header", "home AS _block")
+    placed = join_held(lines, blocks, ["block"])
+    homed = derive(placed, home="IF(stamp > first_close, own, opened_in)", is_header="stamp <=> header")
+    # Blocks that were scanned together stay together, so the tasks are as even as those of the scan.
+    moved = homed.repartitionById(largest(blocks, f"own >> {STAMP_BITS}") + 1, F.expr(f"INT(home >> {STAMP_BITS})"))
+    records = _joined_lines(moved.sortWithinPartitions("home", "start", "stamp"), line_end)
+    return records.where(_has_text("record")).selectExpr(
+        r"IF(endswith(record, '\r'), left(record, length(record) - 1), record) AS record",
+        "is_header",
+        "struct(file AS file_path, start AS file_block_start) AS _block",
+    )
 
 
 def parse_records(
@@ -84,22 +93,22 @@ def line_effects(line: str, delimiter: str) -> dict[str, str]:
     }
 
 
-def _traced(steps: DataFrame, group: str, order: Sequence[str]) -> DataFrame:
-    """Add whether each line or block is ``entered_inside`` and ``left_inside`` quotes; a group begins outside.
+def _traced(blocks: DataFrame) -> DataFrame:
+    """Add whether each block is ``entered_inside`` and ``left_inside`` quotes; a file begins outside.
 
-    That is what the last settling step decided, swapped as often as the steps since then say.
+    That is what the last settling block decided, swapped as often as the blocks since then say.
     """
-    so_far = running_over([group], order)
-    counted = derive(steps, swaps=f"count_if(from_outside AND NOT from_inside) {so_far}")
+    so_far = running_over(["file"], ["start"])
+    counted = derive(blocks, swaps=f"count_if(from_outside AND NOT from_inside) {so_far}")
     settled = f"last(IF(from_outside = from_inside, INT(from_outside) + swaps, NULL), true) {so_far}"
     left = derive(counted, left_inside=f"(coalesce({settled}, 0) + swaps) % 2 = 1")
-    return derive(left, entered_inside=f"lag(left_inside, 1, false) {over([group], order)}").drop("swaps")
+    return derive(left, entered_inside=f"lag(left_inside, 1, false) {over(['file'], ['start'])}")
 
 
 def _entered_blocks(lines: DataFrame) -> DataFrame:
-    """One row per ``block``. Its lines up to ``first_close`` belong to the block that starts at ``opened_at``.
+    """One row per ``block``, whose ``own`` number is its first stamp.
 
-    For a block that is entered outside quotes, that is the block itself.
+    Its lines up to ``first_close`` belong to the block ``opened_in``: itself, unless it is entered inside quotes.
     """
     turning = lines.where("from_outside OR NOT from_inside").drop("line")
     marked = derive(turning, settled_at=f"max(IF(from_outside = from_inside, stamp, NULL)) {over(['block'])}")
@@ -108,32 +117,46 @@ def _entered_blocks(lines: DataFrame) -> DataFrame:
         settles="count(settled_at) > 0",
         first_close="min(IF(from_inside, NULL, stamp))",
     )
-    listed = lines.groupBy("block").agg(*named(has_text=f"any({_has_text('line')})"))
+    firsts = named(own="min(stamp)", first_text=f"min(IF({_has_text('line')}, stamp, NULL))")
     blocks = derive(
-        listed.join(marked.groupBy("block").agg(*summary), "block", "left"),
+        lines.groupBy("block").agg(*firsts).join(marked.groupBy("block").agg(*summary), "block", "left"),
         file="block.file_path",
         start="block.file_block_start",
         from_outside="coalesce(opens, false)",
         from_inside="coalesce(opens = settles, true)",
     )
     earlier = over(["file"], ["start"], "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING")
-    last_beginning = f"max(IF(entered_inside AND first_close IS NULL, NULL, start)) {earlier}"
+    last_beginning = f"last(IF(entered_inside AND first_close IS NULL, NULL, own), true) {earlier}"
     return derive(
-        _traced(blocks, "file", ["start"]),
-        opened_at=f"IF(entered_inside, {last_beginning}, start)",
-        header_at=f"min(IF(has_text, start, NULL)) {over(['file'])}",
+        _traced(blocks).drop("from_outside", "from_inside", "opens", "settles", "swaps"),
+        opened_in=f"IF(entered_inside, {last_beginning}, own)",
+        header=f"min_by(first_text, IF(first_text IS NULL, NULL, start)) {over(['file'])}",
         is_last=f"start = max(start) {over(['file'])}",
     )
 
 
-def _joined_lines(lines: DataFrame, line_end: str) -> DataFrame:
-    """The records of each ``home``, with an ascending ``number``. A home's lines begin and end outside quotes."""
-    order = ["block.file_block_start", "stamp"]
-    number = f"count_if(NOT entered_inside) {running_over(['home'], order)}"
-    kept = r"IF(NOT left_inside AND endswith(line, '\r'), left(line, length(line) - 1), line)"
-    parts = f"sort_array(collect_list(struct({', '.join(order)}, {kept} AS line)))"
-    by_record = derive(_traced(lines, "home", order), number=number).groupBy("home", "number", "has_header")
-    return by_record.agg(*named(record=f"array_join({parts}.line, {text(line_end)})")).where(_has_text("record"))
+def _joined_lines(ordered: DataFrame, line_end: str) -> DataFrame:
+    """Each ``record`` with the place of its first line. A task's lines begin and end outside quotes.
+
+    They stream through in batches, of which only the lines of the record that is still open are held back.
+    """
+    place = ["is_header", "file", "start"]
+
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        still_open = []
+        for batch in batches:
+            lines = pa.concat_batches([*still_open, batch])
+            opens, stays = (lines[name].to_numpy(zero_copy_only=False) for name in ("from_outside", "from_inside"))
+            opened = opens.cumsum()
+            before_settling = np.maximum.accumulate(np.where(opens == stays, opened - opens, 0))
+            bounds = np.append(0, np.flatnonzero((opened - before_settling) % 2 == 0) + 1)
+            parts = pa.ListArray.from_arrays(bounds, lines["line"])
+            records = pc.binary_join(parts, pa.scalar(line_end, lines["line"].type))
+            yield lines.select(place).take(bounds[:-1]).append_column("record", records)
+            still_open = [lines[bounds[-1] :]]
+
+    schema = "is_header BOOLEAN, file STRING, start BIGINT, record STRING"
+    return ordered.select(*place, "line", "from_outside", "from_inside").mapInArrow(join, schema)
 
 
 def _has_text(line: str) -> str:

@@ -34,8 +34,10 @@ class ReadOptions(Settings):
 
     A record that does not fit its header or schema fails the read, unless ``lenient`` fills it with nulls.
 
-    Quoted fields may hold line breaks. Such files are still read by many tasks, at the price of one shuffle.
-    A scan for lines that leave a quote open finds out whether that is needed, unless ``multi_line`` says so.
+    Quoted fields may hold line breaks. A scan for lines that leave a quote open finds out whether they do, unless
+    ``multi_line`` says so. One task then streams each file, which is the cheapest way for files of moderate size.
+    ``split_files`` shares each among many tasks instead, at the price of a shuffle and two checkpoints. It
+    also rejects a file that ends inside quotes, and keeps CR LF within the fields of a CR LF file.
     """
 
     delimiter: str = ","
@@ -43,6 +45,7 @@ class ReadOptions(Settings):
     csv_schema: str | None = None
     lenient: bool = False
     multi_line: bool | None = None
+    split_files: bool = False
 
 
 def file_format(path: str) -> str:
@@ -140,7 +143,7 @@ def _scan_csv(spark: SparkSession, paths: list[str], options: ReadOptions) -> Da
     if multi_line is None:
         multi_line = not spark.read.text(paths).where(line_effects("value", delimiter)["from_outside"]).isEmpty()
     reader = spark.read.options(**dialect, header=True, encoding=options.encoding, multiLine=multi_line, mode=mode)
-    if is_wide or not multi_line:
+    if is_wide or not (multi_line and options.split_files):
         return derive(reader.csv(paths, options.csv_schema, inferSchema=infer_types), _block=FILE_BLOCK)
     records = read_records(spark, paths, delimiter, options.encoding, _line_end(spark, paths[0]))
     schema = reader.csv(paths, options.csv_schema).schema

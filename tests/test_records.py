@@ -4,6 +4,7 @@ import csv
 import io
 import random
 from collections.abc import Iterator
+from dataclasses import replace
 from itertools import batched
 
 import pytest
@@ -12,12 +13,16 @@ from liftscope.sources.records import read_records
 from liftscope.sources.tables import ReadOptions, read_folder, read_sources, read_table, scan
 from tests.support import physical_plan, setting, values
 
-TEXTS = ReadOptions(csv_schema="a STRING, b STRING, c STRING")
+SPLIT = ReadOptions(split_files=True)
+TEXTS = replace(SPLIT, csv_schema="a STRING, b STRING, c STRING")
 
 
 @pytest.fixture(autouse=True)
 def tiny_blocks(spark) -> Iterator[None]:
-    with setting(spark, "spark.sql.files.maxPartitionBytes", "256"):
+    with (
+        setting(spark, "spark.sql.files.maxPartitionBytes", "256"),
+        setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "7"),
+    ):
         yield
 
 
@@ -41,7 +46,7 @@ def test_records_come_back_as_written_wherever_the_blocks_are_cut(spark, tmp_pat
     records = random_records(ord(delimiter), 300)
     content = written([tuple("abc"), *records], delimiter=delimiter, lineterminator=line_end)
     (tmp_path / "a.csv").write_bytes(content.encode(encoding))
-    rows = read_table(spark, str(tmp_path / "a.csv"), ReadOptions(delimiter, encoding))
+    rows = read_table(spark, str(tmp_path / "a.csv"), ReadOptions(delimiter, encoding, split_files=True))
     assert values(rows, "row_id", "a", "b", "c") == [(number, *record) for number, record in enumerate(records)]
 
 
@@ -56,7 +61,7 @@ def test_quotes_within_unquoted_fields_open_nothing(spark, tmp_path):
 
 def test_a_stray_quote_does_not_hide_a_line_break(spark, tmp_path):
     (tmp_path / "a.csv").write_text('a,b,c\n5","two\nlines",7"\n')
-    assert values(read_table(spark, str(tmp_path / "a.csv")), "a", "b", "c") == [('5"', "two\nlines", '7"')]
+    assert values(read_table(spark, str(tmp_path / "a.csv"), SPLIT), "a", "b", "c") == [('5"', "two\nlines", '7"')]
 
 
 def test_a_field_may_span_many_blocks_and_look_like_records(spark, tmp_path, nothing_is_small):
@@ -80,7 +85,7 @@ def test_names_and_types_are_those_of_sparks_own_reader(spark, tmp_path):
     path = tmp_path / "a.csv"
     path.write_text(f'\ufeffn,"sum\n`in.eur`",note,day,flag,N\n{body}7,0.5,,,,\n')
     expected = spark.read.csv(str(path), header=True, inferSchema=True, multiLine=True, escape='"')
-    found = read_table(spark, str(path)).orderBy("row_id").drop("row_id")
+    found = read_table(spark, str(path), SPLIT).orderBy("row_id").drop("row_id")
     assert found.schema == expected.schema and found.collect() == expected.collect()
 
 
@@ -94,7 +99,7 @@ def test_headers_are_found_after_blank_lines_and_in_each_part_of_a_file(spark, t
 
 def test_a_file_with_only_a_header_has_no_rows(spark, tmp_path):
     (tmp_path / "a.csv").write_text('"two\nlines",b\n')
-    rows = scan(spark, str(tmp_path / "a.csv"))
+    rows = scan(spark, str(tmp_path / "a.csv"), SPLIT)
     assert rows.columns == ["two\nlines", "b"] and rows.isEmpty()
 
 
@@ -102,17 +107,17 @@ def test_a_file_that_was_cut_off_inside_quotes_is_named(spark, tmp_path):
     (tmp_path / "whole.csv").write_text('a,b\n"x\ny",1\n')
     (tmp_path / "cut.csv").write_text('a,b\n"x\ny",1\n"never closed\n' + "more\n" * 200)
     with pytest.raises(ValueError, match=r"end inside a quoted field: \['[^']*cut.csv'\]"):
-        read_folder(spark, str(tmp_path))
+        read_folder(spark, str(tmp_path), SPLIT)
 
 
 def test_short_records_fail_unless_they_are_tolerated(spark, tmp_path):
     (tmp_path / "a.csv").write_text('note,claims\n"short\nrecord"\n"x\ny",1\n')
     with pytest.raises(Exception, match="Malformed record in .*a.csv"):
-        read_table(spark, str(tmp_path / "a.csv"))
-    assert values(read_table(spark, str(tmp_path / "a.csv"), ReadOptions(lenient=True)), "claims") == [None, 1]
+        read_table(spark, str(tmp_path / "a.csv"), SPLIT)
+    assert values(read_table(spark, str(tmp_path / "a.csv"), replace(SPLIT, lenient=True)), "claims") == [None, 1]
 
 
 def test_wide_encodings_are_still_read(spark, tmp_path):
     (tmp_path / "a.csv").write_bytes('note,n\n"Ċ\nb",1\n'.encode("utf-16"))
-    rows = read_table(spark, str(tmp_path / "a.csv"), ReadOptions(encoding="utf-16"))
+    rows = read_table(spark, str(tmp_path / "a.csv"), replace(SPLIT, encoding="utf-16"))
     assert values(rows, "note", "n") == [("Ċ\nb", 1)]
