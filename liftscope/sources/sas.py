@@ -1,10 +1,13 @@
 """Reading many ``sas7bdat`` files on the executors.
 
 The format cannot be split, so each file is one task. It is streamed in chunks and never held whole.
+SAS pads all text to its longest value, so files shrink a lot when packed. Those whose names end in ``.gz``,
+``.bz2``, ``.lz4`` or ``.zst`` are unpacked as they are read, without a copy on disk.
 """
 
 from __future__ import annotations
 
+import io
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
@@ -67,7 +70,23 @@ def _columns(files: DataFrame, encoding: str) -> T.StructType:
 def _chunks(path: str, encoding: str, chunk_rows: int) -> Iterator[pd.DataFrame]:
     file_system, location = FileSystem.from_uri(path)
     with (
-        file_system.open_input_file(location) as stream,
-        pd.read_sas(stream, format="sas7bdat", encoding=encoding, chunksize=chunk_rows) as reader,
+        file_system.open_input_stream(location, compression="detect") as stream,
+        pd.read_sas(_Forward(stream), format="sas7bdat", encoding=encoding, chunksize=chunk_rows) as reader,
     ):
         yield from reader
+
+
+class _Forward:
+    """A stream for pandas, which rewinds a file before it reads it from front to back."""
+
+    def __init__(self, stream: pa.NativeFile):
+        self.stream, self.position = stream, 0
+
+    def read(self, size: int) -> bytes:
+        content = self.stream.read(size)
+        self.position += len(content)
+        return content
+
+    def seek(self, position: int) -> None:
+        if position != self.position:
+            raise io.UnsupportedOperation("A SAS file is read from front to back.")
