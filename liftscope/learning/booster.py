@@ -9,6 +9,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import cached_property
 from itertools import takewhile
 from random import Random
 from types import SimpleNamespace
@@ -72,6 +73,15 @@ class Booster:
         """The most that the histograms of one question can take."""
         return 24 * self.layout(0).size * min(self.settings.max_leaves // 2, 2 ** max(self.settings.max_depth - 2, 0))
 
+    @property
+    def samples_rows(self) -> bool:
+        return self.settings.row_sampling == "bayesian" or self.settings.subsample < 1
+
+    @cached_property
+    def runs(self) -> list[list[int]]:
+        """The first and the end of each run of successive ``(fold, group)`` pairs that it sees."""
+        return np.flatnonzero(np.diff(self.coverage.ravel(), prepend=False, append=False)).reshape(-1, 2).tolist()
+
     def own_rows(self, block: Block) -> Block:
         return block.seen_by(self.coverage, self.targets)
 
@@ -91,6 +101,30 @@ class Booster:
             offered = sorted(Random(f"features/{self.seed}/{tree_no}").sample(offered, n_offered))
         return Layout([*offered, *self.treatment], self.n_bins, self.is_categorical)
 
+    def drawn(self, block: Block, tree_no: int) -> np.ndarray | None:
+        """Which of its own rows a tree draws, if not all."""
+        if self.settings.row_sampling == "bayesian" or self.settings.subsample == 1:
+            return None
+        return self._places(block, tree_no) < self.settings.subsample
+
+    def gradients(self, block: Block, score: np.ndarray, tree_no: int) -> list[np.ndarray | None]:
+        """Each own row's curvature, or ``None`` if all are 1, its gradient and its squared gradient."""
+        label, weight = block.targets
+        weight = None if (weight == 1).all() else weight
+        if self.settings.row_sampling == "bayesian":
+            exponential = -np.log(np.maximum(self._places(block, tree_no), 2.0**-64))
+            weight = _product(weight, exponential**self.settings.temperature)
+        estimate, curvature = score, weight
+        if self.probability:
+            estimate = 1 / (1 + np.exp(np.minimum(-score, 700)))
+            curvature = _product(weight, estimate - estimate * estimate)
+        gradient = _rounded(_product(weight, label - estimate), self.typical_gradient)
+        curvature = None if curvature is None else _rounded(curvature, self.typical_weight)
+        return [curvature, gradient, gradient * gradient]
+
+    def _places(self, block: Block, tree_no: int) -> np.ndarray:
+        return block.places(Random(f"rows/{self.seed}/{tree_no}").getrandbits(64))
+
 
 def label_moments(block: Block) -> np.ndarray:
     label, weight = block.targets
@@ -100,10 +134,9 @@ def label_moments(block: Block) -> np.ndarray:
 class RunningScores:
     """A model's own rows of one block, each with its ``score`` from the trees so far."""
 
-    def __init__(self, booster: Booster, block: Block, score: np.ndarray | None = None):
+    def __init__(self, booster: Booster, block: Block):
         self.booster, self.block = booster, block
-        self.score = np.full(len(block.draw), booster.start) if score is None else score
-        self._weight = None if (block.targets[1] == 1).all() else block.targets[1]
+        self.score = np.full(len(block.draw), booster.start)
         self._members, self._routed, self._amounts = [np.arange(len(self.score))], (), None
 
     def add(self, tree: Tree) -> None:
@@ -117,7 +150,8 @@ class RunningScores:
         """The ``(sums, nodes, cells)`` of the rows that the tree draws, given all the trees before it."""
         tree_no, layout, shape, nodes = question
         if self._amounts is None:
-            self._drawn, self._amounts = self._gradients(tree_no)
+            self._drawn = self.booster.drawn(self.block, tree_no)
+            self._amounts = self.booster.gradients(self.block, self.score, tree_no)
         if self._drawn is None and not shape.splits:
             return layout.histogram(self.block.bins, None, 1, self._amounts)
         by_node = self._rows_by_node(shape)
@@ -138,25 +172,6 @@ class RunningScores:
             self._members += [rows.compress(~right), rows.compress(right)]
         return self._members[: shape.n_nodes]
 
-    def _gradients(self, tree_no: int) -> tuple[np.ndarray | None, list[np.ndarray | None]]:
-        """Which rows the tree draws, if not all; and each row's curvature, gradient and squared gradient."""
-        booster, settings, weight, drawn = self.booster, self.booster.settings, self._weight, None
-        if settings.row_sampling == "bayesian":
-            exponential = -np.log(np.maximum(self._places(tree_no), 2.0**-64))
-            weight = _product(weight, exponential**settings.temperature)
-        elif settings.subsample < 1:
-            drawn = self._places(tree_no) < settings.subsample
-        estimate, curvature = self.score, weight
-        if booster.probability:
-            estimate = 1 / (1 + np.exp(np.minimum(-self.score, 700)))
-            curvature = _product(weight, estimate - estimate * estimate)
-        gradient = _rounded(_product(weight, self.block.targets[0] - estimate), booster.typical_gradient)
-        curvature = None if curvature is None else _rounded(curvature, booster.typical_weight)
-        return drawn, [curvature, gradient, gradient * gradient]
-
-    def _places(self, tree_no: int) -> np.ndarray:
-        return self.block.places(Random(f"rows/{self.booster.seed}/{tree_no}").getrandbits(64))
-
 
 class Growth:
     """A model's finished ``trees`` and its open ``question``, which is ``None`` once all have grown.

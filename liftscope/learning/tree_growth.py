@@ -11,7 +11,7 @@ import math
 import pickle
 from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
-from itertools import accumulate, islice
+from itertools import accumulate, batched, islice
 from typing import NamedTuple
 
 import numpy as np
@@ -32,6 +32,10 @@ ship_with_tasks(__name__)
 MIN_BLOCK_ROWS = 16_000
 FEW_BLOCKS = 8
 
+# A task cuts this many batches at once into a piece per block, unless the blocks are so many that those would be tiny.
+BATCHES_PER_DEAL = 16
+MANY_BLOCKS = 256
+
 # About this many cells of histograms are added up, and searched, as one array.
 CELLS_PER_KEY = 100_000
 
@@ -172,29 +176,40 @@ class Nursery:
         return replace(nursery, rows=materialize(nursery.rows))
 
     @classmethod
-    def dealt(cls, training: TrainingSet, targets: Iterable[str], n_models: int, blocks: int) -> Nursery:
-        """The blocks depend only on the rows. If they are too few for the cluster, tasks share out the models too."""
-        space = training.space
-        lanes = max(1, min(n_models, task_slots(training.rows.sparkSession) // blocks))
+    def dealt(
+        cls, training: TrainingSet, targets: Iterable[str], n_models: int, blocks: int, tasks: int | None = None
+    ) -> Nursery:
+        """The blocks depend only on the rows. If they are too few for the cluster, tasks share out the models too.
+
+        A lane's ``tasks``, by default one per block, each receive their blocks one after the other.
+        """
+        space, tasks = training.space, tasks or blocks
+        lanes = max(1, min(n_models, task_slots(training.rows.sparkSession) // tasks))
         binners, n_bins = space.binners, [*space.n_bins, training.groups]
 
+        def binned(batch: pa.RecordBatch) -> Block:
+            points = Points.from_matrix(matrix(batch["x"], len(binners)), binners)
+            fold, t, draw = (batch[name].to_numpy().copy() for name in ("fold", "t", "draw"))
+            bins = np.array([*points.bins, t]).astype(np.min_scalar_type(max(n_bins) - 1))
+            return Block(bins, matrix(batch["targets"], -1).T.copy(), fold, draw)
+
         def pack(batches: Batches) -> Batches:
-            for batch in batches:
-                points = Points.from_matrix(matrix(batch["x"], len(binners)), binners)
-                fold, t, draw = (batch[name].to_numpy() for name in ("fold", "t", "draw"))
-                bins = np.array([*points.bins, t]).astype(np.min_scalar_type(max(n_bins) - 1))
-                rows, block = Block(bins, matrix(batch["targets"], -1).T, fold, draw), draw % blocks
+            for parts in batched(map(binned, batches), BATCHES_PER_DEAL):
+                rows = Block(*(np.concatenate(lines, axis=-1) for lines in zip(*parts)))
+                block = rows.draw % blocks
                 for number in np.unique(block).tolist():
                     piece = pickle.dumps(tuple(rows.take(np.flatnonzero(block == number))))
-                    yield pa.record_batch({"lane": range(lanes), "block": [number] * lanes, "piece": [piece] * lanes})
+                    for lane in range(lanes):
+                        yield pa.record_batch({"lane": [lane], "block": [number], "piece": [piece]})
 
         rows = training.encoded(targets)
-        if blocks > FEW_BLOCKS:
-            # Sorting the rows into their blocks first keeps the pieces from being tiny.
+        if blocks > MANY_BLOCKS:
             rows = rows.repartitionById(blocks, F.expr(f"INT(pmod(draw, {blocks}))"))
         pieces = rows.mapInArrow(pack, "lane BIGINT, block BIGINT, piece BINARY")
-        if blocks <= FEW_BLOCKS or lanes > 1:
-            pieces = pieces.repartitionById(lanes * blocks, F.expr(f"INT(lane * {blocks} + block)"))
+        if blocks <= MANY_BLOCKS or lanes > 1 or tasks < blocks:
+            pieces = pieces.repartitionById(lanes * tasks, F.expr(f"INT(lane * {tasks} + block % {tasks})"))
+        if tasks < blocks:
+            pieces = pieces.sortWithinPartitions("block")
         is_categorical = [*(feature.is_categorical for feature in space.features), True]
         return cls(pieces, n_bins, is_categorical, blocks, lanes)
 

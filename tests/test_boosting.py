@@ -1,18 +1,23 @@
 """Boosting is sequential and exact, however many blocks hold the rows."""
 
 from dataclasses import replace
+from types import SimpleNamespace
 
 import numpy as np
 import pandas as pd
 import pytest
 
-from liftscope.learning import boosting
+from liftscope.learning import boosting, chunks
+from liftscope.learning.booster import Booster, Growth, RunningScores, label_moments
 from liftscope.learning.boosting import BLOCK_ROWS_SETTING, BoostedTrees
 from liftscope.learning.predictors import NO_TURN, Points
 from liftscope.learning.training import Regression
+from liftscope.learning.tree_growth import Block
 from liftscope.learning.tree_table import tree_table
 from liftscope.queries import estimation, selection
 from liftscope.queries.tables import STUDY_NUMBERS
+from liftscope.runtime import task_slots
+from liftscope.sources import storage
 from tests.support import about, frame, mailing_rows, setting
 
 TEXTBOOK = BoostedTrees(min_evidence=0.0, level_penalty=0.0)
@@ -141,3 +146,64 @@ def test_importances_of_two_hundred_trees(rows):
     importance = rows.set_index("feature").importance
     assert importance["policies"] > max(importance["claims"], importance["channel"])
     assert importance["tariff_year"] == 0
+
+
+def test_only_the_last_scores_stay_stored_and_none_outlive_the_fit(spark, training, monkeypatch):
+    context, deepen, stored = spark.sparkContext, boosting._Wave._deepen, []
+    folder = context.getCheckpointDir()
+    before, cached = set(storage.list_names(spark, folder)), set(context._jsc.getPersistentRDDs())
+
+    def watched(wave) -> None:
+        stored.append(len(set(storage.list_names(spark, folder)) - before))
+        deepen(wave)
+
+    monkeypatch.setattr(boosting, "PASSES_PER_CHECKPOINT", 2)
+    monkeypatch.setattr(boosting._Wave, "_deepen", watched)
+    fit_in_blocks(training, [Regression(replace(TEXTBOOK, trees=2), CURVE)], 4)
+    assert max(stored) == 1
+    assert set(storage.list_names(spark, folder)) <= before and set(context._jsc.getPersistentRDDs()) <= cached
+
+
+def test_many_blocks_share_few_tasks_and_lanes_give_the_same_trees(spark, training, points, monkeypatch):
+    few, totals, tasks = BoostedTrees(trees=3, max_depth=3), boosting._Crew.totals, []
+    regressions = [
+        Regression(few, "y", without=frozenset({1}), groups=(0,), probability=True),
+        Regression(few, CURVE, weight="IF(price > 30, 1, 0)"),
+        Regression(few, "y", without=frozenset({0, 1, 2})),
+    ]
+
+    def shuffled_at_first(crew, parts, n_bytes):
+        tasks.append(parts.getNumPartitions())
+        return totals(crew, parts, [1 << 30] * len(n_bytes) if len(tasks) < 3 else n_bytes)
+
+    monkeypatch.setattr(boosting, "MIN_TASK_VALUES", 1)
+    monkeypatch.setattr(boosting._Crew, "totals", shuffled_at_first)
+    for whole, parted in zip(fit_in_blocks(training, regressions, 1), fit_in_blocks(training, regressions, 100)):
+        assert parted.predict(points) == pytest.approx(whole.predict(points), abs=1e-9)
+    assert max(tasks) <= max(2, task_slots(spark))
+
+
+@pytest.mark.parametrize("max_cells", [0, 700, 1 << 18])
+@pytest.mark.parametrize("widest", [256, 300])
+@pytest.mark.parametrize("probability", [False, True])
+def test_joint_histograms_over_chunks_equal_those_of_single_features(monkeypatch, max_cells, widest, probability):
+    generator, n, n_bins = np.random.default_rng(1), 3000, [32, widest, 8, 7, 2]
+    bins = np.array([generator.integers(width, size=n) for width in n_bins], np.min_scalar_type(widest - 1))
+    weight = np.where(np.arange(n) // 1000 == 1, generator.random(n), 1)
+    targets = np.array([generator.random(n) < 0.2 + 0.4 * (bins[0] % 31 == 0) + 0.3 * (bins[3] % 2), weight])
+    block = Block(bins, targets, generator.integers(3, size=n), generator.integers(1 << 62, size=n))
+    settings = SimpleNamespace(**vars(replace(TEXTBOOK, trees=3, subsample=0.8)))
+    coverage, is_categorical = np.array([[1, 1], [0, 1], [1, 0]], bool), [False, False, False, True, True]
+    booster = Booster(settings, probability, coverage, [0, 1], [0, 1, 2, 3], [4], n_bins, is_categorical, 0)
+    booster = booster.started(label_moments(booster.own_rows(block)))
+    monkeypatch.setattr(chunks, "CHUNK_ROWS", 1000)
+
+    growth, scores = Growth(booster), RunningScores(booster, booster.own_rows(block))
+    while growth.question:
+        tally, expected = chunks.Tally(booster, growth.question, max_cells), scores.histograms(growth.question)
+        for chunk in chunks.chunks_of(block, np.ones_like(coverage), with_draws=True):
+            tally.add(*chunks.Backlog(booster, growth.trees).caught_up(chunk, None))
+        assert np.array_equal(tally.histograms()[:, :, :-1], expected[:, :, :-1])
+        assert tally.histograms()[:, :, -1] == pytest.approx(expected[:, :, -1], rel=1e-12)
+        if tree := growth.answer(expected):
+            scores.add(tree)
