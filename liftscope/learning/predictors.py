@@ -26,6 +26,11 @@ PROBABILITY_MARGIN = 1e-6
 # The offset of a tree node that sends no row right: beyond all turns, whose last is always 0.
 NO_TURN = 1 << 40
 
+# Leaf masks are worth building for batches of this many rows, as far as a model's masks stay within the bound.
+MIN_MASKED_ROWS = 1_000
+MAX_MASK_BYTES = 1 << 20
+MASK_BYTES_AT_ONCE = 128 << 10
+
 Binner = Callable[[np.ndarray], np.ndarray]
 
 
@@ -214,11 +219,17 @@ class Trees(Predictor):
         return self.total(points.bin_matrix)
 
     def total(self, bins: np.ndarray) -> np.ndarray:
+        if bins.shape[1] >= MIN_MASKED_ROWS and self._masks:
+            return self._masks.total(bins)
         total, turns = np.zeros((bins.shape[1], self.leaves.shape[1])), self.turns
         for root, depth in zip(self.roots.tolist(), self.depths.tolist()):
             total += self.leaves.take(descend(self.nodes, turns, bins, root, depth), axis=0)
         return total
 
+    @cached_property
+    def _masks(self) -> LeafMasks | None:
+        return LeafMasks.of(self)
+
     def paths(self, n_bins: Sequence[int]) -> Iterator[tuple[int, int, dict[int, np.ndarray]]]:
         """Every leaf that a row can reach, from left to right: its node, its depth, and the bins that lead there."""
         turns, nodes = self.turns.astype(bool), self.nodes.T.tolist()
@@ -261,6 +272,63 @@ class Trees(Predictor):
         return gains
 
 
+@dataclass(frozen=True, eq=False)
+class LeafMasks:
+    """Finds a row's leaves in all trees by one lookup per feature, instead of one per level of each tree.
+
+    A feature's table is ``(bins, trees)``, with a bit for each leaf that the bin does not rule out. Only the
+    bit of a row's own leaf is set for all features (Lucchese et al. 2015). ``values`` has each tree's leaves.
+    """
+
+    tables: dict[int, np.ndarray]
+    values: Sequence[np.ndarray]
+
+    @classmethod
+    def of(cls, trees: Trees) -> LeafMasks | None:
+        """The masks; none if a tree has over 64 leaves, or if they would be large or save no lookups."""
+        (feature, left, offset), turns = trees.nodes, trees.turns.astype(bool)
+        splits, leaves = [], [[] for _ in trees.roots]
+
+        def bits_below(node: int, tree: int) -> int:
+            if left[node] == node:
+                leaves[tree].append(node)
+                return 1 << len(leaves[tree]) - 1
+            if offset[node] >= NO_TURN:
+                return bits_below(left[node], tree)
+            sides = bits_below(left[node], tree), bits_below(left[node] + 1, tree)
+            splits.append((tree, feature.item(node), offset.item(node), *sides))
+            return sum(sides)
+
+        every = [bits_below(root, tree) for tree, root in enumerate(trees.roots.tolist())]
+        starts = np.sort(offset[offset < NO_TURN]).tolist()
+        ends, widths = dict(zip(starts, [*starts[1:], len(turns)])), {}
+        for _, read, start, *_ in splits:
+            widths[read] = min(widths.get(read, len(turns)), ends[start] - start)
+        if not 0 < len(widths) < trees.depths.sum() or max(map(len, leaves)) > 64:
+            return None
+        whole = np.array(every, np.min_scalar_type(max(every)))
+        if whole.nbytes * sum(widths.values()) > MAX_MASK_BYTES:
+            return None
+        tables = {read: np.tile(whole, (width, 1)) for read, width in widths.items()}
+        for tree, read, start, *sides in splits:
+            tables[read][:, tree] &= ~np.where(turns[start : start + widths[read]], *map(whole.dtype.type, sides))
+        return cls(tables, [trees.leaves[own] for own in leaves])
+
+    def total(self, bins: np.ndarray) -> np.ndarray:
+        (first, first_table), *others = self.tables.items()
+        n_rows, step = bins.shape[1], max(1, MASK_BYTES_AT_ONCE // first_table[0].nbytes)
+        reached = np.empty((len(self.values), n_rows), np.uint8)
+        for rows in (slice(start, start + step) for start in range(0, n_rows, step)):
+            masks = first_table.take(bins[first, rows], axis=0, mode="clip")
+            for feature, table in others:
+                masks &= table.take(bins[feature, rows], axis=0, mode="clip")
+            reached[:, rows] = np.bitwise_count(masks - 1).T
+        total = np.zeros((n_rows, self.values[0].shape[1]))
+        for values, leaf in zip(self.values, reached):
+            total += values.take(leaf, axis=0, mode="clip")
+        return total
+
+
 @dataclass(frozen=True, eq=False)
 class Stack(Predictor):
     """The outputs of several predictors side by side. Subclasses combine those outputs."""
