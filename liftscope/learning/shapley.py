@@ -10,10 +10,11 @@ Spark ML, is asked about hybrid rows instead (:mod:`liftscope.learning.hybrids`)
 
 from __future__ import annotations
 
+import math
 import operator
 import statistics
-from collections.abc import Sequence
-from functools import partial, reduce
+from collections.abc import Iterator, Sequence
+from functools import cached_property, partial, reduce
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -34,9 +35,16 @@ ship_with_tasks(__name__)
 
 BACKGROUND_ROWS = 200
 
+# Leaves share a table of credits up to this many cells. A task keeps all tables if they stay within the bytes.
+MAX_TABLE_CELLS = 4_096
+MAX_TABLE_BYTES = 64 << 20
+
 # For each feature, the positions of the points that change with it.
 Carriers = Sequence[Sequence[int]]
 
+# What the bins at some positions add to a row's cell, the features that they belong to, and their credits by cell.
+CreditTable = tuple[dict[int, np.ndarray], list[int], np.ndarray]
+
 
 def draw_background(rows: DataFrame, space: FeatureSpace, n_rows: int, seed: int) -> DataFrame:
     """The ``row_id`` and conformed features of at most ``n_rows`` random rows, held in memory."""
@@ -107,7 +115,7 @@ def _explain_in_tasks(
     if predictor.is_additive:
         attribute = partial(_additive_attributions, predictor, bound.carriers, donors)
     elif trees := predictor.as_trees():
-        attribute = partial(_tree_attributions, trees, space.n_bins, bound.carriers, donors)
+        attribute = _TreeAttributions(trees, space.n_bins, bound.carriers, donors)
     elif exact:
         return None
     else:
@@ -133,23 +141,67 @@ def _additive_attributions(predictor: Predictor, carriers: Carriers, background:
     return np.hstack([effect, own - terms(background)[1].mean(axis=0)])
 
 
-def _tree_attributions(
-    trees: Trees, n_bins: Sequence[int], carriers: Carriers, background: Points, points: Points
-) -> np.ndarray:
-    """A leaf's credit to its features depends only on which of their conditions a row and a background row meet."""
-    totals = np.zeros((len(carriers), len(points)))
-    owners = {position: feature for feature, own in enumerate(carriers) for position in own}
-    for node, _, allowed in trees.paths(n_bins):
-        if features := list(dict.fromkeys(owners[position] for position in allowed)):
-            every = (1 << len(features)) - 1
-            met = {at: every - (~bins << features.index(owners[at])) for at, bins in allowed.items()}
-            own, others = (
-                reduce(np.bitwise_and, (masks.take(rows.bins[position]) for position, masks in met.items()))
-                for rows in (points, background)
-            )
-            for feature, credit in zip(features, _leaf_credits(len(features), others)):
-                totals[feature] += (trees.leaves[node, 0] * credit).take(own)
-    return np.hstack([trees.predict(points), totals.T])
+class _TreeAttributions:
+    """A leaf's credit to its features depends only on which of their conditions a row and a background row meet.
+
+    The credits of leaves that read the same features are therefore added up in a table, once per task,
+    and each row is looked up once for all those leaves.
+    """
+
+    def __init__(self, trees: Trees, n_bins: Sequence[int], carriers: Carriers, background: Points):
+        self.trees, self.n_bins, self.n_features, self.background = trees, n_bins, len(carriers), background
+        self.owners = {position: feature for feature, own in enumerate(carriers) for position in own}
+
+    def __call__(self, points: Points) -> np.ndarray:
+        totals = np.zeros((self.n_features, len(points)))
+        for offsets, features, credits in self._kept or self._tables():
+            cells = reduce(np.add, (own.take(points.bins[position]) for position, own in offsets.items()))
+            for feature, credit in zip(features, credits):
+                totals[feature] += credit.take(cells)
+        return np.hstack([self.trees.predict(points), totals.T])
+
+    @cached_property
+    def _kept(self) -> list[CreditTable]:
+        """All tables, or none if they are too large, in which case every batch makes them anew."""
+        tables, n_bytes = [], 0
+        for offsets, features, credits in self._tables():
+            tables.append((offsets, features, credits))
+            n_bytes += credits.nbytes + sum(own.nbytes for own in offsets.values())
+            if n_bytes > MAX_TABLE_BYTES:
+                return []
+        return tables
+
+    def _tables(self) -> Iterator[CreditTable]:
+        alike = {}
+        for node, _, allowed in self.trees.paths(self.n_bins):
+            if allowed:
+                alike.setdefault(tuple(sorted(allowed)), {})[node] = allowed
+        for positions, leaves in alike.items():
+            yield from self._tables_of(positions, list(leaves.items()))
+
+    def _tables_of(self, positions: Sequence[int], leaves: Sequence[tuple[int, dict]]) -> Iterator[CreditTable]:
+        """Bins that none of the leaves tells apart share their cells."""
+        examples, classes = zip(*(_alike_bins([allowed[at] for _, allowed in leaves]) for at in positions))
+        shape = list(map(len, examples))
+        if math.prod(shape) > MAX_TABLE_CELLS and (half := len(leaves) // 2):
+            yield from self._tables_of(positions, leaves[:half])
+            yield from self._tables_of(positions, leaves[half:])
+            return
+        features, grid = list(dict.fromkeys(self.owners[at] for at in positions)), np.ix_(*examples)
+        credits, every = np.zeros((len(features), *shape)), (1 << len(features)) - 1
+        donors = [self.background.bins[at] for at in positions]
+        for node, allowed in leaves:
+            met = [every - (~allowed[at] << features.index(self.owners[at])) for at in positions]
+            own, others = (reduce(np.bitwise_and, map(np.take, met, bins)) for bins in (grid, donors))
+            credits += (self.trees.leaves[node, 0] * _leaf_credits(len(features), others)).take(own, axis=1)
+        offsets = {at: classes[axis] * math.prod(shape[axis + 1 :]) for axis, at in enumerate(positions)}
+        yield offsets, features, credits.reshape(len(features), -1)
+
+
+def _alike_bins(conditions: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """One bin of each class of bins that meet the same conditions, and the class of every bin."""
+    patterns = np.column_stack(conditions).view(f"V{len(conditions)}").ravel()
+    return np.unique(patterns, return_index=True, return_inverse=True)[1:]
 
 
 def _leaf_credits(n_conditions: int, background: np.ndarray) -> np.ndarray:
