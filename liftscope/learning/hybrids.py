@@ -8,7 +8,9 @@ They are made and summed within a task, so only one row of sums per explained ro
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Callable, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +29,9 @@ MAX_EXACT_FEATURES = 12
 # Features are permuted within random blocks of about this many rows.
 BLOCK_ROWS = 8_000
 
+# Rows share their hybrids within blocks of about this many pairs of a row and a set of features.
+BLOCK_CASES = 500_000
+
 # Adds a model's outputs to rows, as an array column of the given name, and keeps their other columns.
 Scorer = Callable[[DataFrame, str], DataFrame]
 
@@ -47,25 +52,82 @@ def hybrid_attributions(
     replaced by those of every background row. Otherwise each background row replaces them one after the
     other, in an order of its own. Either way the values add up to the output minus the background's mean.
     """
-    n, n_donors, spark = len(features), len(background), rows.sparkSession
+    n = len(features)
     require(not exact or n <= MAX_EXACT_FEATURES, f"Exact values need at most {MAX_EXACT_FEATURES} features, not {n}.")
-    n_steps, replaced, weights = _every_set(n) if exact else _along_orders(n)
-    places = feature_orders(n, n_donors, seed).argsort(axis=1).tolist()
     donors = background.rename_columns([f"_given_{position}" for position in range(n)])
+    stored = materialize(derive(rows, _key="monotonically_increasing_id()"))
+    scored, sums = (_by_sets if exact else partial(_by_orders, seed=seed))(score, stored, features, donors)
+    return derive(scored.join(sums, "_key"), _parts="array(_own) || _sums").drop("_key", "_own", "_sums")
+
+
+def _by_orders(
+    score: Scorer, rows: DataFrame, features: Sequence[str], donors: pa.Table, seed: int
+) -> tuple[DataFrame, DataFrame]:
+    """The rows with their ``_own`` output, and by ``_key`` the ``_sums`` of the changes along each donor's order."""
+    n, n_donors, spark = len(features), len(donors), rows.sparkSession
+    n_steps, replaced, weights = _along_orders(n)
+    places = feature_orders(n, n_donors, seed).argsort(axis=1).tolist()
     donors = donors.append_column("_donor", pa.array(range(n_donors))).append_column("_places", pa.array(places))
 
-    stored = materialize(derive(rows, _key="monotonically_increasing_id()"))
-    spread = stored.repartition(tasks_for(spark, stored.count() * n_donors * n_steps // 10), "_key")
+    spread = rows.repartition(tasks_for(spark, rows.count() * n_donors * n_steps // 10), "_key")
     scored = materialize(derive(score(spread, "_own"), _own="array_max(_own)"))
     pairs = scored.selectExpr("*", f"explode(sequence(0L, {n_donors - 1})) AS _donor")
     steps = pairs.join(F.broadcast(spark.createDataFrame(donors)), "_donor")
     mixed = {name: f"IF({replaced[at]}, _given_{at}, {quoted(name)})" for at, name in enumerate(features)}
     hybrids = steps.selectExpr("*", f"explode(sequence(1, {n_steps})) AS _step").select(
-        "_key", "_own", "_step", *["_places"] * (not exact), *named(**mixed)
+        "_key", "_own", "_step", "_places", *named(**mixed)
     )
     moved = derive(score(hybrids, "_moved"), _moved="array_max(_moved) - _own")
-    sums = moved.groupBy("_key").agg(*named(_sums=array(f"sum({one} * _moved) / {n_donors}" for one in weights)))
-    return derive(scored.join(sums, "_key"), _parts="array(_own) || _sums").drop("_key", "_own", "_sums")
+    sums = array(f"sum({weight} * _moved) / {n_donors}" for weight in weights)
+    return scored, moved.groupBy("_key").agg(*named(_sums=sums))
+
+
+def _by_sets(score: Scorer, rows: DataFrame, features: Sequence[str], donors: pa.Table) -> tuple[DataFrame, DataFrame]:
+    """The same from every set of features, with equal hybrids scored only once in a block of rows.
+
+    Rows that agree in the features which a step keeps are one case, and donors that agree in the others
+    count as one. The rows are ranged by their most varied features, which brings the like ones together.
+    """
+    spark, (n_steps, replaced, weights) = rows.sparkSession, _every_set(len(features))
+    codes = [column.combine_chunks().dictionary_encode("encode").indices.to_pylist() for column in donors.columns]
+    varied = [quoted(features[at]) for at in sorted(range(len(features)), key=lambda at: -max(codes[at]))]
+    n_cases = rows.count() * n_steps
+    blocks = max(tasks_for(spark, n_cases), math.ceil(n_cases / BLOCK_CASES))
+    ranged = derive(rows.repartitionByRange(blocks, *varied, "_key"), _block="spark_partition_id()")
+    scored = materialize(derive(score(ranged, "_own"), _own="array_max(_own)"))
+
+    spread = scored.select("_block", "_key", "_own", *map(quoted, features)).repartitionById(blocks, "_block")
+    kept = {name: f"IF({replaced[at]}, NULL, {quoted(name)})" for at, name in enumerate(features)}
+    steps = derive(spread.selectExpr("*", f"explode(sequence(1, {n_steps})) AS _step"), **kept)
+    cases = steps.groupBy("_block", "_step", *map(quoted, features)).agg(
+        *named(_case="min(_key)", _members="collect_list(struct(_key, _own))")
+    )
+    pairs = cases.join(F.broadcast(spark.createDataFrame(_distinct_donors(codes))), "_step")
+    numbered = donors.append_column("_donor", pa.array(range(len(donors))))
+    mixed = {name: f"IF({replaced[at]}, _given_{at}, {quoted(name)})" for at, name in enumerate(features)}
+    hybrids = pairs.join(F.broadcast(spark.createDataFrame(numbered)), "_donor").select(
+        "_block", "_step", "_case", "_count", *named(_members="IF(_donor = 0, _members, NULL)", **mixed)
+    )
+    # A case's members ride along with its first donor. Listed again, they meet the sum over all its donors.
+    listed = score(hybrids, "_moved").selectExpr("*", "explode_outer(_members) AS _member")
+    parts = listed.groupBy("_block", "_step", "_case", *named(_key="_member._key", _own="_member._own")).agg(
+        *named(_part="sum(IF(_member._key != _case, 0, _count * array_max(_moved)))")
+    )
+    # Sorted by step first, a row's sums come out the same whichever block it is in.
+    worth = f"sum(_part) {over(['_step', '_case', '_block'])} / {len(donors)}"
+    each = derive(parts, _worth=worth).where("_key IS NOT NULL")
+    sums = array(f"sum({weight} * (_worth - _own))" for weight in weights)
+    return scored.drop("_block"), each.groupBy("_block", "_key").agg(*named(_sums=sums)).drop("_block")
+
+
+def _distinct_donors(codes: Sequence[Sequence[int]]) -> pa.Table:
+    """Per ``_step``, the first ``_donor`` and the ``_count`` of those that agree in the replaced features' codes."""
+    records = []
+    for step in range(1, 1 << len(codes)):
+        given, firsts = zip(*(own for at, own in enumerate(codes) if step >> at & 1)), {}
+        counts = Counter(firsts.setdefault(values, donor) for donor, values in enumerate(given))
+        records += ((step, *counted) for counted in counts.items())
+    return pa.table(list(np.array(records, np.int32).T), names=["_step", "_donor", "_count"])
 
 
 def permuted_rows(rows: DataFrame, features: Sequence[str], n_rows: int, repeats: int, seed: int) -> DataFrame:
