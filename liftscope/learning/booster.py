@@ -79,8 +79,8 @@ class Booster:
 
     @cached_property
     def runs(self) -> list[list[int]]:
-        """The first and the end of each run of successive ``(fold, group)`` pairs that it sees."""
-        return np.flatnonzero(np.diff(self.coverage.ravel(), prepend=False, append=False)).reshape(-1, 2).tolist()
+        """The first and the end of each run of successive ``(group, fold)`` pairs that it sees."""
+        return np.flatnonzero(np.diff(self.coverage.T.ravel(), prepend=False, append=False)).reshape(-1, 2).tolist()
 
     def own_rows(self, block: Block) -> Block:
         return block.seen_by(self.coverage, self.targets)

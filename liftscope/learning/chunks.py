@@ -1,14 +1,14 @@
 """Boosting's rows in chunks, which tasks stream through once per level of a tree.
 
-A chunk is small enough for the processor's cache. Its rows are sorted by fold and group, so those of
-any one model are a few runs, and nothing has to be sorted or looked up again in later passes.
+A chunk is small enough for the processor's cache. A block is sorted by group and fold before it is cut, so a
+model mostly sees one run of a chunk or none of it, and nothing has to be sorted or copied again in later passes.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator, Sequence
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
 
@@ -18,18 +18,21 @@ from liftscope.runtime import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-CHUNK_ROWS = 1 << 16
+CHUNK_ROWS = 1 << 17
 
-# The bins, the lines of the targets, the draws, and where the rows of each ``(fold, group)`` start.
+# The bins, the lines of the targets, the draws, and where the rows of each ``(group, fold)`` start.
 Chunk = tuple[np.ndarray, list[np.ndarray], np.ndarray, list[int]]
 
+# The present scores of some of a model's rows in a chunk, from their bins and their places; ``None`` stands for all.
+Scorer = Callable[[np.ndarray, np.ndarray | None], np.ndarray]
+
 
 def chunks_of(block: Block, coverage: np.ndarray, with_draws: bool) -> Iterator[Chunk]:
     """A block's rows of some ``(fold, group)`` pairs, in even chunks."""
-    cells = block.fold * coverage.shape[1] + block.bins[-1]
-    seen = np.flatnonzero(coverage.take(cells))
+    cells = block.bins[-1] * np.intp(len(coverage)) + block.fold
+    seen = np.flatnonzero(coverage.T.take(cells))
+    seen = seen[cells[seen].argsort(kind="stable")]
     for rows in np.array_split(seen, math.ceil(len(seen) / CHUNK_ROWS)) if len(seen) else ():
-        rows = rows[cells[rows].argsort(kind="stable")]
         bins, targets, _, draw = block.take(rows)
         starts = cells[rows].searchsorted(range(coverage.size + 1)).tolist()
         yield bins, list(map(_compact, targets)), draw if with_draws else draw[:0], starts
@@ -38,32 +41,42 @@ def chunks_of(block: Block, coverage: np.ndarray, with_draws: bool) -> Iterator[
 def own_rows(chunk: Chunk, booster: Booster) -> Block:
     """The rows that a model sees, with its label and weight."""
     bins, targets, draw, starts = chunk
+    runs = [slice(starts[first], starts[end]) for first, end in booster.runs if starts[first] < starts[end]]
 
     def own(values: np.ndarray) -> np.ndarray:
-        runs = [values[..., starts[first] : starts[end]] for first, end in booster.runs or [(0, 0)]]
-        return runs[0] if len(runs) == 1 else np.concatenate(runs, axis=-1)
+        parts = [values[..., run] for run in runs or [slice(0)]]
+        return parts[0] if len(parts) == 1 else np.concatenate(parts, axis=-1)
 
     return Block(own(bins), [own(targets[line]) for line in booster.targets], None, own(draw))
 
 
 class Router:
-    """Finds the rows' nodes in a tree. Comparing whole columns of bytes is far quicker than picking out rows."""
+    """Finds the ``marks`` of the rows' leaves in a tree, which by default are their numbers as nodes.
+
+    Comparing whole columns of bytes is far quicker than picking out rows, so each split chooses for all
+    rows between the marks that its two sides would give them.
+    """
 
-    def __init__(self, shape: Sapling):
-        self._type = np.min_scalar_type(shape.n_nodes).type
-        self._steps = [
-            (split.node, split.feature, _turn_test(split.turns), self._type(2 * number + 1 - split.node))
+    def __init__(self, shape: Sapling, marks: Sequence[int] | None = None):
+        marks = marks or range(shape.n_nodes)
+        self._marks = list(np.array(marks, np.min_scalar_type(max(marks))))
+        self._splits = {
+            split.node: (split.feature, _turn_test(split.turns), 2 * number + 1)
             for number, split in enumerate(shape.splits)
-        ]
+        }
 
     def __call__(self, bins: np.ndarray) -> np.ndarray:
-        nodes = np.zeros(bins.shape[1], self._type)
-        for node, feature, goes_right, to_left in self._steps:
-            move = goes_right(bins[feature]).view(np.uint8) + to_left
-            if node:
-                move *= (nodes == node).view(np.uint8)
-            nodes += move
-        return nodes
+        return self._below(0, bins) if self._splits else np.full(bins.shape[1], self._marks[0])
+
+    def _below(self, node: int, bins: np.ndarray) -> np.ndarray:
+        if node not in self._splits:
+            return self._marks[node]
+        feature, goes_right, child = self._splits[node]
+        left = self._below(child, bins)
+        # The unsigned difference may wrap around, which adding the left mark undoes.
+        marks = np.subtract(self._below(child + 1, bins), left) * goes_right(bins[feature]).view(np.uint8)
+        marks += left
+        return marks
 
 
 class Backlog:
@@ -72,13 +85,19 @@ class Backlog:
     def __init__(self, booster: Booster, trees: Sequence[Tree]):
         self.booster, self._trees = booster, [(Router(tree.shape), tree.values) for tree in trees]
 
-    def caught_up(self, chunk: Chunk, stored: np.ndarray | None) -> tuple[Block, np.ndarray]:
-        """The model's rows of a chunk, and their present scores."""
-        rows = own_rows(chunk, self.booster)
-        score = np.full(rows.bins.shape[1], self.booster.start) if stored is None else stored
-        for route, values in self._trees:
-            score = score + values.take(route(rows.bins), mode="clip")
-        return rows, score
+    def caught_up(self, chunk: Chunk, stored: np.ndarray | None) -> tuple[Block, Scorer]:
+        """The model's rows of a chunk, and the means to score just those of them that a pass counts."""
+        return own_rows(chunk, self.booster), partial(self._scores_at, stored)
+
+    def scores(self, chunk: Chunk, stored: np.ndarray | None) -> np.ndarray:
+        """The present scores of all the model's rows of a chunk."""
+        return self._scores_at(stored, own_rows(chunk, self.booster).bins, None)
+
+    def _scores_at(self, stored: np.ndarray | None, bins: np.ndarray, rows: np.ndarray | None) -> np.ndarray:
+        score = np.full(bins.shape[1], self.booster.start) if stored is None else _picked(stored, rows)
+        for route, values in self._trees if len(score) else ():
+            score = score + values.take(route(bins), mode="clip")
+        return score
 
 
 class Tally:
@@ -89,48 +108,29 @@ class Tally:
     """
 
     def __init__(self, booster: Booster, question: Question, max_cells: int):
-        self.booster, self.question, self._route = booster, question, Router(question.shape)
+        self.booster, self.question = booster, question
         layout, n_slots = question.layout, len(question.nodes)
+        slots = {node: slot for slot, node in enumerate(question.nodes)}
+        self._route = Router(question.shape, [slots.get(node, n_slots) for node in range(question.shape.n_nodes)])
         self._starts = dict(zip(layout.numbers + layout.categories, layout.starts))
         self._bundles = _bundles(list(self._starts), booster.n_bins, max_cells // n_slots)
-        self._slots = np.zeros(question.shape.n_nodes, np.intp)
-        self._slots[list(question.nodes)] = range(n_slots)
+        self._cell_type = np.min_scalar_type(n_slots * max(size for _, size in self._bundles))
         # A row's count and gradient are added in one step, as the two parts of a complex number.
         self._sums = [np.zeros(n_slots * size, complex) for _, size in self._bundles]
         self._curvatures: list[np.ndarray] = []
         self._squares = np.zeros(n_slots)
 
-    def add(self, block: Block, score: np.ndarray) -> None:
-        booster, (tree_no, _, shape, asked) = self.booster, self.question
-        nodes, rows = self._route(block.bins), None
-        if shape.splits:
-            rows = np.flatnonzero(reduce(np.logical_or, (nodes == node for node in asked)))
-
-        def picked(values: np.ndarray) -> np.ndarray:
-            return values if rows is None or not len(values) else values.take(rows)
-
-        if (drawn := booster.drawn(block._replace(draw=picked(block.draw)), tree_no)) is not None:
+    def add(self, block: Block, scorer: Scorer) -> None:
+        if not block.bins.size:
+            return
+        slot = self._route(block.bins)
+        rows = np.flatnonzero(slot < len(self.question.nodes)) if self.question.shape.splits else None
+        drawn = self.booster.drawn(block._replace(draw=_picked(block.draw, rows)), self.question.tree_no)
+        if drawn is not None:
             rows = np.flatnonzero(drawn) if rows is None else rows.compress(drawn)
-        counted = block._replace(targets=list(map(picked, block.targets)), draw=picked(block.draw))
-        curvature, gradient, squares = booster.gradients(counted, picked(score), tree_no)
-        slot = self._slots.take(picked(nodes)) if len(asked) > 1 else None
-        self._squares += squares.sum() if slot is None else np.bincount(slot, squares, len(asked))
-        amounts = np.empty(len(gradient), complex)
-        amounts.real, amounts.imag = 1, gradient
-        if curvature is not None and not self._curvatures:
-            self._curvatures = [sums.real.copy() for sums in self._sums]
-
-        for number, ((first, *others), size) in enumerate(self._bundles):
-            code = block.bins[first]
-            for feature in others:
-                code = code * np.min_scalar_type(size).type(booster.n_bins[feature])
-                code += block.bins[feature]
-            cells = picked(code).astype(np.intp)
-            if slot is not None:
-                cells += slot * size
-            np.add.at(self._sums[number], cells, amounts)
-            if self._curvatures:
-                np.add.at(self._curvatures[number], cells, 1.0 if curvature is None else curvature)
+        if rows is None or len(rows):
+            slot, bins, draw, *targets = (_picked(own, rows) for own in (slot, block.bins, block.draw, *block.targets))
+            self._count(Block(bins, targets, None, draw), slot, scorer(bins, rows))
 
     def histograms(self) -> np.ndarray:
         """The ``(sums, nodes, cells)`` in the question's layout."""
@@ -146,6 +146,30 @@ class Tally:
                 found[:, :, start : start + width], joint = joint.sum(axis=3), joint.sum(axis=2)
         return found
 
+    def _count(self, block: Block, slot: np.ndarray, score: np.ndarray) -> None:
+        n_bins, n_slots = self.booster.n_bins, len(self._squares)
+        curvature, gradient, squares = self.booster.gradients(block, score, self.question.tree_no)
+        self._squares += np.bincount(slot, squares, n_slots) if n_slots > 1 else squares.sum()
+        amounts = np.empty(len(gradient), complex)
+        amounts.real, amounts.imag = 1, gradient
+        if curvature is not None and not self._curvatures:
+            self._curvatures = [sums.real.copy() for sums in self._sums]
+
+        bins, slot = block.bins.astype(self._cell_type), slot.astype(self._cell_type)
+        for number, ((first, *others), _) in enumerate(self._bundles):
+            code = slot * n_bins[first] + bins[first] if n_slots > 1 else bins[first]
+            for feature in others:
+                code *= n_bins[feature]
+                code += bins[feature]
+            cells = code.astype(np.intp)
+            np.add.at(self._sums[number], cells, amounts)
+            if self._curvatures:
+                np.add.at(self._curvatures[number], cells, 1.0 if curvature is None else curvature)
+
+
+def _picked(values: np.ndarray, rows: np.ndarray | None) -> np.ndarray:
+    return values if rows is None or not values.size else values.take(rows, axis=-1, mode="clip")
+
 
 def _bundles(features: Sequence[int], n_bins: Sequence[int], max_size: int) -> list[tuple[list[int], int]]:
     """Sets of features with their numbers of joint bins; the widest go first, each into the first set with room."""
