@@ -6,6 +6,7 @@ from types import SimpleNamespace
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark import cloudpickle
 
 from liftscope.learning import boosting, chunks
 from liftscope.learning.booster import Booster, Growth, RunningScores, label_moments
@@ -183,6 +184,19 @@ def test_many_blocks_share_few_tasks_and_lanes_give_the_same_trees(spark, traini
     assert max(tasks) <= max(2, task_slots(spark))
 
 
+def test_a_pass_carries_its_trees_but_not_the_code_that_counts(training, monkeypatch):
+    totals, sizes = boosting._Crew.totals, []
+
+    def weighed(crew, parts, n_bytes):
+        sizes.append(len(cloudpickle.dumps(parts.func)))
+        return totals(crew, parts, n_bytes)
+
+    monkeypatch.setattr(boosting._Crew, "totals", weighed)
+    fit_in_blocks(training, [Regression(replace(TEXTBOOK, trees=2), CURVE)], 2)
+    _, *passes = sizes
+    assert len(passes) == 8 and max(passes) < 8_000
+
+
 @pytest.mark.parametrize("max_cells", [0, 700, 1 << 18])
 @pytest.mark.parametrize("widest", [256, 300])
 @pytest.mark.parametrize("probability", [False, True])
