@@ -126,16 +126,17 @@ class Booster:
         return block.places(Random(f"rows/{self.seed}/{tree_no}").getrandbits(64))
 
 
-def label_moments(block: Block) -> np.ndarray:
+def label_moments(block: Block, copies: np.ndarray | None = None) -> np.ndarray:
     label, weight = block.targets
-    return np.array([len(label), weight.sum(), (weight * label).sum(), (weight * label * label).sum()])
+    n_rows, weight = len(label) if copies is None else copies.sum(), _product(copies, weight)
+    return np.array([n_rows, weight.sum(), (weight * label).sum(), (weight * label * label).sum()])
 
 
 class RunningScores:
-    """A model's own rows of one block, each with its ``score`` from the trees so far."""
+    """A model's own rows of one block, each with its ``score`` from the trees so far, and perhaps its ``copies``."""
 
-    def __init__(self, booster: Booster, block: Block):
-        self.booster, self.block = booster, block
+    def __init__(self, booster: Booster, block: Block, copies: np.ndarray | None = None):
+        self.booster, self.block, self.copies = booster, block, copies
         self.score = np.full(len(block.draw), booster.start)
         self._members, self._routed, self._amounts = [np.arange(len(self.score))], (), None
 
@@ -153,13 +154,13 @@ class RunningScores:
             self._drawn = self.booster.drawn(self.block, tree_no)
             self._amounts = self.booster.gradients(self.block, self.score, tree_no)
         if self._drawn is None and not shape.splits:
-            return layout.histogram(self.block.bins, None, 1, self._amounts)
+            return layout.histogram(self.block.bins, None, 1, self._amounts, copies=self.copies)
         by_node = self._rows_by_node(shape)
         members = [by_node[node] for node in nodes]
         if self._drawn is not None:
             members = [rows.compress(self._drawn[rows]) for rows in members]
         slot = np.arange(len(members)).repeat(list(map(len, members))) if len(members) > 1 else None
-        return layout.histogram(self.block.bins, slot, len(members), self._amounts, np.concatenate(members))
+        return layout.histogram(self.block.bins, slot, len(members), self._amounts, np.concatenate(members), self.copies)
 
     def _rows_by_node(self, shape: Sapling) -> list[np.ndarray]:
         """Rows are parted again only from the first split on that differs from the last tree's."""

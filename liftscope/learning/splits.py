@@ -124,20 +124,24 @@ class Layout:
         n_slots: int,
         amounts: Sequence[np.ndarray | None],
         rows: np.ndarray | None = None,
+        copies: np.ndarray | None = None,
     ) -> np.ndarray:
         """The ``(sums, slots, cells)`` of some ``rows`` or of all, each in its ``slot`` if there are several.
 
         ``amounts`` are the criterion's sums after the count, with ``None`` for ones, and then the squares.
+        With ``copies``, each row stands for that many.
         """
         if rows is not None:
-            amounts = [None if amount is None else amount[rows] for amount in amounts]
+            copies, *amounts = (None if amount is None else amount[rows] for amount in (copies, *amounts))
+        if copies is not None:
+            amounts = [None if amount is None else amount * copies for amount in amounts]
         sums = np.zeros((len(amounts), n_slots, self.size))
         first_cells = {} if slot is None else {width: slot * width for width in set(self.widths)}
         for feature, start, width in zip(self.numbers + self.categories, self.starts, self.widths):
             cells = (bins[feature] if rows is None else bins[feature].take(rows)).astype(np.intp)
             if first_cells:
                 cells += first_cells[width]
-            counts = np.bincount(cells, None, n_slots * width)
+            counts = np.bincount(cells, copies, n_slots * width)
             for line, amount in enumerate([None, *amounts[:-1]]):
                 added = counts if amount is None else np.bincount(cells, amount, n_slots * width)
                 sums[line, :, start : start + width] = added.reshape(n_slots, width)

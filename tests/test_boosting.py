@@ -1,5 +1,7 @@
 """Boosting is sequential and exact, however many blocks hold the rows."""
 
+import subprocess
+import sys
 from dataclasses import replace
 from types import SimpleNamespace
 
@@ -12,6 +14,7 @@ from liftscope.learning import boosting, chunks
 from liftscope.learning.booster import Booster, Growth, RunningScores, label_moments
 from liftscope.learning.boosting import BLOCK_ROWS_SETTING, BoostedTrees
 from liftscope.learning.predictors import NO_TURN, Points
+from liftscope.learning.row_counts import RowCounts
 from liftscope.learning.training import Regression
 from liftscope.learning.tree_growth import Block
 from liftscope.learning.tree_table import tree_table
@@ -197,6 +200,35 @@ def test_a_pass_carries_its_trees_but_not_the_code_that_counts(training, monkeyp
     assert len(passes) == 8 and max(passes) < 8_000
 
 
+def test_few_bins_are_counted_once_and_give_the_same_trees(training, points, monkeypatch):
+    narrow, learner = training.narrowed(["noise", "year", "region"]), replace(TEXTBOOK, trees=20)
+    regressions = [
+        Regression(learner, "y", without=frozenset({1}), groups=(0,), probability=True),
+        Regression(BoostedTrees(20), "y", "IF(price > 30, 1, 0)", frozenset({1}), with_treatment=True),
+        Regression(learner, "y", without=frozenset({0, 1, 2})),
+    ]
+    monkeypatch.setattr(boosting._Wave, "grow", lambda wave: pytest.fail("The rows are read for every level."))
+    own = Points(points.values[2:], points.bins[2:])
+    with setting(narrow.rows.sparkSession, BLOCK_ROWS_SETTING, "10000"):
+        by_counts = BoostedTrees.fit_all(narrow, regressions)
+    for whole, counted in zip(fit_in_blocks(narrow, regressions, 1), by_counts):
+        assert counted.to_dict() == whole.to_dict()
+        assert np.array_equal(counted.predict(own), whole.predict(own))
+
+
+@pytest.mark.parametrize(("label", "subsample"), [("IF(row_id = 300, 40, y)", 1.0), ("y", 0.5)])
+def test_other_labels_and_sampled_rows_are_not_fitted_from_counts(training, points, label, subsample):
+    narrow, regressions = training.narrowed(["price"]), [Regression(BoostedTrees(2, 2, subsample=subsample), label)]
+    (whole,), (parted,) = (fit_in_blocks(narrow, regressions, blocks) for blocks in (1, 2))
+    assert parted.predict(points) == pytest.approx(whole.predict(points), abs=1e-9)
+
+
+def test_the_code_of_boosting_tasks_loads_without_the_library():
+    load = "import pickle, sys; sys.modules['liftscope'] = None; pickle.load(sys.stdin.buffer)"
+    shipped = cloudpickle.dumps([RowCounts, boosting._boosted, boosting._Steps])
+    subprocess.run([sys.executable, "-c", load], input=shipped, check=True, timeout=120)
+
+
 @pytest.mark.parametrize("max_cells", [0, 700, 1 << 18])
 @pytest.mark.parametrize("widest", [256, 300])
 @pytest.mark.parametrize("probability", [False, True])
