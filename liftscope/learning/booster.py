@@ -70,8 +70,9 @@ class Booster:
 
     @property
     def histogram_bytes(self) -> int:
-        """The most that the histograms of one question can take."""
-        return 24 * self.layout(0).size * min(self.settings.max_leaves // 2, 2 ** max(self.settings.max_depth - 2, 0))
+        """The most that the histograms of one pass can take; that for a root may count both of its children."""
+        widest_level = min(self.settings.max_leaves // 2, 2 ** max(self.settings.max_depth - 2, 0))
+        return 24 * self.layout(0).size * max(2, widest_level)
 
     @property
     def samples_rows(self) -> bool:

@@ -7,8 +7,9 @@ model mostly sees one run of a chunk or none of it, and nothing has to be sorted
 from __future__ import annotations
 
 import math
+import operator
 from collections.abc import Callable, Iterator, Sequence
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 
@@ -20,6 +21,9 @@ ship_with_tasks(__name__)
 
 CHUNK_ROWS = 1 << 17
 
+# Looking up each row's turn takes about as long as this many comparisons of the whole column.
+MAX_COMPARISONS = 8
+
 # The bins, the lines of the targets, the draws, and where the rows of each ``(group, fold)`` start.
 Chunk = tuple[np.ndarray, list[np.ndarray], np.ndarray, list[int]]
 
@@ -185,12 +189,13 @@ def _bundles(features: Sequence[int], n_bins: Sequence[int], max_size: int) -> l
 
 
 def _turn_test(turns: bytes) -> Callable[[np.ndarray], np.ndarray]:
-    upper = turns[1:].lstrip(b"\0")
-    if 0 in upper:
-        return partial(np.frombuffer(turns, bool).take, mode="clip")
-    cut = len(turns) - len(upper)
-    # Bins are unsigned, so subtracting 1 carries that of missing values to the top.
-    return (lambda bins: bins - 1 >= cut - 1) if turns[0] else (lambda bins: bins >= cut)
+    """Which rows go right: the turn of the first bin, flipped at every cut that a row's bin has passed."""
+    by_bin = np.frombuffer(turns, bool)
+    cuts = np.flatnonzero(by_bin[1:] != by_bin[:-1]).tolist()
+    if not 0 < len(cuts) <= MAX_COMPARISONS:
+        return partial(by_bin.take, mode="clip")
+    first = operator.le if turns[0] else operator.gt
+    return lambda bins: reduce(operator.ixor, (bins > cut for cut in cuts[1:]), first(bins, cuts[0]))
 
 
 def _compact(line: np.ndarray) -> np.ndarray:

@@ -117,6 +117,10 @@ class Layout:
         self.starts = list(accumulate(self.widths, initial=0))
         self.size = self.starts[-1] + 1
 
+    def cells(self, feature: int) -> slice:
+        index = (self.numbers + self.categories).index(feature)
+        return slice(self.starts[index], self.starts[index + 1])
+
     def histogram(
         self,
         bins: np.ndarray,

@@ -1,5 +1,6 @@
 """A pass over chunks does no work for rows that it does not count."""
 
+from itertools import product
 from types import SimpleNamespace
 
 import numpy as np
@@ -57,3 +58,9 @@ def test_routing_by_columns_finds_the_leaves_of_a_descent(block, depth):
     (tree,) = grown(block, EVERYWHERE, depth, max_depth=depth, max_leaves=512, min_leaf_rows=2)[0].trees
     assert tree.shape.n_nodes > 2**depth
     assert np.array_equal(chunks.Router(tree.shape)(block.bins), tree.shape.route(block.bins))
+
+
+def test_every_way_of_turning_ten_bins_is_told_apart():
+    bins = np.arange(10, dtype=np.uint8)
+    for turns in map(bytes, product((0, 1), repeat=10)):
+        assert chunks._turn_test(turns)(bins).tobytes() == turns
