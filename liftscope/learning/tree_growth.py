@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 import pickle
+from bisect import bisect_left
 from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from itertools import accumulate, batched, islice
@@ -114,7 +115,16 @@ class Block(NamedTuple):
 
     def places(self, multiplier: int) -> np.ndarray:
         """A uniform number between 0 and 1 per row, another one for each random multiplier."""
-        return self.draw.view(np.uint64) * np.uint64(multiplier | 1) / 2.0**64
+        return self._scrambled(multiplier) / 2.0**64
+
+    def placed_within(self, multiplier: int, low: float, high: float) -> np.ndarray:
+        """The rows whose :meth:`places` lie from ``low`` to just below ``high``, found without leaving integers."""
+        first, end = _least_placed_at(low), _least_placed_at(high)
+        scrambled = self._scrambled(multiplier)
+        return np.flatnonzero((scrambled >= first) & (scrambled < end) if first else scrambled < end)
+
+    def _scrambled(self, multiplier: int) -> np.ndarray:
+        return self.draw.view(np.uint64) * np.uint64(multiplier | 1)
 
 
 Layouts = Callable[[int], Layout]
@@ -294,6 +304,13 @@ def as_trees(trees: Sequence[Sapling], leaves: np.ndarray, rows: np.ndarray) ->
     return Trees(roots, np.array([tree.depth for tree in trees]), nodes, packed, leaves, gains, rows.astype(np.int64))
 
 
+def _least_placed_at(place: float) -> int:
+    """The least integer that reaches a place once it is rounded to a double."""
+    exact = math.ceil(min(place, 2.0) * 2.0**64)
+    nearby = range(max(0, exact - 4096), exact + 1)
+    return nearby[bisect_left(nearby, exact, key=float)]
+
+
 def _n_sums(grove: Grove) -> int:
     return 1 + grove.criterion.factors * (grove.criterion.factors + 3) // 2
 
@@ -328,7 +345,9 @@ def _visits(batches: Batches, sealed: Sequence[Callable[[], Grove]], lanes: int)
     """The groves of a task's lane, each with its own rows of the task's block."""
     stored = [row for batch in batches for row in batch.to_pylist()]
     if stored:
-        block = Block.joined(row.pop("piece") for row in stored)
+        block, last = Block.joined(row.pop("piece") for row in stored), None
         for number in range(stored[0]["lane"], len(sealed), lanes):
             grove = sealed[number]()
-            yield number, grove, block.seen_by(grove.coverage, grove.targets)
+            if (seen := (grove.coverage.tolist(), grove.targets)) != last:
+                own, last = block.seen_by(grove.coverage, grove.targets), seen
+            yield number, grove, own
