@@ -10,9 +10,9 @@ from __future__ import annotations
 import math
 import pickle
 from bisect import bisect_left
-from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
+from collections.abc import Callable, Collection, Hashable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
-from itertools import accumulate, batched, islice
+from itertools import accumulate, batched, islice, product
 from typing import NamedTuple
 
 import numpy as np
@@ -163,8 +163,10 @@ class Grove:
         shuffled = np.random.default_rng([level, *self.seed]).permuted([self.features] * len(self.trees), axis=1)
         return np.sort(shuffled[:, : self.n_offered]).tolist()
 
-    def best_splits(self, number: int, layout: Layout, sums: np.ndarray) -> list[Split]:
-        return layout.best_splits(sums, self.trees[number].buds, self.criterion, self.min_leaf_rows)
+    def likeness(self) -> Hashable:
+        """Equal for groves whose next histograms are the same: they differ only in limits that had no effect yet."""
+        shapes = tuple((tuple(split[:3] for split in tree.splits), tree.buds) for tree in self.trees)
+        return shapes, repr(replace(self, trees=[], coverage=self.coverage.tolist(), max_depth=0, min_leaf_rows=0))
 
 
 @dataclass(frozen=True)
@@ -224,11 +226,14 @@ class Nursery:
         return cls(pieces, n_bins, is_categorical, blocks, lanes)
 
     def grow(self, groves: Sequence[Grove]) -> None:
-        """Choose the splits of all trees."""
+        """Choose the splits of all trees. Groves share their histograms for as long as they grow alike."""
         for level in range(max(grove.max_depth for grove in groves)):
-            growing = [grove for grove in groves if any(tree.buds for tree in grove.trees)]
-            if growing:
-                self._grow_level(sorted(growing, key=lambda grove: -sum(len(tree.buds) for tree in grove.trees)), level)
+            alike: dict[Hashable, list[Grove]] = {}
+            for grove in sorted(groves, key=lambda grove: -sum(len(tree.buds) for tree in grove.trees)):
+                if any(tree.buds for tree in grove.trees):
+                    alike.setdefault(grove.likeness(), []).append(grove)
+            if alike:
+                self._grow_level(list(alike.values()), level)
 
     def fill(self, groves: Sequence[Grove]) -> list[np.ndarray]:
         """Per grove, the ``(sums, nodes)`` of the leaves of all its trees side by side."""
@@ -245,8 +250,9 @@ class Nursery:
 
         return sum_arrays(self.rows, summarise, self.blocks, n_keys=len(groves))
 
-    def _grow_level(self, groves: Sequence[Grove], level: int) -> None:
+    def _grow_level(self, alike: Sequence[Sequence[Grove]], level: int) -> None:
         lanes, n_bins, is_categorical = self.lanes, self.n_bins, self.is_categorical
+        groves, leaf_sizes = [own[0] for own in alike], [{grove.min_leaf_rows for grove in own} for own in alike]
         per_grove = [list(_portions(grove.trees, CELLS_PER_KEY // sum(n_bins))) for grove in groves]
         first_keys = list(accumulate(map(len, per_grove), initial=0))
         portions = [(number, portion) for number, own in enumerate(per_grove) for portion in own]
@@ -262,22 +268,22 @@ class Nursery:
                 for key, portion in enumerate(per_grove[number], first_keys[number]):
                     yield key, np.hstack([sums.reshape(len(sums), -1) for sums in islice(histograms, len(portion))])
 
-        def choose(key: int, totals: np.ndarray) -> list[list[tuple]]:
+        def choose(key: int, totals: np.ndarray) -> dict[tuple[int, int], list[tuple]]:
             owner, portion = portions[key]
             grove = sealed[owner]()
-            layouts, chosen = layouts_of(grove), []
+            layouts, chosen = layouts_of(grove), {}
             for number in portion:
                 layout, buds = layouts(number), grove.trees[number].buds
                 sums = totals[:, : len(buds) * layout.size].reshape(len(totals), len(buds), -1)
                 totals = totals[:, len(buds) * layout.size :]
-                chosen.append(list(map(tuple, grove.best_splits(number, layout, sums))))
+                for size in leaf_sizes[owner]:
+                    chosen[number, size] = list(map(tuple, layout.best_splits(sums, buds, grove.criterion, size)))
             return chosen
 
         found = sum_arrays(self.rows, summarise, self.blocks, choose, len(portions))
         for key, (owner, portion) in enumerate(portions):
-            grove = groves[owner]
-            for number, splits in zip(portion, found.get(key, [()] * len(portion))):
-                splits = list(map(Split._make, splits))
+            for grove, number in product(alike[owner], portion):
+                splits = list(map(Split._make, found[key][number, grove.min_leaf_rows])) if key in found else []
                 grove.trees[number] = grove.trees[number].grown(splits, grove.min_leaf_rows, grove.max_depth)
 
 

@@ -1,12 +1,15 @@
 """A pass over a forest's rows fetches and counts no more than its trees need."""
 
 import math
+from itertools import product
 
 import numpy as np
 import pytest
 
-from liftscope.learning import forests
+from liftscope.learning import forests, tree_growth
+from liftscope.learning.forests import HonestForest
 from liftscope.learning.splits import Split
+from liftscope.learning.training import Regression
 from liftscope.learning.tree_growth import Block, Sapling
 
 
@@ -28,3 +31,15 @@ def test_a_tree_fetches_only_the_features_that_it_reads_or_is_offered(n_drawn):
     bins, leaf, _ = forests._sample(block, rows, tree, offered=[2])
     assert np.array_equal(leaf, tree.route(block.bins)[rows])
     assert np.array_equal(bins[[1, 2, 4]], block.bins[[1, 2, 4]][:, rows]) and not bins[[0, 3, 5]].any()
+
+
+def test_forests_that_differ_only_in_their_limits_share_histograms_until_they_part(training, monkeypatch):
+    grid = [Regression(HonestForest(4, *limits), "y") for limits in product((1, 2), (5, 6, 1200), (0.4, 0.5))]
+    sealed, sent = tree_growth._sealed, []
+    monkeypatch.setattr(tree_growth, "_sealed", lambda grove: sent.append(grove.trees[0]) or sealed(grove))
+    shared = [forest.to_dict() for forest in HonestForest.fit_all(training, grid)]
+    assert sent.count(Sapling()) == 2
+
+    monkeypatch.setattr(tree_growth.Grove, "likeness", lambda grove: grove)
+    assert shared == [forest.to_dict() for forest in HonestForest.fit_all(training, grid)]
+    assert shared[1] != shared[7] != shared[11]
