@@ -27,7 +27,7 @@ from liftscope.learning.level_scores import ScoredLevels, Subject, Viewed
 from liftscope.learning.predictors import Predictor
 from liftscope.learning.search_space import Range
 from liftscope.operators.sampling import LABEL_STRATA, deal_folds, group_sizes
-from liftscope.runtime import concurrently, materialize, task_slots
+from liftscope.runtime import cached_for, concurrently, materialize, task_slots
 from liftscope.settings import Settings, require
 
 logger = logging.getLogger(__name__)
@@ -194,7 +194,9 @@ class TrainingSet:
         levels = ScoredLevels.fit(self.rows, self.space, chain(*(subjects for *_, subjects in alike)), self.seed)
         fits = [partial(self._fit_alike, levels, *shared, members) for shared, members in alike.items()]
         fitted = self._fitted if remember else dict(self._fitted)
-        fitted.update(zip(chain(*alike.values()), chain(*concurrently(self.rows.sparkSession, fits))))
+        # Level scores differ from model to model, so each of those models reads the scored rows on its own.
+        with cached_for(len(fits) if levels.scores else 0, levels.rows):
+            fitted.update(zip(chain(*alike.values()), chain(*concurrently(self.rows.sparkSession, fits))))
         return [blueprint.replaced(lambda member: fitted.get(member, member)) for blueprint in blueprints]
 
     def encoded(self, targets: Iterable[str]) -> DataFrame:
