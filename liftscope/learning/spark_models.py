@@ -28,7 +28,7 @@ from liftscope.learning.predictors import BinTables, Predictor, Stack
 from liftscope.learning.registry import estimator_class, new_estimator, register_estimator
 from liftscope.learning.training import BaseLearner, Regression, TrainingSet, target_columns
 from liftscope.operators.sampling import group_sizes
-from liftscope.runtime import concurrently, materialize
+from liftscope.runtime import cached_for, concurrently, materialize
 from liftscope.settings import require
 
 INPUTS = ("vector", "columns")
@@ -96,7 +96,8 @@ class SparkModels(BaseLearner):
             output = column_of(estimator, "probability" if regression.probability else "prediction")
             return Stack([SparkModel(model, learner.inputs, output, 1, group, len(groups)) for group in groups])
 
-        return concurrently(stored.sparkSession, [partial(fit_one, regression) for regression in regressions])
+        with cached_for(len(regressions), stored):
+            return concurrently(stored.sparkSession, [partial(fit_one, regression) for regression in regressions])
 
     def _estimator(self, regression: Regression, seed: int) -> ml.Estimator:
         name = self.classifier if regression.probability else self.regressor

@@ -1,5 +1,6 @@
 """Fits that read the same stored rows share a cache."""
 
+from liftscope.learning import spark_models
 from liftscope.learning.boosting import BoostedTrees
 from liftscope.learning.effect_learners import TLearner, fit_learners
 from liftscope.learning.training import TrainingSet
@@ -10,6 +11,18 @@ def reads_a_cache(rows) -> bool:
     return "InMemoryTableScan" in rows.select("t")._jdf.queryExecution().executedPlan().toString()
 
 
+def test_estimators_read_their_rows_from_a_cache_that_does_not_outlive_them(training, monkeypatch):
+    model_input, given = spark_models.model_input, []
+
+    def watched(rows, *others):
+        given.append((rows, reads_a_cache(rows)))
+        return model_input(rows, *others)
+
+    monkeypatch.setattr(spark_models, "model_input", watched)
+    fit_learners(training.narrowed(["price"]), [TLearner(spark_models.SparkModels())], training.fold_scopes[:2])
+    assert [(was_cached, reads_a_cache(rows)) for rows, was_cached in given] == [(True, False)] * 4
+
+
 def test_models_of_level_scores_read_them_from_a_cache_that_does_not_outlive_them(experiment, monkeypatch):
     training = TrainingSet.build(experiment, ["region"], folds=2, named_levels=2)
     fit_all, given = BoostedTrees.fit_all, []
