@@ -1,9 +1,14 @@
-"""Fits that read the same stored rows share a cache."""
+"""Fits that read the same stored rows share a cache, and fits that need not wait for each other run side by side."""
+
+from threading import Barrier
 
 from liftscope.learning import spark_models
 from liftscope.learning.boosting import BoostedTrees
 from liftscope.learning.effect_learners import TLearner, fit_learners
 from liftscope.learning.training import TrainingSet
+from liftscope.plans import analyze, refit
+from liftscope.plans.bundle import Bundle
+from liftscope.plans.config import AnalysisConfig, BundleSettings
 
 
 def reads_a_cache(rows) -> bool:
@@ -34,3 +39,19 @@ def test_models_of_level_scores_read_them_from_a_cache_that_does_not_outlive_the
     monkeypatch.setattr(BoostedTrees, "fit_all", watched)
     fit_learners(training, [TLearner(BoostedTrees(1))], training.fold_scopes)
     assert [(was_cached, reads_a_cache(rows)) for rows, was_cached in given] == [(True, False)] * 4
+
+
+def test_a_holdout_is_refitted_on_all_rows_while_it_is_studied(spark, experiment, monkeypatch, tmp_path):
+    both_started = Barrier(2, timeout=180)
+
+    def in_step(*arguments):
+        both_started.wait()
+        return fit_learners(*arguments)
+
+    for plan in (analyze, refit):
+        monkeypatch.setattr(plan, "fit_learners", in_step)
+    models, bundle = (TLearner(BoostedTrees(2)),), BundleSettings("letters")
+    config = AnalysisConfig(models, features=("price",), validation="holdout", bundle=bundle)
+    analysis = analyze.analyze(experiment, config, str(tmp_path))
+    assert analysis.training.n_rows == 9_600
+    assert Bundle.load(spark, analysis.bundle_path).registry["models"]["t_learner"]["fit_rows"] == 12_000
