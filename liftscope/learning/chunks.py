@@ -76,9 +76,12 @@ class Router:
         if node not in self._splits:
             return self._marks[node]
         feature, goes_right, child = self._splits[node]
-        left = self._below(child, bins)
+        left, right = self._below(child, bins), goes_right(bins[feature]).view(np.uint8)
         # The unsigned difference may wrap around, which adding the left mark undoes.
-        marks = np.subtract(self._below(child + 1, bins), left) * goes_right(bins[feature]).view(np.uint8)
+        step = np.subtract(self._below(child + 1, bins), left)
+        if not step.ndim and step == 1:
+            return right + left
+        marks = step * right
         marks += left
         return marks
 
@@ -118,7 +121,6 @@ class Tally:
         self._route = Router(question.shape, [slots.get(node, n_slots) for node in range(question.shape.n_nodes)])
         self._starts = dict(zip(layout.numbers + layout.categories, layout.starts))
         self._bundles = _bundles(list(self._starts), booster.n_bins, max_cells // n_slots)
-        self._cell_type = np.min_scalar_type(n_slots * max(size for _, size in self._bundles))
         # A row's count and gradient are added in one step, as the two parts of a complex number.
         self._sums = [np.zeros(n_slots * size, complex) for _, size in self._bundles]
         self._curvatures: list[np.ndarray] = []
@@ -133,7 +135,8 @@ class Tally:
         if drawn is not None:
             rows = np.flatnonzero(drawn) if rows is None else rows.compress(drawn)
         if rows is None or len(rows):
-            slot, bins, draw, *targets = (_picked(own, rows) for own in (slot, block.bins, block.draw, *block.targets))
+            slot, draw, *targets = (_picked(own, rows) for own in (slot, block.draw, *block.targets))
+            bins = _picked_bins(block.bins, rows, [*self.booster.features, *self.booster.treatment])
             self._count(Block(bins, targets, None, draw), slot, scorer(bins, rows))
 
     def histograms(self) -> np.ndarray:
@@ -159,20 +162,37 @@ class Tally:
         if curvature is not None and not self._curvatures:
             self._curvatures = [sums.real.copy() for sums in self._sums]
 
-        bins, slot = block.bins.astype(self._cell_type), slot.astype(self._cell_type)
-        for number, ((first, *others), _) in enumerate(self._bundles):
-            code = slot * n_bins[first] + bins[first] if n_slots > 1 else bins[first]
-            for feature in others:
-                code *= n_bins[feature]
-                code += bins[feature]
-            cells = code.astype(np.intp)
+        cells = np.empty(len(slot), np.intp)
+        for number, (features, _) in enumerate(self._bundles):
+            lines = [(slot, n_slots)] * (n_slots > 1) + [(block.bins[feature], n_bins[feature]) for feature in features]
+            cells[:] = _joint_bins(lines)
             np.add.at(self._sums[number], cells, amounts)
             if self._curvatures:
                 np.add.at(self._curvatures[number], cells, 1.0 if curvature is None else curvature)
 
 
 def _picked(values: np.ndarray, rows: np.ndarray | None) -> np.ndarray:
-    return values if rows is None or not values.size else values.take(rows, axis=-1, mode="clip")
+    return values if rows is None or not values.size else values.take(rows, mode="clip")
+
+
+def _picked_bins(bins: np.ndarray, rows: np.ndarray | None, read: Sequence[int]) -> np.ndarray:
+    """Only the lines that a model may ``read`` are filled; taking all at once would first copy a run of a chunk."""
+    if rows is None:
+        return bins
+    picked = np.zeros((len(bins), len(rows)), bins.dtype)
+    for line in read:
+        bins[line].take(rows, out=picked[line], mode="clip")
+    return picked
+
+
+def _joint_bins(lines: Sequence[tuple[np.ndarray, int]]) -> np.ndarray:
+    """Each row's cell in a table with an axis for each line of bins and its width, in the narrowest integers."""
+    (joint, size), *others = lines
+    for bins, width in others:
+        size *= width
+        joint = joint.astype(np.promote_types(np.min_scalar_type(size), bins.dtype), copy=False) * width
+        joint += bins
+    return joint
 
 
 def _bundles(features: Sequence[int], n_bins: Sequence[int], max_size: int) -> list[tuple[list[int], int]]:
@@ -193,11 +213,18 @@ def _turn_test(turns: bytes) -> Callable[[np.ndarray], np.ndarray]:
     by_bin = np.frombuffer(turns, bool)
     cuts = np.flatnonzero(by_bin[1:] != by_bin[:-1]).tolist()
     if not 0 < len(cuts) <= MAX_COMPARISONS:
-        return partial(by_bin.take, mode="clip")
+        return partial(_looked_up, turns)
     first = operator.le if turns[0] else operator.gt
     return lambda bins: reduce(operator.ixor, (bins > cut for cut in cuts[1:]), first(bins, cuts[0]))
 
 
+def _looked_up(turns: bytes, bins: np.ndarray) -> np.ndarray:
+    """Translating bytes spares the bins from being widened to indices."""
+    if bins.itemsize > 1:
+        return np.frombuffer(turns, bool).take(bins, mode="clip")
+    return np.frombuffer(bins.tobytes().translate(turns[:256].ljust(256, turns[-1:])), bool)
+
+
 def _compact(line: np.ndarray) -> np.ndarray:
     """Labels and weights that are all 0 or 1 take a byte each."""
     return line.astype(np.uint8) if ((line == 0) | (line == 1)).all() else line

@@ -1,5 +1,6 @@
 """A pass over chunks does no work for rows that it does not count."""
 
+import tracemalloc
 from itertools import product
 from types import SimpleNamespace
 
@@ -64,3 +65,35 @@ def test_every_way_of_turning_ten_bins_is_told_apart():
     bins = np.arange(10, dtype=np.uint8)
     for turns in map(bytes, product((0, 1), repeat=10)):
         assert chunks._turn_test(turns)(bins).tobytes() == turns
+
+
+def test_turning_many_levels_takes_no_index_per_row():
+    generator = np.random.default_rng(4)
+    turns, bins = generator.random(246) < 0.5, generator.integers(246, size=100_000, dtype=np.uint8)
+    goes_right = chunks._turn_test(turns.tobytes())
+    tracemalloc.start()
+    try:
+        right, (_, peak) = goes_right(bins), tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert np.array_equal(right, turns[bins])
+    assert peak < 3 * bins.nbytes
+
+
+@pytest.mark.parametrize("max_cells", [1, 256, 1 << 14, 1 << 20])
+@pytest.mark.parametrize("n_bins", [[256, 2, 128, 2], [300, 32, 4, 2], [1, 256, 256, 2]])
+def test_joint_histograms_are_exact_at_the_limits_of_their_integers(block, n_bins, max_cells):
+    generator, n = np.random.default_rng(5), len(block.draw)
+    bins = np.array([generator.integers(width, size=n) for width in n_bins], np.min_scalar_type(max(n_bins) - 1))
+    block = block._replace(bins=bins, targets=np.array([bins[:3].sum(axis=0) % 7 + generator.random(n), np.ones(n)]))
+    learner = SimpleNamespace(**vars(BoostedTrees(2, min_evidence=0.0, level_penalty=0.0)))
+    booster = Booster(learner, False, EVERYWHERE, [0, 1], [0, 1, 2], [], n_bins, [True] * 4, 0)
+    booster = booster.started(label_moments(block))
+    growth, scores = Growth(booster), RunningScores(booster, block)
+    (chunk,) = chunks.chunks_of(block, EVERYWHERE, with_draws=False)
+    while growth.question:
+        tally, expected = chunks.Tally(booster, growth.question, max_cells), scores.histograms(growth.question)
+        tally.add(*chunks.Backlog(booster, growth.trees).caught_up(chunk, None))
+        assert np.array_equal(tally.histograms()[:, :, :-1], expected[:, :, :-1])
+        if tree := growth.answer(expected):
+            scores.add(tree)
