@@ -344,7 +344,14 @@ class Stack(Predictor):
         return outputs
 
     def predict(self, points: Points) -> np.ndarray:
-        return self.combine(np.hstack([part.predict(points) for part in self.parts]))
+        return self._combined(points, {})
+
+    def _combined(self, points: Points, known: dict[int, np.ndarray]) -> np.ndarray:
+        """A model that occurs in several places, such as beside a blend and within it, is evaluated once."""
+        for part in self.parts:
+            if id(part) not in known:
+                known[id(part)] = part._combined(points, known) if isinstance(part, Stack) else part.predict(points)
+        return self.combine(np.hstack([known[id(part)] for part in self.parts]))
 
     def members(self) -> Iterator[Predictor]:
         return (member for part in self.parts for member in part.members())
